@@ -1,0 +1,178 @@
+"""Short texts drawn from transcripts: summaries of old turns, insights and next questions.
+
+Everything is quoted or computed from the log, so a digest states nothing that the log does not.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from askloom.functions import messages as msg
+from askloom.functions.columns import unnest
+from askloom.functions.numbers import safe_number
+from askloom.functions.text import collapse_space, non_empty, preview_text
+from askloom.operators.analytics import top_per_group
+from askloom.operators.joins import lookup
+from askloom.operators.turns import with_turns
+from askloom.sources.workspace import stage
+
+_QUOTE_LENGTH = 80
+_FIELDS = f"{msg.RESULT}.schema.fields"
+
+_SUMMARY = """concat_ws(' ',
+    IF(first_turn = last_turn, 'Turn ' || first_turn, 'Turns ' || first_turn || '-' || last_turn)
+        || ':',
+    'Asked "' || first_question || '".',
+    'Last asked "' || nullif(last_question, first_question) || '".',
+    coalesce('Found ' || finding || '.', 'Answered "' || answer || '".'))"""
+
+_INSIGHTS = """array(
+    IF(figures.row_count = 0, 'The query returned no rows.', NULL),
+    IF(figures.dimension IS NULL,
+        'The answer is ' || figures.measure || ' = ' || format_number(leader.value, '#,##0.##') || '.',
+        leader_name || ' leads with ' || figures.measure || ' = '
+            || format_number(leader.value, '#,##0.##')
+            || coalesce(', ' || share_pct || '% of the ' || figures.row_count || ' rows shown', '')
+            || '.'),
+    runner_up_name || IF(leader.value = runner_up.value, ' ties with it.',
+        ' follows, ' || format_number(leader.value - runner_up.value, '#,##0.##') || ' behind.'),
+    IF(figures.unlabelled > 0,
+        figures.unlabelled || ' of the rows shown lack a ' || figures.dimension || '.', NULL))"""
+
+_SUGGESTIONS = """array(
+    'Show more detail for the ' || figures.dimension || ' "' || leader.label || '".',
+    'Compare "' || leader.label || '" with "' || runner_up.label || '".',
+    IF(figures.unlabelled > 0, 'Which records have no ' || figures.dimension || '?', NULL),
+    usual_next)"""
+
+# What is said for a turn that gives nothing to go on.
+_PLAIN_INSIGHT = """array('The answer was "' || answer || '".')"""
+_PLAIN_SUGGESTION = "array('How does that break down by category?')"
+
+
+def summarize_older_turns(messages: DataFrame, keep_turns: int = 2) -> DataFrame:
+    """The history to send next for each conversation: summaries, then the last turns word for word.
+
+    Going back from the kept turns, the summaries cover 2, 4, 8 and more turns each and have a
+    bounded length, so the history grows with the logarithm of the conversation's length. A summary
+    keeps the first and last question and the lead row of the last result, on which follow-ups rely.
+    """
+    question, answer = msg.is_question(), msg.is_answer()
+    text = F.when(question, F.col("user_message.text")).when(answer, msg.joined_parts("\n"))
+    finding = F.when(msg.is_result(), preview_text(_lead_row(), _QUOTE_LENGTH))
+    rows = with_turns(messages, answer | msg.is_result(), text.alias("text"), finding.alias("finding"))
+    rows = stage(rows.drop("block"), "turn_texts")
+    ends = rows.groupBy("conv_id").agg(F.max("turn_no").alias("turn_count"))
+    aged = lookup(rows, ends, ["conv_id"]).selectExpr(
+        "*", f"turn_count - turn_no - {keep_turns:d} AS age"
+    )
+    recent = aged.where("age < 0 AND finding IS NULL").selectExpr(
+        "conv_id",
+        "seq",
+        "turn_no AS first_turn",
+        "turn_no AS last_turn",
+        "IF(is_question, 'user', 'agent') AS speaker",
+        "text",
+        "coalesce(octet_length(text), 0L) AS source_bytes",
+    )
+    older = aged.where("age >= 0").withColumn("quote", preview_text("text", _QUOTE_LENGTH))
+    spans = older.groupBy("conv_id", F.expr("length(bin(age + 2))")).agg(
+        F.min("seq").alias("seq"),
+        F.min("turn_no").alias("first_turn"),
+        F.max("turn_no").alias("last_turn"),
+        F.expr("min_by(quote, IF(is_question, seq, NULL)) AS first_question"),
+        F.expr("max_by(quote, IF(is_question, seq, NULL)) AS last_question"),
+        F.expr("max_by(quote, IF(is_question OR quote IS NULL, NULL, seq)) AS answer"),
+        F.expr("max_by(finding, IF(finding IS NULL, NULL, seq)) AS finding"),
+        F.expr("coalesce(sum(octet_length(text)), 0) AS source_bytes"),
+    )
+    summaries = spans.withColumns({"speaker": F.lit("summary"), "text": F.expr(_SUMMARY)})
+    return recent.unionByName(summaries.select(*recent.columns))
+
+
+def insights_and_suggestions(messages: DataFrame, min_conversations: int = 3) -> DataFrame:
+    """Key insights and next questions for each turn with a final response, one per row.
+
+    Insights give the leader, its share and the runner-up of the turn's last result, or quote the
+    answer if there is no result. Suggestions drill into those, and add the question that most often
+    came next after the same question, if it did so in at least ``min_conversations`` conversations.
+    """
+    turns = stage(_turn_outlines(messages), "turn_outlines")
+    described = lookup(turns.where("answer IS NOT NULL"), _usual_next(turns, min_conversations), ["wording"])
+    ranked = described.selectExpr(
+        "*", "get(figures.leaders, 0) AS leader", "get(figures.leaders, 1) AS runner_up"
+    ).selectExpr(
+        "*",
+        *(
+            f"""coalesce('"' || {row}.label || '"', 'An unlabelled row') AS {row}_name"""
+            for row in ("leader", "runner_up")
+        ),
+        "IF(runner_up IS NULL, NULL, round(try_divide(100 * leader.value, figures.total), 1)) AS share_pct",
+    )
+    texts_by_kind = f"""map(
+        'insight', coalesce(nullif(array_compact({_INSIGHTS}), array()), {_PLAIN_INSIGHT}),
+        'suggestion', coalesce(nullif(array_compact({_SUGGESTIONS}), array()), {_PLAIN_SUGGESTION}))"""
+    lists = ranked.selectExpr("conv_id", "turn_no", f"explode({texts_by_kind}) AS (kind, texts)")
+    return unnest(lists, "texts", "item_no", "text").drop("texts")
+
+
+def _lead_row() -> Column:
+    """A result's first row as ``name=value`` pairs in field order."""
+    return F.expr(
+        f"""IF(array_size({msg.RESULT}.data) > 0, concat_ws(', ', transform({_FIELDS},
+            field -> field.name || '=' || get({msg.RESULT}.data, 0)[field.name])), 'no rows')"""
+    )
+
+
+def _figures() -> Column:
+    """A result reduced to its two leading rows and totals, by its first text and last number field."""
+    label = F.expr(f"get(filter({_FIELDS}, field -> field.type_ = 'STRING'), 0).name")
+    number = F.expr(f"try_element_at(filter({_FIELDS}, field -> field.type_ != 'STRING'), -1)")
+    rows = F.col(f"{msg.RESULT}.data")
+
+    def reduce_rows(fields: Column) -> Column:
+        values = F.transform(rows, lambda row: safe_number(row[fields["number"]["name"]]))
+        labels = F.transform(rows, lambda row: non_empty(row[fields["label"]]))
+        points = F.zip_with(values, labels, lambda v, n: F.struct(v.alias("value"), n.alias("label")))
+        total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + F.zeroifnull(value))
+        unlabelled = F.array_size(F.filter(labels, F.isnull))
+        return F.struct(
+            F.translate(fields["label"], "_", " ").alias("dimension"),
+            fields["number"]["name"].alias("measure"),
+            msg.result_rows().alias("row_count"),
+            F.slice(F.sort_array(points, asc=False), 1, 2).alias("leaders"),
+            F.when(fields["number"]["type_"] == "INTEGER", total).alias("total"),
+            F.when(fields["label"].isNotNull(), unlabelled).alias("unlabelled"),
+        )
+
+    # Passing the two fields through a list of one finds them once instead of once per row.
+    chosen = F.array(F.struct(label.alias("label"), number.alias("number")))
+    return F.get(F.transform(chosen, reduce_rows), 0)
+
+
+def _turn_outlines(messages: DataFrame) -> DataFrame:
+    """Per turn: its question, a preview of its first answer, and the figures of its last result."""
+    answer, result = msg.is_answer(), msg.is_result()
+    rows = with_turns(
+        messages,
+        answer | result,
+        non_empty(collapse_space("user_message.text")).alias("question"),
+        F.when(answer, preview_text(msg.joined_parts(" "))).alias("answer"),
+        F.when(result, _figures()).alias("figures"),
+    )
+    return rows.where("turn_no > 0").groupBy("conv_id", "turn_no").agg(
+        F.max("question").alias("question"),
+        F.lower(F.max("question")).alias("wording"),
+        F.expr("min_by(answer, IF(answer IS NULL, NULL, seq)) AS answer"),
+        F.expr("max_by(figures, IF(figures IS NULL, NULL, seq)) AS figures"),
+    )
+
+
+def _usual_next(turns: DataFrame, min_conversations: int) -> DataFrame:
+    """For each wording, the other question that followed it in the most conversations."""
+    following = turns.selectExpr("conv_id", "turn_no - 1 AS turn_no", "question AS usual_next")
+    steps = turns.join(following, ["conv_id", "turn_no"]).where("wording != lower(usual_next)")
+    counts = steps.groupBy("wording", "usual_next").agg(F.count_distinct("conv_id").alias("support"))
+    common = counts.where(F.col("support") >= min_conversations)
+    return top_per_group(common, ["wording"], "usual_next", "support").select("wording", "usual_next")

@@ -1,0 +1,198 @@
+"""Answers to simple questions that no verified query covers.
+
+A question is read by its keywords as a count, a mean or a count of missing values, grouped by the
+columns that it names and narrowed to what earlier answers put in focus. A question with any word
+outside the vocabulary is declined, because ignoring a place or a year would answer another question.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from askloom.functions.columns import ColumnOrName, computed_once
+from askloom.functions.numbers import round_measure, safe_number, safe_number_sql
+from askloom.operators.analytics import top_per_group
+from askloom.operators.follow_ups import subjects_in_focus
+from askloom.operators.joins import lookup
+from askloom.sources.bindings import quoted
+
+RANKING_ROWS = 10
+
+# Phrases that choose the metric, ask for a ranking, or point back at the previous answer.
+_MISSING = ("lack", "lacks", "missing", "blank", "forgets to enter")
+_MEAN = ("mean", "average", "typical")
+_COUNT = (
+    "how many", "count", "number of", "size of", "rank", "break down", "split", "cross", "combine",
+    "together", "matter", "same again",
+)
+_RANKING = ("most", "ten leading", "top ten", "top 10")
+_REFERS_BACK = (
+    "that top", "that leading", "that", "these", "those", "them", "first one", "first row",
+    "one on top", "winner",
+)
+# Words that change nothing about what is asked.
+_FILLERS = """a about again all among an and are be but by common do does each entries every find for
+    frequent give has have hello how in is it its just large list me my narrow now of often on one
+    only our per please prevalent quick record register report show shows still thanks the there to
+    total up values what where which with within""".split()
+
+
+@dataclass(frozen=True)
+class TableGuide:
+    """How questions talk about a table.
+
+    ``dimensions`` are text columns to group and filter by, and ``measure`` is a number stored as
+    text. ``glossary`` gives other phrases that mean a column, and ``nouns`` those that mean a row.
+    """
+
+    name: str
+    dimensions: Sequence[str]
+    measure: str
+    nouns: Sequence[str] = ()
+    glossary: Mapping[str, Sequence[str]] = field(default_factory=dict)
+
+    def phrases(self, column: str) -> list[str]:
+        """The ways in which a question names a column."""
+        spellings = {column.replace("_", " "), column.replace("_", "")}
+        plurals = {f"{spelling}s" for spelling in spellings}
+        return sorted({*spellings, *plurals, *self.glossary.get(column, ())})
+
+
+def read_questions(questions: DataFrame, messages: DataFrame, guide: TableGuide) -> DataFrame:
+    """Read each request's ``question`` about its ``table_name``, and give it a ``status``.
+
+    An answered one gets its ``sql_query`` and that query's parts: ``metric``, ``is_ranking``, and
+    for each dimension whether it is ``grouped`` and the value it is ``filtered`` to.
+    """
+    asked_back = _mentions(_words("user_message.text"), _REFERS_BACK)
+    focus = subjects_in_focus(messages, guide.dimensions, asked_back)
+    worded = computed_once(questions.join(focus, "request_id", "left"), "words", _words("question"))
+    filtered = F.array(*(f"focus.{name}" for name in guide.dimensions))
+    grouped = [
+        _mentions("words", guide.phrases(name)) & F.isnull(f"focus.{name}")
+        for name in guide.dimensions
+    ]
+    unresolved = _mentions("words", _REFERS_BACK) & (F.array_size(F.array_compact(filtered)) == 0)
+    status = (
+        F.when(~F.col("table_name").eqNullSafe(guide.name), "other_table")
+        .when(F.isnull("metric"), "not_understood")
+        .when(unresolved, "no_referent")
+        .otherwise("answered")
+    )
+    readings = worded.withColumn("metric", _metric(guide)).select(
+        "request_id",
+        status.alias("status"),
+        "metric",
+        _mentions("words", _RANKING).alias("is_ranking"),
+        F.array(*grouped).alias("grouped"),
+        filtered.alias("filtered"),
+    )
+    return readings.withColumn("sql_query", F.when(F.col("status") == "answered", _sql(guide)))
+
+
+def run_readings(readings: DataFrame, table: DataFrame, guide: TableGuide) -> DataFrame:
+    """The rows of every distinct ``sql_query``: its group's ``labels`` and the metric's ``value``.
+
+    All queries share one scan, which is rolled up once for each combination of grouped and filtered
+    columns in use. Their number depends on the guide's dimensions and not on the data.
+    """
+    queries = readings.where("sql_query IS NOT NULL").drop("request_id", "status").distinct()
+    queries = queries.selectExpr("*", "transform(filtered, value -> value IS NOT NULL) AS narrowed")
+    shapes = queries.agg(F.collect_set(F.struct("grouped", "narrowed"))).scalar()
+    numbers = table.withColumn("number", safe_number(guide.measure))
+    sums = {
+        "row_count": F.count("*"),
+        "null_count": F.count_if(F.isnull(guide.measure)),
+        "valid_count": F.count("number"),
+        "total": F.sum("number"),
+    }
+    finest = numbers.groupBy(*guide.dimensions).agg(*(v.alias(name) for name, v in sums.items()))
+    shaped = finest.select(*sums, F.array(*guide.dimensions).alias("values"), shapes.alias("shapes"))
+    keyed = shaped.selectExpr("*", "inline(shapes)").selectExpr(
+        *sums,
+        "grouped",
+        "narrowed",
+        "zip_with(narrowed, values, (used, value) -> IF(used, value, NULL)) AS filtered",
+        "filter(values, (value, position) -> grouped[position]) AS labels",
+    )
+    key = ["grouped", "narrowed", "filtered"]
+    groups = keyed.groupBy(*key, "labels").agg(*(F.sum(name).alias(name) for name in sums))
+    value = (
+        F.when(F.col("metric") == "mean", round_measure(F.try_divide("total", "valid_count"), 2))
+        .when(F.col("metric") == "missing", F.col("null_count"))
+        .otherwise(F.col("row_count"))
+    )
+    rows = lookup(groups, queries, key, "inner").select(
+        "sql_query", "is_ranking", "labels", value.alias("value"), label_order().alias("order")
+    )
+    ranked = top_per_group(rows.where("is_ranking"), ["sql_query"], "order", "value", RANKING_ROWS)
+    whole = rows.where("NOT is_ranking")
+    return whole.unionByName(ranked.drop("place")).select("sql_query", "labels", "value")
+
+
+def label_order() -> Column:
+    """A sort key for ``labels`` that puts null last, as the written SQL does."""
+    return F.expr("transform(labels, label -> named_struct('absent', label IS NULL, 'label', label))")
+
+
+def _words(text: ColumnOrName) -> Column:
+    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")
+
+
+def _pattern(phrases: Iterable[str]) -> str:
+    longest_first = sorted(set(phrases), key=lambda phrase: (-len(phrase), phrase))
+    return rf"(?<![^ ])(?:{'|'.join(map(re.escape, longest_first))})(?![^ ])"
+
+
+def _mentions(words: ColumnOrName, phrases: Iterable[str]) -> Column:
+    return F.rlike(words, F.lit(_pattern(phrases)))
+
+
+def _metric(guide: TableGuide) -> Column:
+    """What the column ``words`` asks for; null if it has an unknown word or asks for nothing."""
+    columns = (phrase for name in (*guide.dimensions, guide.measure) for phrase in guide.phrases(name))
+    known = (*_MISSING, *_MEAN, *_COUNT, *_RANKING, *_REFERS_BACK, *_FILLERS, *guide.nouns, *columns)
+    of_measure = _mentions("words", guide.phrases(guide.measure))
+    return (
+        F.when(F.trim(F.regexp_replace("words", _pattern(known), "")) != "", None)
+        .when(_mentions("words", _MISSING), F.when(of_measure, "missing"))
+        .when(_mentions("words", _MEAN), F.when(of_measure, "mean"))
+        .when(_mentions("words", _COUNT + _RANKING), F.when(~of_measure, "count"))
+        .when(of_measure, "mean")
+    )
+
+
+def _sql(guide: TableGuide) -> Column:
+    """The Spark SQL for a reading."""
+    metrics = {
+        "count": "COUNT(*)",
+        "missing": f"COUNT_IF({guide.measure} IS NULL)",
+        "mean": f"ROUND(AVG({safe_number_sql(guide.measure)}), 2)",
+    }
+    metric = F.map_from_arrays(F.lit(list(metrics)), F.lit(list(metrics.values())))[F.col("metric")]
+    names = F.lit(list(guide.dimensions))
+    groups = F.filter(names, lambda _, position: F.col("grouped")[position])
+    conditions = F.zip_with(
+        names,
+        "filtered",
+        lambda name, value: F.concat(
+            name, F.lit(" = '"), F.regexp_replace(value, r"['\\]", r"\\$0"), F.lit("'")
+        ),
+    )
+    group_list, condition = F.concat_ws(", ", groups), F.concat_ws(" AND ", conditions)
+    order = F.concat_ws(" NULLS LAST, ", F.lit("value DESC"), groups)
+    has_groups = group_list != ""
+    return F.concat_ws(
+        "\n",
+        F.format_string("SELECT %s AS value", F.concat_ws(", ", groups, metric)),
+        F.lit(f"FROM {quoted(guide.name)}"),
+        F.when(condition != "", F.concat(F.lit("WHERE "), condition)),
+        F.when(has_groups, F.format_string("GROUP BY %s\nORDER BY %s NULLS LAST", group_list, order))
+        .otherwise("HAVING COUNT(*) > 0"),
+        F.when(has_groups & F.col("is_ranking"), f"LIMIT {RANKING_ROWS}"),
+    )

@@ -1,0 +1,210 @@
+"""Exact similarity search over token sets, without comparing all pairs.
+
+Similarity is shared tokens over all tokens. Two filters find the pairs worth looking at:
+
+* Prefix filter (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008). With
+  the tokens of every text ordered from rare to common, similar texts share one of their first few.
+* Deletion signatures. Two short texts are similar exactly if dropping a token or two from each
+  leaves the same set. Unlike a prefix, this stays selective when every token is common.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from askloom.functions.text import token_similarity
+from askloom.operators.joins import lookup, tiled_join
+from askloom.sources.workspace import stage
+
+_MAX_DROPPED = 2
+_MAX_SIGNED_SIZE = 16
+_CROWD = 16
+
+# Keeps floating-point error from tightening a filter; the final comparison does not use it.
+_SLACK = 1e-9
+
+
+def best_matches(
+    texts: DataFrame,
+    choices: DataFrame,
+    keys: Sequence[str],
+    min_score: float,
+    complete_from: float | None = None,
+) -> DataFrame:
+    """Pair each text with its most similar choice of equal keys, if it reaches ``min_score``.
+
+    Both sides have a ``tokens`` column. The result has their other columns and the ``score``. Ties go
+    to the lowest choice by those columns. Giving ``complete_from`` narrows the search, so that a
+    match scoring below it may be missed.
+    """
+    threshold = _checked(complete_from or min_score)
+    described = [name for name in choices.columns if name not in (*keys, "tokens")]
+    texts, choices = with_ids(texts, "texts"), with_ids(choices, "choices")
+    frequencies = _frequencies(choices, keys)
+    candidates = _candidates(
+        _prefixes(texts, frequencies, keys, threshold),
+        _prefixes(choices, frequencies, keys, threshold),
+        keys,
+        threshold,
+    )
+    scored = _scored(candidates, texts, choices, described).where(F.col("score") >= min_score)
+    best = scored.groupBy("id").agg(
+        F.min(F.struct(F.expr("-score AS shortfall"), *described, "score")).alias("best")
+    )
+    return texts.join(best, "id").select("*", "best.*").drop("id", "tokens", "best", "shortfall")
+
+
+def similarity_links(texts: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
+    """Edges ``(id, other_id)`` that connect exactly the texts that chains of similar pairs connect.
+
+    ``texts`` comes from ``with_ids``. A crowd of mutually similar texts is linked as a star around
+    one of them, so the edges grow with its size and not with its square.
+    """
+    _checked(threshold)
+    signed_size = max(
+        size for size in range(1, _MAX_SIGNED_SIZE + 1) if _droppable(size, threshold) <= _MAX_DROPPED
+    )
+    smallest_partner = math.ceil((signed_size + 1) * threshold - _SLACK)
+    size = F.array_size("tokens")
+    short_links = _signature_links(texts.where(size.between(1, signed_size)), keys, threshold)
+    long_links = _prefix_links(texts.where(size >= smallest_partner), keys, threshold, signed_size)
+    return short_links.unionByName(long_links)
+
+
+def with_ids(texts: DataFrame, label: str) -> DataFrame:
+    """Stage texts with a numeric ``id``, which stands for a text in the token-level shuffles."""
+    return stage(texts.withColumn("id", F.monotonically_increasing_id()), label)
+
+
+def _checked(threshold: float) -> float:
+    if not 0 < threshold <= 1:
+        raise ValueError(f"A similarity threshold lies above 0 and up to 1, not at {threshold}")
+    return threshold
+
+
+def _droppable(size: int, threshold: float) -> int:
+    """How many tokens of a text a similar one can lack."""
+    return math.floor(size * (1 - threshold) + _SLACK)
+
+
+def _frequencies(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    tokens = texts.select(*keys, F.explode("tokens").alias("token"))
+    return tokens.groupBy(*keys, "token").agg(F.count("*").alias("frequency"))
+
+
+def _prefixes(
+    texts: DataFrame, frequencies: DataFrame, keys: Sequence[str], threshold: float
+) -> DataFrame:
+    """The rarest tokens of each text, each with the number of tokens ``remaining`` from it on."""
+    tokens = texts.selectExpr(*keys, "id", "array_size(tokens) AS size", "explode(tokens) AS token")
+    common_first = Window.partitionBy("id").orderBy(F.desc_nulls_last("frequency"), "token")
+    ranked = lookup(tokens, frequencies, [*keys, "token"]).withColumn(
+        "remaining", F.row_number().over(common_first)
+    )
+    return ranked.where(f"frequency > 0 AND remaining >= size * {threshold - _SLACK}D")
+
+
+def _candidates(
+    prefixes: DataFrame, others: DataFrame, keys: Sequence[str], threshold: float
+) -> DataFrame:
+    """The pairs that share a prefix token with enough tokens left on both sides to be similar."""
+    others = others.selectExpr(
+        *keys, "token", "id AS other_id", "size AS other_size", "remaining AS other_remaining"
+    )
+    needed = f"(size + other_size) * {threshold / (1 + threshold) - _SLACK}D"
+    pairs = tiled_join(prefixes, others, [*keys, "token"])
+    return pairs.where(f"least(remaining, other_remaining) >= {needed}").select("id", "other_id")
+
+
+def _scored(
+    pairs: DataFrame, texts: DataFrame, others: DataFrame, carried: Sequence[str] = ()
+) -> DataFrame:
+    others = others.selectExpr("id AS other_id", "tokens AS other_tokens", *carried)
+    with_own = lookup(pairs.distinct(), texts.select("id", "tokens"), ["id"], "inner")
+    with_both = lookup(with_own, others, ["other_id"], "inner")
+    return with_both.withColumn("score", token_similarity("tokens", "other_tokens"))
+
+
+def _signature_links(texts: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
+    """Links among short texts.
+
+    The texts that reduce to one token set are linked to the smallest of them: a text that is
+    similar to any of them through that set is similar to the smallest.
+    """
+    signatures = _signatures(texts, keys, threshold)
+    smallest = F.min(F.struct("size", "id")).alias("hub")
+    hubs = signatures.groupBy("high", "low").agg(smallest, F.count("*").alias("members"))
+    return (
+        lookup(signatures, hubs.where("members > 1"), ["high", "low"], "inner")
+        .where(f"id != hub.id AND kept / (size + hub.size - kept) >= {threshold}D")
+        .selectExpr("id", "hub.id AS other_id")
+    )
+
+
+def _signatures(texts: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
+    """A 128-bit hash, as ``high`` and ``low``, of every subset that a similar text could share.
+
+    The hash of a set is the XOR of its tokens' hashes, so dropping a token costs one operation.
+    """
+    hashed = ", ".join([*keys, "token"])
+    hashes = f"""transform(tokens, token -> named_struct(
+        'high', xxhash64(1, {hashed}), 'low', xxhash64(2, {hashed})))"""
+    whole = texts.selectExpr("id", "array_size(tokens) AS size", f"{hashes} AS hashes").selectExpr(
+        "*",
+        "size AS kept",
+        "-1 AS last_dropped",
+        *(f"aggregate(hashes.{half}, 0L, (a, b) -> a ^ b) AS {half}" for half in ("high", "low")),
+    )
+    levels = [whole]
+    for _ in range(_MAX_DROPPED):
+        levels.append(
+            levels[-1]
+            .where(f"kept - 1 >= size * {threshold - _SLACK}D")
+            .selectExpr("*", "posexplode(hashes) AS (position, dropped)")
+            .where("position > last_dropped")
+            .selectExpr(
+                "id",
+                "size",
+                "hashes",
+                "kept - 1 AS kept",
+                "position AS last_dropped",
+                "high ^ dropped.high AS high",
+                "low ^ dropped.low AS low",
+            )
+        )
+    return reduce(DataFrame.unionByName, levels).drop("hashes", "last_dropped")
+
+
+def _prefix_links(
+    texts: DataFrame, keys: Sequence[str], threshold: float, signed_size: int
+) -> DataFrame:
+    """Links in which at least one text is too long for signatures.
+
+    The texts under a crowded prefix token are first compared with one of them, the hub. Those
+    similar to it are connected already, so a pair is formed only if one of its texts is not.
+    """
+    bucket = [*keys, "token"]
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        scored = _scored(pairs.where("id != other_id"), texts, texts)
+        return scored.where(F.col("score") >= threshold).select("id", "other_id")
+
+    shared = _prefixes(texts, _frequencies(texts, keys), keys, threshold).where("frequency > 1")
+    prefixes = stage(shared.withColumn("is_long", F.col("size") > signed_size), "prefixes")
+    hubs = prefixes.where("is_long").groupBy(*bucket).agg(
+        F.min_by("id", F.xxhash64("id")).alias("other_id"), F.count("*").alias("members")
+    )
+    with_hub = lookup(prefixes, hubs.where(f"members > {_CROWD}").drop("members"), bucket)
+    spokes = stage(similar(with_hub.select("id", "other_id")), "spokes")
+    unsettled = lookup(with_hub, spokes, ["id", "other_id"], "left_anti").drop("other_id")
+    # Two short texts never meet: a short partner is offered to long texts only.
+    offered_to = F.expr("explode(IF(is_long, array(true, false), array(true)))")
+    partners = prefixes.withColumn("is_long", offered_to)
+    pairs = _candidates(unsettled, partners, [*keys, "is_long"], threshold)
+    unordered = pairs.selectExpr("greatest(id, other_id) AS id", "least(id, other_id) AS other_id")
+    return spokes.unionByName(similar(unordered))

@@ -1,0 +1,21 @@
+"""Dropping the rows that a log delivers more than once."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def first_seen(stream: DataFrame, keys: Sequence[str], forget_after: str | None = None) -> DataFrame:
+    """The first row to arrive for each key.
+
+    By default every key is remembered for good. ``forget_after``, such as ``"30 days"``, bounds that
+    state. It is measured on the time of arrival, so rows that are late or have no time of their own
+    are never dropped; only a copy that arrives that long after the original counts again.
+    """
+    if forget_after is None:
+        return stream.dropDuplicates(list(keys))
+    timed = stream.withColumn("_arrival", F.current_timestamp()).withWatermark("_arrival", forget_after)
+    return timed.dropDuplicatesWithinWatermark(list(keys)).drop("_arrival")
