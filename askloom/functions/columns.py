@@ -31,3 +31,13 @@ def computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     generator, so the value is produced by exploding a list of one.
     """
     return df.withColumn(name, F.explode(F.array(value)))
+
+
+def compiled_apart(value: Column) -> Column:
+    """The same value, in a form that takes its projection out of whole-stage code generation.
+
+    A stage becomes one Java method, and the JVM only interprets a method above 8,000 bytes. A
+    projection that has a lambda is compiled on its own into small methods, which makes a very wide
+    one about twice as fast.
+    """
+    return F.get(F.transform(F.array(value), lambda same: same), 0)

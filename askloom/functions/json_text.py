@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 from askloom.functions.columns import ColumnOrName, as_column, computed_once
 
@@ -12,26 +15,30 @@ _OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "misfit",
 }
+_IS_WHOLE = "_frame.closed AND array_size(_frame.found) = 1"
+_DOCUMENT = "get(_frame.found, 0)"
 
 
-def with_json(
-    df: DataFrame, name: str, text: ColumnOrName, schema: str, *, must_fit: bool = False
-) -> DataFrame:
+def with_json(df: DataFrame, name: str, text: ColumnOrName, schema: str) -> DataFrame:
     """Add the column ``name``: the text read against ``schema``, or null if it is not one value.
 
-    A member of the wrong type is null; with ``must_fit`` it makes the whole document null.
+    A member of the wrong type is null, except that a string member takes any value as JSON text.
+    """
+    document = F.expr(f"IF({_IS_WHOLE}, {_DOCUMENT}, NULL)")
+    return _with_frame(df, text, schema).withColumn(name, document).drop("_frame")
 
-    On its own, ``from_json`` ignores whatever follows the first value and takes a lone object for
-    a list of one. Reading the text inside a frame that has to close properly rules out both, in
-    the same single pass.
+
+def with_typed_json(
+    df: DataFrame, name: str, text: ColumnOrName, schema: str, open_ended: Collection[str] = ()
+) -> DataFrame:
+    """Like ``with_json``, but a member of the wrong type makes the whole document null.
+
+    Only map values and the string members named in ``open_ended`` may hold any JSON value.
     """
-    framed = F.concat(F.lit('{"found":['), text, F.lit('],"closed":true}'))
-    frame = F.from_json(framed, f"found array<{schema}>, closed boolean, misfit string", _OPTIONS)
-    accepted = "_frame.closed AND array_size(_frame.found) = 1"
-    if must_fit:
-        accepted += " AND _frame.misfit IS NULL"
-    document = F.expr(f"CASE WHEN {accepted} THEN get(_frame.found, 0) END")
-    return computed_once(df, "_frame", frame).withColumn(name, document).drop("_frame")
+    checked = _texts_as_variants(DataType.fromDDL(schema), open_ended)
+    fits = [_IS_WHOLE, "_frame.misfit IS NULL", *_text_checks(_DOCUMENT, checked)]
+    document = F.expr(f"IF({' AND '.join(fits)}, CAST({_DOCUMENT} AS {schema}), NULL)")
+    return _with_frame(df, text, checked.simpleString()).withColumn(name, document).drop("_frame")
 
 
 def variant_text(value: ColumnOrName) -> Column:
@@ -43,3 +50,44 @@ def variant_number(value: ColumnOrName) -> Column:
     """The content of a variant that holds a JSON number, else null."""
     converts_too = F.schema_of_variant(value).isin("STRING", "BOOLEAN")
     return F.when(~converts_too, as_column(value).try_cast("double"))
+
+
+def _with_frame(df: DataFrame, text: ColumnOrName, schema: str) -> DataFrame:
+    """Parse the text inside a frame that has to close properly.
+
+    On its own, ``from_json`` ignores whatever follows the first value and takes a lone object for
+    a list of one. The frame rules out both in the same single pass.
+    """
+    framed = F.concat(F.lit('{"found":['), text, F.lit('],"closed":true}'))
+    frame = F.from_json(framed, f"found array<{schema}>, closed boolean, misfit string", _OPTIONS)
+    return computed_once(df, "_frame", frame)
+
+
+def _texts_as_variants(data_type: DataType, open_ended: Collection[str]) -> DataType:
+    """The type with variants, which keep a value's JSON type, where only text is allowed."""
+    if isinstance(data_type, StringType):
+        return VariantType()
+    if isinstance(data_type, ArrayType):
+        return ArrayType(_texts_as_variants(data_type.elementType, open_ended))
+    if isinstance(data_type, StructType):
+        return StructType(
+            [
+                field
+                if field.name in open_ended
+                else StructField(field.name, _texts_as_variants(field.dataType, open_ended))
+                for field in data_type
+            ]
+        )
+    return data_type
+
+
+def _text_checks(value: str, data_type: DataType) -> Iterator[str]:
+    """SQL conditions that hold if every variant within a value is text or null."""
+    if isinstance(data_type, VariantType):
+        yield f"nvl(schema_of_variant({value}), 'VOID') IN ('STRING', 'VOID')"
+    elif isinstance(data_type, ArrayType):
+        if checks := list(_text_checks("item", data_type.elementType)):
+            yield f"forall({value}, item -> {' AND '.join(checks)}) IS NOT FALSE"
+    elif isinstance(data_type, StructType):
+        for field in data_type:
+            yield from _text_checks(f"{value}.{field.name}", field.dataType)

@@ -25,8 +25,6 @@ RESULT = f"{DATA}.result"
 MATCH = f"{DATA}.matched_query.example_query"
 ERROR_TEXT = "system_message.error.text"
 
-EVENT_PREVIEW_LENGTH = 200
-
 # The members of each union in order of precedence, each with one small leaf below it. Parquet can
 # tell from any leaf whether a struct is null, but Spark reads them all unless the query names one.
 _UNIONS = {
@@ -51,8 +49,9 @@ _UNIONS = {
 
 
 def _present(union: str, member: str) -> str:
+    """SQL for whether a member is set. The test of its leaf changes only what is read."""
     path, leaf = f"{union}.{member}", _UNIONS[union][member]
-    return f"({path} IS NOT NULL" + (f" OR {path}.{leaf} IS NOT NULL)" if leaf else ")")
+    return f"({path} IS NOT NULL OR {path}.{leaf} <=> '')" if leaf else f"({path} IS NOT NULL)"
 
 
 def _is_first(union: str, member: str) -> str:
@@ -61,29 +60,30 @@ def _is_first(union: str, member: str) -> str:
     return " AND ".join([*earlier, _present(union, member)])
 
 
-def _choose(union: str, values: Mapping[str, str], otherwise: str = "NULL") -> str:
-    members = list(_UNIONS[union])
-    while otherwise == "NULL" and members[-1] not in values:
-        members.pop()
-    branches = (f"WHEN {_present(union, name)} THEN {values.get(name, 'NULL')}" for name in members)
-    return f"CASE {' '.join(branches)} ELSE {otherwise} END"
+def _tag(union: str) -> str:
+    """SQL for the name of a union's first member that is set."""
+    branches = (f"WHEN {_present(union, member)} THEN '{member}'" for member in _UNIONS[union])
+    return f"CASE {' '.join(branches)} END"
 
 
-def _tags(union: str) -> dict[str, str]:
-    return {member: f"'{member}'" for member in _UNIONS[union]}
+def _choose(union: str, values: Mapping[str, str | Mapping[str, str]]) -> str:
+    """SQL for the value that goes with a union's first member that is set."""
+    members = list(_UNIONS[union])
+    branches = []
+    for member in members[: max(map(members.index, values)) + 1]:
+        path, value = f"{union}.{member}", values.get(member, "NULL")
+        branches.append(
+            f"WHEN {path} IS NOT NULL THEN {value if isinstance(value, str) else _choose(path, value)}"
+        )
+    return f"CASE {' '.join(branches)} END"
 
 
-def by_kind(user: str = "NULL", unknown: str = "NULL", **values: str | Mapping[str, str]) -> Column:
+def by_kind(user: str = "NULL", **values: str | Mapping[str, str]) -> Column:
     """A value that depends on the message's kind, with one SQL expression per kind.
 
     ``data`` and ``chart`` may be mappings from sub-kinds. Whatever is not given is null.
     """
-    branches = {
-        kind: value if isinstance(value, str) else _choose(f"system_message.{kind}", value)
-        for kind, value in values.items()
-    }
-    reply = _choose("system_message", branches, unknown)
-    return F.expr(f"IF(user_message IS NULL, {reply}, {user})")
+    return F.expr(f"IF(user_message IS NULL, {_choose('system_message', values)}, {user})")
 
 
 def is_question() -> Column:
@@ -130,15 +130,15 @@ def is_result() -> Column:
 
 def kind() -> Column:
     """``user``, the reply's kind, or ``unknown``."""
-    return by_kind(user="'user'", unknown="'unknown'", **_tags("system_message"))
+    return F.expr(f"IF(user_message IS NULL, nvl({_tag('system_message')}, 'unknown'), 'user')")
 
 
 def sub_kind() -> Column:
     """The text type, the data or chart member, or the first key of a schema or analysis."""
     return by_kind(
         text=f"{TEXT}.text_type",
-        data=_tags(DATA),
-        chart=_tags(CHART),
+        data=_tag(DATA),
+        chart=_tag(CHART),
         schema="get(json_object_keys(system_message.schema), 0)",
         analysis="get(json_object_keys(system_message.analysis), 0)",
     )
@@ -146,11 +146,8 @@ def sub_kind() -> Column:
 
 def event_type() -> Column:
     """The reply's kind, with the sub-kind after a slash for text and data; null if unknown."""
-    with_sub_kind = {
-        "text": f"'text/' || coalesce({TEXT}.text_type, 'None')",
-        "data": "'data/' || " + _choose(DATA, _tags(DATA), "'None'"),
-    }
-    return by_kind(**_tags("system_message") | with_sub_kind)
+    suffix = by_kind(text=f"coalesce({TEXT}.text_type, 'None')", data=f"coalesce({_tag(DATA)}, 'None')")
+    return F.concat(F.expr(_tag("system_message")), F.concat_ws("/", F.lit(""), suffix))
 
 
 def joined_parts(separator: str) -> Column:
@@ -172,6 +169,18 @@ def preview() -> Column:
     return preview_text(content)
 
 
+def name() -> Column:
+    """What a reply is known by: its matched question, job id, result name or charted result."""
+    return by_kind(
+        data={
+            "matched_query": f"{MATCH}.natural_language_question",
+            "big_query_job": f"{JOB}.job_id",
+            "result": f"{RESULT}.name",
+        },
+        chart={"query": f"{CHART}.query.data_result_name"},
+    )
+
+
 def sql_text() -> Column:
     """The generated or matched SQL of a reply, unchanged; null for other messages."""
     return by_kind(
@@ -189,13 +198,13 @@ def datasource_names() -> Column:
     return F.transform(f"{DATA}.query.datasources.bigquery_table_reference", dotted_name)
 
 
-def compact_event() -> list[Column]:
-    """The fields of the compact event that the hosted endpoint returns for a reply."""
+def event_fields() -> list[Column]:
+    """The fields of a reply's compact event, with the whole text still in place of its preview."""
     content = by_kind(text=f"concat_ws(' | ', {TEXT}.parts)", error=f"coalesce({ERROR_TEXT}, '')")
     job, result = is_job(), is_result()
     return [
         event_type().alias("type"),
-        preview_text(content, EVENT_PREVIEW_LENGTH).alias("preview"),
+        content.alias("preview"),
         F.when(job, F.col(f"{JOB}.job_id")).alias("job_id"),
         F.when(job, F.col(f"{JOB}.location")).alias("location"),
         F.when(result, F.col(f"{RESULT}.name")).alias("name"),

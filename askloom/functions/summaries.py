@@ -1,101 +1,118 @@
-"""The parsed form of a native reply: a few lines for people to read."""
+"""The parsed form of a native message: a few lines for people to read."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import string
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askloom.functions import messages as msg
 from askloom.functions.columns import ColumnOrName, item_count
 from askloom.functions.text import collapse_space, preview_text
 
-# What follows the head of a summary, by the reply's kind and sub-kind, and the lines below it.
-_TEXT = " (%d part(s)): %s"
-_SUGGESTIONS = " (%d part(s)):%s"
-_SUGGESTION_LINE = "\n    - %s"
-_QUERY = ": datasources=%s"
-_MATCH = ": NLQ=%s sql=%s"
-_JOB = ": job_id=%s location=%s"
-_RESULT = ": name=%s rows=%d cols=%s"
-_CHART_QUERY = ": data_result_name=%s"
-_CHART_RESULT = ": mark=%s title=%s image_bytes=%d"
-_PREVIEW_ONLY = ": %s"
-_SOURCE_LINE = "\n    ↳ citation: id=%s source_type=%s title=%s"
-_ANCHOR_LINE = "\n    ↳ anchor: bytes[%d:%d] -> %s"
-
-
-def head() -> Column:
-    """The start of a summary: the reply's group and its label, such as ``[grp 0] DATA/result``."""
-    label = F.expr(
-        """CASE WHEN kind = 'unknown' THEN '<unknown kind: None>'
-                WHEN kind IN ('error', 'example_queries') THEN upper(kind)
-                ELSE upper(kind) || '/' || coalesce(sub_kind, 'None') END"""
-    )
-    return F.concat(F.expr("'[grp ' || coalesce(system_message.group_id, 0) || '] '"), label)
-
-
-def details() -> Column:
-    """What follows the head, with one more line per suggestion, citation source and anchor.
-
-    Like ``head``, it expects the reply's ``kind``, ``sub_kind`` and ``preview`` as columns.
+# What follows the head of a summary, by the message's label, and the lines that may come below it.
+_LAYOUTS = {
+    "QUESTION": ": {question}",
+    "TEXT/FOLLOWUP_QUESTIONS": " ({parts} part(s)):{suggestions}",
+    "TEXT/%": " ({parts} part(s)): {preview}",
+    "DATA/query": ": datasources=[{tables}]",
+    "DATA/generated_sql": ": {preview}",
+    "DATA/matched_query": ": NLQ={name} sql={quoted_preview}",
+    "DATA/big_query_job": ": job_id={job_id} location={location}",
+    "DATA/result": ": name={name} rows={rows} cols=[{columns}]",
+    "CHART/query": ": data_result_name={name}",
+    "CHART/result": ": mark={mark} title={quoted_preview} image_bytes={image_bytes}",
+    "ERROR": ": {preview}",
+}
+_SUGGESTION_LINE = "\n    - {text}"
+_SOURCE_LINE = "\n    ↳ citation: id={id} source_type={source_type} title={title}"
+_ANCHOR_LINE = "\n    ↳ anchor: bytes[{start}:{end}] -> [{ids}]"
+
+_LABEL = """CASE
+    WHEN kind = 'user' THEN 'QUESTION'
+    WHEN kind = 'unknown' THEN '<unknown kind: None>'
+    WHEN kind IN ('error', 'example_queries') THEN upper(kind)
+    ELSE upper(kind) || '/' || coalesce(sub_kind, 'None') END"""
+
+
+def with_summaries(messages: DataFrame) -> DataFrame:
+    """Add each message's ``head``, such as ``[grp 0] DATA/result``, and its whole ``summary``.
+
+    The summary has one line, and one more per suggested question, citation source and anchor.
     """
-    parts = item_count(f"{msg.TEXT}.parts")
-    suggestions = F.transform(
-        f"{msg.TEXT}.parts", lambda part: F.format_string(_SUGGESTION_LINE, preview_text(part))
+    decoded = messages.withColumns(
+        {"kind": msg.kind(), "sub_kind": msg.sub_kind(), "preview": msg.preview()}
     )
-    columns = F.expr(f"transform({msg.RESULT}.schema.fields, f -> concat_ws(':', f.name, f.type_))")
-    job = [collapse_space(f"{msg.JOB}.{field}") for field in ("job_id", "location")]
-    question = _quoted(f"{msg.MATCH}.natural_language_question")
-    mark = _quoted(F.get_json_object(f"{msg.CHART}.result.vega_config", "$.mark"))
-    image_bytes = F.expr(f"coalesce(length({msg.CHART}.result.image.data), 0)")
-    preview = _quoted("preview")
-    layouts = [
-        ("text", "FOLLOWUP_QUESTIONS", _SUGGESTIONS, [parts, F.concat_ws("", suggestions)]),
-        ("text", None, _TEXT, [parts, "preview"]),
-        ("data", "query", _QUERY, [_listed(msg.datasource_names())]),
-        ("data", "generated_sql", _PREVIEW_ONLY, ["preview"]),
-        ("data", "matched_query", _MATCH, [question, preview]),
-        ("data", "big_query_job", _JOB, job),
-        (
-            "data",
-            "result",
-            _RESULT,
-            [_quoted(f"{msg.RESULT}.name"), msg.result_rows(), _listed(columns)],
-        ),
-        ("chart", "query", _CHART_QUERY, [_quoted(f"{msg.CHART}.query.data_result_name")]),
-        ("chart", "result", _CHART_RESULT, [mark, preview, image_bytes]),
-        ("error", None, _PREVIEW_ONLY, ["preview"]),
-    ]
-    bodies = [
-        F.when(_is(kind, sub_kind), F.format_string(layout, *values))
-        for kind, sub_kind, layout, values in layouts
+    labelled = decoded.selectExpr("*", f"{_LABEL} AS label").selectExpr(
+        "*", "'[grp ' || coalesce(system_message.group_id, 0) || '] ' || label AS head"
+    )
+    values = _values()
+    details = [
+        F.when(F.expr(f"label LIKE '{label}'"), _filled(layout, **values))
+        for label, layout in _LAYOUTS.items()
     ]
-    return F.concat_ws("", F.coalesce(*bodies), _citation_lines())
+    summary = F.concat_ws("", "head", F.coalesce(*details), _citation_lines())
+    return labelled.select(*messages.columns, "head", summary.alias("summary"))
 
 
-def _is(kind: str, sub_kind: str | None) -> Column:
-    return F.expr(f"kind = '{kind}'" + (f" AND sub_kind = '{sub_kind}'" if sub_kind else ""))
+def _values() -> dict[str, Column]:
+    suggestions = F.transform(
+        f"{msg.TEXT}.parts", lambda part: _filled(_SUGGESTION_LINE, text=preview_text(part))
+    )
+    columns = f"transform({msg.RESULT}.schema.fields, f -> concat_ws(':', f.name, f.type_))"
+    return {
+        "question": preview_text("user_message.text"),
+        "preview": F.col("preview"),
+        "quoted_preview": _quoted("preview"),
+        "parts": item_count(f"{msg.TEXT}.parts").cast("string"),
+        "suggestions": F.concat_ws("", suggestions),
+        "tables": _listed(msg.datasource_names()),
+        "name": _quoted(msg.name()),
+        "job_id": collapse_space(f"{msg.JOB}.job_id"),
+        "location": collapse_space(f"{msg.JOB}.location"),
+        "rows": msg.result_rows().cast("string"),
+        "columns": _listed(F.expr(columns)),
+        "mark": _quoted(F.get_json_object(f"{msg.CHART}.result.vega_config", "$.mark")),
+        "image_bytes": F.expr(f"string(zeroifnull(length({msg.CHART}.result.image.data)))"),
+    }
 
 
 def _citation_lines() -> Column:
     def source_line(source: Column) -> Column:
-        fields = [source["id"], msg.source_type(source), preview_text(source["title"])]
-        return F.format_string(_SOURCE_LINE, *map(_quoted, fields))
+        return _filled(
+            _SOURCE_LINE,
+            id=_quoted(source["id"]),
+            source_type=_quoted(msg.source_type(source)),
+            title=_quoted(preview_text(source["title"])),
+        )
 
     def anchor_line(anchor: Column) -> Column:
-        offsets = [F.zeroifnull(anchor[f"{end}_offset_bytes"]) for end in ("start", "end")]
-        return F.format_string(_ANCHOR_LINE, *offsets, _listed(anchor["source_ids"]))
+        offsets = {
+            end: F.zeroifnull(anchor[f"{end}_offset_bytes"]).cast("string") for end in ("start", "end")
+        }
+        return _filled(_ANCHOR_LINE, **offsets, ids=_listed(anchor["source_ids"]))
 
     sources = F.transform(f"{msg.CITATION}.sources", source_line)
     anchors = F.transform(f"{msg.CITATION}.anchors.text_message_anchor", anchor_line)
     return F.when(item_count(f"{msg.CITATION}.sources") > 0, F.concat_ws("", sources, anchors))
 
 
+def _filled(layout: str, **texts: Column) -> Column:
+    """A layout with its fields filled in, and None for a null one."""
+    pieces = []
+    for literal, field, _, _ in string.Formatter().parse(layout):
+        pieces.append(F.lit(literal))
+        if field:
+            pieces.append(F.coalesce(texts[field], F.lit("None")))
+    return F.concat(*pieces)
+
+
 def _quoted(text: ColumnOrName) -> Column:
-    """A text on one line in quotes, double ones if it has an apostrophe; None for null."""
+    """A text on one line in quotes, double ones if it has an apostrophe."""
     quote = F.when(F.contains(text, F.lit("'")), '"').otherwise("'")
-    return F.coalesce(F.concat(quote, collapse_space(text), quote), F.lit("None"))
+    return F.concat(quote, collapse_space(text), quote)
 
 
 def _listed(texts: Column) -> Column:
-    return F.concat(F.lit("["), F.concat_ws(", ", F.transform(texts, _quoted)), F.lit("]"))
+    return F.coalesce(F.array_join(F.transform(texts, _quoted), ", ", "None"), F.lit(""))

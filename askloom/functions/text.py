@@ -11,7 +11,10 @@ from askloom.functions.columns import ColumnOrName
 
 # Unicode's white space plus the separators U+001C to U+001F, as characters and as a pattern.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
-_SPACE = r"[\x09-\x0d\x1c-\x1f\x85\p{Z}]"
+_SPACE = r"[\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}]"
+
+# Every run of white space except a lone plain space, which needs no replacing.
+_UNTIDY_SPACE = f"{_SPACE}(?:{_SPACE}+|(?<! ))"
 
 PREVIEW_LENGTH = 140
 
@@ -28,7 +31,7 @@ def strip_space(text: ColumnOrName) -> Column:
 
 def collapse_space(text: ColumnOrName) -> Column:
     """The text on one line: every run of white space becomes one space, and the ends are bare."""
-    return F.trim(F.regexp_replace(text, f"{_SPACE}+", " "))
+    return F.trim(F.regexp_replace(text, _UNTIDY_SPACE, " "))
 
 
 def preview_text(text: ColumnOrName, limit: int = PREVIEW_LENGTH) -> Column:

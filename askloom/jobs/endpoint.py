@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askloom.functions import messages as msg
 from askloom.functions.identity import with_identity
-from askloom.operators.joins import lookup
+from askloom.operators.decoding import compact_events
 from askloom.operators.ordered import block_of, joined_in_order
-from askloom.schemas import MESSAGE_KEY
 from askloom.sources.snapshots import write_snapshot
 
 DEFAULT_QUESTION = "Which species of tree is most prevalent?"
@@ -34,8 +32,7 @@ def rebuild_responses(
     ``error``, and discards the replies that came before it. Only status 200 has ``events``.
     """
     calls = _with_status(requests.where("service IS NOT NULL"), errors)
-    served = calls.where("http_status = 200").select("request_id")
-    events = _events(lookup(messages.where(msg.is_reply()), served, ["request_id"], "left_semi"))
+    events = _listed(compact_events(messages, calls.where("http_status = 200")))
     listed = F.from_json(F.expr("'[' || coalesce(events, '') || ']'"), _EVENTS)
     responses = calls.join(events, "request_id", "left").withColumn(
         "events", F.when(F.col("http_status") == 200, listed)
@@ -64,11 +61,10 @@ def _with_status(requests: DataFrame, errors: DataFrame) -> DataFrame:
     return judged.select("request_id", "question", "identity_mode", "agent", "verdict.*")
 
 
-def _events(replies: DataFrame) -> DataFrame:
-    """Each request's compact events in order, as JSON objects joined by commas."""
-    event = F.to_json(F.struct(*msg.compact_event())).alias("event")
-    events = replies.select("request_id", *MESSAGE_KEY, event).distinct()
-    pieces = events.groupBy("request_id", "conv_id", block_of("seq").alias("block")).agg(
+def _listed(events: DataFrame) -> DataFrame:
+    """Each request's events in order, as JSON objects joined by commas."""
+    documents = events.withColumn("event", F.to_json("event"))
+    pieces = documents.groupBy("request_id", "conv_id", block_of("seq").alias("block")).agg(
         joined_in_order("event", ["seq"], ",").alias("events")
     )
     whole = joined_in_order("events", ["conv_id", "block"], ",").alias("events")

@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askloom.functions import messages as msg
-from askloom.functions import summaries
-from askloom.functions.columns import item_count
+from askloom.functions.columns import compiled_apart, item_count
 from askloom.functions.parts import describe_part
+from askloom.functions.summaries import with_summaries
 from askloom.functions.text import preview_text
+from askloom.operators.joins import lookup
 from askloom.schemas import MESSAGE_KEY
 from askloom.sources.responses import parse_responses, unnest_envelopes
 
+EVENT_PREVIEW_LENGTH = 200
+
 _ENVELOPE_LABEL = "decode(kind, 'task', 'TASK', 'statusUpdate', 'STATUS', 'ARTIFACT')"
 
 _ENVELOPE_SUMMARY = """CASE
@@ -33,14 +36,6 @@ def decode_replies(messages: DataFrame, keep: Sequence[str] = MESSAGE_KEY) -> Da
     ``name`` is the matched question, job id or result name. ``item_count`` counts text parts,
     datasources, result rows or image bytes. Anchors count only if the citation has a source.
     """
-    name = msg.by_kind(
-        data={
-            "matched_query": f"{msg.MATCH}.natural_language_question",
-            "big_query_job": f"{msg.JOB}.job_id",
-            "result": f"{msg.RESULT}.name",
-        },
-        chart={"query": f"{msg.CHART}.query.data_result_name"},
-    )
     items = msg.by_kind(
         text=f"zeroifnull(array_size({msg.TEXT}.parts))",
         data={
@@ -53,11 +48,11 @@ def decode_replies(messages: DataFrame, keep: Sequence[str] = MESSAGE_KEY) -> Da
     anchors = F.when(sources > 0, item_count(f"{msg.CITATION}.anchors")).otherwise(0)
     return messages.where(msg.is_reply()).select(
         *keep,
-        F.expr("coalesce(system_message.group_id, 0) AS group_id"),
+        compiled_apart(F.zeroifnull("system_message.group_id")).alias("group_id"),
         msg.kind().alias("kind"),
         msg.sub_kind().alias("sub_kind"),
         msg.preview().alias("preview"),
-        name.alias("name"),
+        msg.name().alias("name"),
         items.cast("bigint").alias("item_count"),
         sources.alias("sources"),
         anchors.alias("anchors"),
@@ -69,22 +64,25 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return decode_replies(messages).distinct()
 
 
+def compact_events(messages: DataFrame, requests: DataFrame | None = None) -> DataFrame:
+    """The ``event`` that the hosted endpoint returns for each distinct reply, to given requests."""
+    fields = F.struct(*msg.event_fields()).alias("event")
+    replies = messages.where(msg.is_reply()).select("request_id", *MESSAGE_KEY, fields)
+    if requests is not None:
+        replies = lookup(replies, requests.select("request_id"), ["request_id"], "left_semi")
+    preview = preview_text("event.preview", EVENT_PREVIEW_LENGTH)
+    return replies.withColumn("event", F.col("event").withField("preview", preview)).distinct()
+
+
 def summarize_messages(messages: DataFrame) -> DataFrame:
-    """The compact event of each distinct reply."""
-    events = messages.where(msg.is_reply()).select(*MESSAGE_KEY, *msg.compact_event())
-    return events.withColumnsRenamed({"type": "event_type", "rows": "row_count"}).distinct()
+    """The compact event of each distinct reply, in flat columns."""
+    events = compact_events(messages).select(*MESSAGE_KEY, "event.*")
+    return events.withColumnsRenamed({"type": "event_type", "rows": "row_count"})
 
 
 def describe_messages(messages: DataFrame) -> DataFrame:
     """A readable ``summary`` of each distinct message, with its ``head`` and ``line_count``."""
-    question = msg.is_question()
-    decoded = messages.withColumns(
-        {"kind": msg.kind(), "sub_kind": msg.sub_kind(), "preview": msg.preview()}
-    )
-    headed = decoded.withColumn("head", F.when(question, "Question").otherwise(summaries.head()))
-    asked = F.concat_ws("", F.lit(": "), preview_text("user_message.text"))
-    summary = F.concat("head", F.when(question, asked).otherwise(summaries.details()))
-    described = headed.select(*MESSAGE_KEY, "request_id", "head", summary.alias("summary"))
+    described = with_summaries(messages).select(*MESSAGE_KEY, "request_id", "head", "summary")
     line_count = F.expr("octet_length(summary) - octet_length(replace(summary, chr(10))) + 1L")
     return described.distinct().withColumn("line_count", line_count)
 

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from askloom.functions import messages as msg
 from askloom.functions.columns import unnest
-from askloom.functions.numbers import safe_number
-from askloom.functions.text import collapse_space, non_empty, preview_text
+from askloom.functions.text import collapse_space, preview_text
 from askloom.operators.analytics import top_per_group
 from askloom.operators.joins import lookup
 from askloom.operators.turns import with_turns
@@ -33,12 +32,13 @@ _INSIGHTS = """array(
         'The answer is ' || figures.measure || ' = ' || format_number(leader.value, '#,##0.##') || '.',
         leader_name || ' leads with ' || figures.measure || ' = '
             || format_number(leader.value, '#,##0.##')
-            || coalesce(', ' || share_pct || '% of the ' || figures.row_count || ' rows shown', '')
+            || coalesce(', ' || share_pct || '% of the total over ' || figures.row_count || ' rows', '')
             || '.'),
     runner_up_name || IF(leader.value = runner_up.value, ' ties with it.',
         ' follows, ' || format_number(leader.value - runner_up.value, '#,##0.##') || ' behind.'),
     IF(figures.unlabelled > 0,
-        figures.unlabelled || ' of the rows shown lack a ' || figures.dimension || '.', NULL))"""
+        'The ' || figures.dimension || ' is missing in ' || figures.unlabelled || ' of the rows.',
+        NULL))"""
 
 _SUGGESTIONS = """array(
     'Show more detail for the ' || figures.dimension || ' "' || leader.label || '".',
@@ -127,28 +127,26 @@ def _lead_row() -> Column:
 
 def _figures() -> Column:
     """A result reduced to its two leading rows and totals, by its first text and last number field."""
-    label = F.expr(f"get(filter({_FIELDS}, field -> field.type_ = 'STRING'), 0).name")
-    number = F.expr(f"try_element_at(filter({_FIELDS}, field -> field.type_ != 'STRING'), -1)")
-    rows = F.col(f"{msg.RESULT}.data")
-
-    def reduce_rows(fields: Column) -> Column:
-        values = F.transform(rows, lambda row: safe_number(row[fields["number"]["name"]]))
-        labels = F.transform(rows, lambda row: non_empty(row[fields["label"]]))
-        points = F.zip_with(values, labels, lambda v, n: F.struct(v.alias("value"), n.alias("label")))
-        total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + F.zeroifnull(value))
-        unlabelled = F.array_size(F.filter(labels, F.isnull))
-        return F.struct(
-            F.translate(fields["label"], "_", " ").alias("dimension"),
-            fields["number"]["name"].alias("measure"),
-            msg.result_rows().alias("row_count"),
-            F.slice(F.sort_array(points, asc=False), 1, 2).alias("leaders"),
-            F.when(fields["number"]["type_"] == "INTEGER", total).alias("total"),
-            F.when(fields["label"].isNotNull(), unlabelled).alias("unlabelled"),
-        )
-
-    # Passing the two fields through a list of one finds them once instead of once per row.
-    chosen = F.array(F.struct(label.alias("label"), number.alias("number")))
-    return F.get(F.transform(chosen, reduce_rows), 0)
+    fields = f"""named_struct(
+        'label', get(filter({_FIELDS}, field -> field.type_ = 'STRING'), 0).name,
+        'number', try_element_at(filter({_FIELDS}, field -> field.type_ != 'STRING'), -1))"""
+    points = f"""transform({msg.RESULT}.data, row -> named_struct(
+        'value', nanvl(try_cast(row[chosen.number.name] AS double), NULL),
+        'label', IF(row[chosen.label] = '', NULL, row[chosen.label])))"""
+    figures = """named_struct(
+        'dimension', translate(chosen.label, '_', ' '),
+        'measure', chosen.number.name,
+        'row_count', zeroifnull(array_size(points)),
+        'leaders', slice(sort_array(points, false), 1, 2),
+        'total', IF(chosen.number.type_ = 'INTEGER',
+            aggregate(points.value, 0D, (so_far, value) -> so_far + zeroifnull(value)), NULL),
+        'unlabelled', IF(chosen.label IS NULL, 0, size(filter(points, p -> p.label IS NULL))))"""
+    return F.expr(_let("chosen", fields, _let("points", points, figures)))
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """SQL that evaluates ``value`` once and gives it a name within ``body``."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
 def _turn_outlines(messages: DataFrame) -> DataFrame:
@@ -157,7 +155,7 @@ def _turn_outlines(messages: DataFrame) -> DataFrame:
     rows = with_turns(
         messages,
         answer | result,
-        non_empty(collapse_space("user_message.text")).alias("question"),
+        collapse_space("user_message.text").alias("question"),
         F.when(answer, preview_text(msg.joined_parts(" "))).alias("answer"),
         F.when(result, _figures()).alias("figures"),
     )
@@ -172,7 +170,7 @@ def _turn_outlines(messages: DataFrame) -> DataFrame:
 def _usual_next(turns: DataFrame, min_conversations: int) -> DataFrame:
     """For each wording, the other question that followed it in the most conversations."""
     following = turns.selectExpr("conv_id", "turn_no - 1 AS turn_no", "question AS usual_next")
-    steps = turns.join(following, ["conv_id", "turn_no"]).where("wording != lower(usual_next)")
+    steps = turns.join(following, ["conv_id", "turn_no"]).where("lower(usual_next) NOT IN (wording, '')")
     counts = steps.groupBy("wording", "usual_next").agg(F.count_distinct("conv_id").alias("support"))
     common = counts.where(F.col("support") >= min_conversations)
     return top_per_group(common, ["wording"], "usual_next", "support").select("wording", "usual_next")

@@ -61,17 +61,12 @@ def native_events(messages: DataFrame) -> DataFrame:
         chart={"query": "'chart_query'", "result": "'chart_result'"},
         error="'error'",
     )
-    single_text = msg.by_kind(
+    own_text = msg.by_kind(
         user="user_message.text",
-        data={
-            "generated_sql": f"{msg.DATA}.generated_sql",
-            "matched_query": f"{msg.MATCH}.natural_language_question",
-            "big_query_job": f"{msg.JOB}.job_id",
-            "result": f"{msg.RESULT}.name",
-        },
-        chart={"query": f"{msg.CHART}.query.data_result_name"},
+        data={"generated_sql": f"{msg.DATA}.generated_sql"},
         error=msg.ERROR_TEXT,
     )
+    single_text = F.coalesce(own_text, msg.name())
     texts = F.when(msg.is_reply("text"), F.col(f"{msg.TEXT}.parts")).otherwise(F.array(single_text))
     described = messages.select(
         *MESSAGE_KEY,
@@ -80,13 +75,14 @@ def native_events(messages: DataFrame) -> DataFrame:
         event_kind.alias("event_kind"),
         msg.is_question().alias("is_question"),
         texts.alias("texts"),
-        extract_sql(msg.sql_text()).alias("sql_text"),
+        msg.sql_text().alias("sql_text"),
         F.when(msg.is_reply("data", "query"), msg.datasource_names()).alias("tables"),
         F.when(msg.is_result(), msg.result_rows()).alias("row_count"),
     )
     known = described.where("event_kind IS NOT NULL").distinct()
     numbered = running(known, ["conv_id"], "seq", totals={"turn_no": F.col("is_question")})
-    return unnest(numbered, "texts", "part_no", "text").selectExpr(*NATIVE_PLACE, *_EVENT_COLUMNS)
+    events = unnest(numbered.withColumn("sql_text", extract_sql("sql_text")), "texts", "part_no", "text")
+    return events.selectExpr(*NATIVE_PLACE, *_EVENT_COLUMNS)
 
 
 def envelope_events(responses: DataFrame) -> DataFrame:

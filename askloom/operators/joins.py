@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
+from askloom.operators.sizing import broadcast_threshold, estimated_bytes, source_bytes
+
 ROWS_PER_SLICE = 10_000
 ROWS_PER_TILE_SIDE = 1_000
 
@@ -40,7 +42,7 @@ def lookup(
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup keeps or drops facts; it cannot be a {how!r} join")
-    if _reads_little(facts, dimension) or _can_broadcast(dimension):
+    if _reads_little(facts, dimension) or estimated_bytes(dimension) <= broadcast_threshold(facts):
         return _join(facts, dimension, keys, how, null_safe)
     hot_keys = _hot_keys(facts, keys, rows_per_slice)
     facts, dimension = _slice(facts, dimension, keys, hot_keys, "_slice")
@@ -96,21 +98,6 @@ def _slice(
     )
 
 
-def _broadcast_threshold(df: DataFrame) -> int:
-    return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def _can_broadcast(df: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the threshold at which it broadcasts by itself."""
-    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= _broadcast_threshold(df)
-
-
 def _reads_little(*sides: DataFrame) -> bool:
-    """Whether every source of the join is so small that no key can overload a task."""
-    threshold = _broadcast_threshold(sides[0])
-    for side in sides:
-        sources = side._jdf.queryExecution().analyzed().collectLeaves()
-        if any(sources.apply(i).stats().sizeInBytes() > threshold for i in range(sources.size())):
-            return False
-    return True
+    """Whether every source of a join is so small that no key can overload a task."""
+    return max(map(source_bytes, sides)) <= broadcast_threshold(sides[0])

@@ -28,11 +28,17 @@ _PRIOR_WEIGHT = 2
 
 def labelled_examples(requests: DataFrame, messages: DataFrame) -> DataFrame:
     """The answered requests to stored agents, with ``verified`` and the entry that was matched."""
-    matched = normalize_question(F.when(msg.is_match(), F.col(f"{msg.MATCH}.natural_language_question")))
-    replies = messages.where(msg.is_answer() | msg.is_match()).groupBy("request_id").agg(
-        F.bool_or(msg.is_answer()).alias("answered"),
-        F.bool_or(msg.is_match()).alias("verified"),
-        F.min(matched).alias("matched_entry"),
+    matched = F.when(msg.is_match(), F.col(f"{msg.MATCH}.natural_language_question"))
+    signs = messages.select(
+        "request_id",
+        msg.is_answer().alias("answered"),
+        msg.is_match().alias("verified"),
+        matched.alias("matched_entry"),
+    )
+    replies = signs.where("answered OR verified").groupBy("request_id").agg(
+        F.bool_or("answered").alias("answered"),
+        F.bool_or("verified").alias("verified"),
+        normalize_question(F.min("matched_entry")).alias("matched_entry"),
     )
     asked = to_stored_agents(requests)
     distinct = asked.select("request_id", "ts", "agent", "question").distinct()

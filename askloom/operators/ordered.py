@@ -11,13 +11,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askloom.functions.columns import ColumnOrName, as_column
+from askloom.operators.sizing import source_bytes
 
 _BLOCK_BITS = (14, 24)
 
+# An input up to this size has too few blocks to need the third level.
+_FEW_BLOCKS_BYTES = 256 * 2**20
+
 
 def running(
     df: DataFrame,
@@ -41,8 +45,9 @@ def running(
     position = F.col(order).cast("bigint")
     position = F.bitwise_not(position) if descending else position
     rows = df.withColumns({"_position": position, **totals, **latest})
-    scanned = _scan(rows, keys, list(totals), list(latest), _BLOCK_BITS, include_current)
-    return scanned.drop("_position").fillna(dict.fromkeys(totals, 0))
+    block_bits = _BLOCK_BITS if source_bytes(df) > _FEW_BLOCKS_BYTES else _BLOCK_BITS[:1]
+    scanned = _scan(rows, keys, list(totals), list(latest), block_bits, include_current)
+    return scanned.withColumns({name: F.expr(f"coalesce({name}, 0)") for name in totals}).drop("_position")
 
 
 def block_of(order: ColumnOrName) -> Column:
@@ -75,15 +80,16 @@ def _scan(
         summaries = _summarize_blocks(rows, keys, totals, latest)
         before = _scan(summaries, keys, totals, latest, block_bits[1:], include_current=False)
         # An opening row has a null position, which sorts before the rows of its block.
-        openers = before.select(*keys, F.col("_position").alias("block"), *totals, *latest)
-        openers = openers.dropna(how="all", subset=totals + latest)
+        carries = before.where(" OR ".join(f"{name} IS NOT NULL" for name in totals + latest))
+        openers = carries.selectExpr(*keys, "_position AS block", *totals, *latest)
         rows = rows.unionByName(openers, allowMissingColumns=True)
         partition.append("block")
-    window = Window.partitionBy(*partition).orderBy(F.asc_nulls_first("_position"))
-    so_far = window.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
-    sums = {name: F.sum(name).over(so_far) for name in totals}
-    last_seen = {name: F.last(name, ignorenulls=True).over(so_far) for name in latest}
-    return rows.withColumns(sums | last_seen).where("_position IS NOT NULL")
+    so_far = f"""PARTITION BY {", ".join(partition)} ORDER BY _position NULLS FIRST
+        ROWS BETWEEN UNBOUNDED PRECEDING AND {"CURRENT ROW" if include_current else "1 PRECEDING"}"""
+    sums = {name: f"sum({name})" for name in totals}
+    last_seen = {name: f"last({name}) IGNORE NULLS" for name in latest}
+    values = {name: F.expr(f"{value} OVER ({so_far})") for name, value in (sums | last_seen).items()}
+    return rows.withColumns(values).where("_position IS NOT NULL")
 
 
 def _summarize_blocks(

@@ -17,8 +17,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from askloom.functions.columns import computed_once
 from askloom.functions.text import token_similarity
 from askloom.operators.joins import lookup, tiled_join
+from askloom.operators.sizing import spread
 from askloom.sources.workspace import stage
 
 _MAX_DROPPED = 2
@@ -46,13 +48,13 @@ def best_matches(
     described = [name for name in choices.columns if name not in (*keys, "tokens")]
     texts, choices = with_ids(texts, "texts"), with_ids(choices, "choices")
     frequencies = _frequencies(choices, keys)
-    candidates = _candidates(
+    shared = _shared_tokens(
         _prefixes(texts, frequencies, keys, threshold),
         _prefixes(choices, frequencies, keys, threshold),
         keys,
         threshold,
     )
-    scored = _scored(candidates, texts, choices, described).where(F.col("score") >= min_score)
+    scored = _scored(_candidates(shared), texts, choices, described).where(F.col("score") >= min_score)
     best = scored.groupBy("id").agg(
         F.min(F.struct(F.expr("-score AS shortfall"), *described, "score")).alias("best")
     )
@@ -109,25 +111,39 @@ def _prefixes(
     return ranked.where(f"frequency > 0 AND remaining >= size * {threshold - _SLACK}D")
 
 
-def _candidates(
+def _shared_tokens(
     prefixes: DataFrame, others: DataFrame, keys: Sequence[str], threshold: float
 ) -> DataFrame:
-    """The pairs that share a prefix token with enough tokens left on both sides to be similar."""
+    """One row per pair of texts of compatible sizes and token that is in both their prefixes.
+
+    ``lacking`` is how many shared prefix tokens the pair needs, given how many could still follow.
+    """
     others = others.selectExpr(
         *keys, "token", "id AS other_id", "size AS other_size", "remaining AS other_remaining"
     )
+    longest_suffix = f"greatest(size, other_size) * {threshold - _SLACK}D"
     needed = f"(size + other_size) * {threshold / (1 + threshold) - _SLACK}D"
-    pairs = tiled_join(prefixes, others, [*keys, "token"])
-    return pairs.where(f"least(remaining, other_remaining) >= {needed}").select("id", "other_id")
+    may_follow = f"least(remaining, other_remaining, ceil({longest_suffix})) - 1"
+    return (
+        tiled_join(prefixes, others, [*keys, "token"])
+        .where(f"least(size, other_size) >= {longest_suffix}")
+        .selectExpr("id", "other_id", f"{needed} - ({may_follow}) AS lacking")
+    )
+
+
+def _candidates(shared_tokens: DataFrame) -> DataFrame:
+    """The pairs that share enough prefix tokens to be worth scoring."""
+    pairs = shared_tokens.groupBy("id", "other_id").agg(F.expr("count(*) >= max(lacking) AS viable"))
+    return pairs.where("viable").drop("viable")
 
 
 def _scored(
     pairs: DataFrame, texts: DataFrame, others: DataFrame, carried: Sequence[str] = ()
 ) -> DataFrame:
     others = others.selectExpr("id AS other_id", "tokens AS other_tokens", *carried)
-    with_own = lookup(pairs.distinct(), texts.select("id", "tokens"), ["id"], "inner")
+    with_own = lookup(spread(pairs, "id", "other_id"), texts.select("id", "tokens"), ["id"], "inner")
     with_both = lookup(with_own, others, ["other_id"], "inner")
-    return with_both.withColumn("score", token_similarity("tokens", "other_tokens"))
+    return computed_once(with_both, "score", token_similarity("tokens", "other_tokens"))
 
 
 def _signature_links(texts: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
@@ -200,11 +216,13 @@ def _prefix_links(
         F.min_by("id", F.xxhash64("id")).alias("other_id"), F.count("*").alias("members")
     )
     with_hub = lookup(prefixes, hubs.where(f"members > {_CROWD}").drop("members"), bucket)
-    spokes = stage(similar(with_hub.select("id", "other_id")), "spokes")
+    spokes = stage(similar(with_hub.select("id", "other_id").distinct()), "spokes")
     unsettled = lookup(with_hub, spokes, ["id", "other_id"], "left_anti").drop("other_id")
     # Two short texts never meet: a short partner is offered to long texts only.
     offered_to = F.expr("explode(IF(is_long, array(true, false), array(true)))")
     partners = prefixes.withColumn("is_long", offered_to)
-    pairs = _candidates(unsettled, partners, [*keys, "is_long"], threshold)
-    unordered = pairs.selectExpr("greatest(id, other_id) AS id", "least(id, other_id) AS other_id")
-    return spokes.unionByName(similar(unordered))
+    pairs = _shared_tokens(unsettled, partners, [*keys, "is_long"], threshold)
+    unordered = pairs.selectExpr(
+        "greatest(id, other_id) AS id", "least(id, other_id) AS other_id", "lacking"
+    )
+    return spokes.unionByName(similar(_candidates(unordered)))

@@ -1,0 +1,29 @@
+"""What Spark knows about a DataFrame's size before it runs, for choosing between equivalent plans."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def source_bytes(df: DataFrame) -> int:
+    """The size of the largest source that a DataFrame reads. An unknown size counts as huge."""
+    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+    return max(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's estimate of a DataFrame's own size."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def broadcast_threshold(df: DataFrame) -> int:
+    """The size up to which the session broadcasts a join side; negative if it never does."""
+    return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Partition by keys over all shuffle partitions, for small rows that are costly to process.
+
+    Adaptive execution merges partitions by their bytes, unless their number is given.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

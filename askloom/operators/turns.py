@@ -15,6 +15,7 @@ from askloom.functions.text import non_empty
 from askloom.operators.joins import lookup
 from askloom.operators.ordered import joined_in_order, running
 from askloom.schemas import MESSAGE_KEY
+from askloom.sources.workspace import stage
 
 
 def with_turns(messages: DataFrame, replies: Column, *fields: Column | str) -> DataFrame:
@@ -34,14 +35,18 @@ def assign_turns(messages: DataFrame) -> DataFrame:
     """Every message's ``turn_no``, its ``step_no`` in the turn, and the turn's ``question_seq``."""
     totals = {"turn_no": F.col("is_question"), "position": F.lit(1)}
     numbered = running(turn_rows(messages, F.lit(True)), ["conv_id"], "seq", totals=totals)
-    questions = numbered.where("is_question").selectExpr(
-        "conv_id", "turn_no", "seq AS question_seq", "position AS question_position"
-    )
-    return lookup(numbered, questions, ["conv_id", "turn_no"]).selectExpr(
+    opener = """last(IF(is_question, struct(seq, position), NULL)) IGNORE NULLS
+        OVER (PARTITION BY conv_id, block ORDER BY seq ROWS UNBOUNDED PRECEDING)"""
+    rows = stage(numbered.withColumn("opener", F.expr(opener)).drop("block"), "turn_numbers")
+    # Only the replies whose question lies in an earlier block need a join to find it.
+    cut_off = "opener.seq IS NULL AND turn_no > 0"
+    questions = rows.where("is_question").select("conv_id", "turn_no", "opener")
+    rejoined = lookup(rows.where(cut_off).drop("opener"), questions, ["conv_id", "turn_no"])
+    return rows.where(f"NOT ({cut_off})").unionByName(rejoined).selectExpr(
         *MESSAGE_KEY,
         "turn_no",
-        "IF(is_question, 0, position - coalesce(question_position, 1)) AS step_no",
-        "question_seq",
+        "position - coalesce(opener.position, 1) AS step_no",
+        "opener.seq AS question_seq",
     )
 
 
@@ -103,10 +108,7 @@ def query_lineage(messages: DataFrame) -> DataFrame:
 def link_charts_to_results(messages: DataFrame) -> DataFrame:
     """Each chart request with the latest earlier result of that name in its turn, if any."""
     chart = msg.is_reply("chart", "query")
-    name = msg.by_kind(
-        data={"result": f"{msg.RESULT}.name"},
-        chart={"query": f"{msg.CHART}.query.data_result_name"},
-    )
+    name = F.coalesce(f"{msg.RESULT}.name", F.when(chart, F.col(f"{msg.CHART}.query.data_result_name")))
     rows = turn_rows(
         messages,
         chart | msg.is_result(),

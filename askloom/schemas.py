@@ -38,6 +38,9 @@ SYSTEM_MESSAGE = f"""struct<
         anchors: array<struct<text_message_anchor: struct<
             start_offset_bytes: int, end_offset_bytes: int, source_ids: array<string>>>>>>"""
 
+# The members of a reply that hold JSON documents.
+JSON_MEMBERS = ("vega_config", "schema", "analysis", "example_queries", "glossary_term")
+
 MESSAGE_LINE = f"""struct<
     conv_id: string,
     timestamp: struct<seconds: bigint, nanos: int>,

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askloom.functions.json_text import with_json
+from askloom.functions.json_text import with_json, with_typed_json
 from askloom.functions.times import epoch_instant
-from askloom.schemas import MESSAGE_LINE, TABLES
+from askloom.schemas import JSON_MEMBERS, MESSAGE_LINE, TABLES
 
 _STATUS = """CASE
     WHEN message IS NULL OR line_id IS NULL THEN 'malformed'
@@ -22,7 +22,7 @@ def parse_message_lines(lines: DataFrame) -> DataFrame:
     A line is ``malformed`` unless its payload is one JSON object whose known fields fit the schema,
     ``incomplete`` if it lacks the conversation or the message, and otherwise ``ok``.
     """
-    parsed = with_json(lines, "message", "payload", MESSAGE_LINE, must_fit=True)
+    parsed = with_typed_json(lines, "message", "payload", MESSAGE_LINE, JSON_MEMBERS)
     return parsed.select(
         *lines.columns,
         F.expr(f"{_STATUS} AS status"),

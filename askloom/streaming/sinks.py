@@ -100,7 +100,10 @@ def for_each_batch(
 def write_batch(rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write a batch's rows under its number, unless an earlier attempt already committed them."""
     target = f"{path}/batch={batch_id}"
-    if not Folder(rows.sparkSession, target).is_committed():
+    if Folder(rows.sparkSession, target).is_committed():
+        # The rows are still computed, because that is what moves the stream's state forward.
+        rows.write.format("noop").mode("append").save()
+    else:
         rows.write.options(**COMMIT_MARKER).parquet(target, "append", list(partition_by))
 
 
