@@ -1,4 +1,4 @@
-"""Expressions over the parts of an envelope: structs of ``subtype``, ``text`` and JSON ``data``."""
+"""Expressions over the parts of an envelope: structs of ``subtype``, ``text`` and a ``data`` map."""
 
 from __future__ import annotations
 
@@ -13,14 +13,9 @@ _TABLE_KEYS = ("projectId", "datasetId", "tableId")
 _MISSING = "None"
 
 
-def data_members(part: ColumnOrName) -> Column:
-    """The members of a part's data as a map of texts, in which a JSON null keeps its key."""
-    return F.from_json(as_column(part)["data"], "map<string, string>")
-
-
-def table_name(members: Column) -> Column:
-    """The dotted name that data members spell; null unless all three ids are there."""
-    project, dataset, table = (members[key] for key in _TABLE_KEYS)
+def table_name(part: Column) -> Column:
+    """The dotted name that a part's data spells; null unless all three ids are there."""
+    project, dataset, table = (part["data"][key] for key in _TABLE_KEYS)
     return F.concat(project, F.lit("."), dataset, F.lit("."), table)
 
 
@@ -35,7 +30,7 @@ def describe_part(part: ColumnOrName) -> Column:
     Data of any other shape gives null. The presence of a key decides, not its value.
     """
     part = as_column(part)
-    members, keys = data_members(part), F.json_object_keys(part["data"])
+    members, keys = part["data"], F.map_keys(part["data"])
 
     def shown(key: str) -> Column:
         return F.coalesce(members[key], F.lit(_MISSING))
@@ -51,6 +46,12 @@ def describe_part(part: ColumnOrName) -> Column:
     return F.coalesce(preview_text(non_empty(part["text"])), data)
 
 
+def preview_data(part: str) -> Column:
+    """A preview of the data of the part in a column, as ``key=value`` pairs."""
+    pairs = f"transform(map_entries({part}.data), m -> m.key || '=' || nvl(m.value, '{_MISSING}'))"
+    return preview_text(F.expr(f"array_join({pairs}, ' ')"))
+
+
 def markdown_lines(text: ColumnOrName) -> Column:
     """The lines of a text that belong to a Markdown table: header, rule, then data rows."""
     return F.regexp_extract_all(text, F.lit(r"(?md)^\|.*"), 0)

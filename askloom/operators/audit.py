@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from askloom.functions.identity import with_identity
 from askloom.functions.names import table_resource
-from askloom.operators.grants import CREATE_TOKENS, READ_DATA, held_permissions, with_read_access
+from askloom.operators.analytics import count_by
+from askloom.operators.grants import (
+    CREATE_TOKENS,
+    GRANT_COLUMNS,
+    READ_DATA,
+    held_permissions,
+    with_read_access,
+)
 from askloom.operators.joins import lookup
 from askloom.operators.outcomes import classify_outcomes
 
@@ -58,11 +65,8 @@ def audit_access(
     requests: DataFrame, bindings: DataFrame, grants: DataFrame, role_permissions: DataFrame
 ) -> DataFrame:
     """For each distinct request, the ``missing`` permissions and whether each check passed."""
-    asks = _asks(requests, bindings)
-    held = held_permissions(asks, grants, role_permissions, _PERMISSIONS)
-    unmet = lookup(asks, held, ["holder", "target"]).groupBy("request_id", "principal").agg(
-        F.expr("bit_or(needed & ~coalesce(held, 0)) AS unmet")
-    )
+    shortfalls = _shortfalls(requests, bindings, grants, role_permissions)
+    unmet = shortfalls.groupBy("request_id", "principal").agg(F.bit_or("unmet").alias("unmet"))
     checks = {need.check: _mask(n for n in NEEDS if n.check == need.check) for need in NEEDS}
     names = (f"IF(getbit(unmet, {n}) = 1, '{name}', NULL)" for n, name in enumerate(_PERMISSIONS))
     return unmet.selectExpr(
@@ -73,6 +77,33 @@ def audit_access(
     )
 
 
+def unblocking_grants(
+    requests: DataFrame,
+    errors: DataFrame,
+    bindings: DataFrame,
+    grants: DataFrame,
+    role_permissions: DataFrame,
+) -> DataFrame:
+    """The grants that would give denied requests what they lacked, and how many each would help.
+
+    A missing permission is supplied by the role with the fewest permissions that has it, on the
+    very resource that was asked for.
+    """
+    outcomes = classify_outcomes(errors.select("request_id").distinct(), errors)
+    denied = lookup(requests, outcomes.where("outcome = 'denied'"), ["request_id"], "left_semi")
+    lacking = F.filter(F.lit(_PERMISSIONS), lambda _, bit_no: F.getbit("unmet", bit_no) == 1)
+    shortfalls = _shortfalls(denied, bindings, grants, role_permissions)
+    missing = shortfalls.where("holder != '' AND target != ''").withColumn(
+        "permission", F.explode(lacking)
+    )
+    sized = role_permissions.selectExpr("*", "count(*) OVER (PARTITION BY role) AS breadth")
+    narrowest = sized.groupBy("permission").agg(F.expr("min(struct(breadth, role)).role AS role"))
+    supplied = lookup(missing, narrowest, ["permission"], "inner").selectExpr(
+        "holder AS principal", "role", "target AS resource", "request_id"
+    )
+    return count_by(supplied.distinct(), GRANT_COLUMNS, "denied_requests")
+
+
 def contradictions(audited: DataFrame, errors: DataFrame) -> DataFrame:
     """The audited requests whose outcome contradicts the grants."""
     finding = """CASE
@@ -130,6 +161,16 @@ def _mask(needs: Iterable[Need]) -> int:
     return sum(1 << _PERMISSIONS.index(need.permission) for need in needs)
 
 
+def _shortfalls(
+    requests: DataFrame, bindings: DataFrame, grants: DataFrame, role_permissions: DataFrame
+) -> DataFrame:
+    """One row per request, ``holder`` and ``target``, with the mask of its ``unmet`` needs."""
+    asks = _asks(requests, bindings)
+    held = held_permissions(asks, grants, role_permissions, _PERMISSIONS)
+    checked = lookup(asks, held, ["holder", "target"])
+    return checked.selectExpr("*", "needed & ~coalesce(held, 0) AS unmet")
+
+
 def _asks(requests: DataFrame, bindings: DataFrame) -> DataFrame:
     """One row per request, ``holder`` and ``target``, with the mask of permissions ``needed``."""
     identified = with_identity(requests).selectExpr(

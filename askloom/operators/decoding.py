@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from askloom.functions import messages as msg
 from askloom.functions.columns import compiled_apart, item_count
-from askloom.functions.parts import describe_part
+from askloom.functions.parts import describe_part, preview_data
 from askloom.functions.summaries import with_summaries
 from askloom.functions.text import preview_text
 from askloom.operators.joins import lookup
@@ -123,7 +123,7 @@ def envelope_lines(parsed: DataFrame) -> DataFrame:
         "artifact_name",
         F.expr("IF(is_bare, NULL, coalesce(part.subtype, '?')) AS subtype"),
         "value",
-        F.when(F.isnull("value"), preview_text("part.data")).alias("data_preview"),
+        F.when(F.isnull("value"), preview_data("part")).alias("data_preview"),
         "task_id",
     )
     return lines.withColumn("summary", F.expr(_ENVELOPE_SUMMARY)).drop("task_id")

@@ -131,16 +131,15 @@ def _envelope_content() -> dict[str, Column]:
     text = (
         F.when(F.isnull("fold"), F.expr(unfolded))
         .when(match, text_of("matched_query_question"))
-        .when(job, parts.data_members(parts.first_part("parts", "big_query_job"))["jobId"])
+        .when(job, parts.first_part("parts", "big_query_job")["data"]["jobId"])
         .when(result, text_of("result_name"))
     )
     generated = F.expr("IF(part.subtype = 'generated_sql', part.text, NULL)")
     sources = F.expr("filter(parts, part -> part.subtype = 'query_datasource')")
-    tables = F.transform(sources, lambda source: parts.table_name(parts.data_members(source)))
     table_lines = F.array_size(parts.markdown_lines(text_of("result_data")))
     return {
         "text": text,
         "sql_text": extract_sql(F.when(match, text_of("matched_query_sql")).otherwise(generated)),
-        "tables": F.when(query, tables),
+        "tables": F.when(query, F.transform(sources, parts.table_name)),
         "row_count": F.when(result, F.greatest(table_lines - 2, F.lit(0)).cast("bigint")),
     }

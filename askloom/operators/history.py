@@ -44,7 +44,7 @@ def replay_history(messages: DataFrame, requests: DataFrame) -> DataFrame:
     rows = messages.select(*MESSAGE_KEY, "request_id", msg.kind().alias("kind")).distinct()
     counted = running(rows, ["conv_id"], "seq", totals={"position": F.lit(1)}, include_current=False)
     transcript = stage(counted.drop("block"), "transcript_positions")
-    holders = requests.selectExpr("request_id", "conv_id IS NULL AS client_held").distinct()
+    holders = _history_holders(requests)
     questions = lookup(transcript.where("kind = 'user'"), holders, ["request_id"], "inner")
     spans = questions.selectExpr(
         "conv_id",
@@ -56,6 +56,19 @@ def replay_history(messages: DataFrame, requests: DataFrame) -> DataFrame:
     return payloads.select("conv_id", "question_seq", "payload_no", "seq", "kind")
 
 
+def replay_cost(messages: DataFrame, requests: DataFrame) -> DataFrame:
+    """By turn, how much history clients send again, and the share that compacting would save."""
+    asked = messages.where(msg.is_question()).select(*MESSAGE_KEY, "request_id").distinct()
+    replayed = lookup(asked, _history_holders(requests).where("client_held"), ["request_id"], "inner")
+    costs = history_lengths(messages).join(replayed, list(MESSAGE_KEY)).groupBy("turn_no").agg(
+        F.count("*").alias("questions"),
+        F.sum("history_len").alias("messages_resent"),
+        F.sum("history_bytes").alias("text_bytes_resent"),
+        F.sum("compact_len").alias("compact_messages"),
+    )
+    return costs.selectExpr("*", "1 - try_divide(compact_messages, messages_resent) AS share_saved")
+
+
 def spoken_messages(messages: DataFrame) -> DataFrame:
     """Only the questions and final responses, with ``turn_no``, ``speaker`` and whole ``text``.
 
@@ -151,6 +164,11 @@ def history_carry_check(messages: DataFrame) -> DataFrame:
     return checked.where("has_sql").drop("has_sql").selectExpr("*", "carried_values > 0 AS carried")
 
 
+def _history_holders(requests: DataFrame) -> DataFrame:
+    """A request that joins no server-held conversation brings its own history."""
+    return requests.selectExpr("request_id", "conv_id IS NULL AS client_held").distinct()
+
+
 def _text_values() -> Column:
     """The distinct nonempty values under the STRING fields of a result message."""
     return F.expr(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from askloom.operators.sizing import broadcast_threshold, estimated_bytes, source_bytes
+from askloom.sizing import broadcast_threshold, estimated_bytes, source_bytes
 
 ROWS_PER_SLICE = 10_000
 ROWS_PER_TILE_SIDE = 1_000

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askloom.functions.columns import ColumnOrName, as_column
-from askloom.operators.sizing import source_bytes
+from askloom.sizing import source_bytes
 
 _BLOCK_BITS = (14, 24)
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from askloom.functions.columns import computed_once
 from askloom.functions.text import token_similarity
 from askloom.operators.joins import lookup, tiled_join
-from askloom.operators.sizing import spread
+from askloom.sizing import spread
 from askloom.sources.workspace import stage
 
 _MAX_DROPPED = 2

@@ -12,6 +12,8 @@ from askloom.functions.text import normalize_question, strip_space, token_simila
 from askloom.operators.catalog import locate_context
 from askloom.operators.joins import lookup
 from askloom.operators.similarity import best_matches
+from askloom.operators.statements import bind_tables, checked_query
+from askloom.sources.bindings import Bindings
 
 # Up to this many entries, scoring a question against each is cheaper than a token index.
 SMALL_CATALOG = 64
@@ -71,6 +73,21 @@ def match_in_context(requests: DataFrame, agents: DataFrame, bindings: DataFrame
     )
 
 
+def run_verified_query(agents: DataFrame, agent: str, question: str, tables: Bindings) -> DataFrame:
+    """The answer to one question: the result of the agent's verified query for it, run unchanged.
+
+    Raises ``LookupError`` if the agent has no such query, and ``RefusedStatement`` if it may not run.
+    """
+    spark = agents.sparkSession
+    entries = catalog_entries(agents.where(F.col("name") == agent))
+    same = normalize_question("entry_question") == normalize_question(F.lit(question))
+    entry = entries.where(same).orderBy("entry_no").first()
+    if entry is None:
+        raise LookupError(f"{agent} has no verified query for {question!r}")
+    bind_tables(spark, tables)
+    return checked_query(spark, entry.sql_query or "", tables)
+
+
 def validate_catalog(agents: DataFrame) -> DataFrame:
     """The first fault of every entry, or ``ok``, judged from its text alone. No SQL is run."""
     tables = F.transform("published_context.tables", dotted_name)

@@ -51,6 +51,12 @@ def access_versus_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.contradictions(audit_access(spark, data_dir), errors)
 
 
+def unblocking_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The narrowest grants that would give denied requests the permissions they lacked."""
+    names = ("chat_requests", "request_errors", "conversation_bindings", *_ROLES)
+    return audit.unblocking_grants(*read_tables(spark, data_dir, *names))
+
+
 def shared_identity_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The callers who read a table through a service although they may not read it themselves."""
     return audit.shared_identity_exposure(*read_tables(spark, data_dir, "chat_requests", *_ROLES))

@@ -41,6 +41,11 @@ def replay_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.replay_history(*read_tables(spark, data_dir, "chat_messages", "chat_requests"))
 
 
+def replay_cost_by_turn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much history clients send again at each turn, and what compacting it would save."""
+    return history.replay_cost(*read_tables(spark, data_dir, "chat_messages", "chat_requests"))
+
+
 def compact_history(spark: SparkSession, data_dir: str, last_turns: int | None = 2) -> DataFrame:
     """A short history for each question: the questions and answers of its last turns."""
     return history.compact_history(_messages(spark, data_dir), last_turns)

@@ -1,6 +1,9 @@
 -- uses: parts
 WITH described AS (
-    SELECT *, collapsed(text) AS one_line, collapsed(data) AS data_line,
+    SELECT *, collapsed(text) AS one_line,
+        array_to_string([k || '=' || coalesce(data ->> k, 'None') FOR k IN json_keys(data)], ' ')
+            AS pairs,
+        collapsed(pairs) AS data_line,
         CASE WHEN text != '' AND length(one_line) > 140 THEN left(one_line, 139) || '…'
              WHEN text != '' THEN one_line
              WHEN list_has_all(json_keys(data), ['projectId', 'datasetId', 'tableId']) THEN

@@ -1,39 +1,8 @@
--- Each request's needs, tested one by one against every grant.
--- uses: requests, permissions
-WITH r AS (
-    SELECT requests.*, 'projects/' || billing_project AS project,
-        coalesce(agent, b.agents[1]) AS agent_name
-    FROM requests LEFT JOIN conversation_bindings b USING (conv_id)
-), needs (request_id, stage, permission, holder, target) AS (
-    SELECT request_id, 'invoke', 'invoker', caller, service FROM r WHERE service IS NOT NULL
-    UNION ALL
-    SELECT request_id, 'invoke', 'tokenCreator', runtime_principal, target_principal
-    FROM r WHERE stated_mode = 'impersonate'
-    UNION ALL
-    SELECT request_id, 'agent', 'locations.chat', principal, project
-    FROM r WHERE inline_context IS NOT NULL
-    UNION ALL
-    SELECT request_id, 'agent', unnest(['dataAgents.get', 'dataAgents.chat']), principal, agent_name
-    FROM r WHERE inline_context IS NULL
-    UNION ALL
-    SELECT request_id, 'agent', 'companionUser', principal, project FROM r WHERE conv_id IS NOT NULL
-    UNION ALL
-    SELECT request_id, 'data', 'jobs.create', principal, project FROM r
-    UNION ALL
-    SELECT request_id, 'data', unnest(['tables.get', 'tables.getData']), principal, table_resource
-    FROM r
-), met AS (
-    SELECT DISTINCT request_id, n.permission
-    FROM (SELECT *, unnest([holder, '*']) AS grantee FROM needs WHERE holder IS NOT NULL) n
-    JOIN permissions p ON p.permission = n.permission AND p.principal = n.grantee
-    WHERE starts_with(n.target || '/', p.resource || '/')
-), unmet AS (
-    SELECT * FROM needs ANTI JOIN met USING (request_id, permission)
-)
+-- uses: unmet
 SELECT request_id, principal,
     count(*) FILTER (stage = 'invoke') = 0 AS invoke_ok,
     count(*) FILTER (stage = 'agent') = 0 AS agent_ok,
     count(*) FILTER (stage = 'data') = 0 AS data_ok,
     coalesce(string_agg(permission, ',' ORDER BY permission), '') AS missing
-FROM r LEFT JOIN unmet USING (request_id)
+FROM requests LEFT JOIN unmet USING (request_id)
 GROUP BY request_id, principal

@@ -47,10 +47,10 @@ MESSAGE_LINE = f"""struct<
     user_message: {USER_MESSAGE},
     system_message: {SYSTEM_MESSAGE}>"""
 
-# A part's data is an open-ended object; declaring it as a string keeps its JSON text.
+# A part's data is any object. In a map, a null member keeps its key and a nested one its JSON text.
 PART = """struct<
     text: string,
-    data: struct<data: string>,
+    data: struct<data: map<string, string>>,
     metadata: struct<gda_message: struct<subType: string>>>"""
 
 # Members that nothing reads, such as message ids, are left out so that the parser skips them.

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+_BYTES_PER_CORE = 32 * 2**20
+
 
 def source_bytes(df: DataFrame) -> int:
     """The size of the largest source that a DataFrame reads. An unknown size counts as huge."""
@@ -27,3 +29,9 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution merges partitions by their bytes, unless their number is given.
     """
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def use_all_cores(df: DataFrame, key: str) -> DataFrame:
+    """Spread an input that has too few row groups to occupy the cluster. A large one is left as is."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, key) if source_bytes(df) < cores * _BYTES_PER_CORE else df

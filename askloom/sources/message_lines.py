@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askloom.functions.json_text import with_json, with_typed_json
+from askloom.functions.json_text import with_typed_json
 from askloom.functions.times import epoch_instant
-from askloom.schemas import JSON_MEMBERS, MESSAGE_LINE, TABLES
+from askloom.schemas import JSON_MEMBERS, MESSAGE_LINE
+from askloom.sources.workspace import stage
+
+_FILE_COLUMNS = ("_metadata.file_modification_time AS received_at", "value AS payload")
 
 _STATUS = """CASE
-    WHEN message IS NULL OR line_id IS NULL THEN 'malformed'
+    WHEN message IS NULL THEN 'malformed'
     WHEN coalesce(message.conv_id, '') = '' THEN 'incomplete'
     WHEN message.user_message IS NULL AND message.system_message IS NULL THEN 'incomplete'
     ELSE 'ok' END"""
@@ -33,23 +36,28 @@ def parse_message_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_line_files(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """A folder of JSON-lines files with the columns of the ``message_lines`` table.
+def read_line_files(spark: SparkSession, path: str) -> DataFrame:
+    """A folder of files with one payload per line, in the shape of the ``message_lines`` table.
 
-    The payload may be written as a string or as an object. A record that cannot be read, or has no
-    line id, is kept with its raw text as the payload and a null line id.
+    Line ids count from 0 through the files in the order of their names. A line was received when its
+    file was last written, and belongs to no known request.
     """
-    reader = spark.readStream if streaming else spark.read
-    records = reader.text(path).withColumnRenamed("value", "raw")
-    parsed = with_json(records, "line", "raw", f"struct<{TABLES['message_lines']}>")
-    return parsed.selectExpr(
-        "line.line_id",
-        "line.request_id",
-        "line.received_at",
-        "IF(line.line_id IS NULL, raw, line.payload) AS payload",
+    lines = spark.read.text(path).selectExpr(
+        *_FILE_COLUMNS,
+        "struct(_metadata.file_path, _metadata.file_block_start) AS split",
+        "monotonically_increasing_id() AS read_order",
+    )
+    lines = stage(lines, "line_files")
+    splits = lines.groupBy("split").agg(F.min("read_order").alias("first"), F.count("*").alias("size"))
+    # This window has one row per file split, a list that Spark holds in one place anyway.
+    offsets = splits.selectExpr("split", "sum(size) OVER (ORDER BY split) - size - first AS offset")
+    return lines.join(offsets, "split").selectExpr(
+        "read_order + offset AS line_id", "CAST(NULL AS bigint) AS request_id", "received_at", "payload"
     )
 
 
 def read_messages(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """The typed messages of a folder of line files, each with its status, as a batch or a stream."""
-    return parse_message_lines(read_line_files(spark, path, streaming))
+    """The typed messages of a folder of line files, each with its status. A stream has no line ids."""
+    if streaming:
+        return parse_message_lines(spark.readStream.text(path).selectExpr(*_FILE_COLUMNS))
+    return parse_message_lines(read_line_files(spark, path))

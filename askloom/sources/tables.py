@@ -10,9 +10,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from askloom.schemas import TABLES
+from askloom.sizing import use_all_cores
 
 MAX_BYTES_PER_BATCH = 64 * 2**30
 
+# Tables whose rows take far longer to parse than to move, each with the key to spread them by.
+_COSTLY_TO_PARSE = {"a2a_responses": "response_id"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies: one Parquet file, or a folder of them."""
@@ -21,7 +25,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A whole table. Its schema is declared, so no file is opened until a query runs."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    table = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return use_all_cores(table, _COSTLY_TO_PARSE[name]) if name in _COSTLY_TO_PARSE else table
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

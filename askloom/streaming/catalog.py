@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from askloom.operators import catalog
 from askloom.operators.verified import match_verified_queries, to_stored_agents
 from askloom.streaming import sinks
-from askloom.streaming.repeats import first_seen
+from askloom.streaming.repeats import FORGET_AFTER, first_seen
 
 
 def stream_publish_agents(
@@ -39,7 +39,7 @@ def stream_verified_matches(
     agents: DataFrame,
     output_dir: str,
     interval: str | None = None,
-    forget_after: str | None = None,
+    forget_after: str | None = FORGET_AFTER,
 ) -> sinks.LiveTable:
     """Append each new request to a stored agent, tagged with the entry that it matches exactly."""
 

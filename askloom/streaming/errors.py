@@ -9,13 +9,13 @@ from askloom.functions.times import utc_day, utc_hour
 from askloom.operators.joins import lookup
 from askloom.operators.outcomes import attach_outcomes, error_facts
 from askloom.streaming import sinks
-from askloom.streaming.repeats import first_seen
+from askloom.streaming.repeats import FORGET_AFTER, first_seen
 
 ERROR_WINDOW_SECONDS = 300
 
 
 def stream_denials_per_hour(
-    errors: DataFrame, output_dir: str, interval: str | None = None, forget_after: str | None = None
+    errors: DataFrame, output_dir: str, interval: str | None = None, forget_after: str | None = FORGET_AFTER
 ) -> sinks.LiveTable:
     """Keep the errors, denials and denied requests of each UTC hour and origin up to date."""
     hour = ["hour_start", "origin"]

@@ -8,7 +8,7 @@ from askloom.functions import messages as msg
 from askloom.operators.activity import conversation_state, state_facts
 from askloom.operators.decoding import decode_replies
 from askloom.schemas import MESSAGE_KEY
-from askloom.streaming.repeats import first_seen
+from askloom.streaming.repeats import FORGET_AFTER, first_seen
 from askloom.streaming.sinks import LiveTable, append_rows, keep_latest
 
 
@@ -18,7 +18,7 @@ def stream_decode(messages: DataFrame, output_dir: str, interval: str | None = N
 
 
 def stream_conversation_state(
-    messages: DataFrame, output_dir: str, interval: str | None = None, forget_after: str | None = None
+    messages: DataFrame, output_dir: str, interval: str | None = None, forget_after: str | None = FORGET_AFTER
 ) -> LiveTable:
     """Write a conversation's new counts, last question and last result whenever messages arrive."""
     facts = first_seen(state_facts(messages), MESSAGE_KEY, forget_after)
@@ -26,7 +26,7 @@ def stream_conversation_state(
 
 
 def stream_distinct_jobs(
-    messages: DataFrame, output_dir: str, interval: str | None = None, forget_after: str | None = None
+    messages: DataFrame, output_dir: str, interval: str | None = None, forget_after: str | None = FORGET_AFTER
 ) -> LiveTable:
     """Append each warehouse job of a conversation when it is first seen."""
     mentions = messages.where(msg.is_job()).select(

@@ -7,15 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The logs deliver a copy within days of its original.
+FORGET_AFTER = "90 days"
 
-def first_seen(stream: DataFrame, keys: Sequence[str], forget_after: str | None = None) -> DataFrame:
-    """The first row to arrive for each key.
 
-    By default every key is remembered for good. ``forget_after``, such as ``"30 days"``, bounds that
-    state. It is measured on the time of arrival, so rows that are late or have no time of their own
-    are never dropped; only a copy that arrives that long after the original counts again.
+def first_seen(stream: DataFrame, keys: Sequence[str], forget_after: str | None) -> DataFrame:
+    """The first row to arrive for each key. Keys are kept for ``forget_after``, or else for good.
+
+    That time runs from a row's arrival and not from its own timestamp, so a row that is late or has
+    no timestamp is never dropped.
     """
     if forget_after is None:
         return stream.dropDuplicates(list(keys))
-    timed = stream.withColumn("_arrival", F.current_timestamp()).withWatermark("_arrival", forget_after)
-    return timed.dropDuplicatesWithinWatermark(list(keys)).drop("_arrival")
+    timed = stream.withColumn("_arrival", F.current_timestamp())
+    remembered = timed.withWatermark("_arrival", forget_after)
+    return remembered.dropDuplicatesWithinWatermark(list(keys)).drop("_arrival")

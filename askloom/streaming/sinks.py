@@ -22,6 +22,8 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # No output waits for a watermark, so old keys can as well be dropped with the next data.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 _STARTING = threading.Lock()
 

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askloom.sources.responses import parse_responses, unnest_envelopes
-from askloom.streaming.repeats import first_seen
+from askloom.streaming.repeats import FORGET_AFTER, first_seen
 from askloom.streaming.sinks import LiveTable, keep_latest
 
 
 def stream_task_status(
-    responses: DataFrame, output_dir: str, interval: str | None = None, forget_after: str | None = None
+    responses: DataFrame, output_dir: str, interval: str | None = None, forget_after: str | None = FORGET_AFTER
 ) -> LiveTable:
     """Write a task's status whenever envelopes of it arrive, which may be in several responses.
 

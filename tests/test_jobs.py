@@ -195,7 +195,7 @@ def test_envelope_chats_store_both_forms_and_keep_unreadable_bytes(spark, odd_di
     assert {
         ("r1", 0, 0, "TASK: state=WORKING id=t1"),
         ("r1", 5, 3, "STATUS query_datasource: p.None.t"),
-        ("r1", 5, 5, 'STATUS query_datasource: {"views":[1,2]}'),
+        ("r1", 5, 5, "STATUS query_datasource: views=[1,2]"),
         ("r1", 7, 1, "ARTIFACT[Data] result_name: named"),
         ("r2", 1, 0, "STATUS: state=COMPLETED (final)"),
     } <= set(lines)

@@ -7,6 +7,7 @@ import json
 import pytest
 from pyspark.errors import PySparkException
 
+from askloom.plans.messages.queries import ingest_message_lines
 from askloom.plans.trees import queries as trees
 from askloom.sources import results, workspace
 from askloom.sources.bindings import scan_table
@@ -71,15 +72,20 @@ def test_working_tables_go_to_the_folder_that_the_session_names(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in staged.inputFiles())
 
 
-def test_line_files_read_alike_as_a_batch_and_as_a_stream(spark, tmp_path, out):
-    payload = {"conv_id": "c", **b.ask("Made up?")}
-    records = [{"line_id": 1, "payload": payload}, {"line_id": 2, "payload": json.dumps(payload)}]
+def test_line_files_keep_their_order_however_they_are_split(spark, tmp_path, out):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    lines = [json.dumps({"conv_id": "c", **b.ask(f"Question {n}")}) for n in range(300)]
     folder = tmp_path / "lines"
     folder.mkdir()
-    (folder / "day1.jsonl").write_text("\n".join([*map(json.dumps, records), '{"line_id": 3, "pay']))
+    (folder / "day2.jsonl").write_text("\n".join(lines[100:]))
+    (folder / "day1.jsonl").write_text("\n".join([*lines[:100], '{"conv_id": "cu']))
 
-    columns = ("line_id", "status", "user_message.text")
-    expected = [(None, "malformed", None), (1, "ok", "Made up?"), (2, "ok", "Made up?")]
-    assert tuples(read_messages(spark, str(folder)), *columns) == expected
+    report = ingest_message_lines(session, "unused", out, lines_dir=str(folder))
+    assert tuples(report.where("status != 'ok'"), "line_id", "status") == [(100, "malformed")]
+    stored = read_snapshot(session, f"{out}/messages")
+    assert tuples(stored, "seq", "user_message.text") == [(n, f"Question {n}") for n in range(300)]
+
+    columns = ("status", "user_message.text")
     streamed = append_rows(read_messages(spark, str(folder), streaming=True), out).drain()
-    assert tuples(streamed, *columns) == expected
+    assert tuples(streamed, *columns) == tuples(read_messages(spark, str(folder)), *columns)

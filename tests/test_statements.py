@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from askloom.jobs import answers
 from askloom.operators import statements
+from askloom.operators.verified import run_verified_query
 from askloom.plans.catalog.queries import run_verified_queries
 from askloom.plans.questions.queries import answer_verified_questions
 from askloom.plans.trees.table import TREES, tree_bindings
@@ -114,6 +117,11 @@ def test_rows_of_a_large_result_are_numbered_in_its_order(spark, out):
     ]
 
 
-def test_a_refusal_says_why(spark, odd_dir):
+def test_one_question_gives_its_rows_or_says_why_not(spark, odd_dir):
+    agents = b.table(spark, "agents", odd_rows.TABLES["agents"])
+    ask = partial(run_verified_query, agents, odd_rows.GUIDE, tables=tree_bindings(odd_dir))
+    assert [row.n for row in ask(odd_rows.TOP_QUESTION.lower()).collect()] == [8, 7, 3]
     with pytest.raises(statements.RefusedStatement, match="No table is bound to x.y.z"):
-        statements.checked_query(spark, "SELECT * FROM `x.y.z`", tree_bindings(odd_dir))
+        ask("Other table")
+    with pytest.raises(LookupError):
+        ask("Anything else?")
