@@ -9,7 +9,8 @@ from collections.abc import Sequence
 
 from askloom.jobs.transcripts import FORMS
 from askloom.plans import named_queries
-from askloom.session import build_session
+from askloom.session import build_session, fit_shuffles
+from askloom.sources.folders import Folder
 from askloom.sources.snapshots import write_snapshot
 
 
@@ -35,7 +36,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.output and "output_dir" in accepted:
         parameters["output_dir"] = options.output
 
-    result = query(build_session(options.master), options.data, **parameters)
+    spark = build_session(options.master)
+    data = Folder(spark, options.data)
+    if not data.exists():
+        parser.error(f"there is no folder {options.data}")
+    fit_shuffles(spark, data.size())
+    result = query(spark, options.data, **parameters)
     if options.output:
         result = write_snapshot(result, f"{options.output}/{options.query}")
     result.show(options.rows, truncate=60)

@@ -26,7 +26,7 @@ _PROBLEM = """CASE
 
 
 def with_identity(requests: DataFrame) -> DataFrame:
-    """Add ``stated_mode`` (tidied, but possibly unknown), ``mode``, ``principal`` and ``problem``."""
+    """Add ``stated_mode`` (tidied, possibly unknown), ``mode``, ``principal`` and ``problem``."""
     stated = F.coalesce(F.lower(strip_space("identity_mode")), F.lit("adc"))
     return computed_once(requests, "stated_mode", stated).selectExpr(
         "*", f"{_MODE} AS mode", f"{_PRINCIPAL} AS principal", f"{_PROBLEM} AS problem"

@@ -1,8 +1,8 @@
 """Expressions over native messages: rows with ``user_message`` and ``system_message`` columns.
 
-A row with a user message is a question; any other row is a reply. A reply is a tagged union stored as
-a struct: its kind is its first non-null member, and the data and chart kinds nest another such union,
-whose tag is the sub-kind. The rules are written as SQL text, which Spark parses in one call.
+A row with a user message is a question; any other row is a reply. A reply is a tagged union stored
+as a struct: its kind is its first non-null member, and the data and chart kinds nest another such
+union, whose tag is the sub-kind. The rules are written as SQL text, which Spark parses in one call.
 """
 
 from __future__ import annotations
@@ -72,9 +72,8 @@ def _choose(union: str, values: Mapping[str, str | Mapping[str, str]]) -> str:
     branches = []
     for member in members[: max(map(members.index, values)) + 1]:
         path, value = f"{union}.{member}", values.get(member, "NULL")
-        branches.append(
-            f"WHEN {path} IS NOT NULL THEN {value if isinstance(value, str) else _choose(path, value)}"
-        )
+        chosen = value if isinstance(value, str) else _choose(path, value)
+        branches.append(f"WHEN {path} IS NOT NULL THEN {chosen}")
     return f"CASE {' '.join(branches)} END"
 
 
@@ -146,7 +145,9 @@ def sub_kind() -> Column:
 
 def event_type() -> Column:
     """The reply's kind, with the sub-kind after a slash for text and data; null if unknown."""
-    suffix = by_kind(text=f"coalesce({TEXT}.text_type, 'None')", data=f"coalesce({_tag(DATA)}, 'None')")
+    suffix = by_kind(
+        text=f"coalesce({TEXT}.text_type, 'None')", data=f"coalesce({_tag(DATA)}, 'None')"
+    )
     return F.concat(F.expr(_tag("system_message")), F.concat_ws("/", F.lit(""), suffix))
 
 

@@ -66,7 +66,7 @@ def conversation_ids(name: ColumnOrName) -> list[Column]:
 
 
 def table_resource(name: ColumnOrName) -> Column:
-    """The resource on which access to a dotted table is granted; null unless it has three pieces."""
+    """The resource on which access to a dotted table is granted; null without three pieces."""
     pieces = F.split(name, r"\.")
     project, dataset, table = (F.get(pieces, index) for index in range(3))
     path = resource_name(projects=project, datasets=dataset, tables=table)

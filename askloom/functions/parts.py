@@ -1,4 +1,4 @@
-"""Expressions over the parts of an envelope: structs of ``subtype``, ``text`` and a ``data`` map."""
+"""Expressions over an envelope's parts: structs of ``subtype``, ``text`` and a ``data`` map."""
 
 from __future__ import annotations
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import string
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askloom.functions import messages as msg
 from askloom.functions.columns import ColumnOrName, item_count
-from askloom.functions.text import collapse_space, preview_text
+from askloom.functions.text import collapse_space, fill_in, preview_text
 
 # What follows the head of a summary, by the message's label, and the lines that may come below it.
 _LAYOUTS = {
@@ -47,9 +47,9 @@ def with_summaries(messages: DataFrame) -> DataFrame:
     labelled = decoded.selectExpr("*", f"{_LABEL} AS label").selectExpr(
         "*", "'[grp ' || coalesce(system_message.group_id, 0) || '] ' || label AS head"
     )
-    values = _values()
+    values = _or_none(_values())
     details = [
-        F.when(F.expr(f"label LIKE '{label}'"), _filled(layout, **values))
+        F.when(F.expr(f"label LIKE '{label}'"), fill_in(layout, **values))
         for label, layout in _LAYOUTS.items()
     ]
     summary = F.concat_ws("", "head", F.coalesce(*details), _citation_lines())
@@ -58,7 +58,7 @@ def with_summaries(messages: DataFrame) -> DataFrame:
 
 def _values() -> dict[str, Column]:
     suggestions = F.transform(
-        f"{msg.TEXT}.parts", lambda part: _filled(_SUGGESTION_LINE, text=preview_text(part))
+        f"{msg.TEXT}.parts", lambda part: _line(_SUGGESTION_LINE, text=preview_text(part))
     )
     columns = f"transform({msg.RESULT}.schema.fields, f -> concat_ws(':', f.name, f.type_))"
     return {
@@ -80,7 +80,7 @@ def _values() -> dict[str, Column]:
 
 def _citation_lines() -> Column:
     def source_line(source: Column) -> Column:
-        return _filled(
+        return _line(
             _SOURCE_LINE,
             id=_quoted(source["id"]),
             source_type=_quoted(msg.source_type(source)),
@@ -88,24 +88,22 @@ def _citation_lines() -> Column:
         )
 
     def anchor_line(anchor: Column) -> Column:
-        offsets = {
-            end: F.zeroifnull(anchor[f"{end}_offset_bytes"]).cast("string") for end in ("start", "end")
-        }
-        return _filled(_ANCHOR_LINE, **offsets, ids=_listed(anchor["source_ids"]))
+        start, end = (
+            F.zeroifnull(anchor[f"{side}_offset_bytes"]).cast("string") for side in ("start", "end")
+        )
+        return _line(_ANCHOR_LINE, start=start, end=end, ids=_listed(anchor["source_ids"]))
 
     sources = F.transform(f"{msg.CITATION}.sources", source_line)
     anchors = F.transform(f"{msg.CITATION}.anchors.text_message_anchor", anchor_line)
     return F.when(item_count(f"{msg.CITATION}.sources") > 0, F.concat_ws("", sources, anchors))
 
 
-def _filled(layout: str, **texts: Column) -> Column:
-    """A layout with its fields filled in, and None for a null one."""
-    pieces = []
-    for literal, field, _, _ in string.Formatter().parse(layout):
-        pieces.append(F.lit(literal))
-        if field:
-            pieces.append(F.coalesce(texts[field], F.lit("None")))
-    return F.concat(*pieces)
+def _or_none(values: Mapping[str, Column]) -> dict[str, Column]:
+    return {name: F.coalesce(text, F.lit("None")) for name, text in values.items()}
+
+
+def _line(layout: str, **texts: Column) -> Column:
+    return fill_in(layout, **_or_none(texts))
 
 
 def _quoted(text: ColumnOrName) -> Column:

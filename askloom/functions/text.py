@@ -39,6 +39,19 @@ def preview_text(text: ColumnOrName, limit: int = PREVIEW_LENGTH) -> Column:
     return F.regexp_replace(collapse_space(text), rf"\A(.{{{limit - 1}}}).{{2,}}", "$1…")
 
 
+def fill_in(layout: str, **values: Column) -> Column:
+    """A layout with each ``{field}`` replaced by the given value, or by the column of that name.
+
+    The result is null if a field is null.
+    """
+    pieces = []
+    for literal, field, _, _ in string.Formatter().parse(layout):
+        pieces.append(F.lit(literal))
+        if field:
+            pieces.append(values.get(field, field))
+    return F.concat(*pieces)
+
+
 def normalize_question(text: ColumnOrName) -> Column:
     """The form in which questions are compared: lower case on one line, and null if blank."""
     return non_empty(F.lower(collapse_space(text)))

@@ -28,8 +28,8 @@ def answer_verified_questions(
 ) -> DataFrame:
     """Match each request to a verified query, run it, and write and return the ``answers``.
 
-    A request is ``answered``, ``unmatched``, or ``rejected`` with the reason. Each distinct SQL runs
-    once however often it was asked for, and its rows are stored at ``results/<result_id>``.
+    A request is ``answered``, ``unmatched``, or ``rejected`` with the reason. Each distinct SQL
+    runs once however often it was asked for, and its rows are stored at ``results/<result_id>``.
     """
 
     def store(result_id: str, result: DataFrame) -> None:
@@ -50,7 +50,7 @@ def answer_verified_questions(
 
 
 def run_catalog(agents: DataFrame, tables: Bindings, output_dir: str) -> DataFrame:
-    """Run every distinct verified query, write and return its ``cells``, and list the ``refused``."""
+    """Run each distinct verified query, write and return its ``cells``, and list ``refused``."""
     spark = agents.sparkSession
     working = fresh_folder(spark, "result_rows")
     Folder(spark, working).create()
@@ -60,7 +60,9 @@ def run_catalog(agents: DataFrame, tables: Bindings, output_dir: str) -> DataFra
 
     runs = run_statements(catalog_entries(agents), tables, store)
     rows = spark.read.schema(f"{CELL_ROWS}, result_id string").parquet(working)
-    numbered = running(rows, ["result_id"], "row_key", totals={"row_no": F.lit(1)}, include_current=False)
+    numbered = running(
+        rows, ["result_id"], "row_key", totals={"row_no": F.lit(1)}, include_current=False
+    )
     accepted = runs.where("result_id IS NOT NULL").select("result_id", "sql_query")
     cells = unnest(lookup(numbered, accepted, ["result_id"], "inner"), "cells", "col_no", "cell")
     return write_outputs(
@@ -81,13 +83,16 @@ def answer_free_form_questions(
 ) -> DataFrame:
     """Write SQL for the questions without a verified match, and write and return the ``answers``.
 
-    A request is ``answered``, or declined as ``other_table``, ``not_understood`` or ``no_referent``.
-    The whole result of every distinct SQL goes to ``results``; an answer repeats its first row.
+    A request is ``answered``, or declined as ``other_table``, ``not_understood`` or
+    ``no_referent``. The whole result of every distinct SQL goes to ``results``; an answer repeats
+    its first row.
     """
     asked = requests.select(*_ASKED, "table_name").distinct()
     unmatched = match_in_context(asked, agents, conversation_bindings).where("NOT matched")
     readings = stage(free_form.read_questions(unmatched, messages, guide), "readings")
-    results = write_snapshot(free_form.run_readings(readings, table, guide), f"{output_dir}/results")
+    results = write_snapshot(
+        free_form.run_readings(readings, table, guide), f"{output_dir}/results"
+    )
     order = F.struct(F.isnull("value"), -F.col("value"), free_form.label_order())
     lead = F.struct(F.array_join("labels", " / ", "(none)").alias("label"), "value")
     outlines = results.groupBy("sql_query").agg(

@@ -1,6 +1,7 @@
 """One job for each way of chatting with the service.
 
-Each writes the message stream in the chosen ``form``, parsed or verbatim, and returns its ``report``.
+Each writes the message stream in the chosen ``form``, parsed or verbatim, and returns its
+``report``.
 """
 
 from __future__ import annotations
@@ -66,7 +67,7 @@ def process_agent_chats(
     output_dir: str,
     form: str = "parsed",
 ) -> DataFrame:
-    """Publish the ``agents``, then report on direct stateless chats with them and write ``replies``."""
+    """Publish the ``agents``, then report on direct stateless chats and write their ``replies``."""
     stateless = requests.where(
         """transport = 'native' AND agent IS NOT NULL
         AND service IS NULL AND inline_context IS NULL AND conv_id IS NULL"""
@@ -78,12 +79,15 @@ def process_agent_chats(
     )
     resolved = lookup(stateless.select("request_id", "agent").distinct(), published, ["agent"])
     report = activity.with_activity(
-        resolved.selectExpr("request_id", "agent", "query_count IS NOT NULL AS agent_found", "query_count"),
+        resolved.selectExpr(
+            "request_id", "agent", "query_count IS NOT NULL AS agent_found", "query_count"
+        ),
         messages,
         F.when(msg.is_result(), msg.result_rows()).alias("result_rows"),
         F.sum("result_rows").alias("result_rows"),
     )
-    return write_outputs(output_dir, report=report.fillna({"result_rows": 0}), replies=replies)["report"]
+    written = write_outputs(output_dir, report=report.fillna({"result_rows": 0}), replies=replies)
+    return written["report"]
 
 
 def process_stateful_chats(
@@ -116,7 +120,9 @@ def process_stateful_chats(
     states = activity.conversation_state(activity.state_facts(messages).dropDuplicates(MESSAGE_KEY))
     counts = ["messages", "turns", "matches"]
     report = (
-        lookup(conversations, published.selectExpr("name AS agent", "true AS agent_found"), ["agent"])
+        lookup(
+            conversations, published.selectExpr("name AS agent", "true AS agent_found"), ["agent"]
+        )
         .join(states, "conv_id", "left")
         .fillna({"agent_found": False, **dict.fromkeys(counts, 0)})
         .select("conv_id", "created", "agent", "agent_found", "requests", *counts, "last_question")
@@ -125,7 +131,9 @@ def process_stateful_chats(
     return written["report"]
 
 
-def process_envelope_chats(responses: DataFrame, output_dir: str, form: str = "parsed") -> DataFrame:
+def process_envelope_chats(
+    responses: DataFrame, output_dir: str, form: str = "parsed"
+) -> DataFrame:
     """Report on each distinct envelope response and write the readable ``responses``.
 
     Unreadable bodies go to ``quarantine`` with their bytes. Every body is parsed once.
@@ -150,4 +158,6 @@ def process_envelope_chats(responses: DataFrame, output_dir: str, form: str = "p
 
 def _reply_log(requests: DataFrame, messages: DataFrame, form: str) -> Output:
     ids = requests.select("request_id").distinct()
-    return message_log(lookup(messages.where(msg.is_reply()), ids, ["request_id"], "left_semi"), form)
+    return message_log(
+        lookup(messages.where(msg.is_reply()), ids, ["request_id"], "left_semi"), form
+    )

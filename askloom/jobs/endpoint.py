@@ -51,16 +51,20 @@ def _with_status(requests: DataFrame, errors: DataFrame) -> DataFrame:
     exceptions = errors.where("origin = 'exception'").groupBy("request_id").agg(
         F.expr("min(struct(ts, text IS NULL, text)) AS exception")
     )
-    refused = " ".join(
-        f"""WHEN refusal = '{refusal}' THEN ({status} AS http_status, "{message}" AS error)"""
+    refused = [
+        F.when(F.col("refusal") == refusal, _verdict(F.lit(status), F.lit(message)))
         for refusal, (status, message) in REFUSALS.items()
-    )
-    verdict = f"""CASE {refused}
-        ELSE (IF(exception IS NULL, 200, 502) AS http_status, exception.text AS error) END"""
-    judged = calls.distinct().join(exceptions, "request_id", "left").withColumn("verdict", F.expr(verdict))
+    ]
+    served = _verdict(F.expr("IF(exception IS NULL, 200, 502)"), F.col("exception.text"))
+    attempted = calls.distinct().join(exceptions, "request_id", "left")
+    judged = attempted.withColumn("verdict", F.coalesce(*refused, served))
     return judged.select("request_id", "question", "identity_mode", "agent", "verdict.*")
 
 
+def _verdict(status: Column, error: Column) -> Column:
+    return F.struct(status.alias("http_status"), error.alias("error"))
+
+
 def _listed(events: DataFrame) -> DataFrame:
     """Each request's events in order, as JSON objects joined by commas."""
     documents = events.withColumn("event", F.to_json("event"))

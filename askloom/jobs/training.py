@@ -19,7 +19,7 @@ def learn_verified_match(
     output_dir: str,
     held_out: timedelta = timedelta(days=7),
 ) -> DataFrame:
-    """Train on the older examples, save the ``model``, and write and return ``scores`` for the rest.
+    """Train on older examples, save the ``model``, and write and return ``scores`` for the rest.
 
     ``evaluation`` has the held-out mean squared error next to that of always giving the training
     share of verified answers.
@@ -33,7 +33,9 @@ def learn_verified_match(
     training = examples.where(~is_recent)
     model = MatchModel.train(training, agents).save(f"{output_dir}/model")
     scored = model.score(examples.where(is_recent), agents)
-    scores = write_snapshot(scored.select("request_id", "verified", "probability"), f"{output_dir}/scores")
+    scores = write_snapshot(
+        scored.select("request_id", "verified", "probability"), f"{output_dir}/scores"
+    )
     evaluation = scores.withColumn("baseline", base_rate(training)).selectExpr(
         "count(*) AS held_out_examples",
         "avg(pow(probability - CAST(verified AS int), 2)) AS mean_squared_error",

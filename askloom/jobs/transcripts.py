@@ -40,9 +40,11 @@ def export_replies(messages: DataFrame, output_dir: str) -> dict[str, DataFrame]
 
 
 def ingest_lines(lines: DataFrame, output_dir: str) -> dict[str, DataFrame]:
-    """Write usable lines as typed ``messages``, ordered by line id, and the rest to ``quarantine``."""
+    """Write usable lines as typed ``messages`` in line id order, and the rest to ``quarantine``."""
     received, quarantine = _sort_lines(lines)
-    ordered = running(received, ["conv_id"], "line_id", totals={"seq": F.lit(1)}, include_current=False)
+    ordered = running(
+        received, ["conv_id"], "line_id", totals={"seq": F.lit(1)}, include_current=False
+    )
     return write_outputs(output_dir, messages=ordered.drop("block"), quarantine=quarantine)
 
 
@@ -59,6 +61,8 @@ def append_lines(stored: DataFrame, lines: DataFrame, output_dir: str) -> DataFr
 def _sort_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The distinct lines, parsed once: the typed messages, and the others with their raw text."""
     parsed = parse_message_lines(lines.distinct())
-    staged = stage(parsed.withColumn("payload", F.expr("IF(status = 'ok', NULL, payload)")), "lines")
+    staged = stage(
+        parsed.withColumn("payload", F.expr("IF(status = 'ok', NULL, payload)")), "lines"
+    )
     quarantine = staged.where("status != 'ok'").selectExpr(*lines.columns, "status AS reason")
     return staged.where("status = 'ok'").select(*_MESSAGE_COLUMNS), quarantine

@@ -19,7 +19,7 @@ from askloom.sources.responses import parse_responses, response_parts
 def with_activity(
     requests: DataFrame, messages: DataFrame, detail: Column, summary: Column
 ) -> DataFrame:
-    """Add to distinct requests their ``history_len``, ``replies``, ``verified`` and one more figure.
+    """Add to distinct requests ``history_len``, ``replies``, ``verified`` and one more figure.
 
     ``history_len`` counts the conversation's messages before the request's first question. The last
     figure is the aggregate ``summary`` over the per-message column ``detail``.
@@ -82,13 +82,15 @@ def summarize_responses(parsed: DataFrame) -> DataFrame:
 def thread_responses(responses: DataFrame, requests: DataFrame) -> DataFrame:
     """One row per server-held conversation that responses name in their context id.
 
-    A request ``rejoined`` if it asked for that conversation, and ``strayed`` if it asked for another.
+    A request ``rejoined`` if it asked for that conversation, and ``strayed`` if it asked for
+    another.
     """
     threaded = parse_responses(responses).select(
         *conversation_ids("context_id"), "request_id", "ingest_ts", "response_id", "question"
     )
     conversation = threaded.columns[:3]
-    turns = threaded.where("conv_id IS NOT NULL").distinct().groupBy(*conversation, "request_id").agg(
+    distinct = threaded.where("conv_id IS NOT NULL").distinct()
+    turns = distinct.groupBy(*conversation, "request_id").agg(
         F.count("*").alias("responses"),
         F.min(F.struct("ingest_ts", "response_id", "question")).alias("first"),
         F.max("ingest_ts").alias("last_ts"),

@@ -57,8 +57,8 @@ CONTROLS = {
 def effective_principal(requests: DataFrame) -> DataFrame:
     """The identity that reached the data for each distinct request, or why there is none."""
     acts_as_caller = "(principal = caller) IS TRUE AS acts_as_caller"
-    identified = with_identity(requests)
-    return identified.selectExpr("request_id", "mode", "principal", "problem", acts_as_caller).distinct()
+    columns = ("request_id", "mode", "principal", "problem", acts_as_caller)
+    return with_identity(requests).selectExpr(*columns).distinct()
 
 
 def audit_access(
@@ -143,7 +143,11 @@ def label_controls(
     )
     runs = checked.selectExpr(*subject, f"CASE {cases} END AS run").where("run IS NOT NULL")
     return classify_outcomes(runs, errors).selectExpr(
-        *subject, "run.label AS control", "outcome", "exit_code", "outcome != run.expected AS deviates"
+        *subject,
+        "run.label AS control",
+        "outcome",
+        "exit_code",
+        "outcome != run.expected AS deviates",
     )
 
 

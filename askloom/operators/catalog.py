@@ -69,12 +69,13 @@ def upsert_agents(agents: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def insert_missing(current: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """Create-or-reuse: add the incoming rows with new keys, marked ``created``, and change no other.
+    """Create-or-reuse: add the incoming rows with new keys, marked ``created``; change no other.
 
     Keys must be unique on both sides. A column that one side lacks is null on its rows.
     """
-    created = incoming.join(current.select(key), key, "left_anti").withColumn("created", F.lit(True))
-    return current.withColumn("created", F.lit(False)).unionByName(created, allowMissingColumns=True)
+    missing = incoming.join(current.select(key), key, "left_anti")
+    kept = current.withColumn("created", F.lit(False))
+    return kept.unionByName(missing.withColumn("created", F.lit(True)), allowMissingColumns=True)
 
 
 def create_or_reuse_agents(agents: DataFrame, changes: DataFrame) -> DataFrame:
@@ -109,7 +110,7 @@ def requested_conversations(requests: DataFrame) -> DataFrame:
 
 
 def locate_context(requests: DataFrame, bindings: DataFrame) -> DataFrame:
-    """Add where each request's context is: ``context_source``, ``agent_name`` and parsed ``inline``.
+    """Add each request's ``context_source``, with its ``agent_name`` or parsed ``inline`` context.
 
     An inline context comes first, then the request's agent, then the first agent of its
     conversation. There is no falling back when the chosen source fails.

@@ -1,7 +1,8 @@
 """One event log for both wire formats.
 
-An event has its place (``transport``, ``source_id``, ``message_no``, ``part_no``), its ``event_kind``
-and ``text``, and where they apply its request, conversation, turn, time, bare SQL, tables and row count.
+An event has its place (``transport``, ``source_id``, ``message_no``, ``part_no``), its
+``event_kind`` and ``text``, and where they apply its request, conversation, turn, time, bare SQL,
+tables and row count.
 """
 
 from __future__ import annotations
@@ -81,7 +82,9 @@ def native_events(messages: DataFrame) -> DataFrame:
     )
     known = described.where("event_kind IS NOT NULL").distinct()
     numbered = running(known, ["conv_id"], "seq", totals={"turn_no": F.col("is_question")})
-    events = unnest(numbered.withColumn("sql_text", extract_sql("sql_text")), "texts", "part_no", "text")
+    events = unnest(
+        numbered.withColumn("sql_text", extract_sql("sql_text")), "texts", "part_no", "text"
+    )
     return events.selectExpr(*NATIVE_PLACE, *_EVENT_COLUMNS)
 
 

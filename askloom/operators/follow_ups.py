@@ -16,7 +16,12 @@ from askloom.schemas import MESSAGE_KEY
 
 
 def drill_down_results(
-    messages: DataFrame, requests: DataFrame, table: DataFrame, parent: str, child: str, measure: str
+    messages: DataFrame,
+    requests: DataFrame,
+    table: DataFrame,
+    parent: str,
+    child: str,
+    measure: str,
 ) -> DataFrame:
     """For each result of the requests, drill into the ``parent`` value of its first row.
 
@@ -24,24 +29,29 @@ def drill_down_results(
     ``row_count`` and ``mean`` measure of the rows with both. The table is reduced to one row per
     parent first, so it is scanned once however many results there are.
     """
-    firsts = messages.select(*MESSAGE_KEY, "request_id", _first_row_entry(parent)).dropna().distinct()
-    results = lookup(firsts, requests.select("request_id").distinct(), ["request_id"], "left_semi")
+    firsts = messages.select(*MESSAGE_KEY, "request_id", _first_row_entry(parent))
+    request_ids = requests.select("request_id").distinct()
+    results = lookup(firsts.dropna().distinct(), request_ids, ["request_id"], "left_semi")
     pairs = numeric_profile_by(table, [parent, child], measure, digits=None)
     contender = F.struct(F.expr("-row_count AS shortfall"), child, "row_count", "mean")
     parents = pairs.groupBy(parent).agg(
         F.sum("row_count").alias("parent_rows"),
         F.min(F.when(F.isnotnull(child), contender)).alias("leader"),
     )
-    found = lookup(results, parents, [parent]).select(*MESSAGE_KEY, parent, "parent_rows", "leader.*")
+    found = lookup(results, parents, [parent]).select(
+        *MESSAGE_KEY, parent, "parent_rows", "leader.*"
+    )
     return found.drop("shortfall").fillna(0, ["parent_rows", "row_count"])
 
 
-def subjects_in_focus(messages: DataFrame, columns: Sequence[str], refers_back: Column) -> DataFrame:
+def subjects_in_focus(
+    messages: DataFrame, columns: Sequence[str], refers_back: Column
+) -> DataFrame:
     """For each request whose question refers back, the value that it means in each column.
 
     The first row of a result puts its values in focus. They stay so along a chain of follow-ups,
-    which lets a third question mean the species of the first answer and the caretaker of the second.
-    A question that does not refer back clears them.
+    which lets a third question mean the species of the first answer and the caretaker of the
+    second. A question that does not refer back clears them.
     """
     fields = ["request_id", refers_back.alias("refers_back"), *map(_first_row_entry, columns)]
     clears = "is_question AND refers_back IS NOT TRUE"

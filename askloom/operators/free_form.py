@@ -2,7 +2,8 @@
 
 A question is read by its keywords as a count, a mean or a count of missing values, grouped by the
 columns that it names and narrowed to what earlier answers put in focus. A question with any word
-outside the vocabulary is declined, because ignoring a place or a year would answer another question.
+outside the vocabulary is declined, because ignoring a place or a year would answer another
+question.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from askloom.functions.columns import ColumnOrName, computed_once
 from askloom.functions.numbers import round_measure, safe_number, safe_number_sql
+from askloom.functions.text import fill_in, non_empty
 from askloom.operators.analytics import top_per_group
 from askloom.operators.follow_ups import subjects_in_focus
 from askloom.operators.joins import lookup
@@ -23,23 +25,25 @@ from askloom.sources.bindings import quoted
 
 RANKING_ROWS = 10
 
+_SELECTION = ("grouped", "narrowed", "filtered")
+_SUMS = ("row_count", "null_count", "valid_count", "total")
+
 # Phrases that choose the metric, ask for a ranking, or point back at the previous answer.
-_MISSING = ("lack", "lacks", "missing", "blank", "forgets to enter")
-_MEAN = ("mean", "average", "typical")
-_COUNT = (
-    "how many", "count", "number of", "size of", "rank", "break down", "split", "cross", "combine",
-    "together", "matter", "same again",
-)
-_RANKING = ("most", "ten leading", "top ten", "top 10")
+_MISSING = "lack, lacks, missing, blank, forgets to enter".split(", ")
+_MEAN = "mean, average, typical".split(", ")
+_COUNT = "how many, count, total number of, number of, size of, rank, same again".split(", ")
+_BREAKDOWN = "break down, split, cross, combine, together, matter".split(", ")
+_RANKING = "most, ten leading, top ten, top 10".split(", ")
 _REFERS_BACK = (
-    "that top", "that leading", "that", "these", "those", "them", "first one", "first row",
-    "one on top", "winner",
-)
+    "that top, that leading, that, these, those, them, first one, first row, one on top, winner"
+).split(", ")
+_CUES = _MISSING + _MEAN + _COUNT + _BREAKDOWN + _RANKING + _REFERS_BACK
+
 # Words that change nothing about what is asked.
-_FILLERS = """a about again all among an and are be but by common do does each entries every find for
-    frequent give has have hello how in is it its just large list me my narrow now of often on one
-    only our per please prevalent quick record register report show shows still thanks the there to
-    total up values what where which with within""".split()
+_FILLERS = """a about again all among an and are be but by common do does each entries every find
+    for frequent give has have hello how in is it its just large list me my narrow now of often on
+    one only our per please prevalent quick record register report rows show shows still table
+    thanks the there this to up values what where which with within""".split()
 
 
 @dataclass(frozen=True)
@@ -73,10 +77,8 @@ def read_questions(questions: DataFrame, messages: DataFrame, guide: TableGuide)
     focus = subjects_in_focus(messages, guide.dimensions, asked_back)
     worded = computed_once(questions.join(focus, "request_id", "left"), "words", _words("question"))
     filtered = F.array(*(f"focus.{name}" for name in guide.dimensions))
-    grouped = [
-        _mentions("words", guide.phrases(name)) & F.isnull(f"focus.{name}")
-        for name in guide.dimensions
-    ]
+    named = {name: _mentions("words", guide.phrases(name)) for name in guide.dimensions}
+    grouped = F.array(*(is_named & F.isnull(f"focus.{name}") for name, is_named in named.items()))
     unresolved = _mentions("words", _REFERS_BACK) & (F.array_size(F.array_compact(filtered)) == 0)
     status = (
         F.when(~F.col("table_name").eqNullSafe(guide.name), "other_table")
@@ -88,8 +90,8 @@ def read_questions(questions: DataFrame, messages: DataFrame, guide: TableGuide)
         "request_id",
         status.alias("status"),
         "metric",
-        _mentions("words", _RANKING).alias("is_ranking"),
-        F.array(*grouped).alias("grouped"),
+        (_mentions("words", _RANKING) & F.array_contains(grouped, True)).alias("is_ranking"),
+        grouped.alias("grouped"),
         filtered.alias("filtered"),
     )
     return readings.withColumn("sql_query", F.when(F.col("status") == "answered", _sql(guide)))
@@ -103,31 +105,18 @@ def run_readings(readings: DataFrame, table: DataFrame, guide: TableGuide) -> Da
     """
     queries = readings.where("sql_query IS NOT NULL").drop("request_id", "status").distinct()
     queries = queries.selectExpr("*", "transform(filtered, value -> value IS NOT NULL) AS narrowed")
-    shapes = queries.agg(F.collect_set(F.struct("grouped", "narrowed"))).scalar()
-    numbers = table.withColumn("number", safe_number(guide.measure))
-    sums = {
-        "row_count": F.count("*"),
-        "null_count": F.count_if(F.isnull(guide.measure)),
-        "valid_count": F.count("number"),
-        "total": F.sum("number"),
-    }
-    finest = numbers.groupBy(*guide.dimensions).agg(*(v.alias(name) for name, v in sums.items()))
-    shaped = finest.select(*sums, F.array(*guide.dimensions).alias("values"), shapes.alias("shapes"))
-    keyed = shaped.selectExpr("*", "inline(shapes)").selectExpr(
-        *sums,
-        "grouped",
-        "narrowed",
-        "zip_with(narrowed, values, (used, value) -> IF(used, value, NULL)) AS filtered",
-        "filter(values, (value, position) -> grouped[position]) AS labels",
+    # A query without groups has one row even if its filter matches nothing.
+    zeros = queries.where("NOT array_contains(grouped, true)").selectExpr(
+        *_SELECTION, "array() AS labels", *(f"0 AS {name}" for name in _SUMS)
     )
-    key = ["grouped", "narrowed", "filtered"]
-    groups = keyed.groupBy(*key, "labels").agg(*(F.sum(name).alias(name) for name in sums))
+    pieces = _partial_sums(table, queries, guide).unionByName(zeros)
+    groups = pieces.groupBy(*_SELECTION, "labels").agg(*(F.sum(name).alias(name) for name in _SUMS))
     value = (
         F.when(F.col("metric") == "mean", round_measure(F.try_divide("total", "valid_count"), 2))
         .when(F.col("metric") == "missing", F.col("null_count"))
         .otherwise(F.col("row_count"))
     )
-    rows = lookup(groups, queries, key, "inner").select(
+    rows = lookup(groups, queries, _SELECTION, "inner").select(
         "sql_query", "is_ranking", "labels", value.alias("value"), label_order().alias("order")
     )
     ranked = top_per_group(rows.where("is_ranking"), ["sql_query"], "order", "value", RANKING_ROWS)
@@ -137,7 +126,30 @@ def run_readings(readings: DataFrame, table: DataFrame, guide: TableGuide) -> Da
 
 def label_order() -> Column:
     """A sort key for ``labels`` that puts null last, as the written SQL does."""
-    return F.expr("transform(labels, label -> named_struct('absent', label IS NULL, 'label', label))")
+    return F.expr(
+        "transform(labels, label -> named_struct('absent', label IS NULL, 'label', label))"
+    )
+
+
+def _partial_sums(table: DataFrame, queries: DataFrame, guide: TableGuide) -> DataFrame:
+    """The table's sums by all dimensions, keyed once for each way the queries group and filter."""
+    numbers = table.withColumn("number", safe_number(guide.measure))
+    finest = numbers.groupBy(*guide.dimensions).agg(
+        F.array(*guide.dimensions).alias("values"),
+        F.count("*").alias("row_count"),
+        F.count_if(F.isnull(guide.measure)).alias("null_count"),
+        F.count("number").alias("valid_count"),
+        F.sum("number").alias("total"),
+    )
+    shapes = queries.agg(F.collect_set(F.struct("grouped", "narrowed"))).scalar()
+    shaped = finest.withColumn("shapes", shapes).selectExpr("*", "inline(shapes)")
+    return shaped.selectExpr(
+        *_SUMS,
+        "grouped",
+        "narrowed",
+        "zip_with(narrowed, values, (used, value) -> IF(used, value, NULL)) AS filtered",
+        "filter(values, (value, position) -> grouped[position]) AS labels",
+    )
 
 
 def _words(text: ColumnOrName) -> Column:
@@ -154,15 +166,19 @@ def _mentions(words: ColumnOrName, phrases: Iterable[str]) -> Column:
 
 
 def _metric(guide: TableGuide) -> Column:
-    """What the column ``words`` asks for; null if it has an unknown word or asks for nothing."""
-    columns = (phrase for name in (*guide.dimensions, guide.measure) for phrase in guide.phrases(name))
-    known = (*_MISSING, *_MEAN, *_COUNT, *_RANKING, *_REFERS_BACK, *_FILLERS, *guide.nouns, *columns)
-    of_measure = _mentions("words", guide.phrases(guide.measure))
+    """What the column ``words`` asks for; null for an unknown word or an unknown metric."""
+    dimensions = [phrase for name in guide.dimensions for phrase in guide.phrases(name)]
+    measure = guide.phrases(guide.measure)
+    known = _pattern([*_CUES, *_FILLERS, *guide.nouns, *dimensions, *measure])
+    counts_values = _mentions(
+        "words", (f"{cue} {phrase}" for cue in ("how many", "number of") for phrase in dimensions)
+    )
+    of_measure = _mentions("words", measure)
     return (
-        F.when(F.trim(F.regexp_replace("words", _pattern(known), "")) != "", None)
+        F.when((F.trim(F.regexp_replace("words", known, "")) != "") | counts_values, None)
         .when(_mentions("words", _MISSING), F.when(of_measure, "missing"))
         .when(_mentions("words", _MEAN), F.when(of_measure, "mean"))
-        .when(_mentions("words", _COUNT + _RANKING), F.when(~of_measure, "count"))
+        .when(_mentions("words", _COUNT + _BREAKDOWN + _RANKING), F.when(~of_measure, "count"))
         .when(of_measure, "mean")
     )
 
@@ -184,15 +200,17 @@ def _sql(guide: TableGuide) -> Column:
             name, F.lit(" = '"), F.regexp_replace(value, r"['\\]", r"\\$0"), F.lit("'")
         ),
     )
-    group_list, condition = F.concat_ws(", ", groups), F.concat_ws(" AND ", conditions)
-    order = F.concat_ws(" NULLS LAST, ", F.lit("value DESC"), groups)
-    has_groups = group_list != ""
+    clauses = {
+        "columns": F.concat_ws(", ", groups, metric),
+        "table": F.lit(quoted(guide.name)),
+        "condition": non_empty(F.concat_ws(" AND ", conditions)),
+        "groups": non_empty(F.concat_ws(", ", groups)),
+        "order": F.concat_ws(" NULLS LAST, ", F.lit("value DESC"), groups),
+    }
     return F.concat_ws(
         "\n",
-        F.format_string("SELECT %s AS value", F.concat_ws(", ", groups, metric)),
-        F.lit(f"FROM {quoted(guide.name)}"),
-        F.when(condition != "", F.concat(F.lit("WHERE "), condition)),
-        F.when(has_groups, F.format_string("GROUP BY %s\nORDER BY %s NULLS LAST", group_list, order))
-        .otherwise("HAVING COUNT(*) > 0"),
-        F.when(has_groups & F.col("is_ranking"), f"LIMIT {RANKING_ROWS}"),
+        fill_in("SELECT {columns} AS value\nFROM {table}", **clauses),
+        fill_in("WHERE {condition}", **clauses),
+        fill_in("GROUP BY {groups}\nORDER BY {order} NULLS LAST", **clauses),
+        F.when(F.col("is_ranking"), f"LIMIT {RANKING_ROWS}"),
     )

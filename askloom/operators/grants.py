@@ -44,11 +44,13 @@ def grants_giving(grants: DataFrame, role_permissions: DataFrame, permission: st
 
 
 def covering_places(asks: DataFrame) -> DataFrame:
-    """One row per ``principal`` and ``resource`` of a grant that would serve ``holder`` on ``target``.
+    """Each ``principal`` and ``resource`` whose grant would serve ``holder`` on ``target``.
 
     Listing the few enclosing paths turns the prefix test into an equi-join.
     """
-    grantees = asks.selectExpr("*", f"explode(array_distinct(array(holder, '{EVERYBODY}'))) AS principal")
+    grantees = asks.selectExpr(
+        "*", f"explode(array_distinct(array(holder, '{EVERYBODY}'))) AS principal"
+    )
     return grantees.withColumn("resource", F.explode(enclosing_scopes("target")))
 
 
@@ -88,8 +90,10 @@ def with_read_access(
 def data_grant_usage(
     requests: DataFrame, grants: DataFrame, role_permissions: DataFrame
 ) -> DataFrame:
-    """For each grant that allows reading data: the requests and tables it covered, and when last."""
-    reads = with_identity(requests).selectExpr("request_id", "principal AS holder", "table_name", "ts")
+    """For each grant to read data: the requests and tables that it covered, and when last."""
+    reads = with_identity(requests).selectExpr(
+        "request_id", "principal AS holder", "table_name", "ts"
+    )
     per_table = reads.dropna().distinct().groupBy("holder", "table_name").agg(
         F.count("*").alias("requests"), F.max("ts").alias("last_used")
     )
@@ -118,7 +122,7 @@ def impersonation_reach(grants: DataFrame, role_permissions: DataFrame) -> DataF
 
 
 def hosted_requests(requests: DataFrame) -> DataFrame:
-    """The requests of hosted services with their identity, and a ``reason`` if a setting is missing."""
+    """Hosted requests with their identity, and a ``reason`` if a required setting is missing."""
     hosted = with_identity(requests.where("service IS NOT NULL"))
     return hosted.selectExpr("*", f"{_MISSING_SETTING} AS reason")
 

@@ -1,7 +1,7 @@
 """Reachability and connected components by repeated joins.
 
-Every pass is staged in the shared folder, which keeps plans short and lets a lost executor's work be
-redone from the last pass. Both loops run until nothing changes; neither has a depth limit.
+Every pass is staged in the shared folder, which keeps plans short and lets a lost executor's work
+be redone from the last pass. Both loops run until nothing changes; neither has a depth limit.
 """
 
 from __future__ import annotations
@@ -19,8 +19,9 @@ def fewest_hops(edges: DataFrame) -> DataFrame:
     """For each ``source`` and every other ``target`` that it reaches, the fewest ``hops``.
 
     This is a breadth-first search from all sources at once. While the frontier is no larger than
-    the graph, it is extended by all paths known so far, which doubles the depth in each pass. A wider
-    frontier, as behind a hub, is extended edge by edge so that it is not multiplied by itself.
+    the graph, it is extended by all paths known so far, which doubles the depth in each pass. A
+    wider frontier, as behind a hub, is extended edge by edge so that it is not multiplied by
+    itself.
     """
     steps = edges.where("source != target").select("source", "target").distinct()
     steps, edge_count = stage_and_measure(steps.selectExpr("*", "1L AS hops"), "hops", F.count("*"))
@@ -45,9 +46,9 @@ def fewest_hops(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """For every ``id`` on an undirected edge ``(id, other_id)``, one id of its ``component``.
 
-    Each pass merges every node into the first of itself and its neighbours, in an order that changes
-    from pass to pass. The graph shrinks by a constant share each time, even if it is one long chain
-    (Bögeholz et al., "In-database connected component analysis", 2020).
+    Each pass merges every node into the first of itself and its neighbours, in an order that
+    changes from pass to pass. The graph shrinks by a constant share each time, even if it is one
+    long chain (Bögeholz et al., "In-database connected component analysis", 2020).
     """
     edges, _ = _stage_edges(edges)
     merges = []
@@ -77,7 +78,7 @@ def _stage_edges(edges: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _first_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
-    """The first of each node and its neighbours. Pass 0 goes by id, which collapses stars at once."""
+    """The first of each node and its neighbours. Pass 0 goes by id, and later ones by a hash."""
     rank = "{}" if pass_no == 0 else f"xxhash64({pass_no}, {{}})"
     first_end = f"IF({rank.format('id')} < {rank.format('other_id')}, id, other_id)"
     offers = edges.selectExpr("explode(array(id, other_id)) AS node", f"{first_end} AS offer")

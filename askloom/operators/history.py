@@ -42,7 +42,9 @@ def replay_history(messages: DataFrame, requests: DataFrame) -> DataFrame:
     square of such a conversation's length. With a server-held conversation only the question goes.
     """
     rows = messages.select(*MESSAGE_KEY, "request_id", msg.kind().alias("kind")).distinct()
-    counted = running(rows, ["conv_id"], "seq", totals={"position": F.lit(1)}, include_current=False)
+    counted = running(
+        rows, ["conv_id"], "seq", totals={"position": F.lit(1)}, include_current=False
+    )
     transcript = stage(counted.drop("block"), "transcript_positions")
     holders = _history_holders(requests)
     questions = lookup(transcript.where("kind = 'user'"), holders, ["request_id"], "inner")
@@ -59,7 +61,9 @@ def replay_history(messages: DataFrame, requests: DataFrame) -> DataFrame:
 def replay_cost(messages: DataFrame, requests: DataFrame) -> DataFrame:
     """By turn, how much history clients send again, and the share that compacting would save."""
     asked = messages.where(msg.is_question()).select(*MESSAGE_KEY, "request_id").distinct()
-    replayed = lookup(asked, _history_holders(requests).where("client_held"), ["request_id"], "inner")
+    replayed = lookup(
+        asked, _history_holders(requests).where("client_held"), ["request_id"], "inner"
+    )
     costs = history_lengths(messages).join(replayed, list(MESSAGE_KEY)).groupBy("turn_no").agg(
         F.count("*").alias("questions"),
         F.sum("history_len").alias("messages_resent"),
@@ -144,9 +148,8 @@ def history_carry_check(messages: DataFrame) -> DataFrame:
     )
     rows = stage(rows.where("turn_no > 0"), "turn_contents")
     statements = rows.where("turn_no > 1 AND sql_text IS NOT NULL").select(*turn, "sql_text")
-    candidates = rows.selectExpr(
-        "conv_id", "turn_no + 1 AS turn_no", "explode(text_values) AS value"
-    ).distinct()
+    offered = rows.selectExpr("conv_id", "turn_no + 1 AS turn_no", "explode(text_values) AS value")
+    candidates = offered.distinct()
     questions = rows.where("is_question").select(*turn, "question")
     quoted = lookup(_quoted_values(candidates, statements.distinct(), turn), questions, turn)
     carried = quoted.where("contains(question, lower(value)) IS NOT TRUE")
@@ -190,7 +193,8 @@ def _quoted_values(values: DataFrame, statements: DataFrame, keys: list[str]) ->
         "*", "explode(array_distinct(split(sql_text, quote))) AS stretch"
     )
     pairs = tiled_join(openings, stretches, [*keys, "quote", "stretch"])
-    return pairs.where("contains(sql_text, quote || value || quote)").select(*keys, "value").distinct()
+    quoted = pairs.where("contains(sql_text, quote || value || quote)")
+    return quoted.select(*keys, "value").distinct()
 
 
 def _fill_spans(spans: DataFrame, transcript: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 It has two features: how similar the question's words are to its agent's closest entry, and whether
 the logs show the question as a rewording of an entry that this agent has. The prediction is the
-smoothed rate of verified answers among training examples with the same features. Training only counts,
-so it is a few aggregations and gives the same model on every run.
+smoothed rate of verified answers among training examples with the same features. Training only
+counts, so it is a few aggregations and gives the same model on every run.
 """
 
 from __future__ import annotations
@@ -64,7 +64,9 @@ class MatchModel:
     @classmethod
     def train(cls, examples: DataFrame, agents: DataFrame) -> MatchModel:
         """Fit the model to labelled examples that went through ``with_similarity``."""
-        pairs = count_by(examples.where("matched_entry IS NOT NULL"), ["signature", "matched_entry"])
+        pairs = count_by(
+            examples.where("matched_entry IS NOT NULL"), ["signature", "matched_entry"]
+        )
         rewordings = top_per_group(pairs, ["signature"], "matched_entry", "row_count").selectExpr(
             "signature", "matched_entry AS usual_entry", "row_count AS support"
         )
@@ -112,7 +114,9 @@ def _with_cells(
 ) -> DataFrame:
     """Add the ``cell`` that numbers a question's combination of features."""
     entries = catalog_entries(agents).select(
-        "agent", normalize_question("entry_question").alias("usual_entry"), F.lit(True).alias("held")
+        "agent", normalize_question("entry_question").alias("usual_entry"), F.lit(True).alias(
+            "held"
+        )
     )
     reworded = lookup(questions, rewordings, ["signature"])
     checked = lookup(reworded, entries.distinct(), ["agent", "usual_entry"])

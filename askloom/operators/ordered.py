@@ -1,10 +1,10 @@
 """Running values along a sequence, for groups of any length.
 
-A window partitioned by conversation sorts the longest conversation in one task. ``running`` cuts each
-group into blocks by the high bits of its order column, reduces every block to one row, scans those
-rows in the same way, and opens each block with one extra row that carries all that came before it.
-The three levels cover the 64 bits of the order, so a window holds at most 2^14 input rows or 2^26
-block summaries, however dense or sparse the order is.
+A window partitioned by conversation sorts the longest conversation in one task. ``running`` cuts
+each group into blocks by the high bits of its order column, reduces every block to one row, scans
+those rows in the same way, and opens each block with one extra row that carries all that came
+before it. The three levels cover the 64 bits of the order, so a window holds at most 2^14 input
+rows or 2^26 block summaries, however dense or sparse the order is.
 """
 
 from __future__ import annotations
@@ -47,7 +47,8 @@ def running(
     rows = df.withColumns({"_position": position, **totals, **latest})
     block_bits = _BLOCK_BITS if source_bytes(df) > _FEW_BLOCKS_BYTES else _BLOCK_BITS[:1]
     scanned = _scan(rows, keys, list(totals), list(latest), block_bits, include_current)
-    return scanned.withColumns({name: F.expr(f"coalesce({name}, 0)") for name in totals}).drop("_position")
+    from_zero = {name: F.expr(f"coalesce({name}, 0)") for name in totals}
+    return scanned.withColumns(from_zero).drop("_position")
 
 
 def block_of(order: ColumnOrName) -> Column:
@@ -84,11 +85,14 @@ def _scan(
         openers = carries.selectExpr(*keys, "_position AS block", *totals, *latest)
         rows = rows.unionByName(openers, allowMissingColumns=True)
         partition.append("block")
+    last_row = "CURRENT ROW" if include_current else "1 PRECEDING"
     so_far = f"""PARTITION BY {", ".join(partition)} ORDER BY _position NULLS FIRST
-        ROWS BETWEEN UNBOUNDED PRECEDING AND {"CURRENT ROW" if include_current else "1 PRECEDING"}"""
+        ROWS BETWEEN UNBOUNDED PRECEDING AND {last_row}"""
     sums = {name: f"sum({name})" for name in totals}
     last_seen = {name: f"last({name}) IGNORE NULLS" for name in latest}
-    values = {name: F.expr(f"{value} OVER ({so_far})") for name, value in (sums | last_seen).items()}
+    values = {
+        name: F.expr(f"{value} OVER ({so_far})") for name, value in (sums | last_seen).items()
+    }
     return rows.withColumns(values).where("_position IS NOT NULL")
 
 
@@ -97,6 +101,8 @@ def _summarize_blocks(
 ) -> DataFrame:
     """One row per block, positioned by the block's number."""
     sums = [f"sum({name}) AS {name}" for name in totals]
-    last_seen = [f"max_by({name}, IF({name} IS NULL, NULL, _position)) AS {name}" for name in latest]
+    last_seen = [
+        f"max_by({name}, IF({name} IS NULL, NULL, _position)) AS {name}" for name in latest
+    ]
     summaries = rows.groupBy(*keys, "block").agg(*map(F.expr, sums + last_seen))
     return summaries.withColumnRenamed("block", "_position")

@@ -1,4 +1,4 @@
-"""What people ask: families of rewordings, candidates for verified queries, and suggestions taken."""
+"""What people ask: families of rewordings, unverified questions, and suggestions taken up."""
 
 from __future__ import annotations
 
@@ -20,7 +20,8 @@ from askloom.sources.workspace import stage
 def asked_questions(requests: DataFrame, *carried: str) -> DataFrame:
     """The distinct requests that ask something, with the ``question`` in its normal form."""
     asked = requests.select("request_id", *carried, "question").distinct()
-    return asked.withColumn("question", normalize_question("question")).where("question IS NOT NULL")
+    normalized = asked.withColumn("question", normalize_question("question"))
+    return normalized.where("question IS NOT NULL")
 
 
 def question_families(requests: DataFrame, min_similarity: float = 0.8) -> DataFrame:

@@ -23,9 +23,13 @@ from askloom.operators.joins import lookup, tiled_join
 from askloom.sizing import spread
 from askloom.sources.workspace import stage
 
+# Signatures serve the texts for which there are few of them.
 _MAX_DROPPED = 2
 _MAX_SIGNED_SIZE = 16
+
+# Beyond this many texts under one token, they are compared with a hub first or grouped by template.
 _CROWD = 16
+_COMMON = 256
 
 # Keeps floating-point error from tightening a filter; the final comparison does not use it.
 _SLACK = 1e-9
@@ -40,25 +44,23 @@ def best_matches(
 ) -> DataFrame:
     """Pair each text with its most similar choice of equal keys, if it reaches ``min_score``.
 
-    Both sides have a ``tokens`` column. The result has their other columns and the ``score``. Ties go
-    to the lowest choice by those columns. Giving ``complete_from`` narrows the search, so that a
+    Both sides have a ``tokens`` column. The result has their other columns and the ``score``. Ties
+    go to the lowest choice by those columns. Giving ``complete_from`` narrows the search, so that a
     match scoring below it may be missed.
     """
     threshold = _checked(complete_from or min_score)
-    described = [name for name in choices.columns if name not in (*keys, "tokens")]
     texts, choices = with_ids(texts, "texts"), with_ids(choices, "choices")
     frequencies = _frequencies(choices, keys)
-    shared = _shared_tokens(
-        _prefixes(texts, frequencies, keys, threshold),
-        _prefixes(choices, frequencies, keys, threshold),
-        keys,
-        threshold,
-    )
-    scored = _scored(_candidates(shared), texts, choices, described).where(F.col("score") >= min_score)
-    best = scored.groupBy("id").agg(
-        F.min(F.struct(F.expr("-score AS shortfall"), *described, "score")).alias("best")
-    )
-    return texts.join(best, "id").select("*", "best.*").drop("id", "tokens", "best", "shortfall")
+    prefixes = [_prefixes(side, frequencies, keys, threshold) for side in (texts, choices)]
+    common = frequencies.where(f"frequency > {_COMMON}")
+    if common.isEmpty():
+        pairs = _candidates(_shared_tokens(*prefixes, keys, threshold))
+    else:
+        rare = [side.where(f"frequency <= {_COMMON}") for side in prefixes]
+        direct = _shared_tokens(*rare, keys, threshold).select("id", "other_id")
+        pairs = direct.union(_template_pairs(texts, choices, common, keys, threshold)).distinct()
+    best = _best(pairs, texts, choices, keys, min_score)
+    return texts.join(best, "id").drop("id", "other_id", "tokens")
 
 
 def similarity_links(texts: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
@@ -68,9 +70,8 @@ def similarity_links(texts: DataFrame, keys: Sequence[str], threshold: float) ->
     one of them, so the edges grow with its size and not with its square.
     """
     _checked(threshold)
-    signed_size = max(
-        size for size in range(1, _MAX_SIGNED_SIZE + 1) if _droppable(size, threshold) <= _MAX_DROPPED
-    )
+    sizes = range(1, _MAX_SIGNED_SIZE + 1)
+    signed_size = max(size for size in sizes if _droppable(size, threshold) <= _MAX_DROPPED)
     smallest_partner = math.ceil((signed_size + 1) * threshold - _SLACK)
     size = F.array_size("tokens")
     short_links = _signature_links(texts.where(size.between(1, signed_size)), keys, threshold)
@@ -133,7 +134,9 @@ def _shared_tokens(
 
 def _candidates(shared_tokens: DataFrame) -> DataFrame:
     """The pairs that share enough prefix tokens to be worth scoring."""
-    pairs = shared_tokens.groupBy("id", "other_id").agg(F.expr("count(*) >= max(lacking) AS viable"))
+    pairs = shared_tokens.groupBy("id", "other_id").agg(
+        F.expr("count(*) >= max(lacking) AS viable")
+    )
     return pairs.where("viable").drop("viable")
 
 
@@ -141,11 +144,61 @@ def _scored(
     pairs: DataFrame, texts: DataFrame, others: DataFrame, carried: Sequence[str] = ()
 ) -> DataFrame:
     others = others.selectExpr("id AS other_id", "tokens AS other_tokens", *carried)
-    with_own = lookup(spread(pairs, "id", "other_id"), texts.select("id", "tokens"), ["id"], "inner")
+    with_own = lookup(
+        spread(pairs, "id", "other_id"), texts.select("id", "tokens"), ["id"], "inner"
+    )
     with_both = lookup(with_own, others, ["other_id"], "inner")
     return computed_once(with_both, "score", token_similarity("tokens", "other_tokens"))
 
 
+def _best(
+    pairs: DataFrame, texts: DataFrame, choices: DataFrame, keys: Sequence[str], min_score: float
+) -> DataFrame:
+    """For each text ``id``, the highest scoring of its paired choices, with that one's columns."""
+    described = _described(choices, keys)
+    scored = _scored(pairs, texts, choices, described).where(F.col("score") >= min_score)
+    ranking = F.struct(F.expr("-score AS shortfall"), *described, "other_id", "score")
+    best = scored.groupBy("id").agg(F.min(ranking).alias("best"))
+    return best.select("id", "best.*").drop("shortfall")
+
+
+def _described(choices: DataFrame, keys: Sequence[str]) -> list[str]:
+    return [name for name in choices.columns if name not in (*keys, "id", "tokens")]
+
+
+def _template_pairs(
+    texts: DataFrame, choices: DataFrame, common: DataFrame, keys: Sequence[str], threshold: float
+) -> DataFrame:
+    """Pair each text with the choice that is best on their common tokens alone.
+
+    Texts that differ only in rare tokens, as those written from one template do, score alike
+    against any choice with which they share no rare token. So each template is searched once.
+    """
+    members = stage(_templates(texts, common, keys, blank="?"), "templates")
+    asked = with_ids(members.select(*keys, "tokens").distinct(), "text_templates")
+    lowest = F.min(F.struct(*_described(choices, keys), "id")).alias("lowest")
+    offered = _templates(choices, common, keys, blank="!").groupBy(*keys, "tokens").agg(lowest)
+    offered = stage(offered.select(*keys, "tokens", "lowest.*"), "choice_templates")
+    prefixes = [
+        _prefixes(side, _frequencies(offered, keys), keys, threshold) for side in (asked, offered)
+    ]
+    pairs = _candidates(_shared_tokens(*prefixes, keys, threshold))
+    answered = asked.join(_best(pairs, asked, offered, keys, threshold), "id")
+    template = [*keys, "tokens"]
+    return lookup(members, answered.select(*template, "other_id"), template, "inner").select(
+        "id", "other_id"
+    )
+
+
+def _templates(texts: DataFrame, common: DataFrame, keys: Sequence[str], blank: str) -> DataFrame:
+    """The texts that have a common token, with numbered blanks in place of their other tokens."""
+    tokens = texts.select(*keys, "id", F.explode("tokens").alias("token"))
+    kept = lookup(tokens, common, [*keys, "token"], "left_semi")
+    frames = kept.groupBy("id").agg(F.sort_array(F.collect_list("token")).alias("frame"))
+    blanks = f"transform(array_except(tokens, frame), (token, position) -> '{blank}' || position)"
+    return texts.join(frames, "id").withColumn("tokens", F.expr(f"frame || {blanks}")).drop("frame")
+
+
 def _signature_links(texts: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
     """Links among short texts.
 

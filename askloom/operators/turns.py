@@ -1,8 +1,8 @@
 """Turns of native transcripts, and what happened within each.
 
-A turn runs, by seq, from one user message to the conversation's next. Turns count from 1, and replies
-before the first question form turn 0. Each operator first narrows the log to the messages and fields
-that it needs, then drops copies, and only then orders what is left.
+A turn runs, by seq, from one user message to the conversation's next. Turns count from 1, and
+replies before the first question form turn 0. Each operator first narrows the log to the messages
+and fields that it needs, then drops copies, and only then orders what is left.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from askloom.sources.workspace import stage
 
 
 def with_turns(messages: DataFrame, replies: Column, *fields: Column | str) -> DataFrame:
-    """The distinct questions and chosen replies, with ``is_question``, ``turn_no`` and ``fields``."""
+    """``turn_rows`` with each message's ``turn_no``."""
     rows = turn_rows(messages, replies, *fields)
     return running(rows, ["conv_id"], "seq", totals={"turn_no": F.col("is_question")})
 
@@ -108,7 +108,9 @@ def query_lineage(messages: DataFrame) -> DataFrame:
 def link_charts_to_results(messages: DataFrame) -> DataFrame:
     """Each chart request with the latest earlier result of that name in its turn, if any."""
     chart = msg.is_reply("chart", "query")
-    name = F.coalesce(f"{msg.RESULT}.name", F.when(chart, F.col(f"{msg.CHART}.query.data_result_name")))
+    name = F.coalesce(
+        f"{msg.RESULT}.name", F.when(chart, F.col(f"{msg.CHART}.query.data_result_name"))
+    )
     rows = turn_rows(
         messages,
         chart | msg.is_result(),

@@ -30,7 +30,7 @@ _APPROACH = """CASE
 def verified_answer_rate(
     messages: DataFrame, responses: DataFrame, requests: DataFrame, by: str = "agent"
 ) -> DataFrame:
-    """The share of turns answered from a verified query, per transport and request column ``by``."""
+    """The share of turns with a verified answer, per transport and request column ``by``."""
     steps = with_turns(messages, msg.is_match(), "request_id").where("turn_no > 0")
     native_turns = steps.groupBy("conv_id", "turn_no").agg(
         F.expr("max(IF(is_question, request_id, NULL)) AS request_id"),
@@ -57,7 +57,7 @@ def verified_answer_rate(
 def compare_connection_modes(
     requests: DataFrame, messages: DataFrame, responses: DataFrame, errors: DataFrame
 ) -> DataFrame:
-    """Per UTC day and way of connecting: requests, callers, and those answered, verified or failed."""
+    """Per UTC day and approach: requests, callers, and those answered, verified or failed."""
     signs = ("answered", "verified", "failed")
     from_messages = messages.select(
         "request_id", msg.is_answer().alias("answered"), msg.is_match().alias("verified")
@@ -68,14 +68,17 @@ def compare_connection_modes(
         _has_part("matched_query_question").alias("verified"),
     )
     from_errors = errors.selectExpr("request_id", "origin = 'exception' AS failed")
-    seen = from_messages.unionByName(from_responses).unionByName(from_errors, allowMissingColumns=True)
+    seen = from_messages.unionByName(from_responses).unionByName(
+        from_errors, allowMissingColumns=True
+    )
     per_request = seen.where(" OR ".join(signs)).groupBy("request_id").agg(
         *(F.bool_or(sign).alias(sign) for sign in signs)
     )
     calls = requests.select(
         "request_id", "caller", utc_day("ts").alias("utc_day"), F.expr(f"{_APPROACH} AS approach")
     )
-    return calls.distinct().join(per_request, "request_id", "left").groupBy("utc_day", "approach").agg(
+    judged = calls.distinct().join(per_request, "request_id", "left")
+    return judged.groupBy("utc_day", "approach").agg(
         F.count("*").alias("requests"),
         F.count_distinct("caller").alias("callers"),
         *(F.count_if(sign).alias(sign) for sign in signs),
@@ -87,7 +90,8 @@ def table_usage(requests: DataFrame, messages: DataFrame) -> DataFrame:
     asked = requests.select("request_id", "table_name", "caller").distinct()
     queries = messages.where(msg.is_reply("data", "query"))
     sources = queries.select(*MESSAGE_KEY, msg.datasource_names().alias("names")).distinct()
-    uses = asked.unionByName(sources.selectExpr("explode(names) AS table_name"), True)
+    mentions = sources.selectExpr("explode(names) AS table_name")
+    uses = asked.unionByName(mentions, allowMissingColumns=True)
     totals = uses.groupBy(valid_table_name("table_name").alias("table_name")).agg(
         F.count("request_id").alias("requests"),
         F.count_distinct("caller").alias("callers"),

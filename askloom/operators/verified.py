@@ -41,8 +41,9 @@ def match_verified_queries(
     """Give each row, by its ``agent`` and ``question``, at most one of that agent's entries.
 
     Adds ``entry_no``, ``matched_question``, ``sql_query`` and ``score``, all null without a match.
-    By default the questions must be equal apart from case and spacing. With ``min_score``, the entry
-    with the most similar words is taken if it reaches that score. Ties go to the earliest entry.
+    By default the questions must be equal apart from case and spacing. With ``min_score``, the
+    entry with the most similar words is taken if it reaches that score. Ties go to the earliest
+    entry.
     """
     asked = questions.withColumn("wording", normalize_question("question"))
     if min_score is None:
@@ -76,7 +77,8 @@ def match_in_context(requests: DataFrame, agents: DataFrame, bindings: DataFrame
 def run_verified_query(agents: DataFrame, agent: str, question: str, tables: Bindings) -> DataFrame:
     """The answer to one question: the result of the agent's verified query for it, run unchanged.
 
-    Raises ``LookupError`` if the agent has no such query, and ``RefusedStatement`` if it may not run.
+    Raises ``LookupError`` if the agent has no such query, and ``RefusedStatement`` if it may not
+    run.
     """
     spark = agents.sparkSession
     entries = catalog_entries(agents.where(F.col("name") == agent))
@@ -156,7 +158,9 @@ def nearest_verified_questions(
     asked = requests.select(normalize_question("question").alias("question")).dropna().distinct()
     return best_matches(
         asked.join(pool, "question", "left_anti").withColumn("tokens", word_tokens("question")),
-        pool.select(F.col("question").alias("verified_question"), word_tokens("question").alias("tokens")),
+        pool.select(
+            F.col("question").alias("verified_question"), word_tokens("question").alias("tokens")
+        ),
         keys=[],
         min_score=min_score,
         complete_from=complete_from,

@@ -1,8 +1,8 @@
 """Named queries over a folder of tables, grouped by topic.
 
 Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. One that stores output
-also takes ``output_dir``, and otherwise writes to a new folder under ``spark.checkpoint.dir``. Where
-SQL can state a query's result, a ``.sql`` file of the same name lies beside it.
+also takes ``output_dir``, and otherwise writes to a new folder under ``spark.checkpoint.dir``.
+Where SQL can state a query's result, a ``.sql`` file of the same name lies beside it.
 """
 
 from __future__ import annotations

@@ -40,7 +40,7 @@ def effective_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_access(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The permissions that each request lacked to invoke the service, use the agent or read data."""
+    """The permissions that each request lacked for the service, the agent or the data."""
     tables = read_tables(spark, data_dir, "chat_requests", "conversation_bindings", *_ROLES)
     return audit.audit_access(*tables)
 

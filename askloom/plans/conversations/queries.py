@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from askloom.operators import digests, history, turns
+from askloom.operators import history, insights, recaps, turns
 from askloom.operators.analytics import filter_equals
 from askloom.operators.follow_ups import drill_down_results
 from askloom.plans.trees.table import TREES
@@ -58,17 +58,19 @@ def history_carry_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summarize_older_turns(spark: SparkSession, data_dir: str, keep_turns: int = 2) -> DataFrame:
     """Each conversation's history with all but its last turns replaced by short summaries."""
-    return digests.summarize_older_turns(_messages(spark, data_dir), keep_turns)
+    return recaps.summarize_older_turns(_messages(spark, data_dir), keep_turns)
 
 
 def suggest_followup_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key insights and next questions for each answered turn."""
-    return digests.insights_and_suggestions(_messages(spark, data_dir))
+    return insights.insights_and_suggestions(_messages(spark, data_dir))
 
 
 def drill_down_logged_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the top species of every logged tree result: its main caretaker and mean diameter."""
-    messages, requests, trees = read_tables(spark, data_dir, "chat_messages", "chat_requests", "trees")
+    messages, requests, trees = read_tables(
+        spark, data_dir, "chat_messages", "chat_requests", "trees"
+    )
     about_trees = filter_equals(requests, "table_name", TREES)
     drilled = drill_down_results(messages, about_trees, trees, "species", "care_taker", "dbh")
     return drilled.withColumnsRenamed(

@@ -29,7 +29,9 @@ def markdown_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def a2a_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses threaded into conversations, with the follow-ups that landed in the wrong one."""
-    return activity.thread_responses(*read_tables(spark, data_dir, "a2a_responses", "chat_requests"))
+    return activity.thread_responses(
+        *read_tables(spark, data_dir, "a2a_responses", "chat_requests")
+    )
 
 
 def extract_sql(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """The expected result of each query, stated independently in DuckDB SQL over the same tables.
 
 A statement may use the building blocks in ``shared`` by naming them in a line ``-- uses: a, b``.
-``collapsed(x)``, ``stripped(x)``, ``normalized(x)`` and ``tokens(x)`` abbreviate the text rules for a
-column ``x``.
+``collapsed(x)``, ``stripped(x)``, ``normalized(x)`` and ``tokens(x)`` abbreviate the text rules for
+a column ``x``.
 """
 
 from __future__ import annotations

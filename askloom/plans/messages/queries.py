@@ -37,7 +37,9 @@ def append_transcripts(
 ) -> DataFrame:
     """Extend the stored transcripts with newly received lines, and list every message."""
     stored, lines = read_tables(spark, data_dir, "chat_messages", "message_lines")
-    extended = transcripts.append_lines(stored, lines, output_dir or fresh_folder(spark, "appended"))
+    extended = transcripts.append_lines(
+        stored, lines, output_dir or fresh_folder(spark, "appended")
+    )
     return extended.select("conv_id", "seq", "line_id", "request_id", msg.kind().alias("kind"))
 
 

@@ -53,7 +53,9 @@ def caretaker_shares_of_top_species(spark: SparkSession, data_dir: str, k: int =
     """Each caretaker's share of each of the most frequent species, from one scan."""
     pairs = _pair_counts(_trees(spark, data_dir))
     totals = pairs.groupBy("species").agg(F.sum("tree_count").alias("trees"))
-    leading = analytics.drill_down(pairs, analytics.top_k(totals, "species", "trees", k), ["species"])
+    leading = analytics.drill_down(
+        pairs, analytics.top_k(totals, "species", "trees", k), ["species"]
+    )
     return analytics.share_of_group(leading, ["species"], "tree_count", "species_total")
 
 
@@ -161,7 +163,9 @@ def snapshot_private_table(
 ) -> DataFrame:
     """Create or replace a small copy of the trees, on which access can be granted separately."""
     destination = output_dir or fresh_folder(spark, "private_trees")
-    return results.snapshot_table(_trees(spark, data_dir), columns, row_limit, destination, order_by)
+    return results.snapshot_table(
+        _trees(spark, data_dir), columns, row_limit, destination, order_by
+    )
 
 
 def materialize_result(

@@ -19,6 +19,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_INPUT_BYTES_PER_PARTITION = 128 * 2**20
+_MAX_PARTITIONS = 200_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -26,3 +30,13 @@ def build_session(
     """Start or join a session. Without ``master``, the one given to spark-submit is used."""
     builder = SparkSession.builder.appName("askloom").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def fit_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Choose the number of shuffle partitions for an input, unless the session sets it already.
+
+    The number errs on the high side, since adaptive execution merges partitions but splits few.
+    """
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        wanted = min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MAX_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, max(wanted, spark.sparkContext.defaultParallelism))

@@ -1,4 +1,4 @@
-"""What Spark knows about a DataFrame's size before it runs, for choosing between equivalent plans."""
+"""What Spark knows of a DataFrame's size before it runs, for choosing among equivalent plans."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def use_all_cores(df: DataFrame, key: str) -> DataFrame:
-    """Spread an input that has too few row groups to occupy the cluster. A large one is left as is."""
+def use_all_cores(df: DataFrame) -> DataFrame:
+    """Deal rows out evenly if the input has too few row groups to occupy the cluster."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, key) if source_bytes(df) < cores * _BYTES_PER_CORE else df
+    return df.repartition(cores) if source_bytes(df) < cores * _BYTES_PER_CORE else df

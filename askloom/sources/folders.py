@@ -12,12 +12,20 @@ class Folder:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def exists(self) -> bool:
+        """Whether anything is at the path."""
+        return self._files.exists(self._path)
+
     def names(self) -> list[str]:
         """The names of the entries; none if the folder does not exist."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def is_committed(self) -> bool:
         """Whether a Spark write into this folder ran to its end."""
         return self._files.exists(self._path.suffix("/_SUCCESS"))

@@ -39,8 +39,8 @@ def parse_message_lines(lines: DataFrame) -> DataFrame:
 def read_line_files(spark: SparkSession, path: str) -> DataFrame:
     """A folder of files with one payload per line, in the shape of the ``message_lines`` table.
 
-    Line ids count from 0 through the files in the order of their names. A line was received when its
-    file was last written, and belongs to no known request.
+    Line ids count from 0 through the files in the order of their names. A line was received when
+    its file was last written, and belongs to no known request.
     """
     lines = spark.read.text(path).selectExpr(
         *_FILE_COLUMNS,
@@ -48,16 +48,21 @@ def read_line_files(spark: SparkSession, path: str) -> DataFrame:
         "monotonically_increasing_id() AS read_order",
     )
     lines = stage(lines, "line_files")
-    splits = lines.groupBy("split").agg(F.min("read_order").alias("first"), F.count("*").alias("size"))
+    splits = lines.groupBy("split").agg(
+        F.min("read_order").alias("first"), F.count("*").alias("size")
+    )
     # This window has one row per file split, a list that Spark holds in one place anyway.
     offsets = splits.selectExpr("split", "sum(size) OVER (ORDER BY split) - size - first AS offset")
     return lines.join(offsets, "split").selectExpr(
-        "read_order + offset AS line_id", "CAST(NULL AS bigint) AS request_id", "received_at", "payload"
+        "read_order + offset AS line_id",
+        "CAST(NULL AS bigint) AS request_id",
+        "received_at",
+        "payload",
     )
 
 
 def read_messages(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """The typed messages of a folder of line files, each with its status. A stream has no line ids."""
+    """The typed messages in a folder of line files, with their status. A stream has no line ids."""
     if streaming:
         return parse_message_lines(spark.readStream.text(path).selectExpr(*_FILE_COLUMNS))
     return parse_message_lines(read_line_files(spark, path))

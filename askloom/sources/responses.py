@@ -1,7 +1,7 @@
 """Raw responses of the envelope transport, read into envelopes and parts.
 
-Nothing here shuffles or removes repeated responses. Callers drop the copies after they have narrowed
-the rows, which moves far less data than deduplicating whole bodies.
+Nothing here shuffles or removes repeated responses. Callers drop the copies after they have
+narrowed the rows, which moves far less data than deduplicating whole bodies.
 """
 
 from __future__ import annotations
@@ -66,7 +66,7 @@ def response_parts() -> Column:
 
 
 def read_envelopes(responses: DataFrame) -> DataFrame:
-    """One row per envelope of a readable response, with ``envelope_no`` and the envelope's fields."""
+    """One row per envelope of a readable response, with ``envelope_no`` and its fields."""
     return unnest_envelopes(parse_responses(responses))
 
 
@@ -77,6 +77,6 @@ def unnest_envelopes(parsed: DataFrame) -> DataFrame:
 
 
 def read_parts(responses: DataFrame, *subtypes: str) -> DataFrame:
-    """One row per ``part`` of a readable response, with ``part_no``; optionally of some subtypes."""
+    """One row per ``part`` of a readable response, with ``part_no``; all, or of some subtypes."""
     parts = unnest(read_envelopes(responses), "parts", "part_no", "part")
     return parts.where(F.col("part.subtype").isin(*subtypes)) if subtypes else parts

@@ -1,8 +1,8 @@
 """Output tables that a rerun replaces safely.
 
-Every write goes to a new numbered subfolder of the destination, and readers take the newest one that
-was committed. A stopped run therefore leaves the earlier table readable, a job may read the table
-that it is replacing, and nothing is ever deleted.
+Every write goes to a new numbered subfolder of the destination, and readers take the newest one
+that was committed. A stopped run therefore leaves the earlier table readable, a job may read the
+table that it is replacing, and nothing is ever deleted.
 """
 
 from __future__ import annotations

@@ -11,11 +11,12 @@ from pyspark.sql.types import StructType
 
 from askloom.schemas import TABLES
 from askloom.sizing import use_all_cores
+from askloom.sources.folders import Folder
 
 MAX_BYTES_PER_BATCH = 64 * 2**30
 
-# Tables whose rows take far longer to parse than to move, each with the key to spread them by.
-_COSTLY_TO_PARSE = {"a2a_responses": "response_id"}
+# Tables whose rows take far longer to parse than to move.
+_COSTLY_TO_PARSE = {"a2a_responses"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -26,7 +27,7 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A whole table. Its schema is declared, so no file is opened until a query runs."""
     table = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
-    return use_all_cores(table, _COSTLY_TO_PARSE[name]) if name in _COSTLY_TO_PARSE else table
+    return use_all_cores(table) if name in _COSTLY_TO_PARSE else table
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -38,13 +39,17 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
 ) -> DataFrame:
     """A table as a stream of its files. A backlog is worked off in batches of bounded size."""
+    if not Folder(spark, table_path(data_dir, name)).exists():
+        raise FileNotFoundError(f"No table {name} in {data_dir}")
     # The file source refuses the path of a single file, but takes a pattern that matches it.
     pattern = table_path(data_dir, "{" + name + "}")
     reader = spark.readStream.schema(TABLES[name])
     return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(pattern)
 
 
-def local_table(spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: str) -> DataFrame:
+def local_table(
+    spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: str
+) -> DataFrame:
     """A few rows given in Python, with null for missing fields. No Python worker is started."""
     fields = StructType.fromDDL(schema)
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(fields)), fields)

@@ -30,7 +30,9 @@ def stream_publish_agents(
         interval,
         finish=lambda folded: catalog.apply_changes(agents, folded, keep_unchanged=False),
     )
-    invalid = sinks.append_rows(catalog.invalid_changes(changes), f"{output_dir}/invalid_changes", interval)
+    invalid = sinks.append_rows(
+        catalog.invalid_changes(changes), f"{output_dir}/invalid_changes", interval
+    )
     return sinks.LiveTable([*merged.queries, *invalid.queries], merged.read)
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,11 +14,14 @@ from askloom.operators.outcomes import attach_outcomes, error_facts
 from askloom.streaming import sinks
 from askloom.streaming.repeats import FORGET_AFTER, first_seen
 
-ERROR_WINDOW_SECONDS = 300
+ERROR_WINDOW = timedelta(seconds=300)
 
 
 def stream_denials_per_hour(
-    errors: DataFrame, output_dir: str, interval: str | None = None, forget_after: str | None = FORGET_AFTER
+    errors: DataFrame,
+    output_dir: str,
+    interval: str | None = None,
+    forget_after: str | None = FORGET_AFTER,
 ) -> sinks.LiveTable:
     """Keep the errors, denials and denied requests of each UTC hour and origin up to date."""
     hour = ["hour_start", "origin"]
@@ -42,40 +48,56 @@ def stream_request_outcomes(
     errors: DataFrame,
     output_dir: str,
     interval: str | None = None,
-    window_seconds: int = ERROR_WINDOW_SECONDS,
+    window: timedelta = ERROR_WINDOW,
 ) -> sinks.LiveTable:
-    """Keep each request's outcome up to date from the errors within ``window_seconds`` after it.
+    """Keep each request's outcome up to date from the errors within ``window`` after it.
 
     An outer stream-stream join would need a watermark, which drops late errors and holds back the
-    newest requests. Instead each batch is added to a ``ledger`` partitioned by day, and the requests
-    that it touches are judged again from those days. A request is thus reported at once and
-    corrected if an error follows.
+    newest requests. Instead each batch is added to a ``ledger`` partitioned by day, and the
+    requests that it touches are judged again from those days. A request is thus reported at once
+    and corrected if an error follows.
     """
     spark = requests.sparkSession
     ledger_path, outcomes_path = f"{output_dir}/ledger", f"{output_dir}/rows"
-    window = F.expr(f"INTERVAL {window_seconds:d} SECONDS")
-    entries = requests.select("request_id", "ts").unionByName(error_facts(errors), True)
-    entries = entries.withColumn("day", utc_day("ts"))
-
-    def judge(ledger: DataFrame) -> DataFrame:
-        distinct = ledger.drop("batch").distinct()
-        calls = distinct.where("origin IS NULL").select("request_id", "ts")
-        starts = calls.withColumnRenamed("ts", "start")
-        met = lookup(distinct.where("origin IS NOT NULL"), starts, ["request_id"], "inner")
-        timely = met.where(F.col("ts").between(F.col("start"), F.col("start") + window))
-        return attach_outcomes(calls, timely).select("request_id", "ts", "errors", "outcome")
+    entries = (
+        requests.select("request_id", "ts")
+        .unionByName(error_facts(errors), allowMissingColumns=True)
+        .withColumn("day", utc_day("ts"))
+    )
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch.hint("rebalance", "day"), ledger_path, batch_id, ["day"])
+        sinks.write_batch(batch, ledger_path, batch_id, ["day"])
         ledger = sinks.read_batches(batch.sparkSession, ledger_path, entries.schema)
-        arrived = ledger.where(F.col("batch") == batch_id)
-        days = arrived.select(utc_day(F.min("ts") - window), utc_day(F.max("ts") + window)).first()
-        nearby = ledger.where(F.col("day").between(*days))
-        touched = lookup(nearby, arrived.select("request_id").distinct(), ["request_id"], "left_semi")
-        sinks.write_batch(judge(touched), outcomes_path, batch_id)
+        outcomes = _judge(_touched_entries(ledger, batch_id, window), window)
+        sinks.write_batch(outcomes, outcomes_path, batch_id)
 
-    schema = judge(spark.createDataFrame([], entries.schema)).schema
+    schema = _judge(spark.createDataFrame([], entries.schema), window).schema
     return sinks.LiveTable(
         [sinks.for_each_batch(entries, update, output_dir, interval)],
         lambda: sinks.read_latest(spark, outcomes_path, schema, ["request_id"]),
     )
+
+
+def _touched_entries(ledger: DataFrame, batch_id: int, window: timedelta) -> DataFrame:
+    """The requests whose outcome a batch can change, with every error that can count for them."""
+    arrived = ledger.where(F.col("batch") == batch_id)
+    # A window can cross midnight, so a request and its errors may lie in neighbouring days.
+    steps = [timedelta(days) for days in range(math.ceil(window / timedelta(days=1)) + 1)]
+    days = {row.day for row in arrived.select("day").distinct().collect()}
+    request_days = {day - step for day in days for step in steps}
+    error_days = {day + step for day in request_days for step in steps}
+    nearby = ledger.where(F.col("day").isin(error_days)).where(
+        F.isnotnull("origin") | F.col("day").isin(request_days)
+    )
+    request_ids = arrived.select("request_id").distinct()
+    return lookup(nearby.drop("batch"), request_ids, ["request_id"], "left_semi")
+
+
+def _judge(entries: DataFrame, window: timedelta) -> DataFrame:
+    """The outcomes of ledger entries, among which a request is a row without an origin."""
+    distinct = entries.distinct()
+    calls = distinct.where("origin IS NULL").select("request_id", "ts")
+    starts = calls.withColumnRenamed("ts", "start")
+    met = lookup(distinct.where("origin IS NOT NULL"), starts, ["request_id"], "inner")
+    timely = met.where(F.col("ts").between(F.col("start"), F.col("start") + window))
+    return attach_outcomes(calls, timely).select("request_id", "ts", "errors", "outcome")

@@ -18,7 +18,10 @@ def stream_decode(messages: DataFrame, output_dir: str, interval: str | None = N
 
 
 def stream_conversation_state(
-    messages: DataFrame, output_dir: str, interval: str | None = None, forget_after: str | None = FORGET_AFTER
+    messages: DataFrame,
+    output_dir: str,
+    interval: str | None = None,
+    forget_after: str | None = FORGET_AFTER,
 ) -> LiveTable:
     """Write a conversation's new counts, last question and last result whenever messages arrive."""
     facts = first_seen(state_facts(messages), MESSAGE_KEY, forget_after)
@@ -26,7 +29,10 @@ def stream_conversation_state(
 
 
 def stream_distinct_jobs(
-    messages: DataFrame, output_dir: str, interval: str | None = None, forget_after: str | None = FORGET_AFTER
+    messages: DataFrame,
+    output_dir: str,
+    interval: str | None = None,
+    forget_after: str | None = FORGET_AFTER,
 ) -> LiveTable:
     """Append each warehouse job of a conversation when it is first seen."""
     mentions = messages.where(msg.is_job()).select(

@@ -56,7 +56,9 @@ def append_rows(stream: DataFrame, folder: str, interval: str | None = None) ->
     Without an ``interval``, such as ``"1 minute"``, the query takes what is there and stops.
     """
     spark, path = stream.sparkSession, f"{folder}/rows"
-    query = _start(spark, stream.writeStream.format("parquet").option("path", path), folder, interval)
+    query = _start(
+        spark, stream.writeStream.format("parquet").option("path", path), folder, interval
+    )
     return LiveTable([query], lambda: spark.read.schema(stream.schema).parquet(path))
 
 
@@ -99,7 +101,9 @@ def for_each_batch(
     return _start(stream.sparkSession, writer, folder, interval)
 
 
-def write_batch(rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+def write_batch(
+    rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()
+) -> None:
     """Write a batch's rows under its number, unless an earlier attempt already committed them."""
     target = f"{path}/batch={batch_id}"
     if Folder(rows.sparkSession, target).is_committed():
@@ -115,10 +119,14 @@ def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(StructType(list(schema)).add("batch", "long")).parquet(path)
 
 
-def read_latest(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
+def read_latest(
+    spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]
+) -> DataFrame:
     """For each key, the row from the last batch that wrote one."""
     values = F.struct(*(name for name in schema.names if name not in keys))
-    latest = read_batches(spark, path, schema).groupBy(*keys).agg(F.max_by(values, "batch").alias("row"))
+    latest = read_batches(spark, path, schema).groupBy(*keys).agg(
+        F.max_by(values, "batch").alias("row")
+    )
     return latest.select(*keys, "row.*")
 
 
@@ -126,8 +134,9 @@ def _start(
     spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None
 ) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    configured = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
     with _state_defaults(spark):
-        return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+        return configured.start()
 
 
 @contextmanager

@@ -13,12 +13,15 @@ from askloom.streaming.sinks import LiveTable, keep_latest
 
 
 def stream_task_status(
-    responses: DataFrame, output_dir: str, interval: str | None = None, forget_after: str | None = FORGET_AFTER
+    responses: DataFrame,
+    output_dir: str,
+    interval: str | None = None,
+    forget_after: str | None = FORGET_AFTER,
 ) -> LiveTable:
     """Write a task's status whenever envelopes of it arrive, which may be in several responses.
 
-    A task is ``finished`` from its first final status on, and keeps that state. Until then it has the
-    last state reported.
+    A task is ``finished`` from its first final status on, and keeps that state. Until then it has
+    the last state reported.
     """
     outlines = parse_responses(responses).selectExpr(
         "response_id",

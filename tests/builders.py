@@ -1,4 +1,4 @@
-"""Builders for small tables. Every chat turn, account and error in the tests is made up for them."""
+"""Builders for small tables. Every chat turn, account and error is made up for the tests."""
 
 from __future__ import annotations
 
@@ -41,7 +41,13 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
 
 def conversation(conv_id: str, *messages: dict, start: int = 0, step: int = 1, **columns) -> list:
     return [
-        {"conv_id": conv_id, "seq": start + position * step, "ts": at(position), **columns, **message}
+        {
+            "conv_id": conv_id,
+            "seq": start + position * step,
+            "ts": at(position),
+            **columns,
+            **message,
+        }
         for position, message in enumerate(messages)
     ]
 
@@ -79,7 +85,12 @@ def matched(question: str | None, sql: str | None) -> dict:
 
 
 def job(job_id: str | None, destination: dict | None = None) -> dict:
-    fields = {"job_id": job_id, "project_id": "p", "location": "EU", "destination_table": destination}
+    fields = {
+        "job_id": job_id,
+        "project_id": "p",
+        "location": "EU",
+        "destination_table": destination,
+    }
     return reply(data={"big_query_job": fields})
 
 
@@ -109,7 +120,11 @@ def citation(sources: list[dict] | None, *anchors: tuple) -> dict:
 
 
 def context(*entries: dict, tables: tuple = (TREES_REF,), instruction: str = "Be brief.") -> dict:
-    return {"system_instruction": instruction, "tables": list(tables), "example_queries": list(entries)}
+    return {
+        "system_instruction": instruction,
+        "tables": list(tables),
+        "example_queries": list(entries),
+    }
 
 
 def agent_name(agent_id: str) -> str:

@@ -60,7 +60,13 @@ _CHART = {
     "title": "  Trees\tby keeper ",
     "encoding": {"x": {"field": "a.b"}, "y": {"field": "n"}},
     "data": {
-        "values": [{"a.b": "O&#39;Hara", "n": 1.5}, {"a.b": 2, "n": "3"}, {"n": True, "N": 1}, 7, None]
+        "values": [
+            {"a.b": "O&#39;Hara", "n": 1.5},
+            {"a.b": 2, "n": "3"},
+            {"n": True, "N": 1},
+            7,
+            None,
+        ]
     },
 }
 
@@ -74,21 +80,32 @@ _MESSAGES = [
         b.query(b.TREES_REF, None, {"project_id": "p"}, {**CACHED, "table_id": "a.b"}),
         b.matched(TOP_QUESTION, TOP_SQL),
         b.job("job-1", CACHED),
-        b.result("top", "species:STRING n:INTEGER", (FEATURED_SPECIES, "6"), ("Oak", "3"), (None, "1")),
+        b.result(
+            "top", "species:STRING n:INTEGER", (FEATURED_SPECIES, "6"), ("Oak", "3"), (None, "1")
+        ),
         b.matched(TOP_QUESTION, "SELECT 1"),
         b.job("job-1", CACHED),
         b.chart_of("top"),
         b.chart(_CHART, b"\x89PNG"),
-        b.say("FOLLOWUP_QUESTIONS", "  FOR that top species, who manages the most?", None, " ", "{x"),
+        b.say(
+            "FOLLOWUP_QUESTIONS", "  FOR that top species, who manages the most?", None, " ", "{x"
+        ),
         request_id=1,
     ),
     *b.conversation(
         "three-turns",
         b.ask("For that top species, who manages\xa0the most?"),
-        b.generated(f"SELECT care_taker FROM t WHERE species IN ('{FEATURED_SPECIES}', 'Oaks', '6')"),
+        b.generated(
+            f"SELECT care_taker FROM t WHERE species IN ('{FEATURED_SPECIES}', 'Oaks', '6')"
+        ),
         b.job("job-2", CACHED),
         b.chart_of("top"),
-        b.result("", "care_taker:STRING n:INTEGER", {"n": "2", "care_taker": "Owner's Yard", "x": "y"}, {}),
+        b.result(
+            "",
+            "care_taker:STRING n:INTEGER",
+            {"n": "2", "care_taker": "Owner's Yard", "x": "y"},
+            {},
+        ),
         b.chart_of(""),
         b.answer("x" * 141),
         b.say("THOUGHT", "Running a query"),
@@ -140,7 +157,9 @@ _MESSAGES = [
         b.answer(citation=b.citation([], (0, 1, ["s"]))),
         b.say("FOLLOWUP_QUESTIONS", SUGGESTIONS, '{"recommendedQuestionsResponse": {}}'),
         b.reply(data={}),
-        b.reply(data={"generated_sql": "first", "result": {"name": "second"}}, error={"text": "third"}),
+        b.reply(
+            data={"generated_sql": "first", "result": {"name": "second"}}, error={"text": "third"}
+        ),
         b.reply(chart={}, citation=b.citation(_SOURCES, (0, 0, ["s"]))),
         b.reply(schema='{"result": 1, "query": 2}', chart={"query": {}}),
         b.reply(analysis="{}"),
@@ -160,8 +179,15 @@ _MESSAGES = [
 _STREAM = [
     b.task("t1"),
     {"heartbeat": {}},
-    b.status("t1", b.part("thought", "Running a query"), b.part("thought", "Executing: SELECT 1"), contextId=""),
-    b.artifact("t1", "Answer", b.part("final_response", "né " * 60), b.part(None, " "), contextId=THREAD),
+    b.status(
+        "t1",
+        b.part("thought", "Running a query"),
+        b.part("thought", "Executing: SELECT 1"),
+        contextId="",
+    ),
+    b.artifact(
+        "t1", "Answer", b.part("final_response", "né " * 60), b.part(None, " "), contextId=THREAD
+    ),
     b.status(
         "t1",
         b.part("thought", "Query execution completed"),
@@ -187,11 +213,16 @@ _STREAM = [
     b.artifact(
         "t1",
         "Data",
-        b.part("result_data", "Title\n| a\\_b | c |\n| :- | :- |\n| x \\| y |  | z |\n| 120.0 | cut\n|\n || no"),
+        b.part(
+            "result_data",
+            "Title\n| a\\_b | c |\n| :- | :- |\n| x \\| y |  | z |\n| 120.0 | cut\n|\n || no",
+        ),
         b.part("result_name", "named"),
     ),
     b.artifact("t1", "Nothing"),
-    b.status("t1", b.part("followup_questions", SUGGESTIONS), b.part("followup_questions", "Next?")),
+    b.status(
+        "t1", b.part("followup_questions", SUGGESTIONS), b.part("followup_questions", "Next?")
+    ),
 ]
 
 _RESPONSES = [
@@ -223,7 +254,9 @@ _REQUESTS = [
     b.request(4, conv_id="held", question="Most frequent species is which"),
     b.request(5, service=SERVICE, agent=GUIDE, caller="user:bob", runtime_principal=READER),
     b.request(6, service=SERVICE, agent=GUIDE, identity_mode=" End_User\n", question="Drop it"),
-    b.request(7, service=SERVICE, agent=GUIDE, identity_mode="end_user", has_user_token=True, question=""),
+    b.request(
+        7, service=SERVICE, agent=GUIDE, identity_mode="end_user", has_user_token=True, question=""
+    ),
     b.request(8, service=SERVICE, agent=GUIDE, identity_mode="impersonate", target_principal=""),
     b.request(
         9,
@@ -235,15 +268,29 @@ _REQUESTS = [
         target_principal=READER,
         question="Which species is the most frequent one?",
     ),
-    b.request(10, service=SERVICE, agent="", identity_mode="", billing_project="", table_name="a..c"),
+    b.request(
+        10, service=SERVICE, agent="", identity_mode="", billing_project="", table_name="a..c"
+    ),
     b.request(11, inline_context=INLINE, agent=GUIDE, caller="user:bob", question="how many?"),
-    b.request(12, inline_context=INLINE[:-1], caller="user:bob", extra_principal="user:ann", question="How many?"),
-    b.request(13, inline_context='{"tables": [], "example_queries": [{}]}', extra_principal="user:bob"),
+    b.request(
+        12,
+        inline_context=INLINE[:-1],
+        caller="user:bob",
+        extra_principal="user:ann",
+        question="How many?",
+    ),
+    b.request(
+        13, inline_context='{"tables": [], "example_queries": [{}]}', extra_principal="user:bob"
+    ),
     b.request(14, inline_context=f"[{INLINE}]", extra_principal="user:ann", question="How many?"),
     b.request(15, inline_context=INLINE, table_name="open.data.set", question="broken"),
-    b.request(16, conv_id="new", table_name="a.b.c.d", billing_project=None, runtime_principal=None),
+    b.request(
+        16, conv_id="new", table_name="a.b.c.d", billing_project=None, runtime_principal=None
+    ),
     b.request(17, conv_id="new", agent=b.agent_name("fresh"), question="?!", table_name=None),
-    b.request(18, conv_id="unbound", agent=b.agent_name("nobody"), question="!?", ts=b.at(8 * DAY - 1)),
+    b.request(
+        18, conv_id="unbound", agent=b.agent_name("nobody"), question="!?", ts=b.at(8 * DAY - 1)
+    ),
     b.request(19, agent=b.agent_name("blank"), question=TOP_QUESTION, ts=b.at(-1)),
     b.request(20, transport="a2a", agent=GUIDE, question="Which species is the most frequent?"),
     b.request(21, transport="a2a", agent=GUIDE, conv_id="held", question="Which colour?"),
@@ -300,7 +347,9 @@ _CHANGES = [
 
 _LINES = [
     b.line(9, {"conv_id": "three-turns", **b.answer("later"), "trace": [1]}),
-    b.line(2, {"conv_id": "three-turns", "timestamp": {"seconds": 5, "nanos": 1999}, **b.ask("More?")}),
+    b.line(
+        2, {"conv_id": "three-turns", "timestamp": {"seconds": 5, "nanos": 1999}, **b.ask("More?")}
+    ),
     b.line(3, {"conv_id": "brand-new", "timestamp": {"nanos": 1}, "user_message": {}}),
     b.line(100_000, {"conv_id": "brand-new", "timestamp": {"nanos": 1}, "user_message": {}}),
     b.line(5, {"conv_id": "brand-new", "timestamp": {"seconds": 0}, "system_message": {}}),

@@ -14,15 +14,18 @@ def lamps(spark):
         """SELECT ward, model, crew, height FROM VALUES
             ('n/a', 'A', 'x', '1', 9), (NULL, 'A', 'x', '1', 9),
             ('north', 'A', 'x', '2', 3), ('north', 'A', 'y', '4', 2), ('north', 'A', 'z', '6', 1),
-            ('north', NULL, 'x', '1', 8), ('north', 'B', 'x', 'tall', 1), ('north', 'C', 'x', '1', 1),
+            ('north', NULL, 'x', '1', 8), ('north', 'B', 'x', 'tall', 1),
+            ('north', 'C', 'x', '1', 1),
             ('east', 'B', 'y', '3.5', 2), ('west', 'B', 'y', '9', 2)
-        AS t(ward, model, crew, height, copies) LATERAL VIEW explode(sequence(1, copies)) repeated"""
+        AS t(ward, model, crew, height, copies)
+        LATERAL VIEW explode(sequence(1, copies)) repeated"""
     )
 
 
 def test_a_chain_follows_several_leaders_through_three_levels(lamps):
     reached = analytics.drill_down_chain(lamps, ["ward", "model", "crew"], "height", 2, ["n/a"])
-    assert tuples(reached, "ward", "ward_rows", "model", "model_rows", "crew", "row_count", "mean") == [
+    columns = ("ward", "ward_rows", "model", "model_rows", "crew", "row_count", "mean")
+    assert tuples(reached, *columns) == [
         ("east", 2, "B", 2, "y", 2, 3.5),
         ("north", 16, "A", 6, "x", 3, 2.0),
         ("north", 16, "A", 6, "y", 2, 4.0),
@@ -46,6 +49,8 @@ def test_a_null_in_the_previous_answer_narrows_to_null(lamps):
 
 
 def test_shares_are_percentages_to_one_decimal(spark):
-    counts = spark.sql("SELECT * FROM VALUES ('a', 8511), ('a', 2898), (NULL, 1), (NULL, 15) AS t(k, n)")
+    counts = spark.sql(
+        "SELECT * FROM VALUES ('a', 8511), ('a', 2898), (NULL, 1), (NULL, 15) AS t(k, n)"
+    )
     shares = analytics.share_of_group(counts, ["k"], "n")
     assert tuples(shares, "n", "share_pct") == [(1, 6.3), (15, 93.8), (2898, 25.4), (8511, 74.6)]

@@ -12,7 +12,8 @@ from tests.comparing import tuples
 
 def test_without_arguments_every_query_is_listed(capsys):
     main([])
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == sorted(named_queries())
+    listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
+    assert listed == sorted(named_queries())
 
 
 def test_a_result_is_printed_and_stored(spark, odd_dir, out, capsys):

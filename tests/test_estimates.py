@@ -23,7 +23,9 @@ def test_frequent_questions_among_more_than_the_sketch_can_hold(spark):
         questions += [f"Common  {n}", f"common {n}"] * (asks // 2)
     random.Random(6).shuffle(questions)
     rows = [b.request(n, question=question) for n, question in enumerate(questions)]
-    found = dict(tuples(estimates.frequent_questions(b.table(spark, "chat_requests", rows + rows[:1] * 900))))
+    found = dict(
+        tuples(estimates.frequent_questions(b.table(spark, "chat_requests", rows + rows[:1] * 900)))
+    )
 
     exact = Counter(filter(None, map(normal_form, questions)))
     total = exact.total()
@@ -34,7 +36,10 @@ def test_frequent_questions_among_more_than_the_sketch_can_hold(spark):
 
 def test_distinct_callers_per_week_and_overall(unaided_spark):
     week = 7 * 86_400
-    rows = [b.request(n, agent="busy", caller=f"user:{n % 50_000}", ts=b.at(10 * n)) for n in range(80_000)]
+    rows = [
+        b.request(n, agent="busy", caller=f"user:{n % 50_000}", ts=b.at(10 * n))
+        for n in range(80_000)
+    ]
     rows += [b.request(-1, agent="quiet", caller=None, ts=b.at(week - 1))] * 2
     rows += [b.request(-2, agent="quiet", caller="", ts=b.at(week)), b.request(-3)]
     found = tuples(estimates.callers_per_agent(b.table(unaided_spark, "chat_requests", rows)))
@@ -72,7 +77,9 @@ def test_latency_percentiles_have_the_right_ranks(unaided_spark, request, folder
 
 
 def test_the_match_model_beats_the_baseline_without_seeing_held_out_replies(spark, data_dir, out):
-    requests, messages, agents = read_tables(spark, data_dir, "chat_requests", "chat_messages", "agents")
+    requests, messages, agents = read_tables(
+        spark, data_dir, "chat_requests", "chat_messages", "agents"
+    )
     scores = learn_verified_match(requests, messages, agents, out)
     rows = scores.collect()
     evaluation = read_snapshot(spark, f"{out}/evaluation").first()
@@ -83,7 +90,9 @@ def test_the_match_model_beats_the_baseline_without_seeing_held_out_replies(spar
 
     expected = tuples(scores, "request_id", "probability")
     held_out = requests.join(scores, "request_id", "left_semi").distinct()
-    reloaded = MatchModel.load(spark, f"{out}/model").score(with_similarity(held_out, agents), agents)
+    reloaded = MatchModel.load(spark, f"{out}/model").score(
+        with_similarity(held_out, agents), agents
+    )
     assert tuples(reloaded, "request_id", "probability") == expected
 
     is_held_out = messages.request_id.isin([row.request_id for row in rows])

@@ -21,6 +21,9 @@ CASES = {
     "What legal status is most frequent?": ("answered", 1, "(none)", 24),
     "How many trees were planted in 2020?": ("not_understood", None, None, None),
     "Which species is missing?": ("not_understood", None, None, None),
+    "How many species are there?": ("not_understood", None, None, None),
+    "What is the total dbh?": ("not_understood", None, None, None),
+    "Count most trees": ("answered", 1, None, 24),
     "Show the trees": ("not_understood", None, None, None),
     None: ("not_understood", None, None, None),
     "Same again, but only for the winner.": ("no_referent", None, None, None),
@@ -33,7 +36,10 @@ def test_answers_follow_ups_and_refusals(spark, tmp_path, out):
     data_dir = b.write_tables(tmp_path, **tables)
     answers = answer_free_form_questions(spark, data_dir, out).collect()
 
-    found = {row.request_id: (row.status, row.row_count, row.first_label, row.first_value) for row in answers}
+    found = {
+        row.request_id: (row.status, row.row_count, row.first_label, row.first_value)
+        for row in answers
+    }
     assert {question: found[100 + n] for n, question in enumerate(CASES)} == CASES
     assert 1 not in found and found[16][0] == "other_table"
 

@@ -15,7 +15,9 @@ from askloom.functions.numbers import round_measure, safe_number, safe_number_sq
 from askloom.sources.tables import local_table
 
 BATCHES = settings(max_examples=10, deadline=None, database=None, derandomize=True)
-SPACED_TEXT = st.text(st.sampled_from(text.WHITE_SPACE + "aé🌳$\\" * 8 + "\u200b\u180e"), max_size=30)
+SPACED_TEXT = st.text(
+    st.sampled_from(text.WHITE_SPACE + "aé🌳$\\" * 8 + "\u200b\u180e"), max_size=30
+)
 
 
 def evaluate(spark, expression, values, data_type="string"):
@@ -44,7 +46,11 @@ def test_exactly_pythons_white_space_collapses(spark):
 
 
 def test_preview_cuts_only_beyond_its_limit(spark):
-    check(spark, text.preview_text("x"), {"🌳" * 140: "🌳" * 140, "🌳" * 141: "🌳" * 139 + "…", None: None})
+    check(
+        spark,
+        text.preview_text("x"),
+        {"🌳" * 140: "🌳" * 140, "🌳" * 141: "🌳" * 139 + "…", None: None},
+    )
 
 
 @BATCHES
@@ -69,8 +75,30 @@ def test_byte_range_agrees_with_slicing_bytes(spark, cases):
 
 
 def test_only_decimal_literals_are_numbers(spark):
-    numbers = {".5": 0.5, "7.": 7.0, "-3": -3.0, "+8": 8.0, " 12 ": 12.0, "2.5E1": 25.0, "1e300": 1e300}
-    others = ["", ".", "12d", "9f", "1_000", "NaN", "inf", "1e999", "0x10", "3,5", "１２", "1\n", None]
+    numbers = {
+        ".5": 0.5,
+        "7.": 7.0,
+        "-3": -3.0,
+        "+8": 8.0,
+        " 12 ": 12.0,
+        "2.5E1": 25.0,
+        "1e300": 1e300,
+    }
+    others = [
+        "",
+        ".",
+        "12d",
+        "9f",
+        "1_000",
+        "NaN",
+        "inf",
+        "1e999",
+        "0x10",
+        "3,5",
+        "１２",
+        "1\n",
+        None,
+    ]
     cases = numbers | dict.fromkeys(others)
     check(spark, safe_number("x"), cases)
     check(spark, F.expr(safe_number_sql("x")), cases)
@@ -104,7 +132,9 @@ def test_table_names_need_three_pieces(spark):
     nothing = [None] * 3
     cases = {"p.d.t": ["p", "d", "t"], "d.t": nothing, "p..t": nothing, "p.d.t.v2": nothing}
     check(spark, F.array(*names.table_ids("x")), cases)
-    check(spark, names.table_resource("x"), {"p.d.t": "projects/p/datasets/d/tables/t", "p:d.t": None})
+    check(
+        spark, names.table_resource("x"), {"p.d.t": "projects/p/datasets/d/tables/t", "p:d.t": None}
+    )
 
 
 def test_conversation_names_come_apart_again(spark):
@@ -124,15 +154,38 @@ def test_denial_markers_are_a_parameter(spark):
 
 
 def test_json_must_be_one_whole_value(spark):
-    texts = ['{"a": 1}', ' {"a": "x"}\n', '{"a": 1} x', '{"a": 1},{}', '[{"a": 1}]', '{"a": 1', "", None]
-    parsed = with_json(local_table(spark, [{"x": t} for t in texts], "x string"), "j", "x", "struct<a: int>")
+    texts = [
+        '{"a": 1}',
+        ' {"a": "x"}\n',
+        '{"a": 1} x',
+        '{"a": 1},{}',
+        '[{"a": 1}]',
+        '{"a": 1',
+        "",
+        None,
+    ]
+    parsed = with_json(
+        local_table(spark, [{"x": t} for t in texts], "x string"), "j", "x", "struct<a: int>"
+    )
     assert [row.j and tuple(row.j) for row in parsed.collect()] == [(1,), (None,), *[None] * 6]
 
 
 def test_typed_json_refuses_members_of_another_type(spark):
     schema = "struct<n: int, s: string, items: array<struct<tags: array<string>>>, free: string>"
-    fitting = [{}, {"s": None, "other": 1}, {"items": [{"tags": ["a", None]}, None]}, {"free": {"k": 1}}]
-    misfits = [{"n": "1"}, {"n": 1.5}, {"s": 1}, {"s": {}}, {"items": {}}, {"items": [{"tags": [True]}]}]
+    fitting = [
+        {},
+        {"s": None, "other": 1},
+        {"items": [{"tags": ["a", None]}, None]},
+        {"free": {"k": 1}},
+    ]
+    misfits = [
+        {"n": "1"},
+        {"n": 1.5},
+        {"s": 1},
+        {"s": {}},
+        {"items": {}},
+        {"items": [{"tags": [True]}]},
+    ]
     rows = local_table(spark, [{"x": json.dumps(value)} for value in fitting + misfits], "x string")
     parsed = [row.j for row in with_typed_json(rows, "j", "x", schema, ["free"]).collect()]
     assert [value is not None for value in parsed] == [True] * len(fitting) + [False] * len(misfits)

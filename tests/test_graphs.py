@@ -22,12 +22,16 @@ def random_edges(nodes, count):
     "edges",
     [
         pytest.param([(n, (n + 1) % 70) for n in range(70)] + [(3, 3), (0, 1)], id="ring"),
-        pytest.param([(n, 0) for n in range(1, 30)] + [(0, n) for n in range(20, 60)] + [(59, 60)], id="hub"),
+        pytest.param(
+            [(n, 0) for n in range(1, 30)] + [(0, n) for n in range(20, 60)] + [(59, 60)], id="hub"
+        ),
         pytest.param(random_edges(40, 70), id="random"),
     ],
 )
 def test_fewest_hops(spark, edges):
-    rows = local_table(spark, [{"source": a, "target": b} for a, b in edges], "source int, target int")
+    rows = local_table(
+        spark, [{"source": a, "target": b} for a, b in edges], "source int, target int"
+    )
     expected = [
         (source, target, hops)
         for source in {a for a, _ in edges}
@@ -40,7 +44,9 @@ def test_fewest_hops(spark, edges):
 def test_components_of_a_long_chain_a_star_and_scattered_edges(spark):
     edges = [(n, n + 1) for n in range(1000, 1300)] + [(2500, n) for n in range(2000, 3000)]
     edges += random_edges(300, 150)
-    rows = local_table(spark, [{"id": a, "other_id": b} for a, b in edges], "id long, other_id long")
+    rows = local_table(
+        spark, [{"id": a, "other_id": b} for a, b in edges], "id long, other_id long"
+    )
     found = defaultdict(list)
     for node, component in tuples(connected_components(rows), "id", "component"):
         found[component].append(node)

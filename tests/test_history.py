@@ -1,10 +1,10 @@
-"""Histories, digests and suggestions for conversations of known shape."""
+"""Histories, summaries and suggestions for conversations of known shape."""
 
 from __future__ import annotations
 
 import pytest
 
-from askloom.operators import digests, history, turns
+from askloom.operators import history, insights, recaps, turns
 from tests import builders as b
 from tests.comparing import tuples
 
@@ -30,7 +30,9 @@ def test_a_turn_that_spans_many_blocks_stays_in_order(spark):
     assert turns.summarize_turns(messages).first().trace.split("\n") == [
         f"data/big_query_job j{n}" for n in range(300)
     ]
-    assert tuples(turns.assign_turns(messages), "seq", "step_no") == [(n * 1000, n) for n in range(301)]
+    assert tuples(turns.assign_turns(messages), "seq", "step_no") == [
+        (n * 1000, n) for n in range(301)
+    ]
 
 
 def test_a_long_client_held_history_is_replayed_whole(spark):
@@ -38,13 +40,17 @@ def test_a_long_client_held_history_is_replayed_whole(spark):
         b.table(spark, "chat_messages", long_conversation(100, request_id=1)),
         b.table(spark, "chat_requests", [b.request(1)]),
     )
-    expected = [(question, seq, seq) for question in range(0, 300, 3) for seq in range(question + 1)]
+    expected = [
+        (question, seq, seq) for question in range(0, 300, 3) for seq in range(question + 1)
+    ]
     assert tuples(payloads, "question_seq", "payload_no", "seq") == expected
 
 
 @pytest.mark.parametrize("last_turns", [0, 40, None])
 def test_compact_history_keeps_the_asked_number_of_turns(spark, last_turns):
-    payloads = history.compact_history(b.table(spark, "chat_messages", long_conversation(60)), last_turns)
+    payloads = history.compact_history(
+        b.table(spark, "chat_messages", long_conversation(60)), last_turns
+    )
     expected = []
     for turn in range(60):
         first = 0 if last_turns is None else max(turn - last_turns, 0)
@@ -56,24 +62,31 @@ def test_compact_history_keeps_the_asked_number_of_turns(spark, last_turns):
 def test_summaries_cover_every_older_turn_in_little_space(spark):
     short = b.conversation("short", b.ask(None), b.answer("Yes"))
     messages = b.table(spark, "chat_messages", long_conversation(500) + short * 2)
-    rows = digests.summarize_older_turns(messages).orderBy("conv_id", "seq").collect()
+    rows = recaps.summarize_older_turns(messages).orderBy("conv_id", "seq").collect()
     summaries = [row for row in rows if row.speaker == "summary"]
 
     covered = [turn for row in summaries for turn in range(row.first_turn, row.last_turn + 1)]
     assert covered == list(range(1, 499))
     assert len(summaries) == 8 and sum(len(row.text) for row in summaries) < 1000
     assert summaries[-1].text == (
-        'Turns 497-498: Asked "Question 497?". Last asked "Question 498?". Found species=Oak 498, n=7.'
+        'Turns 497-498: Asked "Question 497?". Last asked "Question 498?". '
+        "Found species=Oak 498, n=7."
     )
     assert [row.text for row in rows[8:]] == [
-        *(text for n in (499, 500) for text in (f"Question {n}?", f"Answer {n}. " + "More. " * 100)),
+        *(
+            text
+            for n in (499, 500)
+            for text in (f"Question {n}?", f"Answer {n}. " + "More. " * 100)
+        ),
         None,
         "Yes",
     ]
 
 
 def test_insights_come_from_the_result_and_suggestions_from_what_others_asked(spark):
-    ranking = b.result("r", "care_taker:STRING n:INTEGER", ("Elm", "1500"), ("Oak", "3000"), (None, "500"))
+    ranking = b.result(
+        "r", "care_taker:STRING n:INTEGER", ("Elm", "1500"), ("Oak", "3000"), (None, "500")
+    )
     rows = b.conversation(
         "main",
         *(b.ask("Who  LEADS?"), b.answer("Oak."), ranking),
@@ -84,7 +97,7 @@ def test_insights_come_from_the_result_and_suggestions_from_what_others_asked(sp
     )
     for n in range(3):
         rows += b.conversation(f"other{n}", b.ask("Who leads?"), b.ask("Since when?"))
-    found = digests.insights_and_suggestions(b.table(spark, "chat_messages", rows * 2))
+    found = insights.insights_and_suggestions(b.table(spark, "chat_messages", rows * 2))
     plain = "How does that break down by category?"
     assert tuples(found, "turn_no", "kind", "item_no", "text") == [
         (1, "insight", 0, '"Oak" leads with n = 3,000, 60.0% of the total over 3 rows.'),

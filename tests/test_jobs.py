@@ -48,17 +48,25 @@ def test_summaries_show_each_kind_of_message(spark):
     expected = [
         (b.ask("How\ttall?"), "[grp 0] QUESTION: How tall?"),
         (
-            b.answer("Very", "tall", group_id=1, citation=b.citation([source], (None, 4, ["ex_0"]))),
+            b.answer(
+                "Very", "tall", group_id=1, citation=b.citation([source], (None, 4, ["ex_0"]))
+            ),
             "[grp 1] TEXT/FINAL_RESPONSE (2 part(s)): Very | tall"
             "\n    ↳ citation: id='ex_0' source_type='example_query' title=\"Verified: It's tall\""
             "\n    ↳ anchor: bytes[0:4] -> ['ex_0']",
         ),
-        (b.say("FOLLOWUP_QUESTIONS", "Why?"), "[grp 0] TEXT/FOLLOWUP_QUESTIONS (1 part(s)):\n    - Why?"),
+        (
+            b.say("FOLLOWUP_QUESTIONS", "Why?"),
+            "[grp 0] TEXT/FOLLOWUP_QUESTIONS (1 part(s)):\n    - Why?",
+        ),
         (b.query(b.TREES_REF, None), f"[grp 0] DATA/query: datasources=['{TREES}', None]"),
         (b.generated("SELECT\n1"), "[grp 0] DATA/generated_sql: SELECT 1"),
         (b.matched("Q?", "SELECT\n1"), "[grp 0] DATA/matched_query: NLQ='Q?' sql='SELECT 1'"),
         (b.job("j1"), "[grp 0] DATA/big_query_job: job_id=j1 location=EU"),
-        (b.result("r", "n:INTEGER", ("1",)), "[grp 0] DATA/result: name='r' rows=1 cols=['n:INTEGER']"),
+        (
+            b.result("r", "n:INTEGER", ("1",)),
+            "[grp 0] DATA/result: name='r' rows=1 cols=['n:INTEGER']",
+        ),
         (b.reply(data={}), "[grp 0] DATA/None"),
         (b.chart_of("r"), "[grp 0] CHART/query: data_result_name='r'"),
         (
@@ -72,7 +80,9 @@ def test_summaries_show_each_kind_of_message(spark):
         (b.reply(), "[grp 0] <unknown kind: None>"),
     ]
     messages, summaries = zip(*expected)
-    log = transcripts.message_log(b.table(spark, "chat_messages", b.conversation("c", *messages)), "parsed")
+    log = transcripts.message_log(
+        b.table(spark, "chat_messages", b.conversation("c", *messages)), "parsed"
+    )
     assert tuples(log.rows, "seq", "summary") == list(enumerate(summaries))
 
 
@@ -80,7 +90,9 @@ def test_bad_lines_are_quarantined_with_their_text(spark, odd_dir, out):
     lines = read_table(spark, odd_dir, "message_lines")
     for _ in range(2):
         transcripts.ingest_lines(lines, out)
-    messages, quarantine = (read_snapshot(spark, f"{out}/{name}") for name in ("messages", "quarantine"))
+    messages, quarantine = (
+        read_snapshot(spark, f"{out}/{name}") for name in ("messages", "quarantine")
+    )
     assert tuples(messages, "line_id") == [(2,), (3,), (5,), (9,), (100_000,)]
     assert by_key(messages)["three-turns", 1].system_message.text.parts == ["later"]
     unusable = lines.join(messages, "line_id", "left_anti").distinct()
@@ -155,7 +167,9 @@ def test_four_controls_prove_that_access_follows_the_caller(spark, tmp_path, out
 def test_inline_chats_store_replies_and_bad_contexts(spark, odd_dir, out):
     chat_queries.inline_chat_job(spark, odd_dir, out, "verbatim")
     replies = read_snapshot(spark, f"{out}/replies", TABLES["chat_messages"], "json")
-    logged = read_table(spark, odd_dir, "chat_messages").where("request_id = 3 AND user_message IS NULL")
+    logged = read_table(spark, odd_dir, "chat_messages").where(
+        "request_id = 3 AND user_message IS NULL"
+    )
     assert by_key(replies) == by_key(logged) and replies.count() == 3
     assert tuples(read_snapshot(spark, f"{out}/bad_contexts"), "request_id", "reason") == [
         (12, "not a JSON object"),
@@ -179,19 +193,25 @@ def test_an_unknown_form_is_refused_before_anything_is_written(spark, odd_dir, t
 
 def test_stateful_chats_create_nothing_from_their_own_output(spark, odd_dir, out):
     first = chat_queries.stateful_chat_job(spark, odd_dir, out)
-    agents, bindings = (read_snapshot(spark, f"{out}/{name}") for name in ("agents", "conversation_bindings"))
+    agents, bindings = (
+        read_snapshot(spark, f"{out}/{name}") for name in ("agents", "conversation_bindings")
+    )
     changes, *logs = read_tables(spark, odd_dir, "agent_changes", "chat_requests", "chat_messages")
     second = chat.process_stateful_chats(agents, changes, bindings, *logs, out)
-    assert tuples(first.where("created"), "conv_id") == [("new",)] and second.where("created").isEmpty()
+    assert tuples(first.where("created"), "conv_id") == [("new",)]
+    assert second.where("created").isEmpty()
     assert tuples(first.drop("created")) == tuples(second.drop("created"))
     assert read_snapshot(spark, f"{out}/agents").where("action = 'created'").isEmpty()
-    assert tuples(read_snapshot(spark, f"{out}/history").groupBy("conv_id").count()) == [("held", 19)]
+    history = read_snapshot(spark, f"{out}/history")
+    assert tuples(history.groupBy("conv_id").count()) == [("held", 19)]
 
 
 def test_envelope_chats_store_both_forms_and_keep_unreadable_bytes(spark, odd_dir, out):
     bodies = {row["response_id"]: row["body"] for row in odd_rows.TABLES["a2a_responses"]}
     chat_queries.a2a_chat_job(spark, odd_dir, out)
-    lines = tuples(read_snapshot(spark, f"{out}/responses"), "response_id", "envelope_no", "part_no", "summary")
+    lines = tuples(
+        read_snapshot(spark, f"{out}/responses"), "response_id", "envelope_no", "part_no", "summary"
+    )
     assert {
         ("r1", 0, 0, "TASK: state=WORKING id=t1"),
         ("r1", 5, 3, "STATUS query_datasource: p.None.t"),
@@ -201,9 +221,13 @@ def test_envelope_chats_store_both_forms_and_keep_unreadable_bytes(spark, odd_di
     } <= set(lines)
 
     chat_queries.a2a_chat_job(spark, odd_dir, out, "verbatim")
-    kept = dict(tuples(read_snapshot(spark, f"{out}/responses", file_format="json"), "response_id", "body"))
+    kept = dict(
+        tuples(read_snapshot(spark, f"{out}/responses", file_format="json"), "response_id", "body")
+    )
     quarantined = dict(tuples(read_snapshot(spark, f"{out}/quarantine"), "response_id", "body"))
-    assert kept == {key: bodies[key].decode(errors="replace") for key in ("r1", "r2", "r3", "r4", "empty")}
+    assert kept == {
+        key: bodies[key].decode(errors="replace") for key in ("r1", "r2", "r3", "r4", "empty")
+    }
     assert quarantined == {key: body for key, body in bodies.items() if key not in kept}
 
 
@@ -214,7 +238,9 @@ def test_the_endpoint_returns_events_or_an_error(spark, tmp_path, out):
         tmp_path,
         chat_requests=[b.request(1, **hosted), b.request(2, **hosted)],
         request_errors=[b.error(2, "exception", "Broke")],
-        chat_messages=[m for n in (1, 2) for m in b.conversation(f"c{n}", *replies, step=10**5, request_id=n)],
+        chat_messages=[
+            m for n in (1, 2) for m in b.conversation(f"c{n}", *replies, step=10**5, request_id=n)
+        ],
     )
     chat_queries.ask_endpoint_job(spark, data_dir, out)
     lines = tuples(read_snapshot(spark, f"{out}/responses", file_format="text"))
@@ -243,13 +269,26 @@ def test_one_turn_gives_the_same_events_in_both_wire_formats(spark, tmp_path, ou
         ts=b.at(0),
     )
     envelopes = [
-        b.status("t", b.part("thought", "One"), b.part("thought", "Two"), contextId=odd_rows.THREAD),
-        b.status("t", b.part("query_datasource", data={"projectId": "p", "datasetId": "d", "tableId": "t"})),
-        b.status("t", b.part("matched_query_question", "Q?"), b.part("matched_query_sql", "```sql\nSELECT 1```")),
+        b.status(
+            "t", b.part("thought", "One"), b.part("thought", "Two"), contextId=odd_rows.THREAD
+        ),
+        b.status(
+            "t",
+            b.part("query_datasource", data={"projectId": "p", "datasetId": "d", "tableId": "t"}),
+        ),
+        b.status(
+            "t",
+            b.part("matched_query_question", "Q?"),
+            b.part("matched_query_sql", "```sql\nSELECT 1```"),
+        ),
         b.artifact("t", "Job", b.part("big_query_job", data={"jobId": "j1"})),
-        b.artifact("t", "Data", b.part("result_name", "top"), b.part("result_data", "|n|\n|-|\n|1|\n|2|")),
+        b.artifact(
+            "t", "Data", b.part("result_name", "top"), b.part("result_data", "|n|\n|-|\n|1|\n|2|")
+        ),
     ]
-    data_dir = b.write_tables(tmp_path, chat_messages=messages, a2a_responses=[b.response("r", 0, envelopes)])
+    data_dir = b.write_tables(
+        tmp_path, chat_messages=messages, a2a_responses=[b.response("r", 0, envelopes)]
+    )
     unify_transports(spark, data_dir, out)
     events = read_snapshot(spark, f"{out}/events").orderBy("message_no", "part_no")
     native, enveloped = (

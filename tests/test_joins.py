@@ -18,7 +18,7 @@ def facts(unaided_spark):
 @pytest.fixture
 def dimension(unaided_spark):
     return unaided_spark.sql(
-        "SELECT * FROM VALUES (1, 'a'), (1, 'b'), (NULL, 'c'), (500, 'd'), (-1, 'e') AS t(key, value)"
+        "VALUES (1, 'a'), (1, 'b'), (NULL, 'c'), (500, 'd'), (-1, 'e') AS t(key, value)"
     )
 
 
@@ -43,7 +43,9 @@ def test_keys_beyond_the_hot_list_still_join(facts, dimension, monkeypatch):
 
 def test_tiled_join_equals_the_plain_join(facts):
     others = facts.where("id >= 150").withColumnRenamed("id", "other_id")
-    assert tuples(joins.tiled_join(facts, others, ["key"], 20)) == tuples(facts.join(others, ["key"]))
+    assert tuples(joins.tiled_join(facts, others, ["key"], 20)) == tuples(
+        facts.join(others, ["key"])
+    )
 
 
 def test_a_hot_key_is_shared_among_tasks(unaided_spark):
@@ -51,7 +53,9 @@ def test_a_hot_key_is_shared_among_tasks(unaided_spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     facts = session.range(600_000).selectExpr("id", "IF(id < 500000, 0, id) AS key")
-    joined = joins.lookup(facts, session.range(1000).selectExpr("id AS key", "-id AS value"), ["key"])
+    joined = joins.lookup(
+        facts, session.range(1000).selectExpr("id AS key", "-id AS value"), ["key"]
+    )
     sizes = [size for _, size in tuples(joined.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 600_000 and max(sizes) < 180_000
 

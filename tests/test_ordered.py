@@ -19,7 +19,9 @@ def scattered_rows():
     rows = []
     for key in ("a", "b", None):
         orders = {-(2**63), 2**63 - 1, *range(2**14 - 20, 2**14 + 20), *range(-5, 5)}
-        orders |= {rng.randrange(-(2**bits), 2**bits) for bits in (18, 30, 40, 62) for _ in range(40)}
+        orders |= {
+            rng.randrange(-(2**bits), 2**bits) for bits in (18, 30, 40, 62) for _ in range(40)
+        }
         for order in orders:
             mark = f"m{order}" if rng.random() < 0.05 else None
             rows.append({"key": key, "seq": order, "n": rng.choice([None, 1, 7]), "mark": mark})
@@ -27,7 +29,9 @@ def scattered_rows():
 
 
 @pytest.mark.parametrize("levels", [2, 3])
-@pytest.mark.parametrize("include_current, descending", [(True, False), (False, False), (False, True)])
+@pytest.mark.parametrize(
+    "include_current, descending", [(True, False), (False, False), (False, True)]
+)
 def test_running_equals_a_loop(spark, monkeypatch, levels, include_current, descending):
     if levels == 3:
         monkeypatch.setattr(ordered, "_FEW_BLOCKS_BYTES", 0)
@@ -66,6 +70,8 @@ def test_one_long_group_is_shared_among_tasks(spark):
 
 def test_texts_join_in_order_without_nulls(spark):
     values = [("a", 2, "y"), ("a", 10, "z"), ("a", 1, "x"), ("a", 3, None), ("b", 1, None)]
-    rows = local_table(spark, [dict(zip("kot", value)) for value in values], "k string, o int, t string")
+    rows = local_table(
+        spark, [dict(zip("kot", value)) for value in values], "k string, o int, t string"
+    )
     joined = rows.groupBy("k").agg(ordered.joined_in_order("t", ["o"], "-"))
     assert tuples(joined) == [("a", "x-y-z"), ("b", None)]

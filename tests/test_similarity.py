@@ -29,7 +29,9 @@ def drifting_texts(seed: int, count: int, sizes=(3, 6, 10, 13, 15, 18, 30)) -> l
 
 
 def links_of(spark, texts: list[tuple[str, str]], threshold: float) -> list[tuple]:
-    rows = local_table(spark, [{"agent": a, "text": t} for a, t in texts], "agent string, text string")
+    rows = local_table(
+        spark, [{"agent": a, "text": t} for a, t in texts], "agent string, text string"
+    )
     numbered = with_ids(rows.withColumn("tokens", word_tokens("text")), "texts")
     named = {row.id: (row.agent, row.text) for row in numbered.collect()}
     links = tuples(similarity_links(numbered, ["agent"], threshold), "id", "other_id")
@@ -50,7 +52,9 @@ def test_links_connect_what_all_pairs_would(spark, threshold):
 
 def test_crowds_of_near_copies_are_not_paired_up(spark):
     def crowd(size):
-        return [("a", " ".join([*(f"s{size}w{n}" for n in range(size)), f"own{k}"])) for k in range(400)]
+        return [
+            ("a", " ".join([*(f"s{size}w{n}" for n in range(size)), f"own{k}"])) for k in range(400)
+        ]
 
     # The outsider is similar to one member of the long crowd only.
     outsider = ("a", crowd(24)[123][1] + " x1 x2 x3 x4 x5 x6")
@@ -59,7 +63,9 @@ def test_crowds_of_near_copies_are_not_paired_up(spark):
     assert len(links) < 3 * 801
 
 
-def test_closest_entry_is_the_same_for_small_and_large_catalogs(spark):
+@pytest.mark.parametrize("common_from", [12, 1000])
+def test_closest_entry_is_the_same_for_small_and_large_catalogs(spark, monkeypatch, common_from):
+    monkeypatch.setattr("askloom.operators.similarity._COMMON", common_from)
     pool = drifting_texts(2, 260, sizes=(2, 5, 9))
     random.Random(3).shuffle(pool)
     catalogs = {"small": [None, *pool[:20], pool[0]], "large": [None, *pool[:150], pool[0]]}
@@ -85,8 +91,12 @@ def test_closest_entry_is_the_same_for_small_and_large_catalogs(spark):
 def test_nearest_verified_question_finds_every_strong_match(spark):
     texts = drifting_texts(4, 400)
     pool, asked = texts[::2], texts[1::2]
-    agents = [b.agent(f"a{n}", b.context(b.entry(text.upper(), None))) for n, text in enumerate(pool)]
-    requests = [b.request(n, question=q) for n, q in enumerate([*asked, *asked[:5], pool[0], " ", None])]
+    agents = [
+        b.agent(f"a{n}", b.context(b.entry(text.upper(), None))) for n, text in enumerate(pool)
+    ]
+    requests = [
+        b.request(n, question=q) for n, q in enumerate([*asked, *asked[:5], pool[0], " ", None])
+    ]
     rows = verified.nearest_verified_questions(
         b.table(spark, "chat_requests", requests), b.table(spark, "agents", agents)
     ).collect()

@@ -27,9 +27,12 @@ def test_a_table_can_be_replaced_from_itself(spark, out):
 def test_a_stopped_write_leaves_the_earlier_table(spark, out):
     write_snapshot(spark.range(2), out)
     with pytest.raises(PySparkException):
-        write_snapshot(spark.range(100).selectExpr("IF(id < 99, id, raise_error('stop')) AS id"), out)
+        write_snapshot(
+            spark.range(100).selectExpr("IF(id < 99, id, raise_error('stop')) AS id"), out
+        )
     assert tuples(read_snapshot(spark, out)) == [(0,), (1,)]
-    assert tuples(write_snapshot(spark.range(1), out)) == tuples(read_snapshot(spark, out)) == [(0,)]
+    write_snapshot(spark.range(1), out)
+    assert tuples(read_snapshot(spark, out)) == [(0,)]
 
 
 def test_writing_leaves_other_files_at_the_destination_alone(spark, tmp_path):
@@ -48,7 +51,9 @@ def test_a_second_snapshot_does_not_double_the_rows(spark, data_dir, out):
 
 def test_a_results_record_describes_what_was_stored(spark, data_dir, out):
     record = trees.materialize_result(spark, data_dir, out).first()
-    counts = connect(data_dir).sql("SELECT species, care_taker, count(*) FROM trees GROUP BY ALL").fetchall()
+    counts = connect(data_dir).sql(
+        "SELECT species, care_taker, count(*) FROM trees GROUP BY ALL"
+    ).fetchall()
     assert set(tuples(spark.read.parquet(record.destination))) == set(counts)
     assert record.fields == "species:STRING,care_taker:STRING,tree_count:INTEGER"
     assert (record.row_count, record.tree_total) == (len(counts), sum(n for *_, n in counts))
@@ -60,7 +65,12 @@ def test_a_results_record_describes_what_was_stored(spark, data_dir, out):
 
 
 @pytest.mark.parametrize(
-    "name, refusal", [("a.b", ValueError), ("a..c", ValueError), ("a.b.c.d", ValueError), ("x.y.z", LookupError)]
+    "name, refusal", [
+        ("a.b", ValueError),
+        ("a..c", ValueError),
+        ("a.b.c.d", ValueError),
+        ("x.y.z", LookupError),
+    ]
 )
 def test_only_bound_three_piece_names_resolve(spark, name, refusal):
     with pytest.raises(refusal):

@@ -24,7 +24,7 @@ ACCEPTED = [
     f"WITH Named AS (SELECT * FROM {TABLE}) SELECT species FROM named",
     f"WITH a AS (TABLE {TABLE}), b AS (TABLE a) SELECT (SELECT count(*) FROM a) AS n FROM b",
     f"/* was: FROM `old.town.trees` */ SELECT 'FROM `a.b.c`; DROP' AS note FROM {TABLE} LIMIT 1",
-    f"SELECT species, species, NULL FROM {TABLE} WHERE tree_id IN (SELECT max(tree_id) FROM {TABLE})",
+    f"SELECT dbh, dbh, NULL FROM {TABLE} WHERE tree_id IN (SELECT max(tree_id) FROM {TABLE})",
     f"SELECT * FROM {TABLE} WHERE false",
     f"SELECT species FROM {TABLE} WHERE species = 'none such' GROUP BY species ORDER BY species",
 ]
@@ -77,9 +77,12 @@ def test_each_statement_is_answered_or_rejected_on_its_own(spark, odd_dir, out,
 
 
 def test_questions_are_matched_in_their_own_context(unaided_spark, odd_dir):
-    rows = {row.request_id: row for row in answer_verified_questions(unaided_spark, odd_dir).collect()}
+    rows = {
+        row.request_id: row for row in answer_verified_questions(unaided_spark, odd_dir).collect()
+    }
     assert len(rows) == 22
-    assert {n: (row.status, row.row_count) for n, row in rows.items() if row.status != "unmatched"} == {
+    matched = {n: row for n, row in rows.items() if row.status != "unmatched"}
+    assert {n: (row.status, row.row_count) for n, row in matched.items()} == {
         1: ("answered", 3),
         6: ("rejected", None),
         11: ("answered", 1),
@@ -95,7 +98,11 @@ def test_catalog_cells_equal_the_same_sql_in_duckdb(spark, data_dir, out):
     database = connect(data_dir)
     catalog = database.sql("SELECT unnest(published_context.example_queries).sql_query FROM agents")
     sqls = {sql for (sql,) in catalog.fetchall() if sql is not None}
-    faulty = {sql for sql in sqls if TABLE not in sql or any(w in sql for w in ("DROP", "DELETE", "colour"))}
+    faulty = {
+        sql
+        for sql in sqls
+        if TABLE not in sql or any(w in sql for w in ("DROP", "DELETE", "colour"))
+    }
     expected = []
     for sql in sqls - faulty:
         answer = database.sql(sql.replace(TABLE, "trees").replace("RLIKE", "SIMILAR TO"))
@@ -104,14 +111,18 @@ def test_catalog_cells_equal_the_same_sql_in_duckdb(spark, data_dir, out):
                 values = (cell, None) if isinstance(cell, str) else (None, cell)
                 expected.append((sql, row_no, col_no, name, *values))
     assert expected and tuples(cells) == sorted(expected)
-    assert tuples(read_snapshot(spark, f"{out}/refused"), "sql_query") == [(sql,) for sql in sorted(faulty)]
+    assert tuples(read_snapshot(spark, f"{out}/refused"), "sql_query") == [
+        (sql,) for sql in sorted(faulty)
+    ]
 
 
 def test_rows_of_a_large_result_are_numbered_in_its_order(spark, out):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     agents = [b.agent("a", b.context(b.entry("q", "SELECT id FROM `a.b.c` ORDER BY id DESC")))]
-    cells = answers.run_catalog(b.table(session, "agents", agents), {"a.b.c": session.range(200_000)}, out)
+    cells = answers.run_catalog(
+        b.table(session, "agents", agents), {"a.b.c": session.range(200_000)}, out
+    )
     assert tuples(cells.selectExpr("count(*)", "count_if(row_no + number_value = 199999)")) == [
         (200_000, 200_000)
     ]

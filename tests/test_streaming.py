@@ -58,7 +58,9 @@ def test_each_job_is_emitted_once_over_a_restart(spark, tmp_path, out):
 @pytest.mark.parametrize(
     "name", ["stream_conversation_state", "stream_request_outcomes", "stream_verified_matches"]
 )
-def test_a_batch_that_stopped_after_writing_is_not_written_twice(spark, odd_dir, out, monkeypatch, name):
+def test_a_batch_that_stopped_after_writing_is_not_written_twice(
+    spark, odd_dir, out, monkeypatch, name
+):
     write_batch = sinks.write_batch
 
     def write_then_stop(rows, path, *arguments):
@@ -76,12 +78,19 @@ def test_a_batch_that_stopped_after_writing_is_not_written_twice(spark, odd_dir,
 
 def test_an_error_that_arrives_first_and_past_midnight_still_counts(spark, tmp_path, out):
     just_before_midnight = odd_rows.DAY - 10
-    data_dir = b.write_tables(tmp_path, request_errors=[b.error(just_before_midnight, "stream", "403", 60)])
+    data_dir = b.write_tables(
+        tmp_path, request_errors=[b.error(just_before_midnight, "stream", "403", 60)]
+    )
     assert queries.stream_request_outcomes(spark, data_dir, out).isEmpty()
     b.write_tables(tmp_path, chat_requests=[b.request(just_before_midnight)])
     outcomes = queries.stream_request_outcomes(spark, data_dir, out)
     assert tuples(outcomes, "errors", "outcome") == [(1, "denied")]
 
+    # An error from hours before the request has it judged again, and must change nothing.
+    b.write_tables(tmp_path, request_errors=[b.error(just_before_midnight, "exception", "", -9000)])
+    outcomes = queries.stream_request_outcomes(spark, data_dir, out)
+    assert tuples(outcomes, "errors", "outcome") == [(1, "denied")]
+
 
 def test_tasks_that_fall_silent_are_incomplete(spark, odd_dir, out):
     status = queries.stream_task_status(spark, odd_dir, out)
@@ -90,12 +99,16 @@ def test_tasks_that_fall_silent_are_incomplete(spark, odd_dir, out):
 
 
 def test_a_running_query_with_bounded_state_keeps_late_and_untimed_jobs(spark, tmp_path, out):
-    data_dir = b.write_tables(tmp_path, chat_messages=b.conversation("c", b.job("now"), ts=b.at(10**7)))
+    data_dir = b.write_tables(
+        tmp_path, chat_messages=b.conversation("c", b.job("now"), ts=b.at(10**7))
+    )
     log = stream_table(spark, data_dir, "chat_messages")
     live = messages.stream_distinct_jobs(log, out, interval="1 second", forget_after="1 hour")
     try:
         wait_for_rows(live, 1)
-        late = b.conversation("c", b.job("now"), b.job("old"), {**b.job("untimed"), "ts": None}, start=1)
+        late = b.conversation(
+            "c", b.job("now"), b.job("old"), {**b.job("untimed"), "ts": None}, start=1
+        )
         b.write_tables(tmp_path, chat_messages=late)
         wait_for_rows(live, 3)
     finally:
@@ -104,6 +117,11 @@ def test_a_running_query_with_bounded_state_keeps_late_and_untimed_jobs(spark, t
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_missing_log_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        queries.stream_decode(spark, str(tmp_path))
+
+
 def wait_for_rows(live, count):
     for _ in range(120):
         live.queries[0].awaitTermination(1)
