@@ -16,6 +16,7 @@ _SPACE = r"[\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}]"
 # Every run of white space except a lone plain space, which needs no replacing.
 _UNTIDY_SPACE = f"{_SPACE}(?:{_SPACE}+|(?<! ))"
 
+# The code points of a text that decoded replies and summaries show.
 PREVIEW_LENGTH = 140
 
 

@@ -10,6 +10,7 @@ from askloom.operators.decoding import compact_events
 from askloom.operators.ordered import block_of, joined_in_order
 from askloom.sources.snapshots import write_snapshot
 
+# What the endpoint asks when a request brings no question.
 DEFAULT_QUESTION = "Which species of tree is most prevalent?"
 
 # Why a request is turned away before it reaches the service, with its status and message.

@@ -16,6 +16,7 @@ from askloom.operators.joins import lookup
 from askloom.schemas import MESSAGE_KEY
 from askloom.sources.responses import parse_responses, unnest_envelopes
 
+# The code points of a text that the hosted endpoint shows.
 EVENT_PREVIEW_LENGTH = 200
 
 _ENVELOPE_LABEL = "decode(kind, 'task', 'TASK', 'statusUpdate', 'STATUS', 'ARTIFACT')"

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askloom.functions import messages as msg
+from askloom.operators.analytics import count_by
 from askloom.operators.joins import lookup, tiled_join
 from askloom.operators.ordered import running
 from askloom.operators.turns import turn_rows, with_turns
@@ -148,23 +149,21 @@ def history_carry_check(messages: DataFrame) -> DataFrame:
     )
     rows = stage(rows.where("turn_no > 0"), "turn_contents")
     statements = rows.where("turn_no > 1 AND sql_text IS NOT NULL").select(*turn, "sql_text")
-    offered = rows.selectExpr("conv_id", "turn_no + 1 AS turn_no", "explode(text_values) AS value")
-    candidates = offered.distinct()
+    follow_ups = statements.select(*turn).distinct()
+    results = rows.where("text_values IS NOT NULL").withColumn("turn_no", F.col("turn_no") + 1)
+    offered = lookup(results.select(*turn, "seq", "text_values"), follow_ups, turn, "left_semi")
+    candidates = offered.select(*turn, F.explode("text_values").alias("value")).distinct()
     questions = rows.where("is_question").select(*turn, "question")
     quoted = lookup(_quoted_values(candidates, statements.distinct(), turn), questions, turn)
-    carried = quoted.where("contains(question, lower(value)) IS NOT TRUE")
-    evidence = (
-        statements.selectExpr(*turn, "true AS has_sql")
-        .unionByName(candidates, allowMissingColumns=True)
-        .unionByName(carried.selectExpr(*turn, "value AS carried"), allowMissingColumns=True)
+    carried = quoted.where("contains(question, lower(value)) IS NOT TRUE").groupBy(*turn).agg(
+        F.count("*").alias("carried_values"), F.min("value").alias("first_value")
     )
-    checked = evidence.groupBy(*turn).agg(
-        F.bool_or("has_sql").alias("has_sql"),
-        F.count("value").alias("candidates"),
-        F.count("carried").alias("carried_values"),
-        F.min("carried").alias("first_value"),
+    return (
+        follow_ups.join(count_by(candidates, turn, "candidates"), turn, "left")
+        .join(carried, turn, "left")
+        .fillna(0, ["candidates", "carried_values"])
+        .selectExpr("*", "carried_values > 0 AS carried")
     )
-    return checked.where("has_sql").drop("has_sql").selectExpr("*", "carried_values > 0 AS carried")
 
 
 def _history_holders(requests: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from askloom.sizing import broadcast_threshold, estimated_bytes, source_bytes
+from askloom.sizing import broadcast_threshold, estimated_bytes, source_bytes, source_sizes
+from askloom.sources.workspace import stage
 
 ROWS_PER_SLICE = 10_000
 ROWS_PER_TILE_SIDE = 1_000
@@ -44,6 +45,7 @@ def lookup(
         raise ValueError(f"A lookup keeps or drops facts; it cannot be a {how!r} join")
     if _reads_little(facts, dimension) or estimated_bytes(dimension) <= broadcast_threshold(facts):
         return _join(facts, dimension, keys, how, null_safe)
+    facts = _rereadable(facts)
     hot_keys = _hot_keys(facts, keys, rows_per_slice)
     facts, dimension = _slice(facts, dimension, keys, hot_keys, "_slice")
     return _join(facts, dimension, [*keys, "_slice"], how, null_safe).drop("_slice")
@@ -55,6 +57,7 @@ def tiled_join(
     """Inner join for keys that may be hot on either side: each is cut into a grid of tiles."""
     if _reads_little(left, right):
         return left.join(right, list(keys))
+    left, right = _rereadable(left), _rereadable(right)
     hot_left, hot_right = (_hot_keys(side, keys, rows_per_side) for side in (left, right))
     left, right = _slice(left, right, keys, hot_left, "_row")
     right, left = _slice(right, left, keys, hot_right, "_column")
@@ -71,6 +74,14 @@ def _join(
     return left.join(right.withColumnsRenamed(twins), matching, how).drop(*twins.values())
 
 
+def _rereadable(df: DataFrame) -> DataFrame:
+    """A side that is cheap to read twice, once to count its keys and once to join it.
+
+    One that is itself made by joins is staged, or a chain of joins would double its work each time.
+    """
+    return stage(df, "join_side") if len(source_sizes(df)) > 1 else df
+
+
 def _hot_keys(df: DataFrame, keys: Sequence[str], rows_per_slice: int) -> DataFrame:
     """The hashes of the keys that need more than one slice, and how many each gets."""
     counts = df.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
@@ -84,7 +95,8 @@ def _slice(
     spread: DataFrame, copied: DataFrame, keys: Sequence[str], hot_keys: DataFrame, name: str
 ) -> tuple[DataFrame, DataFrame]:
     """Put each row of one side in one slice of its key, and the other side's rows in all."""
-    key_hash = F.xxhash64(*(F.col(key).try_cast(spread.schema[key].dataType) for key in keys))
+    # Equal numbers of different widths hash differently, so both sides take the counted type.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(dict(spread.dtypes)[key]) for key in keys))
     slices = F.coalesce("_slices", F.lit(1))
     row_hash = F.xxhash64(*(f.name for f in spread.schema if isinstance(f.dataType, AtomicType)))
 

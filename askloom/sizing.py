@@ -7,10 +7,15 @@ from pyspark.sql import DataFrame
 _BYTES_PER_CORE = 32 * 2**20
 
 
-def source_bytes(df: DataFrame) -> int:
-    """The size of the largest source that a DataFrame reads. An unknown size counts as huge."""
+def source_sizes(df: DataFrame) -> list[int]:
+    """The bytes of each source that a DataFrame reads. An unknown size counts as huge."""
     sources = df._jdf.queryExecution().analyzed().collectLeaves()
-    return max(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+    return [sources.apply(index).stats().sizeInBytes() for index in range(sources.size())]
+
+
+def source_bytes(df: DataFrame) -> int:
+    """The size of the largest source that a DataFrame reads."""
+    return max(source_sizes(df))
 
 
 def estimated_bytes(df: DataFrame) -> int:

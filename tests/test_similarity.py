@@ -64,7 +64,8 @@ def test_crowds_of_near_copies_are_not_paired_up(spark):
 
 
 @pytest.mark.parametrize("common_from", [12, 1000])
-def test_closest_entry_is_the_same_for_small_and_large_catalogs(spark, monkeypatch, common_from):
+def test_closest_entry_in_small_and_large_catalogs(unaided_spark, monkeypatch, common_from):
+    spark = unaided_spark
     monkeypatch.setattr("askloom.operators.similarity._COMMON", common_from)
     pool = drifting_texts(2, 260, sizes=(2, 5, 9))
     random.Random(3).shuffle(pool)

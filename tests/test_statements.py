@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from functools import partial
 
 import pytest
@@ -15,6 +16,7 @@ from askloom.plans.trees.table import TREES, tree_bindings
 from askloom.sources.snapshots import read_snapshot
 from tests import builders as b
 from tests import odd_rows
+from tests.brute_force import normal_form
 from tests.comparing import connect, tuples
 
 TABLE = f"`{TREES}`"
@@ -93,19 +95,62 @@ def test_questions_are_matched_in_their_own_context(unaided_spark, odd_dir):
     assert (rows[1].sql_query, rows[11].sql_query) == (odd_rows.TOP_SQL, odd_rows.COUNT_SQL)
 
 
+def in_duckdb(sql):
+    """A catalog query in DuckDB's dialect, or None if it is one of the catalog's faulty kinds."""
+    if sql is None or TABLE not in sql or any(word in sql for word in ("DROP", "DELETE", "colour")):
+        return None
+    return sql.replace(TABLE, "trees").replace("RLIKE", "SIMILAR TO")
+
+
+def entries_in_force(request, published, bound):
+    if request["inline_context"] is None:
+        agent = request["agent"]
+        if agent is None:
+            agent = next(iter(bound.get(request["conv_id"]) or []), None)
+        context = published.get(agent)
+    else:
+        try:
+            context = json.loads(request["inline_context"])
+        except json.JSONDecodeError:
+            context = None
+    return (context.get("example_queries") if isinstance(context, dict) else None) or []
+
+
+def test_answers_equal_those_found_one_request_at_a_time(spark, data_dir):
+    database = connect(data_dir)
+    published = dict(database.sql("SELECT name, published_context FROM agents").fetchall())
+    bound = dict(database.sql("SELECT conv_id, b.agents FROM conversation_bindings b").fetchall())
+    expected = {}
+    for request in database.sql("FROM chat_requests").to_arrow_table().to_pylist():
+        wording = normal_form(request["question"])
+        hits = [
+            entry["sql_query"]
+            for entry in entries_in_force(request, published, bound)
+            if wording and wording == normal_form(entry["natural_language_question"])
+        ]
+        if not hits:
+            outcome = ("unmatched", None, None)
+        elif runnable := in_duckdb(hits[0]):
+            outcome = ("answered", hits[0], len(database.sql(runnable).fetchall()))
+        else:
+            outcome = ("rejected", hits[0], None)
+        expected[request["request_id"]] = outcome
+
+    answered = answer_verified_questions(spark, data_dir)
+    assert tuples(answered.drop("result_id")) == [(n, *expected[n]) for n in sorted(expected)]
+    stored = set(tuples(answered.where("status = 'answered'"), "sql_query", "result_id"))
+    assert len(stored) == len(dict(stored)) == len({result_id for _, result_id in stored}) > 1
+
+
 def test_catalog_cells_equal_the_same_sql_in_duckdb(spark, data_dir, out):
     cells = run_verified_queries(spark, data_dir, out)
     database = connect(data_dir)
     catalog = database.sql("SELECT unnest(published_context.example_queries).sql_query FROM agents")
     sqls = {sql for (sql,) in catalog.fetchall() if sql is not None}
-    faulty = {
-        sql
-        for sql in sqls
-        if TABLE not in sql or any(w in sql for w in ("DROP", "DELETE", "colour"))
-    }
+    faulty = {sql for sql in sqls if in_duckdb(sql) is None}
     expected = []
     for sql in sqls - faulty:
-        answer = database.sql(sql.replace(TABLE, "trees").replace("RLIKE", "SIMILAR TO"))
+        answer = database.sql(in_duckdb(sql))
         for row_no, row in enumerate(answer.fetchall()):
             for col_no, (name, cell) in enumerate(zip(answer.columns, row)):
                 values = (cell, None) if isinstance(cell, str) else (None, cell)

@@ -76,6 +76,18 @@ def test_a_batch_that_stopped_after_writing_is_not_written_twice(
     assert spark.read.parquet(f"{out}/rows").count() == result.count()
 
 
+def test_every_logged_job_is_emitted_as_one_of_its_messages(spark, data_dir):
+    mentions = connect(data_dir).sql(
+        """SELECT conv_id, job.job_id, job.project_id, job.location, seq
+        FROM (SELECT *, system_message.data.big_query_job AS job FROM chat_messages)
+        WHERE job.job_id != ''"""
+    )
+    mentions = set(mentions.fetchall())
+    jobs = tuples(queries.stream_distinct_jobs(spark, data_dir))
+    assert set(jobs) <= mentions
+    assert [job[:2] for job in jobs] == sorted({mention[:2] for mention in mentions})
+
+
 def test_an_error_that_arrives_first_and_past_midnight_still_counts(spark, tmp_path, out):
     just_before_midnight = odd_rows.DAY - 10
     data_dir = b.write_tables(
