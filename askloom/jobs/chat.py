@@ -119,10 +119,9 @@ def process_stateful_chats(
     )
     states = activity.conversation_state(activity.state_facts(messages).dropDuplicates(MESSAGE_KEY))
     counts = ["messages", "turns", "matches"]
+    known = published.selectExpr("name AS agent", "true AS agent_found")
     report = (
-        lookup(
-            conversations, published.selectExpr("name AS agent", "true AS agent_found"), ["agent"]
-        )
+        lookup(conversations, known, ["agent"])
         .join(states, "conv_id", "left")
         .fillna({"agent_found": False, **dict.fromkeys(counts, 0)})
         .select("conv_id", "created", "agent", "agent_found", "requests", *counts, "last_question")

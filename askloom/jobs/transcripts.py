@@ -11,7 +11,7 @@ from askloom.operators.history import append_transcript
 from askloom.operators.ordered import running
 from askloom.schemas import MESSAGE_KEY
 from askloom.sources.message_lines import parse_message_lines
-from askloom.sources.snapshots import Output, write_outputs
+from askloom.sources.snapshots import Output, write_outputs, write_snapshot
 from askloom.sources.workspace import stage
 
 FORMS = ("parsed", "verbatim")
@@ -33,6 +33,12 @@ def message_log(messages: DataFrame, form: str) -> Output:
     return Output(messages.dropDuplicates(MESSAGE_KEY), "json")
 
 
+def write_message_log(messages: DataFrame, destination: str, form: str) -> DataFrame:
+    """Create or replace a table with the ``message_log``, and return it as read back."""
+    rows, file_format = message_log(messages, form)
+    return write_snapshot(rows, destination, file_format)
+
+
 def export_replies(messages: DataFrame, output_dir: str) -> dict[str, DataFrame]:
     """Write the replies as ``parsed`` and ``verbatim`` tables, and return both as read back."""
     replies = messages.where(msg.is_reply())

@@ -38,8 +38,7 @@ def lookup(
 
     ``how`` is left, inner, left_semi or left_anti. With ``null_safe``, null keys match each other.
     A dimension within the session's broadcast threshold is left to Spark to broadcast. Beyond it,
-    the facts of a hot key are spread by a hash of their other columns, so these should tell the
-    rows apart.
+    the facts of a hot key are spread over slices, each of which gets the key's dimension rows.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup keeps or drops facts; it cannot be a {how!r} join")
@@ -98,7 +97,9 @@ def _slice(
     # Equal numbers of different widths hash differently, so both sides take the counted type.
     key_hash = F.xxhash64(*(F.col(key).try_cast(dict(spread.dtypes)[key]) for key in keys))
     slices = F.coalesce("_slices", F.lit(1))
-    row_hash = F.xxhash64(*(f.name for f in spread.schema if isinstance(f.dataType, AtomicType)))
+    # The partition id tells copies of one row apart, and a retried task has the same one.
+    plain_columns = [f.name for f in spread.schema if isinstance(f.dataType, AtomicType)]
+    row_hash = F.xxhash64(F.spark_partition_id(), *plain_columns)
 
     def assign(df: DataFrame, slice_no: Column) -> DataFrame:
         marked = df.join(F.broadcast(hot_keys), key_hash == F.col("_key_hash"), "left")

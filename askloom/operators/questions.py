@@ -12,7 +12,8 @@ from askloom.operators.analytics import count_by, top_per_group
 from askloom.operators.graphs import connected_components
 from askloom.operators.joins import lookup
 from askloom.operators.ordered import running
-from askloom.operators.similarity import similarity_links, with_ids
+from askloom.operators.similarity.links import similarity_links
+from askloom.operators.similarity.prefix_filter import with_ids
 from askloom.operators.turns import turn_rows
 from askloom.sources.workspace import stage
 

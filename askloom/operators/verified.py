@@ -11,7 +11,7 @@ from askloom.functions.names import dotted_name, quoted_table_names
 from askloom.functions.text import normalize_question, strip_space, token_similarity, word_tokens
 from askloom.operators.catalog import locate_context
 from askloom.operators.joins import lookup
-from askloom.operators.similarity import best_matches
+from askloom.operators.similarity.nearest import best_matches
 from askloom.operators.statements import bind_tables, checked_query
 from askloom.sources.bindings import Bindings
 

@@ -89,7 +89,7 @@ def keep_latest(
 
 
 def seed(rows: DataFrame, folder: str) -> None:
-    """Give the table of ``keep_latest`` its first rows. After a restart this does nothing."""
+    """Give the table of ``keep_latest`` its first rows. After a restart this writes nothing."""
     write_batch(rows, f"{folder}/rows", batch_id=-1)
 
 

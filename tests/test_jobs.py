@@ -43,7 +43,7 @@ def test_the_export_loses_nothing_and_has_a_line_for_everything(spark, request,
         assert row.line_count == len(row.summary.splitlines()) == lines
 
 
-def test_summaries_show_each_kind_of_message(spark):
+def test_summaries_show_each_kind_of_message(spark, out):
     source = {"id": "ex_0", "title": "Verified:\nIt's tall", "example_query": b.entry("q", "s")}
     expected = [
         (b.ask("How\ttall?"), "[grp 0] QUESTION: How tall?"),
@@ -80,10 +80,9 @@ def test_summaries_show_each_kind_of_message(spark):
         (b.reply(), "[grp 0] <unknown kind: None>"),
     ]
     messages, summaries = zip(*expected)
-    log = transcripts.message_log(
-        b.table(spark, "chat_messages", b.conversation("c", *messages)), "parsed"
-    )
-    assert tuples(log.rows, "seq", "summary") == list(enumerate(summaries))
+    rows = b.table(spark, "chat_messages", b.conversation("c", *messages))
+    log = transcripts.write_message_log(rows, out, "parsed")
+    assert tuples(log, "seq", "summary") == list(enumerate(summaries))
 
 
 def test_bad_lines_are_quarantined_with_their_text(spark, odd_dir, out):

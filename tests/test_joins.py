@@ -48,11 +48,13 @@ def test_tiled_join_equals_the_plain_join(facts):
     )
 
 
-def test_a_hot_key_is_shared_among_tasks(unaided_spark):
+@pytest.mark.parametrize("row_id", ["id", "IF(id < 500000, 0, id)"], ids=["distinct", "copies"])
+def test_a_hot_key_is_shared_among_tasks(unaided_spark, row_id):
     session = unaided_spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    facts = session.range(600_000).selectExpr("id", "IF(id < 500000, 0, id) AS key")
+    rows = session.range(600_000, numPartitions=120)
+    facts = rows.selectExpr(f"{row_id} AS id", "IF(id < 500000, 0, id) AS key")
     joined = joins.lookup(
         facts, session.range(1000).selectExpr("id AS key", "-id AS value"), ["key"]
     )

@@ -9,7 +9,8 @@ import pytest
 
 from askloom.functions.text import word_tokens
 from askloom.operators import verified
-from askloom.operators.similarity import similarity_links, with_ids
+from askloom.operators.similarity.links import similarity_links
+from askloom.operators.similarity.prefix_filter import with_ids
 from askloom.sources.tables import local_table
 from tests import builders as b
 from tests.brute_force import components, similarity
@@ -66,7 +67,7 @@ def test_crowds_of_near_copies_are_not_paired_up(spark):
 @pytest.mark.parametrize("common_from", [12, 1000])
 def test_closest_entry_in_small_and_large_catalogs(unaided_spark, monkeypatch, common_from):
     spark = unaided_spark
-    monkeypatch.setattr("askloom.operators.similarity._COMMON", common_from)
+    monkeypatch.setattr("askloom.operators.similarity.nearest._COMMON", common_from)
     pool = drifting_texts(2, 260, sizes=(2, 5, 9))
     random.Random(3).shuffle(pool)
     catalogs = {"small": [None, *pool[:20], pool[0]], "large": [None, *pool[:150], pool[0]]}
