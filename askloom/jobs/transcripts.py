@@ -54,13 +54,17 @@ def ingest_lines(lines: DataFrame, output_dir: str) -> dict[str, DataFrame]:
     return write_outputs(output_dir, messages=ordered.drop("block"), quarantine=quarantine)
 
 
-def append_lines(stored: DataFrame, lines: DataFrame, output_dir: str) -> DataFrame:
+def append_lines(
+    stored: DataFrame, lines: DataFrame, output_dir: str, only_new: bool = False
+) -> DataFrame:
     """Write and return ``transcripts`` extended by the usable lines; the rest go to ``quarantine``.
 
-    Running again, on the same input or on the job's own output, appends no line twice.
+    Running again, on the same input or on the job's own output, appends no line twice. With
+    ``only_new``, the stored messages are left out, for a log that is too large to write again.
     """
     received, quarantine = _sort_lines(lines)
-    transcripts = append_transcript(stored, received, "line_id")
+    extend = continue_transcripts if only_new else append_transcript
+    transcripts = extend(stored, received, "line_id")
     return write_outputs(output_dir, transcripts=transcripts, quarantine=quarantine)["transcripts"]
 
 

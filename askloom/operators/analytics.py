@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from askloom.functions.columns import ColumnOrName, as_column
+from askloom.functions.columns import ColumnOrName, as_column, unnest
 from askloom.functions.numbers import round_measure, safe_number
 from askloom.functions.text import label_part
 from askloom.operators.joins import lookup
@@ -104,10 +104,12 @@ def top_k(counts: DataFrame, key: str, measure: str, k: int) -> DataFrame:
 
     Each task keeps its own best ``k``, so only those are merged and numbered.
     """
-    ranking = _ranking(key, measure)
-    leaders = counts.orderBy(*ranking).limit(k)
-    place = F.row_number().over(Window.orderBy(*ranking)).cast("bigint")
-    return leaders.select(place.alias("place"), "*")
+    leaders = counts.orderBy(*_ranking(key, measure)).limit(k)
+    rank = F.struct(F.isnull(measure), -F.col(measure), F.isnull(key), key)
+    entry = F.struct(rank, F.struct(*counts.columns).alias("row"))
+    listed = leaders.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    placed = unnest(listed, "entries.row", "position", "row")
+    return placed.selectExpr("position + 1 AS place", "row.*")
 
 
 def top_k_by_count(df: DataFrame, key: str, k: int = 10, name: str = "row_count") -> DataFrame:

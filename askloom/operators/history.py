@@ -11,6 +11,7 @@ from askloom.operators.joins import lookup, tiled_join
 from askloom.operators.ordered import running
 from askloom.operators.turns import turn_rows, with_turns
 from askloom.schemas import MESSAGE_KEY
+from askloom.sizing import spread
 from askloom.sources.workspace import stage
 
 _POSITIONS_PER_BIN = 64
@@ -111,8 +112,11 @@ def compact_history(messages: DataFrame, last_turns: int | None = None) -> DataF
 def continue_transcripts(stored: DataFrame, received: DataFrame, order: str) -> DataFrame:
     """Give received messages the seq values that follow their conversation's stored ones.
 
-    ``order`` is a whole-number column that is unique among the received messages.
+    ``order`` is a whole-number column that is unique among the received messages. If the stored
+    messages have it too, those received before are skipped.
     """
+    if order in stored.columns:
+        received = received.join(stored.select(order).dropna().distinct(), order, "left_anti")
     ends = stored.groupBy("conv_id").agg(F.max("seq").alias("last_seq"))
     counted = running(received, ["conv_id"], order, totals={"arrival_no": F.lit(1)})
     placed = lookup(counted.drop("block"), ends, ["conv_id"])
@@ -123,11 +127,8 @@ def continue_transcripts(stored: DataFrame, received: DataFrame, order: str) ->
 def append_transcript(stored: DataFrame, received: DataFrame, order: str) -> DataFrame:
     """The distinct stored messages, followed in each conversation by the received ones.
 
-    The ``order`` column stays on the appended rows, and messages whose value is already stored are
-    skipped. Appending the same messages to the result therefore changes nothing.
+    The ``order`` column stays on the appended rows, so appending them again changes nothing.
     """
-    if order in stored.columns:
-        received = received.join(stored.select(order).dropna().distinct(), order, "left_anti")
     appended = continue_transcripts(stored, received, order)
     return stored.dropDuplicates(MESSAGE_KEY).unionByName(appended, allowMissingColumns=True)
 
@@ -206,7 +207,8 @@ def _fill_spans(spans: DataFrame, transcript: DataFrame) -> DataFrame:
     covering = spans.selectExpr("*", f"explode(sequence({', '.join(bins)})) AS bin")
     binned = transcript.selectExpr("*", f"position DIV {_POSITIONS_PER_BIN} AS bin")
     return (
-        covering.join(binned, ["conv_id", "bin"])
+        spread(covering, "conv_id", "bin")
+        .join(binned, ["conv_id", "bin"])
         .where("position BETWEEN first_position AND last_position")
         .selectExpr("*", "position - first_position AS payload_no")
     )

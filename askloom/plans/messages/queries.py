@@ -33,13 +33,12 @@ def ingest_message_lines(
 
 
 def append_transcripts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, only_new: bool = False
 ) -> DataFrame:
-    """Extend the stored transcripts with newly received lines, and list every message."""
+    """Extend the stored transcripts with newly received lines, and list the messages written."""
     stored, lines = read_tables(spark, data_dir, "chat_messages", "message_lines")
-    extended = transcripts.append_lines(
-        stored, lines, output_dir or fresh_folder(spark, "appended")
-    )
+    output_dir = output_dir or fresh_folder(spark, "appended")
+    extended = transcripts.append_lines(stored, lines, output_dir, only_new)
     return extended.select("conv_id", "seq", "line_id", "request_id", msg.kind().alias("kind"))
 
 

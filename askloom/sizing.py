@@ -37,6 +37,7 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 
 
 def use_all_cores(df: DataFrame) -> DataFrame:
-    """Deal rows out evenly if the input has too few row groups to occupy the cluster."""
+    """Deal rows out evenly if the input is a few small files, which cannot occupy the cluster."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if source_bytes(df) < cores * _BYTES_PER_CORE else df
+    is_small = source_bytes(df) < cores * _BYTES_PER_CORE
+    return df.repartition(cores) if is_small and len(df.inputFiles()) < cores else df

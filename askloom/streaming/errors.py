@@ -68,10 +68,10 @@ def stream_request_outcomes(
     def update(batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch(batch, ledger_path, batch_id, ["day"])
         ledger = sinks.read_batches(batch.sparkSession, ledger_path, entries.schema)
-        outcomes = _judge(_touched_entries(ledger, batch_id, window), window)
+        outcomes = _outcomes(_touched_entries(ledger, batch_id, window), window)
         sinks.write_batch(outcomes, outcomes_path, batch_id)
 
-    schema = _judge(spark.createDataFrame([], entries.schema), window).schema
+    schema = _outcomes(spark.createDataFrame([], entries.schema), window).schema
     return sinks.LiveTable(
         [sinks.for_each_batch(entries, update, output_dir, interval)],
         lambda: sinks.read_latest(spark, outcomes_path, schema, ["request_id"]),
@@ -93,7 +93,7 @@ def _touched_entries(ledger: DataFrame, batch_id: int, window: timedelta) -> Dat
     return lookup(nearby.drop("batch"), request_ids, ["request_id"], "left_semi")
 
 
-def _judge(entries: DataFrame, window: timedelta) -> DataFrame:
+def _outcomes(entries: DataFrame, window: timedelta) -> DataFrame:
     """The outcomes of ledger entries, among which a request is a row without an origin."""
     distinct = entries.distinct()
     calls = distinct.where("origin IS NULL").select("request_id", "ts")

@@ -1,4 +1,7 @@
-"""Sketches stay within their stated error of exact counts, and the model beats its baseline."""
+"""Sketches stay within their stated error of exact counts, and the model beats its baseline.
+
+The questions and callers here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Questions without a verified query are answered by SQL that means what they ask, or declined."""
+"""Questions without a verified query are answered by SQL that means what they ask, or declined.
+
+The questions here are made up for the tests.
+"""
 
 from __future__ import annotations
 

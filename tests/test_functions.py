@@ -1,4 +1,7 @@
-"""Column expressions against plain Python and known cases."""
+"""Column expressions against plain Python and known cases.
+
+The error texts and the broken JSON here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Histories, summaries and suggestions for conversations of known shape."""
+"""Histories, summaries and suggestions for conversations of known shape.
+
+The chat turns here are made up for the tests.
+"""
 
 from __future__ import annotations
 

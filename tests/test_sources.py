@@ -1,4 +1,7 @@
-"""Stored tables, bindings and working files."""
+"""Stored tables, bindings and working files.
+
+The message lines here, the cut one included, are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Authored SQL runs unchanged if it is a query over bound tables, and has no effect otherwise."""
+"""Authored SQL runs unchanged if it is a query over bound tables, and has no effect otherwise.
+
+The harmful and faulty statements here are made up for the tests.
+"""
 
 from __future__ import annotations
 

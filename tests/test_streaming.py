@@ -1,4 +1,7 @@
-"""A stream's final table does not depend on arrival order, batch cuts, restarts or replays."""
+"""A stream's final table does not depend on arrival order, batch cuts, restarts or replays.
+
+The messages and errors here are made up for the tests.
+"""
 
 from __future__ import annotations
 
