@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from askloom.functions import messages as msg
 from askloom.operators.decoding import describe_messages
-from askloom.operators.history import append_transcript
+from askloom.operators.history import append_transcript, continue_transcripts
 from askloom.operators.ordered import running
 from askloom.schemas import MESSAGE_KEY
 from askloom.sources.message_lines import parse_message_lines
