@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from askloom.functions.json_text import with_json
 from askloom.functions.names import agent_name, conversation_name
 from askloom.operators.joins import lookup
+from askloom.operators.ordered import as_of
 from askloom.schemas import CONTEXT
 
 AGENT_COLUMNS = ("name", "display_name", "description", "published_context")
@@ -135,3 +136,25 @@ def resolve_context(requests: DataFrame, bindings: DataFrame, agents: DataFrame)
         "agent_name",
         "coalesce(inline, published_context) AS context",
     )
+
+
+def context_at_request_time(
+    requests: DataFrame, agents: DataFrame, changes: DataFrame
+) -> DataFrame:
+    """For each distinct request to an agent, the ``context`` that was published when it was made.
+
+    That is the context of the last change submitted by then, named by ``change_id``, or else the
+    stored one. ``agent_existed`` is false if there was neither.
+    """
+    published = valid_changes(changes).selectExpr(
+        "name AS agent", "submitted_at AS ts", "change_id", "published_context AS context"
+    )
+    asked = requests.select("request_id", "agent", "ts").distinct()
+    dated = as_of(asked, published, ["agent"], "change_id")
+    # A stored context is the version with a null change id, so one join finds either.
+    contexts = published.drop("ts").dropDuplicates(["change_id"]).unionByName(
+        agents.selectExpr("name AS agent", "published_context AS context"), allowMissingColumns=True
+    )
+    known = contexts.withColumn("agent_existed", F.lit(True))
+    found = lookup(dated.drop("ts"), known, ["agent", "change_id"], null_safe=True)
+    return found.fillna({"agent_existed": False})

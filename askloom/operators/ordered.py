@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askloom.functions.columns import ColumnOrName, as_column
+from askloom.operators.joins import lookup
 from askloom.sizing import source_bytes
 
 _BLOCK_BITS = (14, 24)
@@ -51,6 +52,23 @@ def running(
     return scanned.withColumns(from_zero).drop("_position")
 
 
+def as_of(facts: DataFrame, versions: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add to each fact the ``value`` of the latest version with its keys, at or before its ``ts``.
+
+    Of several versions at one instant, the highest value counts. Both sides are laid on one
+    timeline and scanned, so facts and versions are never paired up.
+    """
+    instant = [*keys, "ts"]
+    timeline = facts.select(*instant).unionByName(
+        versions.select(*instant, value), allowMissingColumns=True
+    )
+    moments = timeline.groupBy(*instant).agg(
+        F.unix_micros("ts").alias("_micros"), F.max(value).alias(value)
+    )
+    filled = running(moments, keys, "_micros", latest={value: F.col(value)})
+    return lookup(facts, filled.select(*instant, value), instant)
+
+
 def block_of(order: ColumnOrName) -> Column:
     """The block of an order value. A block spans 2^14 consecutive values."""
     return F.shiftright(order, _BLOCK_BITS[0])

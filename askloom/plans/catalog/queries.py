@@ -73,6 +73,19 @@ def resolve_context(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def context_at_request_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The version of its agent's context that was published when each request was made."""
+    requests, *tables = read_tables(spark, data_dir, "chat_requests", "agents", "agent_changes")
+    return catalog.context_at_request_time(verified.to_stored_agents(requests), *tables).select(
+        "request_id",
+        "agent",
+        "agent_existed",
+        "change_id",
+        "context.system_instruction",
+        item_count("context.example_queries").alias("query_count"),
+    )
+
+
 def validate_verified_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fault, if any, that keeps each verified query from matching or running."""
     return verified.validate_catalog(read_table(spark, data_dir, "agents"))

@@ -335,10 +335,11 @@ _AGENTS = [
 _CHANGES = [
     b.change(7, "fresh", b.context(b.entry("Late", "SELECT 2"), instruction="Last.")),
     b.change(3, "fresh", None, display_name=None),
-    b.change(5, "fresh", b.context(), location_id="global"),
+    b.change(5, "fresh", b.context(), location_id="global", submitted_at=b.at(7)),
     b.change(4, "tableless", b.context()),
     b.change(6, "tableless", None),
     b.change(8, "blank", b.context()),
+    b.change(2, "blank", None, submitted_at=b.at(-1)),
     b.change(9, "steady", b.context(b.entry(None, None), instruction="New.")),
     b.change(10, "guide", None, location_id=""),
     b.change(11, "", None),

@@ -6,6 +6,7 @@ import pytest
 
 from askloom.__main__ import main
 from askloom.plans import named_queries
+from askloom.session import fit_shuffles
 from askloom.sources.snapshots import read_snapshot
 from tests.comparing import tuples
 
@@ -27,6 +28,16 @@ def test_the_form_reaches_the_job(spark, odd_dir, out):
     assert "body" in read_snapshot(spark, f"{out}/responses", file_format="json").columns
 
 
+def test_shuffles_grow_with_the_input_unless_they_are_set(spark):
+    setting = "spark.sql.shuffle.partitions"
+    session = spark.newSession()
+    fit_shuffles(session, 2**40)
+    assert session.conf.get(setting) == "8"
+    session.conf.unset(setting)
+    fit_shuffles(session, 2**40)
+    assert session.conf.get(setting) == "8192"
+
+
 @pytest.mark.parametrize(
     "arguments",
     [["no_such_query"], ["top_species"], ["top_species", "--data", "d", "--form", "parsed"]],
