@@ -18,17 +18,16 @@ def stream_publish_agents(
     The state is one row per changed agent, holding its lowest and highest change, so a late or
     replayed change never replaces a newer context.
     """
-    folder = f"{output_dir}/agents"
     unchanged = agents.selectExpr(
         *catalog.AGENT_COLUMNS, "'kept' AS action", "CAST(NULL AS bigint) AS last_change_id"
     )
-    sinks.seed(unchanged, folder)
     merged = sinks.keep_latest(
         catalog.fold_changes(changes),
         ["name"],
-        folder,
+        f"{output_dir}/agents",
         interval,
         finish=lambda folded: catalog.apply_changes(agents, folded, keep_unchanged=False),
+        initial=unchanged,
     )
     invalid = sinks.append_rows(
         catalog.invalid_changes(changes), f"{output_dir}/invalid_changes", interval

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from askloom.functions.times import utc_day, utc_hour
 from askloom.operators.joins import lookup
 from askloom.operators.outcomes import attach_outcomes, error_facts
-from askloom.streaming import sinks
+from askloom.streaming import batches, sinks
 from askloom.streaming.repeats import FORGET_AFTER, first_seen
 
 ERROR_WINDOW = timedelta(seconds=300)
@@ -58,24 +58,22 @@ def stream_request_outcomes(
     and corrected if an error follows.
     """
     spark = requests.sparkSession
-    ledger_path, outcomes_path = f"{output_dir}/ledger", f"{output_dir}/rows"
+    ledger_path = f"{output_dir}/ledger"
     entries = (
         requests.select("request_id", "ts")
         .unionByName(error_facts(errors), allowMissingColumns=True)
         .withColumn("day", utc_day("ts"))
     )
+    schema = _outcomes(spark.createDataFrame([], entries.schema), window).schema
+    table = batches.LatestRows(spark, output_dir, schema, ["request_id"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch, ledger_path, batch_id, ["day"])
-        ledger = sinks.read_batches(batch.sparkSession, ledger_path, entries.schema)
-        outcomes = _outcomes(_touched_entries(ledger, batch_id, window), window)
-        sinks.write_batch(outcomes, outcomes_path, batch_id)
+        batches.write_batch(batch, ledger_path, batch_id, ["day"])
+        ledger = batches.read_batches(spark, ledger_path, entries.schema)
+        table.update(_outcomes(_touched_entries(ledger, batch_id, window), window), batch_id)
 
-    schema = _outcomes(spark.createDataFrame([], entries.schema), window).schema
-    return sinks.LiveTable(
-        [sinks.for_each_batch(entries, update, output_dir, interval)],
-        lambda: sinks.read_latest(spark, outcomes_path, schema, ["request_id"]),
-    )
+    query = sinks.for_each_batch(entries, update, output_dir, interval)
+    return sinks.LiveTable([query], table.read)
 
 
 def _touched_entries(ledger: DataFrame, batch_id: int, window: timedelta) -> DataFrame:

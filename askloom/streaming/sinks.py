@@ -8,13 +8,10 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
-from askloom.sources.folders import Folder
-from askloom.sources.snapshots import COMMIT_MARKER
 from askloom.sources.workspace import is_local
+from askloom.streaming.batches import LatestRows
 
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -56,9 +53,8 @@ def append_rows(stream: DataFrame, folder: str, interval: str | None = None) ->
     Without an ``interval``, such as ``"1 minute"``, the query takes what is there and stops.
     """
     spark, path = stream.sparkSession, f"{folder}/rows"
-    query = _start(
-        spark, stream.writeStream.format("parquet").option("path", path), folder, interval
-    )
+    writer = stream.writeStream.format("parquet").option("path", path)
+    query = _start(spark, writer, folder, interval)
     return LiveTable([query], lambda: spark.read.schema(stream.schema).parquet(path))
 
 
@@ -69,28 +65,26 @@ def keep_latest(
     interval: str | None = None,
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     cache: bool = False,
+    initial: DataFrame | None = None,
 ) -> LiveTable:
     """Keep a table with the latest row for each key. A batch writes only the rows that it changed.
 
     ``finish`` is a batch transformation to apply to those rows first. If it reads them more than
-    once, ``cache`` keeps the stream's state from being updated each time.
+    once, ``cache`` keeps the stream's state from being updated each time. ``initial`` are the rows
+    that the table has before the first batch.
     """
-    spark, path = stream.sparkSession, f"{folder}/rows"
-    schema = finish(spark.createDataFrame([], stream.schema)).schema
+    spark = stream.sparkSession
+    table = LatestRows(spark, folder, finish(spark.createDataFrame([], stream.schema)).schema, keys)
+    if initial is not None:
+        table.update(initial, batch_id=-1)
 
-    def write(changed: DataFrame, batch_id: int) -> None:
+    def update(changed: DataFrame, batch_id: int) -> None:
         try:
-            write_batch(finish(changed.persist() if cache else changed), path, batch_id)
+            table.update(finish(changed.persist() if cache else changed), batch_id)
         finally:
             changed.unpersist()
 
-    query = for_each_batch(stream, write, folder, interval)
-    return LiveTable([query], lambda: read_latest(spark, path, schema, keys))
-
-
-def seed(rows: DataFrame, folder: str) -> None:
-    """Give the table of ``keep_latest`` its first rows. After a restart this writes nothing."""
-    write_batch(rows, f"{folder}/rows", batch_id=-1)
+    return LiveTable([for_each_batch(stream, update, folder, interval)], table.read)
 
 
 def for_each_batch(
@@ -101,35 +95,6 @@ def for_each_batch(
     return _start(stream.sparkSession, writer, folder, interval)
 
 
-def write_batch(
-    rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()
-) -> None:
-    """Write a batch's rows under its number, unless an earlier attempt already committed them."""
-    target = f"{path}/batch={batch_id}"
-    if Folder(rows.sparkSession, target).is_committed():
-        # The rows are still computed, because that is what moves the stream's state forward.
-        rows.write.format("noop").mode("append").save()
-    else:
-        rows.write.options(**COMMIT_MARKER).parquet(target, "append", list(partition_by))
-
-
-def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The rows of all batches so far, with their ``batch`` number."""
-    Folder(spark, path).create()
-    return spark.read.schema(StructType(list(schema)).add("batch", "long")).parquet(path)
-
-
-def read_latest(
-    spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]
-) -> DataFrame:
-    """For each key, the row from the last batch that wrote one."""
-    values = F.struct(*(name for name in schema.names if name not in keys))
-    latest = read_batches(spark, path, schema).groupBy(*keys).agg(
-        F.max_by(values, "batch").alias("row")
-    )
-    return latest.select(*keys, "row.*")
-
-
 def _start(
     spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None
 ) -> StreamingQuery:

@@ -17,7 +17,7 @@ from askloom.plans.expected import expected_sql
 from askloom.plans.streams import queries
 from askloom.sources.snapshots import read_snapshot
 from askloom.sources.tables import stream_table
-from askloom.streaming import messages, sinks, tasks
+from askloom.streaming import batches, messages, tasks
 from tests import builders as b
 from tests import odd_rows
 from tests.comparing import assert_same_rows, connect, tuples
@@ -64,7 +64,7 @@ def test_each_job_is_emitted_once_over_a_restart(spark, tmp_path, out):
 def test_a_batch_that_stopped_after_writing_is_not_written_twice(
     spark, odd_dir, out, monkeypatch, name
 ):
-    write_batch = sinks.write_batch
+    write_batch = batches.write_batch
 
     def write_then_stop(rows, path, *arguments):
         write_batch(rows, path, *arguments)
@@ -72,7 +72,7 @@ def test_a_batch_that_stopped_after_writing_is_not_written_twice(
             raise RuntimeError("stopped before the commit")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(sinks, "write_batch", write_then_stop)
+        patch.setattr(batches, "write_batch", write_then_stop)
         STREAMS[name](spark, odd_dir, out)
     result = STREAMS[name](spark, odd_dir, out)
     assert_matches_sql(result, name, odd_dir)
@@ -132,6 +132,18 @@ def test_a_running_query_with_bounded_state_keeps_late_and_untimed_jobs(spark, t
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_reader_needs_only_the_last_merge_and_later_batches(spark, out, monkeypatch):
+    monkeypatch.setattr(batches, "MERGE_EVERY", 2)
+    updates = [spark.range(n, n + 2).selectExpr("id", f"{n} AS version") for n in range(6)]
+    table = batches.LatestRows(spark, out, updates[0].schema, ["id"])
+    assert table.read().isEmpty()
+    for batch_id, rows in enumerate(updates):
+        table.update(rows, batch_id)
+    assert tuples(table.read()) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 5), (6, 5)]
+    folders = {Path(file).parts[-3:-1] for file in table.read().inputFiles()}
+    assert folders == {("merged", "batch=4"), ("rows", "batch=5")}
+
+
 def test_a_missing_log_is_an_error_and_not_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         queries.stream_decode(spark, str(tmp_path))
