@@ -4,56 +4,50 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from askloom.functions import messages as msg
 from askloom.functions.columns import ColumnOrName, item_count
-from askloom.functions.text import collapse_space, fill_in, preview_text
+from askloom.functions.text import fill_in, preview_text
 
-# What follows the head of a summary, by the message's label, and the lines that may come below it.
+# What follows the head of a summary, by the reply's kind and sub-kind, and the lines below it.
 _LAYOUTS = {
-    "QUESTION": ": {question}",
-    "TEXT/FOLLOWUP_QUESTIONS": " ({parts} part(s)):{suggestions}",
-    "TEXT/%": " ({parts} part(s)): {preview}",
-    "DATA/query": ": datasources=[{tables}]",
-    "DATA/generated_sql": ": {preview}",
-    "DATA/matched_query": ": NLQ={name} sql={quoted_preview}",
-    "DATA/big_query_job": ": job_id={job_id} location={location}",
-    "DATA/result": ": name={name} rows={rows} cols=[{columns}]",
-    "CHART/query": ": data_result_name={name}",
-    "CHART/result": ": mark={mark} title={quoted_preview} image_bytes={image_bytes}",
-    "ERROR": ": {preview}",
+    ("text", "FOLLOWUP_QUESTIONS"): " ({parts} part(s)):{suggestions}",
+    ("text", None): " ({parts} part(s)): {text}",
+    ("data", "query"): ": datasources=[{tables}]",
+    ("data", "generated_sql"): ": {generated_sql}",
+    ("data", "matched_query"): ": NLQ={matched_question} sql={matched_sql}",
+    ("data", "big_query_job"): ": job_id={job_id} location={location}",
+    ("data", "result"): ": name={result_name} rows={rows} cols=[{columns}]",
+    ("chart", "query"): ": data_result_name={charted_name}",
+    ("chart", "result"): ": mark={mark} title={title} image_bytes={image_bytes}",
+    ("error", None): ": {error}",
 }
+_QUESTION = ": {text}"
 _SUGGESTION_LINE = "\n    - {text}"
 _SOURCE_LINE = "\n    ↳ citation: id={id} source_type={source_type} title={title}"
 _ANCHOR_LINE = "\n    ↳ anchor: bytes[{start}:{end}] -> [{ids}]"
 
-_LABEL = """CASE
-    WHEN kind = 'user' THEN 'QUESTION'
-    WHEN kind = 'unknown' THEN '<unknown kind: None>'
-    WHEN kind IN ('error', 'example_queries') THEN upper(kind)
-    ELSE upper(kind) || '/' || coalesce(sub_kind, 'None') END"""
 
+def head() -> Column:
+    """The start of a message's summary: its group and its label, as in ``[grp 0] DATA/result``."""
+    stems = {kind: f"'{kind.upper()}/'" for kind in ("text", "data", "schema", "chart", "analysis")}
+    label = F.coalesce(
+        F.concat(msg.by_kind(**stems), F.coalesce(msg.sub_kind(), F.lit("None"))),
+        msg.by_kind(user="'QUESTION'", error="'ERROR'", example_queries="'EXAMPLE_QUERIES'"),
+        F.lit("<unknown kind: None>"),
+    )
+    return fill_in("[grp {id}] {label}", id=F.zeroifnull("system_message.group_id"), label=label)
 
-def with_summaries(messages: DataFrame) -> DataFrame:
-    """Add each message's ``head``, such as ``[grp 0] DATA/result``, and its whole ``summary``.
 
-    The summary has one line, and one more per suggested question, citation source and anchor.
-    """
-    decoded = messages.withColumns(
-        {"kind": msg.kind(), "sub_kind": msg.sub_kind(), "preview": msg.preview()}
-    )
-    labelled = decoded.selectExpr("*", f"{_LABEL} AS label").selectExpr(
-        "*", "'[grp ' || coalesce(system_message.group_id, 0) || '] ' || label AS head"
-    )
+def details() -> Column:
+    """What follows the head, with one more line per suggestion, citation source and anchor."""
     values = _or_none(_values())
-    details = [
-        F.when(F.expr(f"label LIKE '{label}'"), fill_in(layout, **values))
-        for label, layout in _LAYOUTS.items()
-    ]
-    summary = F.concat_ws("", "head", F.coalesce(*details), _citation_lines())
-    return labelled.select(*messages.columns, "head", summary.alias("summary"))
+    first_line = F.when(msg.is_question(), _line(_QUESTION, text=preview_text("user_message.text")))
+    for kinds, layout in _LAYOUTS.items():
+        first_line = first_line.when(msg.is_reply(*kinds), fill_in(layout, **values))
+    return F.concat_ws("", first_line, _citation_lines())
 
 
 def _values() -> dict[str, Column]:
@@ -61,20 +55,25 @@ def _values() -> dict[str, Column]:
         f"{msg.TEXT}.parts", lambda part: _line(_SUGGESTION_LINE, text=preview_text(part))
     )
     columns = f"transform({msg.RESULT}.schema.fields, f -> concat_ws(':', f.name, f.type_))"
+    chart = f"{msg.CHART}.result.vega_config"
     return {
-        "question": preview_text("user_message.text"),
-        "preview": F.col("preview"),
-        "quoted_preview": _quoted("preview"),
         "parts": item_count(f"{msg.TEXT}.parts").cast("string"),
         "suggestions": F.concat_ws("", suggestions),
+        "text": preview_text(msg.joined_parts(" | ")),
         "tables": _listed(msg.datasource_names()),
-        "name": _quoted(msg.name()),
-        "job_id": collapse_space(f"{msg.JOB}.job_id"),
-        "location": collapse_space(f"{msg.JOB}.location"),
+        "generated_sql": preview_text(f"{msg.DATA}.generated_sql"),
+        "matched_question": _quoted(f"{msg.MATCH}.natural_language_question"),
+        "matched_sql": _quoted(f"{msg.MATCH}.sql_query"),
+        "job_id": preview_text(f"{msg.JOB}.job_id"),
+        "location": preview_text(f"{msg.JOB}.location"),
+        "result_name": _quoted(f"{msg.RESULT}.name"),
         "rows": msg.result_rows().cast("string"),
         "columns": _listed(F.expr(columns)),
-        "mark": _quoted(F.get_json_object(f"{msg.CHART}.result.vega_config", "$.mark")),
+        "charted_name": _quoted(f"{msg.CHART}.query.data_result_name"),
+        "mark": _quoted(F.get_json_object(chart, "$.mark")),
+        "title": _quoted(F.get_json_object(chart, "$.title")),
         "image_bytes": F.expr(f"string(zeroifnull(length({msg.CHART}.result.image.data)))"),
+        "error": preview_text(msg.ERROR_TEXT),
     }
 
 
@@ -84,7 +83,7 @@ def _citation_lines() -> Column:
             _SOURCE_LINE,
             id=_quoted(source["id"]),
             source_type=_quoted(msg.source_type(source)),
-            title=_quoted(preview_text(source["title"])),
+            title=_quoted(source["title"]),
         )
 
     def anchor_line(anchor: Column) -> Column:
@@ -107,9 +106,9 @@ def _line(layout: str, **texts: Column) -> Column:
 
 
 def _quoted(text: ColumnOrName) -> Column:
-    """A text on one line in quotes, double ones if it has an apostrophe."""
+    """A preview in quotes, double ones if the text has an apostrophe."""
     quote = F.when(F.contains(text, F.lit("'")), '"').otherwise("'")
-    return F.concat(quote, collapse_space(text), quote)
+    return F.concat(quote, preview_text(text), quote)
 
 
 def _listed(texts: Column) -> Column:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askloom.functions import messages as msg
+from askloom.functions import summaries
 from askloom.functions.columns import compiled_apart, item_count
 from askloom.functions.parts import describe_part, preview_data
-from askloom.functions.summaries import with_summaries
 from askloom.functions.text import preview_text
 from askloom.operators.joins import lookup
 from askloom.schemas import MESSAGE_KEY
@@ -83,9 +83,15 @@ def summarize_messages(messages: DataFrame) -> DataFrame:
 
 def describe_messages(messages: DataFrame) -> DataFrame:
     """A readable ``summary`` of each distinct message, with its ``head`` and ``line_count``."""
-    described = with_summaries(messages).select(*MESSAGE_KEY, "request_id", "head", "summary")
-    line_count = F.expr("octet_length(summary) - octet_length(replace(summary, chr(10))) + 1L")
-    return described.distinct().withColumn("line_count", line_count)
+    halves = (summaries.head().alias("head"), summaries.details().alias("details"))
+    described = messages.select(*MESSAGE_KEY, "request_id", *halves).distinct()
+    return described.selectExpr(
+        *MESSAGE_KEY,
+        "request_id",
+        "head",
+        "head || details AS summary",
+        "CAST(array_size(split(details, chr(10))) AS bigint) AS line_count",
+    )
 
 
 def split_envelopes(responses: DataFrame) -> DataFrame:

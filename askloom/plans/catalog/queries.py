@@ -10,6 +10,7 @@ from askloom.jobs import answers
 from askloom.jobs import catalog as catalog_jobs
 from askloom.operators import catalog, verified
 from askloom.plans.trees.table import tree_bindings
+from askloom.sources.bindings import Bindings
 from askloom.sources.tables import read_table, read_tables
 from askloom.sources.workspace import fresh_folder
 
@@ -92,12 +93,19 @@ def validate_verified_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_verified_queries(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    bindings: Bindings | None = None,
 ) -> DataFrame:
-    """Run every verified query that reads the tree table, and return all answers cell by cell."""
+    """Run every verified query whose tables are bound, and return all answers cell by cell.
+
+    ``bindings`` are the tables that the SQL may read; by default, the tree table alone.
+    """
     agents = read_table(spark, data_dir, "agents")
     output_dir = output_dir or fresh_folder(spark, "catalog_run")
-    return answers.run_catalog(agents, tree_bindings(data_dir), output_dir)
+    bindings = tree_bindings(data_dir) if bindings is None else bindings
+    return answers.run_catalog(agents, bindings, output_dir)
 
 
 def verified_query_usage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,18 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from askloom.jobs import answers, training
 from askloom.operators import estimates, questions, verified
 from askloom.plans.trees.table import TREE_GUIDE, tree_bindings
+from askloom.sources.bindings import Bindings
 from askloom.sources.tables import read_table, read_tables
 from askloom.sources.workspace import fresh_folder
 
 
 def answer_verified_questions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    bindings: Bindings | None = None,
 ) -> DataFrame:
-    """Answer every request whose question has a verified query, and store the results."""
+    """Answer every request whose question has a verified query, and store the results.
+
+    ``bindings`` are the tables that the SQL may read; by default, the tree table alone.
+    """
     tables = read_tables(spark, data_dir, "chat_requests", "agents", "conversation_bindings")
     output_dir = output_dir or fresh_folder(spark, "verified_answers")
-    answered = answers.answer_verified_questions(*tables, tree_bindings(data_dir), output_dir)
-    return answered.drop("reason")
+    bindings = tree_bindings(data_dir) if bindings is None else bindings
+    return answers.answer_verified_questions(*tables, bindings, output_dir).drop("reason")
 
 
 def answer_free_form_questions(

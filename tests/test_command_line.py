@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from askloom.__main__ import main
@@ -28,6 +30,14 @@ def test_the_form_reaches_the_job(spark, odd_dir, out):
     assert "body" in read_snapshot(spark, f"{out}/responses", file_format="json").columns
 
 
+def test_other_tables_can_be_bound(spark, odd_dir, tmp_path, out):
+    spark.sql("SELECT 7 AS a").write.parquet(str(tmp_path / "other"))
+    bindings = json.dumps({"x.y.z": str(tmp_path / "other")})
+    options = ["--data", odd_dir, "--output", out, "--set", f"bindings={bindings}"]
+    main(["run_verified_queries", *options])
+    assert tuples(read_snapshot(spark, f"{out}/cells"), "column_name", "number_value") == [("a", 7)]
+
+
 def test_shuffles_grow_with_the_input_unless_they_are_set(spark):
     setting = "spark.sql.shuffle.partitions"
     session = spark.newSession()
