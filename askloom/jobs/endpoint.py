@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askloom.functions.identity import with_identity
+from askloom.functions.text import fill_in
 from askloom.operators.decoding import compact_events
 from askloom.operators.ordered import block_of, joined_in_order
-from askloom.sources.snapshots import write_snapshot
+from askloom.sources.snapshots import Output, write_outputs
+from askloom.sources.workspace import stage
 
 # What the endpoint asks when a request brings no question.
 DEFAULT_QUESTION = "Which species of tree is most prevalent?"
@@ -20,25 +22,32 @@ REFUSALS = {
     "no_target": (400, "Impersonation needs a target account."),
 }
 
-_EVENTS = """array<struct<
-    type: string, preview: string, job_id: string, location: string, name: string, rows: bigint>>"""
-
 
 def rebuild_responses(
     requests: DataFrame, errors: DataFrame, messages: DataFrame, output_dir: str
 ) -> DataFrame:
-    """Write and return one JSON document in ``responses`` for each request to a hosted service.
+    """Write a JSON line to ``responses`` for each hosted request, and return their ``report``.
 
     Settings are checked first and the identity second. An exception gives status 502 and its
     ``error``, and discards the replies that came before it. Only status 200 has ``events``.
     """
     calls = _with_status(requests.where("service IS NOT NULL"), errors)
-    events = _listed(compact_events(messages, calls.where("http_status = 200")))
-    listed = F.from_json(F.expr("'[' || coalesce(events, '') || ']'"), _EVENTS)
-    responses = calls.join(events, "request_id", "left").withColumn(
-        "events", F.when(F.col("http_status") == 200, listed)
+    served = F.col("http_status") == 200
+    events = _listed(compact_events(messages, calls.where(served)))
+    complete = calls.join(events, "request_id", "left").fillna(
+        {"event_count": 0, "event_types": "", "events": ""}
+    )
+    responses = stage(complete, "responses")
+    report = responses.select(
+        "request_id",
+        "question",
+        "identity_mode",
+        "http_status",
+        F.expr("IF(http_status = 502, error, NULL) AS error_text"),
+        *(F.when(served, F.col(name)).alias(name) for name in ("event_count", "event_types")),
     )
-    return write_snapshot(responses, f"{output_dir}/responses", "json")
+    documents = Output(responses.select(_document(calls.columns, served)), "text")
+    return write_outputs(output_dir, report=report, responses=documents)["report"]
 
 
 def _with_status(requests: DataFrame, errors: DataFrame) -> DataFrame:
@@ -67,10 +76,28 @@ def _verdict(status: Column, error: Column) -> Column:
 
 
 def _listed(events: DataFrame) -> DataFrame:
-    """Each request's events in order, as JSON objects joined by commas."""
-    documents = events.withColumn("event", F.to_json("event"))
-    pieces = documents.groupBy("request_id", "conv_id", block_of("seq").alias("block")).agg(
-        joined_in_order("event", ["seq"], ",").alias("events")
+    """Each request's events in order: their number, and their types and JSON joined by commas."""
+
+    def joined(order: list[str]) -> list[Column]:
+        texts = (
+            joined_in_order(name, order, ",").alias(name) for name in ("event_types", "events")
+        )
+        return [F.sum("event_count").alias("event_count"), *texts]
+
+    singles = events.withColumns(
+        {
+            "event_count": F.lit(1),
+            "event_types": F.expr("coalesce(event.type, 'None')"),
+            "events": F.to_json("event"),
+            "block": block_of("seq"),
+        }
     )
-    whole = joined_in_order("events", ["conv_id", "block"], ",").alias("events")
-    return pieces.groupBy("request_id").agg(whole)
+    pieces = singles.groupBy("request_id", "conv_id", "block").agg(*joined(["seq"]))
+    return pieces.groupBy("request_id").agg(*joined(["conv_id", "block"]))
+
+
+def _document(members: list[str], served: Column) -> Column:
+    """A response as JSON. Its events are JSON already, so they are spliced in and not parsed."""
+    plain = F.to_json(F.struct(*members))
+    opened = F.left(plain, F.length(plain) - 1)
+    return F.when(served, fill_in('{opened},"events":[{events}]}}', opened=opened)).otherwise(plain)

@@ -17,6 +17,8 @@ from askloom.functions.text import label_part
 from askloom.operators.joins import lookup
 from askloom.sources.bindings import quoted, wire_type
 
+MAX_BROADCAST_LEADERS = 10_000
+
 
 def project_columns(df: DataFrame, columns: Mapping[str, ColumnOrName]) -> DataFrame:
     """Select columns or expressions under new names."""
@@ -156,13 +158,14 @@ def drill_down_chain(
 
     Null never leads, nor does a placeholder at the first level. The result has the levels, a count
     ``<level>_rows`` for each but the last, and the numeric profile of ``measure``. Each level scans
-    only its own columns, narrowed by a broadcast of the at most ``top ** depth`` leaders so far.
+    only its own columns, narrowed to the leaders so far.
     """
-    named = exclude_placeholders(df, levels[0], placeholders)
+    used = df.select(*dict.fromkeys([*levels, measure]))
+    named = exclude_placeholders(used, levels[0], placeholders)
     leaders, counted = None, []
     for depth, level in enumerate(levels):
         parents = list(levels[:depth])
-        rows = named if leaders is None else named.join(F.broadcast(leaders), parents)
+        rows = named if leaders is None else _within(named, leaders, parents, top**depth)
         rows = rows.where(F.col(level).isNotNull())
         keys = [*parents, *counted, level]
         if depth == len(levels) - 1:
@@ -178,5 +181,11 @@ def drill_down_chain(
     return leaders
 
 
+def _within(df: DataFrame, leaders: DataFrame, keys: list[str], most_leaders: int) -> DataFrame:
+    if most_leaders <= MAX_BROADCAST_LEADERS:
+        return df.join(F.broadcast(leaders), keys)
+    return lookup(df, leaders, keys, "inner")
+
+
 def _ranking(key: str, measure: str) -> list[Column]:
     return [F.desc(measure), F.asc_nulls_last(key)]

@@ -37,13 +37,16 @@ def lookup(
     """Join many facts to a dimension that has one row, or a few, per key.
 
     ``how`` is left, inner, left_semi or left_anti. With ``null_safe``, null keys match each other.
-    A dimension within the session's broadcast threshold is left to Spark to broadcast. Beyond it,
-    the facts of a hot key are spread over slices, each of which gets the key's dimension rows.
+    A dimension whose size is within the session's threshold is broadcast. Beyond it, the facts of a
+    hot key are spread over slices, each of which gets the key's dimension rows.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup keeps or drops facts; it cannot be a {how!r} join")
-    if _reads_little(facts, dimension) or estimated_bytes(dimension) <= broadcast_threshold(facts):
+    if _reads_little(facts, dimension):
         return _join(facts, dimension, keys, how, null_safe)
+    if estimated_bytes(dimension) <= broadcast_threshold(facts):
+        # Within a larger plan Spark may estimate otherwise, and would then shuffle unsliced.
+        return _join(facts, F.broadcast(dimension), keys, how, null_safe)
     facts = _rereadable(facts)
     hot_keys = _hot_keys(facts, keys, rows_per_slice)
     facts, dimension = _slice(facts, dimension, keys, hot_keys, "_slice")

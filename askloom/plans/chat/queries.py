@@ -49,13 +49,4 @@ def ask_endpoint_job(
 ) -> DataFrame:
     """Rebuild the hosted endpoint's response to every request: its events, or its error."""
     tables = read_tables(spark, data_dir, "chat_requests", "request_errors", "chat_messages")
-    responses = endpoint.rebuild_responses(*tables, output_dir or fresh_folder(spark, "endpoint"))
-    return responses.selectExpr(
-        "request_id",
-        "question",
-        "identity_mode",
-        "http_status",
-        "IF(http_status = 502, error, NULL) AS error_text",
-        "CAST(array_size(events) AS bigint) AS event_count",
-        "array_join(events.type, ',', 'None') AS event_types",
-    )
+    return endpoint.rebuild_responses(*tables, output_dir or fresh_folder(spark, "endpoint"))

@@ -36,8 +36,7 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def use_all_cores(df: DataFrame) -> DataFrame:
-    """Deal rows out evenly if the input is a few small files, which cannot occupy the cluster."""
+def leaves_cores_idle(df: DataFrame) -> bool:
+    """Whether the input is a few small files, whose row groups cannot occupy the cluster."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    is_small = source_bytes(df) < cores * _BYTES_PER_CORE
-    return df.repartition(cores) if is_small and len(df.inputFiles()) < cores else df
+    return source_bytes(df) < cores * _BYTES_PER_CORE and len(df.inputFiles()) < cores

@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from askloom.schemas import TABLES
-from askloom.sizing import use_all_cores
+from askloom.sizing import leaves_cores_idle
 from askloom.sources.folders import Folder
 
 MAX_BYTES_PER_BATCH = 64 * 2**30
@@ -26,8 +26,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A whole table. Its schema is declared, so no file is opened until a query runs."""
-    table = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
-    return use_all_cores(table) if name in _COSTLY_TO_PARSE else table
+    return _balanced(_files(spark, data_dir, name), data_dir, name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -43,8 +42,8 @@ def stream_table(
         raise FileNotFoundError(f"No table {name} in {data_dir}")
     # The file source refuses the path of a single file, but takes a pattern that matches it.
     pattern = table_path(data_dir, "{" + name + "}")
-    reader = spark.readStream.schema(TABLES[name])
-    return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(pattern)
+    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", max_bytes_per_batch)
+    return _balanced(reader.parquet(pattern), data_dir, name)
 
 
 def local_table(
@@ -53,3 +52,16 @@ def local_table(
     """A few rows given in Python, with null for missing fields. No Python worker is started."""
     fields = StructType.fromDDL(schema)
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(fields)), fields)
+
+
+def _files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def _balanced(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Deal costly rows out evenly if their files alone would leave cores idle."""
+    spark = rows.sparkSession
+    if name not in _COSTLY_TO_PARSE:
+        return rows
+    idle = leaves_cores_idle(_files(spark, data_dir, name) if rows.isStreaming else rows)
+    return rows.repartition(spark.sparkContext.defaultParallelism) if idle else rows

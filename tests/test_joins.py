@@ -62,6 +62,14 @@ def test_a_hot_key_is_shared_among_tasks(unaided_spark, row_id):
     assert sum(sizes) == 600_000 and max(sizes) < 180_000
 
 
+def test_a_side_found_small_is_broadcast_whatever_spark_estimates_later(spark, capsys):
+    session = spark.newSession()
+    joined = joins.lookup(session.range(10**9), session.range(10).selectExpr("id", "-id"), ["id"])
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    joined.explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+
+
 def test_a_lookup_cannot_keep_dimension_rows(facts, dimension):
     with pytest.raises(ValueError, match="full"):
         joins.lookup(facts, dimension, ["key"], "full")
