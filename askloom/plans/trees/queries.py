@@ -50,7 +50,7 @@ def caretakers_of_listed_species(
 
 
 def caretaker_shares_of_top_species(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Each caretaker's share of each of the most frequent species, from one scan."""
+    """Each caretaker's share of each of the most frequent species."""
     pairs = _pair_counts(_trees(spark, data_dir))
     totals = pairs.groupBy("species").agg(F.sum("tree_count").alias("trees"))
     leading = analytics.drill_down(
