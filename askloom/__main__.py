@@ -5,7 +5,9 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import DataFrame
 
 from askloom.jobs.transcripts import FORMS
 from askloom.plans import named_queries
@@ -14,9 +16,12 @@ from askloom.sources.folders import Folder
 from askloom.sources.snapshots import write_snapshot
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one named query, or list them all."""
-    queries = named_queries()
+def main(
+    arguments: Sequence[str] | None = None,
+    queries: Mapping[str, Callable[..., DataFrame]] | None = None,
+) -> None:
+    """Run one of the given queries, or list them all. By default they are the named queries."""
+    queries = queries or named_queries()
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.query is None:

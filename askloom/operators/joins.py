@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from askloom.sizing import broadcast_threshold, estimated_bytes, source_bytes, source_sizes
-from askloom.sources.workspace import stage
+from askloom.sources.workspace import stage, stage_and_measure
 
 ROWS_PER_SLICE = 10_000
 ROWS_PER_TILE_SIDE = 1_000
@@ -23,6 +23,7 @@ ROWS_PER_TILE_SIDE = 1_000
 # beyond it holds under a ten-thousandth of the rows and joins unsliced.
 MAX_HOT_KEYS = 10_000
 MAX_SLICES = 65_536
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def lookup(
@@ -32,13 +33,16 @@ def lookup(
     how: str = "left",
     *,
     null_safe: bool = False,
+    counts: str | None = None,
     rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """Join many facts to a dimension that has one row, or a few, per key.
 
     ``how`` is left, inner, left_semi or left_anti. With ``null_safe``, null keys match each other.
     A dimension whose size is within the session's threshold is broadcast. Beyond it, the facts of a
-    hot key are spread over slices, each of which gets the key's dimension rows.
+    hot key are spread over slices, each of which gets the key's dimension rows. If the dimension
+    has one row per key with the number of its facts, name that column in ``counts``, and the facts
+    are read only once.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup keeps or drops facts; it cannot be a {how!r} join")
@@ -47,8 +51,12 @@ def lookup(
     if estimated_bytes(dimension) <= broadcast_threshold(facts):
         # Within a larger plan Spark may estimate otherwise, and would then shuffle unsliced.
         return _join(facts, F.broadcast(dimension), keys, how, null_safe)
-    facts = _rereadable(facts)
-    hot_keys = _hot_keys(facts, keys, rows_per_slice)
+    if counts:
+        counted = dimension.select(_key_hash(facts, keys), F.col(counts).alias("count"))
+        hot_keys = _hottest(counted, rows_per_slice)
+    else:
+        facts = _rereadable(facts)
+        hot_keys = _hot_keys(facts, keys, rows_per_slice)
     facts, dimension = _slice(facts, dimension, keys, hot_keys, "_slice")
     return _join(facts, dimension, [*keys, "_slice"], how, null_safe).drop("_slice")
 
@@ -66,6 +74,16 @@ def tiled_join(
     return left.join(right, [*keys, "_row", "_column"]).drop("_row", "_column")
 
 
+def join_few(rows: DataFrame, few: DataFrame, key: str, how: str) -> DataFrame:
+    """Join wide rows to a few numeric columns, which are often short enough to spare a shuffle.
+
+    The narrow side is staged and counted. It is broadcast up to ``MAX_BROADCAST_ROWS``, and beyond
+    that both sides are shuffled.
+    """
+    few, count = stage_and_measure(few, "few", F.count("*"))
+    return rows.join(F.broadcast(few) if count <= MAX_BROADCAST_ROWS else few, key, how)
+
+
 def _join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool
 ) -> DataFrame:
@@ -86,19 +104,27 @@ def _rereadable(df: DataFrame) -> DataFrame:
 
 def _hot_keys(df: DataFrame, keys: Sequence[str], rows_per_slice: int) -> DataFrame:
     """The hashes of the keys that need more than one slice, and how many each gets."""
-    counts = df.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
+    return _hottest(df.groupBy(_key_hash(df, keys)).count(), rows_per_slice)
+
+
+def _hottest(counts: DataFrame, rows_per_slice: int) -> DataFrame:
     hottest = counts.where(f"count > {rows_per_slice}").orderBy(F.desc("count"), "_key_hash")
     return hottest.limit(MAX_HOT_KEYS).selectExpr(
         "_key_hash", f"least(ceil(count / {rows_per_slice}), {MAX_SLICES}) AS _slices"
     )
 
 
+def _key_hash(counted: DataFrame, keys: Sequence[str]) -> Column:
+    """Equal numbers of different widths hash differently, so both sides take the counted type."""
+    types = dict(counted.dtypes)
+    return F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys)).alias("_key_hash")
+
+
 def _slice(
     spread: DataFrame, copied: DataFrame, keys: Sequence[str], hot_keys: DataFrame, name: str
 ) -> tuple[DataFrame, DataFrame]:
     """Put each row of one side in one slice of its key, and the other side's rows in all."""
-    # Equal numbers of different widths hash differently, so both sides take the counted type.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(dict(spread.dtypes)[key]) for key in keys))
+    key_hash = _key_hash(spread, keys)
     slices = F.coalesce("_slices", F.lit(1))
     # The partition id tells copies of one row apart, and a retried task has the same one.
     plain_columns = [f.name for f in spread.schema if isinstance(f.dataType, AtomicType)]

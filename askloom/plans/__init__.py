@@ -11,6 +11,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,7 +19,11 @@ from pyspark.sql import DataFrame
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every query by name: the public functions of each topic's ``queries`` module."""
     topics = [topic.name for topic in pkgutil.iter_modules(__path__) if topic.ispkg]
-    modules = [importlib.import_module(f"{__name__}.{topic}.queries") for topic in topics]
+    return queries_of(*(importlib.import_module(f"{__name__}.{topic}.queries") for topic in topics))
+
+
+def queries_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that the modules define, by name."""
     return {
         name: function
         for module in modules

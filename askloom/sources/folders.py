@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -33,3 +35,10 @@ class Folder:
     def create(self) -> None:
         """Make the folder if it is missing."""
         self._files.mkdirs(self._path)
+
+    def add_file(self, name: str, content: bytes) -> str:
+        """Write a small new file into the folder and return its full URI."""
+        path = self._files.makeQualified(self._path.suffix(f"/{name}"))
+        with closing(self._files.create(path, False)) as stream:
+            stream.write(content)
+        return path.toUri().toString()
