@@ -1,0 +1,76 @@
+"""The beginnings of words as hashed features, for whole batches of texts at once."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+MIN_STEM_BYTES = 3
+MAX_STEM_BYTES = 16
+
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_SPACE = ord(" ")
+_ASCII_MARKS = bytes(code for code in range(128) if not chr(code).isalnum())
+_MARKS_TO_SPACES = bytes.maketrans(_ASCII_MARKS, b" " * len(_ASCII_MARKS))
+_OTHER_MARKS = r"[^\x00-\x7f\pL\pM\pN]+"
+_FILTER_BITS = 20
+
+
+def stems(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length in turn, the text number and hash of every word beginning of that length.
+
+    Words are lower-cased and end with a space, so a whole word is a stem of its own. Shorter stems
+    let a model recognise inflections and compounds that it has not seen.
+    """
+    strings = pa.array([text.decode(errors="replace") for text in texts], pa.large_string())
+    lowered = pc.replace_substring_regex(pc.utf8_lower(strings), _OTHER_MARKS, " ")
+    parts = lowered.cast(pa.large_binary()).to_pylist()
+    data = np.frombuffer(b" ".join([b"", *parts, b""]).translate(_MARKS_TO_SPACES), np.uint8)
+    places = np.flatnonzero((data[:-1] == _SPACE) & (data[1:] != _SPACE)) + 1
+    owners = np.searchsorted(np.cumsum([len(part) + 1 for part in parts]), places)
+    hashes = np.zeros(len(places), np.uint64)
+    for length in range(1, MAX_STEM_BYTES + 1):
+        letters = data[places]
+        hashes = (hashes + letters) * _MULTIPLIER
+        if length >= MIN_STEM_BYTES:
+            yield owners, hashes.view(np.int64)
+        going_on = np.flatnonzero(letters != _SPACE)
+        places, owners, hashes = places[going_on] + 1, owners[going_on], hashes[going_on]
+
+
+def document_counts(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Every stem's hash, and the number of the texts that have it."""
+    owners, hashes = map(np.concatenate, zip(*stems(texts)))
+    distinct, numbers = np.unique(hashes, return_inverse=True)
+    pairs = sorted_distinct(numbers * len(texts) + owners)
+    return distinct, np.bincount(pairs // max(len(texts), 1), minlength=len(distinct))
+
+
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """The same as ``np.unique``, which hashes integers first and takes several times as long."""
+    values = np.sort(values)
+    return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
+
+
+class Vocabulary:
+    """Chosen stems, numbered in the order given."""
+
+    def __init__(self, hashes: np.ndarray) -> None:
+        self.size = len(hashes)
+        self._numbers = np.argsort(hashes)
+        self._hashes = hashes[self._numbers]
+        self._may_hold = np.zeros(2**_FILTER_BITS, bool)
+        self._may_hold[hashes >> (64 - _FILTER_BITS)] = True
+
+    def find(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of a text's number and the number of a stem in it, in that order."""
+        pairs = []
+        for owners, hashes in stems(texts):
+            likely = np.flatnonzero(self._may_hold[hashes >> (64 - _FILTER_BITS)])
+            places = np.searchsorted(self._hashes, hashes[likely]).clip(max=self.size - 1)
+            held = self._hashes[places] == hashes[likely]
+            pairs.append(owners[likely[held]] * self.size + self._numbers[places[held]])
+        return np.divmod(sorted_distinct(np.concatenate(pairs)), max(self.size, 1))
