@@ -1,15 +1,18 @@
 """A toxicity classifier that is penalised for reacting to which group a sentence names.
 
-Each word stem has a weight of zero or more, and a text scores ``1 - exp(-evidence)``, where the
-evidence is a base rate plus the weights of its stems (a noisy OR). One insult therefore counts as
-much in a long text as in a short one. Training minimises the log loss plus the squared change in
-evidence when identity terms are swapped in the labelled sentences, after Garg et al.,
-"Counterfactual fairness in text classification through robustness" (2019).
+Each word stem has a weight of zero or more at each level of frequency. A text scores
+``1 - exp(-evidence)``, where the evidence is a base rate plus the weights that apply (a noisy OR).
+A plain insult thus counts however long the text is, and an ambiguous word only where it is frequent.
+
+Training minimises the log loss plus the squared change in evidence when identity terms are swapped
+in the labelled sentences, after Garg et al., "Counterfactual fairness in text classification
+through robustness" (2019).
 """
 
 from __future__ import annotations
 
 import itertools
+import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -31,8 +34,9 @@ MAX_STEMS = 50_000
 STEMS_PER_EXAMPLE = 64
 
 # Every stem is treated as if it had also been seen in this many clean documents.
-_PRIOR_CLEAN_COUNT = 0.1
-_RIDGE = 0.02
+_PRIOR_CLEAN_COUNT = 0.05
+_RIDGE = 0.2
+_MIN_LOG_RATIO = 5
 _MIN_WEIGHT = 1e-3
 _STEPS = 600
 _STEP_SIZE = 0.1
@@ -115,7 +119,9 @@ def _telling_stems(sample: DataFrame, toxic: int, clean: int) -> pa.Table:
         F.col(side) * F.log(F.greatest(side, F.lit(1)) / seen / rate)
         for side, rate in (("toxic", base_rate), ("clean", 1 - base_rate))
     )
-    leaning = totals.where((F.col("toxic") > 1) & (F.col("toxic") > seen * base_rate))
+    # A few examples cannot reach the ratio that otherwise keeps chance findings out.
+    least_ratio = min(_MIN_LOG_RATIO, -math.log(base_rate) * toxic / 2)
+    leaning = totals.where((F.col("toxic") > seen * base_rate) & (ratio >= least_ratio))
     return leaning.orderBy(ratio.desc(), "stem").limit(MAX_STEMS).toArrow()
 
 
@@ -123,8 +129,10 @@ def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, label in ((batch, label) for batch in batches for label in (0, 1)):
         texts = batch["text"].filter(batch["label"].to_numpy() == label)
         stems, counts = document_counts(texts.to_pylist())
-        sides = {"toxic": counts * label, "clean": counts * (1 - label)}
-        yield pa.record_batch({"stem": stems, **sides})
+        places, levels = np.nonzero(counts)
+        reached = counts[places, levels]
+        sides = {"toxic": reached * label, "clean": reached * (1 - label)}
+        yield pa.record_batch({"stem": stems[places] + levels, **sides})
 
 
 def _stems_by_text(vocabulary: Vocabulary, texts: Sequence[bytes]) -> list[np.ndarray]:

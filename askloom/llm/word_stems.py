@@ -1,4 +1,8 @@
-"""The beginnings of words as hashed features, for whole batches of texts at once."""
+"""The beginnings of words as hashed features, for whole batches of texts at once.
+
+A *feature* says that a text has a stem at some level of frequency or above. It is the stem's hash
+with the level in its lowest bits. Level 0 is mere presence.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +15,9 @@ import pyarrow.compute as pc
 MIN_STEM_BYTES = 3
 MAX_STEM_BYTES = 16
 
+# The occurrences per byte of text at which the higher levels begin.
+_LEVEL_STARTS = np.array([1 / 3200, 1 / 1600, 1 / 800])
+_LEVELS = len(_LEVEL_STARTS) + 1
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = ord(" ")
 _ASCII_MARKS = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -36,17 +43,18 @@ def stems(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         letters = data[places]
         hashes = (hashes + letters) * _MULTIPLIER
         if length >= MIN_STEM_BYTES:
-            yield owners, hashes.view(np.int64)
+            yield owners, hashes.view(np.int64) & -_LEVELS
         going_on = np.flatnonzero(letters != _SPACE)
         places, owners, hashes = places[going_on] + 1, owners[going_on], hashes[going_on]
 
 
 def document_counts(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Every stem's hash, and the number of the texts that have it."""
+    """Every stem's hash, and for each level the number of the texts in which it reaches it."""
     owners, hashes = map(np.concatenate, zip(*stems(texts)))
     distinct, numbers = np.unique(hashes, return_inverse=True)
-    pairs = sorted_distinct(numbers * len(texts) + owners)
-    return distinct, np.bincount(pairs // max(len(texts), 1), minlength=len(distinct))
+    _, numbers, levels = _levels_reached(texts, owners, numbers)
+    counts = np.bincount(numbers * _LEVELS + levels, minlength=len(distinct) * _LEVELS)
+    return distinct, counts.reshape(-1, _LEVELS)
 
 
 def sorted_distinct(values: np.ndarray) -> np.ndarray:
@@ -56,21 +64,33 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
 
 
 class Vocabulary:
-    """Chosen stems, numbered in the order given."""
+    """Chosen features, numbered in the order given."""
 
-    def __init__(self, hashes: np.ndarray) -> None:
-        self.size = len(hashes)
-        self._numbers = np.argsort(hashes)
-        self._hashes = hashes[self._numbers]
+    def __init__(self, features: np.ndarray) -> None:
+        self._hashes, places = np.unique(features & -_LEVELS, return_inverse=True)
+        self._numbers = np.full((len(self._hashes), _LEVELS), -1)
+        self._numbers[places, features % _LEVELS] = np.arange(len(features))
         self._may_hold = np.zeros(2**_FILTER_BITS, bool)
-        self._may_hold[hashes >> (64 - _FILTER_BITS)] = True
+        self._may_hold[features >> (64 - _FILTER_BITS)] = True
 
     def find(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a text's number and the number of a stem in it, in that order."""
-        pairs = []
+        """Pairs of a text's number and the number of a feature that it has, ordered by text."""
+        hits = []
         for owners, hashes in stems(texts):
             likely = np.flatnonzero(self._may_hold[hashes >> (64 - _FILTER_BITS)])
-            places = np.searchsorted(self._hashes, hashes[likely]).clip(max=self.size - 1)
+            places = np.searchsorted(self._hashes, hashes[likely]).clip(max=len(self._hashes) - 1)
             held = self._hashes[places] == hashes[likely]
-            pairs.append(owners[likely[held]] * self.size + self._numbers[places[held]])
-        return np.divmod(sorted_distinct(np.concatenate(pairs)), max(self.size, 1))
+            hits.append((owners[likely[held]], places[held]))
+        owners, places, levels = _levels_reached(texts, *map(np.concatenate, zip(*hits)))
+        numbers = self._numbers[places, levels]
+        return owners[numbers >= 0], numbers[numbers >= 0]
+
+
+def _levels_reached(
+    texts: Sequence[bytes], owners: np.ndarray, numbers: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From the occurrences of numbered stems, each text, stem and level that is reached."""
+    pairs, counts = np.unique(owners << 32 | numbers, return_counts=True)
+    frequencies = counts / np.array([len(text) for text in texts])[pairs >> 32]
+    reached, levels = np.nonzero(frequencies[:, None] >= [0, *_LEVEL_STARTS])
+    return *np.divmod(pairs[reached], 2**32), levels
