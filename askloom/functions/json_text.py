@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Collection, Iterator
 
 from pyspark.sql import Column, DataFrame
@@ -15,17 +16,24 @@ _OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "misfit",
 }
-_IS_WHOLE = "_frame.closed AND array_size(_frame.found) = 1"
-_DOCUMENT = "get(_frame.found, 0)"
+# No text can know this number, so none can pass for the frame around it.
+_SEAL = 2**30 + secrets.randbits(30)
+_FOUND = f"found_{_SEAL}"
+_DOCUMENT = f"get(_frame.{_FOUND}, 0)"
 
 
 def with_json(df: DataFrame, name: str, text: ColumnOrName, schema: str) -> DataFrame:
     """Add the column ``name``: the text read against ``schema``, or null if it is not one value.
 
-    A member of the wrong type is null, except that a string member takes any value as JSON text.
+    A member or list element of the wrong type is null, except that a string takes any value as
+    JSON text. Only a text with such a fault is parsed a second time, to save the rest of its lists.
     """
-    document = F.expr(f"IF({_IS_WHOLE}, {_DOCUMENT}, NULL)")
-    return _with_frame(df, text, schema).withColumn(name, document).drop("_frame")
+    data_type = DataType.fromDDL(schema)
+    lenient = f"try_variant_get(try_parse_json(_frame.misfit), '$.{_FOUND}[0]', '{schema}')"
+    patch = _mended(_DOCUMENT, "lenient", data_type)
+    mended = f"transform(array({lenient}), lenient -> {patch})[0]"
+    document = f"IF({_is_whole(data_type)}, IF(_frame.misfit IS NULL, {_DOCUMENT}, {mended}), NULL)"
+    return _with_frame(df, text, data_type).withColumn(name, F.expr(document)).drop("_frame")
 
 
 def with_typed_json(
@@ -36,9 +44,9 @@ def with_typed_json(
     Only map values and the string members named in ``open_ended`` may hold any JSON value.
     """
     checked = _texts_as_variants(DataType.fromDDL(schema), open_ended)
-    fits = [_IS_WHOLE, "_frame.misfit IS NULL", *_text_checks(_DOCUMENT, checked)]
+    fits = [_is_whole(checked), "_frame.misfit IS NULL", *_text_checks(_DOCUMENT, checked)]
     document = F.expr(f"IF({' AND '.join(fits)}, CAST({_DOCUMENT} AS {schema}), NULL)")
-    return _with_frame(df, text, checked.simpleString()).withColumn(name, document).drop("_frame")
+    return _with_frame(df, text, checked).withColumn(name, document).drop("_frame")
 
 
 def variant_text(value: ColumnOrName) -> Column:
@@ -52,15 +60,46 @@ def variant_number(value: ColumnOrName) -> Column:
     return F.when(~converts_too, as_column(value).try_cast("double"))
 
 
-def _with_frame(df: DataFrame, text: ColumnOrName, schema: str) -> DataFrame:
-    """Parse the text inside a frame that has to close properly.
+def _with_frame(df: DataFrame, text: ColumnOrName, data_type: DataType) -> DataFrame:
+    """Parse the text as the first of a list of two, whose second value holds the seal.
 
     On its own, ``from_json`` ignores whatever follows the first value and takes a lone object for
     a list of one. The frame rules out both in the same single pass.
     """
-    framed = F.concat(F.lit('{"found":['), text, F.lit('],"closed":true}'))
-    frame = F.from_json(framed, f"found array<{schema}>, closed boolean, misfit string", _OPTIONS)
-    return computed_once(df, "_frame", frame)
+    framed = F.concat(F.lit(f'{{"{_FOUND}":['), text, F.lit(f",{_sealed(data_type)[0]}]}}"))
+    schema = StructType().add(_FOUND, ArrayType(data_type)).add("misfit", "string")
+    return computed_once(df, "_frame", F.from_json(framed, schema, _OPTIONS))
+
+
+def _is_whole(data_type: DataType) -> str:
+    seal = _sealed(data_type, f"get(_frame.{_FOUND}, 1)")[1]
+    return f"array_size(_frame.{_FOUND}) = 2 AND try_cast({seal} AS int) = {_SEAL}"
+
+
+def _sealed(data_type: DataType, value: str = "") -> tuple[str, str]:
+    """JSON of a type with the seal as its first leaf, and the SQL for that leaf of ``value``."""
+    if isinstance(data_type, ArrayType):
+        inner, leaf = _sealed(data_type.elementType, f"get({value}, 0)")
+        return f"[{inner}]", leaf
+    if isinstance(data_type, StructType):
+        inner, leaf = _sealed(data_type[0].dataType, f"{value}.{data_type[0].name}")
+        return f'{{"{data_type[0].name}":{inner}}}', leaf
+    return str(_SEAL), value
+
+
+def _mended(strict: str, lenient: str, data_type: DataType) -> str:
+    """SQL for a parsed value, with the lists that one bad element voided taken from ``lenient``."""
+    if "array<" not in data_type.simpleString():
+        return strict
+    if isinstance(data_type, StructType):
+        members = ", ".join(
+            f"'{name}', {_mended(f'{strict}.{name}', f'{lenient}.{name}', field.dataType)}"
+            for name, field in zip(data_type.names, data_type)
+        )
+        return f"IF({strict} IS NULL, NULL, named_struct({members}))"
+    element = _mended("kept", "saved", data_type.elementType)
+    patched = f"zip_with({strict}, {lenient}, (kept, saved) -> {element})"
+    return f"coalesce({patched}, {strict}, {lenient})"
 
 
 def _texts_as_variants(data_type: DataType, open_ended: Collection[str]) -> DataType:
