@@ -11,6 +11,7 @@ from askloom.functions.columns import ColumnOrName, as_column
 
 _DECIMAL_LITERAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _GUARD_DIGITS = 8
+_MORE_THAN_ANY_COUNT = 2.0**64
 
 
 def safe_number(text: ColumnOrName) -> Column:
@@ -30,6 +31,12 @@ def safe_number_sql(column: str) -> str:
     return f"CASE WHEN {is_number} THEN {number} END"
 
 
+def safe_mean(number: ColumnOrName) -> Column:
+    """Aggregate: the mean of finite numbers, also where their sum is beyond a double's range."""
+    scaled = F.avg(as_column(number) / _MORE_THAN_ANY_COUNT) * _MORE_THAN_ANY_COUNT
+    return F.when(F.abs(F.avg(number)) < math.inf, F.avg(number)).otherwise(scaled)
+
+
 def round_measure(value: ColumnOrName, digits: int | None) -> Column:
     """The value to ``digits`` decimals with halves away from zero; unchanged for ``None``.
 

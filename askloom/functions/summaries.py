@@ -13,21 +13,21 @@ from askloom.functions.text import fill_in, preview_text
 
 # What follows the head of a summary, by the reply's kind and sub-kind, and the lines below it.
 _LAYOUTS = {
-    ("text", "FOLLOWUP_QUESTIONS"): " ({parts} part(s)):{suggestions}",
-    ("text", None): " ({parts} part(s)): {text}",
-    ("data", "query"): ": datasources=[{tables}]",
+    ("text", "FOLLOWUP_QUESTIONS"): ": {parts} suggested{suggestions}",
+    ("text", None): ": {text}",
+    ("data", "query"): ": reads {tables}",
     ("data", "generated_sql"): ": {generated_sql}",
-    ("data", "matched_query"): ": NLQ={matched_question} sql={matched_sql}",
-    ("data", "big_query_job"): ": job_id={job_id} location={location}",
-    ("data", "result"): ": name={result_name} rows={rows} cols=[{columns}]",
-    ("chart", "query"): ": data_result_name={charted_name}",
-    ("chart", "result"): ": mark={mark} title={title} image_bytes={image_bytes}",
+    ("data", "matched_query"): ": {matched_question} is answered by {matched_sql}",
+    ("data", "big_query_job"): ": {job_id} runs in {location}",
+    ("data", "result"): ": {result_name} with row count {rows} and fields {columns}",
+    ("chart", "query"): ": draws {charted_name}",
+    ("chart", "result"): ": {mark} chart titled {title}, with a {image_bytes}-byte image",
     ("error", None): ": {error}",
 }
 _QUESTION = ": {text}"
-_SUGGESTION_LINE = "\n    - {text}"
-_SOURCE_LINE = "\n    ↳ citation: id={id} source_type={source_type} title={title}"
-_ANCHOR_LINE = "\n    ↳ anchor: bytes[{start}:{end}] -> [{ids}]"
+_SUGGESTION_LINE = "\n  next: {text}"
+_SOURCE_LINE = "\n  source {id} is {title}, of kind {source_type}"
+_ANCHOR_LINE = "\n  bytes {start} to {end} rest on {ids}"
 
 
 def head() -> Column:

@@ -18,7 +18,7 @@ from askloom.jobs.transcripts import checked_form, message_log
 from askloom.operators import activity
 from askloom.operators.catalog import BINDING_COLUMNS, insert_missing
 from askloom.operators.decoding import envelope_lines
-from askloom.operators.joins import lookup
+from askloom.operators.joins import drop_copies, lookup
 from askloom.schemas import CONTEXT, MESSAGE_KEY
 from askloom.sources.responses import body_text, parse_responses
 from askloom.sources.snapshots import Output, write_outputs
@@ -117,7 +117,7 @@ def process_stateful_chats(
     conversations = bound.join(in_use.select("conv_id", "requests"), "conv_id").selectExpr(
         "conv_id", "created", "get(agents, 0) AS agent", "requests"
     )
-    states = activity.conversation_state(activity.state_facts(messages).dropDuplicates(MESSAGE_KEY))
+    states = activity.conversation_state(activity.state_facts(held).dropDuplicates(MESSAGE_KEY))
     counts = ["messages", "turns", "matches"]
     known = published.selectExpr("name AS agent", "true AS agent_found")
     report = (
@@ -138,7 +138,7 @@ def process_envelope_chats(
     Unreadable bodies go to ``quarantine`` with their bytes. Every body is parsed once.
     """
     verbatim = checked_form(form) == "verbatim"
-    parsed = parse_responses(responses.distinct())
+    parsed = parse_responses(drop_copies(responses, "response_id"))
     if not verbatim:
         parsed = parsed.withColumn("body", F.expr("IF(envelopes IS NULL, body, NULL)"))
     parsed = stage(parsed, "responses")

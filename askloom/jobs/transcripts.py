@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from askloom.functions import messages as msg
 from askloom.operators.decoding import describe_messages
 from askloom.operators.history import append_transcript, continue_transcripts
+from askloom.operators.joins import drop_copies
 from askloom.operators.ordered import running
 from askloom.schemas import MESSAGE_KEY
 from askloom.sources.message_lines import parse_message_lines
@@ -70,7 +71,7 @@ def append_lines(
 
 def _sort_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The distinct lines, parsed once: the typed messages, and the others with their raw text."""
-    parsed = parse_message_lines(lines.distinct())
+    parsed = parse_message_lines(drop_copies(lines, "line_id"))
     staged = stage(
         parsed.withColumn("payload", F.expr("IF(status = 'ok', NULL, payload)")), "lines"
     )

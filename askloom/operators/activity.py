@@ -11,9 +11,9 @@ from askloom.functions.names import conversation_ids
 from askloom.functions.parts import first_part
 from askloom.operators.joins import lookup
 from askloom.operators.ordered import running
-from askloom.operators.turns import turn_rows
 from askloom.schemas import MESSAGE_KEY
 from askloom.sources.responses import parse_responses, response_parts
+from askloom.sources.workspace import stage
 
 
 def with_activity(
@@ -24,7 +24,17 @@ def with_activity(
     ``history_len`` counts the conversation's messages before the request's first question. The last
     figure is the aggregate ``summary`` over the per-message column ``detail``.
     """
-    rows = turn_rows(messages, F.lit(True), "request_id", msg.is_match().alias("is_match"), detail)
+    places = messages.select("request_id", "conv_id").distinct()
+    involved = lookup(places, requests.select("request_id"), ["request_id"], "left_semi")
+    facts = messages.select(
+        *MESSAGE_KEY,
+        "request_id",
+        msg.is_question().alias("is_question"),
+        msg.is_match().alias("is_match"),
+        detail,
+    )
+    conversations = stage(involved.select("conv_id").distinct(), "conversations")
+    rows = lookup(facts, conversations, ["conv_id"], "left_semi").distinct()
     counted = running(rows, ["conv_id"], "seq", totals={"earlier": F.lit(1)}, include_current=False)
     activity = counted.groupBy("request_id").agg(
         F.expr("min(IF(is_question, struct(conv_id, seq, earlier), NULL)).earlier AS history_len"),

@@ -12,13 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from askloom.functions.columns import ColumnOrName, as_column, unnest
-from askloom.functions.numbers import round_measure, safe_number
+from askloom.functions.numbers import round_measure, safe_mean, safe_number
 from askloom.functions.text import label_part
 from askloom.operators.joins import lookup
 from askloom.sources.bindings import quoted, wire_type
 
-MAX_BROADCAST_LEADERS = 10_000
-
 
 def project_columns(df: DataFrame, columns: Mapping[str, ColumnOrName]) -> DataFrame:
     """Select columns or expressions under new names."""
@@ -74,7 +72,7 @@ def numeric_profile_by(
     """Per group, the ``mean`` of numbers stored as text, with row, valid and null counts."""
     parsed = df.withColumn("_number", safe_number(column))
     return parsed.groupBy(*keys).agg(
-        round_measure(F.avg("_number"), digits).alias("mean"),
+        round_measure(safe_mean("_number"), digits).alias("mean"),
         F.count("*").alias("row_count"),
         F.count("_number").alias("valid_count"),
         F.count_if(F.isnull(column)).alias("null_count"),
@@ -133,17 +131,26 @@ def top_per_group(
 
 
 def share_of_group(
-    counts: DataFrame, parents: Sequence[str], measure: str, total: str = "group_total"
+    counts: DataFrame,
+    parents: Sequence[str],
+    measure: str,
+    total: str = "group_total",
+    most_parents: int | None = None,
 ) -> DataFrame:
     """Add the parent's total of the measure, and each row's ``share_pct`` of it to one decimal."""
     totals = counts.groupBy(*parents).agg(F.sum(measure).alias(total))
     share = F.round(F.try_divide(F.col(measure) * 100, total), 1)
-    return lookup(counts, totals, parents, "inner", null_safe=True).withColumn("share_pct", share)
+    joined = lookup(counts, totals, parents, "inner", null_safe=True, most_rows=most_parents)
+    return joined.withColumn("share_pct", share)
 
 
-def drill_down(df: DataFrame, previous: DataFrame, keys: Sequence[str]) -> DataFrame:
+def drill_down(
+    df: DataFrame, previous: DataFrame, keys: Sequence[str], most_keys: int | None = None
+) -> DataFrame:
     """Narrow a table to the keys of an earlier answer. A null key in the answer matches null."""
-    return lookup(df, previous.select(*keys), keys, "left_semi", null_safe=True)
+    return lookup(
+        df, previous.select(*keys), keys, "left_semi", null_safe=True, most_rows=most_keys
+    )
 
 
 def drill_down_chain(
@@ -165,7 +172,7 @@ def drill_down_chain(
     leaders, counted = None, []
     for depth, level in enumerate(levels):
         parents = list(levels[:depth])
-        rows = named if leaders is None else _within(named, leaders, parents, top**depth)
+        rows = lookup(named, leaders, parents, "inner", most_rows=top**depth) if parents else named
         rows = rows.where(F.col(level).isNotNull())
         keys = [*parents, *counted, level]
         if depth == len(levels) - 1:
@@ -181,11 +188,5 @@ def drill_down_chain(
     return leaders
 
 
-def _within(df: DataFrame, leaders: DataFrame, keys: list[str], most_leaders: int) -> DataFrame:
-    if most_leaders <= MAX_BROADCAST_LEADERS:
-        return df.join(F.broadcast(leaders), keys)
-    return lookup(df, leaders, keys, "inner")
-
-
 def _ranking(key: str, measure: str) -> list[Column]:
     return [F.desc(measure), F.asc_nulls_last(key)]

@@ -22,12 +22,11 @@ EVENT_PREVIEW_LENGTH = 200
 _ENVELOPE_LABEL = "decode(kind, 'task', 'TASK', 'statusUpdate', 'STATUS', 'ARTIFACT')"
 
 _ENVELOPE_SUMMARY = """CASE
-    WHEN label = 'TASK' THEN
-        'TASK: state=' || coalesce(state, 'None') || ' id=' || coalesce(task_id, 'None')
-    WHEN subtype IS NULL THEN
-        'STATUS: state=' || coalesce(state, 'None') || IF(is_final, ' (final)', '')
-    ELSE IF(label = 'STATUS', label, 'ARTIFACT[' || coalesce(artifact_name, 'None') || ']')
-        || ' ' || subtype || ': ' || coalesce(value, data_preview)
+    WHEN subtype IS NULL THEN concat_ws(' ',
+        'Task', task_id, CASE WHEN label = 'TASK' THEN 'opens as' WHEN is_final THEN 'ends as'
+            ELSE 'goes on as' END, coalesce(state, 'unknown'))
+    ELSE concat_ws(' ', subtype, IF(label = 'STATUS', 'in a status', 'in artifact'), artifact_name)
+        || ': ' || coalesce(value, data_preview)
     END"""
 
 

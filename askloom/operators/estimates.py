@@ -12,6 +12,9 @@ from askloom.operators.questions import asked_questions
 
 LATENCY_PERCENTILES = (50, 90, 99)
 
+# The sketches of all partitions are first merged in this many tasks.
+_MERGE_GROUPS = 256
+
 
 def frequent_questions(
     requests: DataFrame, min_share: float = 0.005, max_error: float = 0.0005
@@ -26,8 +29,14 @@ def frequent_questions(
     reported = math.ceil(1 / (min_share - 2 * max_error))
     # A frequent-items sketch that tracks n items errs by less than 3 / n of the total.
     tracked = max(math.ceil(3 / max_error), reported)
-    sketch = asked_questions(requests).selectExpr(
-        f"approx_top_k(question, {reported}, {tracked}) AS leaders", "count(*) AS all_asks"
+    groups = asked_questions(requests).withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
+    merged = groups.groupBy("group").agg(
+        F.expr(f"approx_top_k_accumulate(question, {tracked}) AS sketch"),
+        F.count("*").alias("asks"),
+    )
+    sketch = merged.selectExpr(
+        f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported}) AS leaders",
+        "sum(asks) AS all_asks",
     )
     leaders = sketch.selectExpr("all_asks", "inline(leaders) AS (question, est_asks)")
     return leaders.where(f"est_asks >= all_asks * {min_share - max_error}D").drop("all_asks")

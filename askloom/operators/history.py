@@ -184,17 +184,24 @@ def _text_values() -> Column:
 def _quoted_values(values: DataFrame, statements: DataFrame, keys: list[str]) -> DataFrame:
     """The values that a statement with the same keys has directly between two equal quotes.
 
-    A quoted value, up to any quote of its own, is one of the stretches between the statement's
-    quotes. Joining on that stretch avoids testing every value against every statement.
+    Such a value is one of the stretches between the statement's quotes, so joining on the stretch
+    avoids testing every value against every statement. Only for a value that holds the quote itself
+    is the statement's text fetched, to check what follows its first stretch.
     """
     quote = F.explode(F.lit(["'", '"'])).alias("quote")
     openings = values.select("*", quote).selectExpr("*", "split_part(value, quote, 1) AS stretch")
-    stretches = statements.select("*", quote).selectExpr(
-        "*", "explode(array_distinct(split(sql_text, quote))) AS stretch"
+    texts = statements.withColumn("statement", F.unhex(F.sha2("sql_text", 256)))
+    inner = F.expr("slice(pieces, 2, size(pieces) - 2)")
+    stretches = (
+        texts.select("*", quote)
+        .selectExpr(*keys, "statement", "quote", "split(sql_text, quote) AS pieces")
+        .where("array_size(pieces) > 2")
+        .withColumn("stretch", F.explode(F.array_distinct(inner)))
     )
-    pairs = tiled_join(openings, stretches, [*keys, "quote", "stretch"])
-    quoted = pairs.where("contains(sql_text, quote || value || quote)")
-    return quoted.select(*keys, "value").distinct()
+    pairs = tiled_join(openings, stretches.drop("pieces"), [*keys, "quote", "stretch"])
+    longer = lookup(pairs.where("value != stretch"), texts, [*keys, "statement"], "inner")
+    confirmed = longer.where("contains(sql_text, quote || value || quote)").drop("sql_text")
+    return pairs.where("value = stretch").unionByName(confirmed).select(*keys, "value").distinct()
 
 
 def _fill_spans(spans: DataFrame, transcript: DataFrame) -> DataFrame:

@@ -34,6 +34,7 @@ def lookup(
     *,
     null_safe: bool = False,
     counts: str | None = None,
+    most_rows: int | None = None,
     rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """Join many facts to a dimension that has one row, or a few, per key.
@@ -42,13 +43,15 @@ def lookup(
     A dimension whose size is within the session's threshold is broadcast. Beyond it, the facts of a
     hot key are spread over slices, each of which gets the key's dimension rows. If the dimension
     has one row per key with the number of its facts, name that column in ``counts``, and the facts
-    are read only once.
+    are read only once. ``most_rows`` is a bound on the dimension that the caller knows, such as the
+    k of a top k; a small one allows the broadcast too.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup keeps or drops facts; it cannot be a {how!r} join")
     if _reads_little(facts, dimension):
         return _join(facts, dimension, keys, how, null_safe)
-    if estimated_bytes(dimension) <= broadcast_threshold(facts):
+    known_small = most_rows is not None and most_rows <= MAX_HOT_KEYS
+    if known_small or estimated_bytes(dimension) <= broadcast_threshold(facts):
         # Within a larger plan Spark may estimate otherwise, and would then shuffle unsliced.
         return _join(facts, F.broadcast(dimension), keys, how, null_safe)
     if counts:
@@ -84,6 +87,24 @@ def join_few(rows: DataFrame, few: DataFrame, key: str, how: str) -> DataFrame:
     return rows.join(F.broadcast(few) if count <= MAX_BROADCAST_ROWS else few, key, how)
 
 
+def drop_copies(log: DataFrame, key: str) -> DataFrame:
+    """One row per key of a log with wide rows, in which rows with equal keys are copies.
+
+    The repeated keys are found first. Up to ``MAX_BROADCAST_ROWS`` of them, only their rows move.
+    """
+    if _reads_little(log):
+        return log.dropDuplicates([key])
+    counts = log.groupBy(F.xxhash64(key).alias("_key_hash")).count()
+    repeated, count = stage_and_measure(counts.where("count > 1"), "repeated", F.count("*"))
+    if count > MAX_BROADCAST_ROWS:
+        return log.dropDuplicates([key])
+    single, copied = (
+        log.join(F.broadcast(repeated), F.xxhash64(key) == F.col("_key_hash"), how)
+        for how in ("left_anti", "left_semi")
+    )
+    return single.unionByName(copied.dropDuplicates([key]))
+
+
 def _join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool
 ) -> DataFrame:

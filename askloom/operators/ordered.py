@@ -31,23 +31,28 @@ def running(
     *,
     totals: Mapping[str, Column] | None = None,
     latest: Mapping[str, Column] | None = None,
+    lowest: Mapping[str, Column] | None = None,
+    highest: Mapping[str, Column] | None = None,
+    ties: Sequence[str] = (),
     include_current: bool = True,
     descending: bool = False,
 ) -> DataFrame:
     """Add running sums and last-seen values within each group of ``keys``.
 
-    ``order`` is a whole-number column that is never null and unique within a group. Each entry of
-    ``totals`` becomes a column with the sum so far, as a bigint that starts from 0 and counts true
-    as 1. Each entry of ``latest`` becomes one with the last non-null value so far. The result also
-    has the row's ``block``; grouping by the keys and the block needs no further shuffle.
+    ``order`` is a whole-number column that is never null. It is unique within a group, but for a
+    few rows that the columns ``ties`` put in order. Each entry of ``totals`` becomes a column with
+    the sum so far, as a bigint that starts from 0 and counts true as 1. Each entry of ``latest``,
+    ``lowest`` and ``highest`` becomes one with that non-null value so far. The result also has the
+    row's ``block``; grouping by the keys and the block needs no further shuffle.
     """
     totals = {name: value.cast("bigint") for name, value in (totals or {}).items()}
-    latest = dict(latest or {})
+    wanted = {"sum": totals, "last": latest or {}, "min": lowest or {}, "max": highest or {}}
+    folds = {name: fold for fold, columns in wanted.items() for name in columns}
     position = F.col(order).cast("bigint")
     position = F.bitwise_not(position) if descending else position
-    rows = df.withColumns({"_position": position, **totals, **latest})
+    rows = df.withColumns({"_position": position} | {n: wanted[f][n] for n, f in folds.items()})
     block_bits = _BLOCK_BITS if source_bytes(df) > _FEW_BLOCKS_BYTES else _BLOCK_BITS[:1]
-    scanned = _scan(rows, keys, list(totals), list(latest), block_bits, include_current)
+    scanned = _scan(rows, keys, folds, block_bits, include_current, ties)
     from_zero = {name: F.expr(f"coalesce({name}, 0)") for name in totals}
     return scanned.withColumns(from_zero).drop("_position")
 
@@ -88,39 +93,40 @@ def joined_in_order(text: ColumnOrName, order: Sequence[str], separator: str) ->
 def _scan(
     rows: DataFrame,
     keys: Sequence[str],
-    totals: list[str],
-    latest: list[str],
+    folds: Mapping[str, str],
     block_bits: Sequence[int],
     include_current: bool,
+    ties: Sequence[str] = (),
 ) -> DataFrame:
-    partition = list(keys)
+    """Replace each column in ``folds`` by that function of its values so far."""
+    partition, order = list(keys), ", ".join(["_position", *ties])
     if block_bits:
         rows = rows.withColumn("block", F.shiftright("_position", block_bits[0]))
-        summaries = _summarize_blocks(rows, keys, totals, latest)
-        before = _scan(summaries, keys, totals, latest, block_bits[1:], include_current=False)
+        summaries = _summarize_blocks(rows, keys, folds, f"struct({order})" if ties else order)
+        before = _scan(summaries, keys, folds, block_bits[1:], include_current=False)
         # An opening row has a null position, which sorts before the rows of its block.
-        carries = before.where(" OR ".join(f"{name} IS NOT NULL" for name in totals + latest))
-        openers = carries.selectExpr(*keys, "_position AS block", *totals, *latest)
+        carries = before.where(" OR ".join(f"{name} IS NOT NULL" for name in folds))
+        openers = carries.selectExpr(*keys, "_position AS block", *folds)
         rows = rows.unionByName(openers, allowMissingColumns=True)
         partition.append("block")
     last_row = "CURRENT ROW" if include_current else "1 PRECEDING"
-    so_far = f"""PARTITION BY {", ".join(partition)} ORDER BY _position NULLS FIRST
+    so_far = f"""PARTITION BY {", ".join(partition)} ORDER BY {order}
         ROWS BETWEEN UNBOUNDED PRECEDING AND {last_row}"""
-    sums = {name: f"sum({name})" for name in totals}
-    last_seen = {name: f"last({name}) IGNORE NULLS" for name in latest}
     values = {
-        name: F.expr(f"{value} OVER ({so_far})") for name, value in (sums | last_seen).items()
+        name: F.expr(f"{fold}({name}) {'IGNORE NULLS' if fold == 'last' else ''} OVER ({so_far})")
+        for name, fold in folds.items()
     }
     return rows.withColumns(values).where("_position IS NOT NULL")
 
 
 def _summarize_blocks(
-    rows: DataFrame, keys: Sequence[str], totals: list[str], latest: list[str]
+    rows: DataFrame, keys: Sequence[str], folds: Mapping[str, str], order: str
 ) -> DataFrame:
     """One row per block, positioned by the block's number."""
-    sums = [f"sum({name}) AS {name}" for name in totals]
-    last_seen = [
-        f"max_by({name}, IF({name} IS NULL, NULL, _position)) AS {name}" for name in latest
-    ]
-    summaries = rows.groupBy(*keys, "block").agg(*map(F.expr, sums + last_seen))
+
+    def folded(name: str, fold: str) -> Column:
+        last = f"max_by({name}, IF({name} IS NULL, NULL, {order}))"
+        return F.expr(last if fold == "last" else f"{fold}({name})").alias(name)
+
+    summaries = rows.groupBy(*keys, "block").agg(*map(folded, folds, folds.values()))
     return summaries.withColumnRenamed("block", "_position")

@@ -54,9 +54,9 @@ def caretaker_shares_of_top_species(spark: SparkSession, data_dir: str, k: int =
     pairs = _pair_counts(_trees(spark, data_dir))
     totals = pairs.groupBy("species").agg(F.sum("tree_count").alias("trees"))
     leading = analytics.drill_down(
-        pairs, analytics.top_k(totals, "species", "trees", k), ["species"]
+        pairs, analytics.top_k(totals, "species", "trees", k), ["species"], most_keys=k
     )
-    return analytics.share_of_group(leading, ["species"], "tree_count", "species_total")
+    return analytics.share_of_group(leading, ["species"], "tree_count", "species_total", k)
 
 
 def main_caretaker_per_species(spark: SparkSession, data_dir: str) -> DataFrame:

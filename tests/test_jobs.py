@@ -54,27 +54,27 @@ def test_summaries_show_each_kind_of_message(spark, out):
             b.answer(
                 "Very", "tall", group_id=1, citation=b.citation([source], (None, 4, ["ex_0"]))
             ),
-            "[grp 1] TEXT/FINAL_RESPONSE (2 part(s)): Very | tall"
-            "\n    ↳ citation: id='ex_0' source_type='example_query' title=\"Verified: It's tall\""
-            "\n    ↳ anchor: bytes[0:4] -> ['ex_0']",
+            "[grp 1] TEXT/FINAL_RESPONSE: Very | tall"
+            "\n  source 'ex_0' is \"Verified: It's tall\", of kind 'example_query'"
+            "\n  bytes 0 to 4 rest on 'ex_0'",
         ),
         (
             b.say("FOLLOWUP_QUESTIONS", "Why?"),
-            "[grp 0] TEXT/FOLLOWUP_QUESTIONS (1 part(s)):\n    - Why?",
+            "[grp 0] TEXT/FOLLOWUP_QUESTIONS: 1 suggested\n  next: Why?",
         ),
-        (b.query(b.TREES_REF, None), f"[grp 0] DATA/query: datasources=['{TREES}', None]"),
+        (b.query(b.TREES_REF, None), f"[grp 0] DATA/query: reads '{TREES}', None"),
         (b.generated("SELECT\n1"), "[grp 0] DATA/generated_sql: SELECT 1"),
-        (b.matched("Q?", "SELECT\n1"), "[grp 0] DATA/matched_query: NLQ='Q?' sql='SELECT 1'"),
-        (b.job("j1"), "[grp 0] DATA/big_query_job: job_id=j1 location=EU"),
+        (b.matched("Q", "SELECT\n1"), "[grp 0] DATA/matched_query: 'Q' is answered by 'SELECT 1'"),
+        (b.job("j1"), "[grp 0] DATA/big_query_job: j1 runs in EU"),
         (
             b.result("r", "n:INTEGER", ("1",)),
-            "[grp 0] DATA/result: name='r' rows=1 cols=['n:INTEGER']",
+            "[grp 0] DATA/result: 'r' with row count 1 and fields 'n:INTEGER'",
         ),
         (b.reply(data={}), "[grp 0] DATA/None"),
-        (b.chart_of("r"), "[grp 0] CHART/query: data_result_name='r'"),
+        (b.chart_of("r"), "[grp 0] CHART/query: draws 'r'"),
         (
             b.chart({"mark": "bar", "title": "T"}, b"abc"),
-            "[grp 0] CHART/result: mark='bar' title='T' image_bytes=3",
+            "[grp 0] CHART/result: 'bar' chart titled 'T', with a 3-byte image",
         ),
         (b.reply(schema='{"query": 1}'), "[grp 0] SCHEMA/query"),
         (b.reply(analysis="{}"), "[grp 0] ANALYSIS/None"),

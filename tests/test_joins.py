@@ -73,3 +73,18 @@ def test_a_side_found_small_is_broadcast_whatever_spark_estimates_later(spark, c
 def test_a_lookup_cannot_keep_dimension_rows(facts, dimension):
     with pytest.raises(ValueError, match="full"):
         joins.lookup(facts, dimension, ["key"], "full")
+
+
+def test_counts_in_the_dimension_give_the_same_join(facts):
+    counted = facts.groupBy(F.col("key").cast("int").alias("key")).count()
+    sliced = joins.lookup(facts, counted, ["key"], counts="count", rows_per_slice=10)
+    assert tuples(sliced) == tuples(facts.join(counted, ["key"], "left"))
+
+
+@pytest.mark.parametrize("bound", [0, 1000])
+def test_results_are_the_same_on_either_side_of_the_broadcast_bound(facts, monkeypatch, bound):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", bound)
+    few = facts.where("id < 50")
+    assert tuples(joins.drop_copies(facts.union(few).union(few), "id")) == tuples(facts)
+    others = joins.join_few(facts, few.select("id"), "id", "left_anti")
+    assert tuples(others) == tuples(facts.where("id >= 50"))

@@ -75,3 +75,28 @@ def test_texts_join_in_order_without_nulls(spark):
     )
     joined = rows.groupBy("k").agg(ordered.joined_in_order("t", ["o"], "-"))
     assert tuples(joined) == [("a", "x-y-z"), ("b", None)]
+
+
+def test_ties_order_rows_of_one_instant_and_extremes_cross_blocks(spark):
+    rows = spark.sql(
+        """VALUES (0, 'b', 5), (0, 'a', 7), (0, 'c', NULL), (99999, 'a', 6), (99999, 'b', NULL)
+        AS t(instant, tie, value)"""
+    )
+    value = F.col("value")
+    scanned = ordered.running(
+        rows.withColumn("key", F.lit("k")),
+        ["key"],
+        "instant",
+        ties=["tie"],
+        latest={"latest": value},
+        lowest={"lowest": value},
+        highest={"highest": value},
+        include_current=False,
+    )
+    assert tuples(scanned, "instant", "tie", "latest", "lowest", "highest") == [
+        (0, "a", None, None, None),
+        (0, "b", 7, 7, 7),
+        (0, "c", 5, 5, 7),
+        (99999, "a", 5, 5, 7),
+        (99999, "b", 6, 5, 7),
+    ]
