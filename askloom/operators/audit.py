@@ -13,13 +13,14 @@ from askloom.functions.names import table_resource
 from askloom.operators.analytics import count_by
 from askloom.operators.grants import (
     CREATE_TOKENS,
-    GRANT_COLUMNS,
     READ_DATA,
     held_permissions,
+    role_masks,
     with_read_access,
 )
 from askloom.operators.joins import lookup
 from askloom.operators.outcomes import classify_outcomes
+from askloom.sources.tables import local_table
 
 
 class Need(NamedTuple):
@@ -86,22 +87,29 @@ def unblocking_grants(
 ) -> DataFrame:
     """The grants that would give denied requests what they lacked, and how many each would help.
 
-    A missing permission is supplied by the role with the fewest permissions that has it, on the
-    very resource that was asked for.
+    All that a principal lacked on a resource is supplied there by the role with the fewest
+    permissions that has it all. Only if there is none are several roles proposed.
     """
     outcomes = classify_outcomes(errors.select("request_id").distinct(), errors)
     denied = lookup(requests, outcomes.where("outcome = 'denied'"), ["request_id"], "left_semi")
-    lacking = F.filter(F.lit(_PERMISSIONS), lambda _, bit_no: F.getbit("unmet", bit_no) == 1)
     shortfalls = _shortfalls(denied, bindings, grants, role_permissions)
-    missing = shortfalls.where("holder != '' AND target != ''").withColumn(
-        "permission", F.explode(lacking)
+    lacking = shortfalls.where("unmet != 0 AND holder != '' AND target != ''")
+    place = ["holder", "target"]
+    by_request = lacking.groupBy(*place, "request_id").agg(F.bit_or("unmet").alias("unmet"))
+    # A place has at most one tally for each combination of the few permissions.
+    places = count_by(by_request, [*place, "unmet"], "requests").groupBy(*place).agg(
+        F.bit_or("unmet").alias("lacked"),
+        F.collect_list(F.struct("unmet", "requests")).alias("tallies"),
     )
-    sized = role_permissions.selectExpr("*", "count(*) OVER (PARTITION BY role) AS breadth")
-    narrowest = sized.groupBy("permission").agg(F.expr("min(struct(breadth, role)).role AS role"))
-    supplied = lookup(missing, narrowest, ["permission"], "inner").selectExpr(
-        "holder AS principal", "role", "target AS resource", "request_id"
+    covers = _covers(role_permissions)
+    supplied = lookup(places, covers, ["lacked"], "inner", most_rows=len(NEEDS) << len(NEEDS))
+    return supplied.selectExpr(
+        "holder AS principal",
+        "role",
+        "target AS resource",
+        """aggregate(tallies, 0L, (n, tally) -> n + IF(tally.unmet & held = 0, 0, tally.requests))
+            AS denied_requests""",
     )
-    return count_by(supplied.distinct(), GRANT_COLUMNS, "denied_requests")
 
 
 def contradictions(audited: DataFrame, errors: DataFrame) -> DataFrame:
@@ -165,6 +173,21 @@ def _mask(needs: Iterable[Need]) -> int:
     return sum(1 << _PERMISSIONS.index(need.permission) for need in needs)
 
 
+def _covers(role_permissions: DataFrame) -> DataFrame:
+    """For every mask of ``lacked`` permissions, the roles to grant, with their masks ``held``."""
+    roles = role_masks(role_permissions, _PERMISSIONS).groupBy("held")
+    narrowest = roles.agg(F.min(F.struct("breadth", "role"))).collect()
+    covers = []
+    for lacked in range(1 << len(_PERMISSIONS)):
+        unmet = lacked
+        while useful := [(-(h & unmet).bit_count(), *r, h) for h, r in narrowest if h & unmet]:
+            *_, role, held = min(useful)
+            covers.append({"lacked": lacked, "role": role, "held": held})
+            unmet &= ~held
+    schema = "lacked bigint, role string, held bigint"
+    return local_table(role_permissions.sparkSession, covers, schema)
+
+
 def _shortfalls(
     requests: DataFrame, bindings: DataFrame, grants: DataFrame, role_permissions: DataFrame
 ) -> DataFrame:

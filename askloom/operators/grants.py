@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from askloom.functions.identity import with_identity
 from askloom.functions.names import enclosing_scopes, table_resource
 from askloom.operators.graphs import fewest_hops
-from askloom.operators.joins import lookup
+from askloom.operators.joins import lookup, tiled_join
 
 EVERYBODY = "*"
 READ_DATA = "tables.getData"
@@ -54,6 +54,24 @@ def covering_places(asks: DataFrame) -> DataFrame:
     return grantees.withColumn("resource", F.explode(enclosing_scopes("target")))
 
 
+def holders_on(targets: DataFrame, grants: DataFrame) -> DataFrame:
+    """Each distinct ``target`` with every ``principal`` that has a grant on or above it."""
+    places = targets.select("target").distinct()
+    places = places.withColumn("resource", F.explode(enclosing_scopes("target")))
+    covering = tiled_join(places, grants.select("principal", "resource").distinct(), ["resource"])
+    return covering.select("target", "principal").distinct()
+
+
+def role_masks(role_permissions: DataFrame, permissions: Sequence[str]) -> DataFrame:
+    """The roles with any of the permissions: their mask ``held``, and overall ``breadth``."""
+    bit_no = (F.array_position(F.lit(list(permissions)), F.col("permission")) - 1).cast("int")
+    roles = role_permissions.withColumn("bit_no", bit_no).groupBy("role").agg(
+        F.expr("bit_or(IF(bit_no < 0, 0L, shiftleft(1L, bit_no))) AS held"),
+        F.count("*").alias("breadth"),
+    )
+    return roles.where("held != 0")
+
+
 def held_permissions(
     asks: DataFrame, grants: DataFrame, role_permissions: DataFrame, permissions: Sequence[str]
 ) -> DataFrame:
@@ -61,10 +79,7 @@ def held_permissions(
 
     Bit n stands for the n-th permission. A pair is worked out once, however many requests have it.
     """
-    bit_no = F.array_position(F.lit(list(permissions)), F.col("permission")) - 1
-    numbered = role_permissions.withColumn("bit_no", bit_no.cast("int")).where("bit_no >= 0")
-    roles = numbered.groupBy("role").agg(F.expr("bit_or(shiftleft(1L, bit_no)) AS held"))
-    granted = lookup(grants, roles, ["role"], "inner")
+    granted = lookup(grants, role_masks(role_permissions, permissions), ["role"], "inner")
     granted = granted.groupBy("principal", "resource").agg(F.bit_or("held").alias("held"))
     places = covering_places(asks.select("holder", "target").dropna().distinct())
     found = lookup(places, granted, ["principal", "resource"], "inner")
