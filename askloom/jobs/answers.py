@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askloom.functions.columns import unnest
-from askloom.operators import free_form
-from askloom.operators.joins import lookup
-from askloom.operators.ordered import running
-from askloom.operators.statements import CELL_ROWS, as_cells, run_statements
+from askloom.operators import follow_ups, free_form, replay
+from askloom.operators.guides import TableGuide, discover_guide
+from askloom.operators.joins import lookup, tiled_join
+from askloom.operators.reading import read_questions
+from askloom.operators.statements import run_statements, run_to_cells
 from askloom.operators.verified import catalog_entries, match_in_context
-from askloom.sources.bindings import Bindings
-from askloom.sources.folders import Folder
+from askloom.sources.bindings import Bindings, scan_table
+from askloom.sources.results import storable
 from askloom.sources.snapshots import write_outputs, write_snapshot
-from askloom.sources.workspace import fresh_folder, stage
+from askloom.sources.workspace import run_together, stage
 
 _ASKED = ("request_id", "question", "inline_context", "agent", "conv_id")
+_LABEL_SEPARATOR = " / "
 
 
 def answer_verified_questions(
@@ -33,7 +37,7 @@ def answer_verified_questions(
     """
 
     def store(result_id: str, result: DataFrame) -> None:
-        write_snapshot(_with_unique_names(result), f"{output_dir}/results/{result_id}")
+        write_snapshot(storable(result), f"{output_dir}/results/{result_id}")
 
     matches = match_in_context(requests.select(*_ASKED).distinct(), agents, conversation_bindings)
     matches = stage(matches.select("request_id", "matched", "sql_query"), "matches")
@@ -51,56 +55,72 @@ def answer_verified_questions(
 
 def run_catalog(agents: DataFrame, tables: Bindings, output_dir: str) -> DataFrame:
     """Run each distinct verified query, write and return its ``cells``, and list ``refused``."""
-    spark = agents.sparkSession
-    working = fresh_folder(spark, "result_rows")
-    Folder(spark, working).create()
+    runs, cells = run_to_cells(catalog_entries(agents), tables)
+    accepted = runs.where("result_id IS NOT NULL").select("result_id", "sql_query")
+    named = lookup(cells, accepted, ["result_id"], "inner").select("sql_query", *cells.columns[1:])
+    return write_outputs(output_dir, cells=named, refused=_refused(runs))["cells"]
 
-    def store(result_id: str, result: DataFrame) -> None:
-        as_cells(result).write.parquet(f"{working}/result_id={result_id}")
 
-    runs = run_statements(catalog_entries(agents), tables, store)
-    rows = spark.read.schema(f"{CELL_ROWS}, result_id string").parquet(working)
-    numbered = running(
-        rows, ["result_id"], "row_key", totals={"row_no": F.lit(1)}, include_current=False
-    )
-    accepted = runs.where("result_id IS NOT NULL").select("result_id", "sql_query")
-    cells = unnest(lookup(numbered, accepted, ["result_id"], "inner"), "cells", "col_no", "cell")
-    return write_outputs(
-        output_dir,
-        cells=cells.select("sql_query", "row_no", "col_no", "cell.*"),
-        refused=runs.where("reason IS NOT NULL").select("sql_query", "reason"),
-    )["cells"]
+def replay_logged_results(
+    messages: DataFrame, responses: DataFrame, tables: Bindings, output_dir: str
+) -> DataFrame:
+    """Run the SQL of every verified result again, and write and return the ``differences``.
+
+    SQL that may not or cannot run is listed in ``refused``.
+    """
+    results = stage(replay.verified_results(messages, responses), "verified_results")
+    runs, cells = run_to_cells(results, tables)
+    differences = replay.differences(results, messages, responses, runs, cells)
+    return write_outputs(output_dir, differences=differences, refused=_refused(runs))["differences"]
+
+
+def answer_follow_ups(
+    requests: DataFrame,
+    messages: DataFrame,
+    responses: DataFrame,
+    table: DataFrame,
+    levels: tuple[str, str],
+    measure: str,
+    placeholders: Sequence[str],
+    output_dir: str,
+) -> DataFrame:
+    """Resolve what each follow-up about a table refers to, and write and return the ``answers``."""
+    logs = requests, messages, responses
+    answers = follow_ups.answer_follow_ups(*logs, table, levels, measure, placeholders)
+    return write_snapshot(answers, f"{output_dir}/answers")
 
 
 def answer_free_form_questions(
     requests: DataFrame,
     messages: DataFrame,
+    responses: DataFrame,
     agents: DataFrame,
     conversation_bindings: DataFrame,
     table: DataFrame,
-    guide: free_form.TableGuide,
+    guide: TableGuide,
     output_dir: str,
 ) -> DataFrame:
     """Write SQL for the questions without a verified match, and write and return the ``answers``.
 
-    A request is ``answered``, or declined as ``other_table``, ``not_understood`` or
-    ``no_referent``. The whole result of every distinct SQL goes to ``results``; an answer repeats
-    its first row.
+    A request is ``answered``, or declined with a ``reason`` as ``other_table``, ``not_understood``
+    or ``no_referent``. The whole result of every distinct SQL goes to ``results``; an answer
+    repeats its first row.
     """
-    asked = requests.select(*_ASKED, "table_name").distinct()
-    unmatched = match_in_context(asked, agents, conversation_bindings).where("NOT matched")
-    readings = stage(free_form.read_questions(unmatched, messages, guide), "readings")
-    results = write_snapshot(
-        free_form.run_readings(readings, table, guide), f"{output_dir}/results"
-    )
+    asked = requests.select(*_ASKED, "table_name", "transport", "ts").distinct()
+    matches = match_in_context(asked, agents, conversation_bindings).drop("sql_query")
+    readings = read_questions(matches, "request_id", table, guide)
+    resolved = free_form.resolve_references(readings, messages, responses, guide)
+    written = stage(free_form.with_sql(resolved.where("NOT matched"), guide), "readings")
+    results = write_snapshot(free_form.run_readings(written, table, guide), f"{output_dir}/results")
     order = F.struct(F.isnull("value"), -F.col("value"), free_form.label_order())
-    lead = F.struct(F.array_join("labels", " / ", "(none)").alias("label"), "value")
+    lead = F.struct(F.array_join("labels", _LABEL_SEPARATOR, "(none)").alias("label"), "value")
     outlines = results.groupBy("sql_query").agg(
         F.count("*").alias("row_count"), F.min_by(lead, order).alias("lead")
     )
-    answers = lookup(readings, outlines, ["sql_query"]).selectExpr(
+    answers = lookup(written, outlines, ["sql_query"]).selectExpr(
         "request_id",
         "status",
+        "reason",
         "sql_query",
         "IF(sql_query IS NULL, NULL, coalesce(row_count, 0)) AS row_count",
         "nullif(lead.label, '') AS first_label",
@@ -109,11 +129,49 @@ def answer_free_form_questions(
     return write_snapshot(answers, f"{output_dir}/answers")
 
 
-def _with_unique_names(result: DataFrame) -> DataFrame:
-    """Number repeated column names, which SQL allows and Parquet does not."""
-    names: list[str] = []
-    for position, name in enumerate(result.columns):
-        while name.lower() in map(str.lower, names):
-            name = f"{name}_{position}"
-        names.append(name)
-    return result.toDF(*names)
+def answer_on_any_table(questions: DataFrame, tables: Bindings, output_dir: str) -> DataFrame:
+    """Answer each ``question_no`` and ``question`` from the one bound table that it fits.
+
+    Nothing is known of the tables beforehand. Writes and returns the ``answers``: a row per group
+    with its ``label``, ``value`` and SQL, or one ``declined`` row with the ``reason``.
+    """
+    if not tables:
+        raise ValueError("No table is bound")
+    spark = questions.sparkSession
+
+    def read_for(name: str) -> DataFrame:
+        table = scan_table(spark, name, tables)
+        guide = discover_guide(name, table)
+        readings = read_questions(
+            questions.select("question_no", "question"), "question_no", table, guide
+        )
+        return free_form.with_sql(free_form.without_history(readings, guide), guide)
+
+    attempts = run_together(spark, *(partial(read_for, name) for name in tables))
+    chosen = reduce(DataFrame.unionByName, attempts).groupBy("question_no", "question").agg(
+        F.expr("IF(count(sql_query) = 1, max(sql_query), NULL) AS sql_query"),
+        F.expr(
+            """CASE count(sql_query) WHEN 0 THEN min(struct(unknown_words, reason)).reason
+            WHEN 1 THEN NULL ELSE 'The question fits several tables' END AS declined"""
+        ),
+    )
+    chosen = stage(chosen, "readings")
+    runs, cells = run_to_cells(chosen, tables)
+    outcomes = lookup(chosen, runs, ["sql_query"]).selectExpr(
+        "question_no", "question", "sql_query", "result_id", "coalesce(declined, reason) AS reason"
+    )
+    answered = tiled_join(outcomes, free_form.labelled_rows(cells), ["result_id"])
+    rows = answered.unionByName(outcomes.where("result_id IS NULL"), allowMissingColumns=True)
+    joined = f"array_join(labels, '{_LABEL_SEPARATOR}', '(none)')"
+    answers = rows.selectExpr(
+        "question_no",
+        "zeroifnull(row_no) AS row_no",
+        "IF(result_id IS NULL, 'declined', 'answered') AS status",
+        f"IF(array_size(labels) > 1, {joined}, get(labels, 0)) AS label",
+        *("value", "question", "sql_query", "reason"),
+    )
+    return write_snapshot(answers, f"{output_dir}/answers")
+
+
+def _refused(runs: DataFrame) -> DataFrame:
+    return runs.where("reason IS NOT NULL").select("sql_query", "reason")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +11,13 @@ from askloom.functions import messages as msg
 from askloom.operators.analytics import numeric_profile_by
 from askloom.operators.joins import lookup
 from askloom.operators.ordered import running
-from askloom.operators.turns import turn_rows
+from askloom.operators.unfolding import RESULT_PLACE, logged_cells
 from askloom.schemas import MESSAGE_KEY
+from askloom.sources.responses import parse_responses
+from askloom.sources.workspace import stage
+
+_REQUEST = ["request_id", "transport"]
+_RESULT = ["request_id", "ingest_ts", *RESULT_PLACE]
 
 
 def drill_down_results(
@@ -33,40 +38,130 @@ def drill_down_results(
     request_ids = requests.select("request_id").distinct()
     results = lookup(firsts.dropna().distinct(), request_ids, ["request_id"], "left_semi")
     pairs = numeric_profile_by(table, [parent, child], measure, digits=None)
-    contender = F.struct(F.expr("-row_count AS shortfall"), child, "row_count", "mean")
-    parents = pairs.groupBy(parent).agg(
-        F.sum("row_count").alias("parent_rows"),
-        F.min(F.when(F.isnotnull(child), contender)).alias("leader"),
-    )
-    found = lookup(results, parents, [parent]).select(
+    found = lookup(results, _leading_children(pairs, parent, child), [parent]).select(
         *MESSAGE_KEY, parent, "parent_rows", "leader.*"
     )
     return found.drop("shortfall").fillna(0, ["parent_rows", "row_count"])
 
 
-def subjects_in_focus(
-    messages: DataFrame, columns: Sequence[str], refers_back: Column
+def thread_requests(requests: DataFrame, messages: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add to distinct requests the ``conversation`` that they belong to within their transport.
+
+    That is the lowest one that a request's messages or responses name, or else the one that it
+    asked to join.
+    """
+    native = messages.selectExpr("request_id", "'native' AS transport", "conv_id AS named")
+    enveloped = parse_responses(responses).selectExpr("request_id", "'a2a'", "context_id")
+    logged = native.union(enveloped).groupBy(*_REQUEST).agg(F.min("named").alias("named"))
+    named = "IF(transport = 'a2a', substring_index(named, '/', -1), named)"
+    threaded = requests.join(logged, _REQUEST, "left")
+    return threaded.selectExpr(*requests.columns, f"coalesce({named}, conv_id) AS conversation")
+
+
+def from_earlier_requests(threaded: DataFrame, latest: Mapping[str, Column]) -> DataFrame:
+    """The requests in a conversation, with their number of ``predecessors``.
+
+    Each entry of ``latest`` becomes a column with its last non-null value among those.
+    """
+    timed = threaded.where("conversation IS NOT NULL").withColumn("micros", F.unix_micros("ts"))
+    return running(
+        stage(timed, "threads"),
+        ["transport", "conversation"],
+        "micros",
+        ties=["request_id"],
+        totals={"predecessors": F.lit(1)},
+        latest=latest,
+        include_current=False,
+    )
+
+
+def with_leading_values(
+    requests: DataFrame, cells: DataFrame, columns: Sequence[str], placeholders: Sequence[str]
+) -> DataFrame:
+    """Add the list ``leading``: for each column, its value at the top of the request's last result.
+
+    The top of a result is its first row in which none of the columns is blank or a placeholder.
+    """
+    rows = cells.where(F.col("column_name").isin(*columns)).groupBy(*_RESULT, "row_no").agg(
+        F.bool_and(_is_usable(placeholders)).alias("usable"),
+        F.array(*(F.min(_cell_of(name))["value"] for name in columns)).alias("row"),
+    )
+    tops = rows.where("usable").groupBy(*_RESULT).agg(F.min_by("row", "row_no").alias("row"))
+    last = (_of_last_result(F.col("row")[place]) for place in range(len(columns)))
+    leading = tops.groupBy(*_REQUEST).agg(F.array(*last).alias("leading"))
+    return requests.join(leading, _REQUEST, "left")
+
+
+def answer_follow_ups(
+    requests: DataFrame,
+    messages: DataFrame,
+    responses: DataFrame,
+    table: DataFrame,
+    levels: tuple[str, str],
+    measure: str,
+    placeholders: Sequence[str] = (),
 ) -> DataFrame:
-    """For each request whose question refers back, the value that it means in each column.
+    """For each request with predecessors in its conversation, what it refers to, and the figures.
 
-    The first row of a result puts its values in focus. They stay so along a chain of follow-ups,
-    which lets a third question mean the species of the first answer and the caretaker of the
-    second. A question that does not refer back clears them.
+    The value of the first level is the first real one in the latest earlier result that has any.
+    That of the second is found alike, from that row on. The table then gives the first level's most
+    frequent child as ``top_<level>``, and the ``row_count`` and ``mean`` of the rows referred to.
     """
-    fields = ["request_id", refers_back.alias("refers_back"), *map(_first_row_entry, columns)]
-    clears = "is_question AND refers_back IS NOT TRUE"
-    focus = running(
-        turn_rows(messages, msg.is_result(), *fields),
-        ["conv_id"],
-        "seq",
-        latest={
-            name: F.expr(f"IF({clears} OR {name} IS NOT NULL, struct({name}), NULL)")
-            for name in columns
-        },
+    parent, child = levels
+    cells = logged_cells(messages, responses).where(F.col("column_name").isin(*levels))
+    results = cells.where(_is_usable(placeholders)).groupBy(*_RESULT).agg(
+        F.min(_cell_of(parent)).alias("parent"), F.collect_list(_cell_of(child)).alias("children")
+    )
+    from_parent_on = "filter(children, cell -> cell.row_no >= zeroifnull(parent.row_no))"
+    results = results.selectExpr("*", f"array_min({from_parent_on}).value AS child")
+    # A struct of null is not null, so a result with a new parent clears the child.
+    offered = results.groupBy(*_REQUEST).agg(
+        _of_last_result(F.col("parent.value")).alias("parent"),
+        _of_last_result(F.struct("child")).alias("last"),
+    )
+    asked = requests.select(*_REQUEST, "ts", "conv_id").distinct()
+    turns = thread_requests(asked, messages, responses).join(offered, _REQUEST, "left")
+    resolved = from_earlier_requests(turns, {name: F.col(name) for name in ("parent", "last")})
+    referents = resolved.where("predecessors > 0").selectExpr(
+        *_REQUEST, "conversation", "parent", "IF(parent IS NULL, NULL, last.child) AS child"
+    )
+
+    rows = table.select(parent, child, measure).toDF("parent", "child", "measure")
+    rows = rows.where("parent IS NOT NULL")
+    pairs = numeric_profile_by(rows, ["parent", "child"], "measure", digits=None)
+    totals = numeric_profile_by(rows, ["parent"], "measure", digits=None)
+    figures = pairs.where("child IS NOT NULL").unionByName(totals, allowMissingColumns=True)
+    found = lookup(referents, figures, ["parent", "child"], null_safe=True)
+    return lookup(found, _leading_children(pairs, "parent", "child"), ["parent"]).select(
+        *_REQUEST,
+        "conversation",
+        F.col("parent").alias(parent),
+        F.col("child").alias(child),
+        F.col("leader.child").alias(f"top_{child}"),
+        F.when(F.isnotnull("parent"), F.zeroifnull("row_count")).alias("row_count"),
+        "mean",
+    )
+
+
+def _leading_children(pairs: DataFrame, parent: str, child: str) -> DataFrame:
+    """Each parent's ``parent_rows``, and as ``leader`` the profile of its most frequent child."""
+    contender = F.struct(F.expr("-row_count AS shortfall"), child, "row_count", "mean")
+    return pairs.groupBy(parent).agg(
+        F.sum("row_count").alias("parent_rows"),
+        F.min(F.when(F.isnotnull(child), contender)).alias("leader"),
     )
-    values = F.struct(*(f"{name}.{name}" for name in columns))
-    first = F.min_by(values, F.struct(*MESSAGE_KEY)).alias("focus")
-    return focus.where("is_question AND refers_back").groupBy("request_id").agg(first)
+
+
+def _is_usable(placeholders: Sequence[str]) -> Column:
+    return F.isnotnull("value") & ~F.col("value").isin("", *placeholders)
+
+
+def _cell_of(column: str) -> Column:
+    return F.when(F.col("column_name") == column, F.struct("row_no", "col_no", "value"))
+
+
+def _of_last_result(value: Column) -> Column:
+    return F.max_by(value, F.when(value.isNotNull(), F.struct(*_RESULT)))
 
 
 def _first_row_entry(column: str) -> Column:

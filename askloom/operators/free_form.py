@@ -1,127 +1,160 @@
-"""Answers to simple questions that no verified query covers.
-
-A question is read by its keywords as a count, a mean or a count of missing values, grouped by the
-columns that it names and narrowed to what earlier answers put in focus. A question with any word
-outside the vocabulary is declined, because ignoring a place or a year would answer another
-question.
-"""
+"""From the readings of questions that no verified query covers to their SQL and answers."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askloom.functions.columns import ColumnOrName, computed_once
-from askloom.functions.numbers import round_measure, safe_number, safe_number_sql
+from askloom.functions.numbers import safe_number
+from askloom.functions.sql_text import sql_literal
 from askloom.functions.text import fill_in, non_empty
 from askloom.operators.analytics import top_per_group
-from askloom.operators.follow_ups import subjects_in_focus
+from askloom.operators.follow_ups import from_earlier_requests, thread_requests, with_leading_values
+from askloom.operators.guides import TableGuide
 from askloom.operators.joins import lookup
+from askloom.operators.reading import column_sql, number_sql, translated
+from askloom.operators.statements import run_to_cells
+from askloom.operators.unfolding import logged_cells
 from askloom.sources.bindings import quoted
 
-RANKING_ROWS = 10
-
-_SELECTION = ("grouped", "narrowed", "filtered")
-_SUMS = ("row_count", "null_count", "valid_count", "total")
-
-# Phrases that choose the metric, ask for a ranking, or point back at the previous answer.
-_MISSING = "lack, lacks, missing, blank, forgets to enter".split(", ")
-_MEAN = "mean, average, typical".split(", ")
-_COUNT = "how many, count, total number of, number of, size of, rank, same again".split(", ")
-_BREAKDOWN = "break down, split, cross, combine, together, matter".split(", ")
-_RANKING = "most, ten leading, top ten, top 10".split(", ")
-_REFERS_BACK = (
-    "that top, that leading, that, these, those, them, first one, first row, one on top, winner"
-).split(", ")
-_CUES = _MISSING + _MEAN + _COUNT + _BREAKDOWN + _RANKING + _REFERS_BACK
-
-# Words that change nothing about what is asked.
-_FILLERS = """a about again all among an and are be but by common do does each entries every find
-    for frequent give has have hello how in is it its just large list me my narrow now of often on
-    one only our per please prevalent quick record register report rows show shows still table
-    thanks the there this to up values what where which with within""".split()
-
-
-@dataclass(frozen=True)
-class TableGuide:
-    """How questions talk about a table.
-
-    ``dimensions`` are text columns to group and filter by, and ``measure`` is a number stored as
-    text. ``glossary`` gives other phrases that mean a column, and ``nouns`` those that mean a row.
+_METRIC_SQL = {
+    "count": "COUNT(*)",
+    "distinct": "COUNT(DISTINCT {column})",
+    "missing": "COUNT_IF({column} IS NULL OR TRIM({column}) = '')",
+    "mean": "AVG({number})",
+    "sum": "SUM({number})",
+    "max": "MAX({number})",
+    "min": "MIN({number})",
+}
+# The same metrics from the partial figures of smaller groups.
+_ROLLED_UP = """CASE metric
+    WHEN 'count' THEN zeroifnull(sum(part.count)) WHEN 'missing' THEN zeroifnull(sum(part.missing))
+    WHEN 'mean' THEN try_divide(sum(part.sum), sum(part.numbers)) WHEN 'sum' THEN sum(part.sum)
+    WHEN 'max' THEN max(part.max) ELSE min(part.min) END"""
+
+_SELECTION = ["subject", "groups", "narrowed", "filtered"]
+
+
+def resolve_references(
+    readings: DataFrame, messages: DataFrame, responses: DataFrame, guide: TableGuide
+) -> DataFrame:
+    """Complete the readings of logged requests from their conversations, and add a ``status``.
+
+    The top row of a result puts its values in focus. They stay so along a chain of follow-ups,
+    which lets a third question mean the species of the first answer and the caretaker of the
+    second. A question that refers back is ``filtered`` to them, except in the columns that it asks
+    about. One that repeats takes what it leaves unsaid from the last question that stated a figure.
     """
+    on_topic = F.col("table_name").eqNullSafe(guide.name)
+    history = _history(readings, messages, responses, guide, on_topic)
+    rows = readings.join(history, "request_id", "left")
 
-    name: str
-    dimensions: Sequence[str]
-    measure: str
-    nouns: Sequence[str] = ()
-    glossary: Mapping[str, Sequence[str]] = field(default_factory=dict)
-
-    def phrases(self, column: str) -> list[str]:
-        """The ways in which a question names a column."""
-        spellings = {column.replace("_", " "), column.replace("_", "")}
-        plurals = {f"{spelling}s" for spelling in spellings}
-        return sorted({*spellings, *plurals, *self.glossary.get(column, ())})
-
-
-def read_questions(questions: DataFrame, messages: DataFrame, guide: TableGuide) -> DataFrame:
-    """Read each request's ``question`` about its ``table_name``, and give it a ``status``.
+    def meant(name: Column, place: Column) -> Column:
+        asked_about = F.array_contains("groups", name) | name.eqNullSafe(F.col("subject"))
+        return F.when(F.col("refers_back") & ~asked_about, F.get("focus", place))
 
-    An answered one gets its ``sql_query`` and that query's parts: ``metric``, ``is_ranking``, and
-    for each dimension whether it is ``grouped`` and the value it is ``filtered`` to.
-    """
-    asked_back = _mentions(_words("user_message.text"), _REFERS_BACK)
-    focus = subjects_in_focus(messages, guide.dimensions, asked_back)
-    worded = computed_once(questions.join(focus, "request_id", "left"), "words", _words("question"))
-    filtered = F.array(*(f"focus.{name}" for name in guide.dimensions))
-    named = {name: _mentions("words", guide.phrases(name)) for name in guide.dimensions}
-    grouped = F.array(*(is_named & F.isnull(f"focus.{name}") for name, is_named in named.items()))
-    unresolved = _mentions("words", _REFERS_BACK) & (F.array_size(F.array_compact(filtered)) == 0)
+    names = F.lit(list(guide.dimensions))
+    narrowed = F.filter(names, lambda _, place: F.get("filtered", place).isNotNull())
+    unmatched = F.array_except("referred", narrowed)
+    dangling = (F.array_size(narrowed) == 0) | (F.array_size(unmatched) > 0)
+    unresolved = F.col("refers_back") & dangling | F.expr("repeats AND earlier IS NULL")
     status = (
-        F.when(~F.col("table_name").eqNullSafe(guide.name), "other_table")
-        .when(F.isnull("metric"), "not_understood")
+        F.when(~on_topic, "other_table")
+        .when(F.isnotnull("reason"), "not_understood")
         .when(unresolved, "no_referent")
         .otherwise("answered")
     )
-    readings = worded.withColumn("metric", _metric(guide)).select(
-        "request_id",
-        status.alias("status"),
-        "metric",
-        (_mentions("words", _RANKING) & F.array_contains(grouped, True)).alias("is_ranking"),
-        grouped.alias("grouped"),
-        filtered.alias("filtered"),
+    reasons = {"other_table": "It is about another table", "no_referent": "No earlier answer fits"}
+    inherited = {
+        "metric": "coalesce(metric, earlier.metric)",
+        "subject": "IF(metric IS NULL, earlier.subject, subject)",
+        "groups": "IF(repeats AND size(groups) = 0, earlier.groups, groups)",
+        "conditions": "IF(repeats AND size(conditions) = 0, earlier.conditions, conditions)",
+    }
+    return (
+        rows.withColumn("filtered", F.transform(names, meant))
+        .withColumn("status", status)
+        .withColumn("reason", F.coalesce(translated("status", reasons), "reason"))
+        .withColumns({name: F.expr(value) for name, value in inherited.items()})
+        .drop("earlier", "focus")
+    )
+
+
+def without_history(readings: DataFrame, guide: TableGuide) -> DataFrame:
+    """Complete the readings of questions that stand alone, and so can refer to nothing."""
+    dangling = F.when(F.expr("refers_back OR repeats"), "It refers to an earlier answer")
+    unfiltered = F.array_repeat(F.lit(None).cast("string"), len(guide.dimensions))
+    return readings.withColumns({"reason": F.coalesce("reason", dangling), "filtered": unfiltered})
+
+
+def with_sql(readings: DataFrame, guide: TableGuide) -> DataFrame:
+    """Add the ``sql_query`` of each complete reading: its groups as text, then the ``value``."""
+    columns = {name: column_sql(name) for name in guide.columns}
+    labels = columns | {name: f"STRING({columns[name]})" for name in guide.typed}
+    subject = {
+        "column": translated("subject", columns),
+        "number": translated("subject", number_sql(guide)),
+    }
+    figures = (
+        F.when(F.col("metric") == m, fill_in(sql, **subject)) for m, sql in _METRIC_SQL.items()
+    )
+    groups = F.transform("groups", lambda name: translated(name, labels))
+    equalities = (
+        F.concat(F.lit(f"{columns[name]} = "), sql_literal(F.get("filtered", place)))
+        for place, name in enumerate(guide.dimensions)
+    )
+    ties = F.transform("groups", lambda _, place: fill_in("{n} NULLS LAST", n=place + 1))
+    clauses = {
+        "columns": F.concat_ws(", ", groups, *figures),
+        "table": F.lit(quoted(guide.name)),
+        "condition": non_empty(F.concat_ws(" AND ", *equalities, "conditions")),
+        "groups": non_empty(F.concat_ws(", ", groups)),
+        "order": F.concat_ws(", ", F.expr("size(groups) + 1 || ' DESC'"), ties),
+    }
+    sql = F.concat_ws(
+        "\n",
+        fill_in("SELECT {columns} AS value\nFROM {table}", **clauses),
+        fill_in("WHERE {condition}", **clauses),
+        fill_in("GROUP BY {groups}\nORDER BY {order}", **clauses),
+        fill_in("LIMIT {row_limit}"),
     )
-    return readings.withColumn("sql_query", F.when(F.col("status") == "answered", _sql(guide)))
+    return readings.withColumn("sql_query", F.when(F.isnull("reason"), sql))
 
 
 def run_readings(readings: DataFrame, table: DataFrame, guide: TableGuide) -> DataFrame:
-    """The rows of every distinct ``sql_query``: its group's ``labels`` and the metric's ``value``.
+    """The rows of every distinct ``sql_query``: its group's ``labels`` and the ``value``.
 
-    All queries share one scan, which is rolled up once for each combination of grouped and filtered
-    columns in use. Their number depends on the guide's dimensions and not on the data.
+    Follow-ups differ mostly in the values that they are filtered to. All of those share one scan,
+    which is rolled up once for each combination of grouped and filtered columns in use. Only
+    queries with other conditions or a distinct count are run one by one. The guide needs a measure.
     """
-    queries = readings.where("sql_query IS NOT NULL").drop("request_id", "status").distinct()
-    queries = queries.selectExpr("*", "transform(filtered, value -> value IS NOT NULL) AS narrowed")
-    # A query without groups has one row even if its filter matches nothing.
-    zeros = queries.where("NOT array_contains(grouped, true)").selectExpr(
-        *_SELECTION, "array() AS labels", *(f"0 AS {name}" for name in _SUMS)
+    queries = readings.where("sql_query IS NOT NULL").withColumns(
+        {
+            "subject": F.coalesce("subject", F.lit(guide.measures[0])),
+            "narrowed": F.transform("filtered", F.isnotnull),
+        }
     )
-    pieces = _partial_sums(table, queries, guide).unionByName(zeros)
-    groups = pieces.groupBy(*_SELECTION, "labels").agg(*(F.sum(name).alias(name) for name in _SUMS))
-    value = (
-        F.when(F.col("metric") == "mean", round_measure(F.try_divide("total", "valid_count"), 2))
-        .when(F.col("metric") == "missing", F.col("null_count"))
-        .otherwise(F.col("row_count"))
+    rolls_up = (
+        F.expr("size(conditions) = 0 AND metric != 'distinct'")
+        & F.col("subject").isin(*guide.measures)
+        & F.forall("groups", lambda name: name.isin(*guide.dimensions))
     )
-    rows = lookup(groups, queries, _SELECTION, "inner").select(
-        "sql_query", "is_ranking", "labels", value.alias("value"), label_order().alias("order")
+    shared = queries.where(rolls_up).select(*_SELECTION, "metric", "row_limit", "sql_query")
+    runs, cells = run_to_cells(queries.where(~rolls_up), {guide.name: table})
+    single = lookup(labelled_rows(cells), runs, ["result_id"], "inner")
+    rolled = _roll_up(shared.distinct(), table, guide)
+    return rolled.unionByName(single.select(rolled.columns))
+
+
+def labelled_rows(cells: DataFrame) -> DataFrame:
+    """The result cells of written SQL as one row per group, with its ``labels`` and ``value``."""
+    ordered = F.sort_array(F.collect_list(F.struct("col_no", "text_value", "number_value")))
+    return cells.groupBy("result_id", "row_no").agg(ordered.alias("cells")).selectExpr(
+        "result_id",
+        "row_no",
+        "slice(cells.text_value, 1, size(cells) - 1) AS labels",
+        "element_at(cells, -1).number_value AS value",
     )
-    ranked = top_per_group(rows.where("is_ranking"), ["sql_query"], "order", "value", RANKING_ROWS)
-    whole = rows.where("NOT is_ranking")
-    return whole.unionByName(ranked.drop("place")).select("sql_query", "labels", "value")
 
 
 def label_order() -> Column:
@@ -131,86 +164,77 @@ def label_order() -> Column:
     )
 
 
-def _partial_sums(table: DataFrame, queries: DataFrame, guide: TableGuide) -> DataFrame:
-    """The table's sums by all dimensions, keyed once for each way the queries group and filter."""
-    numbers = table.withColumn("number", safe_number(guide.measure))
-    finest = numbers.groupBy(*guide.dimensions).agg(
-        F.array(*guide.dimensions).alias("values"),
-        F.count("*").alias("row_count"),
-        F.count_if(F.isnull(guide.measure)).alias("null_count"),
-        F.count("number").alias("valid_count"),
-        F.sum("number").alias("total"),
-    )
-    shapes = queries.agg(F.collect_set(F.struct("grouped", "narrowed"))).scalar()
-    shaped = finest.withColumn("shapes", shapes).selectExpr("*", "inline(shapes)")
-    return shaped.selectExpr(
-        *_SUMS,
-        "grouped",
-        "narrowed",
-        "zip_with(narrowed, values, (used, value) -> IF(used, value, NULL)) AS filtered",
-        "filter(values, (value, position) -> grouped[position]) AS labels",
+def _history(
+    readings: DataFrame,
+    messages: DataFrame,
+    responses: DataFrame,
+    guide: TableGuide,
+    on_topic: Column,
+) -> DataFrame:
+    """For each request that needs them, the ``earlier`` reading and the values in ``focus``."""
+    turns, cells = thread_requests(readings, messages, responses), logged_cells(messages, responses)
+    turns = with_leading_values(turns, cells, guide.dimensions, guide.placeholders)
+
+    def setting(value: Column, applies: Column) -> Column:
+        """A struct of null is not null, so setting null clears what came before."""
+        return F.when(applies, F.struct(value.alias("value")))
+
+    reading = F.struct("metric", "subject", "groups", "conditions")
+    stated = F.when(on_topic & F.isnull("reason"), reading)
+    earlier = setting(stated, F.expr("metric IS NOT NULL OR NOT repeats"))
+    focus = {}
+    for place in range(len(guide.dimensions)):
+        value = F.when(on_topic, F.get("leading", place))
+        starts_afresh = ~(on_topic & F.col("refers_back"))
+        focus[f"focus_{place}"] = setting(value, value.isNotNull() | starts_afresh)
+    history = from_earlier_requests(turns, {"earlier": earlier, **focus})
+    return history.where("refers_back OR repeats").select(
+        "request_id",
+        F.col("earlier.value").alias("earlier"),
+        F.array(*(f"{name}.value" for name in focus)).alias("focus"),
     )
 
 
-def _words(text: ColumnOrName) -> Column:
-    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")
-
-
-def _pattern(phrases: Iterable[str]) -> str:
-    longest_first = sorted(set(phrases), key=lambda phrase: (-len(phrase), phrase))
-    return rf"(?<![^ ])(?:{'|'.join(map(re.escape, longest_first))})(?![^ ])"
-
-
-def _mentions(words: ColumnOrName, phrases: Iterable[str]) -> Column:
-    return F.rlike(words, F.lit(_pattern(phrases)))
-
-
-def _metric(guide: TableGuide) -> Column:
-    """What the column ``words`` asks for; null for an unknown word or an unknown metric."""
-    dimensions = [phrase for name in guide.dimensions for phrase in guide.phrases(name)]
-    measure = guide.phrases(guide.measure)
-    known = _pattern([*_CUES, *_FILLERS, *guide.nouns, *dimensions, *measure])
-    counts_values = _mentions(
-        "words", (f"{cue} {phrase}" for cue in ("how many", "number of") for phrase in dimensions)
-    )
-    of_measure = _mentions("words", measure)
-    return (
-        F.when((F.trim(F.regexp_replace("words", known, "")) != "") | counts_values, None)
-        .when(_mentions("words", _MISSING), F.when(of_measure, "missing"))
-        .when(_mentions("words", _MEAN), F.when(of_measure, "mean"))
-        .when(_mentions("words", _COUNT + _BREAKDOWN + _RANKING), F.when(~of_measure, "count"))
-        .when(of_measure, "mean")
+def _roll_up(queries: DataFrame, table: DataFrame, guide: TableGuide) -> DataFrame:
+    # A query without groups has one row even if its filter matches nothing.
+    nothing = queries.where("size(groups) = 0").selectExpr("*", "array() AS labels")
+    parts = lookup(_partial_figures(queries, table, guide), queries, _SELECTION, "inner")
+    groups = parts.unionByName(nothing, allowMissingColumns=True)
+    rows = groups.groupBy("sql_query", "labels", "metric", "row_limit").agg(
+        F.expr(f"{_ROLLED_UP} AS value")
     )
-
-
-def _sql(guide: TableGuide) -> Column:
-    """The Spark SQL for a reading."""
-    metrics = {
-        "count": "COUNT(*)",
-        "missing": f"COUNT_IF({guide.measure} IS NULL)",
-        "mean": f"ROUND(AVG({safe_number_sql(guide.measure)}), 2)",
-    }
-    metric = F.map_from_arrays(F.lit(list(metrics)), F.lit(list(metrics.values())))[F.col("metric")]
-    names = F.lit(list(guide.dimensions))
-    groups = F.filter(names, lambda _, position: F.col("grouped")[position])
-    conditions = F.zip_with(
-        names,
-        "filtered",
-        lambda name, value: F.concat(
-            name, F.lit(" = '"), F.regexp_replace(value, r"['\\]", r"\\$0"), F.lit("'")
-        ),
+    longest = queries.agg(F.max("row_limit")).first()[0] or 0
+    limited = rows.where("row_limit IS NOT NULL").withColumn("order", label_order())
+    ranked = top_per_group(limited, ["sql_query"], "order", "value", longest)
+    leading = ranked.where("place <= row_limit").select(rows.columns)
+    return rows.where("row_limit IS NULL").union(leading).select("sql_query", "labels", "value")
+
+
+def _partial_figures(queries: DataFrame, table: DataFrame, guide: TableGuide) -> DataFrame:
+    """The figures by all dimensions, keyed once for each way the queries group and filter."""
+
+    def figures(measure: str) -> Column:
+        number = safe_number(quoted(measure))
+        return F.struct(
+            F.count("*").alias("count"),
+            F.count_if(F.isnull(non_empty(F.trim(quoted(measure))))).alias("missing"),
+            F.count(number).alias("numbers"),
+            *(fold(number).alias(fold.__name__) for fold in (F.sum, F.max, F.min)),
+        )
+
+    dimensions = [quoted(name) for name in guide.dimensions]
+    parts = F.array(*map(figures, guide.measures))
+    finest = table.groupBy(*dimensions).agg(
+        F.map_from_arrays(F.lit(list(guide.dimensions)), F.array(*dimensions)).alias("_row"),
+        F.map_from_arrays(F.lit(list(guide.measures)), parts).alias("_parts"),
     )
-    clauses = {
-        "columns": F.concat_ws(", ", groups, metric),
-        "table": F.lit(quoted(guide.name)),
-        "condition": non_empty(F.concat_ws(" AND ", conditions)),
-        "groups": non_empty(F.concat_ws(", ", groups)),
-        "order": F.concat_ws(" NULLS LAST, ", F.lit("value DESC"), groups),
-    }
-    return F.concat_ws(
-        "\n",
-        fill_in("SELECT {columns} AS value\nFROM {table}", **clauses),
-        fill_in("WHERE {condition}", **clauses),
-        fill_in("GROUP BY {groups}\nORDER BY {order} NULLS LAST", **clauses),
-        F.when(F.col("is_ranking"), f"LIMIT {RANKING_ROWS}"),
+    shapes = queries.agg(F.collect_set(F.struct("subject", "groups", "narrowed"))).scalar()
+    shaped = finest.select("_row", "_parts", shapes.alias("shapes"))
+    return shaped.selectExpr("*", "inline(shapes)").selectExpr(
+        "subject",
+        "groups",
+        "narrowed",
+        "zip_with(narrowed, map_values(_row), (used, value) -> IF(used, value, NULL)) AS filtered",
+        "transform(groups, name -> _row[name]) AS labels",
+        "_parts[subject] AS part",
     )

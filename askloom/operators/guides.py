@@ -1,0 +1,63 @@
+"""How questions talk about a table: written by hand, or discovered from the table itself."""
+
+from __future__ import annotations
+
+import os
+import re
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
+
+from askloom.functions.numbers import safe_number
+from askloom.sources.bindings import quoted, split_table_name
+
+
+@dataclass(frozen=True)
+class TableGuide:
+    """The columns of a table that questions can use, and the words for them.
+
+    ``dimensions`` are text columns to group and filter by. ``measures`` hold numbers, which are
+    parsed from text unless the column is among the ``typed`` ones. ``nouns`` mean a row, the
+    ``glossary`` gives other phrases for a column, and ``paraphrases`` put local turns of phrase in
+    plain words. A follow-up never refers to one of the ``placeholders``.
+    """
+
+    name: str
+    dimensions: Sequence[str]
+    measures: Sequence[str]
+    typed: Sequence[str] = ()
+    nouns: Sequence[str] = ()
+    glossary: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    paraphrases: Mapping[str, str] = field(default_factory=dict)
+    placeholders: Sequence[str] = ()
+
+    @property
+    def columns(self) -> list[str]:
+        """All columns, each once."""
+        return list(dict.fromkeys([*self.dimensions, *self.measures]))
+
+
+def discover_guide(name: str, table: DataFrame) -> TableGuide:
+    """A guide from a table's name, schema and one scan of its text columns.
+
+    A text column is a measure if at least half its values are numbers, and can be either if it has
+    none. A column may be named without the prefix that all share, and without the table's noun.
+    """
+    texts = [f.name for f in table.schema if isinstance(f.dataType, StringType)]
+    typed = [f.name for f in table.schema if isinstance(f.dataType, NumericType)]
+    numeric = (F.try_divide(F.count(safe_number(quoted(n))), F.count(quoted(n))) for n in texts)
+    shares = dict(zip(texts, table.agg(*numeric).first())) if texts else {}
+    noun = re.sub("(?<!s)s$", "", re.sub("ies$", "y", split_table_name(name)[-1].lower()))
+    prefix = "".join(os.path.commonprefix(table.columns).rpartition("_")[:2])
+    bare = {column: column.removeprefix(prefix).lower() for column in [*texts, *typed]}
+    return TableGuide(
+        name,
+        dimensions=[column for column, share in shares.items() if share is None or share < 0.5],
+        measures=[*typed, *(n for n, share in shares.items() if share is None or share >= 0.5)],
+        typed=typed,
+        nouns=[noun],
+        glossary={column: [short, short.removeprefix(noun)] for column, short in bare.items()},
+    )

@@ -5,6 +5,8 @@ Everything is quoted or computed from the log, so an insight states nothing that
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,19 +35,25 @@ _FIGURES = """named_struct(
     'measure', chosen.number.name,
     'row_count', zeroifnull(array_size(points)),
     'leaders', slice(sort_array(points, false), 1, 2),
+    'named', slice(filter(
+        sort_array(points, false).label, name -> NOT array_contains(placeholders, name)), 1, 2),
     'total', IF(chosen.number.type_ = 'INTEGER',
         aggregate(points.value, 0D, (so_far, value) -> so_far + zeroifnull(value)), NULL),
     'unlabelled', IF(chosen.label IS NULL, 0, size(filter(points, p -> p.label IS NULL))))"""
 
 
-def insights_and_suggestions(messages: DataFrame, min_conversations: int = 3) -> DataFrame:
+def insights_and_suggestions(
+    messages: DataFrame, min_conversations: int = 3, placeholders: Sequence[str] = ()
+) -> DataFrame:
     """Key insights and next questions for each turn with a final response, one per row.
 
     Insights give the leader, its share and the runner-up of the turn's last result, or quote the
-    answer if there is no result. Suggestions drill into those, and add the question that most often
-    came next after the same question, if it did so in at least ``min_conversations`` conversations.
+    answer if there is no result. Suggestions drill into the leading labels that are no
+    ``placeholders``, and add the question that most often came next after the same question, if it
+    did so in at least ``min_conversations`` conversations.
     """
-    turns = stage(_turn_outlines(messages), "turn_outlines")
+    marked = messages.withColumn("placeholders", F.lit(["", *placeholders]))
+    turns = stage(_turn_outlines(marked), "turn_outlines")
     usual_next = _usual_next(turns, min_conversations)
     answered = lookup(turns.where("answer IS NOT NULL"), usual_next, ["wording"]).selectExpr(
         "*",
@@ -88,9 +96,10 @@ def _insights() -> Column:
 
 
 def _suggestions() -> Column:
+    names = {"first": F.get("named", 0), "second": F.get("named", 1)}
     return _those_that_apply(
-        fill_in('Show more detail for the {dimension} "{leader.label}".'),
-        fill_in('Compare "{leader.label}" with "{runner_up.label}".'),
+        fill_in('Show more detail for the {dimension} "{first}".', **names),
+        fill_in('Compare "{first}" with "{second}".', **names),
         F.when(F.col("unlabelled") > 0, fill_in("Which records have no {dimension}?")),
         F.col("usual_next"),
         otherwise=F.lit("How does that break down by category?"),

@@ -1,0 +1,268 @@
+"""Reading simple questions about a table, all at once, with regular expressions.
+
+Names of columns become tags such as ``@2``. Clauses for a figure, a comparison, a limit or a
+reference to an earlier answer are then picked out. The columns left over are the groups, and the
+words left over must be values that the table holds. Anything else is declined, because ignoring a
+place or a year would answer another question.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from askloom.functions.columns import ColumnOrName, as_column, computed_once
+from askloom.functions.numbers import safe_number_sql
+from askloom.functions.sql_text import sql_literal
+from askloom.functions.text import collapse_space, fill_in, non_empty, word_tokens
+from askloom.operators.guides import TableGuide
+from askloom.operators.joins import lookup, tiled_join
+from askloom.sources.bindings import quoted
+from askloom.sources.workspace import stage_and_measure
+
+_METRIC_WORDS = {
+    "mean": ("mean", "average", "typical"),
+    "sum": ("total", "sum"),
+    "max": ("largest", "biggest", "greatest", "highest", "maximum", "max"),
+    "min": ("smallest", "lowest", "minimum", "min"),
+    "missing": ("lack", "lacks", "missing", "blank", "without", "no"),
+    "distinct": ("how many", "number of", "count of", "the most"),
+}
+_OPERATORS = {
+    ">": (">", "over", "above", "more than", "greater than", "larger than"),
+    "<": ("<", "under", "below", "less than", "smaller than"),
+    ">=": (">=", "at least"),
+    "<=": ("<=", "at most"),
+    "=": ("=", "exactly", "equal to"),
+}
+_NUMBER_WORDS = "two three four five six seven eight nine ten eleven twelve".split()
+# Words that change nothing about what is asked.
+_FILLERS = """a about again all among an and are be but by common do does each entries every find
+    for frequent give has have hello how in is it its just list me my narrow now of often on one
+    only our per please prevalent quick record report rows show shows still table thanks that the
+    there this to up values what what's where which with within""".split()
+_FILLERS += ["how large", "how big"]
+
+
+def _any_of(phrases: Iterable[str]) -> str:
+    return "|".join(sorted(phrases, key=lambda phrase: (-len(phrase), phrase)))
+
+
+def _clause(*patterns: str) -> str:
+    return f"(?<![^ ])(?:{'|'.join(patterns)})(?![^ ])"
+
+
+_METRIC_OF = {word: metric for metric, words in _METRIC_WORDS.items() for word in words}
+_OPERATOR_OF = {word: operator for operator, words in _OPERATORS.items() for word in words}
+_ROW = "@row"
+_TAG = r"(@\d+)"
+_WORD = r"!?[<>=]+|(?:[-.]+(?=\d))?[\p{L}\p{N}](?:[^ <>=]*[\p{L}\p{N}%])?"
+_FIGURE = _clause(f"({_any_of(_METRIC_OF)})(?: (?:of|the|an?|different|distinct|unique))* {_TAG}")
+_FIGURE_BEHIND = _clause(rf"{_TAG} (?:on )?(average|missing)(?! (?:\w+ )?@\d)")
+_COMPARISON = _clause(
+    rf"{_TAG}(?: is| of)?(?: ({_any_of(_OPERATOR_OF)}))? (-?\d{{1,18}}(?:,\d{{3}})*(?:\.\d+)?)"
+)
+_LIMIT = _clause(r"top \d{1,9}", r"\d{1,9} (?:leading|most)")
+_REFERENCE = _clause(
+    f"(?:that|this)(?: top| leading| first| same)? {_TAG}",
+    "the (?:first|top|leading) (?:one|row)|the one on top|the winner",
+    r"(?:those|these)(?! @\d)|them",
+)
+_REPEAT = _clause("same again|the same|once more")
+_ROW_COUNT = _clause("how many|count|(?:total )?number of|size of")
+_BREAKDOWN = _clause("break down|split|cross|combine|together|rank|most|top")
+_GROUP_CUE = _clause(rf"(?:per|by|each|every|which|top \d+) {_TAG}")
+_BINDING = rf"(?<![^ ])(?:with|where|whose) {_TAG}(?: is| =)? (?=a$|(?!{_clause(*_FILLERS)})[^@|])"
+# A run of unknown words, maybe bound to a column before it, maybe followed by the table's noun.
+_VALUE = r"(?<![^ ])(?:#(\d+):)?([^ @|#][^ ]*(?: [^ @|#][^ ]*)*)( @row)?"
+_LOGIC = _clause("not?|n?or|never|except|than|between|!?[<>=]+")
+_NEVER_A_VALUE = rf"\A(?:{_LOGIC}|[^\p{{L}}]*)\z"
+
+
+def read_questions(
+    questions: DataFrame, key: str, table: DataFrame, guide: TableGuide
+) -> DataFrame:
+    """Add the reading of each row's ``question``, or the ``reason`` why there is none.
+
+    A reading is a ``metric`` of a ``subject`` column, the ``groups``, the SQL ``conditions`` and a
+    ``row_limit``. It may also say that the question ``refers_back``, to which ``referred`` columns,
+    and that it ``repeats`` the one before. ``key`` identifies a row.
+    """
+    tagged = F.regexp_replace(_tagged(guide), _FIGURE_BEHIND, "$2 $1")
+    rows = computed_once(questions, "_words", tagged)
+    clauses = "|".join([_REFERENCE, _COMPARISON, _FIGURE, _LIMIT, _REPEAT, _ROW_COUNT, _BREAKDOWN])
+    bound = F.regexp_replace(F.regexp_replace("_words", clauses, "|"), _BINDING, "#$1:")
+    rest = F.regexp_replace(
+        F.replace(bound, F.lit("#@"), F.lit("#")), _clause(_any_of(_FILLERS)), "|"
+    )
+    rows = computed_once(rows, "_rest", rest).withColumns(_parts(guide))
+    readings = rows.withColumn("reason", _fault(guide)).drop("_words", "_rest")
+    naming = F.expr("reason IS NULL AND array_size(named) > 0")
+    readings, count = stage_and_measure(readings, "readings", F.count_if(naming))
+    if not count:
+        return readings.drop("named")
+    found = _value_conditions(readings.where(naming), key, table, guide)
+    return readings.join(found, key, "left").withColumns(
+        {
+            "conditions": F.expr("conditions || coalesce(_conditions, array())"),
+            "reason": F.coalesce("reason", "_reason"),
+        }
+    ).drop("named", "_conditions", "_reason")
+
+
+def column_sql(name: str) -> str:
+    """A column's name in SQL."""
+    return name if re.fullmatch("[a-z][a-z0-9_]*", name) else quoted(name)
+
+
+def number_sql(guide: TableGuide) -> dict[str, str]:
+    """The SQL for the numbers in each measure."""
+    names = {name: column_sql(name) for name in guide.measures}
+    return {
+        name: sql if name in guide.typed else safe_number_sql(sql) for name, sql in names.items()
+    }
+
+
+def translated(value: ColumnOrName, meanings: Mapping[str, str]) -> Column:
+    """What a text stands for in a small mapping, or null."""
+    sides = (F.lit(list(side)).cast("array<string>") for side in (meanings, meanings.values()))
+    return F.map_from_arrays(*sides)[as_column(value)]
+
+
+def _tagged(guide: TableGuide) -> Column:
+    """The question's words, with tags for columns and nouns in any spacing or number."""
+    names = [(noun, _ROW) for noun in guide.nouns]
+    tags = {name: f"@{place}" for place, name in enumerate(guide.columns)}
+    names += [
+        (phrase, tags[name]) for name, phrases in guide.glossary.items() for phrase in phrases
+    ]
+    meanings = {word: str(number) for number, word in enumerate(_NUMBER_WORDS, start=2)}
+    for phrase, meaning in [*guide.paraphrases.items(), *names, *tags.items()]:
+        if letters := re.sub(r"[\W_]", "", phrase.lower()):
+            plurals = (f"{letters}s", f"{letters}es", re.sub("y$", "ies", letters))
+            meanings = dict.fromkeys(plurals, meaning) | meanings | {letters: meaning}
+    known = _clause(_any_of("[ _-]?".join(letters) for letters in meanings))
+    text = F.lower(collapse_space(F.coalesce("question", F.lit(""))))
+    words = F.array_join(_found(_WORD, 0, text), " ")
+    pieces = F.transform(
+        _found(f"{known}|[^ ]+", 0, words),
+        lambda piece: F.coalesce(translated(F.translate(piece, " _-", ""), meanings), piece),
+    )
+    return F.array_join(pieces, " ")
+
+
+def _found(pattern: str, group: int, text: ColumnOrName = "_words") -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern), group)
+
+
+def _columns(guide: TableGuide, tags: Column) -> Column:
+    names = {f"@{place}": name for place, name in enumerate(guide.columns)}
+    return F.transform(tags, lambda tag: translated(tag, names))
+
+
+def _parts(guide: TableGuide) -> dict[str, Column]:
+    words = F.col("_words")
+    counts_rows = words.rlike("|".join([_ROW_COUNT, _BREAKDOWN, _LIMIT]))
+    comparisons = F.arrays_zip(
+        _columns(guide, _found(_COMPARISON, 1)).alias("column"),
+        _found(_COMPARISON, 2).alias("operator"),
+        _found(_COMPARISON, 3).alias("number"),
+    )
+
+    def condition(comparison: Column) -> Column:
+        operator = translated(comparison.operator, _OPERATOR_OF | {"": "="})
+        number = translated(comparison["column"], number_sql(guide))
+        return F.concat_ws(" ", number, operator, F.translate(comparison.number, ",", ""))
+
+    bound_tags = F.transform(_found(_VALUE, 1, "_rest"), lambda place: F.concat(F.lit("@"), place))
+    values = _found(_VALUE, 2, "_rest")
+    return {
+        "metric": F.coalesce(
+            translated(F.get(_found(_FIGURE, 1), 0), _METRIC_OF), F.when(counts_rows, "count")
+        ),
+        "subject": F.get(_columns(guide, _found(_FIGURE, 2)), 0),
+        "groups": F.array_distinct(_columns(guide, _found(_clause(_TAG), 1, "_rest"))),
+        "conditions": F.transform(comparisons, condition),
+        "row_limit": F.regexp_substr(F.get(_found(_LIMIT, 0), 0), F.lit(r"\d+")).cast("int"),
+        "refers_back": words.rlike(_REFERENCE),
+        "referred": F.array_compact(_columns(guide, _found(_REFERENCE, 1))),
+        "repeats": words.rlike(_REPEAT),
+        "named": F.arrays_zip(
+            values.alias("value"),
+            _columns(guide, bound_tags).alias("bound_to"),
+            _found(_VALUE, 3, "_rest").alias("noun"),
+        ),
+        "unknown_words": F.regexp_count(F.array_join(values, " "), F.lit("[^ ]+")),
+    }
+
+
+def _fault(guide: TableGuide) -> Column:
+    def outside(columns: Column, allowed: Iterable[str]) -> Column:
+        return F.get(F.array_except(columns, F.lit(list(allowed)).cast("array<string>")), 0)
+
+    computes = F.col("metric").isin("mean", "sum", "max", "min")
+    compared = _columns(guide, _found(_COMPARISON, 1))
+    numeric = F.array_compact(F.array_append(compared, F.when(computes, F.col("subject"))))
+    mentioned = F.concat("groups", F.array_compact("named.bound_to"))
+    unexplained = F.array_except(mentioned, _columns(guide, _found(_GROUP_CUE, 1)))
+    several = (F.array_size(_found(_FIGURE, 0)) > 1) | computes & F.col("_words").rlike(_ROW_COUNT)
+    return F.coalesce(
+        F.when(F.expr("metric IS NULL AND NOT repeats"), "It asks for no count or other figure"),
+        F.when(several, "It asks for more than one figure"),
+        F.when(F.expr("row_limit IS NOT NULL AND size(groups) = 0"), "It names nothing to rank"),
+        fill_in("{column} holds no numbers", column=outside(numeric, guide.measures)),
+        fill_in("It asks for no figure of {column}", column=outside(unexplained, guide.dimensions)),
+    )
+
+
+def _value_conditions(
+    readings: DataFrame, key: str, table: DataFrame, guide: TableGuide
+) -> DataFrame:
+    """The ``_conditions`` for the values that each question names, or the ``_reason`` against them.
+
+    A value is looked for in the column named with it, or else in those that hold it. One that no
+    cell holds is an unknown word, unless it is written as a name before the table's noun.
+    """
+    named = readings.select(key, "question", F.inline("named"))
+    holders = _columns_holding(named.where("bound_to IS NULL"), table, guide)
+    is_name = F.expr("noun != '' AND instr(question, initcap(value)) > 1") | F.lit(table.isEmpty())
+    anywhere = F.when(is_name, F.lit(list(guide.dimensions) or None).cast("array<string>"))
+    is_bound = F.isnotnull("bound_to") & ~F.col("value").rlike(_LOGIC)
+    searched = F.when(is_bound, F.array("bound_to")).otherwise(F.coalesce("holders", anywhere))
+    cells = {name: f"LOWER({column_sql(name)})" for name in guide.columns}
+    tests = F.transform(
+        "searched",
+        lambda name: fill_in(
+            "CONTAINS({a}, {b})", a=translated(name, cells), b=sql_literal("value")
+        ),
+    )
+    values = lookup(named, holders, ["value"]).withColumn("searched", searched)
+    used = F.flatten(F.collect_list("searched"))
+    unknown = F.min(F.when(F.isnull("searched"), F.col("value")))
+    clash = F.array_size(used) > F.array_size(F.array_distinct(used))
+    condition = fill_in("({any})", any=non_empty(F.array_join(tests, " OR ")))
+    return values.groupBy(key).agg(
+        F.sort_array(F.collect_list(condition)).alias("_conditions"),
+        F.coalesce(
+            fill_in("Nothing in the table is called '{value}'", value=unknown),
+            F.when(clash, "It names several values of one column"),
+        ).alias("_reason"),
+    )
+
+
+def _columns_holding(named: DataFrame, table: DataFrame, guide: TableGuide) -> DataFrame:
+    """For each ``value``, the columns with a cell that contains it, found by its first word."""
+    wanted = named.select("value").where(~F.col("value").rlike(_NEVER_A_VALUE)).distinct()
+    texts = F.array(*(F.lower(quoted(name)) for name in guide.dimensions)).cast("array<string>")
+    cells = table.select(F.posexplode(texts).alias("place", "cell")).distinct()
+    met = tiled_join(
+        wanted.withColumn("word", F.get(word_tokens("value"), 0)),
+        cells.withColumn("word", F.explode(word_tokens("cell"))),
+        ["word"],
+    )
+    name = F.get(F.lit(list(guide.dimensions)).cast("array<string>"), "place")
+    holding = met.where("contains(cell, value)").groupBy("value")
+    return holding.agg(F.sort_array(F.collect_set(name)).alias("holders"))

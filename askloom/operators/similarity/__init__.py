@@ -1,5 +1,6 @@
-"""Exact similarity search over token sets, without comparing all pairs.
+"""Similarity search over token sets, without comparing all pairs.
 
 The similarity of two texts is their shared tokens over all their tokens. Filters only choose which
-pairs to score; a score always comes from the whole texts, and no similar pair is filtered out.
+pairs to score, and a score always comes from the whole texts. ``links`` and ``nearest`` filter out
+no similar pair; ``bands`` trades a few misses for linear work.
 """

@@ -24,7 +24,7 @@ from askloom.operators.similarity.prefix_filter import (
     shared_tokens,
     token_frequencies,
 )
-from askloom.sources.workspace import stage
+from askloom.sources.workspace import stage, stage_and_measure
 
 # A text counts as short while these keep the number of its signatures small.
 _MAX_DROPPED = 2
@@ -32,6 +32,9 @@ _MAX_SIGNED_SIZE = 16
 
 # More long texts than this under one token are compared with a hub first.
 _CROWD = 16
+# Hubs are tried until this many passes in a row have each settled under a fiftieth of the crowds.
+_IDLE_PASSES = 2
+_RINGS = 50
 
 
 def similarity_links(texts: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
@@ -110,30 +113,60 @@ def _prefix_links(
 ) -> DataFrame:
     """Links in which at least one text is too long for signatures.
 
-    The texts under a crowded prefix token are first compared with one of them, the hub. Those
-    similar to it are connected already, so a pair is formed only if one of its texts is not.
+    The texts under a crowded prefix token are compared with one of them, the hub. Those similar to
+    it are connected and leave the bucket, and the rest get another hub. What remains when no crowd
+    is left to find is paired up.
     """
     bucket = [*keys, "token"]
 
-    def similar(pairs: DataFrame) -> DataFrame:
-        scored = score_pairs(pairs.where("id != other_id"), texts, texts)
-        return scored.where(F.col("score") >= threshold).select("id", "other_id")
+    def scored(pairs: DataFrame) -> DataFrame:
+        return score_pairs(pairs, texts, texts).select("id", "other_id", "score")
 
-    shared = prefix_tokens(
-        texts, token_frequencies(texts, keys), keys, threshold
-    ).where("frequency > 1")
-    prefixes = stage(shared.withColumn("is_long", F.col("size") > signed_size), "prefixes")
-    hubs = prefixes.where("is_long").groupBy(*bucket).agg(
-        F.min_by("id", F.xxhash64("id")).alias("other_id"), F.count("*").alias("members")
-    )
-    with_hub = lookup(prefixes, hubs.where(f"members > {_CROWD}").drop("members"), bucket)
-    spokes = stage(similar(with_hub.select("id", "other_id").distinct()), "spokes")
-    unsettled = lookup(with_hub, spokes, ["id", "other_id"], "left_anti").drop("other_id")
+    shared = prefix_tokens(texts, token_frequencies(texts, keys), keys, threshold)
+    shared = shared.where("frequency > 1").withColumn("is_long", F.col("size") > signed_size)
+    left = stage(shared, "prefixes")
+    spokes, meetings, idle = [], [], 0
+    while idle < _IDLE_PASSES:
+        hubs = left.where("is_long").groupBy(*bucket).agg(
+            F.min_by("id", F.xxhash64("id")).alias("other_id"), F.count("*").alias("members")
+        )
+        hubs, crowded = stage_and_measure(
+            hubs.where(f"members > {_CROWD}"), "hubs", F.sum("members")
+        )
+        if not crowded:
+            break
+        with_hub = lookup(left, hubs.drop("members"), bucket)
+        scores = stage(scored(with_hub.select("id", "other_id").dropna().distinct()), "hub_scores")
+        settles = F.coalesce(F.col("score") >= threshold, F.lit(False))
+        rated = lookup(with_hub, scores, ["id", "other_id"]).drop("other_id")
+        rated, settled = stage_and_measure(rated, "prefixes", F.count_if(settles))
+        spokes.append(scores.where(settles))
+        meetings.append(_near_crowd(rated.where(~settles), rated.where(settles), keys, threshold))
+        left = rated.where(~settles).drop("score")
+        idle = idle + 1 if settled < crowded / 50 else 0
     # Two short texts never meet: a short partner is offered to long texts only.
     offered_to = F.expr("explode(IF(is_long, array(true, false), array(true)))")
-    partners = prefixes.withColumn("is_long", offered_to)
-    pairs = shared_tokens(unsettled, partners, [*keys, "is_long"], threshold)
-    unordered = pairs.selectExpr(
+    partners = left.withColumn("is_long", offered_to)
+    meetings.append(shared_tokens(left, partners, [*keys, "is_long"], threshold))
+    unordered = reduce(DataFrame.unionByName, meetings).where("id != other_id").selectExpr(
         "greatest(id, other_id) AS id", "least(id, other_id) AS other_id", "required"
     )
-    return spokes.unionByName(similar(candidate_pairs(unordered)))
+    links = reduce(DataFrame.unionByName, spokes, scored(candidate_pairs(unordered)))
+    return links.where(f"id != other_id AND score >= {threshold}D").drop("score")
+
+
+def _near_crowd(
+    outsiders: DataFrame, crowd: DataFrame, keys: Sequence[str], threshold: float
+) -> DataFrame:
+    """``shared_tokens`` between texts whose ``score`` with their hub is low, and its crowd.
+
+    Jaccard distance obeys the triangle inequality, so two similar texts score within
+    ``1 - threshold`` of each other. The crowd is cut into rings by score, and an outsider meets
+    only the rings within its reach: none, if it belongs to a distant crowd.
+    """
+    outermost = math.floor(threshold * _RINGS)
+    reach = F.floor((F.col("score") + 1 - threshold + SLACK) * _RINGS)
+    reaching = outsiders.where(reach >= outermost)
+    reaching = reaching.withColumn("ring", F.explode(F.sequence(F.lit(outermost), reach)))
+    ringed = crowd.withColumn("ring", F.floor(F.col("score") * _RINGS))
+    return shared_tokens(reaching, ringed, [*keys, "ring"], threshold)

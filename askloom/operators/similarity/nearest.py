@@ -20,23 +20,19 @@ from askloom.operators.similarity.prefix_filter import (
 from askloom.sources.workspace import stage
 
 # A token that more choices than this have is common. Texts are never paired up under such a token.
+# The number decides how much work the search takes, and never what it finds.
 _COMMON = 256
 
 
 def best_matches(
-    texts: DataFrame,
-    choices: DataFrame,
-    keys: Sequence[str],
-    min_score: float,
-    complete_from: float | None = None,
+    texts: DataFrame, choices: DataFrame, keys: Sequence[str], min_score: float
 ) -> DataFrame:
     """Pair each text with its most similar choice of equal keys, if it reaches ``min_score``.
 
     Both sides have a ``tokens`` column. The result has their other columns and the ``score``. Ties
-    go to the lowest choice by those columns. Giving ``complete_from`` narrows the search, so that a
-    match scoring below it may be missed.
+    go to the lowest choice by those columns. The search is exact.
     """
-    threshold = checked_threshold(complete_from or min_score)
+    threshold = checked_threshold(min_score)
     texts, choices = with_ids(texts, "texts"), with_ids(choices, "choices")
     frequencies = token_frequencies(choices, keys)
     prefixes = [prefix_tokens(side, frequencies, keys, threshold) for side in (texts, choices)]
@@ -47,6 +43,13 @@ def best_matches(
         rare = [side.where(f"frequency <= {_COMMON}") for side in prefixes]
         direct = shared_tokens(*rare, keys, threshold).select("id", "other_id")
         pairs = direct.union(_template_pairs(texts, choices, common, keys, threshold)).distinct()
+    return best_of_pairs(pairs, texts, choices, keys, min_score)
+
+
+def best_of_pairs(
+    pairs: DataFrame, texts: DataFrame, choices: DataFrame, keys: Sequence[str], min_score: float
+) -> DataFrame:
+    """``best_matches`` among the given pairs of a text's ``id`` and a choice's ``other_id``."""
     best = _best(pairs, texts, choices, keys, min_score)
     return texts.join(best, "id").drop("id", "other_id", "tokens")
 

@@ -13,7 +13,11 @@ from askloom.functions.columns import unnest
 from askloom.functions.json_text import variant_number, variant_text, with_json
 from askloom.functions.parts import markdown_lines, markdown_row
 from askloom.functions.text import byte_range
+from askloom.operators.transports import ENVELOPE_PLACE, NATIVE_PLACE, PLACE
 from askloom.schemas import CHART, MESSAGE_KEY
+from askloom.sources.responses import read_parts
+
+RESULT_PLACE = (*PLACE, "part_no")
 
 
 def resolve_citations(messages: DataFrame) -> DataFrame:
@@ -45,15 +49,16 @@ def citation_spans(messages: DataFrame) -> DataFrame:
     return spans.withColumn("cited_text", cited).drop("answer")
 
 
-def result_cells(messages: DataFrame) -> DataFrame:
+def result_cells(messages: DataFrame, *carried: str) -> DataFrame:
     """One row per cell of each logged result. The field list, not key order, places the columns."""
-    results = messages.where(msg.is_result()).select(*MESSAGE_KEY, msg.RESULT)
+    results = messages.where(msg.is_result()).select(*MESSAGE_KEY, *carried, msg.RESULT)
     tables = results.dropDuplicates(MESSAGE_KEY).selectExpr(
-        *MESSAGE_KEY, "result.name", "result.data", "result.schema.fields"
+        *MESSAGE_KEY, *carried, "result.name", "result.data", "result.schema.fields"
     )
     cells = unnest(unnest(tables, "data", "row_no", "row"), "fields", "col_no", "field")
     return cells.selectExpr(
         *MESSAGE_KEY,
+        *carried,
         "row_no",
         "col_no",
         "name AS result_name",
@@ -63,9 +68,9 @@ def result_cells(messages: DataFrame) -> DataFrame:
     )
 
 
-def markdown_cells(parts: DataFrame) -> DataFrame:
+def markdown_cells(parts: DataFrame, *carried: str) -> DataFrame:
     """One row per cell of the Markdown table in each part. The header decides the columns."""
-    key = ("response_id", "envelope_no", "part_no")
+    key = ("response_id", "envelope_no", "part_no", *carried)
     texts = parts.select(*key, "part.text").distinct()
     tables = texts.select(*key, markdown_lines("text").alias("lines")).select(
         *key,
@@ -78,6 +83,15 @@ def markdown_cells(parts: DataFrame) -> DataFrame:
     )
 
 
+def logged_cells(messages: DataFrame, responses: DataFrame) -> DataFrame:
+    """The cells of both transports, each with its result's place, request and ingest time."""
+    cell = ("request_id", "row_no", "col_no", "column_name", "value")
+    native = result_cells(messages, "request_id").selectExpr(*NATIVE_PLACE, "0L AS part_no", *cell)
+    enveloped = markdown_cells(read_parts(responses, "result_data"), "request_id", "ingest_ts")
+    enveloped = enveloped.selectExpr(*ENVELOPE_PLACE, "part_no", *cell, "ingest_ts")
+    return native.unionByName(enveloped, allowMissingColumns=True)
+
+
 def chart_data(messages: DataFrame) -> DataFrame:
     """One row per data point of each chart, with the chart's mark, title and axis fields."""
     charts = messages.where(msg.is_reply("chart", "result"))

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from askloom.functions import messages as msg
 from askloom.functions.columns import computed_once, unnest
 from askloom.functions.names import dotted_name, quoted_table_names
+from askloom.functions.sql_text import sql_code
 from askloom.functions.text import normalize_question, strip_space, token_similarity, word_tokens
-from askloom.operators.catalog import locate_context
+from askloom.operators.catalog import apply_changes, fold_changes, locate_context
 from askloom.operators.joins import lookup
+from askloom.operators.similarity.bands import close_matches
 from askloom.operators.similarity.nearest import best_matches
 from askloom.operators.statements import bind_tables, checked_query
 from askloom.sources.bindings import Bindings
@@ -45,13 +47,25 @@ def match_verified_queries(
     entry with the most similar words is taken if it reaches that score. Ties go to the earliest
     entry.
     """
-    asked = questions.withColumn("wording", normalize_question("question"))
     if min_score is None:
-        matches = _first_entries(agents)
-    else:
-        wordings = asked.select("agent", "wording").dropna().distinct()
-        matches = _closest_entries(wordings, agents, min_score)
-    return lookup(asked, matches, ["agent", "wording"]).selectExpr(
+        return match_by_wording(questions, first_entries(agents))
+    wordings = questions.select("agent", normalize_question("question").alias("wording"))
+    closest = _closest_entries(wordings.dropna().distinct(), agents, min_score)
+    return match_by_wording(questions, closest)
+
+
+def first_entries(agents: DataFrame) -> DataFrame:
+    """Each agent's earliest entry for every ``wording``, the form in which questions compare."""
+    entries = catalog_entries(agents).withColumn("wording", normalize_question("entry_question"))
+    first = F.min(F.struct("entry_no", "entry_question", "sql_query")).alias("first")
+    firsts = entries.where("wording IS NOT NULL").groupBy("agent", "wording").agg(first)
+    return firsts.selectExpr("agent", "wording", "first.*", "1D AS score")
+
+
+def match_by_wording(questions: DataFrame, entries: DataFrame) -> DataFrame:
+    """``match_verified_queries`` against prepared entries, such as ``first_entries``."""
+    asked = questions.withColumn("wording", normalize_question("question"))
+    return lookup(asked, entries, ["agent", "wording"]).selectExpr(
         *questions.columns, "entry_no", "entry_question AS matched_question", "sql_query", "score"
     )
 
@@ -94,9 +108,9 @@ def validate_catalog(agents: DataFrame) -> DataFrame:
     """The first fault of every entry, or ``ok``, judged from its text alone. No SQL is run."""
     tables = F.transform("published_context.tables", dotted_name)
     entries = catalog_entries(agents.withColumn("tables", tables), "tables")
-    statement = strip_space("sql_query")
-    is_query = statement.rlike(r"(?i)\A(?:SELECT|WITH)(?![\p{L}\p{N}_])[^;]*+;?\z")
-    foreign = F.array_except(quoted_table_names("sql_query"), F.coalesce("tables", F.array()))
+    statement = strip_space(sql_code("sql_query"))
+    is_query = statement.rlike(r"(?i)\A(?:SELECT|WITH)(?![\p{L}\p{N}_])(?:`[^`]*+`|[^;])*+;?\z")
+    foreign = F.array_except(quoted_table_names(statement), F.coalesce("tables", F.array()))
     sql_fault = (
         F.when(F.coalesce(statement, F.lit("")) == "", "no_sql")
         .when(~is_query, "not_a_query")
@@ -145,36 +159,59 @@ def verified_query_usage(agents: DataFrame, requests: DataFrame, messages: DataF
     )
 
 
+def publish_impact(
+    agents: DataFrame, changes: DataFrame, requests: DataFrame, bindings: DataFrame
+) -> DataFrame:
+    """The verified queries that publishing the changes would add, remove or change.
+
+    Each comes with the logged requests and callers that asked its question of its agent. Nothing is
+    written, and only the changed agents are compared.
+    """
+    published = apply_changes(agents, fold_changes(changes), keep_unchanged=False)
+    stored = agents.join(published.select("name"), "name", "left_semi")
+    old, new = (
+        entries.selectExpr("agent", "wording AS question", f"struct(sql_query) AS {side}")
+        for side, entries in (("old", first_entries(stored)), ("new", first_entries(published)))
+    )
+    entry = ["agent", "question"]
+    effects = old.join(new, entry, "full").where("old IS DISTINCT FROM new")
+    asked = locate_context(requests, bindings).where("agent_name IS NOT NULL")
+    asks = asked.withColumns(
+        {"agent": F.col("agent_name"), "question": normalize_question("question")}
+    )
+    demand = asks.select(*entry, "request_id", "caller", "ts").distinct().groupBy(*entry).agg(
+        F.count("*").alias("requests"),
+        F.count_distinct("caller").alias("callers"),
+        F.max("ts").alias("last_asked"),
+    )
+    return effects.join(demand, entry, "left").fillna(0).selectExpr(
+        *entry,
+        "IF(old IS NULL, 'added', IF(new IS NULL, 'removed', 'changed')) AS effect",
+        "old.sql_query AS old_sql",
+        "new.sql_query AS new_sql",
+        *demand.columns[len(entry) :],
+    )
+
+
 def nearest_verified_questions(
-    requests: DataFrame, agents: DataFrame, min_score: float = 0.6, complete_from: float = 0.7
+    requests: DataFrame, agents: DataFrame, min_score: float = 0.6
 ) -> DataFrame:
     """For each question that no catalog holds, a close verified question of any agent.
 
-    The best one is always found if it scores ``complete_from`` or more. Weaker ones down to
-    ``min_score`` are reported when the search comes across them.
+    The score is exact. The search is not, but it seldom misses a match that scores 0.7 or more.
     """
     pool = catalog_entries(agents).select(normalize_question("entry_question").alias("question"))
     pool = pool.dropna().distinct()
     asked = requests.select(normalize_question("question").alias("question")).dropna().distinct()
-    return best_matches(
+    return close_matches(
         asked.join(pool, "question", "left_anti").withColumn("tokens", word_tokens("question")),
         pool.select(
             F.col("question").alias("verified_question"), word_tokens("question").alias("tokens")
         ),
-        keys=[],
-        min_score=min_score,
-        complete_from=complete_from,
+        min_score,
     )
 
 
-def _first_entries(agents: DataFrame) -> DataFrame:
-    """Each agent's earliest entry for every wording."""
-    entries = catalog_entries(agents).withColumn("wording", normalize_question("entry_question"))
-    first = F.min(F.struct("entry_no", "entry_question", "sql_query")).alias("first")
-    firsts = entries.groupBy("agent", "wording").agg(first)
-    return firsts.selectExpr("agent", "wording", "first.*", "1D AS score")
-
-
 def _closest_entries(wordings: DataFrame, agents: DataFrame, min_score: float) -> DataFrame:
     """The most similar entry for each distinct agent and wording that has one."""
     entry_count = F.array_size("published_context.example_queries")

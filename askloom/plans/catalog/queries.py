@@ -30,6 +30,12 @@ def publish_agents(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def preview_publish_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verified queries that the pending changes would add, remove or change, and their use."""
+    names = ("agents", "agent_changes", "chat_requests", "conversation_bindings")
+    return verified.publish_impact(*read_tables(spark, data_dir, *names))
+
+
 def create_or_reuse_agents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

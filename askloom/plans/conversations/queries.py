@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from askloom.operators import history, insights, recaps, turns
 from askloom.operators.analytics import filter_equals
 from askloom.operators.follow_ups import drill_down_results
-from askloom.plans.trees.table import TREES
+from askloom.plans.trees.table import PLACEHOLDER_SPECIES, TREES
 from askloom.sources.tables import read_table, read_tables
 
 
@@ -63,7 +63,8 @@ def summarize_older_turns(spark: SparkSession, data_dir: str, keep_turns: int =
 
 def suggest_followup_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key insights and next questions for each answered turn."""
-    return insights.insights_and_suggestions(_messages(spark, data_dir))
+    messages = _messages(spark, data_dir)
+    return insights.insights_and_suggestions(messages, placeholders=PLACEHOLDER_SPECIES)
 
 
 def drill_down_logged_results(spark: SparkSession, data_dir: str) -> DataFrame:

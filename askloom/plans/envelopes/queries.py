@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from askloom.operators import activity, decoding, events, transports, unfolding
+from askloom.operators import activity, decoding, events, replay, transports, unfolding
 from askloom.sources.responses import read_parts
 from askloom.sources.snapshots import write_snapshot
 from askloom.sources.tables import read_table, read_tables
@@ -16,6 +16,11 @@ def split_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoding.split_envelopes(read_table(spark, data_dir, "a2a_responses"))
 
 
+def a2a_result_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables, SQL and job behind each result of the envelope transport."""
+    return replay.envelope_lineage(read_table(spark, data_dir, "a2a_responses"))
+
+
 def decode_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed line per task, bare status or part."""
     return decoding.decode_envelopes(read_table(spark, data_dir, "a2a_responses"))

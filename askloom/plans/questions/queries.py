@@ -2,15 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from askloom.jobs import answers, training
 from askloom.operators import estimates, questions, verified
-from askloom.plans.trees.table import TREE_GUIDE, tree_bindings
+from askloom.operators.analytics import filter_equals
+from askloom.plans.trees.table import PLACEHOLDER_SPECIES, TREE_GUIDE, TREES, tree_bindings
 from askloom.sources.bindings import Bindings
-from askloom.sources.tables import read_table, read_tables
+from askloom.sources.tables import local_table, read_table, read_tables, table_path
 from askloom.sources.workspace import fresh_folder
 
+SALES_TABLES = ("orders", "part", "lineitem")
+SAMPLE_QUESTIONS = (
+    "Top 5 species",
+    "How many Lantern Bough trees are there?",
+    "What is the largest dbh?",
+    "Rank caretakers by number of different species",
+    "Average total price of urgent orders per order status",
+    "Top 3 brands of parts with size over 40",
+    "Total quantity per return flag",
+    "What colour are the trees?",
+)
+
 
 def answer_verified_questions(
     spark: SparkSession,
@@ -32,12 +47,61 @@ def answer_free_form_questions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write and run SQL for simple tree questions and follow-ups that have no verified query."""
-    names = ("chat_requests", "chat_messages", "agents", "conversation_bindings", "trees")
-    tables = read_tables(spark, data_dir, *names)
+    logs = ("chat_requests", "chat_messages", "a2a_responses")
+    tables = read_tables(spark, data_dir, *logs, "agents", "conversation_bindings", "trees")
     output_dir = output_dir or fresh_folder(spark, "free_form_answers")
     return answers.answer_free_form_questions(*tables, TREE_GUIDE, output_dir)
 
 
+def answer_questions_on_any_table(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    asked: Sequence[str] = SAMPLE_QUESTIONS,
+    bindings: Bindings | None = None,
+) -> DataFrame:
+    """Answer questions with values, numbers and limits on tables whose columns are discovered."""
+    if bindings is None:
+        sales = {f"shop.sales.{name}": table_path(data_dir, name) for name in SALES_TABLES}
+        bindings = {**tree_bindings(data_dir), **sales}
+    numbered = [{"question_no": n, "question": text} for n, text in enumerate(asked, start=1)]
+    rows = local_table(spark, numbered, "question_no bigint, question string")
+    found = answers.answer_on_any_table(
+        rows, bindings, output_dir or fresh_folder(spark, "answers")
+    )
+    return found.select("question_no", "row_no", "status", "label", "value")
+
+
+def answer_followups_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The species and caretaker that each follow-up means, on either transport, with figures."""
+    names = ("chat_requests", "chat_messages", "a2a_responses", "trees")
+    requests, *others = read_tables(spark, data_dir, *names)
+    return answers.answer_follow_ups(
+        filter_equals(requests, "table_name", TREES),
+        *others,
+        ("species", "care_taker"),
+        "dbh",
+        PLACEHOLDER_SPECIES,
+        output_dir or fresh_folder(spark, "follow_ups"),
+    ).withColumnsRenamed({"row_count": "tree_count", "mean": "avg_dbh"})
+
+
+def replayed_versus_logged_results(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    bindings: Bindings | None = None,
+) -> DataFrame:
+    """Run the SQL of logged verified answers again, and report the cells that now differ."""
+    logs = read_tables(spark, data_dir, "chat_messages", "a2a_responses")
+    bindings = tree_bindings(data_dir) if bindings is None else bindings
+    return answers.replay_logged_results(
+        *logs, bindings, output_dir or fresh_folder(spark, "replay")
+    )
+
+
 def match_verified_fuzzy(spark: SparkSession, data_dir: str, min_score: float = 0.5) -> DataFrame:
     """The most similar verified query of each request's own agent, so that rewordings match."""
     requests, agents = read_tables(spark, data_dir, "chat_requests", "agents")

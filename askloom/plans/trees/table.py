@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from askloom.operators.free_form import TableGuide
+from askloom.operators.guides import TableGuide
 from askloom.sources.bindings import Bindings
 from askloom.sources.tables import table_path
 
@@ -14,12 +14,14 @@ PLACEHOLDER_SPECIES = ("Unlisted ::", "Vacant site ::", "::")
 TREE_GUIDE = TableGuide(
     name=TREES,
     dimensions=("species", "care_taker", "legal_status"),
-    measure="dbh",
-    nouns=("tree", "trees"),
+    measures=("dbh",),
+    nouns=("tree", "register"),
     glossary={
         "care_taker": ("who", "looks after", "manages"),
         "dbh": ("diameter", "trunk diameter"),
     },
+    paraphrases={"forgets to enter": "lacks", "matter": "break down"},
+    placeholders=PLACEHOLDER_SPECIES,
 )
 
 

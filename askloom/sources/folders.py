@@ -36,6 +36,10 @@ class Folder:
         """Make the folder if it is missing."""
         self._files.mkdirs(self._path)
 
+    def discard_at_exit(self) -> None:
+        """Have the folder removed when the application ends. Only for one that this run made."""
+        self._files.deleteOnExit(self._path)
+
     def add_file(self, name: str, content: bytes) -> str:
         """Write a small new file into the folder and return its full URI."""
         path = self._files.makeQualified(self._path.suffix(f"/{name}"))

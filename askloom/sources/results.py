@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, CalendarIntervalType, DataType, MapType, StructType
 
 from askloom.sources.bindings import wire_type
 from askloom.sources.snapshots import current_path, write_snapshot
@@ -46,3 +47,29 @@ def materialize_result(
         F.lit(fields).alias("fields"),
         *totals,
     )
+
+
+def storable(result: DataFrame) -> DataFrame:
+    """A query's result as Parquet can hold it: repeated names numbered, and other types as text."""
+    names: list[str] = []
+    for position, name in enumerate(result.columns):
+        while name.lower() in map(str.lower, names):
+            name = f"{name}_{position}"
+        names.append(name)
+    renamed = result.toDF(*names)
+    return renamed.select(
+        [
+            renamed[place] if _fits_parquet(field.dataType) else renamed[place].cast("string")
+            for place, field in enumerate(renamed.schema)
+        ]
+    )
+
+
+def _fits_parquet(data_type: DataType) -> bool:
+    if isinstance(data_type, StructType):
+        return len(data_type) > 0 and all(_fits_parquet(field.dataType) for field in data_type)
+    if isinstance(data_type, ArrayType):
+        return _fits_parquet(data_type.elementType)
+    if isinstance(data_type, MapType):
+        return _fits_parquet(data_type.keyType) and _fits_parquet(data_type.valueType)
+    return not isinstance(data_type, CalendarIntervalType)

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from askloom.sources.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 
+S = TypeVar("S")
 T = TypeVar("T")
 
 
@@ -44,11 +47,14 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     """Write an intermediate result to the shared folder and continue from there.
 
     This cuts the lineage and survives the loss of executors. Unlike a row checkpoint, the written
-    table lets later steps read only the columns they need and plan joins by its true size.
+    table lets later steps read only the columns they need and plan joins by its true size. It
+    lasts until the application ends.
     """
     spark = df.sparkSession
     path = fresh_folder(spark, label)
+    # The write fails if anything is at the path, so the folder is this call's own.
     df.write.parquet(path)
+    Folder(spark, path).discard_at_exit()
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -64,3 +70,15 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def run_as_ready(spark: SparkSession, action: Callable[[S], T], inputs: Iterable[S]) -> Iterator[T]:
+    """Apply an action to any number of inputs, taking the next one whenever a thread is free."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        busy = set()
+        for item in inputs:
+            busy.add(pool.submit(inheritable_thread_target(spark)(action), item))
+            if len(busy) > MAX_CONCURRENT_JOBS:
+                done, busy = wait(busy, return_when=FIRST_COMPLETED)
+                yield from (future.result() for future in done)
+        yield from (future.result() for future in busy)

@@ -15,6 +15,7 @@ from tests.comparing import assert_same_rows, connect
 
 QUERIES = named_queries()
 EXPECTED = expected_sql()
+NEEDS_OTHER_TABLES = {"answer_questions_on_any_table"}
 
 
 @pytest.fixture(scope="module", params=["data_dir", "odd_dir", "empty_dir"])
@@ -42,6 +43,6 @@ def test_query_matches_its_sql(runs, name):
     assert_same_rows(results[name].result(), connect(folder).sql(EXPECTED[name]).to_arrow_table())
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - EXPECTED.keys()))
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - EXPECTED.keys() - NEEDS_OTHER_TABLES))
 def test_query_without_sql_copes_with_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).count() == (1 if name == "materialize_result" else 0)

@@ -20,12 +20,12 @@ CASES = {
     "Hello! Which species shows up most often?": ("answered", 8, "Unlisted ::", 8),
     "Break down the trees by species and care taker.": ("answered", 13, "Unlisted :: / Town", 8),
     "mean dbh per caretaker": ("answered", 7, "～", 9999),
-    "Who forgets to enter the dbh?": ("answered", 7, "Town", 1),
+    "Who forgets to enter the dbh?": ("answered", 7, "Town", 2),
     "What legal status is most frequent?": ("answered", 1, "(none)", 24),
     "How many trees were planted in 2020?": ("not_understood", None, None, None),
     "Which species is missing?": ("not_understood", None, None, None),
-    "How many species are there?": ("not_understood", None, None, None),
-    "What is the total dbh?": ("not_understood", None, None, None),
+    "How many species are there?": ("answered", 1, None, 7),
+    "What is the total species?": ("not_understood", None, None, None),
     "Count most trees": ("answered", 1, None, 24),
     "Show the trees": ("not_understood", None, None, None),
     None: ("not_understood", None, None, None),

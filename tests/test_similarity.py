@@ -9,6 +9,8 @@ import pytest
 
 from askloom.functions.text import word_tokens
 from askloom.operators import verified
+from askloom.operators.similarity import links as linking
+from askloom.operators.similarity.bands import band_pairs
 from askloom.operators.similarity.links import similarity_links
 from askloom.operators.similarity.prefix_filter import with_ids
 from askloom.sources.tables import local_table
@@ -111,3 +113,48 @@ def test_nearest_verified_question_finds_every_strong_match(spark):
     best = {question: max(similarity(question, other) for other in pool) for question in asked}
     strong = {question: score for question, score in best.items() if score >= 0.7}
     assert len(strong) > 50 and strong.items() <= found.items()
+
+
+def test_two_unlike_crowds_with_rare_tokens_in_common_are_not_paired_up(spark, monkeypatch):
+    def text(*words):
+        return "a", " ".join(words)
+
+    cores = [[f"{name}{n}" for n in range(20)] for name in "xy"]
+    crowds = [
+        text(*core, "rare1", "rare2", f"own{core[0]}{k}") for core in cores for k in range(400)
+    ]
+    # These make the crowds' own words more common than the two that they share.
+    others = [text(*cores[0], *cores[1], *(f"o{k}w{n}" for n in range(12))) for k in range(450)]
+    scored, score_pairs = [], linking.score_pairs
+
+    def counting(pairs, *texts):
+        scored.append(pairs.count())
+        return score_pairs(pairs, *texts)
+
+    monkeypatch.setattr(linking, "score_pairs", counting)
+    assert sorted(map(len, components(links_of(spark, crowds + others, 0.8)))) == [400, 400]
+    assert sum(scored) < 3 * len(crowds)
+
+
+def test_bands_form_few_pairs_from_a_small_vocabulary_and_keep_their_recall(spark):
+    rng = random.Random(6)
+    sides = [[rng.sample([f"w{n}" for n in range(60)], 8) for _ in range(2500)] for _ in range(2)]
+    sides[0][:500] = [[*words[1:], "other"] for words in sides[1][:500]]
+    rows = ([{"id": n, "tokens": words} for n, words in enumerate(side)] for side in sides)
+    pairs = tuples(
+        band_pairs(*(local_table(spark, side, "id long, tokens array<string>") for side in rows))
+    )
+    assert len(pairs) < 0.02 * 2500**2
+    assert sum(text == choice < 500 for text, choice in pairs) >= 0.99 * 500
+
+
+def test_unrelated_entries_change_no_nearest_question(spark):
+    asked = ["a b c d e f x", "a b c d e x y", "a b c d x y z"]
+    requests = b.table(
+        spark, "chat_requests", [b.request(n, question=q) for n, q in enumerate(asked)]
+    )
+    for unrelated in (0, 300):
+        entries = ["a b c d e f", *(f"other thing {n}" for n in range(unrelated))]
+        agents = [b.agent("a", b.context(*(b.entry(question, None) for question in entries)))]
+        nearest = verified.nearest_verified_questions(requests, b.table(spark, "agents", agents))
+        assert tuples(nearest, "question", "score") == [(asked[0], 6 / 7), (asked[1], 5 / 8)]

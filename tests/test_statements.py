@@ -16,7 +16,9 @@ from askloom.operators.verified import run_verified_query
 from askloom.plans.catalog.queries import run_verified_queries
 from askloom.plans.questions.queries import answer_verified_questions
 from askloom.plans.trees.table import TREES, tree_bindings
-from askloom.sources.snapshots import read_snapshot
+from askloom.sources.results import storable
+from askloom.sources.snapshots import read_snapshot, write_snapshot
+from askloom.sources.tables import local_table
 from tests import builders as b
 from tests import odd_rows
 from tests.brute_force import normal_form
@@ -26,6 +28,7 @@ TABLE = f"`{TREES}`"
 
 ACCEPTED = [
     f"select count(*) from {TABLE};  -- all of them",
+    f"SELECT count(*) FROM {TABLE}; -- it's fine",
     f"WITH Named AS (SELECT * FROM {TABLE}) SELECT species FROM named",
     f"WITH a AS (TABLE {TABLE}), b AS (TABLE a) SELECT (SELECT count(*) FROM a) AS n FROM b",
     f"/* was: FROM `old.town.trees` */ SELECT 'FROM `a.b.c`; DROP' AS note FROM {TABLE} LIMIT 1",
@@ -81,6 +84,34 @@ def test_each_statement_is_answered_or_rejected_on_its_own(spark, odd_dir, out,
     assert spark.catalog.tableExists("bystander") and not spark.catalog.tableExists("made")
 
 
+def test_statements_share_one_scan_of_the_columns_that_they_read(spark, odd_dir, capsys):
+    counts = [f"SELECT count(*) FROM {TABLE} WHERE tree_id > {-n}" for n in range(12)]
+    sqls = [
+        *counts,
+        counts[3].lower(),
+        f"SELECT count(*) FROM {TABLE} WHERE species = 'Unlisted ::'",
+    ]
+    results = []
+
+    def store(_, result):
+        result.explain()
+        results.append(result.collect()[0][0])
+
+    texts = local_table(spark, [{"sql_query": sql} for sql in sqls], "sql_query string")
+    statements.run_statements(texts, tree_bindings(odd_dir), store)
+    plans = capsys.readouterr().out.split("== Physical Plan ==")[1:]
+    assert sorted(results) == sorted([*range(12), 3, 8])
+    assert len(plans) == len(sqls) and all("InMemoryRelation [tree_id" in plan for plan in plans)
+    assert not any("care_taker" in plan for plan in plans)
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+def test_a_result_that_parquet_cannot_hold_is_stored_as_text(spark, out):
+    result = spark.sql("SELECT make_interval(1) AS a, array(make_interval(0, 2)) AS a, 3 AS n")
+    stored = write_snapshot(storable(result), out)
+    assert stored.first().asDict() == {"a": "1 years", "a_1": "[2 months]", "n": 3}
+
+
 def test_questions_are_matched_in_their_own_context(unaided_spark, odd_dir):
     rows = {
         row.request_id: row for row in answer_verified_questions(unaided_spark, odd_dir).collect()
