@@ -44,8 +44,9 @@ def stream_task_status(
     """Follow each envelope task to its final state, and write those that stay ``incomplete``."""
     output_dir = output_dir or fresh_folder(spark, "task_status")
     log = stream_table(spark, data_dir, "a2a_responses")
-    status = tasks.stream_task_status(log, output_dir).drain()
-    write_snapshot(tasks.incomplete_tasks(status), f"{output_dir}/incomplete")
+    status = tasks.stream_task_status(log, output_dir).drain().drop("incomplete")
+    # The log has ended, so no unfinished task is worth waiting for.
+    write_snapshot(status.where("NOT finished"), f"{output_dir}/incomplete")
     return status
 
 

@@ -1,10 +1,9 @@
 """Structured Streaming jobs over the live logs.
 
 The logs repeat rows and deliver some of them days late, and these jobs count each exactly once.
-None sets a watermark on event time, so no row is too late. State is kept by Spark's own operators
-in RocksDB, and no row passes through Python.
+None sets a watermark or forgets a row, so neither a late row nor a late copy changes that. State is
+kept by Spark's own operators in RocksDB, and no row passes through Python.
 
 Every job takes an ``interval`` between batches, such as ``"1 minute"``; without one it works off
-what is there and stops. ``forget_after`` is how long it remembers a row in order to drop its
-copies.
+what is there and stops.
 """

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,68 +13,92 @@ from pyspark.sql.types import StructType
 from askloom.sources.folders import Folder
 from askloom.sources.snapshots import COMMIT_MARKER
 
-MERGE_EVERY = 100
+RUNS_PER_MERGE = 32
 
 _PREFIX = "batch="
 
+# Folds rows that carry their ``batch`` number into one per key, without that number. It must give
+# the same result when it is applied to consecutive batches first.
+Combine = Callable[[DataFrame], DataFrame]
 
-def write_batch(
-    rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()
-) -> None:
+
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Write a batch's rows under its number, unless an earlier attempt already committed them."""
     target = f"{path}/{_PREFIX}{batch_id}"
     if Folder(rows.sparkSession, target).is_committed():
         # The rows are still computed, because that is what moves the stream's state forward.
         rows.write.format("noop").mode("append").save()
     else:
-        rows.write.options(**COMMIT_MARKER).parquet(target, "append", list(partition_by))
+        rows.write.options(**COMMIT_MARKER).parquet(target, "append")
 
 
 def read_batches(
-    spark: SparkSession, path: str, schema: StructType, batch_ids: Sequence[int] | None = None
+    spark: SparkSession, path: str, schema: StructType, batch_ids: Iterable[int]
 ) -> DataFrame:
-    """The rows of all batches, or of the given ones, with their ``batch`` number."""
-    folders = [path] if batch_ids is None else [f"{path}/{_PREFIX}{n}" for n in batch_ids]
+    """The rows of the given batches, with their ``batch`` number. No other folder is listed."""
+    folders = [f"{path}/{_PREFIX}{n}" for n in batch_ids]
     numbered = StructType(list(schema)).add("batch", "long")
     return spark.read.schema(numbered).option("basePath", path).parquet(*folders)
 
 
+def latest_by(*keys: str) -> Combine:
+    """For each key, the row of the latest batch."""
+
+    def combine(rows: DataFrame) -> DataFrame:
+        row = F.struct(*rows.drop("batch").columns)
+        return rows.groupBy(*keys).agg(F.max_by(row, "batch").alias("row")).select("row.*")
+
+    return combine
+
+
 @dataclass(frozen=True)
-class LatestRows:
-    """A table with the latest row for each key.
+class BatchedTable:
+    """A table to which each batch adds only its own ``rows``, and which readers ``combine``.
 
-    A batch writes only its changed ``rows``. Now and then the whole table is written to ``merged``,
-    so that a reader needs that copy and the few batches after it, however long the stream has run.
+    Every 32 batches are merged into one run, every 32 such runs into a longer one, and so on. A row
+    is thus rewritten once per level, and a reader opens a few folders per level. Without
+    ``combine``, rows are only appended.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType
-    keys: Sequence[str]
+    combine: Combine | None = None
 
-    def update(self, changed: DataFrame, batch_id: int) -> None:
-        """Add the rows of a batch."""
-        write_batch(changed, f"{self.folder}/rows", batch_id)
-        if batch_id > 0 and batch_id % MERGE_EVERY == 0:
-            write_batch(self.read(), f"{self.folder}/merged", batch_id)
+    def update(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the rows of a batch. Batch -1 holds what the table has before the stream starts."""
+        write_batch(rows, self._path(1), batch_id)
+        for span in self._merges_ending_at(batch_id):
+            step = span // RUNS_PER_MERGE
+            runs = self._read(step, range(batch_id, batch_id - span, -step))
+            write_batch(self.combine(runs), self._path(span), batch_id)
 
     def read(self) -> DataFrame:
         """The table as of the last committed batch."""
-        merged = self._committed("merged")[-1:]
-        later = self._committed("rows", *merged)
-        rows = self._read("merged", merged).unionByName(self._read("rows", later))
-        values = F.struct(*(name for name in self.schema.names if name not in self.keys))
-        latest = rows.groupBy(*self.keys).agg(F.max_by(values, "batch").alias("row"))
-        return latest.select(*self.keys, "row.*")
-
-    def _read(self, part: str, batch_ids: Sequence[int]) -> DataFrame:
-        return read_batches(self.spark, f"{self.folder}/{part}", self.schema, batch_ids)
-
-    def _committed(self, part: str, after: float = float("-inf")) -> list[int]:
-        path = f"{self.folder}/{part}"
-        folder = Folder(self.spark, path)
+        folder = Folder(self.spark, self._path(1))
         folder.create()
-        names = [name for name in folder.names() if name.startswith(_PREFIX)]
-        batch_ids = sorted(int(name.removeprefix(_PREFIX)) for name in names)
-        newer = (n for n in batch_ids if n > after)
-        return [n for n in newer if Folder(self.spark, f"{path}/{_PREFIX}{n}").is_committed()]
+        begun = [int(name[len(_PREFIX) :]) for name in folder.names() if name.startswith(_PREFIX)]
+        runs: dict[int, list[int]] = {1: []}
+        end = max(begun, default=-1)
+        while end >= -1:
+            spans = [span for span in (1, *self._merges_ending_at(end)) if self._has(span, end)]
+            if spans:
+                runs.setdefault(spans[-1], []).append(end)
+            end -= max(spans, default=1)
+        rows = reduce(DataFrame.unionByName, map(self._read, runs, runs.values()))
+        return self.combine(rows) if self.combine else rows.drop("batch")
+
+    def _merges_ending_at(self, batch_id: int) -> Iterator[int]:
+        span = RUNS_PER_MERGE
+        while self.combine and batch_id >= 0 and (batch_id + 1) % span == 0:
+            yield span
+            span *= RUNS_PER_MERGE
+
+    def _path(self, span: int) -> str:
+        return f"{self.folder}/rows" if span == 1 else f"{self.folder}/merged-{span}"
+
+    def _has(self, span: int, batch_id: int) -> bool:
+        return Folder(self.spark, f"{self._path(span)}/{_PREFIX}{batch_id}").is_committed()
+
+    def _read(self, span: int, batch_ids: Iterable[int]) -> DataFrame:
+        return read_batches(self.spark, self._path(span), self.schema, batch_ids)

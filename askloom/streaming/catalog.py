@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from askloom.operators import catalog
-from askloom.operators.verified import match_verified_queries, to_stored_agents
+from askloom.operators.verified import first_entries, match_by_wording, to_stored_agents
+from askloom.sources.workspace import stage
 from askloom.streaming import sinks
-from askloom.streaming.repeats import FORGET_AFTER, first_seen
+from askloom.streaming.batches import latest_by
 
 
 def stream_publish_agents(
@@ -21,9 +22,9 @@ def stream_publish_agents(
     unchanged = agents.selectExpr(
         *catalog.AGENT_COLUMNS, "'kept' AS action", "CAST(NULL AS bigint) AS last_change_id"
     )
-    merged = sinks.keep_latest(
+    merged = sinks.keep_table(
         catalog.fold_changes(changes),
-        ["name"],
+        latest_by("name"),
         f"{output_dir}/agents",
         interval,
         finish=lambda folded: catalog.apply_changes(agents, folded, keep_unchanged=False),
@@ -36,19 +37,16 @@ def stream_publish_agents(
 
 
 def stream_verified_matches(
-    requests: DataFrame,
-    agents: DataFrame,
-    output_dir: str,
-    interval: str | None = None,
-    forget_after: str | None = FORGET_AFTER,
+    requests: DataFrame, agents: DataFrame, output_dir: str, interval: str | None = None
 ) -> sinks.LiveTable:
     """Append each new request to a stored agent, tagged with the entry that it matches exactly."""
+    entries = stage(first_entries(agents), "entries")
 
     def tag(asked: DataFrame) -> DataFrame:
-        return match_verified_queries(asked, agents).selectExpr(
+        return match_by_wording(asked, entries).selectExpr(
             "request_id", "agent", "entry_no IS NOT NULL AS matched", "entry_no", "sql_query"
         )
 
     questions = to_stored_agents(requests).select("request_id", "agent", "question")
-    new = first_seen(questions, ["request_id"], forget_after)
-    return sinks.keep_latest(new, ["request_id"], output_dir, interval, finish=tag, cache=True)
+    new = questions.dropDuplicates(["request_id"])
+    return sinks.keep_table(new, None, output_dir, interval, finish=tag, cache=True)

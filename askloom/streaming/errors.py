@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
-import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askloom.functions.times import utc_day, utc_hour
-from askloom.operators.joins import lookup
-from askloom.operators.outcomes import attach_outcomes, error_facts
-from askloom.streaming import batches, sinks
-from askloom.streaming.repeats import FORGET_AFTER, first_seen
+from askloom.functions.times import utc_hour
+from askloom.operators.outcomes import error_facts
+from askloom.streaming import sinks
+from askloom.streaming.batches import latest_by
 
 ERROR_WINDOW = timedelta(seconds=300)
 
+# What an error makes of its request. The one of highest rank decides.
+_VERDICT = """CASE
+    WHEN is_exception AND is_denial THEN named_struct('rank', 3, 'outcome', 'denied')
+    WHEN is_exception THEN named_struct('rank', 2, 'outcome', 'unexpected')
+    WHEN is_denial THEN named_struct('rank', 1, 'outcome', 'denied')
+    ELSE named_struct('rank', 0, 'outcome', 'succeeded') END"""
+
 
 def stream_denials_per_hour(
-    errors: DataFrame,
-    output_dir: str,
-    interval: str | None = None,
-    forget_after: str | None = FORGET_AFTER,
+    errors: DataFrame, output_dir: str, interval: str | None = None
 ) -> sinks.LiveTable:
     """Keep the errors, denials and denied requests of each UTC hour and origin up to date."""
     hour = ["hour_start", "origin"]
@@ -35,12 +37,12 @@ def stream_denials_per_hour(
         .withColumn("hour_start", utc_hour("ts"))
         .selectExpr(*hour, "request_id", "is_denial", f"inline({marks})")
     )
-    counts = first_seen(marked, marked.columns, forget_after).groupBy(*hour).agg(
+    counts = marked.dropDuplicates().groupBy(*hour).agg(
         F.count("ts").alias("errors"),
         F.expr("count_if(ts IS NOT NULL AND is_denial) AS denials"),
         F.expr("count_if(ts IS NULL) AS denied_requests"),
     )
-    return sinks.keep_latest(counts, hour, output_dir, interval)
+    return sinks.keep_table(counts, latest_by(*hour), output_dir, interval)
 
 
 def stream_request_outcomes(
@@ -52,50 +54,26 @@ def stream_request_outcomes(
 ) -> sinks.LiveTable:
     """Keep each request's outcome up to date from the errors within ``window`` after it.
 
-    An outer stream-stream join would need a watermark, which drops late errors and holds back the
-    newest requests. Instead each batch is added to a ``ledger`` partitioned by day, and the
-    requests that it touches are judged again from those days. A request is thus reported at once
-    and corrected if an error follows.
+    An outer join of the streams would need a watermark, which drops late errors and holds back the
+    newest requests. So a request is reported as soon as it arrives, and an inner join, whose state
+    is keyed by request, adds each of its errors whichever comes first. A batch looks up only its
+    own keys, and writes only what it adds.
     """
-    spark = requests.sparkSession
-    ledger_path = f"{output_dir}/ledger"
-    entries = (
-        requests.select("request_id", "ts")
-        .unionByName(error_facts(errors), allowMissingColumns=True)
-        .withColumn("day", utc_day("ts"))
+    calls = requests.select("request_id", "ts")
+    facts = error_facts(errors).dropDuplicates().withColumnRenamed("ts", "error_ts")
+    delay = F.unix_micros("error_ts") - F.unix_micros("ts")
+    met = calls.dropDuplicates(["request_id"]).join(facts, "request_id")
+    timely = met.where(delay.between(0, window // timedelta(microseconds=1)))
+    news = calls.unionByName(timely, allowMissingColumns=True).selectExpr(
+        "request_id", "ts", "bigint(origin IS NOT NULL) AS errors", f"{_VERDICT} AS verdict"
     )
-    schema = _outcomes(spark.createDataFrame([], entries.schema), window).schema
-    table = batches.LatestRows(spark, output_dir, schema, ["request_id"])
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        batches.write_batch(batch, ledger_path, batch_id, ["day"])
-        ledger = batches.read_batches(spark, ledger_path, entries.schema)
-        table.update(_outcomes(_touched_entries(ledger, batch_id, window), window), batch_id)
-
-    query = sinks.for_each_batch(entries, update, output_dir, interval)
-    return sinks.LiveTable([query], table.read)
-
-
-def _touched_entries(ledger: DataFrame, batch_id: int, window: timedelta) -> DataFrame:
-    """The requests whose outcome a batch can change, with every error that can count for them."""
-    arrived = ledger.where(F.col("batch") == batch_id)
-    # A window can cross midnight, so a request and its errors may lie in neighbouring days.
-    steps = [timedelta(days) for days in range(math.ceil(window / timedelta(days=1)) + 1)]
-    days = {row.day for row in arrived.select("day").distinct().collect()}
-    request_days = {day - step for day in days for step in steps}
-    error_days = {day + step for day in request_days for step in steps}
-    nearby = ledger.where(F.col("day").isin(error_days)).where(
-        F.isnotnull("origin") | F.col("day").isin(request_days)
+    live = sinks.keep_table(news, _added_up, output_dir, interval, finish=_added_up, mode="append")
+    return sinks.LiveTable(
+        live.queries, lambda: live.read().select("request_id", "ts", "errors", "verdict.outcome")
     )
-    request_ids = arrived.select("request_id").distinct()
-    return lookup(nearby.drop("batch"), request_ids, ["request_id"], "left_semi")
 
 
-def _outcomes(entries: DataFrame, window: timedelta) -> DataFrame:
-    """The outcomes of ledger entries, among which a request is a row without an origin."""
-    distinct = entries.distinct()
-    calls = distinct.where("origin IS NULL").select("request_id", "ts")
-    starts = calls.withColumnRenamed("ts", "start")
-    met = lookup(distinct.where("origin IS NOT NULL"), starts, ["request_id"], "inner")
-    timely = met.where(F.col("ts").between(F.col("start"), F.col("start") + window))
-    return attach_outcomes(calls, timely).select("request_id", "ts", "errors", "outcome")
+def _added_up(news: DataFrame) -> DataFrame:
+    return news.groupBy("request_id", "ts").agg(
+        F.sum("errors").alias("errors"), F.max("verdict").alias("verdict")
+    )

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from askloom.functions import messages as msg
-from askloom.operators.activity import conversation_state, state_facts
+from askloom.operators.activity import state_facts
 from askloom.operators.decoding import decode_replies
 from askloom.schemas import MESSAGE_KEY
-from askloom.streaming.repeats import FORGET_AFTER, first_seen
-from askloom.streaming.sinks import LiveTable, append_rows, keep_latest
+from askloom.streaming.batches import latest_by
+from askloom.streaming.sinks import LiveTable, append_rows, keep_table
+
+# A block of a conversation spans 128 values of seq, and has two words of bits for each count.
+_WORDS = (0, 1)
+_COUNTED = {"messages": "true", "turns": "user_message IS NOT NULL", "matches": "is_match"}
 
 
 def stream_decode(messages: DataFrame, output_dir: str, interval: str | None = None) -> LiveTable:
@@ -18,25 +23,49 @@ def stream_decode(messages: DataFrame, output_dir: str, interval: str | None = N
 
 
 def stream_conversation_state(
-    messages: DataFrame,
-    output_dir: str,
-    interval: str | None = None,
-    forget_after: str | None = FORGET_AFTER,
+    messages: DataFrame, output_dir: str, interval: str | None = None
 ) -> LiveTable:
-    """Write a conversation's new counts, last question and last result whenever messages arrive."""
-    facts = first_seen(state_facts(messages), MESSAGE_KEY, forget_after)
-    return keep_latest(conversation_state(facts), ["conv_id"], output_dir, interval)
+    """Write a conversation's new counts, last question and last result whenever messages arrive.
+
+    The state has one bit for each message seen, in blocks of a fixed size. A copy sets the same bit
+    again, so it needs no deduplication, and a long conversation is spread over all tasks.
+    """
+    bits = (
+        F.expr(f"bit_or(IF({applies} AND getbit(seq, 6) = {word}, bit, 0L)) AS {name}_{word}")
+        for name, applies in _COUNTED.items()
+        for word in _WORDS
+    )
+    facts = state_facts(messages).selectExpr("*", "shiftleft(1L, int(seq & 63)) AS bit")
+    blocks = facts.groupBy("conv_id", F.shiftright("seq", 7).alias("block")).agg(
+        *bits,
+        F.max("seq").alias("last_seq"),
+        F.expr("max(IF(user_message IS NULL, NULL, struct(seq, user_message.text))) AS question"),
+        F.expr("max(IF(result IS NULL, NULL, struct(seq, result.name, result.row_count))) result"),
+    )
+    live = keep_table(blocks, latest_by("conv_id", "block"), output_dir, interval)
+    return LiveTable(live.queries, lambda: _whole_conversations(live.read()))
 
 
 def stream_distinct_jobs(
-    messages: DataFrame,
-    output_dir: str,
-    interval: str | None = None,
-    forget_after: str | None = FORGET_AFTER,
+    messages: DataFrame, output_dir: str, interval: str | None = None
 ) -> LiveTable:
     """Append each warehouse job of a conversation when it is first seen."""
     mentions = messages.where(msg.is_job()).select(
         "conv_id", *(f"{msg.JOB}.{field}" for field in ("job_id", "project_id", "location")), "seq"
     )
-    jobs = first_seen(mentions.where("job_id != ''"), ["conv_id", "job_id"], forget_after)
+    jobs = mentions.where("job_id != ''").dropDuplicates(["conv_id", "job_id"])
     return append_rows(jobs, output_dir, interval)
+
+
+def _whole_conversations(blocks: DataFrame) -> DataFrame:
+    counts = (
+        F.sum(sum(F.bit_count(f"{name}_{word}") for word in _WORDS)).alias(name)
+        for name in _COUNTED
+    )
+    return blocks.groupBy("conv_id").agg(
+        *counts,
+        F.max("last_seq").alias("last_seq"),
+        F.expr("max(question).text AS last_question"),
+        F.expr("max(result).name AS last_result_name"),
+        F.expr("max(result).row_count AS last_result_rows"),
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from askloom.sources.workspace import is_local
-from askloom.streaming.batches import LatestRows
+from askloom.streaming.batches import BatchedTable, Combine
 
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -19,8 +19,6 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # No output waits for a watermark, so old keys can as well be dropped with the next data.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 _STARTING = threading.Lock()
 
@@ -58,23 +56,26 @@ def append_rows(stream: DataFrame, folder: str, interval: str | None = None) ->
     return LiveTable([query], lambda: spark.read.schema(stream.schema).parquet(path))
 
 
-def keep_latest(
+def keep_table(
     stream: DataFrame,
-    keys: Sequence[str],
+    combine: Combine | None,
     folder: str,
     interval: str | None = None,
+    *,
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     cache: bool = False,
     initial: DataFrame | None = None,
+    mode: str = "update",
 ) -> LiveTable:
-    """Keep a table with the latest row for each key. A batch writes only the rows that it changed.
+    """Keep a ``BatchedTable``, to which each batch writes only its new or changed rows.
 
     ``finish`` is a batch transformation to apply to those rows first. If it reads them more than
     once, ``cache`` keeps the stream's state from being updated each time. ``initial`` are the rows
     that the table has before the first batch.
     """
     spark = stream.sparkSession
-    table = LatestRows(spark, folder, finish(spark.createDataFrame([], stream.schema)).schema, keys)
+    schema = finish(spark.createDataFrame([], stream.schema)).schema
+    table = BatchedTable(spark, folder, schema, combine)
     if initial is not None:
         table.update(initial, batch_id=-1)
 
@@ -84,14 +85,18 @@ def keep_latest(
         finally:
             changed.unpersist()
 
-    return LiveTable([for_each_batch(stream, update, folder, interval)], table.read)
+    return LiveTable([for_each_batch(stream, update, folder, interval, mode)], table.read)
 
 
 def for_each_batch(
-    stream: DataFrame, action: Callable[[DataFrame, int], None], folder: str, interval: str | None
+    stream: DataFrame,
+    action: Callable[[DataFrame, int], None],
+    folder: str,
+    interval: str | None,
+    mode: str = "update",
 ) -> StreamingQuery:
     """Start a query that hands each batch's new or changed rows to ``action``."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(action)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(action)
     return _start(stream.sparkSession, writer, folder, interval)
 
 

@@ -7,46 +7,79 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askloom.sources.responses import parse_responses, unnest_envelopes
-from askloom.streaming.repeats import FORGET_AFTER, first_seen
-from askloom.streaming.sinks import LiveTable, keep_latest
+from askloom.sources.responses import read_envelopes
+from askloom.streaming import batches, sinks
+
+TASK_TIMEOUT = timedelta(hours=1)
+
+_PIECE = ("task_id", "response_id")
 
 
 def stream_task_status(
     responses: DataFrame,
     output_dir: str,
     interval: str | None = None,
-    forget_after: str | None = FORGET_AFTER,
-) -> LiveTable:
-    """Write a task's status whenever envelopes of it arrive, which may be in several responses.
+    timeout: timedelta = TASK_TIMEOUT,
+) -> sinks.LiveTable:
+    """Keep each task's status up to date as its envelopes arrive, maybe in several responses.
 
     A task is ``finished`` from its first final status on, and keeps that state. Until then it has
-    the last state reported.
+    the last state reported, and it is ``incomplete`` once the log has moved on by ``timeout`` since
+    it was last heard of.
+
+    The stream has no state. It stores what each response says of a task, which a copy merely
+    replaces. Only the pieces that are neither final nor overdue are handed from batch to batch.
     """
-    outlines = parse_responses(responses).selectExpr(
-        "response_id",
-        "ingest_ts",
-        "transform(envelopes, e -> struct(e.kind, e.task_id, e.state, e.is_final)) AS envelopes",
-    )
-    envelopes = unnest_envelopes(first_seen(outlines, ["response_id"], forget_after))
+    spark, waiting_path = responses.sparkSession, f"{output_dir}/waiting"
+    envelopes = read_envelopes(responses).where("task_id != ''")
+    envelopes = envelopes.select(*_PIECE, "ingest_ts", "envelope_no", "kind", "state", "is_final")
+    schema = _judged(_pieces(spark.createDataFrame([], envelopes.schema)), timeout).schema
+    table = batches.BatchedTable(spark, output_dir, schema, batches.latest_by(*_PIECE))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        pieces = _pieces(batch).withColumn("batch", F.lit(batch_id))
+        if batch_id > 0:
+            waiting = batches.read_batches(spark, waiting_path, schema, [batch_id - 1])
+            earlier = waiting.select(pieces.columns).join(pieces, list(_PIECE), "left_anti")
+            pieces = pieces.unionByName(earlier)
+        try:
+            judged = _judged(pieces.persist(), timeout)
+            table.update(judged.where(f"overdue OR batch = {batch_id}").drop("batch"), batch_id)
+            # The newest piece stays too, since it tells the next batch how far the log has come.
+            still_open = judged.where("is_newest OR NOT overdue AND first_final IS NULL")
+            batches.write_batch(still_open.drop("batch"), waiting_path, batch_id)
+        finally:
+            pieces.unpersist()
+
+    query = sinks.for_each_batch(envelopes, update, output_dir, interval)
+    return sinks.LiveTable([query], lambda: _tasks(table.read()))
+
+
+def _pieces(envelopes: DataFrame) -> DataFrame:
+    """What each response says of each task."""
     report = "struct(ingest_ts, response_id, envelope_no, state)"
-    first_final = f"min(IF(is_final, {report}, NULL))"
-    last_stated = f"max(IF(state IS NULL, NULL, {report}))"
-    tasks = envelopes.where("task_id != ''").groupBy("task_id").agg(
-        F.bool_or("is_final").alias("finished"),
-        F.expr(f"coalesce({first_final}, {last_stated}).state AS state"),
+    return envelopes.distinct().groupBy(*_PIECE, "ingest_ts").agg(
+        F.expr(f"min(IF(is_final, {report}, NULL)) AS first_final"),
+        F.expr(f"max(IF(state IS NULL, NULL, {report})) AS last_stated"),
         F.count("*").alias("envelopes"),
         F.expr("count_if(kind = 'artifactUpdate') AS artifacts"),
-        F.min("ingest_ts").alias("first_seen"),
-        F.max("ingest_ts").alias("last_seen"),
     )
-    return keep_latest(tasks, ["task_id"], output_dir, interval)
 
 
-def incomplete_tasks(tasks: DataFrame, silent_for: timedelta = timedelta(0)) -> DataFrame:
-    """The unfinished tasks last heard of at least ``silent_for`` before the log's newest envelope.
+def _judged(pieces: DataFrame, timeout: timedelta) -> DataFrame:
+    newest = pieces.select(F.max("ingest_ts")).scalar()
+    silence = F.unix_micros(newest) - F.unix_micros("ingest_ts")
+    limit = timeout // timedelta(microseconds=1)
+    return pieces.withColumns({"overdue": silence >= limit, "is_newest": silence == 0})
 
-    The default suits a log that has ended, where every unfinished task is incomplete.
-    """
-    newest = tasks.select(F.max("last_seen")).scalar()
-    return tasks.where("NOT finished").where(F.col("last_seen") <= newest - F.lit(silent_for))
+
+def _tasks(pieces: DataFrame) -> DataFrame:
+    return pieces.groupBy("task_id").agg(
+        F.expr("count(first_final) > 0 AS finished"),
+        F.expr("coalesce(min(first_final), max(last_stated)).state AS state"),
+        F.sum("envelopes").alias("envelopes"),
+        F.sum("artifacts").alias("artifacts"),
+        F.min("ingest_ts").alias("first_seen"),
+        F.max("ingest_ts").alias("last_seen"),
+        F.expr("count(first_final) = 0 AND bool_and(overdue) AS incomplete"),
+    )

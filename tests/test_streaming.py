@@ -76,7 +76,8 @@ def test_a_batch_that_stopped_after_writing_is_not_written_twice(
         STREAMS[name](spark, odd_dir, out)
     result = STREAMS[name](spark, odd_dir, out)
     assert_matches_sql(result, name, odd_dir)
-    assert spark.read.parquet(f"{out}/rows").count() == result.count()
+    stored = spark.read.parquet(f"{out}/rows").drop("batch")
+    assert stored.count() == stored.distinct().count() >= result.count()
 
 
 def test_every_logged_job_is_emitted_as_one_of_its_messages(spark, data_dir):
@@ -107,18 +108,32 @@ def test_an_error_that_arrives_first_and_past_midnight_still_counts(spark, tmp_p
     assert tuples(outcomes, "errors", "outcome") == [(1, "denied")]
 
 
-def test_tasks_that_fall_silent_are_incomplete(spark, odd_dir, out):
-    status = queries.stream_task_status(spark, odd_dir, out)
+def test_tasks_that_are_unfinished_when_the_log_ends_are_incomplete(spark, odd_dir, out):
+    queries.stream_task_status(spark, odd_dir, out)
     assert tuples(read_snapshot(spark, f"{out}/incomplete"), "task_id") == [("t2",), ("t�3",)]
-    assert tasks.incomplete_tasks(status, timedelta(minutes=1)).isEmpty()
 
 
-def test_a_running_query_with_bounded_state_keeps_late_and_untimed_jobs(spark, tmp_path, out):
+def test_a_silent_task_is_incomplete_while_the_stream_runs(spark, tmp_path, out):
+    def incomplete_after(*responses):
+        log = stream_table(
+            spark, b.write_tables(tmp_path, a2a_responses=responses), "a2a_responses"
+        )
+        status = tasks.stream_task_status(log, out, timeout=timedelta(seconds=100)).drain()
+        return tuples(status.where("incomplete"), "task_id", "envelopes")
+
+    opening = b.response("r1", 1, [b.task("slow")])
+    assert incomplete_after(opening, b.response("r2", 50, [b.task("quick")])) == []
+    assert incomplete_after(b.response("r3", 200, [b.status("quick", final=True)])) == [("slow", 1)]
+    assert incomplete_after(opening) == [("slow", 1)]
+    assert incomplete_after(b.response("r4", 300, [b.status("slow", final=True)])) == []
+
+
+def test_a_running_query_keeps_late_and_untimed_jobs(spark, tmp_path, out):
     data_dir = b.write_tables(
         tmp_path, chat_messages=b.conversation("c", b.job("now"), ts=b.at(10**7))
     )
     log = stream_table(spark, data_dir, "chat_messages")
-    live = messages.stream_distinct_jobs(log, out, interval="1 second", forget_after="1 hour")
+    live = messages.stream_distinct_jobs(log, out, interval="1 second")
     try:
         wait_for_rows(live, 1)
         late = b.conversation(
@@ -132,16 +147,34 @@ def test_a_running_query_with_bounded_state_keeps_late_and_untimed_jobs(spark, t
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_a_reader_needs_only_the_last_merge_and_later_batches(spark, out, monkeypatch):
-    monkeypatch.setattr(batches, "MERGE_EVERY", 2)
-    updates = [spark.range(n, n + 2).selectExpr("id", f"{n} AS version") for n in range(6)]
-    table = batches.LatestRows(spark, out, updates[0].schema, ["id"])
+@pytest.mark.parametrize(
+    "name", ["stream_conversation_state", "stream_request_outcomes", "stream_denials_per_hour"]
+)
+def test_a_replay_of_the_whole_log_changes_nothing(spark, tmp_path, out, name):
+    for _ in range(2):
+        result = STREAMS[name](spark, b.write_tables(tmp_path, **odd_rows.TABLES), out)
+    assert_matches_sql(result, name, str(tmp_path))
+
+
+def test_merges_and_readers_open_a_few_folders_however_long_the_history(spark, out, monkeypatch):
+    monkeypatch.setattr(batches, "RUNS_PER_MERGE", 3)
+    opened, read_batches = [], batches.read_batches
+
+    def counting(spark, path, schema, batch_ids):
+        opened.append(len(batch_ids))
+        return read_batches(spark, path, schema, batch_ids)
+
+    monkeypatch.setattr(batches, "read_batches", counting)
+    updates = [spark.range(n, n + 2, 1, 1).selectExpr("id", f"{n} AS version") for n in range(13)]
+    table = batches.BatchedTable(spark, out, updates[0].schema, batches.latest_by("id"))
     assert table.read().isEmpty()
-    for batch_id, rows in enumerate(updates):
-        table.update(rows, batch_id)
-    assert tuples(table.read()) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 5), (6, 5)]
+    with monkeypatch.context() as patch:
+        patch.delattr(batches.Folder, "names")
+        for batch_id, rows in enumerate(updates):
+            table.update(rows, batch_id)
+    assert tuples(table.read()) == [*((n, n) for n in range(13)), (13, 12)] and max(opened) == 3
     folders = {Path(file).parts[-3:-1] for file in table.read().inputFiles()}
-    assert folders == {("merged", "batch=4"), ("rows", "batch=5")}
+    assert folders == {("merged-9", "batch=8"), ("merged-3", "batch=11"), ("rows", "batch=12")}
 
 
 def test_a_missing_log_is_an_error_and_not_an_empty_stream(spark, tmp_path):
