@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from askloom.functions.errors import DENIAL_MARKERS
 from askloom.jobs import access
-from askloom.operators import audit, grants, outcomes
+from askloom.operators import audit, deployments, grants, outcomes
 from askloom.sources.tables import read_table, read_tables
 from askloom.sources.workspace import fresh_folder
 
@@ -62,6 +62,16 @@ def shared_identity_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.shared_identity_exposure(*read_tables(spark, data_dir, "chat_requests", *_ROLES))
 
 
+def audit_service_deployments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who may deploy and invoke each hosted service, and which rules of its mode it breaks."""
+    return deployments.audit_services(*read_tables(spark, data_dir, "chat_requests", *_ROLES))
+
+
+def agent_data_access_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who may chat with an agent but may not read one of its tables."""
+    return deployments.agent_access_gaps(*read_tables(spark, data_dir, "agents", *_ROLES))
+
+
 def data_grant_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each data-reading grant is used, so that idle or wide ones can be cut back."""
     return grants.data_grant_usage(*read_tables(spark, data_dir, "chat_requests", *_ROLES))
