@@ -8,6 +8,7 @@ from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
@@ -19,8 +20,10 @@ from askloom.llm.word_tokens import WordTokenizer, load_word_tokenizer
 from askloom.llm.workers import map_groups, text_bytes
 
 DOCUMENTS_PER_BLOCK = 2048
-TOKENS_PER_RUN = 2**22
+BYTES_PER_RUN = 2**24
 
+_BYTES_PER_BATCH = 2**17
+_BYTES_PER_ROW = 64
 _MAX_BLOCKS = 2**17
 _MARKS_PER_BLOCK = 16
 _SEQUENCES_PER_BLOCK = 2**32
@@ -48,6 +51,12 @@ class WindowCosts:
         return 0 if length.bit_count() == 1 else self.capacity - length
 
 
+class _Stream(NamedTuple):
+    ids: np.ndarray
+    document_ends: np.ndarray
+    sentence_ends: np.ndarray
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_path: str,
@@ -63,7 +72,7 @@ def pack_documents(
     in the order of their ids. Sequence ids rise but have gaps.
 
     The ids are cut into ranges of about ``documents_per_block``, which tasks pack on their own, at
-    most ``TOKENS_PER_RUN`` and one document at a time. The cuts are optimal within each such run,
+    most ``BYTES_PER_RUN`` and one document at a time. The cuts are optimal within each such run,
     and do not depend on how the input is partitioned. A null or empty text is just ``end_id``. Rows
     without an id are left out, an id is packed once, and other columns are ignored.
     """
@@ -73,8 +82,9 @@ def pack_documents(
 
     def pack_block(block: int, rows: Iterator[tuple[int, bytes]]) -> Iterator[tuple]:
         sequence_ids = itertools.count(block * _SEQUENCES_PER_BLOCK)
-        for run in _runs(rows, load_word_tokenizer(shared.value), end_id):
-            yield from _pieces(run, costs, sequence_ids)
+        for run in _batches(rows, BYTES_PER_RUN):
+            stream = _token_stream(run, load_word_tokenizer(shared.value), end_id)
+            yield from _pieces([doc_id for doc_id, _ in run], stream, costs, sequence_ids)
 
     return map_groups(_in_blocks(texts, documents_per_block), pack_block, _PIECES, ["doc_id"])
 
@@ -118,27 +128,38 @@ def _in_blocks(texts: DataFrame, documents_per_block: int) -> DataFrame:
     return ranged.select(F.col("block").cast("int"), "doc_id", "text")
 
 
-def _runs(
-    rows: Iterable[tuple[int, bytes]], tokenizer: WordTokenizer, end_id: int
-) -> Iterator[list[tuple[int, np.ndarray, np.ndarray]]]:
-    """Consecutive documents with their ids and sentence ends, in lists of bounded size."""
-    run, tokens = [], 0
-    for doc_id, text in rows:
-        ids, sentence_ends = tokenizer.encode(text)
-        inner_ends = sentence_ends[sentence_ends < len(ids)]
-        run.append((doc_id, np.append(ids, np.uint32(end_id)), inner_ends + tokens))
-        tokens += len(ids) + 1
-        if tokens >= TOKENS_PER_RUN:
-            yield run
-            run, tokens = [], 0
-    if run:
-        yield run
-
-
-def _pieces(run: list[tuple], costs: WindowCosts, sequence_ids: Iterator[int]) -> Iterator[tuple]:
-    doc_ids, documents, sentence_ends = zip(*run)
-    document_ends = np.cumsum([len(ids) for ids in documents])
-    positions, penalties = _candidates(document_ends, np.concatenate(sentence_ends), costs)
+def _batches(rows: Iterable[tuple[int, bytes]], limit: int) -> Iterator[list[tuple[int, bytes]]]:
+    """Consecutive documents, in lists that end with the one that reaches ``limit`` bytes."""
+    batch, size = [], 0
+    for row in rows:
+        batch.append(row)
+        size += len(row[1]) + _BYTES_PER_ROW
+        if size >= limit:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch
+
+
+def _token_stream(run: list[tuple[int, bytes]], tokenizer: WordTokenizer, end_id: int) -> _Stream:
+    """The documents' ids, each closed by ``end_id``, which stays with the last sentence."""
+    parts, offset = [], 0
+    for batch in _batches(run, _BYTES_PER_BATCH):
+        ids, text_ends, sentence_ends = tokenizer.encode([text for _, text in batch])
+        owners = np.searchsorted(text_ends, sentence_ends)
+        inner_ends = (sentence_ends + owners)[sentence_ends < text_ends[owners]]
+        document_ends = text_ends + np.arange(len(batch)) + 1
+        closed = np.insert(ids, text_ends, end_id)
+        parts.append((closed, offset + document_ends, offset + inner_ends))
+        offset += document_ends[-1]
+    return _Stream(*map(np.concatenate, zip(*parts)))
+
+
+def _pieces(
+    doc_ids: list[int], stream: _Stream, costs: WindowCosts, sequence_ids: Iterator[int]
+) -> Iterator[tuple]:
+    documents = np.split(stream.ids, stream.document_ends[:-1])
+    positions, penalties = _candidates(stream.document_ends, stream.sentence_ends, costs)
     cuts = best_cuts(positions.tolist(), penalties.tolist(), costs.capacity)
     lengths = iter(np.diff(cuts, prepend=0).tolist())
     offset = length = 0

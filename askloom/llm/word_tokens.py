@@ -1,72 +1,96 @@
-"""Fast encoding with a ``tokenizers`` model that drops white space."""
+"""Fast encoding with a ``tokenizers`` BPE model that lower-cases and marks the ends of words."""
 
 from __future__ import annotations
 
 import functools
 import itertools
+import os
+import re
+import unicodedata
+from collections.abc import Sequence
 
 import numpy as np
 from tokenizers import Tokenizer
 
-_MEMO_BYTES = 112 * 2**20
-_BYTES_PER_ENTRY = 130
-_SENTENCE_MARKS = tuple(mark.encode() for mark in (".", "!", "?", '."', ".)", "…", "。", "！", "？"))
+from askloom.llm.word_memo import WordMemo
+
+_WORDS_PER_LINE = 64
+_SENTENCE_MARKS = (".", "!", "?", '."', ".)", "…", "。", "！", "？")
 # The top bit of a remembered id says that a sentence ends after it.
-_ENDS_SENTENCE = np.uint32(2**31)
-_SEPARATOR = "\x01"
+_ENDS_SENTENCE = 2**31
+_IS_SPACE = bytes(bytes([code]).isspace() for code in range(256))
+_STOP_AFTER_LETTER = re.compile(rb"\.(?<=[a-z]\.)")
+_COMMA_AFTER_LETTER = re.compile(rb",(?<=[a-z],)")
 
 
 class WordTokenizer:
     """Gives the ids that the model gives a whole text, but asks it only about unseen words.
 
-    That is exact if white space only separates words. A model that encodes it is refused.
+    That is exact for a model that drops white space, ignores case, and keeps letters apart from
+    punctuation. Any other is refused.
     """
 
     def __init__(self, definition: str) -> None:
+        # A task has one core, and a pool of threads would only spin.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._model = Tokenizer.from_str(definition)
         self._model.no_truncation()
         self._model.no_padding()
-        if self._ids(" so  it\ngoes") != [*self._ids("so"), *self._ids("it"), *self._ids("goes")]:
-            raise ValueError("The tokenizer encodes white space, so words cannot be encoded alone")
-        self._separator = self._ids(_SEPARATOR)
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
-
-    def encode(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """A text's ids without special tokens, and the number of ids up to each sentence's end."""
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        words = text.split()
-        if unseen := set(itertools.filterfalse(self._memo.__contains__, words)):
-            self._remember(list(unseen))
-        flagged = np.frombuffer(b"".join(map(self._memo.__getitem__, words)), np.uint32)
-        return flagged & ~_ENDS_SENTENCE, np.flatnonzero(flagged >= _ENDS_SENTENCE) + 1
-
-    def _remember(self, words: list[bytes]) -> None:
-        ids, starts, ends = self._encode_words([word.decode(errors="replace") for word in words])
-        closing = np.array([word.endswith(_SENTENCE_MARKS) for word in words]) & (ends > starts)
-        ids[ends[closing] - 1] |= _ENDS_SENTENCE
-        packed = ids.tobytes()
-        spans = map(slice, (starts * ids.itemsize).tolist(), (ends * ids.itemsize).tolist())
-        self._memo.update(zip(words, map(packed.__getitem__, spans)))
-        self._memo_bytes += len(packed) + sum(map(len, words)) + len(words) * _BYTES_PER_ENTRY
-
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids, and where those of each word start and end.
-
-        One call for all words, kept apart by a control character, takes half as long as a call for
-        each. It cannot be used if a word holds that character itself.
+        suffix = getattr(self._model.model, "end_of_word_suffix", None)
+        whole, *apart = self._ids([" So,  IT\ngoes.", "so", ",", "it", "goes", "."])
+        if not suffix or whole != list(itertools.chain(*apart)):
+            raise ValueError("The tokenizer must drop white space and case, and mark word ends")
+        vocabulary = self._model.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+        added = self._model.get_added_tokens_decoder().values()
+        self._special = [token.content.encode().lower() for token in added]
+        self._memo = WordMemo(self._encode_words)
+
+    def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The texts' ids, without special tokens, and where texts and sentences end in them."""
+        simplified = [self._simplified(text) for text in texts]
+        joined = b" ".join([b"", *simplified, b""])
+        edges = np.diff(np.frombuffer(joined.translate(_IS_SPACE), bool)).nonzero()[0] + 1
+        flagged, totals = self._memo.expand(joined, edges[::2], edges[1::2])
+        words = np.searchsorted(edges[::2], np.cumsum([len(text) + 1 for text in simplified]))
+        sentence_ends = (flagged >= _ENDS_SENTENCE).nonzero()[0] + 1
+        return flagged & (_ENDS_SENTENCE - 1), np.append(0, totals)[words], sentence_ends
+
+    def _simplified(self, text: bytes) -> bytes:
+        """A text with the same ids and far fewer distinct words.
+
+        Case does matter to special tokens and to how accents compose, so such texts stay as they
+        are.
         """
-        ids = np.array(self._ids(f" {_SEPARATOR} ".join([*words, ""])), np.uint32)
-        ends = np.flatnonzero(ids == self._separator[0]) if len(self._separator) == 1 else []
-        if len(ends) == len(words):
-            return ids, np.concatenate([[0], ends[:-1] + 1]), ends
-        apart = [self._ids(word) for word in words]
-        bounds = np.cumsum([0, *map(len, apart)])
-        return np.fromiter(itertools.chain(*apart), np.uint32), bounds[:-1], bounds[1:]
-
-    def _ids(self, text: str) -> list[int]:
-        return self._model.encode(text, add_special_tokens=False).ids
+        lowered = text.lower()
+        if any(token in lowered for token in self._special):
+            return text
+        forms = (form.decode(errors="replace") for form in (text, lowered))
+        if not text.isascii() and not all(unicodedata.is_normalized("NFC", form) for form in forms):
+            return text
+        return _COMMA_AFTER_LETTER.sub(b" ,", _STOP_AFTER_LETTER.sub(b" .", lowered))
+
+    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Words of letters go to the model in lines, in half the time, if each has one end."""
+        texts = [word.decode(errors="replace") for word in words]
+        plain = np.fromiter(map(str.isalpha, texts), bool, len(texts))
+        lines = map(" ".join, itertools.batched(itertools.compress(texts, plain), _WORDS_PER_LINE))
+        ids = [n for line in lines for n in self._ids([line])[0]]
+        bounds = np.zeros((2, len(texts)), np.int64)
+        ends = self._ends_word[ids].nonzero()[0] + 1
+        if len(ends) == plain.sum():
+            bounds[:, plain] = np.append(0, ends)[:-1], ends
+        others = (bounds[1] == 0).nonzero()[0].tolist()
+        for place, own in zip(others, self._ids([texts[place] for place in others])):
+            if own and texts[place].endswith(_SENTENCE_MARKS):
+                own[-1] |= _ENDS_SENTENCE
+            bounds[:, place] = len(ids), len(ids) + len(own)
+            ids += own
+        return np.array(ids, np.uint32), bounds[0], bounds[1] - bounds[0]
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [one.ids for one in self._model.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 @functools.lru_cache(maxsize=1)

@@ -6,6 +6,7 @@ import itertools
 import struct
 import zlib
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,10 +15,13 @@ from tokenizers import Tokenizer
 from askloom.llm.corpus import pack_corpus, tokenizer_file
 from askloom.llm.packing import WindowCosts, best_cuts, pack_documents
 from askloom.llm.queries import packed_sequences
+from askloom.llm.word_memo import WordMemo
 from askloom.llm.word_tokens import WordTokenizer
 from tests.comparing import tuples
 from tests.llm.corpora import documents, odd_documents, odd_rows, prose, texts_in
 
+AWKWARD_PIECES = [*" \n.,aIJ\u0301\u0307\u030c", "'S", "<|endoftext|>", "<|ENDOFTEXT|>", "x" * 24]
+
 
 @pytest.fixture(scope="module")
 def vocabulary():
@@ -101,11 +105,23 @@ def test_the_cuts_are_as_cheap_as_any(steps):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text() | st.sampled_from([" ", "\n", "\x01", "'s", "́", "<|endoftext|>"])))
+@given(st.lists(st.text() | st.sampled_from(AWKWARD_PIECES)))
 def test_encoding_by_word_equals_encoding_whole_texts(tokenizer, by_word, parts):
     text = "".join(parts)
     expected = tokenizer.encode(text, add_special_tokens=False).ids
-    assert by_word.encode(text.encode())[0].tolist() == expected
+    assert by_word.encode([text.encode()])[0].tolist() == expected
+
+
+@given(st.lists(st.lists(st.text("a\0", min_size=1, max_size=30)), max_size=6))
+def test_a_tiny_memo_that_keeps_overflowing_never_mixes_words_up(batches):
+    def spelled(words):
+        counts = np.array([len(word) for word in words], int)
+        return np.frombuffer(b"".join(words), np.uint8), np.cumsum(counts) - counts, counts
+
+    memo = WordMemo(spelled, slot_bits=4)
+    for words in batches:
+        text, starts, counts = spelled([word.encode() for word in words])
+        assert memo.expand(text.tobytes(), starts, starts + counts)[0].tolist() == text.tolist()
 
 
 def test_a_tokenizer_that_encodes_white_space_is_refused():
