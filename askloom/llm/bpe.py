@@ -79,7 +79,8 @@ class ByteCodec:
 
     def encode(self, text: str) -> bytes:
         """A text's ids, packed."""
-        return b"".join(map(self._pieces.__getitem__, self._pattern.findall(text, concurrent=False)))
+        pieces = self._pattern.findall(text, concurrent=False)
+        return b"".join(map(self._pieces.__getitem__, pieces))
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that packed ids stand for. An unknown id is an error."""

@@ -128,7 +128,9 @@ def _copies(sets: DataFrame) -> DataFrame:
         F.min("doc_id").alias("other_id"), F.count("*").alias("holders")
     )
     repeated = stage(counted.where("holders > 1"), "repeated_sets")
-    holders = lookup(sets.select("doc_id", "digest"), repeated, ["digest"], "inner", counts="holders")
+    holders = lookup(
+        sets.select("doc_id", "digest"), repeated, ["digest"], "inner", counts="holders"
+    )
     return stage(holders.where("doc_id != other_id").select("doc_id", "other_id"), "copies")
 
 

@@ -76,7 +76,8 @@ def profile_documents(docs: DataFrame, similarity: Similarity) -> DataFrame:
         shingles = similarity.shingles(text)
         size, digest = len(shingles), xxh3_128_digest(shingles.tobytes())
         counts = frequencies.value[_slots(shingles)]
-        rarest = np.argsort(counts, stable=True)[: size - math.ceil(size * similarity.threshold) + 1]
+        least_shared = math.ceil(size * similarity.threshold)
+        rarest = np.argsort(counts, stable=True)[: size - least_shared + 1]
         commonness = int(counts[rarest].sum()) * 256 // max(len(rarest), 1)
         centrality = commonness << 32 | int.from_bytes(digest[:4])
         point, prefix = count_vector(shingles).tobytes(), shingles[rarest].view(np.int64)

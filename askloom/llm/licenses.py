@@ -105,7 +105,8 @@ class NoticeFinder:
                 for edits in range(notice.max_edits + 1)
             ]
             parts = notice.max_edits + 1
-            for start, end in itertools.pairwise(len(phrase) * n // parts for n in range(parts + 1)):
+            cuts = (len(phrase) * n // parts for n in range(parts + 1))
+            for start, end in itertools.pairwise(cuts):
                 uses = self._seeds.get(phrase[start:end], [])
                 self._seeds.add_word(phrase[start:end], [*uses, (notice, end, len(phrase))])
         self._seeds.make_automaton()

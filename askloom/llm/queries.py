@@ -48,7 +48,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("findings", lambda finding: finding[field].isin(*values))
 
     def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        spans = F.transform(
+            findings, lambda span: F.concat_ws(":", span.kind, span.start, span.end)
+        )
         return F.array_join(spans, ",")
 
     return scan_secrets(docs, corpus_ownership()).select(

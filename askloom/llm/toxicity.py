@@ -2,7 +2,8 @@
 
 Each word stem has a weight of zero or more at each level of frequency. A text scores
 ``1 - exp(-evidence)``, where the evidence is a base rate plus the weights that apply (a noisy OR).
-A plain insult thus counts however long the text is, and an ambiguous word only where it is frequent.
+A plain insult thus counts however long the text is, and an ambiguous word only where it is
+frequent.
 
 Training minimises the log loss plus the squared change in evidence when identity terms are swapped
 in the labelled sentences, after Garg et al., "Counterfactual fairness in text classification

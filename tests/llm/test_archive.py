@@ -38,8 +38,11 @@ def test_files_hold_well_formed_responses_and_revisits(spark, tmp_path):
     archive.write(records_of(spark, (5, "http://a.example/", LONG), (4, "http://b.example/", LONG)))
     records = archive.with_revisits()
     write_warc_files(records, str(tmp_path / "files"))
-    assert tuples(read_warc_files(spark, str(tmp_path / "files")), *PARTS) == tuples(records, *PARTS)
-    http = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: 230\r\n\r\n"
+    again = read_warc_files(spark, str(tmp_path / "files"))
+    assert tuples(again, *PARTS) == tuples(records, *PARTS)
+    http = (
+        "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: 230\r\n\r\n"
+    )
     revisit = (
         "WARC/1.1\r\nWARC-Record-ID: <urn:askloom:page:5>\r\nWARC-Date: 1970-01-01T00:00:00Z\r\n"
         "WARC-Target-URI: http://a.example/\r\n"

@@ -11,7 +11,13 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from askloom.llm.bpe import SPLIT_PATTERN, ByteCodec, decode_documents, encode_documents, parse_ranks
+from askloom.llm.bpe import (
+    SPLIT_PATTERN,
+    ByteCodec,
+    decode_documents,
+    encode_documents,
+    parse_ranks,
+)
 from askloom.llm.corpus import tokenizer_file
 from askloom.llm.queries import token_round_trip
 from tests.comparing import tuples
@@ -25,7 +31,9 @@ def ranks_of(name):
 
 
 def replaying(ranks):
-    encoding = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
     def encode(text):
         ids = encoding.encode_ordinary(text)
@@ -43,7 +51,11 @@ def encoders(request):
 def test_documents_get_the_same_ids_and_decode_to_themselves(spark, corpus):
     encode, texts = replaying(ranks_of(MULTILINGUAL)), sorted(texts_in(corpus).items())
     assert tuples(token_round_trip(spark, corpus)) == [
-        (doc_id, len(ids) // 4, *(hashlib.sha256(data).hexdigest() for data in (ids, text.encode())))
+        (
+            doc_id,
+            len(ids) // 4,
+            *(hashlib.sha256(data).hexdigest() for data in (ids, text.encode())),
+        )
         for doc_id, text, ids in ((doc_id, text, encode(text)) for doc_id, text in texts)
     ]
 

@@ -28,7 +28,9 @@ def labels_of(spark, rows):
 
 
 @pytest.mark.parametrize(("query", "label", "threshold"), MODELS)
-def test_held_out_documents_of_both_classes_are_recognised(spark, data_dir, query, label, threshold):
+def test_held_out_documents_of_both_classes_are_recognised(
+    spark, data_dir, query, label, threshold
+):
     folder = os.path.join(os.path.dirname(data_dir), "sf0.1")
     rows = query(spark, folder).join(read_corpus_table(spark, folder, "labels"), "doc_id").collect()
     assert all(row.held_out == is_held_out(row.doc_id) for row in rows)

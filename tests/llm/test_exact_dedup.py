@@ -18,7 +18,13 @@ def test_earlier_batches_win_and_a_repeated_batch_changes_nothing(spark, unaided
     DigestIndex(spark, path, buckets=3).add(documents(spark, [(1, "Oak"), (2, "oAK")]))
     reopened = DigestIndex(unaided_spark, path)
     batch = documents(unaided_spark, [(9, "oak"), (3, "elm"), (4, "ELM"), (5, "Ölm"), (6, "ölm")])
-    decided = [(3, 4, 2, False), (4, 4, 2, True), (5, 5, 1, True), (6, 6, 1, True), (9, 2, 1, False)]
+    decided = [
+        (3, 4, 2, False),
+        (4, 4, 2, True),
+        (5, 5, 1, True),
+        (6, 6, 1, True),
+        (9, 2, 1, False),
+    ]
     assert tuples(reopened.add(batch), *DECISION) == decided
     assert tuples(reopened.add(batch), *DECISION) == decided
     compact = reopened.compacted(str(tmp_path / "compact"))

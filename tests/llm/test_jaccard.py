@@ -21,7 +21,9 @@ from tests.llm.corpora import documents, odd_documents, prose, texts_in
 
 
 def shingle_sets(texts, width):
-    words = {n: re.findall(rb"[^\x20\x09-\x0D]+", text.encode().lower()) for n, text in texts.items()}
+    words = {
+        n: re.findall(rb"[^\x20\x09-\x0D]+", text.encode().lower()) for n, text in texts.items()
+    }
     return {
         n: {tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, bool(own)))}
         for n, own in words.items()
@@ -56,7 +58,9 @@ def edited(text, edits, seed):
 def crowds():
     """Two crowds around the threshold, a chain, and texts that only share a long passage."""
     texts = [edited(prose(n % 2, 120), n % 5, n) for n in range(160)]
-    texts += itertools.accumulate(range(25), lambda text, n: edited(text, 1, n), initial=prose(7, 90))
+    texts += itertools.accumulate(
+        range(25), lambda text, n: edited(text, 1, n), initial=prose(7, 90)
+    )
     texts += [prose(8, 100) + " " + prose(100 + n, 5 + n) for n in range(30)]
     random.Random(0).shuffle(texts)
     return dict(enumerate(texts))
@@ -93,7 +97,9 @@ def test_the_threshold_itself_links_and_odd_rows_stay(spark):
 
 def test_the_tree_finds_exactly_the_pairs_whose_summed_minima_suffice(crowds):
     similarity, rows = Similarity(), np.arange(len(crowds))
-    points = np.array([count_vector(similarity.shingles(text.encode())) for text in crowds.values()])
+    points = np.array(
+        [count_vector(similarity.shingles(text.encode())) for text in crowds.values()]
+    )
     expected = [
         (a, b)
         for a, b in itertools.combinations(rows, 2)

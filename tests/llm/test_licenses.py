@@ -42,8 +42,13 @@ def test_verbatim_places_are_those_of_a_word_by_word_search(spark, corpus):
 
 def test_misspelt_notices_add_labels_but_no_verbatim_places(spark, tmp_path):
     # Deliberately misspelt for the test.
-    texts = ["Under the MIT Licence.", "under the MPL license", "CC-BY-NC, cc by nc; all rigts reserved"]
-    assert tuples(license_notices(spark, write_corpus(tmp_path, documents=list(enumerate(texts))))) == [
+    texts = [
+        "Under the MIT Licence.",
+        "under the MPL license",
+        "CC-BY-NC, cc by nc; all rigts reserved",
+    ]
+    folder = write_corpus(tmp_path, documents=list(enumerate(texts)))
+    assert tuples(license_notices(spark, folder)) == [
         (0, 4, 0, None, None, "", "mit", 1 - 1 / 21),
         (1, 4, 0, None, None, "", "", 0.0),
         (2, 9, 2, 0, 3, "cc-by-nc", "cc-by-nc,proprietary", 1.0),

@@ -16,7 +16,9 @@ from tests.comparing import tuples
 def brute_force(vectors, query_ids, k):
     whole = {key: [math.floor(64 * x) for x in vector] for key, vector in vectors.items()}
     for query_id in sorted(query_ids):
-        products = {key: math.sumprod(*zip((0, 0), *zip(whole[query_id], whole[key]))) for key in whole}
+        products = {
+            key: math.sumprod(*zip((0, 0), *zip(whole[query_id], whole[key]))) for key in whole
+        }
         scores = {key: max(min(product, 2**63 - 1), -(2**63)) for key, product in products.items()}
         best = sorted(scores.keys() - {query_id}, key=lambda key: (-scores[key], key))[:k]
         yield from ((query_id, rank, key, scores[key]) for rank, key in enumerate(best, 1))
