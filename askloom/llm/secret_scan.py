@@ -81,7 +81,10 @@ def scan_secrets(docs: DataFrame, ownership: Ownership) -> DataFrame:
     like any other, and other columns are ignored.
     """
     scanned = _scan(docs, ownership)
-    reported = scanned.select("row_key").join(_findings(scanned, ownership), "row_key", "left")
+    finding = F.expr("struct(start, kind_no, kind, end, value_hash, owners, repositories, verdict)")
+    listed = F.sort_array(F.collect_list(finding)).alias("findings")
+    findings = stage(_findings(scanned, ownership).groupBy("row_key").agg(listed), "findings")
+    reported = scanned.select("row_key").join(findings, "row_key", "left")
     return reported.select("row_key.doc_id", F.coalesce("findings", F.array()).alias("findings"))
 
 
@@ -92,11 +95,10 @@ def mask_secrets(
 
     Findings whose verdict has no mask stay. Overlapping ones get one mask, that of the first.
     """
-    findings = _findings(_scan(docs, ownership), ownership)
-    rows = docs.select(F.struct("*").alias("row"), _row_key()).join(findings, "row_key", "left")
-    hidden = F.filter("findings", lambda finding: finding.verdict.isin(list(masks)))
+    cuts = stage(_cuts(_findings(_scan(docs, ownership), ownership), masks), "cuts")
+    rows = docs.select(F.struct("*").alias("row"), _row_key()).join(cuts, "row_key", "left")
     text = F.col("row.text").cast("string")
-    masked = F.when(F.array_size(hidden) > 0, _masked(text, hidden, masks)).otherwise(text)
+    masked = F.when(F.isnull("cuts"), text).otherwise(_masked(text))
     return rows.select(F.inline(F.array(F.col("row").withField("text", masked))))
 
 
@@ -147,7 +149,7 @@ def _matches(kind_no: int, kind: Kind) -> Column:
 
 
 def _findings(scanned: DataFrame, ownership: Ownership) -> DataFrame:
-    """The findings of each distinct row that has any."""
+    """One row for each finding in each distinct row."""
     so_far = Window.partitionBy("row_key", "kind_no").orderBy("place")
     matches = scanned.select("row_key", F.inline("matches")).distinct()
     placed = matches.withColumns(
@@ -166,11 +168,7 @@ def _findings(scanned: DataFrame, ownership: Ownership) -> DataFrame:
             "verdict": verdict.otherwise("placeholder"),
         }
     )
-    finding = F.expr(
-        "struct(start, kind_no, kind, end, byte_end, value_hash, owners, repositories, verdict)"
-    )
-    reported = judged.where("certain OR verdict = 'live'").groupBy("row_key")
-    return stage(reported.agg(F.sort_array(F.collect_list(finding)).alias("findings")), "findings")
+    return judged.where("certain OR verdict = 'live'")
 
 
 def _holders(scanned: DataFrame) -> DataFrame:
@@ -188,22 +186,30 @@ def _holders(scanned: DataFrame) -> DataFrame:
     return stage(by_value, "holders")
 
 
-def _masked(text: Column, findings: Column, masks: Mapping[str, str]) -> Column:
-    """Cut by byte offsets, which unlike code points need no walk from the start of the text."""
+def _cuts(findings: DataFrame, masks: Mapping[str, str]) -> DataFrame:
+    """Per row, the ``cuts``: each mask with the bytes that stay before it, and the ``last_end``."""
     mask_of = F.create_map(*(F.lit(word) for entry in masks.items() for word in entry))
+    before = Window.partitionBy("row_key").orderBy("start", "kind_no")
+    covered = F.max("byte_end").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    hidden = findings.where(F.col("verdict").isin(list(masks))).withColumns(
+        {"offset": F.zeroifnull(covered), "mask": mask_of[F.col("verdict")]}
+    )
+    gaps = hidden.withColumn("gap", F.col("byte_end") - F.col("length") - F.col("offset"))
+    return gaps.groupBy("row_key").agg(
+        F.expr("sort_array(collect_list(IF(gap < 0, NULL, struct(offset, gap, mask)))) AS cuts"),
+        F.max("byte_end").alias("last_end"),
+    )
+
+
+def _masked(text: Column) -> Column:
+    """Cut by byte offsets, which unlike code points need no walk from the start of the text."""
 
     def rewritten(raw: Column) -> Column:
-        def step(done: Column, finding: Column) -> Column:
-            gap = finding.byte_end - (finding.end - finding.start) - done.end
-            added = F.concat(raw.substr(done.end + 1, gap), mask_of[finding.verdict].cast("binary"))
-            return F.struct(
-                F.when(gap < 0, done.text).otherwise(F.concat(done.text, added)).alias("text"),
-                F.greatest(done.end, finding.byte_end).alias("end"),
-            )
-
-        start = F.struct(F.lit(b"").alias("text"), F.lit(0).cast("bigint").alias("end"))
-        return F.aggregate(
-            findings, start, step, lambda done: F.concat(done.text, F.substr(raw, done.end + 1))
-        )
+        def piece(cut: Column) -> Column:
+            return F.concat(F.substr(raw, cut.offset + 1, cut.gap).cast("string"), cut.mask)
+
+        rest = F.substr(raw, F.col("last_end") + 1).cast("string")
+        return F.concat_ws("", F.transform("cuts", piece), rest)
 
-    return F.get(F.transform(F.array(text.cast("binary")), rewritten), 0).cast("string")
+    # As a lambda's argument, the bytes are copied once and not for every cut.
+    return F.get(F.transform(F.array(text.cast("binary")), rewritten), 0)

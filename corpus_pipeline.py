@@ -15,7 +15,8 @@ from askloom.llm.jaccard.join import drop_near_copies
 from askloom.llm.secret_scan import mask_secrets
 from askloom.llm.tables import read_corpus_table
 from askloom.llm.toxicity import drop_toxic
-from askloom.sources.workspace import fresh_folder, stage
+from askloom.sources.snapshots import write_snapshot
+from askloom.sources.workspace import fresh_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,10 +46,11 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each credential by a mask that says whether it is live, an example or a placeholder.
 
-    Every row stays, a null text stays null, and ``n_chars`` is the length of the resulting text.
+    Every row stays, a null text stays null, and ``n_chars`` changes by as much as the text does.
     """
-    masked = mask_secrets(docs, corpus_ownership())
-    return masked.withColumn("n_chars", F.length("text").cast("bigint"))
+    n_chars, length = F.col("n_chars"), F.zeroifnull(F.length("text"))
+    masked = mask_secrets(docs.withColumn("n_chars", n_chars - length), corpus_ownership())
+    return masked.withColumn("n_chars", n_chars + length)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,9 +70,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is stored and read by the next."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents.
+
+    Each result is stored as Parquet under its stage's name, and read from there by the next stage.
+    Without ``output_dir``, they go to a new folder under ``spark.checkpoint.dir``.
+    """
+    output_dir = output_dir or fresh_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
+        docs = write_snapshot(apply(spark, docs, sf_dir), f"{output_dir}/{name}")
     return docs

@@ -82,6 +82,11 @@ def test_overlapping_findings_get_one_mask_and_unmasked_verdicts_stay(spark):
     ]
 
 
+def test_a_very_long_text_full_of_secrets_is_masked_whole(spark):
+    docs = documents(spark, [(1, f"é {KEY} " * 100_000)])
+    assert mask_secrets(docs, BY_SOURCE).first().text == "é <SECRET> " * 100_000
+
+
 def test_odd_rows_without_secrets_pass_unchanged(spark):
     docs = odd_documents(spark)
     masked = mask_secrets(docs, BY_SOURCE)
