@@ -31,10 +31,10 @@ from askloom.llm.workers import map_rows, map_texts, prepare_workers, text_bytes
 from askloom.sources.workspace import stage_and_measure
 
 THRESHOLD = 0.7
-MAX_STEMS = 50_000
-STEMS_PER_EXAMPLE = 64
+MAX_FEATURES = 50_000
+FEATURES_PER_EXAMPLE = 64
 
-# Every stem is treated as if it had also been seen in this many clean documents.
+# Every feature is treated as if it had also been seen in this many clean documents.
 _PRIOR_CLEAN_COUNT = 0.05
 _RIDGE = 0.2
 _MIN_LOG_RATIO = 5
@@ -46,9 +46,9 @@ _PAIRS_PER_BATCH = 256
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The stems that are evidence of toxicity, their weights, and the evidence of any text."""
+    """The features that are evidence of toxicity, their weights, and the evidence of any text."""
 
-    stems: np.ndarray
+    features: np.ndarray
     weights: np.ndarray
     base: float
 
@@ -58,7 +58,7 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            vocabulary = Vocabulary(self.stems)
+            vocabulary = Vocabulary(self.features)
             for texts in batches:
                 owners, found = vocabulary.find(texts.to_pylist())
                 evidence = self.base + np.bincount(owners, self.weights[found], len(texts))
@@ -86,9 +86,9 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit a model on at most ``max_training_rows`` documents whose ``label`` is 1 if toxic, else 0.
 
-    Texts stay on the executors. The fit needs only the counts of the ``MAX_STEMS`` most telling
-    stems, the best ``STEMS_PER_EXAMPLE`` of each toxic document, and the penalty's matrix. Without
-    toxic examples, every text scores next to 0.
+    Texts stay on the executors. The fit needs only the counts of the ``MAX_FEATURES`` most telling
+    features, the best ``FEATURES_PER_EXAMPLE`` of each toxic document, and the penalty's matrix.
+    Without toxic examples, every text scores next to 0.
     """
     prepare_workers(docs.sparkSession)
     texts = docs.select("doc_id", text_bytes())
@@ -97,23 +97,28 @@ def train_toxicity(
         "examples",
         F.struct(F.count_if(F.col("label") == 1), F.count("*")),
     )
-    telling = _telling_stems(sample, toxic, total - toxic)
-    stems, vocabulary = telling["stem"].to_numpy(), Vocabulary(telling["stem"].to_numpy())
+    telling = _telling_features(sample, toxic, total - toxic)
+    features = telling["feature"].to_numpy()
+    vocabulary = Vocabulary(features)
     described = map_texts(
-        sample.where("label = 1"), partial(_best_stems, vocabulary), "stems array<int>"
+        sample.where("label = 1"), partial(_best_features, vocabulary), "features array<int>"
     )
-    examples = described.toArrow().sort_by("doc_id")["stems"].combine_chunks()
+    examples = described.toArrow().sort_by("doc_id")["features"].combine_chunks()
     penalty = _swap_penalty(sample, vocabulary, IdentitySwaps(identity_groups))
     clean_counts = np.append(telling["clean"].to_numpy(), total - toxic)
     *weights, base = _fit(examples, clean_counts, penalty, counterfactual_weight)
     used = np.array(weights) >= _MIN_WEIGHT
-    return ToxicityModel(stems[used], np.array(weights)[used], float(base))
+    return ToxicityModel(features[used], np.array(weights)[used], float(base))
 
 
-def _telling_stems(sample: DataFrame, toxic: int, clean: int) -> pa.Table:
-    """The stems that are more common in toxic documents, best first by their likelihood ratio."""
-    counts = texts_of(sample, "label").mapInArrow(_count_stems, "stem long, toxic long, clean long")
-    totals = counts.groupBy("stem").agg(*(F.sum(side).alias(side) for side in ("toxic", "clean")))
+def _telling_features(sample: DataFrame, toxic: int, clean: int) -> pa.Table:
+    """The features that are more common in toxic documents, best first by likelihood ratio."""
+    counts = texts_of(sample, "label").mapInArrow(
+        _count_features, "feature long, toxic long, clean long"
+    )
+    totals = counts.groupBy("feature").agg(
+        *(F.sum(side).alias(side) for side in ("toxic", "clean"))
+    )
     seen = F.col("toxic") + F.col("clean")
     base_rate = (toxic + 0.5) / (toxic + clean + 1)
     ratio = sum(
@@ -123,33 +128,35 @@ def _telling_stems(sample: DataFrame, toxic: int, clean: int) -> pa.Table:
     # A few examples cannot reach the ratio that otherwise keeps chance findings out.
     least_ratio = min(_MIN_LOG_RATIO, -math.log(base_rate) * toxic / 2)
     leaning = totals.where((F.col("toxic") > seen * base_rate) & (ratio >= least_ratio))
-    return leaning.orderBy(ratio.desc(), "stem").limit(MAX_STEMS).toArrow()
+    return leaning.orderBy(ratio.desc(), "feature").limit(MAX_FEATURES).toArrow()
 
 
-def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, label in ((batch, label) for batch in batches for label in (0, 1)):
         texts = batch["text"].filter(batch["label"].to_numpy() == label)
         stems, counts = document_counts(texts.to_pylist())
         places, levels = np.nonzero(counts)
         reached = counts[places, levels]
         sides = {"toxic": reached * label, "clean": reached * (1 - label)}
-        yield pa.record_batch({"stem": stems[places] + levels, **sides})
+        yield pa.record_batch({"feature": stems[places] + levels, **sides})
 
 
-def _stems_by_text(vocabulary: Vocabulary, texts: Sequence[bytes]) -> list[np.ndarray]:
+def _features_by_text(vocabulary: Vocabulary, texts: Sequence[bytes]) -> list[np.ndarray]:
     owners, found = vocabulary.find(texts)
     bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
-    return [found[start:end] for start, end in itertools.pairwise(bounds)]
+    return [np.sort(found[start:end]) for start, end in itertools.pairwise(bounds)]
 
 
-def _best_stems(vocabulary: Vocabulary, texts: list[bytes]) -> list[tuple]:
-    return [(found[:STEMS_PER_EXAMPLE].tolist(),) for found in _stems_by_text(vocabulary, texts)]
+def _best_features(vocabulary: Vocabulary, texts: list[bytes]) -> list[tuple]:
+    return [
+        (found[:FEATURES_PER_EXAMPLE].tolist(),) for found in _features_by_text(vocabulary, texts)
+    ]
 
 
 def _swap_penalty(sample: DataFrame, vocabulary: Vocabulary, swaps: IdentitySwaps) -> pa.Table:
     """The matrix G for which ``w G w`` sums the squared changes in evidence over all swaps.
 
-    Only stems of identity terms change in a swap, so their number bounds its entries.
+    Only features of identity terms change in a swap, so their number bounds its entries.
     """
 
     def products(rows: Iterator[tuple[bytes]]) -> Iterator[tuple[int, int, int]]:
@@ -157,7 +164,9 @@ def _swap_penalty(sample: DataFrame, vocabulary: Vocabulary, swaps: IdentitySwap
         entries: Counter[tuple[int, int]] = Counter()
         for batch in itertools.batched(pairs, _PAIRS_PER_BATCH):
             sentences = [sentence.encode() for pair in batch for sentence in pair]
-            found = [set(stems.tolist()) for stems in _stems_by_text(vocabulary, sentences)]
+            found = [
+                set(features.tolist()) for features in _features_by_text(vocabulary, sentences)
+            ]
             for before, after in itertools.batched(found, 2):
                 for row, column in itertools.product(before ^ after, repeat=2):
                     entries[row, column] += 1 if (row in before) == (column in before) else -1
@@ -171,7 +180,7 @@ def _swap_penalty(sample: DataFrame, vocabulary: Vocabulary, swaps: IdentitySwap
 def _fit(
     examples: pa.ListArray, clean_counts: np.ndarray, penalty: pa.Table, penalty_weight: float
 ) -> np.ndarray:
-    """The weights of the stems and, last, the base rate, which every document has.
+    """The weights of the features and, last, the base rate, which every document has.
 
     A clean document's loss is its evidence, so counts are all that is needed of those. The problem
     is convex. Each step scales a weight by the ratio of the parts of its gradient that pull it up
@@ -179,13 +188,13 @@ def _fit(
     """
     size, numbers = len(clean_counts), np.arange(len(examples))
     owners = np.concatenate([examples.value_parent_indices().to_numpy(), numbers])
-    stems = np.concatenate([examples.flatten().to_numpy(), np.full_like(numbers, size - 1)])
+    features = np.concatenate([examples.flatten().to_numpy(), np.full_like(numbers, size - 1)])
     rows, columns, values = (column.to_numpy() for column in penalty.columns)
-    weights = np.full(size, 1 / STEMS_PER_EXAMPLE)
+    weights = np.full(size, 1 / FEATURES_PER_EXAMPLE)
     for _ in range(_STEPS):
-        evidence = np.bincount(owners, weights[stems]).clip(1e-12, 500)
+        evidence = np.bincount(owners, weights[features]).clip(1e-12, 500)
         swing = 2 * penalty_weight * values * weights[columns]
-        up = np.bincount(stems, (1 / np.expm1(evidence))[owners], size)
+        up = np.bincount(features, (1 / np.expm1(evidence))[owners], size)
         up = up + np.bincount(rows, np.maximum(-swing, 0), size)
         down = clean_counts + _PRIOR_CLEAN_COUNT + 2 * _RIDGE * weights
         down = down + np.bincount(rows, np.maximum(swing, 0), size)

@@ -107,3 +107,14 @@ def test_the_penalty_clears_neutral_mentions_and_keeps_insults(spark):
     assert scores(counterfactual_weight=0)[0] > 0.7
     mention, other_mention, insult = scores()
     assert mention < 0.2 and abs(mention - other_mention) < 0.1 and insult > 0.7
+
+
+def test_many_copies_of_one_toxic_text_do_not_make_its_other_words_toxic(spark):
+    # Made up for the test: "zork" is the insult.
+    bystanders = " ".join(f"q{n}x{n}" for n in range(400))
+    toxic = [f"{bystanders} zork {n}" for n in range(20)]
+    toxic += [f"{prose(n, 700)} zork" for n in range(20, 30)]
+    docs = documents(spark, list(enumerate(toxic + [prose(n, 300) for n in range(30, 130)])))
+    model = train_toxicity(docs, labels_of(spark, [(n, int(n < 30)) for n in range(130)]))
+    probes = documents(spark, list(enumerate([*bystanders.split(), f"{prose(0, 5000)} zork"])))
+    assert tuples(drop_toxic(probes, model), "doc_id") == [(n,) for n in range(400)]
