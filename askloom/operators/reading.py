@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from askloom.functions.columns import ColumnOrName, as_column, computed_once
 from askloom.functions.numbers import safe_number_sql
 from askloom.functions.sql_text import sql_literal
-from askloom.functions.text import collapse_space, fill_in, non_empty, word_tokens
+from askloom.functions.text import collapse_space, fill_in, non_empty, preview_text, word_tokens
 from askloom.operators.guides import TableGuide
 from askloom.operators.joins import lookup, tiled_join
 from askloom.sources.bindings import quoted
@@ -61,7 +61,7 @@ _ROW = "@row"
 _TAG = r"(@\d+)"
 _WORD = r"!?[<>=]+|(?:[-.]+(?=\d))?[\p{L}\p{N}](?:[^ <>=]*[\p{L}\p{N}%])?"
 _FIGURE = _clause(f"({_any_of(_METRIC_OF)})(?: (?:of|the|an?|different|distinct|unique))* {_TAG}")
-_FIGURE_BEHIND = _clause(rf"{_TAG} (?:on )?(average|missing)(?! (?:\w+ )?@\d)")
+_FIGURE_BEHIND = _clause(rf"{_TAG} (?:on (average)|(missing)(?! (?:an? |the )?@\d))")
 _COMPARISON = _clause(
     rf"{_TAG}(?: is| of)?(?: ({_any_of(_OPERATOR_OF)}))? (-?\d{{1,18}}(?:,\d{{3}})*(?:\.\d+)?)"
 )
@@ -91,7 +91,7 @@ def read_questions(
     ``row_limit``. It may also say that the question ``refers_back``, to which ``referred`` columns,
     and that it ``repeats`` the one before. ``key`` identifies a row.
     """
-    tagged = F.regexp_replace(_tagged(guide), _FIGURE_BEHIND, "$2 $1")
+    tagged = F.regexp_replace(_tagged(guide), _FIGURE_BEHIND, "$2$3 $1")
     rows = computed_once(questions, "_words", tagged)
     clauses = "|".join([_REFERENCE, _COMPARISON, _FIGURE, _LIMIT, _REPEAT, _ROW_COUNT, _BREAKDOWN])
     bound = F.regexp_replace(F.regexp_replace("_words", clauses, "|"), _BINDING, "#$1:")
@@ -247,7 +247,7 @@ def _value_conditions(
     return values.groupBy(key).agg(
         F.sort_array(F.collect_list(condition)).alias("_conditions"),
         F.coalesce(
-            fill_in("Nothing in the table is called '{value}'", value=unknown),
+            fill_in("Nothing in the table is called '{value}'", value=preview_text(unknown)),
             F.when(clash, "It names several values of one column"),
         ).alias("_reason"),
     )

@@ -35,6 +35,7 @@ _CROWD = 16
 # Hubs are tried until this many passes in a row have each settled under a fiftieth of the crowds.
 _IDLE_PASSES = 2
 _RINGS = 50
+_MAX_PARTS = 16
 
 
 def similarity_links(texts: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
@@ -115,7 +116,7 @@ def _prefix_links(
 
     The texts under a crowded prefix token are compared with one of them, the hub. Those similar to
     it are connected and leave the bucket, and the rest get another hub. What remains when no crowd
-    is left to find is paired up.
+    is left to find is paired up; in a bucket that is still large, only where a whole part agrees.
     """
     bucket = [*keys, "token"]
 
@@ -144,10 +145,11 @@ def _prefix_links(
         meetings.append(_near_crowd(rated.where(~settles), rated.where(settles), keys, threshold))
         left = rated.where(~settles).drop("score")
         idle = idle + 1 if settled < crowded / 50 else 0
-    # Two short texts never meet: a short partner is offered to long texts only.
-    offered_to = F.expr("explode(IF(is_long, array(true, false), array(true)))")
-    partners = left.withColumn("is_long", offered_to)
-    meetings.append(shared_tokens(left, partners, [*keys, "is_long"], threshold))
+    if crowded:
+        packed, left = (lookup(left, hubs, bucket, how) for how in ("left_semi", "left_anti"))
+        parted = stage(packed.join(_part_signatures(texts, threshold), "id"), "parts")
+        meetings.append(_paired(parted, parted.where("is_own"), [*keys, "part"], threshold))
+    meetings.append(_paired(left, left, keys, threshold))
     unordered = reduce(DataFrame.unionByName, meetings).where("id != other_id").selectExpr(
         "greatest(id, other_id) AS id", "least(id, other_id) AS other_id", "required"
     )
@@ -155,6 +157,34 @@ def _prefix_links(
     return links.where(f"id != other_id AND score >= {threshold}D").drop("score")
 
 
+def _paired(
+    texts: DataFrame, others: DataFrame, keys: Sequence[str], threshold: float
+) -> DataFrame:
+    """``shared_tokens``, except that a short partner is offered to long texts only."""
+    offered_to = F.expr("explode(IF(is_long, array(true, false), array(true)))")
+    partners = others.withColumn("is_long", offered_to)
+    return shared_tokens(texts, partners, [*keys, "is_long"], threshold)
+
+
+def _part_signatures(texts: DataFrame, threshold: float) -> DataFrame:
+    """The hash of each ``part`` of a text, which stays selective when every token is common.
+
+    Tokens are dealt into more parts than similar texts can differ in, so one part is the same in
+    both. Their number goes by the size class of the longer text, which ``is_own`` or the next.
+    """
+    growth = max(1 / threshold, 1.1) + SLACK
+    differing = 2 * (1 - threshold) / (1 + threshold) + SLACK
+    classes = texts.selectExpr("id", "tokens", f"int(log({growth}D, array_size(tokens))) AS own")
+    classes = classes.selectExpr("*", "explode(array(own, own + 1)) AS class").withColumn(
+        "parts", F.expr(f"int(pow({growth}D, class + 1) * {differing}D) + 1")
+    )
+    hashes = """transform(sequence(0, parts - 1), n -> xxhash64(
+        class, n, sort_array(filter(tokens, token -> pmod(hash(token), parts) = n))))"""
+    # Very long texts would have too many parts, and all agree in one that stands for them.
+    part = f"explode(IF(parts > {_MAX_PARTS}, array(xxhash64(class)), {hashes})) AS part"
+    return classes.selectExpr("id", "class = own AS is_own", part)
+
+
 def _near_crowd(
     outsiders: DataFrame, crowd: DataFrame, keys: Sequence[str], threshold: float
 ) -> DataFrame:

@@ -44,6 +44,8 @@ CASES = [
     ([], "Which caretaker manages the most species?", (2, "Yard", 3)),
     ([], "Find blank dbh entries by care taker", (2, "Yard", 2)),
     ([], "How many Oak trees are there?", (1, None, 3)),
+    ([], "How large is dbh on average, species by species?", (4, "Oak", 15)),
+    ([], "Where is dbh missing per caretaker?", (2, "Yard", 2)),
     ([], "Top two species", (2, "Unlisted ::", 4)),
     ([], "What is the largest dbh?", (1, None, 20)),
 ]

@@ -158,3 +158,19 @@ def test_unrelated_entries_change_no_nearest_question(spark):
         agents = [b.agent("a", b.context(*(b.entry(question, None) for question in entries)))]
         nearest = verified.nearest_verified_questions(requests, b.table(spark, "agents", agents))
         assert tuples(nearest, "question", "score") == [(asked[0], 6 / 7), (asked[1], 5 / 8)]
+
+
+def test_long_texts_of_common_words_meet_only_where_a_whole_part_agrees(spark, monkeypatch):
+    rng = random.Random(7)
+    drawn = [rng.sample([f"w{n}" for n in range(60)], rng.randint(16, 26)) for _ in range(1000)]
+    twins = [words[: -(len(words) // 5)] for words in drawn[:50]]
+    met, candidate_pairs = [], linking.candidate_pairs
+
+    def counting(shared):
+        met.append(shared.select("id", "other_id").distinct().count())
+        return candidate_pairs(shared)
+
+    monkeypatch.setattr(linking, "candidate_pairs", counting)
+    links = links_of(spark, [("a", " ".join(words)) for words in drawn + twins], 0.8)
+    assert list(map(len, components(links))) == [2] * 50
+    assert sum(met) < 0.1 * len(drawn) ** 2 / 2
