@@ -20,7 +20,7 @@ from askloom.llm.word_tokens import WordTokenizer
 from tests.comparing import tuples
 from tests.llm.corpora import documents, odd_documents, odd_rows, prose, texts_in
 
-AWKWARD_PIECES = [*" \n.,aIJ\u0301\u0307\u030c", "'S", "<|endoftext|>", "<|ENDOFTEXT|>", "x" * 24]
+AWKWARD_PIECES = [*" \n.,!éaIJ\u0301\u0307\u030c", "'S", "<|endoftext|>", "<|ENDOFTEXT|>", "x" * 24]
 
 
 @pytest.fixture(scope="module")
