@@ -14,7 +14,7 @@ from askloom.operators.catalog import apply_changes, fold_changes, locate_contex
 from askloom.operators.joins import lookup
 from askloom.operators.similarity.bands import close_matches
 from askloom.operators.similarity.nearest import best_matches
-from askloom.operators.statements import bind_tables, checked_query
+from askloom.operators.statements import bound_tables, checked_query
 from askloom.sources.bindings import Bindings
 
 # Up to this many entries, scoring a question against each is cheaper than a token index.
@@ -100,8 +100,8 @@ def run_verified_query(agents: DataFrame, agent: str, question: str, tables: Bin
     entry = entries.where(same).orderBy("entry_no").first()
     if entry is None:
         raise LookupError(f"{agent} has no verified query for {question!r}")
-    bind_tables(spark, tables)
-    return checked_query(spark, entry.sql_query or "", tables)
+    with bound_tables(spark, tables):
+        return checked_query(spark, entry.sql_query or "", tables)
 
 
 def validate_catalog(agents: DataFrame) -> DataFrame:

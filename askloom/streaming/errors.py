@@ -15,7 +15,7 @@ from askloom.streaming.batches import latest_by
 ERROR_WINDOW = timedelta(seconds=300)
 
 # What an error makes of its request. The one of highest rank decides.
-_VERDICT = """CASE
+_RANKED = """CASE
     WHEN is_exception AND is_denial THEN named_struct('rank', 3, 'outcome', 'denied')
     WHEN is_exception THEN named_struct('rank', 2, 'outcome', 'unexpected')
     WHEN is_denial THEN named_struct('rank', 1, 'outcome', 'denied')
@@ -65,15 +65,15 @@ def stream_request_outcomes(
     met = calls.dropDuplicates(["request_id"]).join(facts, "request_id")
     timely = met.where(delay.between(0, window // timedelta(microseconds=1)))
     news = calls.unionByName(timely, allowMissingColumns=True).selectExpr(
-        "request_id", "ts", "bigint(origin IS NOT NULL) AS errors", f"{_VERDICT} AS verdict"
+        "request_id", "ts", "bigint(origin IS NOT NULL) AS errors", f"{_RANKED} AS ranked"
     )
     live = sinks.keep_table(news, _added_up, output_dir, interval, finish=_added_up, mode="append")
     return sinks.LiveTable(
-        live.queries, lambda: live.read().select("request_id", "ts", "errors", "verdict.outcome")
+        live.queries, lambda: live.read().select("request_id", "ts", "errors", "ranked.outcome")
     )
 
 
 def _added_up(news: DataFrame) -> DataFrame:
     return news.groupBy("request_id", "ts").agg(
-        F.sum("errors").alias("errors"), F.max("verdict").alias("verdict")
+        F.sum("errors").alias("errors"), F.max("ranked").alias("ranked")
     )

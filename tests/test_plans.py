@@ -50,10 +50,15 @@ def test_a_body_is_parsed_once(plan_of, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["audit_access", "data_grant_usage", "match_verified_fuzzy", "caretaker_shares_of_top_species"],
+    ["audit_access", "data_grant_usage", "match_verified_fuzzy", "main_caretaker_per_species"],
 )
 def test_joins_are_on_equal_keys_and_broadcast_only_the_hot_list(plan_of, name):
     plan = plan_of(name)
     assert not re.search("CartesianProduct|NestedLoopJoin|Python", plan)
     broadcast = re.findall(r"\) BroadcastExchange\nInput.*?: (.*)", plan)
     assert broadcast and all("_key_hash" in columns for columns in broadcast)
+
+
+def test_a_join_to_the_top_ten_is_neither_staged_nor_sliced(plan_of):
+    plan = plan_of("caretaker_shares_of_top_species")
+    assert "BroadcastHashJoin" in plan and not re.search("join_side|_key_hash|SortMergeJoin", plan)
