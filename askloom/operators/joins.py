@@ -25,6 +25,8 @@ MAX_HOT_KEYS = 10_000
 MAX_SLICES = 65_536
 MAX_BROADCAST_ROWS = 1_000_000
 
+_SAMPLES_PER_SLICE = 100
+
 
 def lookup(
     facts: DataFrame,
@@ -58,8 +60,7 @@ def lookup(
         counted = dimension.select(_key_hash(facts, keys), F.col(counts).alias("count"))
         hot_keys = _hottest(counted, rows_per_slice)
     else:
-        facts = _rereadable(facts)
-        hot_keys = _hot_keys(facts, keys, rows_per_slice)
+        facts, hot_keys = _with_hot_keys(facts, keys, rows_per_slice)
     facts, dimension = _slice(facts, dimension, keys, hot_keys, "_slice")
     return _join(facts, dimension, [*keys, "_slice"], how, null_safe).drop("_slice")
 
@@ -70,8 +71,8 @@ def tiled_join(
     """Inner join for keys that may be hot on either side: each is cut into a grid of tiles."""
     if _reads_little(left, right):
         return left.join(right, list(keys))
-    left, right = _rereadable(left), _rereadable(right)
-    hot_left, hot_right = (_hot_keys(side, keys, rows_per_side) for side in (left, right))
+    left, hot_left = _with_hot_keys(left, keys, rows_per_side)
+    right, hot_right = _with_hot_keys(right, keys, rows_per_side)
     left, right = _slice(left, right, keys, hot_left, "_row")
     right, left = _slice(right, left, keys, hot_right, "_column")
     return left.join(right, [*keys, "_row", "_column"]).drop("_row", "_column")
@@ -115,17 +116,20 @@ def _join(
     return left.join(right.withColumnsRenamed(twins), matching, how).drop(*twins.values())
 
 
-def _rereadable(df: DataFrame) -> DataFrame:
-    """A side that is cheap to read twice, once to count its keys and once to join it.
+def _with_hot_keys(
+    df: DataFrame, keys: Sequence[str], rows_per_slice: int
+) -> tuple[DataFrame, DataFrame]:
+    """A side to join, and the hashes of its keys that need several slices, with their number.
 
-    One that is itself made by joins is staged, or a chain of joins would double its work each time.
+    A side that is itself made by joins is staged, or a chain of joins would double its work each
+    time. Its keys are then counted on a sample, picked by file position so that it never varies.
     """
-    return stage(df, "join_side") if len(source_sizes(df)) > 1 else df
-
-
-def _hot_keys(df: DataFrame, keys: Sequence[str], rows_per_slice: int) -> DataFrame:
-    """The hashes of the keys that need more than one slice, and how many each gets."""
-    return _hottest(df.groupBy(_key_hash(df, keys)).count(), rows_per_slice)
+    sample, step = df, 1
+    if len(source_sizes(df)) > 1:
+        df, step = stage(df, "join_side"), max(rows_per_slice // _SAMPLES_PER_SLICE, 1)
+        sample = df.where(f"xxhash64(_metadata.file_name, _metadata.row_index) % {step} = 0")
+    counts = sample.groupBy(_key_hash(df, keys)).agg((F.count("*") * step).alias("count"))
+    return df, _hottest(counts, rows_per_slice)
 
 
 def _hottest(counts: DataFrame, rows_per_slice: int) -> DataFrame:

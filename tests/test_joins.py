@@ -49,11 +49,14 @@ def test_tiled_join_equals_the_plain_join(facts):
 
 
 @pytest.mark.parametrize("row_id", ["id", "IF(id < 500000, 0, id)"], ids=["distinct", "copies"])
-def test_a_hot_key_is_shared_among_tasks(unaided_spark, row_id):
+@pytest.mark.parametrize("sources", [1, 2])
+def test_a_hot_key_is_shared_among_tasks(unaided_spark, row_id, sources):
     session = unaided_spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.files.minPartitionNum", "120")
     rows = session.range(600_000, numPartitions=120)
+    rows = rows.union(session.range(0)) if sources == 2 else rows
     facts = rows.selectExpr(f"{row_id} AS id", "IF(id < 500000, 0, id) AS key")
     joined = joins.lookup(
         facts, session.range(1000).selectExpr("id AS key", "-id AS value"), ["key"]
