@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import itertools
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from operator import itemgetter
@@ -25,20 +26,17 @@ _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROWS_PER_RESULT_BATCH = 512
 _PACKAGE = Path(__file__).resolve().parents[1]
 _PACKAGE_ARCHIVE = "askloom-workers.zip"
+_SENDING = threading.Lock()
 
 
 def prepare_workers(spark: SparkSession) -> None:
     """Send the library to the executors once, and bound Arrow batches unless the session does."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
-    if any(path.endswith(_PACKAGE_ARCHIVE) for path in spark.sparkContext.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for source in sorted(_PACKAGE.rglob("*.py")):
-            archive.write(source, source.relative_to(_PACKAGE.parent))
-    folder = Folder(spark, fresh_folder(spark, "code"))
-    spark.sparkContext.addPyFile(folder.add_file(_PACKAGE_ARCHIVE, content.getvalue()))
+    with _SENDING:
+        if not any(path.endswith(_PACKAGE_ARCHIVE) for path in spark.sparkContext.listFiles):
+            folder = Folder(spark, fresh_folder(spark, "code"))
+            spark.sparkContext.addPyFile(folder.add_file(_PACKAGE_ARCHIVE, _zipped_package()))
 
 
 def text_bytes(column: str = "text") -> Column:
@@ -111,5 +109,13 @@ def map_groups(
     return map_rows(dealt.sortWithinPartitions(key, *order), run, schema)
 
 
+def _zipped_package() -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for source in sorted(_PACKAGE.rglob("*.py")):
+            archive.write(source, source.relative_to(_PACKAGE.parent))
+    return content.getvalue()
+
+
 def _as_batch(rows: Sequence[tuple], schema: StructType) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(to_arrow_schema(schema))))
