@@ -23,7 +23,7 @@ class WordMemo:
     in each batch. A Python dict of this size would spend most of its time waiting for memory.
     """
 
-    def __init__(self, encode: Encode, slot_bits: int = 21) -> None:
+    def __init__(self, encode: Encode, slot_bits: int = 20) -> None:
         self._encode = encode
         self._shift = 64 - slot_bits
         self._table = np.zeros(2**slot_bits, _ENTRY)

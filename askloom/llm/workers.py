@@ -20,7 +20,7 @@ from askloom.sizing import leaves_cores_idle
 from askloom.sources.folders import Folder
 from askloom.sources.workspace import fresh_folder
 
-BATCH_BYTES = 4 * 2**20
+BATCH_BYTES = 2**20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROWS_PER_RESULT_BATCH = 512
