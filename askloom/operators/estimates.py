@@ -34,9 +34,11 @@ def frequent_questions(
         F.expr(f"approx_top_k_accumulate(question, {tracked}) AS sketch"),
         F.count("*").alias("asks"),
     )
-    sketch = merged.selectExpr(
-        f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported}) AS leaders",
-        "sum(asks) AS all_asks",
+    combined = f"approx_top_k_combine(sketch, {tracked})"
+    # Spark fails to combine no sketches at all, which a constant key keeps it from trying.
+    sketch = merged.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_estimate({combined}, {reported}) AS leaders"),
+        F.sum("asks").alias("all_asks"),
     )
     leaders = sketch.selectExpr("all_asks", "inline(leaders) AS (question, est_asks)")
     return leaders.where(f"est_asks >= all_asks * {min_share - max_error}D").drop("all_asks")

@@ -23,6 +23,7 @@ ROWS_PER_TILE_SIDE = 1_000
 # beyond it holds under a ten-thousandth of the rows and joins unsliced.
 MAX_HOT_KEYS = 10_000
 MAX_SLICES = 65_536
+MAX_BROADCAST_LEADERS = 10_000
 MAX_BROADCAST_ROWS = 1_000_000
 
 _SAMPLES_PER_SLICE = 100
@@ -52,7 +53,7 @@ def lookup(
         raise ValueError(f"A lookup keeps or drops facts; it cannot be a {how!r} join")
     if _reads_little(facts, dimension):
         return _join(facts, dimension, keys, how, null_safe)
-    known_small = most_rows is not None and most_rows <= MAX_HOT_KEYS
+    known_small = most_rows is not None and most_rows <= MAX_BROADCAST_LEADERS
     if known_small or estimated_bytes(dimension) <= broadcast_threshold(facts):
         # Within a larger plan Spark may estimate otherwise, and would then shuffle unsliced.
         return _join(facts, F.broadcast(dimension), keys, how, null_safe)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from askloom.operators import analytics
+from askloom.operators import analytics, joins
 from tests.comparing import tuples
 
 
@@ -24,7 +24,7 @@ def lamps(spark):
 
 @pytest.mark.parametrize("broadcast_limit", [0, 10])
 def test_a_chain_follows_several_leaders_through_three_levels(lamps, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(analytics, "MAX_BROADCAST_LEADERS", broadcast_limit)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_LEADERS", broadcast_limit)
     reached = analytics.drill_down_chain(lamps, ["ward", "model", "crew"], "height", 2, ["n/a"])
     columns = ("ward", "ward_rows", "model", "model_rows", "crew", "row_count", "mean")
     assert tuples(reached, *columns) == [

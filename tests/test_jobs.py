@@ -218,11 +218,11 @@ def test_envelope_chats_store_both_forms_and_keep_unreadable_bytes(spark, odd_di
         read_snapshot(spark, f"{out}/responses"), "response_id", "envelope_no", "part_no", "summary"
     )
     assert {
-        ("r1", 0, 0, "TASK: state=WORKING id=t1"),
-        ("r1", 5, 3, "STATUS query_datasource: p.None.t"),
-        ("r1", 5, 5, "STATUS query_datasource: views=[1,2]"),
-        ("r1", 7, 1, "ARTIFACT[Data] result_name: named"),
-        ("r2", 1, 0, "STATUS: state=COMPLETED (final)"),
+        ("r1", 0, 0, "Task t1 opens as WORKING"),
+        ("r1", 5, 3, "query_datasource in a status: p.None.t"),
+        ("r1", 5, 5, "query_datasource in a status: views=[1,2]"),
+        ("r1", 7, 1, "result_name in artifact Data: named"),
+        ("r2", 1, 0, "Task t1 ends as COMPLETED"),
     } <= set(lines)
 
     chat_queries.a2a_chat_job(spark, odd_dir, out, "verbatim")
