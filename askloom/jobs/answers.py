@@ -14,6 +14,7 @@ from askloom.operators.joins import lookup, tiled_join
 from askloom.operators.reading import read_questions
 from askloom.operators.statements import run_statements, run_to_cells
 from askloom.operators.verified import catalog_entries, match_in_context
+from askloom.sizing import spread
 from askloom.sources.bindings import Bindings, scan_table
 from askloom.sources.results import storable
 from askloom.sources.snapshots import write_outputs, write_snapshot
@@ -108,7 +109,9 @@ def answer_free_form_questions(
     """
     asked = requests.select(*_ASKED, "table_name", "transport", "ts").distinct()
     matches = match_in_context(asked, agents, conversation_bindings).drop("sql_query")
-    readings = read_questions(matches, "request_id", table, guide)
+    on_topic = F.when(F.col("table_name") == guide.name, F.col("question"))
+    questions = spread(matches.withColumn("question", on_topic), "request_id")
+    readings = read_questions(questions, "request_id", table, guide)
     resolved = free_form.resolve_references(readings, messages, responses, guide)
     written = stage(free_form.with_sql(resolved.where("NOT matched"), guide), "readings")
     results = write_snapshot(free_form.run_readings(written, table, guide), f"{output_dir}/results")

@@ -21,7 +21,7 @@ from askloom.functions.text import collapse_space, fill_in, non_empty, preview_t
 from askloom.operators.guides import TableGuide
 from askloom.operators.joins import lookup, tiled_join
 from askloom.sources.bindings import quoted
-from askloom.sources.workspace import stage_and_measure
+from askloom.sources.workspace import stage, stage_and_measure
 
 _METRIC_WORDS = {
     "mean": ("mean", "average", "typical"),
@@ -104,7 +104,7 @@ def read_questions(
     readings, count = stage_and_measure(readings, "readings", F.count_if(naming))
     if not count:
         return readings.drop("named")
-    found = _value_conditions(readings.where(naming), key, table, guide)
+    found = stage(_value_conditions(readings.where(naming), key, table, guide), "values")
     return readings.join(found, key, "left").withColumns(
         {
             "conditions": F.expr("conditions || coalesce(_conditions, array())"),
