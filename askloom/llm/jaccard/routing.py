@@ -1,9 +1,9 @@
 """Dealing documents into tiles of bounded size, such that any two which link meet in one.
 
 A *cell* is a set of documents to be compared, as rows of ``cell``, ``doc_id``, ``size`` and
-``label``. Documents with equal labels are known to be connected. A *tile* is what one R-tree covers:
-a small cell, or two slices of a large one. Its ``side`` is -1 for documents that only ask, 1 for
-those that are only indexed, and 0 for both.
+``label``. Documents with equal labels are known to be connected. A *tile* is what one R-tree
+covers: a small cell, or two slices of a large one. Its ``side`` is -1 for documents that only ask,
+1 for those that are only indexed, and 0 for both.
 """
 
 from __future__ import annotations
