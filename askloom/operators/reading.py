@@ -224,11 +224,13 @@ def _value_conditions(
     """The ``_conditions`` for the values that each question names, or the ``_reason`` against them.
 
     A value is looked for in the column named with it, or else in those that hold it. One that no
-    cell holds is an unknown word, unless it is written as a name before the table's noun.
+    cell holds is an unknown word, unless it stands before the table's noun and is written as a name
+    or the table is empty.
     """
     named = readings.select(key, "question", F.inline("named"))
     holders = _columns_holding(named.where("bound_to IS NULL"), table, guide)
-    is_name = F.expr("noun != '' AND instr(question, initcap(value)) > 1") | F.lit(table.isEmpty())
+    plausible = F.expr("instr(question, initcap(value)) > 1") | F.lit(table.isEmpty())
+    is_name = plausible & (F.col("noun") != "")
     anywhere = F.when(is_name, F.lit(list(guide.dimensions) or None).cast("array<string>"))
     is_bound = F.isnotnull("bound_to") & ~F.col("value").rlike(_LOGIC)
     searched = F.when(is_bound, F.array("bound_to")).otherwise(F.coalesce("holders", anywhere))

@@ -38,7 +38,8 @@ CASES = {
 
 def test_questions_name_discovered_columns_values_and_numbers(spark, out):
     rows = [{"question_no": n, "question": text} for n, text in enumerate(CASES)]
-    tables = {"a.b.lamps": spark.sql(LAMPS.replace("{", "\\{")), "a.b.posts": spark.range(3)}
+    no_posts = spark.sql("SELECT '' AS sign WHERE false")
+    tables = {"a.b.lamps": spark.sql(LAMPS.replace("{", "\\{")), "a.b.posts": no_posts}
     questions = local_table(spark, rows, "question_no bigint, question string")
     answers = answer_on_any_table(questions, tables, out).orderBy("row_no").collect()
     found = {}
