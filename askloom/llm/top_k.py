@@ -1,23 +1,31 @@
-"""Exact top-k inner-product search with Fagin's threshold algorithm."""
+"""Exact top-k inner-product search with Fagin's threshold algorithm.
+
+The shards are searched in waves that grow eightfold. Each query takes its k-th result so far into
+the next wave as a floor: a shard stops once its bound is under it, and reports only what beats it.
+A query thus sends on about 7k hits per wave, and not k per shard.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from askloom.llm.tables import one_row_per_id
 from askloom.llm.workers import prepare_workers
 from askloom.sizing import spread
+from askloom.sources.workspace import stage
 
 ROWS_PER_SHARD = 16_384
 QUERIES_PER_BLOCK = 2_048
 
+_WAVE_GROWTH = 8
 _QUERIES_AT_ONCE = 128
 _EXACT_IN_DOUBLES = 2**53
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
@@ -46,17 +54,36 @@ def top_k_search(
     prepare_workers(vectors.sparkSession)
     shards = max(math.ceil(vectors.count() / rows_per_shard), 1)
     blocks = max(math.ceil(queries.count() / queries_per_block), 1)
-    asking = _usable(queries).withColumns({"block": _one_of(blocks), "shard": _each_of(shards)})
-    offered = _usable(vectors).withColumns({"block": _each_of(blocks), "shard": _one_of(shards)})
+    asking = _usable(queries).withColumn("block", _one_of(blocks))
+    offered = _usable(vectors).withColumn("shard", _one_of(shards))
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_search_shard(block, shard, k, scale), _HITS)
 
-    tiles = [spread(side, "block", "shard").groupBy("block", "shard") for side in (asking, offered)]
-    hits = tiles[0].cogroup(tiles[1]).applyInArrow(search, "query_id long, vec_id long, score long")
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = hits.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    def hits(floored: DataFrame, wave: range) -> DataFrame:
+        in_wave = offered.where(F.col("shard").between(wave[0], wave[-1]))
+        left = _tiles(floored.withColumn("shard", _each_of(wave)))
+        right = _tiles(in_wave.withColumn("block", _each_of(range(blocks))))
+        return left.cogroup(right).applyInArrow(search, "query_id long, vec_id long, score long")
+
+    first, *later = _waves(shards)
+    unfloored = asking.selectExpr("*", "bigint(NULL) AS floor_score", "bigint(NULL) AS floor_id")
+    best = _ranked(hits(unfloored, first), k)
+    for wave in later:
+        best = stage(best, "best_hits")
+        floors = best.where(F.col("rank") == k).selectExpr(
+            "query_id AS vec_id", "score AS floor_score", "vec_id AS floor_id"
+        )
+        better = hits(asking.join(floors, "vec_id", "left"), wave)
+        best = _ranked(best.drop("rank").unionByName(better), k)
+    return best
+
+
+class Floors(NamedTuple):
+    """What each query's results must beat: a score, which suffices only before the given row."""
+
+    scores: np.ndarray
+    rows: np.ndarray
 
 
 class SortedLists:
@@ -69,7 +96,7 @@ class SortedLists:
         self.scores_computed = 0
 
     def search(
-        self, queries: np.ndarray, k: int, own_rows: np.ndarray
+        self, queries: np.ndarray, k: int, own_rows: np.ndarray, floors: Floors | None = None
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` best rows of each query, other than its own, and their scores; -1 for none.
 
@@ -77,10 +104,12 @@ class SortedLists:
         the bottom where it is negative. Each row met is scored in full, for all open queries. No
         unseen row can exceed the values at that depth, so a query is closed once its k-th score is
         above their product with it. A mere tie does not close it, since a smaller id might follow.
+        A query's floor stands in for its results until better ones are found.
         """
         count = len(self._vectors)
-        best_rows = np.full((len(queries), k), -1)
-        best = np.full((len(queries), k), -np.inf, queries.dtype)
+        floors = floors or Floors(np.full(len(queries), -np.inf), np.full(len(queries), -1))
+        floor, floor_row = floors.scores.astype(queries.dtype)[:, None], floors.rows[:, None]
+        best, best_rows = floor.repeat(k, axis=1), floor_row.repeat(k, axis=1)
         unseen, active, depth = np.ones(count, bool), np.arange(len(queries)), 0
         while len(active) and unseen.any():
             weights, start, depth = queries[active], depth, min(max(2 * depth, 1), count)
@@ -95,7 +124,7 @@ class SortedLists:
             best_rows[active], best[active] = _merge(best_rows[active], best[active], rows, scores)
             limits = np.where(weights >= 0, self._values[count - depth], self._values[depth - 1])
             active = active[best[active, -1] <= _clamped((weights * limits).sum(axis=1))]
-        return best_rows, best
+        return np.where((best == floor) & (best_rows == floor_row), -1, best_rows), best
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -108,8 +137,32 @@ def _one_of(count: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
 
 
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+def _each_of(numbers: range) -> Column:
+    return F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1])))
+
+
+def _waves(shards: int) -> Iterator[range]:
+    start, end = 0, _WAVE_GROWTH
+    while start < shards:
+        yield range(start, min(end, shards))
+        start, end = end, end * _WAVE_GROWTH
+
+
+def _tiles(side: DataFrame) -> GroupedData:
+    return spread(side, "block", "shard").groupBy("block", "shard")
+
+
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
+    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    ranked = hits.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+    return ranked.select("query_id", "rank", "vec_id", "score")
+
+
+def _floors(block: pa.Table, ids: np.ndarray) -> Floors:
+    """The floors of a block's queries, for a shard with these rising ids."""
+    scores = [-math.inf if score is None else score for score in block["floor_score"].to_pylist()]
+    floor_ids = block["floor_id"].fill_null(-(2**63)).to_numpy()
+    return Floors(np.array(scores, object), np.searchsorted(ids, floor_ids))
 
 
 def _search_shard(
@@ -124,7 +177,7 @@ def _search_shard(
     lists = SortedLists(vectors)
     for start in range(0, len(queries), _QUERIES_AT_ONCE):
         part = slice(start, start + _QUERIES_AT_ONCE)
-        rows, scores = lists.search(queries[part], k, own_rows[part])
+        rows, scores = lists.search(queries[part], k, own_rows[part], _floors(block[part], ids))
         found = np.nonzero(rows >= 0)
         columns = query_ids[part][found[0]], ids[rows[found]], scores[found].astype(np.int64)
         yield pa.record_batch(list(columns), schema=_HITS)

@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from askloom.llm.top_k import SortedLists, top_k_search
+from askloom.llm.top_k import Floors, SortedLists, top_k_search
 from tests.comparing import tuples
 
 
@@ -47,6 +48,37 @@ def test_the_search_stops_long_before_the_lists_end():
     assert lists.scores_computed < len(vectors) / 8
 
 
+@settings(deadline=None)
+@given(
+    st.lists(st.tuples(*[st.integers(-2, 2)] * 2), min_size=1, max_size=40),
+    st.integers(-4, 4),
+    st.integers(0, 40),
+)
+def test_only_rows_that_beat_the_floor_are_reported(rows, floor, floor_row):
+    vectors = np.array(rows, float)
+    floors = Floors(np.full(len(rows), floor), np.full(len(rows), floor_row))
+    found, _ = SortedLists(vectors).search(vectors, 4, np.arange(len(rows)), floors)
+    for own, scores in enumerate(vectors @ vectors.T):
+        others = [row for row in np.argsort(-scores, stable=True) if row != own]
+        better = [row for row in others if (-scores[row], row) < (-floor, floor_row)]
+        assert found[own][found[own] >= 0].tolist() == better[:4]
+
+
+def test_a_floor_above_the_bound_ends_the_search_at_the_heads_of_the_lists():
+    vectors = np.random.default_rng(1).integers(-9, 10, (5_000, 16)).astype(float)
+    lists, floors = SortedLists(vectors), Floors(np.array([16 * 81 + 1]), np.array([0]))
+    found, _ = lists.search(vectors[:1], 5, np.array([-1]), floors)
+    assert (found == -1).all() and lists.scores_computed <= 2 * 16
+
+
+def test_three_waves_keep_ties_in_the_order_of_their_ids(unaided_spark):
+    draw = np.random.default_rng(3)
+    vectors = {n: (draw.integers(-1, 2, 3) / 2).tolist() for n in range(-200, 200)}
+    rows = table(unaided_spark, list(vectors.items()))
+    found = top_k_search(rows.where("vec_id % 10 = 0"), rows, 6, 64, rows_per_shard=3)
+    assert tuples(found) == list(brute_force(vectors, range(-200, 200, 10), 6))
+
+
 def test_many_shards_and_blocks_give_the_brute_force_result(spark):
     draw = np.random.default_rng(2)
     vectors = {n: draw.normal(size=5).tolist() if n % 3 else [0.5] * 5 for n in range(300)}
@@ -55,8 +87,10 @@ def test_many_shards_and_blocks_give_the_brute_force_result(spark):
     assert tuples(found) == list(brute_force(vectors, range(0, 300, 10), 7))
 
 
-def test_huge_short_and_unusable_vectors(spark):
+@pytest.mark.parametrize(("k", "rows_per_shard"), [(20, 100), (20, 1), (2, 1)])
+def test_huge_short_and_unusable_vectors(spark, k, rows_per_shard):
     usable = {1: [1e7 + 0.3, 1.0], 2: [1e7, 0.02], 3: [1e30, -1e30], 4: [0.5], 5: [], 6: [-1e30]}
     unusable = [(7, None), (8, [None]), (9, [math.nan]), (10, [-math.inf]), (None, [1.0])]
     rows = table(spark, [*usable.items(), *unusable, (4, [0.5])])
-    assert tuples(top_k_search(rows, rows, 20, 64)) == list(brute_force(usable, usable, 20))
+    found = top_k_search(rows, rows, k, 64, rows_per_shard)
+    assert tuples(found) == list(brute_force(usable, usable, k))
