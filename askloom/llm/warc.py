@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import gzip
 import io
+import itertools
 import re
 from collections.abc import Iterator
+from operator import itemgetter
 from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -97,13 +99,20 @@ def write_warc_files(records: DataFrame, folder: str, records_per_file: int = 50
 
 
 def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
-    """The records of plain or gzipped WARC files of up to 2 GB. A damaged file is an error.
+    """The records of plain or gzipped WARC files. A damaged file is an error.
 
-    ``record_id`` is a hash of the file's path and the record's place in it.
+    Files named ``*.gz`` may have any size: they are streamed, and a task holds only a batch of
+    their records. Any other file is held whole and may have up to 2 GB, since Spark's text reader
+    would split it inside a record. ``record_id`` is a hash of the file's path and the record's
+    place in it.
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    zipped = F.col("_metadata.file_name").endswith(".gz")
+    whole = spark.read.format("binaryFile").load(path).where(~zipped).select("path", "content")
+    piece = F.concat(F.col("value").cast("binary"), F.lit(_RECORD_END.encode()))
+    streamed = spark.read.text(path, lineSep=_RECORD_END).where(zipped)
+    pieces = whole.union(streamed.select("_metadata.file_path", piece))
     schema = "path string, place bigint, warc_header binary, http_header binary, payload binary"
-    return map_rows(files, _file_records, schema).selectExpr(
+    return map_rows(pieces, _file_records, schema).selectExpr(
         "xxhash64(path, place) AS record_id", "warc_header", "http_header", "payload"
     )
 
@@ -113,10 +122,27 @@ def _header(first_line: str, fields: dict[str, str | Column]) -> Column:
     return F.concat(F.lit(first_line), *lines, F.lit(_RECORD_END)).cast("binary")
 
 
-def _file_records(files: Iterator[tuple[str, bytes]]) -> Iterator[tuple]:
-    for path, content in files:
-        stream = io.BytesIO(content)
-        plain = gzip.GzipFile(fileobj=stream) if content.startswith(b"\x1f\x8b") else stream
+class _JoinedPieces(io.RawIOBase):
+    """A file that consists of the given pieces, each fetched when it is reached."""
+
+    def __init__(self, pieces: Iterator[bytes]) -> None:
+        self._pieces = filter(None, pieces)
+        self._rest = memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        rest = self._rest or memoryview(next(self._pieces, b""))
+        size = min(len(buffer), len(rest))
+        buffer[:size], self._rest = rest[:size], rest[size:]
+        return size
+
+
+def _file_records(pieces: Iterator[tuple[str, bytes]]) -> Iterator[tuple]:
+    for path, rows in itertools.groupby(pieces, itemgetter(0)):
+        stream = io.BufferedReader(_JoinedPieces(map(itemgetter(1), rows)))
+        plain = gzip.GzipFile(fileobj=stream) if stream.peek().startswith(b"\x1f\x8b") else stream
         for place, record in enumerate(_split_records(plain, path)):
             yield path, place, *record
 

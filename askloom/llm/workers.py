@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType
 
 from askloom.sizing import leaves_cores_idle
 from askloom.sources.folders import Folder
@@ -78,10 +78,11 @@ def map_rows(
     """Stream the rows of each partition, as tuples, through a function."""
     prepare_workers(df.sparkSession)
     result = StructType.fromDDL(schema)
+    wide = [place for place, field in enumerate(result) if field.dataType == BinaryType()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for chunk in itertools.batched(transform(rows), _ROWS_PER_RESULT_BATCH):
+        for chunk in _bounded_chunks(transform(rows), wide):
             yield _as_batch(chunk, result)
 
     return df.mapInArrow(run, result)
@@ -117,5 +118,19 @@ def _zipped_package() -> bytes:
     return content.getvalue()
 
 
+def _bounded_chunks(rows: Iterable[tuple], wide: Sequence[int]) -> Iterator[list[tuple]]:
+    """Lists of rows, bounded in their number and in the bytes of the columns at ``wide``."""
+    chunk, size = [], 0
+    for row in rows:
+        chunk.append(row)
+        for place in wide:
+            size += len(row[place] or b"")
+        if size >= BATCH_BYTES or len(chunk) == _ROWS_PER_RESULT_BATCH:
+            yield chunk
+            chunk, size = [], 0
+    if chunk:
+        yield chunk
+
+
 def _as_batch(rows: Sequence[tuple], schema: StructType) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(to_arrow_schema(schema))))

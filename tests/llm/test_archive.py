@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import random
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -66,6 +68,35 @@ def test_foreign_records_keep_their_odd_headers_and_binary_payloads(spark, tmp_p
     assert tuples(again.select(record_bytes())) == [(record,), (record,)]
 
 
+def test_streamed_and_whole_files_give_the_same_records(spark, tmp_path):
+    draw = random.Random(0)
+    bits = [b"\r", b"\n", b"\r\n", b"\r\n\r\n", b"WARC/1.1", b"\xef\xbb\xbf", b"\xff\x00"]
+    payloads = [b"".join(draw.choices(bits, k=size)) for size in [*range(200), 500_000]]
+    records = [
+        b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (len(payload), payload)
+        for payload in payloads
+    ]
+    (tmp_path / "plain.warc").write_bytes(b"".join(records))
+    (tmp_path / "unmarked.warc").write_bytes(gzip.compress(b"".join(records), 1))
+    (tmp_path / "one member.warc.gz").write_bytes(gzip.compress(b"".join(records), 1))
+    (tmp_path / "members.warc.gz").write_bytes(b"".join(gzip.compress(r, 1) for r in records))
+    (tmp_path / "empty.warc.gz").write_bytes(gzip.compress(b""))
+    found = read_warc_files(spark, str(tmp_path)).collect()
+    assert sorted(row.payload for row in found) == sorted(payloads * 4)
+    assert len({row.record_id for row in found}) == len(found)
+
+
+@pytest.mark.parametrize("lost_bytes", [(3, 0), (0, 12)])
+def test_a_cut_gzipped_file_is_an_error(spark, tmp_path, lost_bytes):
+    # Deliberately cut short for the test, before or after compressing.
+    before, after = lost_bytes
+    record = b"WARC/1.1\r\nContent-Length: 256\r\n\r\n" + bytes(range(256)) + b"\r\n\r\n"
+    zipped = gzip.compress(record[: len(record) - before])
+    (tmp_path / "cut.warc.gz").write_bytes(zipped[: len(zipped) - after])
+    with pytest.raises((PySparkException, Py4JJavaError), match="cut.warc.gz"):
+        read_warc_files(spark, str(tmp_path)).collect()
+
+
 def test_a_cut_file_is_an_error(spark, tmp_path):
     # Deliberately cut short for the test.
     (tmp_path / "cut.warc").write_bytes(b"WARC/1.1\r\nContent-Length: 50\r\n\r\nshort")
