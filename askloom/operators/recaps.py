@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from askloom.functions import messages as msg
-from askloom.functions.text import fill_in, preview_text
+from askloom.functions.text import fill_in, non_empty, preview_text
 from askloom.operators.joins import lookup
 from askloom.operators.turns import with_turns
 from askloom.sources.workspace import stage
 
 _QUOTE_LENGTH = 80
+_THEMES_PER_SPAN = 3
+_SPAN = ["conv_id", "span"]
 
 _LEAD_ROW = f"""IF(array_size({msg.RESULT}.data) > 0,
     concat_ws(', ', transform({msg.RESULT}.schema.fields,
@@ -25,6 +27,7 @@ def summarize_older_turns(messages: DataFrame, keep_turns: int = 2) -> DataFrame
     Going back from the kept turns, the summaries cover 2, 4, 8 and more turns each and have a
     bounded length, so the history grows with the logarithm of the conversation's length. A summary
     keeps the first and last question and the lead row of the last result, on which follow-ups rely.
+    One of more than two turns also names the three questions or findings that recur most in them.
     ``source_bytes`` is the size of the questions and answers that a row stands for.
     """
     rows = stage(_turn_texts(messages), "turn_texts")
@@ -55,8 +58,10 @@ def _turn_texts(messages: DataFrame) -> DataFrame:
 
 def _spans(older: DataFrame) -> DataFrame:
     """One row per span of turns whose ages, counted from 2, have equally many binary digits."""
-    quoted = older.withColumn("quote", preview_text("text", _QUOTE_LENGTH))
-    return quoted.groupBy("conv_id", F.expr("length(bin(age + 2))")).agg(
+    quoted = older.withColumns(
+        {"quote": preview_text("text", _QUOTE_LENGTH), "span": F.expr("length(bin(age + 2))")}
+    )
+    ends = quoted.groupBy(_SPAN).agg(
         F.min("seq").alias("seq"),
         F.min("turn_no").alias("first_turn"),
         F.max("turn_no").alias("last_turn"),
@@ -66,6 +71,21 @@ def _spans(older: DataFrame) -> DataFrame:
         F.expr("max_by(finding, IF(finding IS NULL, NULL, seq)) AS finding"),
         F.expr("coalesce(sum(octet_length(text)), 0) AS source_bytes"),
     )
+    return ends.join(_themes(quoted), _SPAN, "left")
+
+
+def _themes(quoted: DataFrame) -> DataFrame:
+    """Per span, its most repeated questions and findings as ``themes``; of equals, the latest."""
+    theme = F.when(F.col("is_question"), fill_in('"{quote}"')).otherwise(F.col("finding"))
+    named = quoted.select(*_SPAN, "seq", non_empty(theme).alias("theme")).dropna(subset="theme")
+    counted = named.groupBy(*_SPAN, "theme").agg(
+        F.count("*").alias("times"), F.max("seq").alias("latest")
+    )
+    most_first = Window.partitionBy(_SPAN).orderBy(F.desc("times"), F.desc("latest"))
+    ranked = counted.where("times > 1").withColumn("place", F.row_number().over(most_first))
+    entry = F.struct("place", fill_in("{theme} ({times} times)").alias("text"))
+    listed = F.array_join(F.sort_array(F.collect_list(entry)).text, "; ").alias("themes")
+    return ranked.where(F.col("place") <= _THEMES_PER_SPAN).groupBy(_SPAN).agg(listed)
 
 
 def _summary() -> Column:
@@ -77,4 +97,5 @@ def _summary() -> Column:
         fill_in('Asked "{first_question}".'),
         F.when(asked_more, fill_in('Last asked "{last_question}".')),
         F.coalesce(fill_in("Found {finding}."), fill_in('Answered "{answer}".')),
+        F.when(F.expr("last_turn - first_turn > 1"), fill_in("Recurring: {themes}.")),
     )

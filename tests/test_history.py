@@ -86,6 +86,24 @@ def test_summaries_cover_every_older_turn_in_little_space(spark):
     ]
 
 
+def test_a_summary_names_what_recurs_in_the_middle_of_its_turns(spark):
+    # The questions are made up for the test. The first eight turns form one span.
+    questions = ["First?", "Who?", "Why?", "Who?", "Why?", "Who?", "Once?", "Last?", *"abcdefgh"]
+    leaders = ["Ash", "Elm", "Elm", "Elm", "Elm", "Yew", "Yew", "Oak", *"ABCDEFGH"]
+    turns_taken = [
+        (b.ask(question), b.result("r", "species:STRING", (leader,)))
+        for question, leader in zip(questions, leaders)
+    ]
+    rows = b.conversation("main", *(message for turn in turns_taken for message in turn))
+    history_to_send = recaps.summarize_older_turns(b.table(spark, "chat_messages", rows * 2))
+    oldest, *newer = history_to_send.orderBy("seq").collect()
+    assert oldest.text == (
+        'Turns 1-8: Asked "First?". Last asked "Last?". Found species=Oak. '
+        'Recurring: species=Elm (4 times); "Who?" (3 times); species=Yew (2 times).'
+    )
+    assert not any("Recurring" in row.text for row in newer)
+
+
 def test_insights_come_from_the_result_and_suggestions_from_what_others_asked(spark):
     ranking = b.result(
         "r", "care_taker:STRING n:INTEGER", ("Elm", "1500"), ("Oak", "3000"), (None, "500")
