@@ -1,47 +1,56 @@
-"""Approximate nearest texts by MinHash bands, with work in proportion to the input."""
+"""Approximate nearest texts by MinHash bands, and by the exact search where bands are crowded."""
 
 from __future__ import annotations
 
 import random
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askloom.functions.columns import computed_once
 from askloom.operators.joins import lookup
-from askloom.operators.similarity.nearest import best_of_pairs
-from askloom.operators.similarity.prefix_filter import with_ids
+from askloom.operators.similarity.nearest import best_of_pairs, exact_pairs
+from askloom.operators.similarity.prefix_filter import checked_threshold, with_ids
 from askloom.sizing import spread
+from askloom.sources.workspace import stage, stage_and_measure
 
 _MIN_HASHES = 192
 # The number of bands of each width. Texts with a similarity of 0.7 agree in one of the narrowest
 # 99.9 times in 100. The wider ones single out the closest choice where many are fairly close.
 _BANDS_BY_WIDTH = {4: 32, 6: 32, 9: 24, 14: 16}
-_CHOICES_PER_BAND = 4
+# A band that more choices than this agree in is crowded. Its texts go to the exact search, so the
+# number decides how a text is searched, and never hides a choice from it.
+_CROWDED = 32
 
 
 def close_matches(texts: DataFrame, choices: DataFrame, min_score: float) -> DataFrame:
     """Pair each text with the best choice that its bands lead to, if it reaches ``min_score``.
 
-    Both sides have a ``tokens`` column. The result has their other columns and the exact ``score``.
+    A text that meets a crowded band gets the best of all choices. Both sides have a ``tokens``
+    column. The result has their other columns and the exact ``score``.
     """
+    threshold = checked_threshold(min_score)
     texts, choices = with_ids(texts, "texts"), with_ids(choices, "choices")
-    return best_of_pairs(band_pairs(texts, choices), texts, choices, [], min_score)
+    in_crowd = F.isnull("other_id")
+    pairs, count = stage_and_measure(band_pairs(texts, choices), "pairs", F.count_if(in_crowd))
+    if count:
+        ids = pairs.where(in_crowd).select("id")
+        crowded = stage(texts.join(ids, "id", "left_semi"), "crowded_texts")
+        searched = exact_pairs(crowded, choices, [], threshold)
+        pairs = pairs.join(ids, "id", "left_anti").unionByName(searched)
+    return best_of_pairs(pairs, texts, choices, [], min_score)
 
 
 def band_pairs(texts: DataFrame, choices: DataFrame) -> DataFrame:
-    """Each text's ``id`` with a few of the choices that agree with it in a band, as ``other_id``.
+    """Each text's ``id`` with every choice that agrees with it in a small band, as ``other_id``.
 
-    Those with the fewest tokens are taken, which are likely the most similar. A choice without a
-    token in common never agrees, and so has no bearing on a text's match.
+    One row with a null ``other_id`` stands for the choices of all crowded bands that a text meets.
     """
-    banded = _banded(choices).selectExpr(
-        "band", "id AS other_id", "array_size(tokens) AS size", "hash(band, tokens) AS lot"
-    )
-    place = F.row_number().over(Window.partitionBy("band").orderBy("size", "lot", "other_id"))
-    offers = banded.withColumn("place", place).where(F.col("place") <= _CHOICES_PER_BAND)
-    met = lookup(_banded(texts).drop("tokens"), offers, ["band"], "inner")
-    return met.select("id", "other_id").distinct()
+    banded = stage(_banded(choices).withColumnRenamed("id", "other_id"), "bands")
+    crowds = stage(banded.groupBy("band").count().where(f"count > {_CROWDED}"), "crowded_bands")
+    small = lookup(banded, crowds, ["band"], "left_anti", counts="count")
+    offers = small.unionByName(crowds.select("band"), allowMissingColumns=True)
+    return lookup(_banded(texts), offers, ["band"], "inner").select("id", "other_id").distinct()
 
 
 def _banded(texts: DataFrame) -> DataFrame:
@@ -53,5 +62,5 @@ def _banded(texts: DataFrame) -> DataFrame:
     band = "aggregate(places, 0L, (hash, place) -> xxhash64(hash, minima[place]))"
     worded = spread(texts.where("array_size(tokens) > 0").select("id", "tokens"), "id")
     return computed_once(worded, "minima", F.expr(minima)).selectExpr(
-        "id", "tokens", f"explode(transform(array({bands}), places -> {band})) AS band"
+        "id", f"explode(transform(array({bands}), places -> {band})) AS band"
     )

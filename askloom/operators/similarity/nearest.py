@@ -34,16 +34,22 @@ def best_matches(
     """
     threshold = checked_threshold(min_score)
     texts, choices = with_ids(texts, "texts"), with_ids(choices, "choices")
+    pairs = exact_pairs(texts, choices, keys, threshold)
+    return best_of_pairs(pairs, texts, choices, keys, min_score)
+
+
+def exact_pairs(
+    texts: DataFrame, choices: DataFrame, keys: Sequence[str], threshold: float
+) -> DataFrame:
+    """Pairs of ``id`` and ``other_id`` that hold each text's best choice from the threshold on."""
     frequencies = token_frequencies(choices, keys)
     prefixes = [prefix_tokens(side, frequencies, keys, threshold) for side in (texts, choices)]
     common = frequencies.where(f"frequency > {_COMMON}")
     if common.isEmpty():
-        pairs = candidate_pairs(shared_tokens(*prefixes, keys, threshold))
-    else:
-        rare = [side.where(f"frequency <= {_COMMON}") for side in prefixes]
-        direct = shared_tokens(*rare, keys, threshold).select("id", "other_id")
-        pairs = direct.union(_template_pairs(texts, choices, common, keys, threshold)).distinct()
-    return best_of_pairs(pairs, texts, choices, keys, min_score)
+        return candidate_pairs(shared_tokens(*prefixes, keys, threshold))
+    rare = [side.where(f"frequency <= {_COMMON}") for side in prefixes]
+    direct = shared_tokens(*rare, keys, threshold).select("id", "other_id")
+    return direct.union(_template_pairs(texts, choices, common, keys, threshold)).distinct()
 
 
 def best_of_pairs(

@@ -10,7 +10,7 @@ import pytest
 from askloom.functions.text import word_tokens
 from askloom.operators import verified
 from askloom.operators.similarity import links as linking
-from askloom.operators.similarity.bands import band_pairs
+from askloom.operators.similarity.bands import band_pairs, close_matches
 from askloom.operators.similarity.links import similarity_links
 from askloom.operators.similarity.prefix_filter import with_ids
 from askloom.sources.tables import local_table
@@ -174,3 +174,34 @@ def test_long_texts_of_common_words_meet_only_where_a_whole_part_agrees(spark, m
     links = links_of(spark, [("a", " ".join(words)) for words in drawn + twins], 0.8)
     assert list(map(len, components(links))) == [2] * 50
     assert sum(met) < 0.1 * len(drawn) ** 2 / 2
+
+
+@pytest.mark.parametrize(
+    ("session", "slots", "values"), [("spark", 3, 47), ("unaided_spark", 4, 9)]
+)
+def test_the_best_choice_is_found_among_many_of_one_template(request, session, slots, values):
+    spark = request.getfixturevalue(session)
+    fillings = itertools.product(*([f"s{s}v{v}" for v in range(values)] for s in range(slots)))
+    pool = [[*"abcdef", *filling] for filling in fillings]
+    asked = [[*words, *"wxyz"[:slots]] for words in random.Random(8).sample(pool, 200)]
+    # These two meet in small bands only.
+    pool.append(list("ghijklm"))
+    asked.append(list("ghijklmn"))
+    sides = (
+        local_table(
+            spark,
+            [{name: n, "tokens": words} for n, words in enumerate(side)],
+            f"{name} long, tokens array<string>",
+        )
+        for name, side in (("text", asked), ("choice", pool))
+    )
+    found = set(tuples(close_matches(*sides, 0.6), "text", "choice", "score"))
+
+    bits = {word: 1 << n for n, word in enumerate(set(itertools.chain(*pool, *asked)))}
+    texts, choices = ([sum(map(bits.get, words)) for words in side] for side in (asked, pool))
+    expected = set()
+    for n, text in enumerate(texts):
+        scores = [(text & choice).bit_count() / (text | choice).bit_count() for choice in choices]
+        best = max(scores)
+        expected.add((n, scores.index(best), best))
+    assert len(found & expected) == len(asked) == len(found)
