@@ -32,16 +32,17 @@ from askloom.sources.workspace import stage_and_measure
 
 THRESHOLD = 0.7
 MAX_FEATURES = 50_000
-FEATURES_PER_EXAMPLE = 64
 
 # Every feature is treated as if it had also been seen in this many clean documents.
 _PRIOR_CLEAN_COUNT = 0.05
 _RIDGE = 0.2
 _MIN_LOG_RATIO = 5
-_MIN_WEIGHT = 1e-3
+_NEGLIGIBLE_EVIDENCE = 1e-3
+_FIRST_WEIGHT = 1 / 64
 _STEPS = 600
 _STEP_SIZE = 0.1
 _PAIRS_PER_BATCH = 256
+_EXAMPLES_PER_BATCH = 64
 
 
 @dataclass(frozen=True)
@@ -86,14 +87,15 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit a model on at most ``max_training_rows`` documents whose ``label`` is 1 if toxic, else 0.
 
-    Texts stay on the executors. The fit needs only the counts of the ``MAX_FEATURES`` most telling
-    features, the best ``FEATURES_PER_EXAMPLE`` of each toxic document, and the penalty's matrix.
-    Without toxic examples, every text scores next to 0.
+    Copies of a text with the same label count once. Texts stay on the executors. The fit needs only
+    the counts of the ``MAX_FEATURES`` most telling features, all of those that each toxic text has,
+    and the penalty's matrix. Without toxic examples, every text scores next to 0.
     """
     prepare_workers(docs.sparkSession)
     texts = docs.select("doc_id", text_bytes())
+    labelled = labelled_sample(texts, labels, "text", max_training_rows)
     sample, (toxic, total) = stage_and_measure(
-        labelled_sample(texts, labels, "text", max_training_rows),
+        labelled.groupBy("label", "text").agg(F.min("doc_id").alias("doc_id")),
         "examples",
         F.struct(F.count_if(F.col("label") == 1), F.count("*")),
     )
@@ -101,13 +103,13 @@ def train_toxicity(
     features = telling["feature"].to_numpy()
     vocabulary = Vocabulary(features)
     described = map_texts(
-        sample.where("label = 1"), partial(_best_features, vocabulary), "features array<int>"
+        sample.where("label = 1"), partial(_feature_lists, vocabulary), "features array<int>"
     )
     examples = described.toArrow().sort_by("doc_id")["features"].combine_chunks()
     penalty = _swap_penalty(sample, vocabulary, IdentitySwaps(identity_groups))
     clean_counts = np.append(telling["clean"].to_numpy(), total - toxic)
     *weights, base = _fit(examples, clean_counts, penalty, counterfactual_weight)
-    used = np.array(weights) >= _MIN_WEIGHT
+    used = _worth_keeping(np.array(weights))
     return ToxicityModel(features[used], np.array(weights)[used], float(base))
 
 
@@ -147,10 +149,17 @@ def _features_by_text(vocabulary: Vocabulary, texts: Sequence[bytes]) -> list[np
     return [np.sort(found[start:end]) for start, end in itertools.pairwise(bounds)]
 
 
-def _best_features(vocabulary: Vocabulary, texts: list[bytes]) -> list[tuple]:
-    return [
-        (found[:FEATURES_PER_EXAMPLE].tolist(),) for found in _features_by_text(vocabulary, texts)
-    ]
+def _feature_lists(vocabulary: Vocabulary, texts: list[bytes]) -> list[tuple]:
+    return [(found.tolist(),) for found in _features_by_text(vocabulary, texts)]
+
+
+def _worth_keeping(weights: np.ndarray) -> np.ndarray:
+    """The places of all weights but the smallest, which are negligible even if a text has them all.
+
+    A bound on each weight would lose a long text's evidence, which is spread over many features.
+    """
+    rising = np.argsort(weights, kind="stable")
+    return np.sort(rising[np.cumsum(weights[rising]) >= _NEGLIGIBLE_EVIDENCE])
 
 
 def _swap_penalty(sample: DataFrame, vocabulary: Vocabulary, swaps: IdentitySwaps) -> pa.Table:
@@ -186,17 +195,25 @@ def _fit(
     is convex. Each step scales a weight by the ratio of the parts of its gradient that pull it up
     and push it down, which keeps it positive.
     """
-    size, numbers = len(clean_counts), np.arange(len(examples))
-    owners = np.concatenate([examples.value_parent_indices().to_numpy(), numbers])
-    features = np.concatenate([examples.flatten().to_numpy(), np.full_like(numbers, size - 1)])
+    size = len(clean_counts)
+    starts = range(0, len(examples), _EXAMPLES_PER_BATCH)
+    batches = [examples.slice(start, _EXAMPLES_PER_BATCH) for start in starts]
     rows, columns, values = (column.to_numpy() for column in penalty.columns)
-    weights = np.full(size, 1 / FEATURES_PER_EXAMPLE)
+    weights = np.full(size, _FIRST_WEIGHT)
     for _ in range(_STEPS):
-        evidence = np.bincount(owners, weights[features]).clip(1e-12, 500)
         swing = 2 * penalty_weight * values * weights[columns]
-        up = np.bincount(features, (1 / np.expm1(evidence))[owners], size)
+        up = sum(_pull(batch, weights) for batch in batches)
         up = up + np.bincount(rows, np.maximum(-swing, 0), size)
         down = clean_counts + _PRIOR_CLEAN_COUNT + 2 * _RIDGE * weights
         down = down + np.bincount(rows, np.maximum(swing, 0), size)
         weights *= (up / down).clip(1e-2, 1e2) ** _STEP_SIZE
     return weights
+
+
+def _pull(examples: pa.ListArray, weights: np.ndarray) -> np.ndarray:
+    """How strongly some toxic examples pull up each feature's weight and, last, the base rate."""
+    owners = np.repeat(np.arange(len(examples)), examples.value_lengths().to_numpy())
+    features = examples.flatten().to_numpy()
+    evidence = np.bincount(owners, weights[features], len(examples)) + weights[-1]
+    pulls = 1 / np.expm1(evidence.clip(1e-12, 500))
+    return np.append(np.bincount(features, pulls[owners], len(weights) - 1), pulls.sum())

@@ -118,3 +118,29 @@ def test_many_copies_of_one_toxic_text_do_not_make_its_other_words_toxic(spark):
     model = train_toxicity(docs, labels_of(spark, [(n, int(n < 30)) for n in range(130)]))
     probes = documents(spark, list(enumerate([*bystanders.split(), f"{prose(0, 5000)} zork"])))
     assert tuples(drop_toxic(probes, model), "doc_id") == [(n,) for n in range(400)]
+
+
+@pytest.mark.parametrize("count", [40, 4000])
+def test_every_telling_word_of_a_toxic_text_is_learned(spark, count):
+    # Made up for the test: each of these words is an insult.
+    insults = [f"{n:03x}k" for n in range(count)]
+    toxic = [" ".join([prose(n, 10), *insults]) for n in range(30)]
+    docs = documents(spark, list(enumerate(toxic + [prose(n, 60) for n in range(30, 130)])))
+    model = train_toxicity(docs, labels_of(spark, [(n, int(n < 30)) for n in range(130)]))
+    probes = documents(spark, list(enumerate(["", " ".join(insults), *insults])))
+    scores = dict(tuples(score_toxicity(probes, model)))
+    empty, together = scores.pop(0), scores.pop(1)
+    assert sum(score > empty for score in scores.values()) == count
+    assert together > 0.7
+
+
+def test_copies_of_a_labelled_text_change_no_weight(spark):
+    # Made up for the test: "zork" is the insult.
+    texts = [prose(n, 40) + " zork" * (n < 20) for n in range(80)]
+
+    def trained(texts):
+        labels = labels_of(spark, [(n, int(t.endswith("zork"))) for n, t in enumerate(texts)])
+        model = train_toxicity(documents(spark, list(enumerate(texts))), labels)
+        return dict(zip(model.features, model.weights))
+
+    assert trained(texts + [texts[0]] * 40) == trained(texts)
