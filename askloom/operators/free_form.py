@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, IntegralType
 
 from askloom.functions.numbers import safe_number
 from askloom.functions.sql_text import sql_literal
@@ -11,11 +12,11 @@ from askloom.functions.text import fill_in, non_empty
 from askloom.operators.analytics import top_per_group
 from askloom.operators.follow_ups import from_earlier_requests, thread_requests, with_leading_values
 from askloom.operators.guides import TableGuide
-from askloom.operators.joins import lookup
+from askloom.operators.joins import tiled_join
 from askloom.operators.reading import column_sql, number_sql, translated
-from askloom.operators.statements import run_to_cells
 from askloom.operators.unfolding import logged_cells
 from askloom.sources.bindings import quoted
+from askloom.sources.workspace import stage
 
 _METRIC_SQL = {
     "count": "COUNT(*)",
@@ -30,9 +31,15 @@ _METRIC_SQL = {
 _ROLLED_UP = """CASE metric
     WHEN 'count' THEN zeroifnull(sum(part.count)) WHEN 'missing' THEN zeroifnull(sum(part.missing))
     WHEN 'mean' THEN try_divide(sum(part.sum), sum(part.numbers)) WHEN 'sum' THEN sum(part.sum)
+    WHEN 'distinct' THEN count(DISTINCT counted)
     WHEN 'max' THEN max(part.max) ELSE min(part.min) END"""
 
-_SELECTION = ["subject", "groups", "narrowed", "filtered"]
+# Tells apart the whole numbers and decimals that round to the same double.
+_EXACT = "decimal(38, 18)"
+_EXACT_TYPES = (IntegralType, DecimalType)
+
+_SHAPE = ["subject", "by_value", "groups", "narrowed", "tested"]
+_SELECTION = [*_SHAPE, "filtered", "cells"]
 
 
 def resolve_references(
@@ -107,7 +114,7 @@ def with_sql(readings: DataFrame, guide: TableGuide) -> DataFrame:
     clauses = {
         "columns": F.concat_ws(", ", groups, *figures),
         "table": F.lit(quoted(guide.name)),
-        "condition": non_empty(F.concat_ws(" AND ", *equalities, "conditions")),
+        "condition": non_empty(F.concat_ws(" AND ", *equalities, "conditions.sql")),
         "groups": non_empty(F.concat_ws(", ", groups)),
         "order": F.concat_ws(", ", F.expr("size(groups) + 1 || ' DESC'"), ties),
     }
@@ -124,26 +131,18 @@ def with_sql(readings: DataFrame, guide: TableGuide) -> DataFrame:
 def run_readings(readings: DataFrame, table: DataFrame, guide: TableGuide) -> DataFrame:
     """The rows of every distinct ``sql_query``: its group's ``labels`` and the ``value``.
 
-    Follow-ups differ mostly in the values that they are filtered to. All of those share one scan,
-    which is rolled up once for each combination of grouped and filtered columns in use. Only
-    queries with other conditions or a distinct count are run one by one. The guide needs a measure.
+    Questions differ mostly in the values that they name or are filtered to. All of them share one
+    scan, which is rolled up once for each combination of grouped, filtered and tested columns in
+    use. Conditions are resolved to the distinct cells that meet them, and joined on those.
     """
-    queries = readings.where("sql_query IS NOT NULL").withColumns(
-        {
-            "subject": F.coalesce("subject", F.lit(guide.measures[0])),
-            "narrowed": F.transform("filtered", F.isnotnull),
-        }
-    )
-    rolls_up = (
-        F.expr("size(conditions) = 0 AND metric != 'distinct'")
-        & F.col("subject").isin(*guide.measures)
-        & F.forall("groups", lambda name: name.isin(*guide.dimensions))
+    queries = readings.where("sql_query IS NOT NULL").select(
+        *("sql_query", "metric", "groups", "filtered", "conditions", "row_limit"),
+        F.coalesce("subject", F.lit(guide.columns[-1])).alias("subject"),
+        F.expr("metric = 'distinct' AS by_value"),
+        F.transform("filtered", F.isnotnull).alias("narrowed"),
+        F.expr("sort_array(array_distinct(flatten(conditions.columns))) AS tested"),
     )
-    shared = queries.where(rolls_up).select(*_SELECTION, "metric", "row_limit", "sql_query")
-    runs, cells = run_to_cells(queries.where(~rolls_up), {guide.name: table})
-    single = lookup(labelled_rows(cells), runs, ["result_id"], "inner")
-    rolled = _roll_up(shared.distinct(), table, guide)
-    return rolled.unionByName(single.select(rolled.columns))
+    return _roll_up(stage(queries.dropDuplicates(["sql_query"]), "queries"), table, guide)
 
 
 def labelled_rows(cells: DataFrame) -> DataFrame:
@@ -198,7 +197,8 @@ def _history(
 def _roll_up(queries: DataFrame, table: DataFrame, guide: TableGuide) -> DataFrame:
     # A query without groups has one row even if its filter matches nothing.
     nothing = queries.where("size(groups) = 0").selectExpr("*", "array() AS labels")
-    parts = lookup(_partial_figures(queries, table, guide), queries, _SELECTION, "inner")
+    figures = stage(_partial_figures(queries, table, guide), "figures")
+    parts = tiled_join(figures, _with_matching_cells(queries, figures), _SELECTION)
     groups = parts.unionByName(nothing, allowMissingColumns=True)
     rows = groups.groupBy("sql_query", "labels", "metric", "row_limit").agg(
         F.expr(f"{_ROLLED_UP} AS value")
@@ -210,31 +210,83 @@ def _roll_up(queries: DataFrame, table: DataFrame, guide: TableGuide) -> DataFra
     return rows.where("row_limit IS NULL").union(leading).select("sql_query", "labels", "value")
 
 
+def _with_matching_cells(queries: DataFrame, figures: DataFrame) -> DataFrame:
+    """Each query with the distinct ``cells`` of its tested columns that meet all its conditions."""
+
+    def holds(condition: Column) -> Column:
+        cells = F.map_from_arrays("tested", "cells")
+        return F.exists(condition["columns"], lambda name: _meets(cells[name], condition))
+
+    keys = ["tested", "filtered"]
+    offered = tiled_join(queries, figures.select(*keys, "cells").distinct(), keys)
+    return offered.where(F.forall("conditions", holds)).drop("conditions")
+
+
+def _meets(cell: Column, condition: Column) -> Column:
+    operator, value = condition["operator"], condition["value"]
+
+    def unequal(number: Column, kind: str) -> Column:
+        return F.when(number < value.try_cast(kind), "<").when(number > value.try_cast(kind), ">")
+
+    order = F.coalesce(unequal(cell.number, "double"), unequal(cell.exact, _EXACT), F.lit("="))
+    compares = cell.number.isNotNull() & operator.contains(order)
+    return F.when(operator == "contains", F.lower(cell.text).contains(value)).otherwise(compares)
+
+
 def _partial_figures(queries: DataFrame, table: DataFrame, guide: TableGuide) -> DataFrame:
-    """The figures by all dimensions, keyed once for each way the queries group and filter."""
+    """The table's figures, rolled up once for each way the queries group, filter and test."""
+    keys = queries.selectExpr("explode(groups || tested || IF(by_value, array(subject), array()))")
+    finest = _finest_figures(table, guide, {name for (name,) in keys.distinct().collect()})
+    shapes = queries.agg(F.collect_set(F.struct(*_SHAPE))).scalar()
+    shaped = finest.select("*", shapes.alias("shapes")).selectExpr("*", "inline(shapes)")
+    keyed = shaped.selectExpr(
+        *_SHAPE,
+        "transform(narrowed, (used, n) -> IF(used, map_values(_row)[n].text, NULL)) AS filtered",
+        "transform(tested, name -> _row[name]) AS cells",
+        "transform(groups, name -> _row[name].text) AS labels",
+        "IF(by_value, _row[subject].identity, NULL) AS counted",
+        "_parts[subject] AS part",
+    )
+    folds = dict.fromkeys(["count", "missing", "numbers", "sum"], F.sum)
+    folds |= {"max": F.max, "min": F.min}
+    part = F.struct(*(fold(f"part.{name}").alias(name) for name, fold in folds.items()))
+    return keyed.groupBy(*_SELECTION, "labels", "counted").agg(part.alias("part"))
+
+
+def _finest_figures(table: DataFrame, guide: TableGuide, keys: set[str]) -> DataFrame:
+    """Every column's figures as ``_parts``, for each ``_row`` of the dimensions and other keys."""
 
-    def figures(measure: str) -> Column:
-        number = safe_number(quoted(measure))
+    def number_in(name: str) -> Column:
+        if name in guide.typed:
+            return F.col(quoted(name)).cast("double")
+        return safe_number(quoted(name)) if name in guide.measures else F.lit(None).cast("double")
+
+    def figures(name: str) -> Column:
+        number = number_in(name)
         return F.struct(
             F.count("*").alias("count"),
-            F.count_if(F.isnull(non_empty(F.trim(quoted(measure))))).alias("missing"),
+            F.count_if(F.isnull(non_empty(F.trim(quoted(name))))).alias("missing"),
             F.count(number).alias("numbers"),
             *(fold(number).alias(fold.__name__) for fold in (F.sum, F.max, F.min)),
         )
 
-    dimensions = [quoted(name) for name in guide.dimensions]
-    parts = F.array(*map(figures, guide.measures))
-    finest = table.groupBy(*dimensions).agg(
-        F.map_from_arrays(F.lit(list(guide.dimensions)), F.array(*dimensions)).alias("_row"),
-        F.map_from_arrays(F.lit(list(guide.measures)), parts).alias("_parts"),
-    )
-    shapes = queries.agg(F.collect_set(F.struct("subject", "groups", "narrowed"))).scalar()
-    shaped = finest.select("_row", "_parts", shapes.alias("shapes"))
-    return shaped.selectExpr("*", "inline(shapes)").selectExpr(
-        "subject",
-        "groups",
-        "narrowed",
-        "zip_with(narrowed, map_values(_row), (used, value) -> IF(used, value, NULL)) AS filtered",
-        "transform(groups, name -> _row[name]) AS labels",
-        "_parts[subject] AS part",
-    )
+    def cell(name: str, text: Column) -> Column:
+        number = F.max(number_in(name))
+        is_exact = isinstance(table.select(quoted(name)).schema[0].dataType, _EXACT_TYPES)
+        # The two zeros of floating point are written differently, but count as one value.
+        identity = F.when(F.lit(name in guide.typed) & (number == 0), "0").otherwise(text)
+        return F.struct(
+            text.alias("text"),
+            number.alias("number"),
+            F.when(F.lit(is_exact), text.try_cast(_EXACT)).alias("exact"),
+            identity.alias("identity"),
+        )
+
+    names = [name for name in guide.columns if name in (guide.columns[0], *guide.dimensions, *keys)]
+    texts = {f"_text_{n}": F.col(quoted(name)).cast("string") for n, name in enumerate(names)}
+    cells = F.array(*map(cell, names, map(F.col, texts)))
+    parts = F.array(*map(figures, guide.columns))
+    return table.withColumns(texts).groupBy(*texts).agg(
+        F.map_from_arrays(F.lit(names), cells).alias("_row"),
+        F.map_from_arrays(F.lit(guide.columns), parts).alias("_parts"),
+    ).drop(*texts)

@@ -87,7 +87,7 @@ def read_questions(
 ) -> DataFrame:
     """Add the reading of each row's ``question``, or the ``reason`` why there is none.
 
-    A reading is a ``metric`` of a ``subject`` column, the ``groups``, the SQL ``conditions`` and a
+    A reading is a ``metric`` of a ``subject`` column, the ``groups``, the ``conditions`` and a
     ``row_limit``. It may also say that the question ``refers_back``, to which ``referred`` columns,
     and that it ``repeats`` the one before. ``key`` identifies a row.
     """
@@ -163,6 +163,12 @@ def _columns(guide: TableGuide, tags: Column) -> Column:
     return F.transform(tags, lambda tag: translated(tag, names))
 
 
+def _condition(sql: Column, columns: Column, operator: Column, value: Column) -> Column:
+    """A test that one of the ``columns`` must pass, both as ``sql`` and in its pieces."""
+    pieces = {"sql": sql, "columns": columns, "operator": operator, "value": value}
+    return F.struct(*(piece.alias(name) for name, piece in pieces.items()))
+
+
 def _parts(guide: TableGuide) -> dict[str, Column]:
     words = F.col("_words")
     counts_rows = words.rlike("|".join([_ROW_COUNT, _BREAKDOWN, _LIMIT]))
@@ -175,7 +181,9 @@ def _parts(guide: TableGuide) -> dict[str, Column]:
     def condition(comparison: Column) -> Column:
         operator = translated(comparison.operator, _OPERATOR_OF | {"": "="})
         number = translated(comparison["column"], number_sql(guide))
-        return F.concat_ws(" ", number, operator, F.translate(comparison.number, ",", ""))
+        value = F.translate(comparison.number, ",", "")
+        sql = F.concat_ws(" ", number, operator, value)
+        return _condition(sql, F.array(comparison["column"]), operator, value)
 
     bound_tags = F.transform(_found(_VALUE, 1, "_rest"), lambda place: F.concat(F.lit("@"), place))
     values = _found(_VALUE, 2, "_rest")
@@ -245,7 +253,9 @@ def _value_conditions(
     used = F.flatten(F.collect_list("searched"))
     unknown = F.min(F.when(F.isnull("searched"), F.col("value")))
     clash = F.array_size(used) > F.array_size(F.array_distinct(used))
-    condition = fill_in("({any})", any=non_empty(F.array_join(tests, " OR ")))
+    sql = fill_in("({any})", any=non_empty(F.array_join(tests, " OR ")))
+    contains = _condition(sql, F.col("searched"), F.lit("contains"), F.col("value"))
+    condition = F.when(F.isnotnull("searched"), contains)
     return values.groupBy(key).agg(
         F.sort_array(F.collect_list(condition)).alias("_conditions"),
         F.coalesce(

@@ -5,11 +5,17 @@ The questions here are made up for the tests.
 
 from __future__ import annotations
 
+import pytest
+
+from askloom.operators.free_form import run_readings, with_sql, without_history
+from askloom.operators.guides import discover_guide
+from askloom.operators.reading import read_questions
 from askloom.plans.questions.queries import answer_free_form_questions
 from askloom.plans.trees.queries import FEATURED_SPECIES
 from askloom.plans.trees.table import TREES
 from askloom.sources.snapshots import read_snapshot
-from askloom.sources.tables import read_table
+from askloom.sources.tables import local_table, read_table
+from askloom.sources.workspace import stage
 from tests import builders as b
 from tests import odd_rows
 from tests.comparing import tuples
@@ -57,3 +63,53 @@ def test_answers_follow_ups_and_refusals(spark, tmp_path, out):
     for sql in {row.sql_query for row in answers} - {None}:
         shared_scan = {(*row.labels, row.value) for row in stored if row.sql_query == sql}
         assert shared_scan == set(tuples(spark.sql(sql)))
+
+
+@pytest.mark.parametrize("session", ["spark", "unaided_spark"])
+def test_conditions_and_distinct_counts_need_no_query_of_their_own(request, monkeypatch, session):
+    spark = request.getfixturevalue(session)
+    table = spark.sql(
+        """VALUES ('North', 'Arc', 40, '3.5', 0.1F), ('North', 'North Star', 60, 'n/a', 0F),
+        (NULL, 'North Star', 60, '5', FLOAT('-0.0')), ('Quay', 'Searchlight', NULL, '5.0', NULL),
+        ('Quay', ' ', 9007199254740993, '-1', FLOAT('NaN')), ('', NULL, 9007199254740992, NULL, 2F)
+        AS t(ward, model, watts, height, tilt)"""
+    )
+    asked = [
+        "How many lamps?",
+        "How many Arc lamps are there?",
+        "How many Neon lamps are there?",
+        "Count Neon lamps per ward",
+        "Count lamps in North",
+        "Count lamps whose ward is quay",
+        "Average height in North with watts at most 60 per model",
+        "Count lamps with height over 3 and height under 5",
+        "Count lamps with height exactly 5",
+        "Count lamps with watts over 9007199254740992",
+        "Count lamps with tilt over 0.1",
+        "Smallest height with watts under 1",
+        "Total height with watts at least 60",
+        "Top 2 wards with watts at least 60",
+        "Count lamps by watts",
+        "Count lamps by tilt",
+        "Lamps without a model per ward",
+        "How many different models per ward?",
+        "How many different heights?",
+        "How many different tilts?",
+        "How many different wards with watts over 50?",
+        "How many different wards with watts under 1?",
+    ]
+    guide = discover_guide("a.b.lamps", table)
+    rows = [{"n": n, "question": question} for n, question in enumerate(asked)]
+    readings = read_questions(local_table(spark, rows, "n int, question string"), "n", table, guide)
+    written = stage(with_sql(without_history(readings, guide), guide), "readings")
+    statements, run = [], spark.sql
+    monkeypatch.setattr(type(spark), "sql", lambda _, sql: statements.append(sql) or run(sql))
+    results = run_readings(written, table, guide).collect()
+
+    table.createOrReplaceTempView("`a.b.lamps`")
+    for question, sql in tuples(written, "question", "sql_query"):
+        assert sql, question
+        found = [(*row.labels, row.value) for row in results if row.sql_query == sql]
+        expected = tuples(run(sql))
+        assert set(found) == set(expected) and len(found) == len(expected), question
+    assert len(set(statements)) == 0
