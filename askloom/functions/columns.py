@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,16 @@ def computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn(name, F.explode(F.array(value)))
 
 
+def let(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often and in whichever lambda it is used."""
+    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
+
+
+def constant_numbers(numbers: Iterable[int]) -> Column:
+    """At least one number as a list of bigints. ``lit`` would make an expression of each."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<bigint>")
+
+
 def compiled_apart(value: Column) -> Column:
     """The same value, in a form that takes its projection out of whole-stage code generation.
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from askloom.functions.columns import ColumnOrName, as_column
 from askloom.operators.joins import lookup
 from askloom.sizing import source_bytes
+from askloom.sources.workspace import stage
 
 _BLOCK_BITS = (14, 24)
 
@@ -57,6 +58,14 @@ def running(
     return scanned.withColumns(from_zero).drop("_position")
 
 
+def in_order(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """The rows, staged, with a bigint column that rises in any sort order, for use in ``running``.
+
+    The sort is by ranges, so no group of rows has to pass through one task.
+    """
+    return stage(df.orderBy(*order).withColumn(name, F.monotonically_increasing_id()), "sorted")
+
+
 def as_of(facts: DataFrame, versions: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add to each fact the ``value`` of the latest version with its keys, at or before its ``ts``.
 

@@ -40,6 +40,10 @@ class Folder:
         """Have the folder removed when the application ends. Only for one that this run made."""
         self._files.deleteOnExit(self._path)
 
+    def discard(self) -> None:
+        """Remove the folder now. Only for one that this run made."""
+        self._files.delete(self._path, True)
+
     def add_file(self, name: str, content: bytes) -> str:
         """Write a small new file into the folder and return its full URI."""
         path = self._files.makeQualified(self._path.suffix(f"/{name}"))

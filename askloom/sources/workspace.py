@@ -65,6 +65,25 @@ def stage_and_measure(df: DataFrame, label: str, measure: Column) -> tuple[DataF
     return staged, observation.get["measure"]
 
 
+class Relay:
+    """The working table of an iteration. Each version is removed once the next is written."""
+
+    def __init__(self, label: str, partition_by: str | None = None) -> None:
+        self._label, self._partition_by = label, partition_by
+        self._current: Folder | None = None
+
+    def advance(self, df: DataFrame) -> DataFrame:
+        """Stage the next version, which may be computed from the current one."""
+        spark = df.sparkSession
+        path = fresh_folder(spark, self._label)
+        df.write.parquet(path, partitionBy=self._partition_by, compression="zstd")
+        previous, self._current = self._current, Folder(spark, path)
+        self._current.discard_at_exit()
+        if previous:
+            previous.discard()
+        return spark.read.schema(df.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
