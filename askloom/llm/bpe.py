@@ -20,7 +20,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askloom.llm.workers import map_rows, map_texts
+from askloom.llm.workers import map_texts
+from askloom.workers import map_rows
 
 # The pieces that are encoded on their own: contractions, words, numbers, other marks and spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

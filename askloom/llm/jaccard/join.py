@@ -23,10 +23,11 @@ from askloom.llm.jaccard.shingles import (
     unpack_counts,
 )
 from askloom.llm.tables import one_row_per_id
-from askloom.llm.workers import map_groups, text_bytes
+from askloom.llm.workers import text_bytes
 from askloom.operators.graphs import connected_components
 from askloom.operators.joins import join_few, lookup
 from askloom.sources.workspace import stage, stage_and_measure
+from askloom.workers import map_groups
 
 _MAX_GROUPS = 2**14
 _LINKS = "doc_id bigint, other_id bigint, intersection_size bigint, union_size bigint"

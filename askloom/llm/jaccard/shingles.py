@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from askloom.llm.word_stems import sorted_distinct
-from askloom.llm.workers import map_groups, map_rows, map_texts, texts_of
+from askloom.llm.workers import map_texts, texts_of
+from askloom.workers import map_groups, map_rows
 
 GROUPS = 256
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from askloom.llm.tables import one_row_per_id
 from askloom.llm.word_tokens import WordTokenizer, load_word_tokenizer
-from askloom.llm.workers import map_groups, text_bytes
+from askloom.llm.workers import text_bytes
+from askloom.workers import map_groups
 
 DOCUMENTS_PER_BLOCK = 2048
 BYTES_PER_RUN = 2**24

@@ -16,12 +16,17 @@ from askloom.llm.exact_dedup import DigestIndex
 from askloom.llm.jaccard.join import JaccardJoin
 from askloom.llm.jaccard.shingles import Similarity
 from askloom.llm.licenses import CORE_NOTICES, scan_licenses
+from askloom.llm.merkle import fingerprint_documents
 from askloom.llm.quality import score_quality
 from askloom.llm.secret_scan import KINDS, scan_secrets
 from askloom.llm.tables import read_corpus_table
 from askloom.llm.top_k import top_k_search
 from askloom.llm.training import predictions, training_labels
+from askloom.llm.trie.nodes import conversation_trie
+from askloom.llm.trie.turns import TurnStore
+from askloom.llm.vector_codes.quantizer import MAX_ERROR, compress_vectors
 from askloom.llm.warc import PAGE_URN, header_field, response_records
+from askloom.operators.joins import lookup
 from askloom.sources.workspace import fresh_folder
 
 
@@ -135,3 +140,29 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups that documents form when they share 85% of their four-word shingles."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return JaccardJoin(docs, Similarity(width=4, threshold=Fraction(85, 100))).groups()
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's Merkle tree, whose root tests equality and whose branches locate edits."""
+    return fingerprint_documents(read_corpus_table(spark, data_dir, "documents"))
+
+
+def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trie of all conversations, with the words that caching their prefixes would save."""
+    return conversation_trie(TurnStore(read_corpus_table(spark, data_dir, "conversations")))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as a code of eight bytes, with its error and that of its whole label."""
+    compression = compress_vectors(read_corpus_table(spark, data_dir, "embeddings"), keep=["label"])
+    total = F.least(F.sum(F.col("error").cast("decimal(28, 0)")), F.lit(MAX_ERROR))
+    labels = compression.codes.groupBy("label").agg(
+        total.cast("bigint").alias("label_error"), F.count("*").alias("members")
+    )
+    return lookup(compression.codes, labels, ["label"], null_safe=True, counts="members").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(compression.digest()).alias("codebooks_sha256"),
+    )

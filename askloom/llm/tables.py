@@ -15,7 +15,8 @@ CORPUS_TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality bigint, toxic bigint",
     "pages": "page_id bigint, url string, html string",
-    "embeddings": "vec_id bigint, embedding array<double>",
+    "embeddings": "vec_id bigint, embedding array<double>, label bigint",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
 _LAYOUT = re.compile(r"buckets-(\d+)")

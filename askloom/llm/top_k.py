@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from askloom.llm.tables import one_row_per_id
-from askloom.llm.workers import prepare_workers
 from askloom.sizing import spread
 from askloom.sources.workspace import stage
+from askloom.workers import prepare_workers
 
 ROWS_PER_SHARD = 16_384
 QUERIES_PER_BLOCK = 2_048

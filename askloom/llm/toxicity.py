@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from askloom.llm.identities import IDENTITY_GROUPS, IdentitySwaps
 from askloom.llm.training import MAX_TRAINING_ROWS, labelled_sample
 from askloom.llm.word_stems import Vocabulary, document_counts
-from askloom.llm.workers import map_rows, map_texts, prepare_workers, text_bytes, texts_of
+from askloom.llm.workers import map_texts, text_bytes, texts_of
 from askloom.sources.workspace import stage_and_measure
+from askloom.workers import map_rows, prepare_workers
 
 THRESHOLD = 0.7
 MAX_FEATURES = 50_000

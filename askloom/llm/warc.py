@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askloom.functions.columns import ColumnOrName
-from askloom.llm.workers import map_rows, text_bytes
+from askloom.llm.workers import text_bytes
+from askloom.workers import map_rows
 
 PAGE_URN = "urn:askloom:page:"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"

@@ -1,42 +1,16 @@
-"""Running this package's Python code inside Spark tasks, on bounded Arrow batches."""
+"""Handing the texts of documents to Python code inside Spark tasks."""
 
 from __future__ import annotations
 
-import io
-import itertools
-import threading
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from operator import itemgetter
-from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BinaryType, StructType
+from pyspark.sql.types import StructType
 
 from askloom.sizing import leaves_cores_idle
-from askloom.sources.folders import Folder
-from askloom.sources.workspace import fresh_folder
-
-BATCH_BYTES = 2**20
-
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_ROWS_PER_RESULT_BATCH = 512
-_PACKAGE = Path(__file__).resolve().parents[1]
-_PACKAGE_ARCHIVE = "askloom-workers.zip"
-_SENDING = threading.Lock()
-
-
-def prepare_workers(spark: SparkSession) -> None:
-    """Send the library to the executors once, and bound Arrow batches unless the session does."""
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
-    with _SENDING:
-        if not any(path.endswith(_PACKAGE_ARCHIVE) for path in spark.sparkContext.listFiles):
-            folder = Folder(spark, fresh_folder(spark, "code"))
-            spark.sparkContext.addPyFile(folder.add_file(_PACKAGE_ARCHIVE, _zipped_package()))
+from askloom.workers import as_batch, prepare_workers
 
 
 def text_bytes(column: str = "text") -> Column:
@@ -66,71 +40,7 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             *kept, text = batch.columns
-            described = _as_batch(list(describe(text.to_pylist())), added)
+            described = as_batch(list(describe(text.to_pylist())), added)
             yield pa.record_batch([*kept, *described.columns], names=result.names)
 
     return texts.mapInArrow(run, result)
-
-
-def map_rows(
-    df: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
-) -> DataFrame:
-    """Stream the rows of each partition, as tuples, through a function."""
-    prepare_workers(df.sparkSession)
-    result = StructType.fromDDL(schema)
-    wide = [place for place, field in enumerate(result) if field.dataType == BinaryType()]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for chunk in _bounded_chunks(transform(rows), wide):
-            yield _as_batch(chunk, result)
-
-    return df.mapInArrow(run, result)
-
-
-def map_groups(
-    df: DataFrame,
-    transform: Callable[[int, Iterator[tuple]], Iterable[tuple]],
-    schema: str,
-    order: Sequence[str] = (),
-) -> DataFrame:
-    """Stream each group through a function of its key and its rows without the key.
-
-    The key is the first column, an integer; consecutive keys go to different tasks. Unlike with
-    ``applyInArrow``, many small groups share one Arrow batch and a large one is never held whole.
-    """
-    key = df.columns[0]
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = df.repartitionById(tasks, F.pmod(key, F.lit(tasks)).cast("int"))
-
-    def run(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for value, group in itertools.groupby(rows, itemgetter(0)):
-            yield from transform(value, (row[1:] for row in group))
-
-    return map_rows(dealt.sortWithinPartitions(key, *order), run, schema)
-
-
-def _zipped_package() -> bytes:
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for source in sorted(_PACKAGE.rglob("*.py")):
-            archive.write(source, source.relative_to(_PACKAGE.parent))
-    return content.getvalue()
-
-
-def _bounded_chunks(rows: Iterable[tuple], wide: Sequence[int]) -> Iterator[list[tuple]]:
-    """Lists of rows, bounded in their number and in the bytes of the columns at ``wide``."""
-    chunk, size = [], 0
-    for row in rows:
-        chunk.append(row)
-        for place in wide:
-            size += len(row[place] or b"")
-        if size >= BATCH_BYTES or len(chunk) == _ROWS_PER_RESULT_BATCH:
-            yield chunk
-            chunk, size = [], 0
-    if chunk:
-        yield chunk
-
-
-def _as_batch(rows: Sequence[tuple], schema: StructType) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(to_arrow_schema(schema))))

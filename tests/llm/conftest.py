@@ -18,7 +18,8 @@ def odd_corpus(spark, tmp_path_factory):
         documents=list(enumerate(ODD_TEXTS)),
         labels=[(0, 0, 1), (1, None, None), (3, 1, 0), (5, 1, 1), (9, 1, 0), (404, 0, 1)],
         pages=[(page_id, None, html) for page_id, html in enumerate(htmls)],
-        embeddings=list(enumerate(vectors)),
+        embeddings=[(n, vector, n % 5 or None) for n, vector in enumerate(vectors)],
+        conversations=[(n % 3, n // 6 or None, None, text) for n, text in enumerate(ODD_TEXTS * 2)],
     )
 
 
