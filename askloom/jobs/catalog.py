@@ -2,14 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from askloom.operators import catalog
+from askloom.operators.joins import lookup
+from askloom.sources.segments import Contents, Segment, SegmentStore
 from askloom.sources.snapshots import write_outputs, write_snapshot
+from askloom.sources.workspace import run_together, stage, stage_and_measure
 
 
 def publish_agents(agents: DataFrame, changes: DataFrame, output_dir: str) -> DataFrame:
-    """Write and return the ``agents`` after create-or-update, and set ``invalid_changes`` aside."""
+    """Apply create-or-update calls to the ``catalog`` and return it; set ``invalid_changes`` aside.
+
+    The first run starts from ``agents``. From then on the catalog in the output is the record, and a
+    run writes only the agents that it changes. A change that is no newer than an agent's last one
+    has no effect. The ``action`` tells what has become of an agent since the start.
+    """
+    spark = changes.sparkSession
+    store = SegmentStore(spark, f"{output_dir}/catalog")
+
+    def publish() -> None:
+        if not store.segments:
+            first = catalog.upsert_agents(agents, changes)
+            store.append(Contents({"agents": first}), mergeable=False)
+            return
+        changed, count = stage_and_measure(_changed_agents(store, changes), "agents", F.count("*"))
+        if count:
+            store.append(Contents({"agents": changed}))
+            store.merge(lambda segments: Contents({"agents": _latest_agents(store, segments)}))
+
+    invalid = catalog.invalid_changes(changes)
+    run_together(spark, publish, lambda: write_snapshot(invalid, f"{output_dir}/invalid_changes"))
+    return _latest_agents(store, store.segments)
+
+
+def compact_catalog(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Rewrite a published catalog as one segment, which makes it cheaper to read, and return it."""
+    store = SegmentStore(spark, f"{output_dir}/catalog")
+    store.merge(lambda segments: Contents({"agents": _latest_agents(store, segments)}), whole=True)
+    return _latest_agents(store, store.segments)
+
+
+def replace_agents(agents: DataFrame, changes: DataFrame, output_dir: str) -> DataFrame:
+    """Write and return all ``agents`` after create-or-update, and set ``invalid_changes`` aside."""
     return _write_catalog(catalog.upsert_agents(agents, changes), changes, output_dir)
 
 
@@ -28,3 +66,29 @@ def ensure_conversations(bindings: DataFrame, requests: DataFrame, output_dir: s
 def _write_catalog(agents: DataFrame, changes: DataFrame, output_dir: str) -> DataFrame:
     invalid = catalog.invalid_changes(changes)
     return write_outputs(output_dir, agents=agents, invalid_changes=invalid)["agents"]
+
+
+def _changed_agents(store: SegmentStore, changes: DataFrame) -> DataFrame:
+    folded = stage(catalog.fold_changes(changes), "changes")
+    named = lookup(store.read("agents"), folded.select("name"), ["name"], "left_semi")
+    current = stage(_latest_versions(named), "current_agents")
+    before = current.selectExpr("name", "last_change_id AS applied", "action AS earlier_action")
+    applied = catalog.apply_changes(current, folded, keep_unchanged=False)
+    newer = applied.join(before, "name", "left").where("(last_change_id <= applied) IS NOT TRUE")
+    action = F.expr("IF(earlier_action = 'created', earlier_action, action)")
+    return newer.withColumn("action", action).select(applied.columns)
+
+
+def _latest_agents(store: SegmentStore, segments: Sequence[Segment]) -> DataFrame:
+    """The oldest segment may be the whole catalog, so it is only filtered and never regrouped."""
+    oldest = store.read("agents", segments[:1]).drop("segment")
+    if len(segments) == 1:
+        return oldest
+    later = store.read("agents", segments[1:])
+    unchanged = lookup(oldest, later.select("name"), ["name"], "left_anti")
+    return unchanged.unionByName(_latest_versions(later))
+
+
+def _latest_versions(agents: DataFrame) -> DataFrame:
+    row = F.struct(*agents.drop("segment").columns)
+    return agents.groupBy("name").agg(F.max_by(row, "segment").alias("row")).select("row.*")

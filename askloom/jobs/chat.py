@@ -13,7 +13,7 @@ from askloom.functions import messages as msg
 from askloom.functions.columns import item_count
 from askloom.functions.json_text import with_json
 from askloom.functions.text import preview_text
-from askloom.jobs.catalog import publish_agents
+from askloom.jobs.catalog import replace_agents
 from askloom.jobs.transcripts import checked_form, message_log
 from askloom.operators import activity
 from askloom.operators.catalog import BINDING_COLUMNS, insert_missing
@@ -73,7 +73,7 @@ def process_agent_chats(
         AND service IS NULL AND inline_context IS NULL AND conv_id IS NULL"""
     )
     replies = _reply_log(stateless, messages, form)
-    published = publish_agents(agents, changes, output_dir).select(
+    published = replace_agents(agents, changes, output_dir).select(
         F.col("name").alias("agent"),
         item_count("published_context.example_queries").alias("query_count"),
     )
@@ -113,7 +113,7 @@ def process_stateful_chats(
     history = message_log(held, form)
     wanted = in_use.selectExpr("conv_id", "array_compact(array(agent)) AS agents", "created_at")
     bound = insert_missing(bindings.select(*BINDING_COLUMNS), wanted, "conv_id")
-    published = publish_agents(agents, changes, output_dir)
+    published = replace_agents(agents, changes, output_dir)
     conversations = bound.join(in_use.select("conv_id", "requests"), "conv_id").selectExpr(
         "conv_id", "created", "get(agents, 0) AS agent", "requests"
     )

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askloom.functions import messages as msg
 from askloom.operators.decoding import describe_messages
-from askloom.operators.history import append_transcript, continue_transcripts
-from askloom.operators.joins import drop_copies
+from askloom.operators.history import continue_transcripts
+from askloom.operators.joins import drop_copies, lookup
 from askloom.operators.ordered import running
 from askloom.schemas import MESSAGE_KEY
 from askloom.sources.message_lines import parse_message_lines
+from askloom.sources.segments import Contents, SegmentStore
 from askloom.sources.snapshots import Output, write_outputs, write_snapshot
-from askloom.sources.workspace import stage
+from askloom.sources.workspace import stage, stage_and_measure
 
 FORMS = ("parsed", "verbatim")
 
@@ -55,18 +58,47 @@ def ingest_lines(lines: DataFrame, output_dir: str) -> dict[str, DataFrame]:
     return write_outputs(output_dir, messages=ordered.drop("block"), quarantine=quarantine)
 
 
-def append_lines(
-    stored: DataFrame, lines: DataFrame, output_dir: str, only_new: bool = False
-) -> DataFrame:
-    """Write and return ``transcripts`` extended by the usable lines; the rest go to ``quarantine``.
+def append_lines(stored: DataFrame, lines: DataFrame, output_dir: str) -> DataFrame:
+    """Append the usable lines to the ``transcripts`` and return all; the rest go to ``quarantine``.
 
-    Running again, on the same input or on the job's own output, appends no line twice. With
-    ``only_new``, the stored messages are left out, for a log that is too large to write again.
+    The first run takes in the ``stored`` messages, once. From then on the transcripts in the output
+    are the record, and a run writes only its own lines. It reads where their conversations end, and
+    the line ids of the segments whose range they touch, so that no line is ever appended twice.
     """
+    store = SegmentStore(lines.sparkSession, f"{output_dir}/transcripts")
+    if not store.segments:
+        history = drop_copies(stored, *MESSAGE_KEY)
+        if "line_id" not in history.columns:
+            history = history.withColumn("line_id", F.lit(None).cast("bigint"))
+        store.append(_transcript_segment(history), mergeable=False)
     received, quarantine = _sort_lines(lines)
-    extend = continue_transcripts if only_new else append_transcript
-    transcripts = extend(stored, received, "line_id")
-    return write_outputs(output_dir, transcripts=transcripts, quarantine=quarantine)["transcripts"]
+    write_snapshot(quarantine, f"{output_dir}/quarantine")
+    if span := _line_span(received):
+        touched = [segment for segment in store.segments if _overlap(segment.facts["lines"], span)]
+        new = received.join(store.read("messages", touched).select("line_id"), "line_id", "left_anti")
+        ends = lookup(store.read("ends"), received.select("conv_id").distinct(), ["conv_id"], "inner")
+        continued = continue_transcripts(ends, new, "line_id")
+        appended, count = stage_and_measure(continued, "appended", F.count("*"))
+        if count:
+            store.append(_transcript_segment(appended))
+            store.merge(lambda segments: _transcript_segment(store.read("messages", segments)))
+    return store.read("messages").drop("segment")
+
+
+def _transcript_segment(messages: DataFrame) -> Contents:
+    ends = messages.groupBy("conv_id").agg(F.max("seq").alias("seq"))
+    tables = {"messages": messages.drop("segment"), "ends": ends}
+    return Contents(tables, {"lines": _line_span(messages)})
+
+
+def _line_span(messages: DataFrame) -> list[int]:
+    """The lowest and the highest line id, or nothing."""
+    span = messages.where("line_id IS NOT NULL").agg(F.min("line_id"), F.max("line_id")).first()
+    return [line_id for line_id in span if line_id is not None]
+
+
+def _overlap(one: Sequence[int], other: Sequence[int]) -> bool:
+    return bool(one) and one[0] <= other[1] and other[0] <= one[1]
 
 
 def _sort_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

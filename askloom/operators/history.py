@@ -112,11 +112,9 @@ def compact_history(messages: DataFrame, last_turns: int | None = None) -> DataF
 def continue_transcripts(stored: DataFrame, received: DataFrame, order: str) -> DataFrame:
     """Give received messages the seq values that follow their conversation's stored ones.
 
-    ``order`` is a whole-number column that is unique among the received messages. If the stored
-    messages have it too, those received before are skipped.
+    ``order`` is a whole-number column that is unique among the received messages. Of the stored
+    ones, the last ``seq`` of each ``conv_id`` is enough.
     """
-    if order in stored.columns:
-        received = received.join(stored.select(order).dropna().distinct(), order, "left_anti")
     ends = stored.groupBy("conv_id").agg(F.max("seq").alias("last_seq"))
     counted = running(received, ["conv_id"], order, totals={"arrival_no": F.lit(1)})
     placed = lookup(counted.drop("block"), ends, ["conv_id"])
@@ -124,15 +122,6 @@ def continue_transcripts(stored: DataFrame, received: DataFrame, order: str) ->
     return placed.withColumn("seq", seq).drop("last_seq", "arrival_no")
 
 
-def append_transcript(stored: DataFrame, received: DataFrame, order: str) -> DataFrame:
-    """The distinct stored messages, followed in each conversation by the received ones.
-
-    The ``order`` column stays on the appended rows, so appending them again changes nothing.
-    """
-    appended = continue_transcripts(stored, received, order)
-    return stored.dropDuplicates(MESSAGE_KEY).unionByName(appended, allowMissingColumns=True)
-
-
 def history_carry_check(messages: DataFrame) -> DataFrame:
     """Whether each follow-up's SQL quotes a value that only the previous turn's results supplied.
 

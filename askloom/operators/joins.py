@@ -89,22 +89,22 @@ def join_few(rows: DataFrame, few: DataFrame, key: str, how: str) -> DataFrame:
     return rows.join(F.broadcast(few) if count <= MAX_BROADCAST_ROWS else few, key, how)
 
 
-def drop_copies(log: DataFrame, key: str) -> DataFrame:
+def drop_copies(log: DataFrame, *keys: str) -> DataFrame:
     """One row per key of a log with wide rows, in which rows with equal keys are copies.
 
     The repeated keys are found first. Up to ``MAX_BROADCAST_ROWS`` of them, only their rows move.
     """
     if _reads_little(log):
-        return log.dropDuplicates([key])
-    counts = log.groupBy(F.xxhash64(key).alias("_key_hash")).count()
+        return log.dropDuplicates(list(keys))
+    counts = log.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
     repeated, count = stage_and_measure(counts.where("count > 1"), "repeated", F.count("*"))
     if count > MAX_BROADCAST_ROWS:
-        return log.dropDuplicates([key])
+        return log.dropDuplicates(list(keys))
     single, copied = (
-        log.join(F.broadcast(repeated), F.xxhash64(key) == F.col("_key_hash"), how)
+        log.join(F.broadcast(repeated), F.xxhash64(*keys) == F.col("_key_hash"), how)
         for how in ("left_anti", "left_semi")
     )
-    return single.unionByName(copied.dropDuplicates([key]))
+    return single.unionByName(copied.dropDuplicates(list(keys)))
 
 
 def _join(

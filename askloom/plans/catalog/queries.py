@@ -16,7 +16,10 @@ from askloom.sources.workspace import fresh_folder
 
 
 def publish_agents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the create-or-update calls to the catalog, and list the resulting agents."""
+    """Apply the create-or-update calls to the catalog, and list the resulting agents.
+
+    Given the same ``output_dir`` again, it writes only the agents that change.
+    """
     agents, changes = read_tables(spark, data_dir, "agents", "agent_changes")
     output_dir = output_dir or fresh_folder(spark, "published")
     return catalog_jobs.publish_agents(agents, changes, output_dir).select(

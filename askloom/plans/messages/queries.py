@@ -33,12 +33,15 @@ def ingest_message_lines(
 
 
 def append_transcripts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, only_new: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Extend the stored transcripts with newly received lines, and list the messages written."""
+    """Extend the stored transcripts with newly received lines, and list all their messages.
+
+    Given the same ``output_dir`` again, it writes only the lines that are new.
+    """
     stored, lines = read_tables(spark, data_dir, "chat_messages", "message_lines")
     output_dir = output_dir or fresh_folder(spark, "appended")
-    extended = transcripts.append_lines(stored, lines, output_dir, only_new)
+    extended = transcripts.append_lines(stored, lines, output_dir)
     return extended.select("conv_id", "seq", "line_id", "request_id", msg.kind().alias("kind"))
 
 

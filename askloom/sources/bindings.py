@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import os
+import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType
@@ -19,6 +21,18 @@ def split_table_name(name: str) -> list[str]:
     return pieces
 
 
+def row_noun(name: str) -> str:
+    """What one row of a table is called: the last piece of its name, in the singular."""
+    plural = split_table_name(name)[-1].lower()
+    return re.sub("(?<=ss|ch|sh)es$|(?<![su])s$", "", re.sub("ies$", "y", plural))
+
+
+def bare_names(columns: Sequence[str]) -> dict[str, str]:
+    """Each column's name in lower case, without a prefix such as ``o_`` that all of them share."""
+    prefix = "".join(os.path.commonprefix(list(columns)).rpartition("_")[:2])
+    return {column: column.removeprefix(prefix).lower() for column in columns}
+
+
 def scan_table(spark: SparkSession, name: str, bindings: Bindings) -> DataFrame:
     """The rows bound to a dotted name, with the schema found in the source."""
     split_table_name(name)
@@ -28,6 +42,13 @@ def scan_table(spark: SparkSession, name: str, bindings: Bindings) -> DataFrame:
     return spark.read.parquet(source) if isinstance(source, str) else source
 
 
+def open_tables(spark: SparkSession, bindings: Bindings) -> dict[str, DataFrame]:
+    """The bindings with each path opened, so that later steps need not list its files again."""
+    if not bindings:
+        raise ValueError("No table is bound")
+    return {name: scan_table(spark, name, bindings) for name in bindings}
+
+
 def wire_type(data_type: DataType) -> str:
     """The name under which results report a column type."""
     if isinstance(data_type, IntegralType):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -18,6 +19,10 @@ class Folder:
         """Whether anything is at the path."""
         return self._files.exists(self._path)
 
+    def has(self, name: str) -> bool:
+        """Whether the folder has an entry of that name."""
+        return self._files.exists(self._path.suffix(f"/{name}"))
+
     def names(self) -> list[str]:
         """The names of the entries; none if the folder does not exist."""
         if not self.exists():
@@ -30,7 +35,7 @@ class Folder:
 
     def is_committed(self) -> bool:
         """Whether a Spark write into this folder ran to its end."""
-        return self._files.exists(self._path.suffix("/_SUCCESS"))
+        return self.has("_SUCCESS")
 
     def create(self) -> None:
         """Make the folder if it is missing."""
@@ -43,6 +48,7 @@ class Folder:
     def discard(self) -> None:
         """Remove the folder now. Only for one that this run made."""
         self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
 
     def add_file(self, name: str, content: bytes) -> str:
         """Write a small new file into the folder and return its full URI."""
@@ -50,3 +56,16 @@ class Folder:
         with closing(self._files.create(path, False)) as stream:
             stream.write(content)
         return path.toUri().toString()
+
+    def publish_file(self, name: str, content: bytes) -> None:
+        """Add a small file that readers see whole or not at all. Its name must still be free."""
+        draft = f".{uuid.uuid4().hex}"
+        self.add_file(draft, content)
+        paths = (self._path.suffix(f"/{entry}") for entry in (draft, name))
+        if self.has(name) or not self._files.rename(*paths):
+            raise FileExistsError(f"Another job has written {name} in {self._path.toString()}")
+
+    def read_file(self, name: str) -> bytes:
+        """The content of a small file in the folder."""
+        with closing(self._files.open(self._path.suffix(f"/{name}"))) as stream:
+            return bytes(stream.readAllBytes())

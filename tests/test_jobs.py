@@ -111,9 +111,6 @@ def test_appending_to_the_jobs_own_output_adds_only_new_lines(spark, odd_dir, ou
     assert extended.pop(("brand-new", 3)).user_message.text == "Late?"
     assert extended == by_key(first)
 
-    increment = transcripts.append_lines(first, lines.union(late), out, only_new=True)
-    assert tuples(increment, "conv_id", "seq", "line_id") == [("brand-new", 3, 1)]
-
 
 def test_publishing_twice_gives_the_same_catalog(spark, odd_dir, out):
     agents, changes = read_tables(spark, odd_dir, "agents", "agent_changes")
