@@ -10,6 +10,7 @@ from askloom.operators.activity import state_facts
 from askloom.operators.decoding import decode_replies
 from askloom.schemas import MESSAGE_KEY
 from askloom.streaming.batches import latest_by
+from askloom.streaming.first_seen import append_first_seen
 from askloom.streaming.sinks import LiveTable, append_rows, keep_table
 
 # A block of a conversation spans 128 values of seq, and has two words of bits for each count.
@@ -47,14 +48,20 @@ def stream_conversation_state(
 
 
 def stream_distinct_jobs(
-    messages: DataFrame, output_dir: str, interval: str | None = None
+    messages: DataFrame, output_dir: str, interval: str | None = None, recent: str = "10 minutes"
 ) -> LiveTable:
-    """Append each warehouse job of a conversation when it is first seen."""
+    """Append each warehouse job of a conversation when it is first seen.
+
+    Most repeats follow at once, and the state stops those: it holds the jobs that arrived in the
+    ``recent`` past, whatever their own time. A later repeat is found in the output.
+    """
+    key = ["conv_id", "job_id"]
     mentions = messages.where(msg.is_job()).select(
         "conv_id", *(f"{msg.JOB}.{field}" for field in ("job_id", "project_id", "location")), "seq"
     )
-    jobs = mentions.where("job_id != ''").dropDuplicates(["conv_id", "job_id"])
-    return append_rows(jobs, output_dir, interval)
+    arrivals = mentions.where("job_id != ''").withColumn("arrived", F.current_timestamp())
+    jobs = arrivals.withWatermark("arrived", recent).dropDuplicatesWithinWatermark(key)
+    return append_first_seen(jobs.drop("arrived"), key, output_dir, interval)
 
 
 def _whole_conversations(blocks: DataFrame) -> DataFrame:

@@ -2,17 +2,83 @@
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterable, Iterator
 from datetime import timedelta
+from functools import partial, reduce
+from typing import NamedTuple
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from askloom.sources.responses import read_envelopes
-from askloom.streaming import batches, sinks
+from askloom.streaming import sinks
+from askloom.streaming.batches import latest_by
+from askloom.streaming.first_seen import append_first_seen
+from askloom.workers import map_rows
 
 TASK_TIMEOUT = timedelta(hours=1)
 
 _PIECE = ("task_id", "response_id")
+_ENVELOPES_COMBINED = 2**16
+_PROGRESS = """last_micros bigint, is_final boolean,
+    micros bigint, response_id string, envelope_no bigint, state string"""
+_EVENT = "task_id string, event string, state string, last_micros bigint"
+
+
+class _Progress(NamedTuple):
+    """When a task was last heard of, and the envelope that tells its state. Its size is fixed."""
+
+    last_micros: int
+    is_final: bool
+    micros: int
+    response_id: str
+    envelope_no: int
+    state: str | None
+
+    def merged(self, other: _Progress) -> _Progress:
+        """The first final envelope counts, or else the last with a state. Copies change nothing."""
+        both = sorted((self, other), key=lambda progress: progress[2:5])
+        finals = [progress for progress in both if progress.is_final]
+        stated = [progress for progress in both if progress.state is not None] or both
+        telling = finals[0] if finals else stated[-1]
+        return telling._replace(last_micros=max(self.last_micros, other.last_micros))
+
+
+def stream_task_events(
+    responses: DataFrame,
+    output_dir: str,
+    interval: str | None = None,
+    timeout: timedelta = TASK_TIMEOUT,
+) -> sinks.LiveTable:
+    """Append one ``event`` for each task, with its ``state`` and when it was ``last_seen``.
+
+    The event is ``final`` as soon as a final status arrives, or ``timeout`` once the log has moved on
+    by ``timeout`` without a word of the task. Only open tasks have state and a timer. Whatever comes
+    for a task after its event, however late, adds no second one.
+    """
+    timed = responses.withWatermark("ingest_ts", "0 seconds")
+    envelopes = _task_envelopes(timed).selectExpr(
+        "task_id",
+        "unix_micros(ingest_ts) AS last_micros",
+        "is_final",
+        "unix_micros(ingest_ts) AS micros",
+        *("response_id", "envelope_no", "state"),
+    )
+    # The watermark only drives the timers. Spark tests this column for lateness, and null is never late.
+    clock = F.lit(None).cast("timestamp").alias("clock", metadata=timed.schema["ingest_ts"].metadata)
+    combined = map_rows(envelopes, _combined, f"task_id string, {_PROGRESS}").select("*", clock)
+    events = combined.groupBy("task_id").applyInPandasWithState(
+        partial(_follow, timeout // timedelta(milliseconds=1)),
+        _EVENT,
+        _PROGRESS,
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
+    )
+    events = events.withColumn("last_seen", F.timestamp_micros("last_micros")).drop("last_micros")
+    return append_first_seen(events, ["task_id"], output_dir, interval)
 
 
 def stream_task_status(
@@ -21,38 +87,57 @@ def stream_task_status(
     interval: str | None = None,
     timeout: timedelta = TASK_TIMEOUT,
 ) -> sinks.LiveTable:
-    """Keep each task's status up to date as its envelopes arrive, maybe in several responses.
+    """Keep each task's exact status up to date, and append its one event to ``events``.
 
     A task is ``finished`` from its first final status on, and keeps that state. Until then it has
-    the last state reported, and it is ``incomplete`` once the log has moved on by ``timeout`` since
-    it was last heard of.
-
-    The stream has no state. It stores what each response says of a task, which a copy merely
-    replaces. Only the pieces that are neither final nor overdue are handed from batch to batch.
+    the last state reported, and it is ``incomplete`` once it has timed out. The table stores what
+    each response says of a task, which a copy merely replaces, so it still takes in what arrives
+    after the event.
     """
-    spark, waiting_path = responses.sparkSession, f"{output_dir}/waiting"
+    events = stream_task_events(responses, f"{output_dir}/events", interval, timeout)
+    envelopes = _task_envelopes(responses)
+    pieces = sinks.keep_table(envelopes, latest_by(*_PIECE), output_dir, interval, finish=_pieces)
+
+    def read() -> DataFrame:
+        timed_out = events.read().where("event = 'timeout'").select("task_id", "event")
+        tasks = _tasks(pieces.read()).join(timed_out, "task_id", "left")
+        return tasks.withColumn("incomplete", F.expr("NOT finished AND event IS NOT NULL"))
+
+    return sinks.LiveTable([*events.queries, *pieces.queries], lambda: read().drop("event"))
+
+
+def _task_envelopes(responses: DataFrame) -> DataFrame:
     envelopes = read_envelopes(responses).where("task_id != ''")
-    envelopes = envelopes.select(*_PIECE, "ingest_ts", "envelope_no", "kind", "state", "is_final")
-    schema = _judged(_pieces(spark.createDataFrame([], envelopes.schema)), timeout).schema
-    table = batches.BatchedTable(spark, output_dir, schema, batches.latest_by(*_PIECE))
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        pieces = _pieces(batch).withColumn("batch", F.lit(batch_id))
-        if batch_id > 0:
-            waiting = batches.read_batches(spark, waiting_path, schema, [batch_id - 1])
-            earlier = waiting.select(pieces.columns).join(pieces, list(_PIECE), "left_anti")
-            pieces = pieces.unionByName(earlier)
-        try:
-            judged = _judged(pieces.persist(), timeout)
-            table.update(judged.where(f"overdue OR batch = {batch_id}").drop("batch"), batch_id)
-            # The newest piece stays too, since it tells the next batch how far the log has come.
-            still_open = judged.where("is_newest OR NOT overdue AND first_final IS NULL")
-            batches.write_batch(still_open.drop("batch"), waiting_path, batch_id)
-        finally:
-            pieces.unpersist()
-
-    query = sinks.for_each_batch(envelopes, update, output_dir, interval)
-    return sinks.LiveTable([query], lambda: _tasks(table.read()))
+    return envelopes.select(*_PIECE, "ingest_ts", "envelope_no", "kind", "state", "is_final")
+
+
+def _combined(envelopes: Iterator[tuple]) -> Iterator[tuple]:
+    """Merge the envelopes of each task before the shuffle, so that a busy one sends few rows."""
+    for chunk in itertools.batched(envelopes, _ENVELOPES_COMBINED):
+        tasks: dict[str, _Progress] = {}
+        for task_id, *fields in chunk:
+            progress = _Progress(*fields)
+            tasks[task_id] = tasks.get(task_id, progress).merged(progress)
+        yield from ((task_id, *progress) for task_id, progress in tasks.items())
+
+
+def _follow(
+    timeout_ms: int, key: tuple, frames: Iterable[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    columns = (frame[list(_Progress._fields)].astype(object) for frame in frames)
+    arrived = (row for part in columns for row in part.where(part.notna(), None).values.tolist())
+    known = itertools.chain([state.get] if state.exists else [], () if state.hasTimedOut else arrived)
+    progress = reduce(_Progress.merged, map(_Progress._make, known))
+    if progress.is_final or state.hasTimedOut:
+        state.remove()
+        event = "final" if progress.is_final else "timeout"
+        told = {"state": progress.state, "last_micros": progress.last_micros}
+        yield pd.DataFrame([{"task_id": key[0], "event": event, **told}])
+    else:
+        state.update(tuple(progress))
+        # A task that arrives late gets its full time from where the log stands.
+        now = max(progress.last_micros // 1000, state.getCurrentWatermarkMs())
+        state.setTimeoutTimestamp(now + timeout_ms)
 
 
 def _pieces(envelopes: DataFrame) -> DataFrame:
@@ -66,13 +151,6 @@ def _pieces(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def _judged(pieces: DataFrame, timeout: timedelta) -> DataFrame:
-    newest = pieces.select(F.max("ingest_ts")).scalar()
-    silence = F.unix_micros(newest) - F.unix_micros("ingest_ts")
-    limit = timeout // timedelta(microseconds=1)
-    return pieces.withColumns({"overdue": silence >= limit, "is_newest": silence == 0})
-
-
 def _tasks(pieces: DataFrame) -> DataFrame:
     return pieces.groupBy("task_id").agg(
         F.expr("count(first_final) > 0 AS finished"),
@@ -81,5 +159,4 @@ def _tasks(pieces: DataFrame) -> DataFrame:
         F.sum("artifacts").alias("artifacts"),
         F.min("ingest_ts").alias("first_seen"),
         F.max("ingest_ts").alias("last_seen"),
-        F.expr("count(first_final) = 0 AND bool_and(overdue) AS incomplete"),
     )

@@ -18,6 +18,7 @@ from askloom.plans.streams import queries
 from askloom.sources.snapshots import read_snapshot
 from askloom.sources.tables import stream_table
 from askloom.streaming import batches, messages, tasks
+from askloom.streaming.first_seen import SeenRows
 from tests import builders as b
 from tests import odd_rows
 from tests.comparing import assert_same_rows, connect, tuples
@@ -128,6 +129,54 @@ def test_a_silent_task_is_incomplete_while_the_stream_runs(spark, tmp_path, out)
     assert incomplete_after(b.response("r4", 300, [b.status("slow", final=True)])) == []
 
 
+def test_each_task_has_one_event_over_restarts_and_late_rows(spark, tmp_path, out):
+    def events_after(*responses):
+        data_dir = b.write_tables(tmp_path, a2a_responses=responses)
+        log = stream_table(spark, data_dir, "a2a_responses")
+        live = tasks.stream_task_events(log, out, timeout=timedelta(seconds=100))
+        return tuples(live.drain(), "task_id", "event", "state")
+
+    finals = (b.status("done", state=state, final=True) for state in ("COMPLETED", "FAILED"))
+    log = [b.response("r1", 1, [b.task("slow")]), b.response("r2", 50, [b.task("done"), *finals])]
+    first = [("done", "final", "COMPLETED")]
+    assert events_after(*log, *log) == first
+    second = [*first, ("slow", "timeout", "WORKING")]
+    assert events_after(b.response("r3", 500, [b.artifact("mute", "a")])) == second
+
+    late = b.response("r0", -9000, [b.status("late", state="COMPLETED", final=True)])
+    ending = b.response("r4", 2000, [b.status("slow", state="COMPLETED", final=True)])
+    third = [*second, ("late", "final", "COMPLETED"), ("mute", "timeout", None)]
+    assert events_after(*log, late, ending) == sorted(third)
+
+
+def test_the_state_holds_only_recent_jobs_and_old_copies_add_nothing(spark, tmp_path, out):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "true")
+    for batch in range(10):
+        jobs = [b.job(f"{n}-{k}") for n in {0, batch} for k in range(20)]
+        data_dir = b.write_tables(tmp_path, chat_messages=b.conversation("c", *jobs, start=batch * 99))
+    log = stream_table(session, data_dir, "chat_messages", max_bytes_per_batch=1)
+    live = messages.stream_distinct_jobs(log, out, recent="1 millisecond")
+    found = tuples(live.drain(), "job_id")
+    assert found == sorted((f"{n}-{k}",) for n in range(10) for k in range(20))
+    held = [batch.stateOperators[0].numRowsTotal for batch in live.queries[0].recentProgress]
+    assert len(held) >= 10 and max(held) <= 80
+
+
+def test_filters_spare_reading_stored_keys_and_a_replayed_batch_adds_nothing(spark, out):
+    def keys(start, end):
+        return spark.range(start, end, 1, 2)
+
+    seen = SeenRows(spark, out, keys(0, 0).schema, ["id"])
+    seen.add(keys(0, 60_000), 0)
+    assert len(seen.suspected_buckets(keys(60_000, 80_000), 20_000)) < 10
+    for _ in range(2):
+        seen = SeenRows(spark, out, keys(0, 0).schema, ["id"])
+        seen.add(keys(59_990, 60_100), 1)
+    assert tuples(seen.read().selectExpr("count(*)", "count(DISTINCT id)")) == [(60_100, 60_100)]
+
+
 def test_a_running_query_keeps_late_and_untimed_jobs(spark, tmp_path, out):
     data_dir = b.write_tables(
         tmp_path, chat_messages=b.conversation("c", b.job("now"), ts=b.at(10**7))
