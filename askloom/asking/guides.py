@@ -1,34 +1,43 @@
-"""How questions talk about a table: written by hand, or discovered from the table itself."""
+"""How questions talk about tables: written by hand, or discovered from the tables themselves."""
 
 from __future__ import annotations
 
-import os
-import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, NumericType, StringType
 
 from askloom.functions.numbers import safe_number
-from askloom.sources.bindings import quoted, split_table_name
+from askloom.operators.links import Link
+from askloom.sources.bindings import Bindings, bare_names, quoted, row_noun, scan_table
+from askloom.sources.workspace import run_together
+
+# A word, but not one of those that people write where a number is missing.
+_WORD = r"(?i)\A(?! *(?:n/?a|nan|null|none|unknown|inf|infinity) *\z)(?:\p{L}|.*\p{L}{2})"
+
+# The links that lead from one table to another.
+Route = tuple[Link, ...]
 
 
 @dataclass(frozen=True)
 class TableGuide:
     """The columns of a table that questions can use, and the words for them.
 
-    ``dimensions`` are text columns to group and filter by. ``measures`` hold numbers, which are
-    parsed from text unless the column is among the ``typed`` ones. ``nouns`` mean a row, the
-    ``glossary`` gives other phrases for a column, and ``paraphrases`` put local turns of phrase in
-    plain words. A follow-up never refers to one of the ``placeholders``.
+    ``dimensions`` are the text columns in which named values are looked for. ``measures`` hold
+    numbers, which are parsed from text unless the column is among the ``typed`` ones. ``others``,
+    such as dates, can only be grouped by. ``nouns`` mean a row, the ``glossary`` gives other phrases
+    for a column, and ``paraphrases`` put local turns of phrase in plain words. A logged follow-up
+    never refers to one of the ``placeholders``.
     """
 
     name: str
     dimensions: Sequence[str]
     measures: Sequence[str]
     typed: Sequence[str] = ()
+    others: Sequence[str] = ()
     nouns: Sequence[str] = ()
     glossary: Mapping[str, Sequence[str]] = field(default_factory=dict)
     paraphrases: Mapping[str, str] = field(default_factory=dict)
@@ -37,27 +46,82 @@ class TableGuide:
     @property
     def columns(self) -> list[str]:
         """All columns, each once."""
-        return list(dict.fromkeys([*self.dimensions, *self.measures]))
+        return list(dict.fromkeys([*self.dimensions, *self.measures, *self.others]))
+
+    def phrases(self, column: str) -> list[str]:
+        """The ways to name a column."""
+        return [column, *self.glossary.get(column, ())]
+
+
+@dataclass(frozen=True)
+class Context:
+    """The tables that questions may be about, by name, and the links between them."""
+
+    guides: Mapping[str, TableGuide]
+    links: Sequence[Link] = ()
+
+    def routes(self, start: str, barred: Collection[str] = ()) -> dict[Route, str]:
+        """Every route from a table, the empty one too, with its end. None visits a table twice."""
+        found: dict[Route, str] = {(): start}
+        for link in self.links:
+            if link.table == start and link.target not in barred:
+                onward = self.routes(link.target, {*barred, start})
+                found |= {(link, *route): end for route, end in onward.items()}
+        return found
+
+    def key_of(self, table: str) -> str | None:
+        """The column to which other tables refer."""
+        return next((link.key for link in self.links if link.target == table), None)
+
+    def label_of(self, table: str) -> str | None:
+        """The column that stands for a row in an answer: its name, or else its key."""
+        guide = self.guides[table]
+        names = (column for column in guide.dimensions if "name" in guide.phrases(column))
+        return next(names, self.key_of(table))
+
+
+def discover_context(
+    spark: SparkSession,
+    tables: Bindings,
+    links: Sequence[Link] = (),
+    guides: Sequence[TableGuide] = (),
+) -> Context:
+    """The context of the bound tables. Those without one of the ``guides`` get a discovered one."""
+    given = {guide.name: guide for guide in guides}
+
+    def guide_to(name: str) -> TableGuide:
+        return given.get(name) or discover_guide(name, scan_table(spark, name, tables))
+
+    found = run_together(spark, *(partial(guide_to, name) for name in tables))
+    return Context(dict(zip(tables, found)), links)
 
 
 def discover_guide(name: str, table: DataFrame) -> TableGuide:
     """A guide from a table's name, schema and one scan of its text columns.
 
-    A text column is a measure if at least half its values are numbers, and can be either if it has
-    none. A column may be named without the prefix that all share, and without the table's noun.
+    A question may use any text column as numbers, unless it has none and mostly holds words. A
+    column may be named without the prefix that all share, and without the table's noun.
     """
-    texts = [f.name for f in table.schema if isinstance(f.dataType, StringType)]
-    typed = [f.name for f in table.schema if isinstance(f.dataType, NumericType)]
-    numeric = (F.try_divide(F.count(safe_number(quoted(n))), F.count(quoted(n))) for n in texts)
-    shares = dict(zip(texts, table.agg(*numeric).first())) if texts else {}
-    noun = re.sub("(?<!s)s$", "", re.sub("ies$", "y", split_table_name(name)[-1].lower()))
-    prefix = "".join(os.path.commonprefix(table.columns).rpartition("_")[:2])
-    bare = {column: column.removeprefix(prefix).lower() for column in [*texts, *typed]}
+
+    def is_wordy(column: str) -> Column:
+        mostly_words = F.count_if(F.col(column).rlike(_WORD)) * 2 > F.count(column)
+        return mostly_words & (F.count(safe_number(column)) == 0)
+
+    types = {field.name: field.dataType for field in table.schema}
+    texts = [column for column, kind in types.items() if isinstance(kind, StringType)]
+    typed = [column for column, kind in types.items() if isinstance(kind, NumericType)]
+    plain = (c for c, kind in types.items() if isinstance(kind, AtomicType) and kind != BinaryType())
+    wordy = table.agg(*(is_wordy(quoted(column)) for column in texts)).first() if texts else ()
+    noun = row_noun(name)
     return TableGuide(
         name,
-        dimensions=[column for column, share in shares.items() if share is None or share < 0.5],
-        measures=[*typed, *(n for n, share in shares.items() if share is None or share >= 0.5)],
+        dimensions=texts,
+        measures=[*typed, *(column for column, words in zip(texts, wordy) if not words)],
         typed=typed,
+        others=[column for column in plain if column not in texts + typed],
         nouns=[noun],
-        glossary={column: [short, short.removeprefix(noun)] for column, short in bare.items()},
+        glossary={
+            column: [bare, bare.removeprefix(noun).strip("_")]
+            for column, bare in bare_names(table.columns).items()
+        },
     )

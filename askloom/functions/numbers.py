@@ -11,7 +11,7 @@ from askloom.functions.columns import ColumnOrName, as_column
 
 _DECIMAL_LITERAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _GUARD_DIGITS = 8
-_MORE_THAN_ANY_COUNT = 2.0**64
+MORE_THAN_ANY_COUNT = 2.0**64
 
 
 def safe_number(text: ColumnOrName) -> Column:
@@ -33,7 +33,7 @@ def safe_number_sql(column: str) -> str:
 
 def safe_mean(number: ColumnOrName) -> Column:
     """Aggregate: the mean of finite numbers, also where their sum is beyond a double's range."""
-    scaled = F.avg(as_column(number) / _MORE_THAN_ANY_COUNT) * _MORE_THAN_ANY_COUNT
+    scaled = F.avg(as_column(number) / MORE_THAN_ANY_COUNT) * MORE_THAN_ANY_COUNT
     return F.when(F.abs(F.avg(number)) < math.inf, F.avg(number)).otherwise(scaled)
 
 

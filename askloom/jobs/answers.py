@@ -1,27 +1,21 @@
-"""Jobs that answer a table of questions."""
+"""Jobs that answer logged questions from authored SQL, or from earlier results."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from askloom.operators import follow_ups, free_form, replay
-from askloom.operators.guides import TableGuide, discover_guide
-from askloom.operators.joins import lookup, tiled_join
-from askloom.operators.reading import read_questions
+from askloom.operators import follow_ups, replay
+from askloom.operators.joins import lookup
 from askloom.operators.statements import run_statements, run_to_cells
 from askloom.operators.verified import catalog_entries, match_in_context
-from askloom.sizing import spread
-from askloom.sources.bindings import Bindings, scan_table
+from askloom.sources.bindings import Bindings
 from askloom.sources.results import storable
 from askloom.sources.snapshots import write_outputs, write_snapshot
-from askloom.sources.workspace import run_together, stage
+from askloom.sources.workspace import stage
 
 _ASKED = ("request_id", "question", "inline_context", "agent", "conv_id")
-_LABEL_SEPARATOR = " / "
 
 
 def answer_verified_questions(
@@ -91,90 +85,5 @@ def answer_follow_ups(
     return write_snapshot(answers, f"{output_dir}/answers")
 
 
-def answer_free_form_questions(
-    requests: DataFrame,
-    messages: DataFrame,
-    responses: DataFrame,
-    agents: DataFrame,
-    conversation_bindings: DataFrame,
-    table: DataFrame,
-    guide: TableGuide,
-    output_dir: str,
-) -> DataFrame:
-    """Write SQL for the questions without a verified match, and write and return the ``answers``.
-
-    A request is ``answered``, or declined with a ``reason`` as ``other_table``, ``not_understood``
-    or ``no_referent``. The whole result of every distinct SQL goes to ``results``; an answer
-    repeats its first row.
-    """
-    asked = requests.select(*_ASKED, "table_name", "transport", "ts").distinct()
-    matches = match_in_context(asked, agents, conversation_bindings).drop("sql_query")
-    on_topic = F.when(F.col("table_name") == guide.name, F.col("question"))
-    questions = spread(matches.withColumn("question", on_topic), "request_id")
-    readings = read_questions(questions, "request_id", table, guide)
-    resolved = free_form.resolve_references(readings, messages, responses, guide)
-    written = stage(free_form.with_sql(resolved.where("NOT matched"), guide), "readings")
-    results = write_snapshot(free_form.run_readings(written, table, guide), f"{output_dir}/results")
-    order = F.struct(F.isnull("value"), -F.col("value"), free_form.label_order())
-    lead = F.struct(F.array_join("labels", _LABEL_SEPARATOR, "(none)").alias("label"), "value")
-    outlines = results.groupBy("sql_query").agg(
-        F.count("*").alias("row_count"), F.min_by(lead, order).alias("lead")
-    )
-    answers = lookup(written, outlines, ["sql_query"]).selectExpr(
-        "request_id",
-        "status",
-        "reason",
-        "sql_query",
-        "IF(sql_query IS NULL, NULL, coalesce(row_count, 0)) AS row_count",
-        "nullif(lead.label, '') AS first_label",
-        "lead.value AS first_value",
-    )
-    return write_snapshot(answers, f"{output_dir}/answers")
-
-
-def answer_on_any_table(questions: DataFrame, tables: Bindings, output_dir: str) -> DataFrame:
-    """Answer each ``question_no`` and ``question`` from the one bound table that it fits.
-
-    Nothing is known of the tables beforehand. Writes and returns the ``answers``: a row per group
-    with its ``label``, ``value`` and SQL, or one ``declined`` row with the ``reason``.
-    """
-    if not tables:
-        raise ValueError("No table is bound")
-    spark = questions.sparkSession
-
-    def read_for(name: str) -> DataFrame:
-        table = scan_table(spark, name, tables)
-        guide = discover_guide(name, table)
-        readings = read_questions(
-            questions.select("question_no", "question"), "question_no", table, guide
-        )
-        return free_form.with_sql(free_form.without_history(readings, guide), guide)
-
-    attempts = run_together(spark, *(partial(read_for, name) for name in tables))
-    chosen = reduce(DataFrame.unionByName, attempts).groupBy("question_no", "question").agg(
-        F.expr("IF(count(sql_query) = 1, max(sql_query), NULL) AS sql_query"),
-        F.expr(
-            """CASE count(sql_query) WHEN 0 THEN min(struct(unknown_words, reason)).reason
-            WHEN 1 THEN NULL ELSE 'The question fits several tables' END AS declined"""
-        ),
-    )
-    chosen = stage(chosen, "readings")
-    runs, cells = run_to_cells(chosen, tables)
-    outcomes = lookup(chosen, runs, ["sql_query"]).selectExpr(
-        "question_no", "question", "sql_query", "result_id", "coalesce(declined, reason) AS reason"
-    )
-    answered = tiled_join(outcomes, free_form.labelled_rows(cells), ["result_id"])
-    rows = answered.unionByName(outcomes.where("result_id IS NULL"), allowMissingColumns=True)
-    joined = f"array_join(labels, '{_LABEL_SEPARATOR}', '(none)')"
-    answers = rows.selectExpr(
-        "question_no",
-        "zeroifnull(row_no) AS row_no",
-        "IF(result_id IS NULL, 'declined', 'answered') AS status",
-        f"IF(array_size(labels) > 1, {joined}, get(labels, 0)) AS label",
-        *("value", "question", "sql_query", "reason"),
-    )
-    return write_snapshot(answers, f"{output_dir}/answers")
-
-
 def _refused(runs: DataFrame) -> DataFrame:
     return runs.where("reason IS NOT NULL").select("sql_query", "reason")

@@ -23,6 +23,15 @@ def project_columns(df: DataFrame, columns: Mapping[str, ColumnOrName]) -> DataF
     return df.select(*(as_column(value).alias(name) for name, value in columns.items()))
 
 
+def text_cells(df: DataFrame, columns: Sequence[str], *carried: Column) -> DataFrame:
+    """One row per cell of some columns, with the ``column``'s name and the ``value`` as text."""
+    cells = (
+        F.struct(F.lit(name).alias("column"), F.col(quoted(name)).cast("string").alias("value"))
+        for name in columns
+    )
+    return df.select(*carried, F.inline(F.array(*cells)))
+
+
 def filter_equals(df: DataFrame, column: str, value: object) -> DataFrame:
     """The rows with exactly this value."""
     return df.where(F.col(column) == F.lit(value))

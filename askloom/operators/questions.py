@@ -15,6 +15,7 @@ from askloom.operators.ordered import running
 from askloom.operators.similarity.links import similarity_links
 from askloom.operators.similarity.prefix_filter import with_ids
 from askloom.operators.turns import turn_rows
+from askloom.operators.verified import match_verified_queries, to_stored_agents
 from askloom.sources.workspace import stage
 
 
@@ -48,6 +49,30 @@ def question_families(requests: DataFrame, min_similarity: float = 0.8) -> DataF
     )
 
 
+def unanswered_families(requests: DataFrame, agents: DataFrame, min_asks: int = 2) -> DataFrame:
+    """The families of questions that a stored agent's catalog lacks, if they have enough ``asks``.
+
+    Each has its most asked ``question``, and the ``table_name`` that this is most often about. Ties
+    go to the lowest.
+    """
+    names = agents.selectExpr("name AS agent")
+    asked = to_stored_agents(requests).select("request_id", "agent", "question", "table_name")
+    matches = match_verified_queries(lookup(asked, names, ["agent"], "left_semi"), agents)
+    unmatched = asked_questions(matches.where("entry_no IS NULL"), "agent", "table_name")
+    unmatched = stage(unmatched, "unmatched")
+    families = question_families(unmatched).groupBy("agent", "family").agg(
+        F.expr("min(struct(-asks, question)).question AS question"), F.sum("asks").alias("asks")
+    )
+    mentions = count_by(unmatched.dropna(), ["agent", "question", "table_name"], "asks")
+    topics = mentions.groupBy("agent", "question").agg(
+        F.expr("min(struct(-asks, table_name)).table_name AS table_name")
+    )
+    frequent = families.where(F.col("asks") >= min_asks)
+    return frequent.join(topics, ["agent", "question"], "left").select(
+        *families.columns, "table_name"
+    )
+
+
 def unverified_question_ranking(requests: DataFrame, messages: DataFrame, k: int = 10) -> DataFrame:
     """Each agent's ``k`` questions that were most often answered with generated SQL alone."""
     sql_messages = messages.where(msg.is_generated_sql() | msg.is_match())

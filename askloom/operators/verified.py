@@ -14,7 +14,7 @@ from askloom.operators.catalog import apply_changes, fold_changes, locate_contex
 from askloom.operators.joins import lookup
 from askloom.operators.similarity.bands import close_matches
 from askloom.operators.similarity.nearest import best_matches
-from askloom.operators.statements import bound_tables, checked_query
+from askloom.operators.sql_checks import bound_tables, checked_query
 from askloom.sources.bindings import Bindings
 
 # Up to this many entries, scoring a question against each is cheaper than a token index.
@@ -108,7 +108,8 @@ def validate_catalog(agents: DataFrame) -> DataFrame:
     """The first fault of every entry, or ``ok``, judged from its text alone. No SQL is run."""
     tables = F.transform("published_context.tables", dotted_name)
     entries = catalog_entries(agents.withColumn("tables", tables), "tables")
-    statement = strip_space(sql_code("sql_query"))
+    entries = computed_once(entries, "statement", strip_space(sql_code("sql_query")))
+    statement = F.col("statement")
     is_query = statement.rlike(r"(?i)\A(?:SELECT|WITH)(?![\p{L}\p{N}_])(?:`[^`]*+`|[^;])*+;?\z")
     foreign = F.array_except(quoted_table_names(statement), F.coalesce("tables", F.array()))
     sql_fault = (

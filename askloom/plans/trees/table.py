@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from askloom.operators.guides import TableGuide
+from askloom.asking.guides import TableGuide
 from askloom.sources.bindings import Bindings
 from askloom.sources.tables import table_path
 
@@ -16,11 +16,13 @@ TREE_GUIDE = TableGuide(
     dimensions=("species", "care_taker", "legal_status"),
     measures=("dbh",),
     nouns=("tree", "register"),
-    glossary={
-        "care_taker": ("who", "looks after", "manages"),
-        "dbh": ("diameter", "trunk diameter"),
+    glossary={"dbh": ("diameter", "trunk diameter")},
+    paraphrases={
+        "who": "which caretaker",
+        "who forgets to enter": "per caretaker how many lack",
+        "matter": "breakdown",
+        "size of the": "number of",
     },
-    paraphrases={"forgets to enter": "lacks", "matter": "break down"},
     placeholders=PLACEHOLDER_SPECIES,
 )
 

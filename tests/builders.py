@@ -19,6 +19,17 @@ from askloom.sources.tables import local_table
 
 START = datetime(2025, 3, 3, tzinfo=UTC)
 TREES_REF = dict(zip(("project_id", "dataset_id", "table_id"), TREES.split(".")))
+SALES_TABLES = {
+    "region": "r_regionkey int, r_name string",
+    "nation": "n_nationkey int, n_name string, n_regionkey int",
+    "supplier": "s_suppkey bigint, s_name string, s_nationkey int",
+    "customer": "c_custkey bigint, c_name string, c_nationkey int, c_mktsegment string",
+    "part": "p_partkey bigint, p_brand string, p_type string, p_size int",
+    "orders": """o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double,
+        o_orderpriority string""",
+    "lineitem": """l_orderkey bigint, l_partkey bigint, l_suppkey bigint, l_quantity double,
+        l_extendedprice double, l_discount double, l_returnflag string""",
+}
 
 
 def at(seconds: float) -> datetime:
@@ -31,7 +42,7 @@ def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
 
 def write_tables(folder: Path, **rows: list[dict]) -> str:
     """Add one file to every table of a data folder; tables that are not given get an empty one."""
-    for name, ddl in TABLES.items():
+    for name, ddl in (TABLES | SALES_TABLES).items():
         files = folder / f"{name}.parquet"
         files.mkdir(parents=True, exist_ok=True)
         content = pa.Table.from_pylist(rows.get(name, []), to_arrow_schema(StructType.fromDDL(ddl)))

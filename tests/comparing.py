@@ -10,13 +10,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from askloom.schemas import TABLES
+from tests.builders import SALES_TABLES
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table in the folder."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
+    for name in TABLES | SALES_TABLES:
         path = Path(data_dir, f"{name}.parquet")
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path

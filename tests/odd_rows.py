@@ -397,7 +397,39 @@ def _with_copies(rows: list[dict]) -> list[dict]:
     return rows + rows[::-2]
 
 
+# Null and dangling keys, equal names, ties, and line items that come twice.
+_SALES = {
+    "region": [(0, "EAST"), (1, None)],
+    "nation": [(0, "Alba", 0), (1, "Alba", 1), (2, "Éire", 9), (3, None, None)],
+    "supplier": [(1, "s", 0), (2, "t", 1), (3, None, 2), (4, "u", None)],
+    "customer": [(1, "a", 0, "Heavy MACHINERY"), (2, "b", 1, None), (3, None, 7, "machinery")],
+    "part": [(1, "B", "TIN", 41), (2, "a", None, 41), (3, None, "TIN", 41), (4, "C", "OAK", None)],
+    "orders": [
+        (1, 1, "F", 10.0, "1-URGENT"),
+        (2, 1, "F", None, "2-HIGH"),
+        (3, 2, None, 30.0, None),
+        (4, None, None, 40.0, None),
+        (5, 404, "O", None, "1-URGENT"),
+        (6, 3, "O", 60.0, "5-LOW"),
+    ],
+    "lineitem": [
+        *[(1, 1, 1, 46.0, 5.0, 0.25, "R")] * 2,
+        (1, 2, 2, 45.0, None, 0.5, None),
+        (2, 404, 3, None, 7.0, None, "A"),
+        (3, None, 4, 50.0, 9.0, 0.0, "N"),
+        (6, 3, None, 45.5, 11.0, 1.0, "N"),
+        (404, 4, 404, 99.0, 13.0, 0.5, "R"),
+    ],
+}
+
+
+def _sales_rows(name: str) -> list[dict]:
+    columns = [column.split()[0] for column in b.SALES_TABLES[name].split(",")]
+    return [dict(zip(columns, row)) for row in _SALES[name]]
+
+
 TABLES = {
+    **{name: _sales_rows(name) for name in _SALES},
     "trees": [
         {"tree_id": -n, "species": species, "care_taker": taker, "dbh": dbh}
         for n, (species, taker, dbh) in enumerate(_TREES)

@@ -2,74 +2,207 @@
 
 from __future__ import annotations
 
-from askloom.jobs.answers import answer_on_any_table
-from askloom.plans.questions.queries import SALES_TABLES, answer_questions_on_any_table
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
+
+from askloom.asking import evaluation, rollup
+from askloom.jobs.questions import answer_questions
+from askloom.plans.asking.queries import answer_questions_on_any_table
 from askloom.sources.tables import local_table
 from tests.comparing import connect, tuples
 
-LAMPS = """VALUES ('North', 'Arc#7', 40, '3.5'), ('North', 'Globe', 60, 'n/a'),
-    (NULL, 'Arc#7', 60, '5'), ('Old Quay', 'Mayor\\'s ${x}', 1200, '-1')
+LAMPS = r"""VALUES ('North', 'Arc#7', 40, '3.5'), ('North', 'Globe', 60, 'n/a'),
+    (NULL, 'Arc#7', 60, '5'), ('Old Quay', 'Mayor\'s $\{x}', 1200, '-1')
     AS t(l_ward, l_lampmodel, l_watts, l_pole_height)"""
+MAYORS = "Mayor's ${x}"
 
-# Each question with its labels and values, or a piece of the reason for declining it.
+# Each question with its rows in order, or a piece of the reason for declining it.
 CASES = {
     "Top 2 wards": [("North", 2), ("Old Quay", 1)],
     "Rank wards": [("North", 2), ("Old Quay", 1), (None, 1)],
-    "How many ARC#7 lamps are in North?": [(None, 1)],
-    "How many Mayor's lamps are there?": [(None, 1)],
-    "How many Neon lamps are there?": [(None, 0)],
-    "Total watts per lamp model": [("Mayor's ${x}", 1200), ("Arc#7", 100), ("Globe", 60)],
-    "Average pole height of lamps with watts at most 60": [(None, 4.25)],
-    "Smallest pole-height with watts over 1,500": [(None, None)],
-    "Count lamps with pole height < -0.5": [(None, 1)],
-    "Count lamps whose ward is quay": [(None, 1)],
-    "How many different models are there?": [(None, 3)],
+    "How many ARC#7 lamps are in North?": [(1,)],
+    "How many Mayor's lamps are there?": [(1,)],
+    "How many Neon lamps are there?": [(0,)],
+    "Total watts per lamp model": [(MAYORS, 1200), ("Arc#7", 100), ("Globe", 60)],
+    "Average pole height of lamps with watts at most 60": [(4.25,)],
+    "Smallest pole-height with watts over 1,500": [(None,)],
+    "Count lamps with pole height < -0.5": [(1,)],
+    "Count lamps whose ward is quay": [(1,)],
+    "How many different models are there?": [(3,)],
     "Count lamps by watts": [("60", 2), ("1200", 1), ("40", 1)],
+    "How many lamps are not in North?": [(2,)],
+    "Count lamps in North and Old Quay": [(3,)],
+    "Count lamps with watts != 60": [(2,)],
+    "Largest watts and smallest watts": [(1200, 40)],
+    "How many lamps have a ward?": [(3,)],
+    "Average watts of solar lamps per ward": [],
+    "Which ward is least common?": [("Old Quay", 1)],
+    "Which ward has the smallest pole height?": [("Old Quay", -1)],
+    "Which model has the lowest average pole height?": [(MAYORS, -1)],
+    "Top 2 models by lowest watts": [("Arc#7", 40), ("Globe", 60)],
+    "Which ward has the most watts?": [("Old Quay", 1200)],
+    "Which ward has the most models?": [("North", 2)],
+    "Top ward per model": [("Arc#7", "North", 1), ("Globe", "North", 1), (MAYORS, "Old Quay", 1)],
+    "How many wards have only one lamp?": [(2,)],
+    "How many models appear more than twice?": [(0,)],
+    "How many wards have no Globe lamps?": [(2,)],
+    "Models with average watts under 100": [("Globe", 60), ("Arc#7", 50)],
+    "Top 2 wards with their shares": [("North", 50), ("Old Quay", 25)],
+    "What percentage of North lamps have watts over 50?": [(50,)],
+    "Break the top model down by ward, with shares and counts": [
+        ("Arc#7", "North", 50, 1),
+        ("Arc#7", None, 50, 1),
+    ],
+    "For each ward: number of lamps, valid pole height count and mean watts": [
+        ("North", 2, 1, 50),
+        ("Old Quay", 1, 1, 1200),
+        (None, 1, 1, 60),
+    ],
     "How many broken lamps are there?": "called 'broken'",
-    "How many lamps are not in North?": "called 'not'",
-    "Count lamps in North and Old Quay": "several values",
-    "Count lamps with watts != 60": "no figure of l_watts",
+    "Average watts of tall lamps per ward": "called 'tall'",
+    "Top 2 wards by watts": "which figure of l_watts",
+    "Average number of lamps per ward": "unclear what 'average'",
+    "Which wards have only Globe lamps?": "unclear what 'only'",
     "Average ward": "holds no numbers",
-    "Largest watts and smallest watts": "more than one figure",
     "How many of those lamps?": "earlier answer",
     "How many?": "several tables",
+    None: "no count",
 }
 
 
-def test_questions_name_discovered_columns_values_and_numbers(spark, out):
-    rows = [{"question_no": n, "question": text} for n, text in enumerate(CASES)]
-    no_posts = spark.sql("SELECT '' AS sign WHERE false")
-    tables = {"a.b.lamps": spark.sql(LAMPS.replace("{", "\\{")), "a.b.posts": no_posts}
-    questions = local_table(spark, rows, "question_no bigint, question string")
-    answers = answer_on_any_table(questions, tables, out).orderBy("row_no").collect()
-    found = {}
-    for question, expected in CASES.items():
-        own = [row for row in answers if row.question == question]
-        reason = own[0].reason
-        as_expected = reason and isinstance(expected, str) and expected in reason
-        found[question] = expected if as_expected else reason or [(r.label, r.value) for r in own]
-    assert found == CASES
-
-
-def test_the_sample_questions_equal_hand_written_sql(spark, data_dir):
-    database = connect(data_dir)
-    for name in SALES_TABLES:
-        database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-    statements = [
-        "species, count(*) FROM trees GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 5",
-        "NULL, count(*) FROM trees WHERE species ILIKE '%lantern bough%'",
-        r"NULL, max(dbh::DOUBLE) FROM trees WHERE regexp_full_match(dbh, '\d+')",
-        "care_taker, count(DISTINCT species) FROM trees GROUP BY 1 ORDER BY 2 DESC, 1",
-        """o_orderstatus, round(avg(o_totalprice), 4) FROM orders
-        WHERE o_orderpriority = '1-URGENT' GROUP BY 1 ORDER BY 2 DESC""",
-        "p_brand, count(*) FROM part WHERE p_size > 40 GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 3",
-        "l_returnflag, sum(l_quantity) FROM lineitem GROUP BY 1 ORDER BY 2 DESC",
+def ask(spark, questions, tables, out, links=()):
+    """Each question's rows or reason, and its SQL."""
+    rows = [{"question_no": n, "question": text} for n, text in enumerate(questions)]
+    asked = local_table(spark, rows, "question_no bigint, question string")
+    found, statements = {question: [] for question in questions}, {}
+    for row in answer_questions(asked, tables, out, links).orderBy("row_no").collect():
+        found[row.question] = row.reason or [*found[row.question], (*row.labels, *row.values)]
+        statements[row.question] = row.sql_query
+    return found, statements
+
+
+def as_stated(found, cases):
+    """The answers, with each reason cut down to the piece that its case names."""
+    return {
+        question: stated if isinstance(stated, str) and stated in found[question] else found[question]
+        for question, stated in cases.items()
+    }
+
+
+def assert_equal_to_their_sql(spark, found, statements):
+    def run(sql):
+        cells = spark.sql(sql).collect()
+        return [tuple(float(c) if isinstance(c, int) else c for c in row) for row in cells]
+
+    written = {question: sql for question, sql in statements.items() if sql}
+    with ThreadPoolExecutor(6) as pool:
+        assert dict(zip(written, pool.map(run, written.values()))) == {q: found[q] for q in written}
+
+
+def test_questions_get_the_rows_worked_out_by_hand_or_are_declined(spark, out):
+    tables = {"a.b.lamps": spark.sql(LAMPS), "a.b.posts": spark.sql("SELECT '' AS sign WHERE false")}
+    found, statements = ask(spark, CASES, tables, out)
+    assert as_stated(found, CASES) == CASES
+    assert_equal_to_their_sql(spark, found, statements)
+
+
+@pytest.mark.parametrize("session", ["spark", "unaided_spark"])
+def test_the_shared_scan_gives_what_each_questions_own_sql_would(request, session, out):
+    spark = request.getfixturevalue(session)
+    table = spark.sql(
+        """VALUES ('North', 'Arc', 40, '3.5', 0.1F), ('North', 'North Star', 60, 'n/a', 0F),
+        (NULL, 'North Star', 60, '5', FLOAT('-0.0')), ('Quay', 'Searchlight', NULL, '5.0', NULL),
+        ('Quay', ' ', 9007199254740993, '-1', FLOAT('NaN')), ('', NULL, 9007199254740992, NULL, 2F)
+        AS t(ward, model, watts, height, tilt)"""
+    )
+    asked = [
+        "How many lamps?",
+        "How many Arc lamps are there?",
+        "How many Neon lamps are there?",
+        "Count Neon lamps per ward",
+        "Count lamps in North",
+        "Count lamps whose ward is quay",
+        "Average height in North with watts at most 60 per model",
+        "Count lamps with height over 3 and height under 5",
+        "Count lamps with height exactly 5",
+        "Count lamps with height not between -1 and 3.5",
+        "Count lamps with watts over 9007199254740992",
+        "Count lamps with tilt over 0.1",
+        "Smallest height with watts under 1",
+        "Total height with watts at least 60",
+        "Top 2 wards with watts at least 60",
+        "Count lamps by watts",
+        "Count lamps by tilt",
+        "Lamps without a model per ward",
+        "How many different models per ward?",
+        "How many different heights?",
+        "How many different tilts?",
+        "How many different wards with watts over 50?",
+        "How many different wards with watts under 1?",
+        "For each of the top 3 wards, which model has the highest mean height?",
+        "Share of total height by ward",
+        "How many models per ward have exactly one lamp?",
     ]
+    found, statements = ask(spark, asked, {"a.b.lamps": table}, out)
+    assert all(statements.values()) and found["Count Neon lamps per ward"] == []
+    assert_equal_to_their_sql(spark, found, statements)
+
+
+def test_a_column_with_few_numbers_is_still_a_measure(spark, out):
+    table = spark.sql("VALUES ('n/a', 'n/a'), ('', '1e308'), ('12', '1e308') AS t(dbh, age)")
+    found, _ = ask(spark, ["What is the largest dbh?", "Mean age"], {"a.b.trees": table}, out)
+    assert list(found.values()) == [[(12,)], [(1e308,)]]
+
+
+def test_other_questions_on_the_sales_tables_equal_hand_written_sql(spark, data_dir):
+    cases = {
+        "How many trees have a caretaker?": "NULL, count(nullif(trim(care_taker), '')) FROM trees",
+        "Which caretaker has the smallest dbh?": r"""care_taker, min(dbh::DOUBLE) FROM trees
+            WHERE regexp_full_match(dbh, '-?\d+') GROUP BY 1 ORDER BY 2, 1 LIMIT 1""",
+        "Top 3 brands by lowest retail price": """p_brand, min(p_retailprice) FROM part
+            GROUP BY 1 ORDER BY 2, 1 LIMIT 3""",
+        "Which return flag has the most quantity?": """l_returnflag, sum(l_quantity) FROM lineitem
+            GROUP BY 1 ORDER BY 2 DESC LIMIT 1""",
+    }
     expected = [
         (question_no, row_no, "answered", *row)
-        for question_no, sql in enumerate(statements, start=1)
-        for row_no, row in enumerate(database.sql(f"SELECT {sql}").fetchall())
+        for question_no, sql in enumerate(cases.values(), start=1)
+        for row_no, row in enumerate(connect(data_dir).sql(f"SELECT {sql}").fetchall())
     ]
-    found = answer_questions_on_any_table(spark, data_dir)
-    rounded = found.selectExpr("* EXCEPT (value)", "round(value, 4)")
-    assert tuples(rounded) == [*expected, (8, 0, "declined", None, None)]
+    asked = [*cases, "Top 3 brands by retail price"]
+    found = answer_questions_on_any_table(spark, data_dir, asked=asked)
+    assert tuples(found) == [*expected, (5, 0, "declined", None, None)]
+
+
+def test_jobs_do_not_grow_with_the_questions_and_joined_rows_follow_the_matches(
+    spark, out, monkeypatch
+):
+    table = spark.range(4000).selectExpr("'m' || id % 2000 || 'x' AS model", "id AS watts")
+    joined, tiled_join = [], evaluation.tiled_join
+
+    def noting(*sides):
+        joined.append(tiled_join(*sides))
+        return joined[-1]
+
+    def jobs_for(count):
+        cases = {f"How many M{n}x lamps?": [(2,)] for n in range(count)}
+        cases |= {f"Count lamps with watts over {n * 7}": [(3999 - n * 7,)] for n in range(count)}
+        spark.sparkContext.setJobGroup(group := uuid.uuid4().hex, "")
+        assert ask(spark, cases, {"a.b.lamps": table}, out)[0] == cases
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    monkeypatch.setattr(evaluation, "tiled_join", noting)
+    assert jobs_for(100) + 3 >= jobs_for(500)
+    assert joined[-2].count() == 500 and joined[-1].count() < 500 + 500 * 30
+
+
+def test_the_conditions_of_a_few_questions_reach_the_scan(spark, data_dir, monkeypatch, capsys):
+    stage = rollup.stage
+    monkeypatch.setattr(rollup, "stage", lambda df, label: df.explain() or stage(df, label))
+    asked = ["Top 3 brands of parts with size over 40", "Count parts with size under 3"]
+    answer_questions_on_any_table(spark, data_dir, asked=asked)
+    scan = "[Or(GreaterThan(p_size,40),LessThan(p_size,3))], ReadSchema: struct<p_brand:string,p_size"
+    assert scan in capsys.readouterr().out

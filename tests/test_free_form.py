@@ -5,17 +5,11 @@ The questions here are made up for the tests.
 
 from __future__ import annotations
 
-import pytest
-
-from askloom.operators.free_form import run_readings, with_sql, without_history
-from askloom.operators.guides import discover_guide
-from askloom.operators.reading import read_questions
-from askloom.plans.questions.queries import answer_free_form_questions
+from askloom.plans.asking.queries import answer_free_form_questions, propose_verified_queries
 from askloom.plans.trees.queries import FEATURED_SPECIES
 from askloom.plans.trees.table import TREES
 from askloom.sources.snapshots import read_snapshot
-from askloom.sources.tables import local_table, read_table
-from askloom.sources.workspace import stage
+from askloom.sources.tables import read_table
 from tests import builders as b
 from tests import odd_rows
 from tests.comparing import tuples
@@ -23,7 +17,8 @@ from tests.comparing import tuples
 # Each question with its status, number of rows, first label and first value over the odd trees.
 CASES = {
     "How many trees are on record?": ("answered", 1, None, 24),
-    "Hello! Which species shows up most often?": ("answered", 8, "Unlisted ::", 8),
+    "Hello! Which species shows up most often?": ("answered", 1, "Unlisted ::", 8),
+    "Rank each species by its number of trees": ("answered", 8, "Unlisted ::", 8),
     "Break down the trees by species and care taker.": ("answered", 13, "Unlisted :: / Town", 8),
     "mean dbh per caretaker": ("answered", 7, "～", 9999),
     "Who forgets to enter the dbh?": ("answered", 7, "Town", 2),
@@ -32,7 +27,7 @@ CASES = {
     "Which species is missing?": ("not_understood", None, None, None),
     "How many species are there?": ("answered", 1, None, 7),
     "What is the total species?": ("not_understood", None, None, None),
-    "Count most trees": ("answered", 1, None, 24),
+    "Count most trees": ("not_understood", None, None, None),
     "Show the trees": ("not_understood", None, None, None),
     None: ("not_understood", None, None, None),
     "Same again, but only for the winner.": ("no_referent", None, None, None),
@@ -53,7 +48,7 @@ def test_answers_follow_ups_and_refusals(spark, tmp_path, out):
     assert 1 not in found and found[16][0] == "other_table"
 
     # The third turn means the species of the first answer and the caretaker of the second.
-    assert found[2] == ("answered", 3, "(none)", 3)
+    assert found[2] == ("answered", 1, "(none)", 3)
     assert found[3] == ("answered", 1, None, 3.75)
     third = next(row.sql_query for row in answers if row.request_id == 3)
     assert rf"WHERE species = '{FEATURED_SPECIES}' AND care_taker = 'Owner\'s Yard'" in third
@@ -61,55 +56,36 @@ def test_answers_follow_ups_and_refusals(spark, tmp_path, out):
     read_table(spark, data_dir, "trees").createOrReplaceTempView(f"`{TREES}`")
     stored = read_snapshot(spark, f"{out}/results").collect()
     for sql in {row.sql_query for row in answers} - {None}:
-        shared_scan = {(*row.labels, row.value) for row in stored if row.sql_query == sql}
+        shared_scan = {(*row.labels, *row.values) for row in stored if row.sql_query == sql}
         assert shared_scan == set(tuples(spark.sql(sql)))
 
 
-@pytest.mark.parametrize("session", ["spark", "unaided_spark"])
-def test_conditions_and_distinct_counts_need_no_query_of_their_own(request, monkeypatch, session):
-    spark = request.getfixturevalue(session)
-    table = spark.sql(
-        """VALUES ('North', 'Arc', 40, '3.5', 0.1F), ('North', 'North Star', 60, 'n/a', 0F),
-        (NULL, 'North Star', 60, '5', FLOAT('-0.0')), ('Quay', 'Searchlight', NULL, '5.0', NULL),
-        ('Quay', ' ', 9007199254740993, '-1', FLOAT('NaN')), ('', NULL, 9007199254740992, NULL, 2F)
-        AS t(ward, model, watts, height, tilt)"""
-    )
+def test_often_asked_questions_are_drafted_for_the_catalog_or_listed(spark, tmp_path, out):
     asked = [
-        "How many lamps?",
-        "How many Arc lamps are there?",
-        "How many Neon lamps are there?",
-        "Count Neon lamps per ward",
-        "Count lamps in North",
-        "Count lamps whose ward is quay",
-        "Average height in North with watts at most 60 per model",
-        "Count lamps with height over 3 and height under 5",
-        "Count lamps with height exactly 5",
-        "Count lamps with watts over 9007199254740992",
-        "Count lamps with tilt over 0.1",
-        "Smallest height with watts under 1",
-        "Total height with watts at least 60",
-        "Top 2 wards with watts at least 60",
-        "Count lamps by watts",
-        "Count lamps by tilt",
-        "Lamps without a model per ward",
-        "How many different models per ward?",
-        "How many different heights?",
-        "How many different tilts?",
-        "How many different wards with watts over 50?",
-        "How many different wards with watts under 1?",
+        *[("Mean dbh per caretaker", TREES), ("mean  dbh per caretaker", None)] * 2,
+        ("Mean dbh per caretaker?", "x.y.z"),
+        *[("Split the first one by species", TREES), ("Count the benches", "x.y.z")] * 2,
+        *[("Count the trees, then tidy up", TREES), ("Known", TREES), ("Anything", None)] * 2,
+        ("How many trees are on record?", TREES),
     ]
-    guide = discover_guide("a.b.lamps", table)
-    rows = [{"n": n, "question": question} for n, question in enumerate(asked)]
-    readings = read_questions(local_table(spark, rows, "n int, question string"), "n", table, guide)
-    written = stage(with_sql(without_history(readings, guide), guide), "readings")
-    statements, run = [], spark.sql
-    monkeypatch.setattr(type(spark), "sql", lambda _, sql: statements.append(sql) or run(sql))
-    results = run_readings(written, table, guide).collect()
-
-    table.createOrReplaceTempView("`a.b.lamps`")
-    for question, sql in tuples(written, "question", "sql_query"):
-        assert sql, question
-        found = [(*row.labels, row.value) for row in results if row.sql_query == sql]
-        expected = tuples(run(sql))
-        assert set(found) == set(expected) and len(found) == len(expected), question
-    assert len(set(statements)) == 0
+    requests = [
+        b.request(n, agent=b.agent_name(agent), question=question, table_name=table)
+        for n, (agent, (question, table)) in enumerate((a, q) for a in ("a", "gone") for q in asked)
+    ]
+    data_dir = b.write_tables(
+        tmp_path,
+        chat_requests=requests * 2,
+        agents=[b.agent("a", b.context(b.entry("known", "SELECT 1")))],
+        trees=[{"tree_id": n, "care_taker": "Town", "dbh": dbh} for n, dbh in enumerate("24x")],
+    )
+    proposals = propose_verified_queries(spark, data_dir, out)
+    assert tuples(proposals, "question", "asks", "table_name", "status") == [
+        ("anything", 2, None, "unbound"),
+        ("count the benches", 2, "x.y.z", "unbound"),
+        ("count the trees, then tidy up", 2, TREES, "declined"),
+        ("mean dbh per caretaker", 5, TREES, "drafted"),
+        ("split the first one by species", 2, TREES, "declined"),
+    ]
+    (draft,) = read_snapshot(spark, f"{out}/drafts").collect()
+    assert tuples(spark.sql(draft.example_query.sql_query)) == [("Town", 3)]
+    assert read_snapshot(spark, f"{out}/undrafted").where("reason != ''").count() == 4

@@ -12,7 +12,7 @@ import pytest
 
 from askloom.jobs import answers
 from askloom.operators import statements
-from askloom.operators.verified import run_verified_query
+from askloom.operators.verified import run_verified_query, validate_catalog
 from askloom.plans.catalog.queries import run_verified_queries
 from askloom.plans.questions.queries import answer_verified_questions
 from askloom.plans.trees.table import TREES, tree_bindings
@@ -106,6 +106,38 @@ def test_statements_share_one_scan_of_the_columns_that_they_read(spark, odd_dir,
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
+def test_statements_on_a_large_table_keep_their_pushdown(spark, odd_dir, capsys, monkeypatch):
+    monkeypatch.setattr(statements, "MAX_CACHED_BYTES", 100)
+    sqls = [
+        f"SELECT count(*) FROM {TABLE} WHERE species = 'Unlisted ::'",
+        f"SELECT max(dbh) FROM {TABLE} WHERE care_taker = 'Town'",
+    ]
+    texts = local_table(spark, [{"sql_query": sql} for sql in sqls], "sql_query string")
+    statements.run_statements(
+        texts, tree_bindings(odd_dir), lambda _, result: (result.explain(), result.collect())
+    )
+    plans = capsys.readouterr().out
+    assert "EqualTo(species,Unlisted ::)], ReadSchema: struct<species:string>" in plans
+    assert "EqualTo(care_taker,Town)], ReadSchema: struct<care_taker:string,dbh:string>" in plans
+    assert "InMemoryRelation" not in plans
+
+
+def test_comments_nest_to_any_depth(spark):
+    deep = "/* it's " * 300 + "; */" * 300
+    cases = {
+        f"{deep} SELECT '/*', 2 * /* x */ 3 {deep}; {deep} -- /*": "ok",
+        "SELECT 2 */* ; */ 3": "ok",
+        f"/* {deep} SELECT 1 */": "no_sql",
+        f"/* {deep} SELECT 1": "not_a_query",
+        f"SELECT 1 {deep}; DROP TABLE t": "not_a_query",
+        f"SELECT * FROM /*/ {deep} */ `x.y.z`": "foreign_table",
+    }
+    entries = (b.entry(f"q{n}", sql) for n, sql in enumerate(cases))
+    agents = b.table(spark, "agents", [b.agent("a", b.context(*entries))])
+    assert [status for *_, status in tuples(validate_catalog(agents))] == list(cases.values())
+    assert tuples(run_verified_query(agents, b.agent_name("a"), "q0", {})) == [("/*", 6)]
+
+
 def test_a_result_that_parquet_cannot_hold_is_stored_as_text(spark, out):
     result = spark.sql("SELECT make_interval(1) AS a, array(make_interval(0, 2)) AS a, 3 AS n")
     stored = write_snapshot(storable(result), out)
