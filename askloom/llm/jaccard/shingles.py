@@ -11,7 +11,6 @@ import numpy as np
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from askloom.llm.word_stems import sorted_distinct
 from askloom.llm.workers import map_texts, texts_of
 from askloom.workers import map_groups, map_rows
 
@@ -47,7 +46,7 @@ class Similarity:
         mixed = hashes[: len(words) - width + 1]
         for offset in range(1, width):
             mixed = (mixed ^ (mixed >> 29)) * _MULTIPLIER + hashes[offset : offset + len(mixed)]
-        return sorted_distinct(mixed)
+        return _sorted_distinct(mixed)
 
     def reached(self, overlap: np.ndarray | int, union: np.ndarray | int) -> np.ndarray | bool:
         """Whether sets with these sizes of intersection and union link, in exact arithmetic."""
@@ -113,6 +112,12 @@ def _frequencies(docs: DataFrame, similarity: Similarity) -> np.ndarray:
     return (sketch.ravel() - sketch.min()).clip(max=2**16 - 1).astype(np.uint16)
 
 
+def _sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """The same as ``np.unique``, which hashes integers first and takes several times as long."""
+    values = np.sort(values)
+    return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
+
+
 def _slots(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> (64 - _SKETCH_BITS)).view(np.int64)
 

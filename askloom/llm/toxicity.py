@@ -1,6 +1,6 @@
 """A toxicity classifier that is penalised for reacting to which group a sentence names.
 
-Each word stem has a weight of zero or more at each level of frequency. A text scores
+Each n-gram has a weight of zero or more at each level of frequency. A text scores
 ``1 - exp(-evidence)``, where the evidence is a base rate plus the weights that apply (a noisy OR).
 A plain insult thus counts however long the text is, and an ambiguous word only where it is
 frequent.
@@ -15,7 +15,7 @@ from __future__ import annotations
 import itertools
 import math
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,33 +24,40 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from askloom.llm.char_grams import Vocabulary, document_counts, in_slots
 from askloom.llm.identities import IDENTITY_GROUPS, IdentitySwaps
 from askloom.llm.training import MAX_TRAINING_ROWS, labelled_sample
-from askloom.llm.word_stems import Vocabulary, document_counts
 from askloom.llm.workers import map_texts, text_bytes, texts_of
-from askloom.sources.workspace import stage_and_measure
+from askloom.sources.workspace import stage, stage_and_measure
 from askloom.workers import map_rows, prepare_workers
 
 THRESHOLD = 0.7
-MAX_FEATURES = 50_000
 
-# Every feature is treated as if it had also been seen in this many clean documents.
+# Examples with up to this many features in all, 64 MB, are fitted in one process. For more, every
+# step sums its gradient in Spark. The model is the same either way.
+MAX_HELD_FEATURES = 2**24
+
+# Every feature is treated as if it had also been seen in this many clean documents, once more for each
+# level. Where the examples leave it open, a word's mere presence thus counts rather than its frequency.
 _PRIOR_CLEAN_COUNT = 0.05
 _RIDGE = 0.2
 _MIN_LOG_RATIO = 5
-_NEGLIGIBLE_EVIDENCE = 1e-3
 _FIRST_WEIGHT = 1 / 64
 _STEPS = 600
 _STEP_SIZE = 0.1
 _PAIRS_PER_BATCH = 256
 _EXAMPLES_PER_BATCH = 64
+_TEXTS_PER_COUNT = 64
+_COUNTS_HELD = 2**20
+
+_Pull = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """The features that are evidence of toxicity, their weights, and the evidence of any text."""
 
-    features: np.ndarray
+    vocabulary: Vocabulary
     weights: np.ndarray
     base: float
 
@@ -60,9 +67,8 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            vocabulary = Vocabulary(self.features)
             for texts in batches:
-                owners, found = vocabulary.find(texts.to_pylist())
+                owners, found = self.vocabulary.find(texts.to_pylist())
                 evidence = self.base + np.bincount(owners, self.weights[found], len(texts))
                 yield pa.array(-np.expm1(-evidence))
 
@@ -70,7 +76,11 @@ class ToxicityModel:
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The ``doc_id`` and ``score`` of every row, also of those that are repeated or lack an id."""
+    """The ``doc_id`` and ``score`` of every row, also of those that are repeated or lack an id.
+
+    Null is the empty text, other columns are ignored, and an empty table gives an empty one. Time
+    and memory are linear in a text's length.
+    """
     return texts_of(docs, "doc_id").select("doc_id", model.score(docs.sparkSession).alias("score"))
 
 
@@ -88,9 +98,9 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit a model on at most ``max_training_rows`` documents whose ``label`` is 1 if toxic, else 0.
 
-    Copies of a text with the same label count once. Texts stay on the executors. The fit needs only
-    the counts of the ``MAX_FEATURES`` most telling features, all of those that each toxic text has,
-    and the penalty's matrix. Without toxic examples, every text scores next to 0.
+    Copies of a text with the same label count once. Texts stay on the executors. Every feature that
+    tells toxic from clean texts enters the model, whose size is fixed. Without toxic examples, every
+    text scores next to 0.
     """
     prepare_workers(docs.sparkSession)
     texts = docs.select("doc_id", text_bytes())
@@ -100,69 +110,71 @@ def train_toxicity(
         "examples",
         F.struct(F.count_if(F.col("label") == 1), F.count("*")),
     )
-    telling = _telling_features(sample, toxic, total - toxic)
-    features = telling["feature"].to_numpy()
-    vocabulary = Vocabulary(features)
-    described = map_texts(
+    slots = in_slots(_telling_features(sample, toxic, total - toxic), "clean")
+    vocabulary = Vocabulary(slots)
+    examples = map_texts(
         sample.where("label = 1"), partial(_feature_lists, vocabulary), "features array<int>"
     )
-    examples = described.toArrow().sort_by("doc_id")["features"].combine_chunks()
     penalty = _swap_penalty(sample, vocabulary, IdentitySwaps(identity_groups))
-    clean_counts = np.append(telling["clean"].to_numpy(), total - toxic)
-    *weights, base = _fit(examples, clean_counts, penalty, counterfactual_weight)
-    used = _worth_keeping(np.array(weights))
-    return ToxicityModel(features[used], np.array(weights)[used], float(base))
+    prior = _PRIOR_CLEAN_COUNT * np.append(1 + vocabulary.levels, 1)
+    clean_counts = np.append(slots["clean"].to_numpy(), total - toxic) + prior
+    weights = _fit(_pull_of(examples), clean_counts, penalty, counterfactual_weight)
+    return ToxicityModel(vocabulary, weights[:-1], float(weights[-1]))
 
 
-def _telling_features(sample: DataFrame, toxic: int, clean: int) -> pa.Table:
-    """The features that are more common in toxic documents, best first by likelihood ratio."""
-    counts = texts_of(sample, "label").mapInArrow(
-        _count_features, "feature long, toxic long, clean long"
-    )
-    totals = counts.groupBy("feature").agg(
-        *(F.sum(side).alias(side) for side in ("toxic", "clean"))
-    )
-    seen = F.col("toxic") + F.col("clean")
+def _telling_features(sample: DataFrame, toxic: int, clean: int) -> DataFrame:
+    """The features that are more common in toxic documents, by their likelihood ratio.
+
+    The many clean texts are searched only for those that enough toxic texts have to reach it.
+    """
     base_rate = (toxic + 0.5) / (toxic + clean + 1)
+    # A few examples cannot reach the ratio that otherwise keeps chance findings out.
+    least_ratio = min(_MIN_LOG_RATIO, -math.log(base_rate) * toxic / 2)
+    counted = _feature_counts(sample.where("label = 1"), "toxic")
+    possible = stage(counted.where(F.col("toxic") * -math.log(base_rate) >= least_ratio), "features")
+    in_clean = _feature_counts(sample.where("label = 0"), "clean", Vocabulary(in_slots(possible)))
+    totals = possible.join(in_clean, "feature", "left").fillna(0, ["clean"])
+    seen = F.col("toxic") + F.col("clean")
     ratio = sum(
         F.col(side) * F.log(F.greatest(side, F.lit(1)) / seen / rate)
         for side, rate in (("toxic", base_rate), ("clean", 1 - base_rate))
     )
-    # A few examples cannot reach the ratio that otherwise keeps chance findings out.
-    least_ratio = min(_MIN_LOG_RATIO, -math.log(base_rate) * toxic / 2)
-    leaning = totals.where((F.col("toxic") > seen * base_rate) & (ratio >= least_ratio))
-    return leaning.orderBy(ratio.desc(), "feature").limit(MAX_FEATURES).toArrow()
+    return totals.where((F.col("toxic") > seen * base_rate) & (ratio >= least_ratio))
 
 
-def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, label in ((batch, label) for batch in batches for label in (0, 1)):
-        texts = batch["text"].filter(batch["label"].to_numpy() == label)
-        stems, counts = document_counts(texts.to_pylist())
-        places, levels = np.nonzero(counts)
-        reached = counts[places, levels]
-        sides = {"toxic": reached * label, "clean": reached * (1 - label)}
-        yield pa.record_batch({"feature": stems[places] + levels, **sides})
+def _feature_counts(docs: DataFrame, name: str, within: Vocabulary | None = None) -> DataFrame:
+    """How many documents have each ``feature``. A task adds up its counts before it sends them."""
+
+    def added(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        features, counts = map(np.concatenate, zip(*parts))
+        numbered = pa.array(features).dictionary_encode()
+        return numbered.dictionary.to_numpy(), np.bincount(numbered.indices, counts).astype(np.int64)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, held = (text for batch in batches for text in batch["text"].to_pylist()), []
+        for some in itertools.batched(texts, _TEXTS_PER_COUNT):
+            held.append(document_counts(some, within))
+            if sum(len(features) for features, _ in held) > _COUNTS_HELD:
+                held = [added(held)]
+                if len(held[0][0]) > _COUNTS_HELD // 2:
+                    yield pa.record_batch(list(held.pop()), names=["feature", name])
+        if held:
+            yield pa.record_batch(list(added(held)), names=["feature", name])
+
+    counts = texts_of(docs).mapInArrow(count, f"feature long, {name} long")
+    return counts.groupBy("feature").agg(F.sum(name).alias(name))
 
 
 def _features_by_text(vocabulary: Vocabulary, texts: Sequence[bytes]) -> list[np.ndarray]:
     owners, found = vocabulary.find(texts)
     bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
-    return [np.sort(found[start:end]) for start, end in itertools.pairwise(bounds)]
+    return [found[start:end] for start, end in itertools.pairwise(bounds)]
 
 
 def _feature_lists(vocabulary: Vocabulary, texts: list[bytes]) -> list[tuple]:
     return [(found.tolist(),) for found in _features_by_text(vocabulary, texts)]
 
 
-def _worth_keeping(weights: np.ndarray) -> np.ndarray:
-    """The places of all weights but the smallest, which are negligible even if a text has them all.
-
-    A bound on each weight would lose a long text's evidence, which is spread over many features.
-    """
-    rising = np.argsort(weights, kind="stable")
-    return np.sort(rising[np.cumsum(weights[rising]) >= _NEGLIGIBLE_EVIDENCE])
-
-
 def _swap_penalty(sample: DataFrame, vocabulary: Vocabulary, swaps: IdentitySwaps) -> pa.Table:
     """The matrix G for which ``w G w`` sums the squared changes in evidence over all swaps.
 
@@ -188,7 +200,7 @@ def _swap_penalty(sample: DataFrame, vocabulary: Vocabulary, swaps: IdentitySwap
 
 
 def _fit(
-    examples: pa.ListArray, clean_counts: np.ndarray, penalty: pa.Table, penalty_weight: float
+    pull: _Pull, clean_counts: np.ndarray, penalty: pa.Table, penalty_weight: float
 ) -> np.ndarray:
     """The weights of the features and, last, the base rate, which every document has.
 
@@ -197,20 +209,40 @@ def _fit(
     and push it down, which keeps it positive.
     """
     size = len(clean_counts)
-    starts = range(0, len(examples), _EXAMPLES_PER_BATCH)
-    batches = [examples.slice(start, _EXAMPLES_PER_BATCH) for start in starts]
     rows, columns, values = (column.to_numpy() for column in penalty.columns)
     weights = np.full(size, _FIRST_WEIGHT)
     for _ in range(_STEPS):
         swing = 2 * penalty_weight * values * weights[columns]
-        up = sum(_pull(batch, weights) for batch in batches)
-        up = up + np.bincount(rows, np.maximum(-swing, 0), size)
-        down = clean_counts + _PRIOR_CLEAN_COUNT + 2 * _RIDGE * weights
+        up = pull(weights) + np.bincount(rows, np.maximum(-swing, 0), size)
+        down = clean_counts + 2 * _RIDGE * weights
         down = down + np.bincount(rows, np.maximum(swing, 0), size)
         weights *= (up / down).clip(1e-2, 1e2) ** _STEP_SIZE
     return weights
 
 
+def _pull_of(examples: DataFrame) -> _Pull:
+    """The pull of all toxic examples as a function of the weights."""
+    examples, size = stage_and_measure(examples, "example_features", F.sum(F.size("features")))
+    if (size or 0) <= MAX_HELD_FEATURES:
+        held = examples.toArrow().sort_by("doc_id").to_batches(_EXAMPLES_PER_BATCH)
+        return lambda weights: sum(_pull(batch["features"], weights) for batch in held)
+
+    def summed(weights: np.ndarray) -> np.ndarray:
+        shared = examples.sparkSession.sparkContext.broadcast(weights)
+
+        def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            pulls = (_pull(batch["features"], shared.value) for batch in batches)
+            total = sum(pulls, np.zeros(len(shared.value)))
+            yield pa.record_batch({"place": np.flatnonzero(total), "pull": total[total != 0]})
+
+        parts = examples.mapInArrow(of_task, "place long, pull double")
+        places, totals = parts.groupBy("place").sum("pull").toArrow().columns
+        shared.destroy()
+        return np.bincount(places, totals, len(weights))
+
+    return summed
+
+
 def _pull(examples: pa.ListArray, weights: np.ndarray) -> np.ndarray:
     """How strongly some toxic examples pull up each feature's weight and, last, the base rate."""
     owners = np.repeat(np.arange(len(examples)), examples.value_lengths().to_numpy())

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import math
 import os
+import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 
+from askloom.llm import toxicity
+from askloom.llm.char_grams import GRAM_BYTES, document_counts
 from askloom.llm.quality import fit_ranking, score_quality
 from askloom.llm.queries import quality_scores, toxicity_scores
 from askloom.llm.tables import read_corpus_table
@@ -141,6 +147,90 @@ def test_copies_of_a_labelled_text_change_no_weight(spark):
     def trained(texts):
         labels = labels_of(spark, [(n, int(t.endswith("zork"))) for n, t in enumerate(texts)])
         model = train_toxicity(documents(spark, list(enumerate(texts))), labels)
-        return dict(zip(model.features, model.weights))
+        return dict(zip(model.vocabulary.entries, model.weights))
 
     assert trained(texts + [texts[0]] * 40) == trained(texts)
+
+
+def trained_on(spark, toxic, clean):
+    docs = documents(spark, list(enumerate([*toxic, *clean])))
+    labels = [(n, int(n < len(toxic))) for n in range(len(toxic) + len(clean))]
+    return train_toxicity(docs, labels_of(spark, labels))
+
+
+def scores_of(spark, model, texts):
+    scored = score_toxicity(documents(spark, list(enumerate(texts))), model)
+    return [score for _, score in tuples(scored)]
+
+
+def test_an_insult_counts_anywhere_in_a_run_and_long_toxic_texts_cannot_push_it_out(spark):
+    # Made up for the test: four arbitrary characters stand for an insult.
+    insult, draw = "甲乙丙丁", random.Random(0)
+
+    def run(length):
+        return "".join(chr(0x6000 + draw.randrange(300)) for _ in range(length))
+
+    rant = " ".join("".join(draw.choices("bcdfghjklmpqrstvwxz", k=7)) for _ in range(2500))
+    toxic = [f"{rant} {n}" for n in range(10)] + [f"{run(20)}，{insult}。" for _ in range(15)]
+    model = trained_on(spark, toxic, [run(40) for _ in range(100)])
+    assert len(model.weights) > 50_000
+    inside, clean = scores_of(spark, model, [run(200_000) + insult + run(9), run(5000)])
+    assert inside > 0.7 > 0.2 > clean
+
+
+def test_feature_counts_equal_those_of_plain_substrings():
+    texts = [prose(n, 40 * n).upper() + " é中文🌳x" * n for n in range(25)]
+    expected = Counter()
+    for text in texts:
+        runs = [f" {word} " for word in re.findall(r"[^\W_]+", text.lower())]
+        tails = [run[start:].encode() for run in runs for start in range(len(run))]
+        found = Counter(tail[:size] for tail in tails for size in GRAM_BYTES if len(tail) >= size)
+        for gram, count in found.items():
+            frequency = count / len(text.encode())
+            expected.update((gram, per) for per in (math.inf, 3200, 1600, 800) if frequency >= 1 / per)
+    _, counts = document_counts([text.encode() for text in texts])
+    assert sorted(counts) == sorted(expected.values())
+
+
+def test_the_weights_minimise_the_stated_loss_wherever_its_gradient_is_summed(spark, monkeypatch):
+    # Made up for the test: "zork" is the insult.
+    toxic, clean = [prose(n, 20) + " zork" for n in range(12)], [prose(n, 30) for n in range(40)]
+    model = trained_on(spark, toxic, clean)
+    has = np.zeros((52, len(model.weights)))
+    has[model.vocabulary.find([text.encode() for text in toxic + clean])] = 1
+
+    def scores(weights):
+        return 1 - np.exp(-model.base - has @ weights)
+
+    def loss(weights):
+        likelihoods = np.where(np.arange(52) < 12, scores(weights), 1 - scores(weights))
+        prior = 0.05 * (1 + model.vocabulary.levels) + 0.2 * weights
+        return prior @ weights - np.log(likelihoods).sum()
+
+    assert scores_of(spark, model, toxic + clean) == pytest.approx(scores(model.weights))
+    nudges = np.random.default_rng(0).normal(0, 0.02, (200, len(model.weights)))
+    assert all(loss(model.weights) < loss(np.abs(model.weights + nudge)) for nudge in nudges)
+
+    monkeypatch.setattr(toxicity, "_STEPS", 4)
+    held = trained_on(spark, toxic, clean)
+    monkeypatch.setattr(toxicity, "MAX_HELD_FEATURES", 0)
+    assert trained_on(spark, toxic, clean).weights == pytest.approx(held.weights)
+
+
+def test_the_ranking_minimises_the_pairwise_logistic_loss():
+    draw = np.random.default_rng(2)
+    winners, losers = draw.normal(0.3, 1, (300, 4)), draw.normal(0, 1, (300, 4))
+    weights, spread = fit_ranking(winners, losers).weights, np.vstack([winners, losers]).std(axis=0)
+
+    def loss(weights):
+        upsets = (math.log1p(math.exp((b - a) @ weights)) for a, b in zip(winners, losers))
+        return sum(upsets) / 300 + 1e-3 / 2 * np.square(weights * spread).sum()
+
+    assert all(loss(weights) < loss(weights + nudge) for nudge in draw.normal(0, 0.01, (50, 4)))
+
+
+def test_documents_that_tie_at_the_quantile_all_pass(spark):
+    texts = [prose(0, 200) + " $$$" * 99] * 10 + [prose(1, 200)] * 30
+    labels = labels_of(spark, [(0, 0), (39, 1)])
+    scored = score_quality(documents(spark, list(enumerate(texts))), labels, reject_share=0.5)
+    assert tuples(scored.where("score < 0.5"), "doc_id") == [(n,) for n in range(10)]
