@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import functools
 import math
+import re
 import struct
 from collections.abc import Iterator, Mapping
 from pathlib import Path
@@ -26,6 +27,20 @@ from askloom.workers import map_rows
 # The pieces that are encoded on their own: contractions, words, numbers, other marks and spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that Unicode added after 16.0. The regex package knows them, but the
+# vocabularies' own tokenizer does not, and splits them off like any other mark.
+_NEWER_CHARACTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD-A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EEE 11B0A 11DB0-11DF1 1246F-1247F 12550-12686 16EA0-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24
+    1DF2B-1DFFF 1E6C0-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-3FC3F
+"""
+_NEWER = [
+    "-".join(chr(int(code, 16)) for code in span.split("-")) for span in _NEWER_CHARACTERS.split()
+]
+# A quick test, which lets all of the higher planes through.
+_MAYBE_NEWER = re.compile(f"[{''.join(s for s in _NEWER if s < '\uffff')}\U00010000-\U0010ffff]")
+
 _REMEMBERED_PIECES = 2**19
 _REMEMBERED_PAIRS = 2**18
 _LONGEST_REMEMBERED_PIECE = 32
@@ -38,7 +53,8 @@ def encode_documents(
 
     The ranks are a ``.tiktoken`` file, and there are no special tokens. ``round_trip`` adds the
     bytes ``decoded`` from the ids in the same pass. Null is the empty text. Rows that are repeated
-    or lack an id are encoded like any other, and other columns are ignored. Nothing is shuffled.
+    or lack an id are encoded like any other, and other columns are ignored. An empty table gives an
+    empty one. Nothing is shuffled, and time and memory are linear in a text's length.
     """
     ranks = _shared_ranks(docs, ranks_path)
 
@@ -70,6 +86,8 @@ class ByteCodec:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for every byte")
         self._pattern = regex.compile(pattern)
+        pinned = re.sub(r"\\p\{[LN]\w?\}", rf"[\g<0>--[{''.join(_NEWER)}]]", pattern)
+        self._pinned_pattern = regex.compile(pinned, regex.VERSION1)
         self._tokens = {rank: token for token, rank in ranks.items()}
         long_tokens = {rank: token for rank, token in self._tokens.items() if len(token) > 1}
         self._halves = {rank: _last_merge(token, ranks) for rank, token in long_tokens.items()}
@@ -80,7 +98,8 @@ class ByteCodec:
 
     def encode(self, text: str) -> bytes:
         """A text's ids, packed."""
-        pieces = self._pattern.findall(text, concurrent=False)
+        pattern = self._pinned_pattern if _MAYBE_NEWER.search(text) else self._pattern
+        pieces = pattern.findall(text, concurrent=False)
         return b"".join(map(self._pieces.__getitem__, pieces))
 
     def decode(self, ids: bytes) -> bytes:

@@ -83,3 +83,12 @@ def test_stored_ids_of_odd_rows_decode_in_a_job_of_their_own(spark):
 def test_a_vocabulary_that_merges_cannot_produce_is_refused():
     with pytest.raises(ValueError, match="not a merge"):
         ByteCodec({bytes([byte]): byte for byte in range(256)} | {b"abc": 256})
+
+
+def test_every_code_point_splits_as_in_tiktoken():
+    ranks = ranks_of(MULTILINGUAL)
+    codec, expected = ByteCodec(ranks), replaying(ranks)
+    for start in range(0, 0x110000, 0x800):
+        if start != 0xD800:
+            text = "".join(f"{chr(code)}'s" for code in range(start, start + 0x800))
+            assert codec.encode(text) == expected(text), hex(start)
