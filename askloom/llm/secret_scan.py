@@ -54,7 +54,8 @@ KINDS = (
 MASKS = {"live": "<SECRET>", "example": "<EXAMPLE>", "placeholder": "<PLACEHOLDER>"}
 
 _PLACEHOLDER_WORDS = "(?i)example|sample|dummy|change_?me|placeholder|redacted|your[_-]|xxxx"
-_MIN_DISTINCT_CHARACTERS = 6
+# Six distinct characters: after each new one, skip all that are among those seen so far.
+_VARIED = r"\A(.)\1*+(.)(?:\1|\2)*+(.)(?:\1|\2|\3)*+(.)(?:\1|\2|\3|\4)*+(.)(?:\1|\2|\3|\4|\5)*+."
 
 
 @dataclass(frozen=True)
@@ -78,7 +79,8 @@ def scan_secrets(docs: DataFrame, ownership: Ownership) -> DataFrame:
     exclusive ``end`` in code points, its ``kind``, ``value_hash``, numbers of ``owners`` and
     ``repositories``, and a ``verdict``: example, placeholder (few distinct characters or a telling
     word) or live. A null text has no findings. Rows that are repeated or lack an id are returned
-    like any other, and other columns are ignored.
+    like any other, and other columns are ignored. An empty table gives an empty one. Time and memory
+    are linear in a text's length, however long its secrets are.
     """
     scanned = _scan(docs, ownership)
     finding = F.expr("struct(start, kind_no, kind, end, value_hash, owners, repositories, verdict)")
@@ -130,7 +132,7 @@ def _matches(kind_no: int, kind: Kind) -> Column:
     )
 
     def described(piece: Column, place: Column) -> Column:
-        varied = F.array_size(F.array_distinct(F.split(piece.value, "")))
+        looks_live = piece.value.rlike(_VARIED) & ~piece.value.rlike(_PLACEHOLDER_WORDS)
         return F.struct(
             F.lit(kind_no).alias("kind_no"),
             place.alias("place"),
@@ -139,9 +141,7 @@ def _matches(kind_no: int, kind: Kind) -> Column:
             F.length(piece.value).alias("length"),
             (F.length(piece.value) >= kind.min_length).alias("long_enough"),
             F.sha2(piece.value, 256).alias("value_hash"),
-            ((varied >= _MIN_DISTINCT_CHARACTERS) & ~piece.value.rlike(_PLACEHOLDER_WORDS)).alias(
-                "looks_live"
-            ),
+            looks_live.alias("looks_live"),
         )
 
     found = F.transform(F.filter(pieces, lambda piece: piece.whole.isNotNull()), described)

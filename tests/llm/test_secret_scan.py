@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections import defaultdict
 
 from askloom.llm.queries import secret_spans
 from askloom.llm.secret_scan import Ownership, mask_secrets, scan_secrets
@@ -92,3 +93,24 @@ def test_odd_rows_without_secrets_pass_unchanged(spark):
     masked = mask_secrets(docs, BY_SOURCE)
     assert masked.dtypes == docs.dtypes and tuples(masked) == tuples(docs)
     assert tuples(scan_secrets(docs, BY_SOURCE)) == [(n, []) for (n,) in tuples(docs, "doc_id")]
+
+
+def test_one_very_long_secret_is_judged_by_all_its_characters(spark):
+    docs = documents(spark, [(1, f"é {'abcde' * 10**6} é"), (2, f"é {'abcde' * 10**6}f é")])
+    masked = tuples(mask_secrets(docs, BY_SOURCE), "text")
+    assert masked == [("é <PLACEHOLDER> é",), ("é <SECRET> é",)]
+
+
+def test_owners_and_repositories_equal_plain_counting(unaided_spark):
+    draw, holders = random.Random(2), defaultdict(set)
+    rows = [
+        (n, f"token=h7Gk2mPq9z{int(draw.expovariate(0.2))}", *draw.choices([*"abcd", None], k=2))
+        for n in range(300)
+    ]
+    for _, text, repository, owner in rows:
+        holders[text].add((owner, repository))
+    found = dict(scan_secrets(documents(unaided_spark, rows), BY_SOURCE).collect())
+    for doc_id, text, *_ in rows:
+        owners, repositories = len({owner for owner, _ in holders[text]}), len(holders[text])
+        verdict = "example" if owners >= 3 or owners > 1 and repositories >= 6 else "live"
+        assert [finding[-3:] for finding in found[doc_id]] == [(owners, repositories, verdict)]
