@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from askloom.llm.jaccard.boxes import search_tiles
 from askloom.llm.jaccard.routing import SLICE_WEIGHT, cells_by_prefix, grid_tiles, hub_tiles
 from askloom.llm.jaccard.rtree import CountTree
 from askloom.llm.jaccard.shingles import (
@@ -38,7 +39,8 @@ class JaccardJoin:
 
     A document without words links with nothing. Rows without an id are left out, an id counts once,
     and columns other than ``doc_id`` and ``text`` are ignored. A task holds about two slices of
-    ``slice_weight`` shingles at a time; that setting never changes a result.
+    ``slice_weight`` shingles at a time; that setting never changes a result. A longer text is
+    held whole, and an empty table gives empty results.
     """
 
     def __init__(
@@ -80,7 +82,8 @@ class JaccardJoin:
             known = _components(self._verified(crowds, spanning=True))
             links = links.unionByName(known.selectExpr("doc_id", "component AS other_id"))
             labelled = cells.join(known, "doc_id", "left")
-            cells = stage(labelled.withColumn("label", F.coalesce("component", "label")), "cells")
+            labelled = labelled.withColumn("label", F.coalesce("component", "label"))
+            cells = stage(labelled.drop("component"), "cells")
         found = self._verified(self._narrowed(cells), spanning=True)
         linked = _components(links.unionByName(found.select(links.columns)))
         least = linked.groupBy("component").agg(
@@ -94,7 +97,8 @@ class JaccardJoin:
     def _narrowed(self, cells: DataFrame) -> DataFrame:
         """Tiles of only those documents that their count vectors do not tell apart."""
         points = self._profiles.select("doc_id", "point")
-        tiles = grid_tiles(cells, self._slice_weight).join(points, "doc_id")
+        tiles = search_tiles(cells, points, self._similarity, self._slice_weight)
+        tiles = tiles.join(points, "doc_id")
         clusters = map_groups(
             tiles.select("tile", "side", "doc_id", "label", "whole", "point"),
             functools.partial(_cluster_tile, self._similarity),

@@ -46,7 +46,7 @@ def cells_by_prefix(profiles: DataFrame, similarity: Similarity) -> DataFrame:
 def hub_tiles(members: DataFrame, slice_weight: int) -> DataFrame:
     """For cells of several slices, tiles in which the cell's own document asks all the others."""
     cells = members.groupBy("cell").agg(
-        _slices(F.sum(_weight()), slice_weight).alias("slices"), F.count("*").alias("members")
+        _slices(F.sum(weight()), slice_weight).alias("slices"), F.count("*").alias("members")
     )
     crowds = stage(cells.where("slices > 1"), "crowds")
     is_hub = F.col("doc_id") == F.col("cell")
@@ -60,15 +60,10 @@ def hub_tiles(members: DataFrame, slice_weight: int) -> DataFrame:
     )
 
 
-def grid_tiles(members: DataFrame, slice_weight: int) -> DataFrame:
-    """Tiles in which any two documents of a cell meet, unless their labels are equal.
-
-    In a large cell, the documents of the heaviest label get slices of their own, which never meet
-    each other. A crowd that is known to be connected therefore costs only linear work. ``whole``
-    says that a tile is an entire cell.
-    """
+def sized_cells(members: DataFrame, slice_weight: int) -> DataFrame:
+    """The cells with several labels, and their slices: ``settled`` for the heaviest, and ``open``."""
     labels = members.groupBy("cell", "label").agg(
-        F.sum(_weight()).alias("weight"), F.count("*").alias("members")
+        F.sum(weight()).alias("weight"), F.count("*").alias("members")
     )
     settled_weight = F.when(F.sum("weight") > slice_weight, F.max("weight")).otherwise(0)
     cells = labels.groupBy("cell").agg(
@@ -78,7 +73,17 @@ def grid_tiles(members: DataFrame, slice_weight: int) -> DataFrame:
         F.sum("members").alias("members"),
         F.count("*").alias("labels"),
     )
-    mixed = stage(cells.where("labels > 1"), "mixed_cells")
+    return cells.where("labels > 1")
+
+
+def grid_tiles(members: DataFrame, slice_weight: int, sizes: DataFrame | None = None) -> DataFrame:
+    """Tiles in which any two documents of a cell meet, unless their labels are equal.
+
+    In a large cell, the documents of the heaviest label get slices of their own, which never meet
+    each other. A crowd that is known to be connected therefore costs only linear work. ``whole``
+    says that a tile is an entire cell. ``sizes`` are the ``sized_cells`` to tile; by default all.
+    """
+    mixed = sizes or stage(sized_cells(members, slice_weight), "mixed_cells")
     settled, open_slices = F.col("settled"), F.col("open")
     is_settled = (settled > 0) & (F.col("label") == F.col("heaviest"))
     own = F.when(is_settled, open_slices + _one_of(settled)).otherwise(_one_of(open_slices))
@@ -93,7 +98,8 @@ def grid_tiles(members: DataFrame, slice_weight: int) -> DataFrame:
     )
 
 
-def _weight() -> Column:
+def weight() -> Column:
+    """What a document adds to a slice or a box."""
     return F.col("size") + _BASE_WEIGHT
 
 

@@ -33,6 +33,7 @@ class CountTree:
         self._sizes = points.sum(axis=1, dtype=np.int64)
         self._similarity = similarity
         self._members = members
+        self._leaf_size = min(max(len(members) // FANOUT, 2), LEAF_SIZE)
         self._children = self._split(members)
 
     def candidates(self, queries: np.ndarray, labels: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -45,11 +46,11 @@ class CountTree:
 
     def _split(self, members: np.ndarray) -> list[_Node]:
         """Boxes for equal shares of the points, along the size or count that varies most."""
-        if len(members) <= LEAF_SIZE:
+        if len(members) <= self._leaf_size:
             return []
         axes = np.column_stack([self._sizes[members], self._points[members]])
         ordered = members[np.argsort(axes[:, np.ptp(axes, axis=0).argmax()], stable=True)]
-        shares = np.array_split(ordered, min(FANOUT, -(-len(members) // LEAF_SIZE)))
+        shares = np.array_split(ordered, min(FANOUT, -(-len(members) // self._leaf_size)))
         return [
             _Node(share, self._points[share].min(0), self._points[share].max(0), self._split(share))
             for share in shares

@@ -5,11 +5,13 @@ from __future__ import annotations
 import itertools
 import random
 import re
+from collections import Counter, defaultdict
 from fractions import Fraction
 
 import numpy as np
 import pytest
 
+from askloom.llm.jaccard.boxes import search_tiles
 from askloom.llm.jaccard.join import JaccardJoin, drop_near_copies
 from askloom.llm.jaccard.routing import grid_tiles
 from askloom.llm.jaccard.rtree import CountTree
@@ -114,3 +116,38 @@ def test_a_connected_crowd_costs_tiles_in_proportion_to_its_size(spark):
     )
     sizes = [size for _, size in grid_tiles(members, 2**18).groupBy("tile").count().collect()]
     assert sum(sizes) < 55_000 and max(sizes) < 400
+
+
+def test_pages_from_templates_meet_once_and_boxes_keep_many_apart(spark, monkeypatch):
+    def page(seed):
+        words, draw = prose(0, 100).split(), random.Random(seed)
+        for slot in range(8):
+            words[12 * slot + 5] = f"value{draw.randrange(3)}"
+        return " ".join(words) + f" {prose(1, 40)}" * (seed % 2)
+
+    def noting(*arguments):
+        searches.append(search_tiles(*arguments))
+        return searches[-1]
+
+    texts, searches, tiles = {n: page(n) for n in range(400)}, [], defaultdict(list)
+    monkeypatch.setattr("askloom.llm.jaccard.join.search_tiles", noting)
+    join = JaccardJoin(documents(spark, list(texts.items())), slice_weight=25_000)
+    assert tuples(join.groups()) == brute_force_groups(texts, Similarity())
+    for tile, side, doc_id in tuples(searches[0], "tile", "side", "doc_id"):
+        tiles[tile].append((side, doc_id))
+    met = Counter(
+        frozenset((one, other))
+        for members in tiles.values()
+        for (side, one), (other_side, other) in itertools.combinations(members, 2)
+        if side + other_side == 0
+    )
+    assert max(met.values()) == 1 and len(met) < 0.6 * 400 * 399 / 2
+
+
+def test_even_a_small_tree_prunes_by_its_boxes(monkeypatch):
+    similarity, rows, tested = Similarity(), np.arange(8), []
+    texts = [edited(prose(n % 4, 100 + 50 * (n % 4)), 1, n) for n in rows.tolist()]
+    points = np.array([count_vector(similarity.shingles(text.encode())) for text in texts])
+    monkeypatch.setattr(CountTree, "_pairs", lambda _, *sides: tested.append(sides[:2]) or ())
+    list(CountTree(points, rows, similarity).candidates(rows, rows.copy()))
+    assert sum(len(queries) * len(members) for queries, members in tested) == 16
