@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askloom.llm.tables import BucketedTable
-from askloom.llm.warc import header_field, revisit_header
+from askloom.llm.warc import contradicts_digest, header_field, revisit_header
 from askloom.operators.joins import lookup
 from askloom.sources.snapshots import read_snapshot, write_snapshot
 from askloom.sources.workspace import stage
@@ -33,10 +33,13 @@ class Archive:
     def write(self, records: DataFrame, min_revisit_bytes: int = MIN_REVISIT_BYTES) -> None:
         """Make these records the archive's content. Payloads that it holds already are reused.
 
-        The digest is computed from the bytes, whatever a header declares. Of the responses that
-        share a payload of ``min_revisit_bytes`` or more, all but the one with the smallest
-        ``record_id`` are marked as revisits of it. A null part is empty. Repeated rows are each
-        stored, and a record without an id neither revisits nor is revisited.
+        The digest is computed from the bytes, and a record whose header declares another one is
+        listed in ``contradicted``. Of the responses that share a payload of ``min_revisit_bytes`` or
+        more, all but the one with the smallest ``record_id`` are marked as revisits of it.
+
+        A null part is empty. Repeated rows are each stored, and a record without an id neither
+        revisits nor is revisited. Other columns are ignored, and no records give an empty archive.
+        A payload is held whole, and shuffled once.
         """
         parts = [F.coalesce(part, F.lit(b"")).alias(part) for part in _PARTS]
         keyed = records.select("record_id", *parts).withColumn("digest", _digest())
@@ -45,7 +48,9 @@ class Archive:
         is_response = header_field("warc_header", "WARC-Type") == "response"
         may_share = is_response & (F.length("payload") >= min_revisit_bytes)
         sharer = F.when(may_share, F.col("record_id"))
-        heads = stage(keyed.withColumn("sharer", sharer).drop("payload"), "headers")
+        contradicted = contradicts_digest("warc_header", "payload", F.col("digest"))
+        marked = keyed.withColumns({"sharer": sharer, "contradicted": contradicted})
+        heads = stage(marked.drop("payload"), "headers")
         payloads = heads.groupBy("digest").agg(
             F.count("*").alias("uses"),
             F.min("sharer").alias("first_id"),
@@ -57,11 +62,17 @@ class Archive:
             "http_header",
             "digest",
             "uses",
+            "contradicted",
             "IF(sharer > first_id, first_id, NULL) AS refers_to",
             "IF(sharer > first_id, coalesce(first_name, '<>'), NULL) AS refers_to_name",
         )
         write_snapshot(headers, self._headers)
 
+    def contradicted(self) -> DataFrame:
+        """The records that arrived with a payload other than the one their own header declares."""
+        headers = read_snapshot(self._spark, self._headers)
+        return headers.where("contradicted").select("record_id", "warc_header", "digest")
+
     def originals(self) -> DataFrame:
         """Every record as it was written, byte for byte. A lost or damaged payload is an error."""
         return self._joined().select("record_id", *_PARTS)

@@ -10,6 +10,7 @@ import gzip
 import io
 import itertools
 import re
+import string
 from collections.abc import Iterator
 from operator import itemgetter
 from typing import BinaryIO
@@ -17,13 +18,14 @@ from typing import BinaryIO
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askloom.functions.columns import ColumnOrName
+from askloom.functions.columns import ColumnOrName, let
 from askloom.llm.workers import text_bytes
 from askloom.workers import map_rows
 
 PAGE_URN = "urn:askloom:page:"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+_BASE32 = "abcdefghijklmnopqrstuvwxyz234567"
 _RECORD_END = "\r\n\r\n"
 # Headers are handled in Latin-1, which maps every byte to one character and back.
 _BYTES = "ISO-8859-1"
@@ -72,6 +74,33 @@ def header_field(header: ColumnOrName, name: str) -> Column:
     return F.nullif(F.regexp_extract(F.decode(header, _BYTES), pattern, 1), F.lit(""))
 
 
+def contradicts_digest(header: ColumnOrName, payload: ColumnOrName, sha256: Column) -> Column:
+    """Whether a header declares a payload digest, in hex or base 32, that the payload does not have.
+
+    An unknown algorithm contradicts nothing, nor does a revisit, which describes another's payload.
+    """
+    declared = F.lower(header_field(header, "WARC-Payload-Digest"))
+    algorithm = F.translate(F.substring_index(declared, ":", 1), "-", "")
+    stated = F.rtrim(F.substring_index(declared, ":", -1), F.lit("= \t"))
+    actual = (
+        F.when(algorithm == "sha256", F.lower(F.hex(sha256)))
+        .when(algorithm == "sha1", F.sha1(payload))
+        .when(algorithm == "md5", F.md5(payload))
+    )
+
+    def in_base32(forty_bits: Column) -> Column:
+        digits = F.lpad(F.conv(F.rpad(forty_bits, 10, "0"), 16, 32), 8, "0")
+        needed = F.left(digits, F.ceil(F.length(forty_bits) * 4 / 5).cast("int"))
+        return F.translate(needed, string.digits + string.ascii_uppercase[:22], _BASE32)
+
+    def differs(digest: Column) -> Column:
+        groups = F.transform(F.regexp_extract_all(digest, F.lit(".{1,10}"), 0), in_base32)
+        return (stated != digest) & (stated != F.array_join(groups, ""))
+
+    is_revisit = header_field(header, "WARC-Type").eqNullSafe("revisit")
+    return F.coalesce(let(actual, differs) & ~is_revisit, F.lit(False))
+
+
 def revisit_header(header: ColumnOrName, block_bytes: Column, target: ColumnOrName) -> Column:
     """The WARC header of a response, rewritten for a revisit of the record named ``target``."""
     outdated = r"(?i)(?<=\n)(?:(?:WARC-Type|WARC-Block-Digest|Content-Length):[^\n]*\n|\r?\n\z)"

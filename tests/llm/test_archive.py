@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from askloom.llm.archive import Archive
+from askloom.llm.queries import archived_pages
 from askloom.llm.warc import read_warc_files, record_bytes, response_records, write_warc_files
 from tests.comparing import tuples
 
@@ -112,3 +115,31 @@ def test_a_payload_that_does_not_match_its_digest_is_an_error(spark, out):
     archive.write(records_of(spark, (1, "u", "true")))
     with pytest.raises(PySparkException, match="Lost or damaged payload"):
         archive.originals().collect()
+
+
+def test_the_records_read_back_equal_those_of_a_plain_dictionary(spark, corpus):
+    firsts, expected = {}, []
+    for page in pq.read_table(f"{corpus}/pages.parquet").sort_by("page_id").to_pylist():
+        payload = (page["html"] or "").encode()
+        first = firsts.get(payload) if len(payload) >= 100 else None
+        firsts.setdefault(payload, page["page_id"])
+        digest, kind = hashlib.sha256(payload).hexdigest(), "response" if first is None else "revisit"
+        expected.append((page["page_id"], len(payload), digest, kind, first))
+    assert tuples(archived_pages(spark, corpus)) == expected
+
+
+def test_a_payload_that_contradicts_its_header_is_stored_and_listed(spark, out):
+    # The payloads with odd ids are damaged on purpose for the test.
+    digests = {name: hashlib.new(name, b"sound").digest() for name in ("md5", "sha1", "sha256")}
+    declared = [
+        f"WARC/1.1\r\nWARC-Payload-Digest: {name}:{encode(digest).decode()}\r\n\r\n".encode()
+        for name, digest in digests.items()
+        for encode in (base64.b16encode, base64.b32encode)
+    ]
+    rows = [(header, b"", payload) for header in declared for payload in (b"sound", b"damaged")]
+    rows += [(declared[0].replace(b"md5", b"new"), b"", b"x"), (b"WARC/1.1\r\n\r\n", b"", b"x")]
+    records = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], ["record_id", *PARTS])
+    archive = Archive(spark, out)
+    archive.write(records)
+    assert tuples(archive.contradicted(), "record_id") == [(n,) for n in range(1, 12, 2)]
+    assert tuples(archive.originals()) == tuples(records)
