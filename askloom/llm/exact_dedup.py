@@ -36,7 +36,8 @@ class DigestIndex:
 
         Returns ``doc_id``, ``keep_id``, ``group_size`` (the batch's rows with that text), ``kept``
         and ``digest``. Repeated rows are each counted and returned. A row without an id is never
-        kept. Other columns are ignored.
+        kept. Other columns are ignored, and an empty batch gives no rows. A text of any length is
+        hashed where it lies.
         """
         rows = stage(docs.select(F.col("doc_id").cast("bigint"), _digest("text")), "digests")
         groups = rows.groupBy("digest").agg(

@@ -81,7 +81,8 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataF
     place is reported, and an inexact one unless it overlaps a match of its notice that is no worse.
 
     Null is the empty text. Rows that are repeated or lack an id are scanned like any other, and
-    other columns are ignored. Nothing is shuffled.
+    other columns are ignored. An empty table gives an empty one. Nothing is shuffled, and time and
+    memory are linear in a text's length.
     """
 
     def scan(texts: list[bytes]) -> Iterator[tuple]:

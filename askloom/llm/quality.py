@@ -65,7 +65,8 @@ def score_quality(
     scores under 0.5; ties pass. By default it is the quantile that best separates the labels.
 
     Null is the empty text. Rows that are repeated or lack an id are scored like any other, and
-    other columns are ignored. Without both labels there is no preference, and all score 0.5.
+    other columns are ignored. Without both labels there is no preference, and all score 0.5. An
+    empty table gives an empty one. Time and memory are linear in a text's length.
     """
     described = map_texts(docs, _describe, "features array<float>")
     described = stage(described, "features")

@@ -106,6 +106,7 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     phrases = [notice.phrase for notice in CORE_NOTICES]
     verbatim = F.filter("matches", lambda match: (match.edits == 0) & match.phrase.isin(phrases))
     closeness = F.transform("matches", lambda match: 1 - match.edits / F.length(match.phrase))
+    spans = F.transform("matches", lambda m: F.concat_ws(":", m.label, m.start, m.end, m.edits))
 
     def labels(matches: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(matches.label)), ",")
@@ -119,6 +120,7 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
         labels(verbatim).alias("base_labels"),
         labels(F.col("matches")).alias("labels"),
         F.coalesce(F.array_max(closeness), F.lit(0.0)).alias("score"),
+        F.array_join(spans, ",").alias("spans"),
     )
 
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections import defaultdict
 from pathlib import Path
 
 import pyarrow.parquet as pq
 
 from askloom.llm.exact_dedup import DigestIndex, drop_exact_copies
+from askloom.llm.queries import exact_duplicates
 from tests.comparing import tuples
-from tests.llm.corpora import documents, odd_documents
+from tests.llm.corpora import documents, odd_documents, texts_in
 
 DECISION = ("doc_id", "keep_id", "group_size", "kept")
 
@@ -53,3 +56,14 @@ def test_the_filter_keeps_each_id_once_with_all_its_columns(spark, out):
     kept = drop_exact_copies(docs, DigestIndex(spark, out))
     assert kept.dtypes == docs.dtypes
     assert [doc_id for (doc_id,) in tuples(kept, "doc_id")] == [-7, 1, 2, 4, 5, 6, 7, 8, 9]
+
+
+def test_the_decisions_equal_those_of_a_plain_dictionary(spark, corpus):
+    groups = defaultdict(list)
+    for doc_id, text in texts_in(corpus).items():
+        groups[text.encode().lower()].append(doc_id)
+    assert tuples(exact_duplicates(spark, corpus)) == sorted(
+        (doc_id, max(ids), len(ids), doc_id == max(ids), hashlib.sha256(text).hexdigest())
+        for text, ids in groups.items()
+        for doc_id in ids
+    )

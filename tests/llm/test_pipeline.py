@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
+
 import corpus_pipeline
 from askloom.llm.tables import read_corpus_table
 from askloom.sources.workspace import stage
 from tests.comparing import tuples
-from tests.llm.corpora import prose, write_corpus
+from tests.llm.corpora import odd_documents, prose, write_corpus
 
 
 def test_each_stage_acts_on_its_own_cases_and_on_nothing_else(spark, tmp_path):
@@ -36,5 +38,18 @@ def test_odd_documents_reach_the_sequences(spark, odd_corpus):
     assert packed == {1, 2, 4, 5, 6, 7, 8, 9}
 
 
+@pytest.mark.parametrize(("place", "rows"), [(0, 14), (1, 9), (2, 10), (3, 14)])
+def test_each_stage_copes_with_repeated_rows_and_clashing_columns(spark, empty_corpus, place, rows):
+    docs = odd_documents(spark)
+    kept = corpus_pipeline.STAGES[place][1](spark, docs, empty_corpus)
+    assert kept.dtypes == docs.dtypes and len(found := tuples(kept)) == rows
+    assert set(found) <= set(tuples(docs))
+
+
+def test_packing_takes_each_of_the_odd_ids_once(spark, empty_corpus):
+    pieces = corpus_pipeline.pack(spark, odd_documents(spark), empty_corpus)
+    assert tuples(pieces.where("start = 0"), "doc_id") == [(n,) for n in (-7, *range(10))]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
