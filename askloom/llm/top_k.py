@@ -22,8 +22,10 @@ from askloom.sizing import spread
 from askloom.sources.workspace import stage
 from askloom.workers import prepare_workers
 
-ROWS_PER_SHARD = 16_384
-QUERIES_PER_BLOCK = 2_048
+# A shard or a block has at least so many rows, unless they exceed the components that a task holds.
+_SHARD_SIZES = (2**14, 2**22)
+_BLOCK_SIZES = (2**11, 2**23)
+_INTEGER_TYPES = {"tinyint": 2**7, "smallint": 2**15, "int": 2**31}
 
 _WAVE_GROWTH = 8
 _QUERIES_AT_ONCE = 128
@@ -36,26 +38,31 @@ def top_k_search(
     vectors: DataFrame,
     k: int,
     scale: float,
-    rows_per_shard: int = ROWS_PER_SHARD,
-    queries_per_block: int = QUERIES_PER_BLOCK,
+    rows_per_shard: int | None = None,
+    queries_per_block: int | None = None,
 ) -> DataFrame:
     """Each query's ``k`` best vectors: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both inputs have ``vec_id`` and ``embedding``. A component x counts as ``floor(scale * x)``, and
     the score is the integer inner product; ties go to the smaller id. A query never finds its own
-    id. Every block of queries meets every shard of vectors in a task of bounded size.
+    id. Every block of queries meets every shard of vectors in a task of bounded size. By default
+    there are about as many such tiles as shuffle partitions, as square as memory allows, which
+    copies the fewest rows. Vectors travel as the narrowest integers that hold them.
 
     Rows without an id, and vectors that are null or hold a null or non-finite component, take no
     part. An id counts once. A short vector is padded with zeros, and a score beyond 64 bits is
-    clamped. Other columns are ignored.
+    clamped. Other columns are ignored, and if either table is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     prepare_workers(vectors.sparkSession)
-    shards = max(math.ceil(vectors.count() / rows_per_shard), 1)
-    blocks = max(math.ceil(queries.count() / queries_per_block), 1)
-    asking = _usable(queries).withColumn("block", _one_of(blocks))
-    offered = _usable(vectors).withColumn("shard", _one_of(shards))
+    (asking, offered), (n_queries, n_vectors), width, scale = _packed(queries, vectors, scale)
+    tiles = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    side = math.sqrt(n_queries * n_vectors / tiles)
+    shards = math.ceil(n_vectors / (rows_per_shard or _bounded(side, width, *_SHARD_SIZES))) or 1
+    blocks = math.ceil(n_queries / (queries_per_block or _bounded(side, width, *_BLOCK_SIZES))) or 1
+    asking = asking.withColumn("block", _one_of(blocks))
+    offered = offered.withColumn("shard", _one_of(shards))
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_search_shard(block, shard, k, scale), _HITS)
@@ -133,6 +140,25 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return one_row_per_id(rows, "vec_id", "embedding").where(finite)
 
 
+def _packed(
+    queries: DataFrame, vectors: DataFrame, scale: float
+) -> tuple[list[DataFrame], tuple[int, ...], int, float]:
+    """Both sides, their rows, the greatest width, and the scale that is left to apply."""
+    sides = [_usable(queries), _usable(vectors)]
+    reach = F.greatest(F.array_max("embedding"), -F.array_min("embedding")) * abs(scale)
+    measures = F.count("*"), *(F.zeroifnull(F.max(x)) for x in (F.array_size("embedding"), reach))
+    counts, widths, reaches = zip(*(side.agg(*measures).first() for side in sides))
+    for kind, limit in _INTEGER_TYPES.items():
+        if max(reaches) < limit:
+            integers = F.transform("embedding", lambda x: F.floor(x * scale).cast(kind))
+            return [side.withColumn("embedding", integers) for side in sides], counts, max(widths), 1.0
+    return sides, counts, max(widths), scale
+
+
+def _bounded(rows: float, width: int, least_rows: int, most_components: int) -> float:
+    return min(max(rows, least_rows), most_components / max(width, 1))
+
+
 def _one_of(count: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
 
