@@ -34,8 +34,8 @@ class Archive:
         """Make these records the archive's content. Payloads that it holds already are reused.
 
         The digest is computed from the bytes, and a record whose header declares another one is
-        listed in ``contradicted``. Of the responses that share a payload of ``min_revisit_bytes`` or
-        more, all but the one with the smallest ``record_id`` are marked as revisits of it.
+        listed in ``contradicted``. Of the responses that share a payload of ``min_revisit_bytes``
+        or more, all but the one with the smallest ``record_id`` are marked as revisits of it.
 
         A null part is empty. Repeated rows are each stored, and a record without an id neither
         revisits nor is revisited. Other columns are ignored, and no records give an empty archive.

@@ -34,8 +34,9 @@ _STARTS_AT_ONCE = 2**17
 def grams(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length in turn, the text number and hash of the n-gram at every character.
 
-    Words are lower-cased and stand between spaces, which an n-gram may include but not cross. A word
-    is thus recognised inside compounds, and anywhere in the long runs of scripts without spaces.
+    Words are lower-cased and stand between spaces, which an n-gram may include but not cross. A
+    word is thus recognised inside compounds, and anywhere in the long runs of scripts without
+    spaces.
     """
     strings = pa.array([text.decode(errors="replace") for text in texts], pa.large_string())
     lowered = pc.replace_substring_regex(pc.utf8_lower(strings), _OTHER_MARKS, " ")
@@ -58,7 +59,7 @@ def grams(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def document_counts(
     texts: Sequence[bytes], within: Vocabulary | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The features of all n-grams, or of those in a vocabulary, and how many of the texts have each."""
+    """The features of all n-grams, or of a vocabulary's, and how many of the texts have each."""
     found = within.occurrences(texts) if within else grams(texts)
     owners, hashes = _concatenated(found)
     numbered = pc.dictionary_encode(hashes)

@@ -1,6 +1,6 @@
 """An exact Jaccard join on word shingles, with R-trees of count vectors.
 
 ``shingles`` turns texts into sets and points, ``routing`` deals documents that might link into
-tiles of bounded size, ``boxes`` prunes the tiles of wide cells, ``rtree`` joins the points of a tile,
-and ``join`` runs the whole search.
+tiles of bounded size, ``boxes`` prunes the tiles of wide cells, ``rtree`` joins the points of a
+tile, and ``join`` runs the whole search.
 """

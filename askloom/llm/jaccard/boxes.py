@@ -1,9 +1,9 @@
 """The upper level of the R-tree, for cells that are too wide to be compared in one grid of slices.
 
-Pages from one template that just miss the threshold share their rarest shingles in many ways, so they
-fill many large cells that overlap. Those are merged, which lets each pair meet once. A wide cell is
-then packed into boxes of neighbouring points, and two boxes form a tile only if their corners allow a
-link. The others are dropped before any document is copied.
+Pages from one template that just miss the threshold share their rarest shingles in many ways, so
+they fill many large cells that overlap. Those are merged, which lets each pair meet once. A wide
+cell is then packed into boxes of neighbouring points, and two boxes form a tile only if their
+corners allow a link. The others are dropped before any document is copied.
 """
 
 from __future__ import annotations
@@ -31,9 +31,10 @@ _CORNERS = """box bigint, cell bigint, label bigint, smallest bigint, largest bi
 def search_tiles(
     members: DataFrame, points: DataFrame, similarity: Similarity, slice_weight: int
 ) -> DataFrame:
-    """Tiles as ``grid_tiles`` gives them, in which any two documents of a cell that may link meet."""
+    """Tiles like those of ``grid_tiles``, in which a cell's documents meet if they may link."""
     is_wide = F.col("open") > 1
-    sizes, wide = stage_and_measure(sized_cells(members, slice_weight), "sizes", F.count_if(is_wide))
+    sizes = sized_cells(members, slice_weight)
+    sizes, wide = stage_and_measure(sizes, "sizes", F.count_if(is_wide))
     if not wide:
         return grid_tiles(members, slice_weight, sizes)
     members = stage(_merged_overlaps(members, sizes), "merged_cells")
@@ -68,7 +69,7 @@ def _open_pairs(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _packed(crowds: DataFrame, slice_weight: int) -> DataFrame:
-    """Each document's ``box``, by size and then by its counts. The heaviest label is packed apart."""
+    """Each document's ``box``, by size and then by counts. The heaviest label is packed apart."""
     rows = crowds.withColumn("is_settled", F.expr("settled > 1 AND label = heaviest"))
     ordered = in_order(rows, ["cell", "is_settled", "size", "point", "doc_id"], "rank")
     weighed = running(
@@ -106,4 +107,5 @@ def _corners(box: int, rows: Iterable[tuple]) -> Iterator[tuple]:
     points = unpack_counts(packed, GROUPS)
     sizes = points.sum(axis=1, dtype=np.int64).tolist()
     label = labels[0] if len(set(labels)) == 1 else None
-    yield box, cells[0], label, min(sizes), max(sizes), points.min(0).tolist(), points.max(0).tolist()
+    lower, upper = points.min(axis=0).tolist(), points.max(axis=0).tolist()
+    yield box, cells[0], label, min(sizes), max(sizes), lower, upper

@@ -61,7 +61,7 @@ def hub_tiles(members: DataFrame, slice_weight: int) -> DataFrame:
 
 
 def sized_cells(members: DataFrame, slice_weight: int) -> DataFrame:
-    """The cells with several labels, and their slices: ``settled`` for the heaviest, and ``open``."""
+    """The cells with several labels, and their ``open`` slices and the heaviest's ``settled``."""
     labels = members.groupBy("cell", "label").agg(
         F.sum(weight()).alias("weight"), F.count("*").alias("members")
     )

@@ -1,12 +1,12 @@
 """Document fingerprints: Merkle trees over paragraphs and sections, in Spark's own functions.
 
-A paragraph runs up to and including its line breaks, so the paragraphs add up to the text. A section
-ends at a blank line, or after a paragraph whose own hash says so, which is one in four. An insertion
-therefore changes one section and leaves the later ones as they were.
+A paragraph runs up to and including its line breaks, so the paragraphs add up to the text. A
+section ends at a blank line, or after a paragraph whose own hash says so, which is one in four. An
+insertion therefore changes one section and leaves the later ones as they were.
 
-A fingerprint is the tree as text, ``ROOT|SECTION:LEAF,LEAF|SECTION:LEAF``. The root is a SHA-256 over
-the full hashes below it, so equal roots mean equal texts. Sections and leaves are listed by the first
-64 bits of theirs, and a leaf is followed by the code points of its paragraph.
+A fingerprint is the tree as text, ``ROOT|SECTION:LEAF,LEAF|SECTION:LEAF``. The root is a SHA-256
+over the full hashes below it, so equal roots mean equal texts. Sections and leaves are listed by
+the first 64 bits of theirs, and a leaf is followed by the code points of its paragraph.
 """
 
 from __future__ import annotations

@@ -76,7 +76,8 @@ def pack_documents(
     most ``BYTES_PER_RUN`` and one document at a time. The cuts are optimal within each such run,
     and do not depend on how the input is partitioned. A null or empty text is just ``end_id``. Rows
     without an id are left out, an id is packed once, and other columns are ignored. An empty table
-    gives no pieces, and a very long text is tokenized whole and spans as many sequences as it needs.
+    gives no pieces, and a very long text is tokenized whole and spans as many sequences as it
+    needs.
     """
     definition = Path(tokenizer_path).read_text("utf-8")
     shared = docs.sparkSession.sparkContext.broadcast(definition)

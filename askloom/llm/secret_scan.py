@@ -79,8 +79,8 @@ def scan_secrets(docs: DataFrame, ownership: Ownership) -> DataFrame:
     exclusive ``end`` in code points, its ``kind``, ``value_hash``, numbers of ``owners`` and
     ``repositories``, and a ``verdict``: example, placeholder (few distinct characters or a telling
     word) or live. A null text has no findings. Rows that are repeated or lack an id are returned
-    like any other, and other columns are ignored. An empty table gives an empty one. Time and memory
-    are linear in a text's length, however long its secrets are.
+    like any other, and other columns are ignored. An empty table gives an empty one. Time and
+    memory are linear in a text's length, however long its secrets are.
     """
     scanned = _scan(docs, ownership)
     finding = F.expr("struct(start, kind_no, kind, end, value_hash, owners, repositories, verdict)")

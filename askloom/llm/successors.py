@@ -16,7 +16,7 @@ MAX_BLOCKS = 2**20
 
 
 def with_next_text(docs: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
-    """Each ``doc_id`` with its ``text`` and that of the ``next`` id; after the last comes the first.
+    """Each ``doc_id`` with its ``text`` and that of the ``next`` id, or for the last, the first.
 
     Some ids, picked by their hash, each open a block, however the ids are spread. Their documents
     are also sent to the end of the block before, so that a window over each block sees every

@@ -151,7 +151,8 @@ def _packed(
     for kind, limit in _INTEGER_TYPES.items():
         if max(reaches) < limit:
             integers = F.transform("embedding", lambda x: F.floor(x * scale).cast(kind))
-            return [side.withColumn("embedding", integers) for side in sides], counts, max(widths), 1.0
+            packed = [side.withColumn("embedding", integers) for side in sides]
+            return packed, counts, max(widths), 1.0
     return sides, counts, max(widths), scale
 
 

@@ -37,8 +37,9 @@ THRESHOLD = 0.7
 # step sums its gradient in Spark. The model is the same either way.
 MAX_HELD_FEATURES = 2**24
 
-# Every feature is treated as if it had also been seen in this many clean documents, once more for each
-# level. Where the examples leave it open, a word's mere presence thus counts rather than its frequency.
+# Every feature is treated as if it had also been seen in this many clean documents, once more for
+# each level. Where the examples leave it open, a word's mere presence thus counts rather than its
+# frequency.
 _PRIOR_CLEAN_COUNT = 0.05
 _RIDGE = 0.2
 _MIN_LOG_RATIO = 5
@@ -99,8 +100,8 @@ def train_toxicity(
     """Fit a model on at most ``max_training_rows`` documents whose ``label`` is 1 if toxic, else 0.
 
     Copies of a text with the same label count once. Texts stay on the executors. Every feature that
-    tells toxic from clean texts enters the model, whose size is fixed. Without toxic examples, every
-    text scores next to 0.
+    tells toxic from clean texts enters the model, whose size is fixed. Without toxic examples,
+    every text scores next to 0.
     """
     prepare_workers(docs.sparkSession)
     texts = docs.select("doc_id", text_bytes())
@@ -131,7 +132,8 @@ def _telling_features(sample: DataFrame, toxic: int, clean: int) -> DataFrame:
     # A few examples cannot reach the ratio that otherwise keeps chance findings out.
     least_ratio = min(_MIN_LOG_RATIO, -math.log(base_rate) * toxic / 2)
     counted = _feature_counts(sample.where("label = 1"), "toxic")
-    possible = stage(counted.where(F.col("toxic") * -math.log(base_rate) >= least_ratio), "features")
+    best_ratio = F.col("toxic") * -math.log(base_rate)
+    possible = stage(counted.where(best_ratio >= least_ratio), "features")
     in_clean = _feature_counts(sample.where("label = 0"), "clean", Vocabulary(in_slots(possible)))
     totals = possible.join(in_clean, "feature", "left").fillna(0, ["clean"])
     seen = F.col("toxic") + F.col("clean")
@@ -148,7 +150,8 @@ def _feature_counts(docs: DataFrame, name: str, within: Vocabulary | None = None
     def added(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
         features, counts = map(np.concatenate, zip(*parts))
         numbered = pa.array(features).dictionary_encode()
-        return numbered.dictionary.to_numpy(), np.bincount(numbered.indices, counts).astype(np.int64)
+        totals = np.bincount(numbered.indices, counts).astype(np.int64)
+        return numbered.dictionary.to_numpy(), totals
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, held = (text for batch in batches for text in batch["text"].to_pylist()), []

@@ -90,9 +90,9 @@ class TurnStore:
 def splice(prefixes: DataFrame, splices: DataFrame, monoid: Monoid) -> DataFrame:
     """The prefix rows of conversations whose first turns are replaced by those of another.
 
-    ``splices`` has a ``conv_id`` at most once, with its ``base_id`` and a number ``head``. The result
-    starts with the base's first ``head`` turns, as far as there are any, and goes on after the
-    conversation's own first ``head``. A conversation without a splice stays as it is.
+    ``splices`` has a ``conv_id`` at most once, with its ``base_id`` and a number ``head``. The
+    result starts with the base's first ``head`` turns, as far as there are any, and goes on after
+    the conversation's own first ``head``. A conversation without a splice stays as it is.
     """
     wanted = splices.where("head > 0").select("conv_id", "base_id", "head")
     places = wanted.selectExpr(

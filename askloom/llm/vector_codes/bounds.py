@@ -1,9 +1,9 @@
 """Nearest codebook entries under adaptive distance bounds.
 
-After Drake and Hamerly, "Accelerated k-means with adaptive distance bounds" (2012). A point keeps an
-upper bound on the distance to its entry, rising lower bounds for the b next closest, and one outer
-bound for all others. When entries move, the bounds loosen by as much, and only the entries whose
-bound the upper one reaches are measured again.
+After Drake and Hamerly, "Accelerated k-means with adaptive distance bounds" (2012). A point keeps
+an upper bound on the distance to its entry, rising lower bounds for the b next closest, and one
+outer bound for all others. When entries move, the bounds loosen by as much, and only the entries
+whose bound the upper one reaches are measured again.
 
 Bounds are rounded outwards and settle a point only if they do so strictly. Every other case is
 decided on exact integer distances, so the assignments are those of a full search.

@@ -41,8 +41,9 @@ _STATE = """entries binary, bounds binary, code binary, error bigint,
 class Compression(NamedTuple):
     """The ``codes``, and the ``codebooks`` by part, entry and component.
 
-    ``failures`` has, for each pass after the first, how many parts had 0, 1, ... b + 1 failing lower
-    bounds. The first of those kept their entry unseen, and only the last were searched in full.
+    ``failures`` has, for each pass after the first, how many parts had 0, 1, ... b + 1 failing
+    lower bounds. The first of those kept their entry unseen, and only the last were searched in
+    full.
     """
 
     codes: DataFrame
@@ -71,8 +72,8 @@ def compress_vectors(
 
     Rows without an id, and vectors that are null or hold a null or non-finite component, take no
     part. An id counts once. Vectors are padded with zeros to the longest, and to a multiple of
-    ``parts``. With too few vectors the codebooks are smaller, and with none all is empty. Components
-    beyond ``MAX_COMPONENT`` and errors beyond ``MAX_ERROR`` are clamped.
+    ``parts``. With too few vectors the codebooks are smaller, and with none all is empty.
+    Components beyond ``MAX_COMPONENT`` and errors beyond ``MAX_ERROR`` are clamped.
     """
     if parts < 1 or rounds < 0 or not 1 <= entries <= 256:
         raise ValueError("There must be a part, and a codebook has from 1 to 256 entries")
@@ -121,7 +122,7 @@ class _Pass:
         return self.codebooks.shape[1] // 4 - self.given_up
 
     def following(self, sums: Sequence[int], failed: Sequence[int]) -> _Pass:
-        """The next pass: entries at their means, and b cut to what paid, but not under an eighth."""
+        """The next pass: entries at their means, and b cut to what paid, down to an eighth."""
         parts, entries, width = self.codebooks.shape
         tallies = np.array(sums, object).reshape(parts, entries, width + 1)
         counts = tallies[..., :1]
@@ -186,7 +187,7 @@ def _run_pass(
 
 
 def _assign(step: _Pass, batch: pa.RecordBatch) -> tuple[dict[str, pa.Array], np.ndarray]:
-    """A batch's new columns, and its tallies: of failed bounds, then each entry's count and sums."""
+    """A batch's new columns, and its tallies: failed bounds, then each entry's count and sums."""
     parts, entries, width = step.codebooks.shape
     points = _cut(batch["vector"], parts, width)
     previous = step.codebooks if step.previous is None else step.previous
@@ -210,7 +211,8 @@ def _assign(step: _Pass, batch: pa.RecordBatch) -> tuple[dict[str, pa.Array], np
     if step.is_last:
         errors = squared_distances(points, codebooks[chosen]).sum(axis=0).clip(max=MAX_ERROR)
         return {"code": _packed(nearest.T), "error": pa.array(errors.astype(np.int64))}, tallies
-    state = {name: _packed(np.stack(side, 1)) for name, side in zip(Neighbours._fields, zip(*found))}
+    stacked = (np.stack(side, axis=1) for side in zip(*found))
+    state = dict(zip(Neighbours._fields, map(_packed, stacked)))
     return {"vector": batch["vector"], **state}, tallies
 
 

@@ -75,7 +75,7 @@ def header_field(header: ColumnOrName, name: str) -> Column:
 
 
 def contradicts_digest(header: ColumnOrName, payload: ColumnOrName, sha256: Column) -> Column:
-    """Whether a header declares a payload digest, in hex or base 32, that the payload does not have.
+    """Whether a header declares a digest, in hex or base 32, that its payload does not have.
 
     An unknown algorithm contradicts nothing, nor does a revisit, which describes another's payload.
     """

@@ -123,7 +123,8 @@ def test_the_records_read_back_equal_those_of_a_plain_dictionary(spark, corpus):
         payload = (page["html"] or "").encode()
         first = firsts.get(payload) if len(payload) >= 100 else None
         firsts.setdefault(payload, page["page_id"])
-        digest, kind = hashlib.sha256(payload).hexdigest(), "response" if first is None else "revisit"
+        digest = hashlib.sha256(payload).hexdigest()
+        kind = "response" if first is None else "revisit"
         expected.append((page["page_id"], len(payload), digest, kind, first))
     assert tuples(archived_pages(spark, corpus)) == expected
 
@@ -138,7 +139,8 @@ def test_a_payload_that_contradicts_its_header_is_stored_and_listed(spark, out):
     ]
     rows = [(header, b"", payload) for header in declared for payload in (b"sound", b"damaged")]
     rows += [(declared[0].replace(b"md5", b"new"), b"", b"x"), (b"WARC/1.1\r\n\r\n", b"", b"x")]
-    records = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], ["record_id", *PARTS])
+    numbered = [(n, *row) for n, row in enumerate(rows)]
+    records = spark.createDataFrame(numbered, ["record_id", *PARTS])
     archive = Archive(spark, out)
     archive.write(records)
     assert tuples(archive.contradicted(), "record_id") == [(n,) for n in range(1, 12, 2)]

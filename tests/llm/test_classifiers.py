@@ -187,7 +187,8 @@ def test_feature_counts_equal_those_of_plain_substrings():
         found = Counter(tail[:size] for tail in tails for size in GRAM_BYTES if len(tail) >= size)
         for gram, count in found.items():
             frequency = count / len(text.encode())
-            expected.update((gram, per) for per in (math.inf, 3200, 1600, 800) if frequency >= 1 / per)
+            levels = (per for per in (math.inf, 3200, 1600, 800) if frequency >= 1 / per)
+            expected.update((gram, level) for level in levels)
     _, counts = document_counts([text.encode() for text in texts])
     assert sorted(counts) == sorted(expected.values())
 

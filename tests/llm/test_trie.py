@@ -54,7 +54,7 @@ def test_the_trie_of_a_corpus_equals_the_plain_version(spark, corpus):
     assert tuples(shared_prefixes(spark, corpus).drop("turn_ref")) == expected
 
 
-def test_spliced_conversations_with_streamed_digests_equal_the_plain_version(unaided_spark, tangled):
+def test_splices_with_streamed_digests_equal_the_plain_version(unaided_spark, tangled):
     store, conversations, splices = tangled
     nodes = conversation_trie(store, table(unaided_spark, splices, SPLICES), max_ends_at_once=3)
     rebuilt = spliced(conversations, splices)
