@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. All
 but the last return the columns that they were given, and an empty table gives an empty table. Each
-reads every text whole, in time and memory linear in its length, and none is disturbed by extra columns.
+reads every text whole, in time and memory linear in its length, and none is disturbed by extra
+columns.
 """
 
 from __future__ import annotations
