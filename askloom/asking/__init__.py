@@ -1,9 +1,9 @@
 """Answering plain-language questions about tables, any number of them at once.
 
 Each question becomes a small plan tree: ``words`` and ``grammar`` read it, ``binding`` ties it to
-columns, ``memory`` supplies what it refers back to, and ``tree`` writes its SQL. ``planning`` does so
-for a table of questions, and looks the values that they name up in the data.
+columns, ``memory`` supplies what it refers back to, and ``tree`` writes its SQL. ``planning`` does
+so for a table of questions, and looks the values that they name up in the data.
 
-No plan is run on its own. ``rollup`` scans each table once for all of them, and ``evaluation`` joins
-the plans, which ``probes`` turns into rows, to those totals.
+No plan is run on its own. ``rollup`` scans each table once for all of them, and ``evaluation``
+joins the plans, which ``probes`` turns into rows, to those totals.
 """

@@ -39,7 +39,7 @@ def run_plans(plans: DataFrame, tables: Bindings, stored: DataFrame | None = Non
     """
     needs = F.struct(
         *(
-            F.struct(*(F.expr(f"any({kind} AND {sql}) AS `{step}`") for step, sql in _STEPS.items()))
+            F.struct(*(F.expr(f"any({kind} AND {sql}) `{step}`") for step, sql in _STEPS.items()))
             for kind in ("is_scope", "NOT is_scope")
         )
     )

@@ -28,9 +28,9 @@ class TableGuide:
 
     ``dimensions`` are the text columns in which named values are looked for. ``measures`` hold
     numbers, which are parsed from text unless the column is among the ``typed`` ones. ``others``,
-    such as dates, can only be grouped by. ``nouns`` mean a row, the ``glossary`` gives other phrases
-    for a column, and ``paraphrases`` put local turns of phrase in plain words. A logged follow-up
-    never refers to one of the ``placeholders``.
+    such as dates, can only be grouped by. ``nouns`` mean a row, the ``glossary`` gives other
+    phrases for a column, and ``paraphrases`` put local turns of phrase in plain words. A logged
+    follow-up never refers to one of the ``placeholders``.
     """
 
     name: str
@@ -110,7 +110,8 @@ def discover_guide(name: str, table: DataFrame) -> TableGuide:
     types = {field.name: field.dataType for field in table.schema}
     texts = [column for column, kind in types.items() if isinstance(kind, StringType)]
     typed = [column for column, kind in types.items() if isinstance(kind, NumericType)]
-    plain = (c for c, kind in types.items() if isinstance(kind, AtomicType) and kind != BinaryType())
+    atomic = (column for column, kind in types.items() if isinstance(kind, AtomicType))
+    plain = (column for column in atomic if types[column] != BinaryType())
     wordy = table.agg(*(is_wordy(quoted(column)) for column in texts)).first() if texts else ()
     noun = row_noun(name)
     return TableGuide(

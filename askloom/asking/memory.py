@@ -1,4 +1,4 @@
-"""What a follow-up refers to: rows of the conversation's own answers, or the top of a logged one."""
+"""What a follow-up refers to: rows of its conversation's answers, or the top of a logged one."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ class NoReferent(Declined):
 
 
 class Answer(NamedTuple):
-    """An earlier answer of ``size`` rows. Follow-ups have ``taken`` spans, lastly those ``picked``."""
+    """An earlier answer of ``size`` rows, with all spans ``taken`` and those ``picked`` last."""
 
     table: str
     plan: object

@@ -1,4 +1,4 @@
-"""Planning a table of questions on the executors, with the values that they name found in the data."""
+"""Planning a table of questions on the executors, with their values looked up in the data."""
 
 from __future__ import annotations
 
@@ -42,12 +42,12 @@ class Planned(NamedTuple):
 
 
 def plan_questions(questions: DataFrame, context: Context, tables: Bindings) -> Planned:
-    """Add to each ``question`` its ``status``, and its ``sql_query`` and ``plan_id`` or a ``reason``.
+    """Add each ``question``'s ``status``, with its ``sql_query`` and ``plan_id`` or a ``reason``.
 
-    The status is ``answered``, ``not_understood`` or ``no_referent``. Rows may have a ``history`` as
-    ``Memory`` takes it, which ``state`` carries on, and the ``table_name`` that they are about. Each
-    distinct question is read once, and again if it names values, after those have been looked up.
-    Spark's parser checks one statement for all that differ only in their literals.
+    The status is ``answered``, ``not_understood`` or ``no_referent``. Rows may have a ``history``
+    as ``Memory`` takes it, which ``state`` carries on, and the ``table_name`` that they are about.
+    Each distinct question is read once, and again if it names values, after those have been looked
+    up. Spark's parser checks one statement for all that differ only in their literals.
     """
     inputs = [F.col(n) if n in questions.columns else F.lit(None).cast("string") for n in _ASKED]
     key = F.sha2(F.array_join(F.array(*(F.sha2(text, 256) for text in inputs)), ",", ""), 256)
@@ -69,7 +69,7 @@ def plan_questions(questions: DataFrame, context: Context, tables: Bindings) ->
 
 
 def classify_questions(questions: DataFrame, context: Context) -> DataFrame:
-    """Add whether each ``question`` is ``readable``, ``refers_back``, or ``repeats`` an earlier one."""
+    """Add whether each ``question`` is ``readable``, ``refers_back``, or ``repeats`` another."""
 
     def classify(rows: Iterator[tuple]) -> Iterator[tuple]:
         lexicon = Lexicon(context)

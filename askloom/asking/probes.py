@@ -36,7 +36,7 @@ PLAN = f"""struct<
 
 
 class Grain(NamedTuple):
-    """SQL for what to group a source's rows by, and for the number to total. It reads ``fields``."""
+    """SQL over ``fields`` for what to group a source's rows by, and for the number to total."""
 
     source: tree.Source
     fields: tuple[tree.Field, ...]
@@ -152,9 +152,9 @@ def _test(condition: tree.Condition, cells: list[str]) -> dict:
 def _on_grid(condition: tree.Compares) -> tuple[str, list[tuple[int, int]]] | None:
     """SQL for a number's place on a grid that has the bounds on it, and the spans of places wanted.
 
-    The k-th point has the place 2k, and all that lies between two points the odd one between theirs.
-    "Over 40" thus totals prices by tens, and not one by one. Bounds with more digits than a double
-    holds exactly have no grid.
+    The k-th point has the place 2k, and all that lies between two points the odd one between
+    theirs. "Over 40" thus totals prices by tens, and not one by one. Bounds with more digits than a
+    double holds exactly have no grid.
     """
     numbers = [Decimal(number) for _, number in condition.bounds]
     scale = max(-number.normalize().as_tuple().exponent for number in numbers)

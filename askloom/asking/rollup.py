@@ -22,7 +22,8 @@ from askloom.sources.workspace import stage
 # Further grains of a table get another scan, which keeps a plan's code small.
 GRAINS_PER_SCAN = 256
 
-# How the totals of smaller groups make those of a larger one. ``scaled`` is a sum that stays finite.
+# How the totals of smaller groups make those of a larger one. ``scaled`` is a sum that stays
+# finite.
 FOLDS = {"rows": F.sum, "numbers": F.sum, "sum": F.sum, "scaled": F.sum, "min": F.min, "max": F.max}
 
 _KEYS = ["grain", "handle", "cells"]
@@ -113,7 +114,8 @@ def _with_fields(spark: SparkSession, root: tree.Source, fields: Sequence[tree.F
     for (source, column), name in names.items():
         members[source.alias].append(F.col(name).alias(column))
     plain = members.pop("", [])
-    return rows_of(root).select(*plain, *(F.struct(*m).alias(alias) for alias, m in members.items()))
+    aliased = (F.struct(*columns).alias(alias) for alias, columns in members.items())
+    return rows_of(root).select(*plain, *aliased)
 
 
 def _in_blocks(totals: DataFrame) -> DataFrame:

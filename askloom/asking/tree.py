@@ -1,8 +1,8 @@
 """The plan of an answer as a typed tree, and the Spark SQL that states it.
 
-A ``Summary`` groups the rows that meet some conditions, ``Having`` keeps some of its groups, ``Tally``
-counts them, and the ``Ranking`` at the top orders and cuts the result. A condition may itself hold a
-ranking, which is how "the five most common species" narrows a breakdown.
+A ``Summary`` groups the rows that meet some conditions, ``Having`` keeps some of its groups,
+``Tally`` counts them, and the ``Ranking`` at the top orders and cuts the result. A condition may
+itself hold a ranking, which is how "the five most common species" narrows a breakdown.
 """
 
 from __future__ import annotations
@@ -177,9 +177,10 @@ Condition = Contains | Compares | Lacks | OneOf | Among | Not
 class Figure:
     """A number for each group.
 
-    ``count`` is its rows that meet the conditions ``when``, and ``rate`` their percentage. ``share``
-    is its percentage of the rows, or of a field's total, in the group one level up. ``distinct``,
-    ``mean``, ``sum``, ``max`` and ``min`` are over a field, and ignore what is missing.
+    ``count`` is its rows that meet the conditions ``when``, and ``rate`` their percentage.
+    ``share`` is its percentage of the rows, or of a field's total, in the group one level up.
+    ``distinct``, ``mean``, ``sum``, ``max`` and ``min`` are over a field, and ignore what is
+    missing.
     """
 
     metric: str = "count"
@@ -230,7 +231,8 @@ class Summary:
     @property
     def sql(self) -> str:
         values = [field.text for field in self.groups] + [f.sql(self.groups) for f in self.figures]
-        columns = (v if v == name else f"{v} AS {name}" for v, name in zip(values, columns_of(self)))
+        named = zip(values, columns_of(self))
+        columns = (value if value == name else f"{value} AS {name}" for value, name in named)
         clauses = [f"SELECT {', '.join(columns)}", *(source.sql for source in self.sources)]
         if self.conditions:
             clauses.append(f"WHERE {all_of(self.conditions)}")

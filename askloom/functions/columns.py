@@ -36,7 +36,7 @@ def computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def let(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once, however often and in whichever lambda it is used."""
+    """``body`` of a value that is computed once, however often it is used, also in lambdas."""
     return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
 
 

@@ -17,8 +17,8 @@ from askloom.sources.workspace import run_together, stage, stage_and_measure
 def publish_agents(agents: DataFrame, changes: DataFrame, output_dir: str) -> DataFrame:
     """Apply create-or-update calls to the ``catalog`` and return it; set ``invalid_changes`` aside.
 
-    The first run starts from ``agents``. From then on the catalog in the output is the record, and a
-    run writes only the agents that it changes. A change that is no newer than an agent's last one
+    The first run starts from ``agents``. From then on the catalog in the output is the record, and
+    a run writes only the agents that it changes. A change that is no newer than an agent's last one
     has no effect. The ``action`` tells what has become of an agent since the start.
     """
     spark = changes.sparkSession

@@ -32,8 +32,8 @@ def hold_conversations(questions: DataFrame, tables: Bindings, output_dir: str)
 
     The transcripts are appended to the tables ``turns`` and ``results`` of the store in
     ``output_dir``. New questions follow a stored conversation's last turn, and one that is stored
-    under its number already is not asked again. Returns all turns of these conversations, with a row
-    for each row of their results, or one that gives the ``reason`` for declining.
+    under its number already is not asked again. Returns all turns of these conversations, with a
+    row for each row of their results, or one that gives the ``reason`` for declining.
 
     A question that stands alone opens a topic, and follow-ups refer to the answers within it. All
     topics advance together, so the tables are read once per step of the longest one.
@@ -64,7 +64,9 @@ def hold_conversations(questions: DataFrame, tables: Bindings, output_dir: str)
     return rows.unionByName(transcript.where("status = 'declined'"), allowMissingColumns=True)
 
 
-def _schedule(asked: DataFrame, stored: DataFrame, context: Context) -> tuple[DataFrame, int | None]:
+def _schedule(
+    asked: DataFrame, stored: DataFrame, context: Context
+) -> tuple[DataFrame, int | None]:
     """The new turns with their final numbers and their ``step`` in a topic, and the last step."""
     known = stored.select(asked.columns)
     new = lookup(asked, known, asked.columns, "left_anti", null_safe=True)
@@ -85,7 +87,7 @@ def _schedule(asked: DataFrame, stored: DataFrame, context: Context) -> tuple[Da
 def _answer_step(
     asked: DataFrame, before: DataFrame, context: Context, tables: Bindings
 ) -> tuple[DataFrame, DataFrame]:
-    """The turns and results of questions whose previous turns, where they matter, are ``before``."""
+    """The turns and results of some questions. The turns that they follow up are ``before``."""
     histories = before.selectExpr("conversation_no", "turn_no + 1 AS turn_no", "history")
     outcomes, plans = plan_questions(asked.join(histories, _TURN, "left"), context, tables)
     answers = run_plans(plans, tables, tables[STORED_RESULTS])

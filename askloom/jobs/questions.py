@@ -29,7 +29,8 @@ def answer_questions(
 
     Nothing is known of the tables beforehand, but for the ``links`` that questions may follow.
     Writes ``questions``, each ``answered`` with its SQL or ``declined`` with the ``reason``. Writes
-    and returns ``answers``: a row per group with its ``labels`` and ``values``, or one declined row.
+    and returns ``answers``: a row per group with its ``labels`` and ``values``, or one declined
+    row.
     """
     spark = questions.sparkSession
     tables = open_tables(spark, tables)

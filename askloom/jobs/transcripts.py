@@ -75,8 +75,10 @@ def append_lines(stored: DataFrame, lines: DataFrame, output_dir: str) -> DataFr
     write_snapshot(quarantine, f"{output_dir}/quarantine")
     if span := _line_span(received):
         touched = [segment for segment in store.segments if _overlap(segment.facts["lines"], span)]
-        new = received.join(store.read("messages", touched).select("line_id"), "line_id", "left_anti")
-        ends = lookup(store.read("ends"), received.select("conv_id").distinct(), ["conv_id"], "inner")
+        known = store.read("messages", touched).select("line_id")
+        new = received.join(known, "line_id", "left_anti")
+        conversations = received.select("conv_id").distinct()
+        ends = lookup(store.read("ends"), conversations, ["conv_id"], "left_semi")
         continued = continue_transcripts(ends, new, "line_id")
         appended, count = stage_and_measure(continued, "appended", F.count("*"))
         if count:

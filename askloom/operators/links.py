@@ -1,7 +1,7 @@
 """Finding how tables link, as inclusions of a column's values in another table's key.
 
-A table's key is its first column. A column is a candidate if it is named after that table or key, or
-if a small sketch of its values lies within the key and chance cannot explain that. Chance does
+A table's key is its first column. A column is a candidate if it is named after that table or key,
+or if a small sketch of its values lies within the key and chance cannot explain that. Chance does
 explain it for keys that count up, since these include any column of small numbers. Every candidate
 is then checked against the whole tables.
 """
@@ -46,8 +46,8 @@ def discover_links(
     """One row for each candidate link, with exact counts and whether it is ``accepted``.
 
     A link is accepted if no key occurs twice, so that joining never multiplies a row, and no other
-    candidate of its column is as good. One that is not ``named`` must also find ``min_inclusion`` of
-    its distinct values in the key. Null and dangling values are counted, and are no obstacle.
+    candidate of its column is as good. One that is not ``named`` must also find ``min_inclusion``
+    of its distinct values in the key. Null and dangling values are counted, and are no obstacle.
     """
     spark = next(iter(tables.values())).sparkSession
     pairs = dict(_comparable_pairs(tables))
@@ -69,7 +69,8 @@ def discover_links(
         F.try_divide(F.count("holders"), F.count("value")).alias("inclusion"),
     )
     repeats = keys.groupBy("target").agg(F.expr("count_if(holders > 1) AS repeated_keys"))
-    counted = candidates.join(inclusions, [*_COLUMN, "target"], "left").join(repeats, "target", "left")
+    counted = candidates.join(inclusions, [*_COLUMN, "target"], "left")
+    counted = counted.join(repeats, "target", "left")
     counted = counted.fillna(0, ["row_count", "null_rows", "dangling_rows", "repeated_keys"])
     sound = F.expr(f"repeated_keys = 0 AND (named OR inclusion >= {min_inclusion}) IS TRUE")
     merit = F.struct(sound, "named", "inclusion")
@@ -101,7 +102,7 @@ def _comparable_pairs(tables: Mapping[str, DataFrame]) -> Iterator[tuple[Link, b
 
 
 def _names(column: str, noun: str, repeats_key: bool) -> bool:
-    """As ``ward``, ``home_ward_id`` or ``wardkey`` name the wards, and ``custkey`` the customers."""
+    """As ``ward``, ``home_ward_id`` or ``wardkey`` name wards, and ``custkey`` customers."""
     stem = _KEY_ENDING.sub("", column)
     shortens = stem != column and len(stem) >= 3 and noun.startswith(stem)
     spells = any(f"_{name}".endswith(f"_{noun}") for name in (column, stem))

@@ -34,10 +34,10 @@ def infer_placeholders(
 ) -> DataFrame:
     """Every non-null ``label`` of the columns, its rows, and whether it ``is_placeholder`` and why.
 
-    A label is one if it has no letter or digit. It is suspected if it has ``min_rows`` and lacks the
-    ``detail`` ``min_ratio`` times as often as all other rows. Suspects are placeholders where chance
-    cannot explain them and their column accounts for the gaps best. The other suspects, and other
-    spellings of placeholders, are taken, surest first, up to ``doubtful_share`` of the rows.
+    A label is one if it has no letter or digit. It is suspected if it has ``min_rows`` and lacks
+    the ``detail`` ``min_ratio`` times as often as all other rows. Suspects are placeholders where
+    chance cannot explain them and their column accounts for the gaps best. The other suspects, and
+    other spellings of placeholders, are taken, surest first, up to ``doubtful_share`` of the rows.
     """
     cells = text_cells(table, columns, F.isnull(quoted(detail)).alias("gap"))
     counts = cells.groupBy("column", "value").agg(F.count("*"), F.count_if("gap"))

@@ -3,8 +3,8 @@
 d edits leave one of any d + 1 disjoint q-grams of a text intact, so each text probes the pool with
 just its d + 1 rarest. That fails for very short texts, and among many from one template, where even
 the rarest q-grams are common. Those meet on what is left of them after up to d deletions instead,
-which only texts that are truly close have in common. The cheaper way is chosen for each length, from
-exact counts, so the work is never that of all pairs.
+which only texts that are truly close have in common. The cheaper way is chosen for each length,
+from exact counts, so the work is never that of all pairs.
 """
 
 from __future__ import annotations

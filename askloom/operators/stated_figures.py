@@ -1,8 +1,8 @@
 """Checking the figures that answers state in prose against the results that came with them.
 
 A number fits a figure if it lies within half a unit of the figure's last digit. That range join is
-made an equi-join: each number is rounded, exactly, to every precision that its request's figures use,
-and both ways if it lies on a half.
+made an equi-join: each number is rounded, exactly, to every precision that its request's figures
+use, and both ways if it lies on a half.
 """
 
 from __future__ import annotations
@@ -40,7 +40,8 @@ def stated_figures(messages: DataFrame, responses: DataFrame) -> DataFrame:
     native = unnest(finals, f"{msg.TEXT}.parts", "part_no", "prose")
     native = native.selectExpr(*NATIVE_PLACE, "part_no", "request_id", "prose")
     enveloped = read_parts(responses, "final_response")
-    parts = native.union(enveloped.selectExpr(*ENVELOPE_PLACE, "part_no", "request_id", "part.text"))
+    enveloped = enveloped.selectExpr(*ENVELOPE_PLACE, "part_no", "request_id", "part.text")
+    parts = native.union(enveloped)
     found = parts.withColumn("figures", F.regexp_extract_all("prose", F.lit(_FIGURE), 0))
     distinct = found.drop("prose").where("array_size(figures) > 0").distinct()
     return unnest(distinct, "figures", "figure_no", "figure").drop("figures")
@@ -65,7 +66,8 @@ def check_figures(messages: DataFrame, responses: DataFrame) -> DataFrame:
     )
     cells = logged_cells(messages, responses).withColumn("number", safe_number("value"))
     # A group is one result, which was a single value in the log.
-    results = cells.where("col_no = 0 OR number IS NOT NULL").groupBy(*PLACE, "part_no", "request_id")
+    telling = cells.where("col_no = 0 OR number IS NOT NULL")
+    results = telling.groupBy(*PLACE, "part_no", "request_id")
     results = results.agg(F.expr("collect_list(struct(row_no, col_no, value, number)) AS cells"))
     cited = lookup(results, precisions, _REQUEST, "inner").select(*_REQUEST, "precisions", "cells")
     evidence = map_rows(
@@ -105,4 +107,4 @@ def _numbers(cells: Sequence[dict]) -> Iterator[tuple[str, Fraction]]:
                 members.append((group, number))
                 totals[group] += number
     yield from (("total", total) for total in totals.values())
-    yield from (("share", 100 * number / totals[group]) for group, number in members if totals[group])
+    yield from (("share", 100 * part / totals[group]) for group, part in members if totals[group])

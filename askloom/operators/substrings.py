@@ -17,7 +17,7 @@ _GRAM_LENGTH = 6
 
 
 def containing(cells: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each distinct row of ``cells`` with every ``text`` wanted under its keys that its ``value`` has.
+    """Each distinct row of ``cells``, with every ``text`` of its keys that its ``value`` contains.
 
     Beyond a few texts, each is found through the one of its q-grams that the fewest cells have.
     Texts are compared exactly, and must not be empty.

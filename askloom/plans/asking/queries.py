@@ -93,7 +93,7 @@ def hold_conversations_job(
 def answer_free_form_questions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write and run SQL for the logged tree questions and follow-ups that have no verified query."""
+    """Write and run SQL for logged tree questions and follow-ups that have no verified query."""
     logs = ("chat_requests", "chat_messages", "a2a_responses")
     tables = read_tables(spark, data_dir, *logs, "agents", "conversation_bindings", "trees")
     output_dir = output_dir or fresh_folder(spark, "free_form_answers")

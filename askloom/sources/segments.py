@@ -1,9 +1,9 @@
 """Tables that grow by immutable Parquet segments, which a manifest lists.
 
 A change writes only its own segment and then the next manifest, in one step. Whatever a stopped run
-has left behind is listed nowhere, so readers see the tables before a change or after it. Every eight
-segments of a size are merged into one, so a row is rewritten once per eightfold growth and the list
-stays short. Nothing is deleted, and one job at a time may write.
+has left behind is listed nowhere, so readers see the tables before a change or after it. Every
+eight segments of a size are merged into one, so a row is rewritten once per eightfold growth and
+the list stays short. Nothing is deleted, and one job at a time may write.
 """
 
 from __future__ import annotations
@@ -62,7 +62,7 @@ class SegmentStore:
             self._schemas |= {t: StructType.fromJson(s) for t, s in manifest["schemas"].items()}
 
     def read(self, table: str, segments: Sequence[Segment] | None = None) -> DataFrame:
-        """A table's rows in all segments or in the given ones, with the name of their ``segment``."""
+        """A table's rows in all segments or the given ones, with the name of their ``segment``."""
         segments = self.segments if segments is None else segments
         schema = StructType(list(self._schemas[table])).add("segment", "string")
         reader = self._spark.read.schema(schema)

@@ -1,8 +1,8 @@
 """Structured Streaming jobs over the live logs.
 
 The logs repeat rows and deliver some of them days late, and these jobs count each exactly once.
-None drops a row for being late or forgets what it has written, so neither a late row nor a late copy
-changes that. State is kept in RocksDB.
+None drops a row for being late or forgets what it has written, so neither a late row nor a late
+copy changes that. State is kept in RocksDB.
 
 Every job takes an ``interval`` between batches, such as ``"1 minute"``; without one it works off
 what is there and stops.

@@ -1,8 +1,8 @@
 """Appending each key of a stream once, however late its copies come, without keeping it in state.
 
 The keys that were appended are remembered in the output itself. Each segment of it is sorted into
-hash buckets and comes with a Bloom filter of about four bytes a key. A batch asks the filters first,
-and reads stored keys only from the buckets in which one of its own may be.
+hash buckets and comes with a Bloom filter of about four bytes a key. A batch asks the filters
+first, and reads stored keys only from the buckets in which one of its own may be.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ class SeenRows:
         return self._store.read("rows").select(self._columns)
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
-        """Append the rows with new keys. Adding a batch again, as after a restart, changes nothing."""
+        """Append the rows with new keys. A batch that is replayed after a restart adds nothing."""
         rows = self._offered.advance(batch)
         count = rows.count()
         if count and (buckets := self.suspected_buckets(rows, count)):
@@ -92,7 +92,7 @@ class SeenRows:
         return self._contents(rows, count, segments[-1].facts["last_batch"])
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        """Each key's ``bucket``, and its ``block`` and ``bits`` in a filter of so many ``blocks``."""
+        """Each key's ``bucket``, and its ``block`` and ``bits`` in a filter of ``blocks``."""
         key_hash = F.xxhash64(*self._keys)
         return rows.select(
             F.col("blocks").cast("bigint"),

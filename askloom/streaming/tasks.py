@@ -55,9 +55,9 @@ def stream_task_events(
 ) -> sinks.LiveTable:
     """Append one ``event`` for each task, with its ``state`` and when it was ``last_seen``.
 
-    The event is ``final`` as soon as a final status arrives, or ``timeout`` once the log has moved on
-    by ``timeout`` without a word of the task. Only open tasks have state and a timer. Whatever comes
-    for a task after its event, however late, adds no second one.
+    The event is ``final`` as soon as a final status arrives, or ``timeout`` once the log has moved
+    on by ``timeout`` without a word of the task. Only open tasks have state and a timer. Whatever
+    comes for a task after its event, however late, adds no second one.
     """
     timed = responses.withWatermark("ingest_ts", "0 seconds")
     envelopes = _task_envelopes(timed).selectExpr(
@@ -67,8 +67,10 @@ def stream_task_events(
         "unix_micros(ingest_ts) AS micros",
         *("response_id", "envelope_no", "state"),
     )
-    # The watermark only drives the timers. Spark tests this column for lateness, and null is never late.
-    clock = F.lit(None).cast("timestamp").alias("clock", metadata=timed.schema["ingest_ts"].metadata)
+    # The watermark only drives the timers. Spark tests this column for lateness, and null is never
+    # late.
+    marks = timed.schema["ingest_ts"].metadata
+    clock = F.lit(None).cast("timestamp").alias("clock", metadata=marks)
     combined = map_rows(envelopes, _combined, f"task_id string, {_PROGRESS}").select("*", clock)
     events = combined.groupBy("task_id").applyInPandasWithState(
         partial(_follow, timeout // timedelta(milliseconds=1)),
@@ -126,7 +128,8 @@ def _follow(
 ) -> Iterator[pd.DataFrame]:
     columns = (frame[list(_Progress._fields)].astype(object) for frame in frames)
     arrived = (row for part in columns for row in part.where(part.notna(), None).values.tolist())
-    known = itertools.chain([state.get] if state.exists else [], () if state.hasTimedOut else arrived)
+    stored = [state.get] if state.exists else []
+    known = stored if state.hasTimedOut else itertools.chain(stored, arrived)
     progress = reduce(_Progress.merged, map(_Progress._make, known))
     if progress.is_final or state.hasTimedOut:
         state.remove()

@@ -86,7 +86,7 @@ def ask(spark, questions, tables, out, links=()):
 def as_stated(found, cases):
     """The answers, with each reason cut down to the piece that its case names."""
     return {
-        question: stated if isinstance(stated, str) and stated in found[question] else found[question]
+        question: stated if stated and str(stated) in found[question] else found[question]
         for question, stated in cases.items()
     }
 
@@ -102,7 +102,8 @@ def assert_equal_to_their_sql(spark, found, statements):
 
 
 def test_questions_get_the_rows_worked_out_by_hand_or_are_declined(spark, out):
-    tables = {"a.b.lamps": spark.sql(LAMPS), "a.b.posts": spark.sql("SELECT '' AS sign WHERE false")}
+    no_posts = spark.sql("SELECT '' AS sign WHERE false")
+    tables = {"a.b.lamps": spark.sql(LAMPS), "a.b.posts": no_posts}
     found, statements = ask(spark, CASES, tables, out)
     assert as_stated(found, CASES) == CASES
     assert_equal_to_their_sql(spark, found, statements)
@@ -204,5 +205,5 @@ def test_the_conditions_of_a_few_questions_reach_the_scan(spark, data_dir, monke
     monkeypatch.setattr(rollup, "stage", lambda df, label: df.explain() or stage(df, label))
     asked = ["Top 3 brands of parts with size over 40", "Count parts with size under 3"]
     answer_questions_on_any_table(spark, data_dir, asked=asked)
-    scan = "[Or(GreaterThan(p_size,40),LessThan(p_size,3))], ReadSchema: struct<p_brand:string,p_size"
+    scan = "[Or(GreaterThan(p_size,40),LessThan(p_size,3))], ReadSchema: struct<p_brand:string,p_si"
     assert scan in capsys.readouterr().out

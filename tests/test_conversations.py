@@ -35,7 +35,11 @@ def test_references_cover_several_values_and_never_cross_conversations(spark, ou
         1: {
             "Top 3 wards": [("North", 3), (None, 2), ("Quay", 1)],
             "Split the second one by model": [(None, "Globe", 1), (None, None, 1)],
-            "Same for the other two": [("North", "Arc", 2), ("North", "Globe", 1), ("Quay", "Arc", 1)],
+            "Same for the other two": [
+                ("North", "Arc", 2),
+                ("North", "Globe", 1),
+                ("Quay", "Arc", 1),
+            ],
             "Total watts of all three together": [(1200,)],
         },
         2: {

@@ -37,7 +37,8 @@ def mistyped(text, draw):
 @pytest.mark.parametrize(("session", "most"), [("spark", 1), ("unaided_spark", 2)])
 def test_the_join_equals_brute_force(request, session, most):
     spark, draw = request.getfixturevalue(session), random.Random(most)
-    words = ("".join(draw.choices("ab🌳\n", k=draw.choice([0, 2, 7, 12, 13, 30]))) for _ in range(90))
+    lengths = draw.choices([0, 2, 7, 12, 13, 30], k=90)
+    words = ("".join(draw.choices("ab🌳\n", k=length)) for length in lengths)
     templated = (f"lamps in ward {n}" for n in range(100, 400, 3))
     pool = sorted({(draw.randrange(2), text) for text in (*words, *templated)})
     texts = sorted({(scope, mistyped(text, draw)) for scope, text in pool})
@@ -55,7 +56,8 @@ def test_the_join_equals_brute_force(request, session, most):
 
 @pytest.mark.parametrize("slots", ["left(md5(string(id)), 6)", "md5(string(id))"])
 def test_texts_from_one_template_form_few_pairs(spark, slots):
-    pool = spark.range(3000).selectExpr("0L AS _scope", "id AS _id", f"'lamps near ' || {slots} text")
+    text = f"'lamps near ' || {slots} AS text"
+    pool = spark.range(3000).selectExpr("0L AS _scope", "id AS _id", text)
     texts = pool.selectExpr("_scope", "_id", "'x' || text AS text")
     pairs = candidate_pairs(texts, pool, 2).selectExpr("count_if(_id = _other)", "count(*)").first()
     assert pairs[0] == 3000 and pairs[1] < 3000**2 / 100
@@ -65,11 +67,13 @@ def test_texts_from_one_template_form_few_pairs(spark, slots):
 def test_corrections_equal_brute_force(spark, request, folder):
     folder = request.getfixturevalue(folder)
     database, uses, pools = connect(folder), Counter(), {}
-    asked = "SELECT DISTINCT request_id, agent, question FROM chat_requests WHERE inline_context IS NULL"
+    asked = """SELECT DISTINCT request_id, agent, question
+        FROM chat_requests WHERE inline_context IS NULL"""
     for _, agent, question in database.sql(asked).fetchall():
         uses["question", agent, normal_form(question)] += 1
-    for agent, entries in database.sql("SELECT name, published_context.example_queries FROM agents").fetchall():
-        pools[agent] = {normal_form((e or {}).get("natural_language_question")) for e in entries or ()}
+    catalog = database.sql("SELECT name, published_context.example_queries FROM agents")
+    for agent, entries in catalog.fetchall():
+        pools[agent] = {normal_form(e["natural_language_question"]) for e in entries or () if e}
     for column in ("species", "care_taker", "legal_status"):
         cells = database.sql(f"SELECT {column} FROM trees").fetchall()
         uses.update(("value", column, normal_form(cell)) for (cell,) in cells)

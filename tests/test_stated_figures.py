@@ -59,7 +59,8 @@ def test_planted_wrong_figures_are_found_on_both_transports(unaided_spark, tmp_p
     data_dir = b.write_tables(tmp_path, chat_messages=native * 2, a2a_responses=responses * 2)
     found = defaultdict(list)
     checked = check_stated_figures(unaided_spark, data_dir, out)
-    for source, _, figure, support in tuples(checked, "source_id", "figure_no", "figure", "support"):
+    columns = "source_id", "figure_no", "figure", "support"
+    for source, _, figure, support in tuples(checked, *columns):
         found[source].append((figure, support))
     assert found == {
         "c": list(SUPPORTS.items()),

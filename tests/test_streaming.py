@@ -155,7 +155,8 @@ def test_the_state_holds_only_recent_jobs_and_old_copies_add_nothing(spark, tmp_
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "true")
     for batch in range(10):
         jobs = [b.job(f"{n}-{k}") for n in {0, batch} for k in range(20)]
-        data_dir = b.write_tables(tmp_path, chat_messages=b.conversation("c", *jobs, start=batch * 99))
+        arrivals = b.conversation("c", *jobs, start=batch * 99)
+        data_dir = b.write_tables(tmp_path, chat_messages=arrivals)
     log = stream_table(session, data_dir, "chat_messages", max_bytes_per_batch=1)
     live = messages.stream_distinct_jobs(log, out, recent="1 millisecond")
     found = tuples(live.drain(), "job_id")
