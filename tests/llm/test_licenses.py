@@ -48,10 +48,11 @@ def test_misspelt_notices_add_labels_but_no_verbatim_places(spark, tmp_path):
         "CC-BY-NC, cc by nc; all rigts reserved",
     ]
     folder = write_corpus(tmp_path, documents=list(enumerate(texts)))
+    spans = "cc-by-nc:0:8:0,cc-by-nc:10:18:0,proprietary:20:38:1"
     assert tuples(license_notices(spark, folder)) == [
-        (0, 4, 0, None, None, "", "mit", 1 - 1 / 21),
-        (1, 4, 0, None, None, "", "", 0.0),
-        (2, 9, 2, 0, 3, "cc-by-nc", "cc-by-nc,proprietary", 1.0),
+        (0, 4, 0, None, None, "", "mit", 1 - 1 / 21, "mit:0:21:1"),
+        (1, 4, 0, None, None, "", "", 0.0, ""),
+        (2, 9, 2, 0, 3, "cc-by-nc", "cc-by-nc,proprietary", 1.0, spans),
     ]
 
 
