@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from askloom.plans.asking.queries import answer_free_form_questions
 from askloom.plans.conversations.queries import query_lineage, suggest_followup_questions
 from askloom.plans.envelopes.queries import a2a_result_lineage
 from askloom.plans.questions import queries
@@ -29,11 +30,11 @@ SECOND = ("For that top species, who manages the most?", "care_taker n", [("Town
 
 # The turns before a question, the question, and its number of rows, first label and first value.
 CASES = [
-    ([RANKING], SECOND[0], (2, "Town", 2)),
+    ([RANKING], SECOND[0], (1, "Town", 2)),
     ([RANKING, SECOND], "What is the average DBH of those trees?", (1, None, 15)),
     ([PAIRS], "Split the first one by care taker", (2, "Town", 2)),
     ([PAIRS], "Does care taker matter for the one on top?", (2, "Town", 2)),
-    ([PAIRS], "Within that leading species, who looks after most of them?", (2, "Town", 2)),
+    ([PAIRS], "Within that leading species, who looks after most of them?", (1, "Town", 2)),
     ([MEANS], "Same again, but only for the winner", (1, "Oak", 15)),
     ([MEANS], "The same per caretaker", (2, "Town", 34 / 6)),
     ([RANKING], "How many trees are there that lack a dbh?", (1, None, 2)),
@@ -41,7 +42,7 @@ CASES = [
     ([CARETAKERS], "Split the first one by care taker", (None, None, None)),
     ([CARETAKERS], "What is the mean dbh of that species?", (None, None, None)),
     ([RANKING, ("Why?", "", [])], "Same again", (None, None, None)),
-    ([], "Which caretaker manages the most species?", (2, "Yard", 3)),
+    ([], "Which caretaker manages the most species?", (1, "Yard", 3)),
     ([], "Find blank dbh entries by care taker", (2, "Yard", 2)),
     ([], "How many Oak trees are there?", (1, None, 3)),
     ([], "How large is dbh on average, species by species?", (4, "Oak", 15)),
@@ -114,9 +115,7 @@ def chats(spark, tmp_path_factory):
 
 
 def test_each_question_is_answered_as_asked_or_declined(spark, chats):
-    answers = {
-        row.request_id: row for row in queries.answer_free_form_questions(spark, chats).collect()
-    }
+    answers = {row.request_id: row for row in answer_free_form_questions(spark, chats).collect()}
     for transport in TRANSPORTS:
         found = [answers[request_id(transport, n, len(case[0]))] for n, case in enumerate(CASES)]
         assert [row[-3:] for row in found] == [expected for *_, expected in CASES]
