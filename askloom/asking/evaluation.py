@@ -15,6 +15,7 @@ from askloom.asking.rollup import FOLDS, roll_up
 from askloom.functions.numbers import MORE_THAN_ANY_COUNT
 from askloom.operators.joins import lookup, tiled_join
 from askloom.operators.ordered import in_order, running
+from askloom.operators.quantiles import exact_quantiles
 from askloom.operators.substrings import containing
 from askloom.sources.bindings import Bindings
 from askloom.sources.workspace import stage, stage_and_measure
@@ -25,8 +26,9 @@ _STEPS = {
     "members": "members IS NOT NULL",
     "distinct": "array_contains(figures.metric, 'distinct')",
     "share": "array_contains(figures.metric, 'share')",
+    "percentile": "exists(figures, figure -> figure.fraction IS NOT NULL)",
     "tally": "tally",
-    "per": "per > 0",
+    "renumber": "per > 0 OR skip > 0",
     "any": "true",
 }
 
@@ -58,20 +60,23 @@ def _answer(
 ) -> DataFrame:
     figures = plans.select("*", F.posexplode("figures").alias("figure_no", "figure")).selectExpr(
         *("plan_id", "figure_no", "figure.metric", "figure.counted", "tests", "n_groups"),
-        *("xxhash64(figure.grain) AS grain", "handles", "texts", "members"),
+        *("xxhash64(figure.grain) AS grain", "figure.fraction", "handles", "texts", "members"),
     )
-    values = _values(figures, _matching_totals(figures, needs, totals, members), needs["distinct"])
+    met = _matching_totals(figures, needs, totals, members)
+    values = _values(figures, met, needs["distinct"])
+    if needs["percentile"]:
+        values = _with_percentiles(values, met)
     if needs["share"]:
         values = _as_shares(values)
     listed = F.sort_array(F.collect_list(F.struct("figure_no", "value")))["value"].alias("values")
     settings = plans.select(
-        "plan_id", "bounds", "tally", "rank_by", "descending", "per", "row_limit", "shown"
+        "plan_id", "bounds", "tally", "rank_by", "descending", "per", "row_limit", "skip", "shown"
     )
     groups = lookup(values.groupBy("plan_id", "labels").agg(listed), settings, ["plan_id"])
     groups = groups.where(F.forall("bounds", _is_within))
     if needs["tally"]:
         groups = groups.where("NOT tally").unionByName(_tallied(groups, plans, settings))
-    return _ranked(groups.drop("bounds", "tally"), needs["per"])
+    return _ranked(groups.drop("bounds", "tally"), needs["renumber"])
 
 
 def _matching_totals(
@@ -130,7 +135,6 @@ def _values(figures: DataFrame, met: DataFrame, any_distinct: bool) -> DataFrame
     """The ``value`` of each figure and group. One without groups has a value even over no rows."""
     nothing = figures.where("n_groups = 0").select("plan_id", "figure_no", "metric")
     rows = met.unionByName(nothing, allowMissingColumns=True)
-    labels = F.expr("coalesce(slice(cells, 1, n_groups), array())").alias("labels")
     part = {name: fold(name) for name, fold in FOLDS.items()}
     counted = F.zeroifnull(F.sum(F.when(F.forall("counted", _passes), F.col("rows"))))
     mean = F.try_divide(part["sum"], part["numbers"])
@@ -146,11 +150,24 @@ def _values(figures: DataFrame, met: DataFrame, any_distinct: bool) -> DataFrame
         last_cell = F.expr("IF(metric = 'distinct', try_element_at(cells, -1), NULL)")
         by_metric["distinct"] = F.count_distinct(last_cell)
     cases = (F.when(F.col("metric") == m, value.cast("double")) for m, value in by_metric.items())
-    return rows.groupBy("plan_id", "figure_no", "metric", labels).agg(
+    return rows.groupBy("plan_id", "figure_no", "metric", _group_labels()).agg(
         F.coalesce(*cases).alias("value")
     )
 
 
+def _group_labels() -> Column:
+    return F.expr("coalesce(slice(cells, 1, n_groups), array()) AS labels")
+
+
+def _with_percentiles(values: DataFrame, met: DataFrame) -> DataFrame:
+    """A percentile has a total for each distinct number, which is then that total's ``min``."""
+    keys = ["plan_id", "figure_no", "labels"]
+    numbers = met.where("fraction IS NOT NULL").select("*", _group_labels())
+    found = exact_quantiles(numbers, keys, "min", "numbers", "fraction")
+    filled = values.join(found, keys, "left").withColumn("value", F.coalesce("value", "quantile"))
+    return filled.drop("quantile")
+
+
 def _as_shares(values: DataFrame) -> DataFrame:
     keys = ["plan_id", "figure_no", "parent"]
     parts = values.withColumn("parent", _outer_labels())
@@ -177,7 +194,7 @@ def _tallied(groups: DataFrame, plans: DataFrame, settings: DataFrame) -> DataFr
     return lookup(counts.agg(F.array(F.sum("one")).alias("values")), settings, ["plan_id"])
 
 
-def _ranked(groups: DataFrame, any_per: bool) -> DataFrame:
+def _ranked(groups: DataFrame, renumber: bool) -> DataFrame:
     """Sort by ranges and number in blocks, since one answer may have any number of groups."""
     labels = F.transform("labels", lambda label: F.struct(label.isNull(), label))
     value, descending = F.get("values", "rank_by"), F.col("descending")
@@ -194,6 +211,6 @@ def _ranked(groups: DataFrame, any_per: bool) -> DataFrame:
         return running(df, keys, "rank", totals={"row_no": F.lit(1)}, include_current=False)
 
     leaders = numbered(rows, "plan_id", "parent").where("row_limit IS NULL OR row_no < row_limit")
-    if any_per:
-        leaders = numbered(leaders, "plan_id")
+    if renumber:
+        leaders = numbered(leaders.where("row_no >= skip"), "plan_id")
     return leaders.selectExpr("plan_id", "row_no", "labels", "slice(values, 1, shown) AS values")

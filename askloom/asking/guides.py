@@ -17,6 +17,7 @@ from askloom.sources.workspace import run_together
 
 # A word, but not one of those that people write where a number is missing.
 _WORD = r"(?i)\A(?! *(?:n/?a|nan|null|none|unknown|inf|infinity) *\z)(?:\p{L}|.*\p{L}{2})"
+_DATE_TYPES = ("date", "timestamp", "timestamp_ntz")
 
 # The links that lead from one table to another.
 Route = tuple[Link, ...]
@@ -28,9 +29,9 @@ class TableGuide:
 
     ``dimensions`` are the text columns in which named values are looked for. ``measures`` hold
     numbers, which are parsed from text unless the column is among the ``typed`` ones. ``others``,
-    such as dates, can only be grouped by. ``nouns`` mean a row, the ``glossary`` gives other
-    phrases for a column, and ``paraphrases`` put local turns of phrase in plain words. A logged
-    follow-up never refers to one of the ``placeholders``.
+    such as flags, can only be grouped by, and the ``dates`` among them also by calendar periods.
+    ``nouns`` mean a row, the ``glossary`` gives other phrases for a column, and ``paraphrases`` put
+    local turns of phrase in plain words. A logged follow-up never refers to the ``placeholders``.
     """
 
     name: str
@@ -42,6 +43,7 @@ class TableGuide:
     glossary: Mapping[str, Sequence[str]] = field(default_factory=dict)
     paraphrases: Mapping[str, str] = field(default_factory=dict)
     placeholders: Sequence[str] = ()
+    dates: Sequence[str] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -120,6 +122,7 @@ def discover_guide(name: str, table: DataFrame) -> TableGuide:
         measures=[*typed, *(column for column, words in zip(texts, wordy) if not words)],
         typed=typed,
         others=[column for column in plain if column not in texts + typed],
+        dates=[column for column, kind in table.dtypes if kind in _DATE_TYPES],
         nouns=[noun],
         glossary={
             column: [bare, bare.removeprefix(noun).strip("_")]

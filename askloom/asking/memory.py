@@ -125,7 +125,7 @@ class Memory:
 def _spans(reference: Reference, answer: Answer) -> list[tuple[int, int]] | None:
     """The rows meant, or null if the answer cannot be meant. A "top 3" has three, even if short."""
     ranking, count, size = answer.ranking, reference.count, answer.size
-    nominal = size if ranking.per or ranking.limit is None else ranking.limit
+    nominal = size if ranking.per or ranking.limit is None else ranking.limit - ranking.skip
     if reference.pick == "again":
         return None if answer.picked is None else list(map(tuple, answer.picked))
     if not ranking.child.groups:

@@ -30,9 +30,10 @@ PLAN = f"""struct<
     handles array<array<string>>, texts array<string>,
     members struct<answer_id bigint, spans {_SPANS}, places array<int>>,
     tests {_TESTS}, n_groups int,
-    figures array<struct<metric string, grain string, counted {_TESTS}>>,
+    figures array<struct<metric string, fraction double, grain string, counted {_TESTS}>>,
     bounds array<struct<figure int, operator string, number double>>,
-    tally boolean, rank_by int, descending boolean, per int, row_limit bigint, shown int>"""
+    tally boolean, rank_by int, descending boolean, per int, row_limit bigint, skip bigint,
+    shown int>"""
 
 
 class Grain(NamedTuple):
@@ -79,9 +80,12 @@ def plan_rows(ranking: tree.Ranking, is_scope: bool = False) -> Iterator[dict]:
             own.append(f"STRING({figure.field.sql} + 0)" if is_number else figure.field.text)
         elif figure.field:
             number = figure.field.number
+            if figure.fraction:
+                own.append(f"STRING({number})")
         in_blocks = isinstance(anchor, tree.Compares)
         grain = Grain(summary.source, fields, handle, in_blocks, tuple(own), number)
-        return {"metric": figure.metric, "grain": grain.written(), "counted": counted}
+        kind = {"metric": figure.metric, "fraction": figure.fraction}
+        return kind | {"grain": grain.written(), "counted": counted}
 
     yield probe | {
         "plan_id": plan_id(ranking),
@@ -101,6 +105,7 @@ def plan_rows(ranking: tree.Ranking, is_scope: bool = False) -> Iterator[dict]:
         "descending": ranking.descending,
         "per": ranking.per,
         "row_limit": ranking.limit,
+        "skip": ranking.skip,
         "shown": ranking.shown,
     }
 

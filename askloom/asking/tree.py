@@ -13,6 +13,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 from askloom.asking.grammar import Bounds
+from askloom.asking.periods import PERIOD_LABELS
 from askloom.functions.numbers import safe_number_sql
 from askloom.sources.bindings import quoted
 
@@ -48,16 +49,30 @@ class Source:
 
 @dataclass(frozen=True)
 class Field:
-    """A column of a source, of the kind ``text``, ``number``, ``other``, or a ``count`` of rows."""
+    """A column of a source, of the kind ``text``, ``number``, ``other``, or a ``count`` of rows.
+
+    With a ``period`` it labels a date's year, quarter, month or day, in the session's time zone.
+    """
 
     source: Source
     column: str
     kind: str = "text"
+    period: str = ""
 
     @property
-    def sql(self) -> str:
+    def name(self) -> str:
+        return f"{self.column}_{self.period}" if self.period else self.column
+
+    @property
+    def stored(self) -> str:
         return ".".join(map(identifier, filter(None, [self.source.alias, self.column])))
 
+    @property
+    def sql(self) -> str:
+        if self.period:
+            return f"DATE_FORMAT({self.stored}, '{PERIOD_LABELS[self.period]}')"
+        return self.stored
+
     @property
     def text(self) -> str:
         return self.sql if self.kind == "text" else f"STRING({self.sql})"
@@ -66,6 +81,8 @@ class Field:
     def number(self) -> str:
         if self.kind == "count":
             return f"ZEROIFNULL({self.sql})"
+        if self.period == "year":
+            return f"YEAR({self.stored})"
         return self.sql if self.kind == "number" else safe_number_sql(self.sql)
 
 
@@ -84,14 +101,17 @@ class Contains:
 
 @dataclass(frozen=True)
 class Compares:
-    """The one field's number lies within bounds."""
+    """The one field's number, or its year, lies within bounds."""
 
     fields: tuple[Field]
     bounds: Bounds
 
     @property
     def sql(self) -> str:
-        return _within(self.fields[0].number, self.bounds)
+        (field,) = self.fields
+        if field.period:
+            return " AND ".join(_in_years(field.stored, *bound) for bound in self.bounds)
+        return _within(field.number, self.bounds)
 
 
 @dataclass(frozen=True)
@@ -179,8 +199,8 @@ class Figure:
 
     ``count`` is its rows that meet the conditions ``when``, and ``rate`` their percentage.
     ``share`` is its percentage of the rows, or of a field's total, in the group one level up.
-    ``distinct``, ``mean``, ``sum``, ``max`` and ``min`` are over a field, and ignore what is
-    missing.
+    ``distinct``, ``mean``, ``sum``, ``max``, ``min`` and the exact percentiles ``p1`` to ``p99``
+    are over a field, and ignore what is missing.
     """
 
     metric: str = "count"
@@ -189,10 +209,17 @@ class Figure:
 
     @property
     def name(self) -> str:
-        return f"{self.metric}_{self.field.column}" if self.field else f"row_{self.metric}"
+        return f"{self.metric}_{self.field.name}" if self.field else f"row_{self.metric}"
+
+    @property
+    def fraction(self) -> float | None:
+        """How much of a group lies below a percentile; null for any other figure."""
+        return int(self.metric[1:]) / 100 if self.metric[1:].isdigit() else None
 
     def sql(self, groups: Sequence[Field]) -> str:
         count = f"COUNT_IF({all_of(self.when)})" if self.when else "COUNT(*)"
+        if self.fraction:
+            return f"PERCENTILE({self.field.number}, {self.fraction}D)"
         match self.metric:
             case "count":
                 return count
@@ -289,7 +316,8 @@ class Tally:
 class Ranking:
     """Within each of the first ``per`` groups, the ``limit`` first rows ``by`` a figure.
 
-    Null ranks last, and ties go to the lowest labels. Only the first figures are ``shown``.
+    Of those, the first ``skip`` are left out. Null ranks last, and ties go to the lowest labels.
+    Only the first figures are ``shown``.
     """
 
     child: Summary | Having | Tally
@@ -298,6 +326,7 @@ class Ranking:
     descending: bool = True
     per: int = 0
     limit: int | None = None
+    skip: int = 0
 
     @property
     def steps(self) -> Iterator[Summary | Having | Tally]:
@@ -323,10 +352,12 @@ class Ranking:
         if self.per and self.limit is not None:
             window = f"{_partition(labels[: self.per])} ORDER BY {', '.join(keys[self.per :])}"
             placed = f"SELECT *, ROW_NUMBER() OVER ({window}) AS _place\nFROM {nested(rows)}"
-            return f"SELECT {shown}\nFROM {nested(placed)}\nWHERE _place <= {self.limit}{order}"
+            wanted = f"_place > {self.skip} AND " * bool(self.skip) + f"_place <= {self.limit}"
+            return f"SELECT {shown}\nFROM {nested(placed)}\nWHERE {wanted}{order}"
         if self.shown < len(self.child.figures):
             rows = f"SELECT {shown}\nFROM {nested(rows)}"
-        return rows + order + ("" if self.limit is None else f"\nLIMIT {self.limit}")
+        limit = "" if self.limit is None else f"\nLIMIT {self.limit - self.skip}"
+        return rows + order + limit + (f" OFFSET {self.skip}" if self.skip else "")
 
 
 _NODES = {
@@ -354,7 +385,7 @@ def from_plain(plain: object) -> object:
 def columns_of(node: Summary | Having | Tally) -> list[str]:
     """The names of a node's labels and figures, with repeated ones numbered."""
     names: list[str] = []
-    for name in [field.column for field in node.groups] + [f.name for f in node.figures]:
+    for name in [field.name for field in node.groups] + [f.name for f in node.figures]:
         while name.lower() in map(str.lower, names):
             name = f"{name}_{len(names)}"
         names.append(name)
@@ -384,6 +415,19 @@ def _within(value: str, bounds: Bounds) -> str:
     return " AND ".join(f"{value} {operator} {number}" for operator, number in bounds)
 
 
+def _in_years(date: str, operator: str, year: str) -> str:
+    """A bound on a date's year as a range of the column itself, by which a scan can skip files."""
+    start, end = (f"'{int(year) + later}-01-01'" for later in (0, 1))
+    return {
+        "<": f"{date} < {start}",
+        "<=": f"{date} < {end}",
+        "=": f"{date} >= {start} AND {date} < {end}",
+        "!=": f"({date} < {start} OR {date} >= {end})",
+        ">=": f"{date} >= {start}",
+        ">": f"{date} >= {end}",
+    }[operator]
+
+
 def _partition(keys: Iterable[str]) -> str:
     listed = ", ".join(keys)
     return listed and f"PARTITION BY {listed}"

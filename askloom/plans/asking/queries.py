@@ -52,6 +52,25 @@ def answer_compound_questions(
     return figures.select("question_no", *_outer_and_inner(), "figure_no", "value")
 
 
+def answer_trend_questions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    asked: Sequence[str] = samples.TREND_QUESTIONS,
+    bindings: Bindings | None = None,
+) -> DataFrame:
+    """Answer questions about calendar periods, medians and single places in a ranking.
+
+    Each figure of a group is a row, and ``row_no`` gives the order of the groups, which for periods
+    is that of time. A declined question has no row; its reason is in the output.
+    """
+    bindings = bindings or samples.sample_bindings(data_dir, "orders", "lineitem")
+    output_dir = output_dir or fresh_folder(spark, "answers")
+    found = questions.answer_questions(_numbered(spark, asked), bindings, output_dir)
+    figures = unnest(found, "values", "figure_no", "value")
+    return figures.select("question_no", "row_no", *_outer_and_inner(), "figure_no", "value")
+
+
 def answer_questions_across_tables(
     spark: SparkSession,
     data_dir: str,

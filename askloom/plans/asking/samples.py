@@ -27,6 +27,15 @@ COMPOUND_QUESTIONS = (
     "Which 3 brands have the lowest average size?",
     "For each order status, what share has its leading priority?",
 )
+TREND_QUESTIONS = (
+    "How has the number of orders changed over time?",
+    "Median total price and 90th percentile of total price per quarter, for orders since 1997",
+    "Before 1997, which month has the most orders?",
+    "Second most common priority per year",
+    "Total quantity shipped in 1996, by return flag",
+    "How does the median dbh vary by caretaker?",
+    "What is the second most common species?",
+)
 SPANNING_QUESTIONS = (
     "Total quantity per order priority",
     "Number of orders per customer region",

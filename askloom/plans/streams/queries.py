@@ -50,6 +50,17 @@ def stream_task_status(
     return status
 
 
+def stream_task_events(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Append one event for each envelope task, when it turns final or has been silent for an hour.
+
+    A task that is still within its hour when the log ends gets its event in a later run.
+    """
+    log = stream_table(spark, data_dir, "a2a_responses")
+    return tasks.stream_task_events(log, output_dir or fresh_folder(spark, "task_events")).drain()
+
+
 def stream_request_outcomes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

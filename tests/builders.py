@@ -26,9 +26,9 @@ SALES_TABLES = {
     "customer": "c_custkey bigint, c_name string, c_nationkey int, c_mktsegment string",
     "part": "p_partkey bigint, p_brand string, p_type string, p_size int",
     "orders": """o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double,
-        o_orderpriority string""",
+        o_orderpriority string, o_orderdate date""",
     "lineitem": """l_orderkey bigint, l_partkey bigint, l_suppkey bigint, l_quantity double,
-        l_extendedprice double, l_discount double, l_returnflag string""",
+        l_extendedprice double, l_discount double, l_returnflag string, l_shipdate date""",
 }
 
 

@@ -6,6 +6,7 @@ All of it is made up for the tests: the chat turns, the accounts, and the cut or
 from __future__ import annotations
 
 import json
+from datetime import date
 
 from askloom.plans.trees.queries import FEATURED_SPECIES
 from askloom.plans.trees.table import TREES
@@ -405,20 +406,20 @@ _SALES = {
     "customer": [(1, "a", 0, "Heavy MACHINERY"), (2, "b", 1, None), (3, None, 7, "machinery")],
     "part": [(1, "B", "TIN", 41), (2, "a", None, 41), (3, None, "TIN", 41), (4, "C", "OAK", None)],
     "orders": [
-        (1, 1, "F", 10.0, "1-URGENT"),
-        (2, 1, "F", None, "2-HIGH"),
-        (3, 2, None, 30.0, None),
-        (4, None, None, 40.0, None),
-        (5, 404, "O", None, "1-URGENT"),
-        (6, 3, "O", 60.0, "5-LOW"),
+        (1, 1, "F", 10.0, "1-URGENT", date(1996, 12, 31)),
+        (2, 1, "F", None, "2-HIGH", date(1997, 1, 1)),
+        (3, 2, None, 30.0, None, date(1997, 3, 31)),
+        (4, None, None, 40.0, None, None),
+        (5, 404, "O", None, "1-URGENT", date(1997, 4, 1)),
+        (6, 3, "O", 60.0, "5-LOW", date(1997, 2, 1)),
     ],
     "lineitem": [
-        *[(1, 1, 1, 46.0, 5.0, 0.25, "R")] * 2,
-        (1, 2, 2, 45.0, None, 0.5, None),
-        (2, 404, 3, None, 7.0, None, "A"),
-        (3, None, 4, 50.0, 9.0, 0.0, "N"),
-        (6, 3, None, 45.5, 11.0, 1.0, "N"),
-        (404, 4, 404, 99.0, 13.0, 0.5, "R"),
+        *[(1, 1, 1, 46.0, 5.0, 0.25, "R", date(1996, 1, 1))] * 2,
+        (1, 2, 2, 45.0, None, 0.5, None, date(1996, 12, 31)),
+        (2, 404, 3, None, 7.0, None, "A", date(1996, 2, 29)),
+        (3, None, 4, 50.0, 9.0, 0.0, "N", date(1997, 1, 1)),
+        (6, 3, None, 45.5, 11.0, 1.0, "N", None),
+        (404, 4, 404, 99.0, 13.0, 0.5, "R", date(1995, 12, 31)),
     ],
 }
 
