@@ -15,7 +15,7 @@ import itertools
 from collections.abc import Iterable, Iterator
 from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askloom.llm.trie.products import Monoid, Product
@@ -56,9 +56,8 @@ def conversation_trie(
         if splices is not None:
             prefixes = splice(stage(prefixes, "stored_prefixes"), splices, monoid)
         members = stage(_members(store.conversation_ids(), prefixes, monoid), "members")
-        facts = F.struct(F.count_if(~F.col("verified")), F.zeroifnull(F.max("n_convs")))
-        nodes, (collisions, largest) = stage_and_measure(_nodes(members), "nodes", facts)
-        if not collisions:
+        nodes, largest = stage_and_measure(_nodes(members), "nodes", F.zeroifnull(F.max("n_convs")))
+        if nodes.groupBy(*_NODE).count().where("count > 1").isEmpty():
             return _described(members, nodes, max_ends_at_once, largest)
     raise RuntimeError("Different prefixes got the same fingerprint under every seed")
 
@@ -85,10 +84,10 @@ def _packed(product: Product, names: Iterable[str]) -> Iterator[Column]:
 
 
 def _nodes(members: DataFrame) -> DataFrame:
-    variants = members.groupBy(*_NODE, *_PARENT, "words_before", "turn_ref").agg(
+    """A fingerprint gets several rows only if its members differ in their parent or last turn."""
+    return members.groupBy(*_NODE, *_PARENT, "words_before", "turn_ref").agg(
         F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs")
     )
-    return variants.withColumn("verified", F.count("*").over(Window.partitionBy(*_NODE)) == 1)
 
 
 def _described(members: DataFrame, nodes: DataFrame, at_once: int, largest: int) -> DataFrame:

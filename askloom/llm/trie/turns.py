@@ -16,6 +16,9 @@ from askloom.sources.workspace import stage
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
+# A reference travels with every row, so it is kept short. Turns that share one are compared anyway.
+_REFERENCE_BYTES = 16
+
 
 class TurnStore:
     """The turns of ``conversations``, each distinct one known by a reference, and their prefixes.
@@ -84,7 +87,7 @@ class TurnStore:
         turns = self._turns.select(_reference(), "role", "text").withColumn("short", short)
         variants = join_few(turns, shared, "short", "left_semi").distinct().groupBy("turn_ref")
         if not variants.count().where("count > 1").isEmpty():
-            raise RuntimeError("Two different turns have the same SHA-256")
+            raise RuntimeError("Two different turns have the same reference")
 
 
 def splice(prefixes: DataFrame, splices: DataFrame, monoid: Monoid) -> DataFrame:
@@ -98,7 +101,9 @@ def splice(prefixes: DataFrame, splices: DataFrame, monoid: Monoid) -> DataFrame
     places = wanted.selectExpr(
         "conv_id AS taker", "base_id AS conv_id", "explode(sequence(1L, head)) AS upto_turns"
     )
-    borrowed = lookup(places, prefixes, ["conv_id", "upto_turns"], "inner")
+    (longest_head,) = wanted.agg(F.zeroifnull(F.max("head"))).first()
+    openings = prefixes.where(F.col("upto_turns") <= longest_head)
+    borrowed = lookup(places, openings, ["conv_id", "upto_turns"], "inner")
     heads = borrowed.withColumn("conv_id", F.col("taker")).select(prefixes.columns)
 
     upto = monoid.stored("upto")
@@ -107,7 +112,7 @@ def splice(prefixes: DataFrame, splices: DataFrame, monoid: Monoid) -> DataFrame
     )
     joints = (
         wanted.selectExpr("conv_id", "head", "head AS upto_turns")
-        .join(prefixes, ["conv_id", "upto_turns"], "left")
+        .join(openings, ["conv_id", "upto_turns"], "left")
         .withColumns(upto.as_columns("old"))
         .select("conv_id", "head", *monoid.column_names("old"))
         .join(new_heads, "conv_id", "left")
@@ -122,4 +127,4 @@ def splice(prefixes: DataFrame, splices: DataFrame, monoid: Monoid) -> DataFrame
 def _reference() -> Column:
     """A turn's content address. The role's length keeps role and text apart."""
     content = F.concat_ws(":", F.octet_length("role"), "role", "text")
-    return F.unhex(F.sha2(content, 256)).alias("turn_ref")
+    return F.substring(F.unhex(F.sha2(content, 256)), 1, _REFERENCE_BYTES).alias("turn_ref")

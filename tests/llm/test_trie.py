@@ -81,6 +81,12 @@ def test_colliding_fingerprints_are_noticed_and_never_merge_nodes(tangled):
     assert tuples(nodes.drop("turn_ref")) == trie_rows(conversations)
 
 
+def test_different_turns_under_one_reference_are_noticed(spark, monkeypatch):
+    monkeypatch.setattr("askloom.llm.trie.turns._REFERENCE_BYTES", 1)
+    with pytest.raises(RuntimeError, match="same reference"):
+        TurnStore(table(spark, [(n, 0, "user", f"turn {n}") for n in range(300)]))
+
+
 def test_conversations_longer_than_a_block_share_their_prefix(spark):
     rows = [(conv_id, n, "user", f"turn {n}") for conv_id in (1, 2) for n in range(17_000)]
     rows += [(2, 17_000, "user", "more"), *[(3, None, None, "again")] * 17_000]
