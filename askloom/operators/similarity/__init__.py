@@ -2,5 +2,5 @@
 
 The similarity of two texts is their shared tokens over all their tokens. Filters only choose which
 pairs to score, and a score always comes from the whole texts. ``links`` and ``nearest`` filter out
-no similar pair; ``bands`` trades a few misses for less work, and is exact in crowded bands.
+no similar pair; ``bands`` trades a few misses for less work, and has none in crowded bands.
 """

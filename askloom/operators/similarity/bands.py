@@ -1,8 +1,13 @@
-"""Approximate nearest texts by MinHash bands, and by the exact search where bands are crowded."""
+"""Approximate nearest texts by MinHash bands.
+
+Choices written from one template crowd into the same bands. Such crowds are split by further
+hashes, and only a text whose match cannot then be shown to be good enough is searched exactly.
+"""
 
 from __future__ import annotations
 
 import random
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +15,12 @@ from pyspark.sql import functions as F
 from askloom.functions.columns import computed_once
 from askloom.operators.joins import lookup
 from askloom.operators.similarity.nearest import best_of_pairs, exact_pairs
-from askloom.operators.similarity.prefix_filter import checked_threshold, with_ids
+from askloom.operators.similarity.prefix_filter import (
+    checked_threshold,
+    score_pairs,
+    token_frequencies,
+    with_ids,
+)
 from askloom.sizing import spread
 from askloom.sources.workspace import stage, stage_and_measure
 
@@ -18,44 +28,92 @@ _MIN_HASHES = 192
 # The number of bands of each width. Texts with a similarity of 0.7 agree in one of the narrowest
 # 99.9 times in 100. The wider ones single out the closest choice where many are fairly close.
 _BANDS_BY_WIDTH = {4: 32, 6: 32, 9: 24, 14: 16}
-# A band that more choices than this agree in is crowded. Its texts go to the exact search, so the
-# number decides how a text is searched, and never hides a choice from it.
+# The bands that split a crowd. The last has all hashes, so hardly any but equal texts share it.
+_SPLITTING_BANDS = {20: 16, 32: 12, 64: 4, _MIN_HASHES: 1}
+# A band that more choices than this agree in is crowded. The number decides how a text is searched,
+# and never hides a choice from it.
 _CROWDED = 32
 
 
-def close_matches(texts: DataFrame, choices: DataFrame, min_score: float) -> DataFrame:
+def close_matches(
+    texts: DataFrame, choices: DataFrame, min_score: float, tolerance: float = 0.0
+) -> DataFrame:
     """Pair each text with the best choice that its bands lead to, if it reaches ``min_score``.
 
-    A text that meets a crowded band gets the best of all choices. Both sides have a ``tokens``
-    column. The result has their other columns and the exact ``score``.
+    A text that meets a crowded band gets a score within ``tolerance`` of the best of all choices.
+    Both sides have a ``tokens`` column. The result has their other columns and the exact ``score``.
     """
     threshold = checked_threshold(min_score)
     texts, choices = with_ids(texts, "texts"), with_ids(choices, "choices")
     in_crowd = F.isnull("other_id")
-    pairs, count = stage_and_measure(band_pairs(texts, choices), "pairs", F.count_if(in_crowd))
+    offers, in_crowds = _offers(choices, _BANDS_BY_WIDTH)
+    met = _meet(texts, offers, _BANDS_BY_WIDTH)
+    pairs, count = stage_and_measure(met, "pairs", F.count_if(in_crowd))
     if count:
         ids = pairs.where(in_crowd).select("id")
         crowded = stage(texts.join(ids, "id", "left_semi"), "crowded_texts")
-        searched = exact_pairs(crowded, choices, [], threshold)
+        searched = _crowd_pairs(crowded, choices, in_crowds, threshold, tolerance)
         pairs = pairs.join(ids, "id", "left_anti").unionByName(searched)
     return best_of_pairs(pairs, texts, choices, [], min_score)
 
 
-def band_pairs(texts: DataFrame, choices: DataFrame) -> DataFrame:
+def band_pairs(
+    texts: DataFrame, choices: DataFrame, bands: Mapping[int, int] = _BANDS_BY_WIDTH
+) -> DataFrame:
     """Each text's ``id`` with every choice that agrees with it in a small band, as ``other_id``.
 
     One row with a null ``other_id`` stands for the choices of all crowded bands that a text meets.
     """
-    banded = stage(_banded(choices).withColumnRenamed("id", "other_id"), "bands")
+    return _meet(texts, _offers(choices, bands)[0], bands)
+
+
+def _offers(choices: DataFrame, bands: Mapping[int, int]) -> tuple[DataFrame, DataFrame]:
+    """Each ``band`` with its choices, or with null if it is crowded; and the ids in such crowds."""
+    banded = stage(_banded(choices, bands).withColumnRenamed("id", "other_id"), "bands")
     crowds = stage(banded.groupBy("band").count().where(f"count > {_CROWDED}"), "crowded_bands")
-    small = lookup(banded, crowds, ["band"], "left_anti", counts="count")
+    small, crowded = (
+        lookup(banded, crowds, ["band"], how, counts="count") for how in ("left_anti", "left_semi")
+    )
     offers = small.unionByName(crowds.select("band"), allowMissingColumns=True)
-    return lookup(_banded(texts), offers, ["band"], "inner").select("id", "other_id").distinct()
+    return offers, crowded.selectExpr("other_id AS id").distinct()
+
+
+def _meet(texts: DataFrame, offers: DataFrame, bands: Mapping[int, int]) -> DataFrame:
+    met = lookup(_banded(texts, bands), offers, ["band"], "inner")
+    return met.select("id", "other_id").distinct()
+
+
+def _crowd_pairs(
+    texts: DataFrame, choices: DataFrame, in_crowds: DataFrame, threshold: float, tolerance: float
+) -> DataFrame:
+    """The pairs from split crowds that score near a text's ceiling, or else its exact pairs."""
+    cores = stage(_cores(texts, choices).where(F.col("ceiling") >= threshold), "cores")
+    # Straight after a join on the id, Spark would hash all members in its few merged partitions.
+    members = stage(choices.join(in_crowds, "id", "left_semi"), "crowd_members")
+    split = band_pairs(cores, members, _SPLITTING_BANDS)
+    scored = score_pairs(split.dropna(), texts, choices).join(cores.select("id", "ceiling"), "id")
+    enough = F.greatest(F.col("ceiling") - tolerance, F.lit(threshold))
+    settled = stage(scored.where(F.col("score") >= enough).select("id", "other_id"), "settled")
+    doubtful = texts.join(cores, "id", "left_semi").join(settled, "id", "left_anti")
+    doubtful, count = stage_and_measure(doubtful, "doubtful_texts", F.count("*"))
+    return settled.unionByName(exact_pairs(doubtful, choices, [], threshold)) if count else settled
+
+
+def _cores(texts: DataFrame, choices: DataFrame) -> DataFrame:
+    """Each text's ``tokens`` that some choice has. Their share is the ``ceiling`` of its scores.
+
+    The other tokens agree with nothing, and would only keep a text out of the wide bands.
+    """
+    tokens = texts.selectExpr("id", "array_size(tokens) AS size", "explode(tokens) AS token")
+    known = lookup(tokens, token_frequencies(choices, []), ["token"], "left_semi")
+    return known.groupBy("id").agg(
+        F.collect_list("token").alias("tokens"), F.expr("count(*) / max(size) AS ceiling")
+    )
 
 
-def _banded(texts: DataFrame) -> DataFrame:
+def _banded(texts: DataFrame, bands_by_width: Mapping[int, int]) -> DataFrame:
     draw = random.Random(0)
-    widths = [width for width, count in _BANDS_BY_WIDTH.items() for _ in range(count)]
+    widths = [width for width, count in bands_by_width.items() for _ in range(count)]
     bands = ", ".join(f"array{tuple(draw.sample(range(_MIN_HASHES), width))}" for width in widths)
     minima = f"""transform(sequence(1, {_MIN_HASHES}),
         seed -> array_min(transform(tokens, token -> xxhash64(seed, token))))"""

@@ -195,11 +195,12 @@ def publish_impact(
 
 
 def nearest_verified_questions(
-    requests: DataFrame, agents: DataFrame, min_score: float = 0.6
+    requests: DataFrame, agents: DataFrame, min_score: float = 0.6, tolerance: float = 0.095
 ) -> DataFrame:
     """For each question that no catalog holds, a close verified question of any agent.
 
     The score is exact. The search is not, but it seldom misses a match that scores 0.7 or more.
+    Among many questions of one template, it settles for one within ``tolerance`` of the best.
     """
     pool = catalog_entries(agents).select(normalize_question("entry_question").alias("question"))
     pool = pool.dropna().distinct()
@@ -210,6 +211,7 @@ def nearest_verified_questions(
             F.col("question").alias("verified_question"), word_tokens("question").alias("tokens")
         ),
         min_score,
+        tolerance,
     )
 
 

@@ -9,6 +9,7 @@ import pytest
 
 from askloom.functions.text import word_tokens
 from askloom.operators import verified
+from askloom.operators.similarity import bands
 from askloom.operators.similarity import links as linking
 from askloom.operators.similarity.bands import band_pairs, close_matches
 from askloom.operators.similarity.links import similarity_links
@@ -205,3 +206,25 @@ def test_the_best_choice_is_found_among_many_of_one_template(request, session, s
         best = max(scores)
         expected.add((n, scores.index(best), best))
     assert len(found & expected) == len(asked) == len(found)
+
+
+def test_split_crowds_leave_only_doubtful_texts_to_the_exact_search(spark, monkeypatch):
+    frame = [f"w{n}" for n in range(17)]
+    fillings = itertools.product(*([f"s{s}v{v}" for v in range(12)] for s in range(3)))
+    pool = [[*frame, *filling] for filling in fillings] + [list("klmn")]
+    # Words that no choice has; one and three that another choice has; too many to match at all.
+    extras = ["xyz", "k", "klm", [f"new{n}" for n in range(14)]]
+    asked = [[*pool[n * 41], *extras[n % 4]] for n in range(40)]
+    searched, exact_pairs = [], bands.exact_pairs
+
+    def noting(texts, *rest):
+        searched.extend(tuples(texts, "text"))
+        return exact_pairs(texts, *rest)
+
+    monkeypatch.setattr(bands, "exact_pairs", noting)
+    texts = spark.createDataFrame(list(enumerate(asked)), "text long, tokens array<string>")
+    choices = spark.createDataFrame(list(enumerate(pool)), "choice long, tokens array<string>")
+    found = dict(tuples(close_matches(texts, choices, 0.6, 0.05), "text", "score"))
+    best = [max(similarity(" ".join(text), " ".join(other)) for other in pool) for text in asked]
+    assert found == {n: score for n, score in enumerate(best) if score >= 0.6}
+    assert searched == [(n,) for n in range(2, 40, 4)]
