@@ -2,11 +2,12 @@
 
 A paragraph runs up to and including its line breaks, so the paragraphs add up to the text. A
 section ends at a blank line, or after a paragraph whose own hash says so, which is one in four. An
-insertion therefore changes one section and leaves the later ones as they were.
+insertion therefore changes one section and leaves the later ones as they were. The leaves under a
+paragraph are its sentences, so an edit is located even in a text that has no line break.
 
-A fingerprint is the tree as text, ``ROOT|SECTION:LEAF,LEAF|SECTION:LEAF``. The root is a SHA-256
-over the full hashes below it, so equal roots mean equal texts. Sections and leaves are listed by
-the first 64 bits of theirs, and a leaf is followed by the code points of its paragraph.
+A fingerprint is the tree as text, ``ROOT|SECTION:PARAGRAPH,LEAF,LEAF:PARAGRAPH,LEAF|SECTION...``.
+The root is a SHA-256 over the full hashes below it, so equal roots mean equal texts. Other nodes
+are listed by the first 64 bits of theirs, and a leaf is followed by its number of code points.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from askloom.functions.columns import ColumnOrName, as_column, let
 
 _PARAGRAPH = r"[^\n]++\n*+|\n++"
+_STOPS = ".!?。！？"
+_SENTENCE = rf"(?:[^{_STOPS}]++[{_STOPS}]*+|[{_STOPS}]++)[ \t\r\n]*+"
 _CLOSING_DIGITS = ("0", "1", "2", "3")
 _ROOT_DIGITS = 64
 _NODE_DIGITS = 16
@@ -31,19 +34,12 @@ def fingerprint(text: ColumnOrName) -> Column:
     """
     whole = F.coalesce(as_column(text).cast("string"), F.lit(""))
 
-    def leaf(paragraph: Column) -> Column:
-        return F.struct(
-            _node_hash("paragraph", paragraph).alias("hash"),
-            F.length(paragraph).alias("length"),
-            (paragraph.endswith("\n\n") | (paragraph == "\r\n")).alias("before_gap"),
-        )
-
     def written(sections: Column) -> Column:
         top = _node_hash("document", F.array_join(sections.hash, ""))
         return F.concat_ws("|", top, sections.listing)
 
-    leaves = F.transform(F.regexp_extract_all(whole, F.lit(_PARAGRAPH), 0), leaf)
-    return let(let(leaves, _sections), written)
+    paragraphs = F.transform(F.regexp_extract_all(whole, F.lit(_PARAGRAPH), 0), _paragraph)
+    return let(let(paragraphs, _sections), written)
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
@@ -76,9 +72,9 @@ def root(tree: ColumnOrName) -> Column:
 
 
 def likeness(old: ColumnOrName, new: ColumnOrName) -> Column:
-    """The share of two texts' code points that lies in paragraphs which both have, from 0 to 1.
+    """The share of two texts' code points that lies in sentences which both have, from 0 to 1.
 
-    Equal roots give 1 at once. A paragraph counts as often as both have it, wherever it stands.
+    Equal roots give 1 at once. A sentence counts as often as both have it, wherever it stands.
     """
 
     def signed(tree: ColumnOrName, sign: int) -> Column:
@@ -109,7 +105,7 @@ def likeness(old: ColumnOrName, new: ColumnOrName) -> Column:
 
 
 def first_edit(old: ColumnOrName, new: ColumnOrName) -> Column:
-    """The code points before the first paragraph in which two texts differ; null if they are equal.
+    """The code points before the first sentence in which two texts differ; null if they are equal.
 
     The search descends into the first differing section and reads no leaf of the later ones.
     """
@@ -127,21 +123,23 @@ def first_edit(old: ColumnOrName, new: ColumnOrName) -> Column:
 
 
 def locate_edits(pairs: DataFrame, old: str, new: str, key: str = "doc_id") -> DataFrame:
-    """The paragraphs that only one of two versions has, from their fingerprints alone.
+    """The sentences that only one of two versions has, from their fingerprints alone.
 
     Returns the ``key``, the ``change`` (``removed`` or ``added``), and the ``start`` and ``end`` in
     code points of the old or the new text. Only pairs with differing roots are opened, and of those
-    only the sections without a twin. Of repeated sections or paragraphs the earliest are the twins,
-    and moving one is no change. A null fingerprint has no paragraphs. ``key`` identifies a pair,
-    and repeated rows count once.
+    only the sections and paragraphs without a twin. Of repeated nodes the earliest are the twins,
+    and moving one is no change. A null fingerprint has no sentences. ``key`` identifies a pair, and
+    repeated rows count once.
     """
     differing = pairs.where(~root(old).eqNullSafe(root(new))).select(key, old, new).distinct()
     sides = differing.toDF("key", "removed", "added").unpivot(
-        "key", ["removed", "added"], "change", "tree"
+        "key", ["removed", "added"], "change", "node"
     )
-    sections = _children(sides.withColumn("start", F.lit(0)), _listed_sections("tree"))
-    sections = _placed(sections, _total_length(_leaves("node")))
-    leaves = _children(_without_twin(sections), _leaves("node"))
+    branches = sides.withColumn("start", F.lit(0))
+    for below in (_listed_sections, _listed_paragraphs):
+        children = _children(branches, below("node"))
+        branches = _without_twin(_placed(children, _total_length(_leaves("node"))))
+    leaves = _children(branches, _leaves("node"))
     changed = _without_twin(_placed(leaves, _length(F.col("node"))))
     return changed.select(F.col("key").alias(key), "change", "start", "end")
 
@@ -151,40 +149,58 @@ def _node_hash(level: str, content: Column) -> Column:
     return F.sha2(F.concat(F.lit(f"{level}:"), content), 256)
 
 
-def _sections(leaves: Column) -> Column:
-    def closing_place(leaf: Column, place: Column) -> Column:
-        chosen = F.substring(leaf.hash, 1, 1).isin(*_CLOSING_DIGITS)
-        return F.when(leaf.before_gap | chosen | (place + 1 == F.array_size(leaves)), place + 1)
+def _node(level: str, content: Column, detail: Column, *marks: Column) -> Column:
+    """A node's full ``hash``, and its ``listing``, which goes on with the detail."""
 
-    def section(members: Column) -> Column:
-        def listed(digest: Column) -> Column:
-            names = F.transform(members, lambda leaf: F.concat(_short(leaf.hash), leaf["length"]))
-            listing = F.concat(_short(digest), F.lit(":"), F.array_join(names, ","))
-            return F.struct(digest.alias("hash"), listing.alias("listing"))
+    def described(digest: Column) -> Column:
+        listing = F.concat(F.substring(digest, 1, _NODE_DIGITS), detail)
+        return F.struct(digest.alias("hash"), listing.alias("listing"), *marks)
+
+    return let(_node_hash(level, content), described)
+
+
+def _parent(level: str, separator: str, members: Column, *marks: Column) -> Column:
+    listed = F.concat_ws(separator, F.lit(""), members.listing)
+    return _node(level, F.array_join(members.hash, ""), listed, *marks)
+
+
+def _paragraph(text: Column) -> Column:
+    sentences = F.regexp_extract_all(text, F.lit(_SENTENCE), 0)
+    leaves = F.transform(sentences, lambda leaf: _node("sentence", leaf, F.length(leaf)))
+    before_gap = (text.endswith("\n\n") | (text == "\r\n")).alias("before_gap")
+    return let(leaves, lambda members: _parent("paragraph", ",", members, before_gap))
 
-        return let(_node_hash("section", F.array_join(members.hash, "")), listed)
+
+def _sections(paragraphs: Column) -> Column:
+    def closing_place(paragraph: Column, place: Column) -> Column:
+        chosen = F.substring(paragraph.hash, 1, 1).isin(*_CLOSING_DIGITS)
+        is_last = place + 1 == F.array_size(paragraphs)
+        return F.when(paragraph.before_gap | chosen | is_last, place + 1)
+
+    def section(members: Column) -> Column:
+        return _parent("section", ":", members)
 
     def cut(ends: Column) -> Column:
         def piece(end: Column, place: Column) -> Column:
             start = F.coalesce(F.get(ends, place - 1), F.lit(0))
-            return let(F.slice(leaves, start + 1, end - start), section)
+            return let(F.slice(paragraphs, start + 1, end - start), section)
 
         return F.transform(ends, piece)
 
-    return let(F.array_compact(F.transform(leaves, closing_place)), cut)
-
-
-def _short(digest: Column) -> Column:
-    return F.substring(digest, 1, _NODE_DIGITS)
+    return let(F.array_compact(F.transform(paragraphs, closing_place)), cut)
 
 
 def _listed_sections(tree: ColumnOrName) -> Column:
     return F.regexp_extract_all(tree, F.lit(r"\|([^|]+)"), 1)
 
 
+def _listed_paragraphs(section: ColumnOrName) -> Column:
+    return F.regexp_extract_all(section, F.lit(":([^:]+)"), 1)
+
+
 def _leaves(listing: ColumnOrName) -> Column:
-    """The leaves of a tree or a section; none for null."""
-    return F.regexp_extract_all(F.coalesce(listing, F.lit("")), F.lit("[:,]([^,|]+)"), 1)
+    """The leaves of a tree or of one of its branches; none for null."""
+    return F.regexp_extract_all(F.coalesce(listing, F.lit("")), F.lit(",([0-9a-f]+)"), 1)
 
 
 def _length(leaf: Column) -> Column:

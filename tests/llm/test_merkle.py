@@ -22,6 +22,11 @@ def paragraphs(text):
     return re.findall(r"[^\n]+\n*|\n+", text or "")
 
 
+def sentences(text):
+    pattern = r"(?:[^.!?。！？]+[.!?。！？]*|[.!?。！？]+)[ \t\r\n]*"
+    return [found for paragraph in paragraphs(text) for found in re.findall(pattern, paragraph)]
+
+
 def node(level, content):
     return hashlib.sha256(f"{level}:{content}".encode()).hexdigest()
 
@@ -29,19 +34,20 @@ def node(level, content):
 def tree(text):
     sections = [[]]
     for paragraph in paragraphs(text):
-        digest = node("paragraph", paragraph)
-        sections[-1].append((digest, len(paragraph)))
+        leaves = [(node("sentence", sentence), len(sentence)) for sentence in sentences(paragraph)]
+        digest = node("paragraph", "".join(leaf for leaf, _ in leaves))
+        sections[-1].append((digest, "".join(f",{leaf[:16]}{n}" for leaf, n in leaves)))
         if paragraph.endswith("\n\n") or paragraph == "\r\n" or digest[0] in "0123":
             sections.append([])
     hashes, listings = [], []
-    for leaves in filter(None, sections):
-        hashes.append(node("section", "".join(digest for digest, _ in leaves)))
-        listings.append(f"{hashes[-1][:16]}:" + ",".join(f"{d[:16]}{n}" for d, n in leaves))
+    for members in filter(None, sections):
+        hashes.append(node("section", "".join(digest for digest, _ in members)))
+        listings.append(hashes[-1][:16] + "".join(f":{d[:16]}{leaves}" for d, leaves in members))
     return "|".join([node("document", "".join(hashes)), *listings])
 
 
 def shared_share(old, new):
-    both = Counter(paragraphs(old)) & Counter(paragraphs(new))
+    both = Counter(sentences(old)) & Counter(sentences(new))
     total = len(old or "") + len(new or "")
     return 2 * sum(map(len, both.elements())) / total if total else 1.0
 
@@ -49,7 +55,7 @@ def shared_share(old, new):
 def first_difference(old, new):
     if (old or "") == (new or ""):
         return None
-    pairs = zip(paragraphs(old), paragraphs(new))
+    pairs = zip(sentences(old), sentences(new))
     return sum(len(one) for one, _ in itertools.takewhile(lambda pair: pair[0] == pair[1], pairs))
 
 
@@ -62,6 +68,7 @@ def compared(spark, pairs):
 def random_pairs():
     draw = random.Random(5)
     pieces = ["\n", "\r\n", "🌳é\n", "same\n", "gap\n\n", *(prose(n, 6) + "\n" for n in range(12))]
+    pieces += ["One. ", "Two? ", "...", "木。", "open "]
     for _ in range(300):
         old = draw.choices(pieces, k=draw.randrange(25))
         start, end = sorted(draw.choices(range(len(old) + 1), k=2))
@@ -95,12 +102,20 @@ def test_the_located_edits_are_what_only_one_version_has(spark):
     )
     expected = Counter()
     for doc_id, texts in enumerate(pairs):
-        old, new = (Counter(paragraphs(text)) for text in texts)
-        expected.update((doc_id, "removed", paragraph) for paragraph in (old - new).elements())
-        expected.update((doc_id, "added", paragraph) for paragraph in (new - old).elements())
+        old, new = (Counter(sentences(text)) for text in texts)
+        expected.update((doc_id, "removed", sentence) for sentence in (old - new).elements())
+        expected.update((doc_id, "added", sentence) for sentence in (new - old).elements())
     assert found == expected
 
 
+def test_an_edit_is_located_within_a_text_of_one_paragraph(spark):
+    old = "Oaks grow. Elms fall! Firs stay."
+    pair = compared(spark, [(old, old.replace("fall", "rise"))])
+    assert tuples(pair, "near_new", "new_differs_at") == [(21 / 32, 11)]
+    edits = locate_edits(pair, "fingerprint", "new_fingerprint")
+    assert tuples(edits) == [(0, "added", 11, 22), (0, "removed", 11, 22)]
+
+
 def test_an_insertion_into_a_very_long_text_changes_one_branch(spark):
     lines = [f"line {n}\n" for n in range(100_000)]
     old, new = "".join(lines), "".join([*lines[:70_000], "inserted\n", *lines[70_000:]])
