@@ -11,6 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from askloom.asking.relative import with_relative_values
 from askloom.asking.rollup import FOLDS, roll_up
 from askloom.functions.numbers import MORE_THAN_ANY_COUNT
 from askloom.operators.joins import lookup, tiled_join
@@ -27,7 +28,9 @@ _STEPS = {
     "distinct": "array_contains(figures.metric, 'distinct')",
     "share": "array_contains(figures.metric, 'share')",
     "percentile": "exists(figures, figure -> figure.fraction IS NOT NULL)",
-    "tally": "tally",
+    "spread": "arrays_overlap(figures.metric, array('variance', 'stddev'))",
+    "relative": "exists(figures, figure -> figure.relative IS NOT NULL)",
+    "tally": "tally IS NOT NULL",
     "renumber": "per > 0 OR skip > 0",
     "any": "true",
 }
@@ -60,12 +63,15 @@ def _answer(
 ) -> DataFrame:
     figures = plans.select("*", F.posexplode("figures").alias("figure_no", "figure")).selectExpr(
         *("plan_id", "figure_no", "figure.metric", "figure.counted", "tests", "n_groups"),
-        *("xxhash64(figure.grain) AS grain", "figure.fraction", "handles", "texts", "members"),
+        *("xxhash64(figure.grain) AS grain", "figure.fraction", "figure.relative"),
+        *("handles", "texts", "members"),
     )
     met = _matching_totals(figures, needs, totals, members)
-    values = _values(figures, met, needs["distinct"])
+    values = _values(figures, met, needs)
     if needs["percentile"]:
         values = _with_percentiles(values, met)
+    if needs["relative"]:
+        values = with_relative_values(values)
     if needs["share"]:
         values = _as_shares(values)
     listed = F.sort_array(F.collect_list(F.struct("figure_no", "value")))["value"].alias("values")
@@ -75,7 +81,7 @@ def _answer(
     groups = lookup(values.groupBy("plan_id", "labels").agg(listed), settings, ["plan_id"])
     groups = groups.where(F.forall("bounds", _is_within))
     if needs["tally"]:
-        groups = groups.where("NOT tally").unionByName(_tallied(groups, plans, settings))
+        groups = groups.where("tally IS NULL").unionByName(_tallied(groups, plans, settings))
     return _ranked(groups.drop("bounds", "tally"), needs["renumber"])
 
 
@@ -112,7 +118,11 @@ def _handles_of_members(figures: DataFrame, members: DataFrame) -> DataFrame:
     return meant.withColumn("handle", F.expr("transform(places, place -> labels[place])"))
 
 
-def _passes(test: Column) -> Column:
+def _passes(alternatives: Column) -> Column:
+    return F.exists(alternatives, _holds)
+
+
+def _holds(test: Column) -> Column:
     cells = F.transform(test.places, lambda place: F.get("cells", place))
 
     def has_text(cell: Column) -> Column:
@@ -131,7 +141,7 @@ def _in_spans(place: Column, spans: Column) -> Column:
     return F.exists(spans, lambda span: (span[0] <= place) & (place < span[1]))
 
 
-def _values(figures: DataFrame, met: DataFrame, any_distinct: bool) -> DataFrame:
+def _values(figures: DataFrame, met: DataFrame, needs: dict[str, bool]) -> DataFrame:
     """The ``value`` of each figure and group. One without groups has a value even over no rows."""
     nothing = figures.where("n_groups = 0").select("plan_id", "figure_no", "metric")
     rows = met.unionByName(nothing, allowMissingColumns=True)
@@ -146,15 +156,23 @@ def _values(figures: DataFrame, met: DataFrame, any_distinct: bool) -> DataFrame
         "share": part["sum"],
         **{name: part[name] for name in ("sum", "min", "max")},
     }
-    if any_distinct:
+    if needs["spread"]:
+        variance = F.try_divide(part["deviations"], part["numbers"] - 1)
+        by_metric |= {"variance": variance, "stddev": F.sqrt(variance)}
+    if needs["distinct"]:
         last_cell = F.expr("IF(metric = 'distinct', try_element_at(cells, -1), NULL)")
         by_metric["distinct"] = F.count_distinct(last_cell)
-    cases = (F.when(F.col("metric") == m, value.cast("double")) for m, value in by_metric.items())
-    return rows.groupBy("plan_id", "figure_no", "metric", _group_labels()).agg(
-        F.coalesce(*cases).alias("value")
+    return rows.groupBy("plan_id", "figure_no", "metric", "relative", _group_labels()).agg(
+        _chosen_by("metric", by_metric).alias("value"),
+        *(part[name].alias(name) for name in ("sum", "numbers")),
     )
 
 
+def _chosen_by(column: str, choices: dict[str, Column]) -> Column:
+    cases = (F.when(F.col(column) == key, value.cast("double")) for key, value in choices.items())
+    return F.coalesce(*cases)
+
+
 def _group_labels() -> Column:
     return F.expr("coalesce(slice(cells, 1, n_groups), array()) AS labels")
 
@@ -187,11 +205,15 @@ def _is_within(bound: Column) -> Column:
 
 
 def _tallied(groups: DataFrame, plans: DataFrame, settings: DataFrame) -> DataFrame:
-    """The number of groups in each outer one; without outer groups, also if it is 0."""
-    found = groups.where("tally").select("plan_id", _outer_labels().alias("labels"), F.lit(1.0))
-    none = plans.where("tally AND n_groups = 1").select("plan_id", F.array(), F.lit(0.0))
-    counts = found.union(none).toDF("plan_id", "labels", "one").groupBy("plan_id", "labels")
-    return lookup(counts.agg(F.array(F.sum("one")).alias("values")), settings, ["plan_id"])
+    """The groups in each outer one, folded; without outer groups, also if there are none."""
+    folded = F.expr("IF(tally = 'count', 1D, values[0])")
+    found = groups.select("plan_id", "tally", _outer_labels(), folded)
+    none = plans.where("n_groups = 1").select("plan_id", "tally", F.array(), F.lit(None))
+    rows = found.union(none).toDF("plan_id", "tally", "labels", "value").where("tally IS NOT NULL")
+    folds = {"count": F.count, "mean": F.avg, "max": F.max, "min": F.min}
+    value = _chosen_by("tally", {metric: fold("value") for metric, fold in folds.items()})
+    tallies = rows.groupBy("plan_id", "tally", "labels").agg(F.array(value).alias("values"))
+    return lookup(tallies.drop("tally"), settings, ["plan_id"])
 
 
 def _ranked(groups: DataFrame, renumber: bool) -> DataFrame:

@@ -4,22 +4,64 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from datetime import date, timedelta
 
 from askloom.asking.guides import Context
 
 # The label of each period, as a date pattern. Labels sort in the order of time.
 PERIOD_LABELS = {"year": "yyyy", "quarter": "yyyy-QQQ", "month": "yyyy-MM", "day": "yyyy-MM-dd"}
 
+# A date's period as the digits of its label, by which questions compare it: 202003 is March 2020.
+PERIOD_NUMBERS = {
+    "year": "YEAR({0})",
+    "quarter": "(YEAR({0}) * 10L + QUARTER({0}))",
+    "month": "(YEAR({0}) * 100L + MONTH({0}))",
+    "day": "(YEAR({0}) * 10000L + MONTH({0}) * 100 + DAY({0}))",
+}
+
+_DIGITS = {"year": 4, "quarter": 5, "month": 6, "day": 8}
+_MONTHS_IN = {"year": 12, "quarter": 3, "month": 1}
+_MONTHS = """january february march april may june july august september october november
+    december""".split()
 _PERIODS = "|".join(PERIOD_LABELS)
 _PERIOD = re.compile(f"(?:(.+) )?({_PERIODS})|({_PERIODS}) of (.+)")
 _DATE_ENDING = re.compile(r"(?:date|timestamp|time|_ts|_at|_on)\Z")
-_YEAR_SIGNS = {"in": "=", "during": "=", "before": "<", "after": ">", "since": ">="}
-_YEAR_BOUND = re.compile(rf"({'|'.join(_YEAR_SIGNS)}) ((?:18|19|20)[0-9]{{2}})")
+_SIGNS = {"in": "=", "on": "=", "during": "=", "before": "<", "after": ">", "since": ">="}
+_BOUND = re.compile(
+    rf"(?P<sign>{'|'.join(_SIGNS)}) (?:q(?P<quarter>[1-4]) |(?P<month>{'|'.join(_MONTHS)}) )?"
+    r"(?P<year>(?:18|19|20)[0-9]{2})(?(quarter)|(?(month)|(?P<rest>(?:-[0-9]{2}){0,2})))"
+)
 _TREND = re.compile("(?:changed? )?over (?:time|the years)")
+_STEP = re.compile(rf"({_PERIODS})[ -](?:over|on)[ -]\1")
 
 Columns = frozenset[tuple[str, str]]
 
 
+def period_span(period: str, number: str) -> tuple[date, date] | None:
+    """The first day of the period with that number and of the next one; null if it names none."""
+    if not re.fullmatch("[12][0-9]+", number) or len(number) != _DIGITS[period]:
+        return None
+    try:
+        if period == "day":
+            return (day := date.fromisoformat(number)), day + timedelta(days=1)
+        year, months = int(number[:4]), _MONTHS_IN[period]
+        passed = int(number[4:] or 1) * months
+        return date(year, passed - months + 1, 1), date(year + passed // 12, passed % 12 + 1, 1)
+    except ValueError:
+        return None
+
+
+def period_index_sql(period: str, label: str) -> str:
+    """SQL that numbers the labels of a period, so that neighbours in the calendar differ by 1."""
+    if period == "day":
+        return f"UNIX_DATE(TRY_CAST({label} AS DATE))"
+    if period == "year":
+        return f"TRY_CAST({label} AS INT)"
+    year = f"TRY_CAST(LEFT({label}, LENGTH({label}) - 3) AS INT)"
+    within = f"TRY_CAST(RIGHT({label}, {_DIGITS[period] - 4}) AS INT)"
+    return f"{year} * {12 // _MONTHS_IN[period]} + {within}"
+
+
 class Calendar:
     """The date and timestamp columns of a context, by the events that they record."""
 
@@ -49,9 +91,16 @@ class Calendar:
 
     def in_plain_words(self, phrase: str) -> str | None:
         """Spell "since 1995" as a comparison of the year, and "over time" as a grouping by it."""
-        if self.dates and (match := _YEAR_BOUND.fullmatch(phrase)):
-            return f"in year {_YEAR_SIGNS[match[1]]} {match[2]}"
-        return "per year" if self.dates and _TREND.fullmatch(phrase) else None
+        if not self.dates:
+            return None
+        if bound := _BOUND.fullmatch(phrase):
+            month = bound["month"] and f"{_MONTHS.index(bound['month']) + 1:02}"
+            number = bound["year"] + (bound["quarter"] or month or bound["rest"].replace("-", ""))
+            period = next(period for period, digits in _DIGITS.items() if digits == len(number))
+            return f"in {period} {_SIGNS[bound['sign']]} {number}"
+        if step := _STEP.fullmatch(phrase):
+            return f"per {step[1]}"
+        return "per year" if _TREND.fullmatch(phrase) else None
 
     def _recording(self, *events: str) -> Columns:
         return frozenset().union(*(self._events.get(event, ()) for event in events))

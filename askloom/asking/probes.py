@@ -2,7 +2,7 @@
 
 Each figure reads the table's totals at a *grain*, which is the same for all questions that differ
 only in their values. The plan's most selective condition becomes the *handle* on which it is joined
-to those totals, and the others are tests on their *cells*.
+to those totals, and the others are tests on their *cells*, each a list of alternatives.
 """
 
 from __future__ import annotations
@@ -22,17 +22,19 @@ TOP_LEVEL = 13
 _GRID_DIGITS = 15
 _GRID_END = 2 ** (BLOCK_BITS * TOP_LEVEL)
 _SPANS = "array<array<bigint>>"
-_TESTS = f"""array<struct<
+_TESTS = f"""array<array<struct<
     places array<int>, negated boolean, texts array<string>, rows array<array<string>>,
-    spans {_SPANS}>>"""
+    spans {_SPANS}>>>"""
 PLAN = f"""struct<
     plan_id bigint, is_scope boolean, scan_filter string,
     handles array<array<string>>, texts array<string>,
     members struct<answer_id bigint, spans {_SPANS}, places array<int>>,
     tests {_TESTS}, n_groups int,
-    figures array<struct<metric string, fraction double, grain string, counted {_TESTS}>>,
+    figures array<struct<
+        metric string, fraction double, grain string, counted {_TESTS},
+        relative struct<kind string, period string, place int>>>,
     bounds array<struct<figure int, operator string, number double>>,
-    tally boolean, rank_by int, descending boolean, per int, row_limit bigint, skip bigint,
+    tally string, rank_by int, descending boolean, per int, row_limit bigint, skip bigint,
     shown int>"""
 
 
@@ -68,12 +70,12 @@ def plan_rows(ranking: tree.Ranking, is_scope: bool = False) -> Iterator[dict]:
     if isinstance(anchor, tree.Among) and isinstance(anchor.members, tree.Ranking):
         yield from plan_rows(anchor.members, is_scope=True)
     cells = [field.text for field in summary.groups]
-    tests = [_test(condition, cells) for condition in summary.conditions if condition is not anchor]
+    tests = [_alternatives(c, cells) for c in summary.conditions if c is not anchor]
     fields = tuple(sorted(set(summary.fields), key=lambda field: field.sql))
 
     def figure_row(figure: tree.Figure) -> dict:
         own, number = list(cells), "1"
-        counted = [_test(condition, own) for condition in figure.when]
+        counted = [_alternatives(condition, own) for condition in figure.when]
         if figure.metric == "distinct":
             # The two zeros of floating point are written differently, but count as one value.
             is_number = figure.field.kind == "number"
@@ -85,7 +87,8 @@ def plan_rows(ranking: tree.Ranking, is_scope: bool = False) -> Iterator[dict]:
         in_blocks = isinstance(anchor, tree.Compares)
         grain = Grain(summary.source, fields, handle, in_blocks, tuple(own), number)
         kind = {"metric": figure.metric, "fraction": figure.fraction}
-        return kind | {"grain": grain.written(), "counted": counted}
+        relative = _relative(figure, summary.groups)
+        return kind | {"grain": grain.written(), "counted": counted, "relative": relative}
 
     yield probe | {
         "plan_id": plan_id(ranking),
@@ -100,7 +103,7 @@ def plan_rows(ranking: tree.Ranking, is_scope: bool = False) -> Iterator[dict]:
             if isinstance(step, tree.Having)
             for operator, number in step.bounds
         ],
-        "tally": isinstance(ranking.child, tree.Tally),
+        "tally": ranking.child.metric if isinstance(ranking.child, tree.Tally) else None,
         "rank_by": ranking.child.figures.index(ranking.by),
         "descending": ranking.descending,
         "per": ranking.per,
@@ -110,6 +113,13 @@ def plan_rows(ranking: tree.Ranking, is_scope: bool = False) -> Iterator[dict]:
     }
 
 
+def _relative(figure: tree.Figure, groups: Sequence[tree.Field]) -> dict | None:
+    if not figure.follows_time:
+        return {"kind": figure.relative} if figure.relative else None
+    (place,) = (place for place, field in enumerate(groups) if field.period)
+    return {"kind": figure.relative, "period": groups[place].period, "place": place}
+
+
 def _selectivity(condition: tree.Condition) -> int:
     """How good a handle a condition makes; 0 if none. Only a join can test ``Among``."""
     if isinstance(condition, tree.Compares):
@@ -136,6 +146,11 @@ def _handle(anchor: tree.Condition | None) -> tuple[tuple[str, ...], dict]:
     return cells, {"handles": [[]]}
 
 
+def _alternatives(condition: tree.Condition, cells: list[str]) -> list[dict]:
+    options = condition.conditions if isinstance(condition, tree.Either) else [condition]
+    return [_test(option, cells) for option in options]
+
+
 def _test(condition: tree.Condition, cells: list[str]) -> dict:
     """A condition as a test on cells, which are appended to the given ones."""
     if isinstance(condition, tree.Not):

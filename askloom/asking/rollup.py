@@ -5,13 +5,14 @@ from __future__ import annotations
 import itertools
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askloom.asking import tree
 from askloom.asking.probes import BLOCK_BITS, TOP_LEVEL, Grain
+from askloom.functions.moments import pooled_deviations, squared_deviations
 from askloom.functions.numbers import MORE_THAN_ANY_COUNT
 from askloom.operators.joins import lookup
 from askloom.operators.sql_checks import bound_tables
@@ -24,11 +25,17 @@ GRAINS_PER_SCAN = 256
 
 # How the totals of smaller groups make those of a larger one. ``scaled`` is a sum that stays
 # finite.
-FOLDS = {"rows": F.sum, "numbers": F.sum, "sum": F.sum, "scaled": F.sum, "min": F.min, "max": F.max}
+FOLDS = {
+    **dict.fromkeys(["rows", "numbers", "sum", "scaled"], F.sum),
+    "min": F.min,
+    "max": F.max,
+    "deviations": partial(pooled_deviations, "numbers", "sum"),
+}
 
 _KEYS = ["grain", "handle", "cells"]
 _TOTALS = """grain bigint, handle array<string>, cells array<string>,
-    rows bigint, numbers bigint, sum double, scaled double, min double, max double"""
+    rows bigint, numbers bigint, sum double, scaled double, min double, max double,
+    deviations double"""
 
 
 def roll_up(plans: DataFrame, tables: Bindings) -> DataFrame:
@@ -89,6 +96,7 @@ def _scan(spark: SparkSession, filters: Mapping[Grain, str]) -> DataFrame:
         F.sum(F.col("number") / MORE_THAN_ANY_COUNT),
         F.min("number"),
         F.max("number"),
+        squared_deviations("number"),
     )
 
 

@@ -1,8 +1,8 @@
 """The plan of an answer as a typed tree, and the Spark SQL that states it.
 
 A ``Summary`` groups the rows that meet some conditions, ``Having`` keeps some of its groups,
-``Tally`` counts them, and the ``Ranking`` at the top orders and cuts the result. A condition may
-itself hold a ranking, which is how "the five most common species" narrows a breakdown.
+``Tally`` counts or averages them, and the ``Ranking`` at the top orders and cuts the result. A
+condition may hold a ranking, which is how "the five most common species" narrows a breakdown.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 from askloom.asking.grammar import Bounds
-from askloom.asking.periods import PERIOD_LABELS
+from askloom.asking.periods import PERIOD_LABELS, PERIOD_NUMBERS, period_index_sql, period_span
 from askloom.functions.numbers import safe_number_sql
 from askloom.sources.bindings import quoted
 
@@ -81,8 +81,8 @@ class Field:
     def number(self) -> str:
         if self.kind == "count":
             return f"ZEROIFNULL({self.sql})"
-        if self.period == "year":
-            return f"YEAR({self.stored})"
+        if self.period:
+            return PERIOD_NUMBERS[self.period].format(self.stored)
         return self.sql if self.kind == "number" else safe_number_sql(self.sql)
 
 
@@ -101,7 +101,7 @@ class Contains:
 
 @dataclass(frozen=True)
 class Compares:
-    """The one field's number, or its year, lies within bounds."""
+    """The one field's number, or that of its period, lies within bounds."""
 
     fields: tuple[Field]
     bounds: Bounds
@@ -110,10 +110,23 @@ class Compares:
     def sql(self) -> str:
         (field,) = self.fields
         if field.period:
-            return " AND ".join(_in_years(field.stored, *bound) for bound in self.bounds)
+            return " AND ".join(_in_periods(field, *bound) for bound in self.bounds)
         return _within(field.number, self.bounds)
 
 
+@dataclass(frozen=True)
+class Beyond:
+    """The one field's number is above or below the single figure of another summary."""
+
+    fields: tuple[Field]
+    operator: str
+    benchmark: Summary
+
+    @property
+    def sql(self) -> str:
+        return f"{self.fields[0].number} {self.operator} {nested(self.benchmark.sql)}"
+
+
 @dataclass(frozen=True)
 class Lacks:
     """The one field is null or blank, or with ``a_number``, anything but a number."""
@@ -126,6 +139,8 @@ class Lacks:
         (field,) = self.fields
         if self.a_number:
             return f"{field.number} IS NULL"
+        if field.period:
+            return f"{field.stored} IS NULL"
         return f"({field.sql} IS NULL OR TRIM({field.text}) = '')"
 
 
@@ -190,7 +205,22 @@ class Not:
         return f"({self.condition.sql}) IS NOT TRUE"
 
 
-Condition = Contains | Compares | Lacks | OneOf | Among | Not
+@dataclass(frozen=True)
+class Either:
+    """At least one of the conditions holds."""
+
+    conditions: tuple[Condition, ...]
+
+    @property
+    def fields(self) -> tuple[Field, ...]:
+        return tuple(field for condition in self.conditions for field in condition.fields)
+
+    @property
+    def sql(self) -> str:
+        return _either(condition.sql for condition in self.conditions)
+
+
+Condition = Contains | Compares | Beyond | Lacks | OneOf | Among | Not | Either
 
 
 @dataclass(frozen=True)
@@ -199,17 +229,27 @@ class Figure:
 
     ``count`` is its rows that meet the conditions ``when``, and ``rate`` their percentage.
     ``share`` is its percentage of the rows, or of a field's total, in the group one level up.
-    ``distinct``, ``mean``, ``sum``, ``max``, ``min`` and the exact percentiles ``p1`` to ``p99``
-    are over a field, and ignore what is missing.
+    ``distinct``, ``mean``, ``sum``, ``max``, ``min``, a sample's ``variance`` and ``stddev``, and
+    the exact percentiles ``p1`` to ``p99`` are over a field, and ignore what is missing.
+
+    A ``relative`` figure is the ``running`` total up to a period, the ``change`` from the period
+    before or its ``growth`` in percent, which are null if that one has no rows, or the ``excess``
+    over the average: of all rows for a mean, and of all groups for any other figure.
     """
 
     metric: str = "count"
     field: Field | None = None
     when: tuple[Condition, ...] = ()
+    relative: str = ""
 
     @property
     def name(self) -> str:
-        return f"{self.metric}_{self.field.name}" if self.field else f"row_{self.metric}"
+        own = f"{self.metric}_{self.field.name}" if self.field else f"row_{self.metric}"
+        return f"{self.relative}_{own}" if self.relative else own
+
+    @property
+    def follows_time(self) -> bool:
+        return self.relative not in ("", "excess")
 
     @property
     def fraction(self) -> float | None:
@@ -217,6 +257,15 @@ class Figure:
         return int(self.metric[1:]) / 100 if self.metric[1:].isdigit() else None
 
     def sql(self, groups: Sequence[Field]) -> str:
+        own = self._own_sql(groups)
+        if self.follows_time:
+            return _over_time(own, self.relative, groups)
+        if self.relative and self.metric == "mean":
+            total, count = (f"SUM({f}({self.field.number})) OVER ()" for f in ("SUM", "COUNT"))
+            return f"{own} - TRY_DIVIDE({total}, {count})"
+        return f"{own} - AVG({own}) OVER ()" if self.relative else own
+
+    def _own_sql(self, groups: Sequence[Field]) -> str:
         count = f"COUNT_IF({all_of(self.when)})" if self.when else "COUNT(*)"
         if self.fraction:
             return f"PERCENTILE({self.field.number}, {self.fraction}D)"
@@ -231,7 +280,7 @@ class Figure:
                 return f"TRY_DIVIDE(100D * {part}, SUM({part}) OVER ({window}))"
             case "distinct":
                 return f"COUNT(DISTINCT {self.field.sql})"
-        return f"{'AVG' if self.metric == 'mean' else self.metric.upper()}({self.field.number})"
+        return _aggregate(self.metric, self.field.number)
 
 
 @dataclass(frozen=True)
@@ -292,9 +341,13 @@ class Having:
 
 @dataclass(frozen=True)
 class Tally:
-    """The number of innermost groups within each of the groups around them."""
+    """The ``count`` of the innermost groups within each of the groups around them.
+
+    The other metrics are the ``mean``, ``max`` and ``min`` of those groups' first figure.
+    """
 
     child: Summary | Having
+    metric: str = "count"
 
     @property
     def groups(self) -> tuple[Field, ...]:
@@ -302,12 +355,16 @@ class Tally:
 
     @property
     def figures(self) -> tuple[Figure, ...]:
-        return (Figure("distinct", self.child.groups[-1]),)
+        innermost = self.child.groups[-1]
+        if self.metric == "count":
+            return (Figure("distinct", innermost),)
+        return (Figure(self.metric, Field(innermost.source, self.child.figures[0].name)),)
 
     @property
     def sql(self) -> str:
-        *labels, count = columns_of(self)
-        columns = ", ".join([*labels, f"COUNT(*) AS {count}"])
+        *labels, name = columns_of(self)
+        folded = "*" if self.metric == "count" else _column_of(self.child, self.child.figures[0])
+        columns = ", ".join([*labels, f"{_aggregate(self.metric, folded)} AS {name}"])
         grouping = f"\nGROUP BY {', '.join(labels)}" if labels else ""
         return f"SELECT {columns}\nFROM {nested(self.child.sql)}{grouping}"
 
@@ -415,9 +472,25 @@ def _within(value: str, bounds: Bounds) -> str:
     return " AND ".join(f"{value} {operator} {number}" for operator, number in bounds)
 
 
-def _in_years(date: str, operator: str, year: str) -> str:
-    """A bound on a date's year as a range of the column itself, by which a scan can skip files."""
-    start, end = (f"'{int(year) + later}-01-01'" for later in (0, 1))
+def _aggregate(metric: str, value: str) -> str:
+    return f"{'AVG' if metric == 'mean' else metric.upper()}({value})"
+
+
+def _over_time(value: str, relative: str, groups: Sequence[Field]) -> str:
+    (time,) = (field for field in groups if field.period)
+    others = _partition(field.text for field in groups if field != time)
+    series = f"{others} ORDER BY {period_index_sql(time.period, time.sql)}".strip()
+    if relative == "running":
+        return f"SUM({value}) OVER ({series})"
+    before = f"MAX({value}) OVER ({series} RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
+    change = f"{value} - {before}"
+    return change if relative == "change" else f"TRY_DIVIDE(100D * ({change}), ABS({before}))"
+
+
+def _in_periods(field: Field, operator: str, number: str) -> str:
+    """A bound on a period as a range of the date column itself, by which a scan can skip files."""
+    date = field.stored
+    start, end = (f"'{day}'" for day in period_span(field.period, number))
     return {
         "<": f"{date} < {start}",
         "<=": f"{date} < {end}",

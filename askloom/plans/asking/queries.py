@@ -67,8 +67,25 @@ def answer_trend_questions(
     bindings = bindings or samples.sample_bindings(data_dir, "orders", "lineitem")
     output_dir = output_dir or fresh_folder(spark, "answers")
     found = questions.answer_questions(_numbered(spark, asked), bindings, output_dir)
-    figures = unnest(found, "values", "figure_no", "value")
-    return figures.select("question_no", "row_no", *_outer_and_inner(), "figure_no", "value")
+    return _figures_in_order(found)
+
+
+def answer_comparison_questions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    asked: Sequence[str] = samples.COMPARISON_QUESTIONS,
+    bindings: Bindings | None = None,
+) -> DataFrame:
+    """Answer questions about growth, running totals, spread, and what lies above the average.
+
+    Each figure of a group is a row, and ``row_no`` gives the order of the groups. A declined
+    question has no row; its reason is in the output.
+    """
+    bindings = bindings or samples.sample_bindings(data_dir, "orders", "lineitem", "part")
+    output_dir = output_dir or fresh_folder(spark, "answers")
+    found = questions.answer_questions(_numbered(spark, asked), bindings, output_dir)
+    return _figures_in_order(found)
 
 
 def answer_questions_across_tables(
@@ -152,5 +169,10 @@ def _outer_and_inner() -> list[Column]:
     return [F.get("labels", 0).alias("label"), _labels_from(2, "sublabel")]
 
 
+def _figures_in_order(found: DataFrame) -> DataFrame:
+    figures = unnest(found, "values", "figure_no", "value")
+    return figures.select("question_no", "row_no", *_outer_and_inner(), "figure_no", "value")
+
+
 def _first_value() -> Column:
     return F.get("values", 0).alias("value")

@@ -36,6 +36,15 @@ TREND_QUESTIONS = (
     "How does the median dbh vary by caretaker?",
     "What is the second most common species?",
 )
+COMPARISON_QUESTIONS = (
+    "Number of orders, change in orders and growth in orders, year over year",
+    "Running total of quantity per quarter and return flag, since Q3 1996",
+    "Which caretakers have more trees than average?",
+    "How many trees have an above-average dbh, by legal status?",
+    "Which species account for at least 2% of all trees?",
+    "What is the average number of trees per species?",
+    "Standard deviation of size per brand, for parts with size under 10 or over 40",
+)
 SPANNING_QUESTIONS = (
     "Total quantity per order priority",
     "Number of orders per customer region",

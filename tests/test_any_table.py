@@ -60,10 +60,10 @@ CASES = {
         ("Old Quay", 1, 1, 1200),
         (None, 1, 1, 60),
     ],
+    "Average number of lamps per ward": [(1.5,)],
     "How many broken lamps are there?": "called 'broken'",
     "Average watts of tall lamps per ward": "called 'tall'",
     "Top 2 wards by watts": "which figure of l_watts",
-    "Average number of lamps per ward": "unclear what 'average'",
     "Which wards have only Globe lamps?": "unclear what 'only'",
     "Average ward": "holds no numbers",
     "How many of those lamps?": "earlier answer",
