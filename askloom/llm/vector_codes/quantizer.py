@@ -80,7 +80,7 @@ def compress_vectors(
     prepare_workers(vectors.sparkSession)
     rows = _integer_vectors(vectors, scale, keep)
     step = _Pass(_first_codebooks(rows, parts, entries))
-    schema = StructType([*rows.schema, *StructType.fromDDL(_STATE)]).toNullable()
+    schema = _with_state(rows.schema)
     relay, failures = Relay("vector_bounds", "is_summary"), []
     for round_no in range(rounds + 1):
         run = partial(_run_pass, replace(step, is_last=round_no == rounds), schema)
@@ -92,8 +92,25 @@ def compress_vectors(
         failures += [failed] if round_no else []
         if round_no < rounds:
             step = step.following(sums, failed)
-    codes = rows.select("vec_id", "code", "error", *(f"kept.{quoted(name)}" for name in keep))
-    return Compression(codes, step.codebooks, failures)
+    return Compression(_codes(rows, keep), step.codebooks, failures)
+
+
+def encode_vectors(
+    vectors: DataFrame, codebooks: np.ndarray, scale: float = 4096, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Code a later batch with trained codebooks, so that its codes agree with the stored ones.
+
+    Rows are treated as by ``compress_vectors``, in one pass that stores nothing. A vector that is
+    longer than the codebooks cover gets a null code and error, as all do if there is no entry.
+    """
+    prepare_workers(vectors.sparkSession)
+    rows = _integer_vectors(vectors, scale, keep)
+    parts, entries, width = codebooks.shape
+    fits = (F.array_size("vector") <= parts * width) & F.lit(entries > 0)
+    schema = _with_state(rows.schema)
+    run = partial(_run_pass, _Pass(codebooks, is_last=True), schema)
+    coded = rows.where(fits).mapInArrow(run, schema).where("NOT is_summary")
+    return _codes(coded.unionByName(rows.where(~fits), allowMissingColumns=True), keep)
 
 
 def decoded(code: Column, codebooks: np.ndarray, scale: float = 4096) -> Column:
@@ -146,6 +163,14 @@ def _integer_vectors(vectors: DataFrame, scale: float, keep: Sequence[str]) -> D
     return usable.select("vec_id", "kept", F.transform("embedding", integer).alias("vector"))
 
 
+def _with_state(schema: StructType) -> StructType:
+    return StructType([*schema, *StructType.fromDDL(_STATE)]).toNullable()
+
+
+def _codes(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    return rows.select("vec_id", "code", "error", *(f"kept.{quoted(name)}" for name in keep))
+
+
 def _first_codebooks(rows: DataFrame, parts: int, entries: int) -> np.ndarray:
     longest = rows.agg(F.max(F.array_size("vector"))).first()[0] or 0
     seeds = rows.orderBy("vec_id").limit(entries).select("vector").toArrow()

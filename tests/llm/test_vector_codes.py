@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from askloom.llm.queries import vector_codes
 from askloom.llm.vector_codes.bounds import follow, search
-from askloom.llm.vector_codes.quantizer import MAX_ERROR, compress_vectors, decoded
+from askloom.llm.vector_codes.quantizer import MAX_ERROR, compress_vectors, decoded, encode_vectors
 from askloom.sources.tables import local_table
 from tests.comparing import tuples
 
@@ -106,6 +106,17 @@ def test_bounds_spare_most_searches_and_fewer_are_kept_as_entries_settle(spark):
         assert np.square(np.floor(points[vec_id] * 4096) - np.array(vector) * 4096).sum() == error
 
 
+def test_a_later_batch_is_coded_with_the_given_codebooks(spark):
+    draw = np.random.default_rng(3)
+    codebooks, points = draw.integers(-9, 9, (2, 8, 2)), draw.integers(-9, 9, (50, 2, 2))
+    rows = [*enumerate((points.reshape(50, 4) / 4096).tolist()), (50, [0.0] * 5), (51, None)]
+    picks = [list(map(nearest, point, codebooks.tolist())) for point in points.tolist()]
+    expected = [(n, bytes([a[1], b[1]]), a[0] + b[0]) for n, (a, b) in enumerate(picks)]
+    batch = vectors_of(spark, rows)
+    assert tuples(encode_vectors(batch, codebooks)) == [*expected, (50, None, None)]
+    assert tuples(encode_vectors(batch, codebooks[:, :0])) == [(n, None, None) for n in range(51)]
+
+
 @settings(max_examples=150, deadline=None)
 @given(st.integers(0, 2**32), st.integers(1, 12), st.sampled_from([2, 50, 2**27]))
 def test_bounds_hold_and_assign_like_a_full_search_whatever_the_moves(seed, entries, spread):
