@@ -13,6 +13,8 @@ are listed by the first 64 bits of theirs, and a leaf is followed by its number
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,8 +22,8 @@ from pyspark.sql import functions as F
 from askloom.functions.columns import ColumnOrName, as_column, let
 
 _PARAGRAPH = r"[^\n]++\n*+|\n++"
-_STOPS = ".!?。！？"
-_SENTENCE = rf"(?:[^{_STOPS}]++[{_STOPS}]*+|[{_STOPS}]++)[ \t\r\n]*+"
+_SENTENCE = r"(?:[^{0}]++[{0}]*+|[{0}]++)[ \t\r\n]*+"
+_STOPS, _WIDE_STOPS = ".!?", "。！？"
 _CLOSING_DIGITS = ("0", "1", "2", "3")
 _ROOT_DIGITS = 64
 _NODE_DIGITS = 16
@@ -164,9 +166,18 @@ def _parent(level: str, separator: str, members: Column, *marks: Column) -> Colu
     return _node(level, F.array_join(members.hash, ""), listed, *marks)
 
 
+def _sentences(text: Column) -> Column:
+    """A pattern with the wide stops is five times slower, so only texts that have one get it."""
+
+    def ending_in(stops: str) -> Column:
+        return F.regexp_extract_all(text, F.lit(_SENTENCE.format(stops)), 0)
+
+    has_wide = reduce(or_, map(text.contains, _WIDE_STOPS))
+    return F.when(has_wide, ending_in(_STOPS + _WIDE_STOPS)).otherwise(ending_in(_STOPS))
+
+
 def _paragraph(text: Column) -> Column:
-    sentences = F.regexp_extract_all(text, F.lit(_SENTENCE), 0)
-    leaves = F.transform(sentences, lambda leaf: _node("sentence", leaf, F.length(leaf)))
+    leaves = F.transform(_sentences(text), lambda leaf: _node("sentence", leaf, F.length(leaf)))
     before_gap = (text.endswith("\n\n") | (text == "\r\n")).alias("before_gap")
     return let(leaves, lambda members: _parent("paragraph", ",", members, before_gap))
 
