@@ -45,16 +45,22 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The credentials in every document, and how many look live or are widely copied examples."""
+    """The credentials in every document, and how many look live or are widely copied examples.
+
+    A span is a whole match, so that of an assignment starts at its keyword.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
     certain = [kind.name for kind in KINDS if kind.certain]
+    placing = ("match_start", "kind_no", "kind", "end")
 
     def having(field: str, *values: str) -> Column:
         return F.filter("findings", lambda finding: finding[field].isin(*values))
 
     def listed(findings: Column) -> Column:
+        matches = F.transform(findings, lambda f: F.struct(*(f[n].alias(n) for n in placing)))
         spans = F.transform(
-            findings, lambda span: F.concat_ws(":", span.kind, span.start, span.end)
+            F.sort_array(matches),
+            lambda span: F.concat_ws(":", span.kind, span.match_start, span.end),
         )
         return F.array_join(spans, ",")
 

@@ -33,7 +33,7 @@ def assert_spans_match(spark, folder):
     assert sorted(row.doc_id for row in rows) == sorted(texts)
     for row in rows:
         found = sorted(
-            (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, pattern, group, least) in enumerate(RULES)
             for match in re.finditer(pattern, texts[row.doc_id])
             if len(match[group]) >= least
@@ -56,6 +56,20 @@ def test_spans_of_fragments_run_together_count_code_points(unaided_spark, tmp_pa
     assert_spans_match(unaided_spark, write_corpus(tmp_path, documents=rows))
 
 
+def test_an_assignment_spans_from_its_keyword_and_comes_before_what_it_holds(spark, tmp_path):
+    folder = write_corpus(tmp_path, documents=[(1, f"🌳 Token = '{HEX}' secret=short")])
+    found = tuples(secret_spans(spark, folder), "n_assign", "n_access", "n_hex", "spans")
+    assert found == [(1, 0, 1, "assign:2:43,hex:11:43")]
+
+
+def test_spans_at_the_least_lengths_and_among_control_characters(spark, tmp_path):
+    fragments = ["apikey", "PASSWD", "\u017fecret", "=", ":", " ", "\t", "\r\n", "\0", "\u2028"]
+    fragments += [KEY[:15], KEY[:16], HEX[:31], HEX, "1234567", "8", "e\u0301", "\U0010ffff", "İ"]
+    draw = random.Random(3)
+    rows = [(n, "".join(draw.choices(fragments, k=n % 60))) for n in range(600)]
+    assert_spans_match(spark, write_corpus(tmp_path, documents=[*rows, (-1, None)]))
+
+
 def test_spread_over_owners_and_not_the_number_of_copies_makes_an_example(spark):
     rows = [(n, f"use {KEY} {WIDE_NET}", "repo", f"owner{n}") for n in range(3)]
     rows += [(10 + n, f"{HEX} {WIDE_NET[::-1]}", f"repo{n}", "busy") for n in range(20)]
