@@ -5,12 +5,16 @@ just its d + 1 rarest. That fails for very short texts, and among many from one
 the rarest q-grams are common. Those meet on what is left of them after up to d deletions instead,
 which only texts that are truly close have in common. The cheaper way is chosen for each length,
 from exact counts, so the work is never that of all pairs.
+
+Nothing is broadcast but lists of hot keys: a few megabytes of compressed texts have millions of
+q-grams, which Spark's estimates do not show.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +27,8 @@ GRAM_LENGTH = 4
 # The pool texts of one scope and length, which all texts of a length within reach probe.
 _CELL = ["_scope", "size"]
 
+_lookup = partial(lookup, broadcast=False)
+
 
 def edit_distance_join(
     texts: DataFrame, pool: DataFrame, keys: Sequence[str], max_distance: int
@@ -39,7 +45,7 @@ def edit_distance_join(
         pool.selectExpr("_scope", "_other AS _id", "candidate AS text"),
         max_distance,
     )
-    met = lookup(lookup(pairs, texts, ["_id"]), pool, [*keys, "_scope", "_other"], "inner")
+    met = _lookup(_lookup(pairs, texts, ["_id"]), pool, [*keys, "_scope", "_other"], "inner")
     measured = met.withColumn("distance", F.levenshtein("text", "candidate", max_distance))
     return measured.where("distance >= 0").drop("_scope", "_id", "_other")
 
@@ -49,22 +55,23 @@ def candidate_pairs(texts: DataFrame, pool: DataFrame, max_distance: int) -> Dat
     pool = pool.withColumn("size", F.length("text"))
     sizes = F.sequence(F.length("text") - max_distance, F.length("text") + max_distance)
     cells = pool.groupBy(*_CELL).agg(F.count("*").alias("members"))
-    probes = lookup(texts.withColumn("size", F.explode(sizes)), cells, _CELL, "inner")
+    probes = _lookup(texts.withColumn("size", F.explode(sizes)), cells, _CELL, "inner")
+    probes = stage(probes, "probes")
 
-    sliding = F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{GRAM_LENGTH}}}))"), 1)
-    postings = pool.select(*_CELL, "_id", F.explode(F.array_distinct(sliding)).alias("gram"))
+    def within(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+        return _lookup(rows, chosen, _CELL, "left_semi")
+
+    postings = _postings(within(pool, probes.select(_CELL).distinct()))
     rarest = stage(_rarest_grams(probes, postings, max_distance + 1), "rarest_grams")
     choices = stage(_choices(rarest, max_distance), "search_choices")
     by_grams, by_remains = (choices.where(F.col("by_grams") == way) for way in (True, False))
 
-    def within(rows: DataFrame, chosen: DataFrame) -> DataFrame:
-        return lookup(rows, chosen, _CELL, "left_semi")
-
     asked = _signed(within(rarest.where("count > 0"), by_grams), "gram")
     asked = asked.union(_signed(_remains(within(probes, by_remains), max_distance), "text"))
-    offered = _signed(within(postings, by_grams), "gram")
+    offered = _signed(_postings(within(pool, by_grams)), "gram")
     offered = offered.union(_signed(_remains(within(pool, by_remains), max_distance), "text"))
-    met = tiled_join(asked, offered.withColumnRenamed("_id", "_other"), ["signature"])
+    offered = offered.withColumnRenamed("_id", "_other")
+    met = tiled_join(asked, offered, ["signature"], broadcast=False)
     return met.select("_id", "_other").distinct()
 
 
@@ -73,12 +80,18 @@ def _with_id(rows: DataFrame, keys: Sequence[str], text: str, name: str) -> Data
     return rows.withColumns({"_scope": F.xxhash64(F.lit(0), *keys), name: F.xxhash64(*keys, text)})
 
 
+def _postings(pool: DataFrame) -> DataFrame:
+    """One row for each distinct q-gram of a pool text."""
+    sliding = F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{GRAM_LENGTH}}}))"), 1)
+    return pool.select(*_CELL, "_id", F.explode(F.array_distinct(sliding)).alias("gram"))
+
+
 def _rarest_grams(probes: DataFrame, postings: DataFrame, count: int) -> DataFrame:
     """For each text and cell, its rarest disjoint q-grams, or one null if it has too few."""
     disjoint = F.regexp_extract_all("text", F.lit(f"(?s).{{{GRAM_LENGTH}}}"), 0)
     enough = F.when(F.length("text") >= count * GRAM_LENGTH, disjoint)
     grams = probes.withColumn("gram", F.explode_outer(enough)).drop("text")
-    counted = lookup(grams, postings.groupBy(*_CELL, "gram").count(), [*_CELL, "gram"])
+    counted = _lookup(grams, postings.groupBy(*_CELL, "gram").count(), [*_CELL, "gram"])
     rarity = Window.partitionBy("_id", *_CELL).orderBy(F.zeroifnull("count"), "gram")
     return counted.withColumn("place", F.row_number().over(rarity)).where(F.col("place") <= count)
 

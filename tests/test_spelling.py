@@ -8,9 +8,11 @@ from collections import Counter
 
 import pytest
 
+from askloom.operators.similarity import edits as searching
 from askloom.operators.similarity.edits import candidate_pairs, edit_distance_join
 from askloom.plans.review.queries import correct_misspellings
 from askloom.sources.tables import local_table
+from askloom.sources.workspace import stage
 from tests.brute_force import normal_form
 from tests.comparing import connect, tuples
 
@@ -63,6 +65,19 @@ def test_texts_from_one_template_form_few_pairs(spark, slots):
     assert pairs[0] == 3000 and pairs[1] < 3000**2 / 100
 
 
+def test_grams_are_not_broadcast_however_small_their_texts_are(spark, monkeypatch, capsys):
+    def explained(df, label):
+        df.explain()
+        return stage(df, label)
+
+    monkeypatch.setattr(searching, "stage", explained)
+    pool = spark.range(100).selectExpr("id % 3 AS k", "md5(string(id)) AS candidate")
+    found = edit_distance_join(pool.selectExpr("k", "candidate || 'x' AS text"), pool, ["k"], 2)
+    assert explained(found, "found").count() == 100
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
 @pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
 def test_corrections_equal_brute_force(spark, request, folder):
     folder = request.getfixturevalue(folder)
