@@ -43,7 +43,7 @@ def roll_up(plans: DataFrame, tables: Bindings) -> DataFrame:
 
     Only the grains reach the driver, and there are as many as forms of question. Where all plans of
     a grain have the same conditions, those filter its rows, and if every grain has such conditions
-    they are pushed down to the scan.
+    they are pushed down to the scan. A grain for ranges has only the blocks that plans ask for.
     """
     spark = plans.sparkSession
     shared = F.expr("IF(min(scan_filter) = max(scan_filter), min(scan_filter), 'TRUE')")
@@ -60,8 +60,9 @@ def roll_up(plans: DataFrame, tables: Bindings) -> DataFrame:
         ]
     totals = stage(reduce(DataFrame.union, scans, local_table(spark, [], _TOTALS)), "totals")
     if ranges := [_grain_id(grain) for grain in filters if grain.in_blocks]:
-        blocks = _in_blocks(totals.where(F.col("grain").isin(ranges)))
-        totals = totals.union(stage(blocks, "block_totals"))
+        by_place = F.col("grain").isin(ranges)
+        blocks = _in_blocks(totals.where(by_place), _asked_handles(plans).where(by_place))
+        totals = stage(totals.where(~by_place).union(blocks), "block_totals")
     return totals
 
 
@@ -126,9 +127,22 @@ def _with_fields(spark: SparkSession, root: tree.Source, fields: Sequence[tree.F
     return rows_of(root).select(*plain, *aliased)
 
 
-def _in_blocks(totals: DataFrame) -> DataFrame:
-    """Totals by place as totals by block, of which any range of places needs only a few."""
-    levels = totals.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(TOP_LEVEL))))
-    block = f"string(shiftright(bigint(handle[0]), {BLOCK_BITS} * level))"
-    blocks = levels.withColumn("handle", F.expr(f"array(string(level), {block})"))
+def _asked_handles(plans: DataFrame) -> DataFrame:
+    grains = plans.selectExpr("handles", "explode(array_distinct(figures.grain)) AS grain")
+    return grains.selectExpr("xxhash64(grain) AS grain", "explode(handles) AS handle").distinct()
+
+
+def _in_blocks(totals: DataFrame, asked: DataFrame) -> DataFrame:
+    """Totals by place as totals of the ``asked`` blocks, of which any range needs only a few.
+
+    A place lies in one block of every level, but in at most one block of a range. Its blocks are
+    chosen before its totals are copied, since a percentile has one for each distinct number.
+    """
+    totals = totals.withColumnRenamed("handle", "place")
+    places = totals.select("grain", "place").distinct()
+    levels = places.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(TOP_LEVEL))))
+    block = f"string(shiftright(bigint(place[0]), {BLOCK_BITS} * level))"
+    around = levels.selectExpr("grain", "place", f"array(string(level), {block}) AS handle")
+    chosen = lookup(around, asked, ["grain", "handle"], "left_semi", broadcast=False)
+    blocks = lookup(totals, stage(chosen, "blocks_of_places"), ["grain", "place"], "inner")
     return blocks.groupBy(*_KEYS).agg(*(fold(name).alias(name) for name, fold in FOLDS.items()))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from askloom.asking import rollup
+from askloom.asking.guides import discover_context
+from askloom.asking.planning import plan_questions
 from askloom.operators.links import Link
 from tests.test_any_table import as_stated, ask, assert_equal_to_their_sql
 from tests.test_conversations import hold
@@ -96,3 +98,12 @@ def test_a_year_reaches_the_scan_as_a_range_of_dates(spark, tmp_path, out, monke
     ask(spark, ["Count lamps installed in 2020"], {"a.b.lamps": path}, out)
     pushed = "GreaterThanOrEqual(install_date,2020-01-01), LessThan(install_date,2021-01-01)"
     assert pushed in capsys.readouterr().out
+
+
+def test_a_percentile_over_a_range_keeps_one_total_for_each_number(spark):
+    dated = "make_date(2019 + int(id % 4), 1, 1) AS install_date"
+    tables = {"a.b.lamps": spark.range(400).selectExpr("id AS watts", dated)}
+    asked = spark.sql("SELECT 'Median watts of lamps since 2020' AS question")
+    plans = plan_questions(asked, discover_context(spark, tables), tables).plans
+    numbers = sorted(total["min"] for total in rollup.roll_up(plans, tables).collect())
+    assert numbers == [watts for watts in range(400) if watts % 4]
