@@ -22,6 +22,7 @@ from askloom.operators.analytics import text_cells
 from askloom.operators.joins import lookup
 from askloom.operators.sql_checks import RefusedStatement, bound_tables, checked_query
 from askloom.operators.substrings import containing
+from askloom.sizing import over_cores
 from askloom.sources.bindings import Bindings, scan_table
 from askloom.sources.tables import local_table
 from askloom.sources.workspace import run_as_ready, stage, stage_and_measure
@@ -81,7 +82,7 @@ def classify_questions(questions: DataFrame, context: Context) -> DataFrame:
                 yield question, False, False, False
 
     schema = "question string, readable boolean, refers_back boolean, repeats boolean"
-    kinds = map_rows(questions.select("question").distinct(), classify, schema)
+    kinds = map_rows(over_cores(questions.select("question").distinct()), classify, schema)
     return lookup(questions, stage(kinds, "question_kinds"), ["question"], null_safe=True)
 
 
@@ -93,7 +94,7 @@ def _planned(asked: DataFrame, context: Context) -> DataFrame:
             holders = holders and [Holder(**holder) for holder in holders]
             yield row | _outcome(row, holders, context, lexicon)
 
-    return map_rows(asked, plan, _PLANNED)
+    return map_rows(over_cores(asked), plan, _PLANNED)
 
 
 def _outcome(row: dict, holders: list[Holder] | None, context: Context, lexicon: Lexicon) -> dict:

@@ -23,6 +23,9 @@ from askloom.sources.workspace import stage
 # Further grains of a table get another scan, which keeps a plan's code small.
 GRAINS_PER_SCAN = 256
 
+# From this many grains on, a further pass to see whether rows can first be combined pays off.
+MANY_GRAINS = 16
+
 # How the totals of smaller groups make those of a larger one. ``scaled`` is a sum that stays
 # finite.
 FOLDS = {
@@ -71,7 +74,10 @@ def _grain_id(grain: Grain) -> Column:
 
 
 def _scan(spark: SparkSession, filters: Mapping[Grain, str]) -> DataFrame:
-    """Each row goes to every grain that wants it, and is combined before anything is shuffled."""
+    """Each row goes to every grain that wants it, and is combined before anything is shuffled.
+
+    With many grains, rows that none of them tells apart go as one, if that halves their number.
+    """
     fields = {field for grain in filters for field in grain.fields}
     rows = _with_fields(spark, next(iter(filters)).source, sorted(fields, key=lambda f: f.sql))
     used = (sql for g, wanted in filters.items() for sql in (*g.handle, *g.cells, g.number, wanted))
@@ -79,6 +85,16 @@ def _scan(spark: SparkSession, filters: Mapping[Grain, str]) -> DataFrame:
     selected = rows.where(" OR ".join(f"({wanted})" for wanted in dict.fromkeys(filters.values())))
     computed = selected.selectExpr(*(f"{sql} AS {name}" for sql, name in names.items()))
 
+    keys = sorted({names[sql] for g in filters for sql in (*g.handle, *g.cells, filters[g])})
+    numbers = {f"{names[g.number]}_number": F.col(names[g.number]).cast("double") for g in filters}
+    if len(filters) >= MANY_GRAINS and _mostly_repeats(computed, keys):
+        parts = (F.struct(*_totals_of(number)).alias(name) for name, number in numbers.items())
+        computed = computed.groupBy(*keys).agg(*parts)
+        carried, totals = "number.*", [fold(name) for name, fold in FOLDS.items()]
+    else:
+        computed = computed.withColumns(numbers)
+        carried, totals = "number", _totals_of(F.col("number"))
+
     def entry(grain: Grain) -> Column:
         handle, cells = (", ".join(map(names.get, part)) for part in (grain.handle, grain.cells))
         return F.struct(
@@ -86,19 +102,30 @@ def _scan(spark: SparkSession, filters: Mapping[Grain, str]) -> DataFrame:
             _grain_id(grain).alias("grain"),
             F.expr(f"CAST(array({handle}) AS array<string>) AS handle"),
             F.expr(f"CAST(array({cells}) AS array<string>) AS cells"),
-            F.expr(f"DOUBLE({names[grain.number]}) AS number"),
+            F.col(f"{names[grain.number]}_number").alias("number"),
         )
 
     entries = computed.select(F.inline(F.array(*map(entry, filters)))).where("wanted")
-    return entries.groupBy(*_KEYS).agg(
-        F.count("*"),
-        F.count("number"),
-        F.sum("number"),
-        F.sum(F.col("number") / MORE_THAN_ANY_COUNT),
-        F.min("number"),
-        F.max("number"),
-        squared_deviations("number"),
-    )
+    return entries.select(*_KEYS, carried).groupBy(*_KEYS).agg(*totals)
+
+
+def _totals_of(number: Column) -> list[Column]:
+    """Aggregates: the totals that ``FOLDS`` names."""
+    return [
+        F.count("*").alias("rows"),
+        F.count(number).alias("numbers"),
+        F.sum(number).alias("sum"),
+        F.sum(number / MORE_THAN_ANY_COUNT).alias("scaled"),
+        F.min(number).alias("min"),
+        F.max(number).alias("max"),
+        squared_deviations(number).alias("deviations"),
+    ]
+
+
+def _mostly_repeats(rows: DataFrame, keys: Sequence[str]) -> bool:
+    # A hash skips nulls, so their places are hashed too.
+    key_hash = F.xxhash64(*keys, *map(F.isnull, keys))
+    return rows.agg(F.approx_count_distinct(key_hash) * 2 < F.count("*")).first()[0]
 
 
 def _with_fields(spark: SparkSession, root: tree.Source, fields: Sequence[tree.Field]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def squared_deviations(number: str) -> Column:
+def squared_deviations(number: Column | str) -> Column:
     """An aggregate: the sum of squared distances from the mean. Null without any number."""
     return F.regr_sxx(number, number)
 

@@ -5,11 +5,16 @@ The questions here are made up for the tests.
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from askloom.asking import planning
+from askloom.asking.guides import Context
 from askloom.plans.asking.queries import answer_free_form_questions, propose_verified_queries
 from askloom.plans.trees.queries import FEATURED_SPECIES
-from askloom.plans.trees.table import TREES
+from askloom.plans.trees.table import TREE_GUIDE, TREES, tree_bindings
 from askloom.sources.snapshots import read_snapshot
 from askloom.sources.tables import read_table
+from askloom.workers import map_rows
 from tests import builders as b
 from tests import odd_rows
 from tests.comparing import tuples
@@ -89,3 +94,19 @@ def test_often_asked_questions_are_drafted_for_the_catalog_or_listed(spark, tmp_
     (draft,) = read_snapshot(spark, f"{out}/drafts").collect()
     assert tuples(spark.sql(draft.example_query.sql_query)) == [("Town", 3)]
     assert read_snapshot(spark, f"{out}/undrafted").where("reason != ''").count() == 4
+
+
+def test_questions_are_read_on_all_cores_however_few_bytes_they_have(spark, odd_dir, monkeypatch):
+    tasks, cores = [], spark.sparkContext.defaultParallelism
+
+    def counting(*given):
+        mapped = map_rows(*given)
+        tasks.append(mapped.select(F.spark_partition_id()).distinct().count())
+        return mapped
+
+    monkeypatch.setattr(planning, "map_rows", counting)
+    asked = spark.range(1, 50 * cores).selectExpr("concat('Top ', id, ' species') AS question")
+    context = Context({TREES: TREE_GUIDE})
+    planning.classify_questions(asked, context)
+    planning.plan_questions(asked, context, tree_bindings(odd_dir))
+    assert tasks == [cores, cores]

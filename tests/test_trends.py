@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from askloom.asking import rollup
 from askloom.asking.guides import discover_context
 from askloom.asking.planning import plan_questions
@@ -107,3 +109,20 @@ def test_a_percentile_over_a_range_keeps_one_total_for_each_number(spark):
     plans = plan_questions(asked, discover_context(spark, tables), tables).plans
     numbers = sorted(total["min"] for total in rollup.roll_up(plans, tables).collect())
     assert numbers == [watts for watts in range(400) if watts % 4]
+
+
+def test_rows_combined_before_many_grains_give_the_same_totals(spark, monkeypatch):
+    lamps = spark.sql(LAMPS).drop("id").crossJoin(spark.range(9)).drop("id")
+    tables = {"a.b.lamps": lamps}
+    questions = ["Count lamps by year", "Median height", "Variance of watts by ward since 2020"]
+    asked = spark.sql("SELECT explode(?) AS question", [questions])
+    plans = plan_questions(asked, discover_context(spark, tables), tables).plans
+
+    def totals():
+        rows = rollup.roll_up(plans, tables).collect()
+        return {(str(row[:3]), name): row[name] for row in rows for name in rollup.FOLDS}
+
+    row_by_row = totals()
+    monkeypatch.setattr(rollup, "MANY_GRAINS", 1)
+    assert plans.count() == 3 and rollup._mostly_repeats(lamps, lamps.columns)
+    assert totals() == pytest.approx(row_by_row)
